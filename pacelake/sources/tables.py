@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pacelake.operators.ranking import last_per_key
 from pacelake.sources.folders import Folder
@@ -21,8 +20,8 @@ Schema = StructType | str
 
 
 def as_struct(schema: Schema) -> StructType:
-    """A schema that may be given as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    """A schema, which may be DDL text, as files have it: every column can be null."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -103,16 +102,16 @@ class Table:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some writes, with the name of their `commit`."""
         spark = self.folder.spark
+        schema = self.schema and StructType([*self.schema, StructField("commit", StringType())])
         if not commits:
-            if self.schema is None:
+            if schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-            return empty(spark, self.schema).withColumn("commit", F.lit(""))
-        locations = [self.location(commit) for commit in commits]
-        rows = spark.read.load(locations, self._format, self.schema, basePath=self.folder.path)
-        return rows.selectExpr(*self.schema.names, "commit") if self.schema else rows
+            return empty(spark, schema)
+        rows = spark.read.load(list(map(self.location, commits)), self._format, schema, basePath=self.folder.path)
+        return rows.selectExpr(*schema.names) if schema and self._partition_by else rows
 
     def _publish(self, rows: DataFrame, mode: str, tag: str) -> Commit:
-        self.schema = self.schema or rows.schema
+        self.schema = self.schema or as_struct(rows.schema)
         number = max((int(commit.number) for commit in self.history()), default=0) + 1
         commit = Commit(f"{number:08d}", mode, uuid.uuid4().hex[:8], tag)
         rows.to(self.schema).write.save(self.location(commit), self._format, partitionBy=self._partition_by or None)

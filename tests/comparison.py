@@ -16,7 +16,7 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
             path = Path(source_dir, f"{table}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
