@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
@@ -46,7 +48,7 @@ def month_of(column: str) -> Column:
 
 def period_number(timestamp: str, seconds: int) -> Column:
     """Which period of `seconds`, counted from 1970, a timestamp column falls in."""
-    return F.floor((F.col(timestamp) - timestamp_literal(datetime(1970, 1, 1))).cast("long") / seconds)
+    return F.floor((F.col(timestamp) - timestamp_literal(EPOCH)).cast("long") / seconds)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

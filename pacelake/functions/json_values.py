@@ -1,42 +1,99 @@
-"""Typed values out of parsed JSON.
+"""Strict, typed reading of JSON text: a member that is absent, null or of another type is null.
 
-`from_json` is too forgiving for vendor payloads: it turns a number into text where text is declared, and one
-wrongly typed list element can take its neighbours with it. Here a document is parsed once, to a variant, and
-every declared member is read on its own. One that is absent, null or of another JSON type gives null.
+`from_json` alone will not do. It ignores whatever follows the first value, turns numbers into text where text
+is declared, and loses a whole list over one wrongly typed element. It is fast, though, so its result is taken
+wherever none of that can have happened. The few other payloads are parsed to a variant and read member by member.
 """
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacelake.functions.dates import parse_date
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+# What `from_json` makes of a number, boolean, list or object where text is declared.
+_CONVERTED_TO_TEXT = r"^([\[{]|(true|false|-?[0-9.]+([eE][-+]?[0-9]+)?|.-?Infinity.)\z)"
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one valid JSON value."""
+    return F.try_variant_get(_parse_sealed(text), "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def read_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """`text` read against `schema`; null unless it is exactly one valid JSON object. Whole numbers lose fractions."""
+    document = F.try_variant_get(_parse_sealed(text), "$[0]", "variant")
+    careful = F.when(text.rlike(r"^\s*\{") & is_json(text), _using(document, lambda value: _conform(value, schema)))
+    return F.coalesce(_read_well_typed(text, schema), careful) if isinstance(schema, T.StructType) else careful
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), expression)[0]
+
+
+def _parse_sealed(text: Column) -> Column:
+    """The list of `text` and its hash. The hash comes out second only if `text` is one whole value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _read_well_typed(text: Column, schema: T.StructType) -> Column:
+    """The object in `text` if it parses between two seals without any error or doubt; otherwise null."""
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = T.StructType([*_with_fractions(schema), T.StructField("_seal", T.LongType())])
+    parsed = F.from_json(sealed, T.StructType().add("items", T.ArrayType(item)).add("error", "string"), _STRICT)
+
+    def if_trusted(result: Column) -> Column:
+        opening, document, closing = (F.get(result["items"], index) for index in range(3))
+        whole = result["error"].isNull() & (opening["_seal"] == digest) & (closing["_seal"] == opening["_seal"])
+        doubtful = reduce(operator.or_, _text_doubts(document, schema), F.lit(False)).eqNullSafe(True)
+        return F.when(whole & ~doubtful, document.dropFields("_seal"))
+
+    return _using(parsed, if_trusted).try_cast(schema)
+
+
+def _with_fractions(data_type: T.DataType) -> T.DataType:
+    """`data_type` with doubles for whole numbers, which may be written 52.0."""
+    match data_type:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _with_fractions(field.dataType)) for field in data_type])
+        case T.ArrayType(elementType=element_type):
+            return T.ArrayType(_with_fractions(element_type))
+        case T.LongType():
+            return T.DoubleType()
+    return data_type
+
+
+def _text_doubts(value: Column, data_type: T.DataType) -> list[Column]:
+    """For each text within `value`, whether it may have been of another JSON type."""
+    match data_type:
+        case T.StructType():
+            return [doubt for field in data_type for doubt in _text_doubts(value[field.name], field.dataType)]
+        case T.ArrayType(elementType=element_type) if "string" in element_type.simpleString():
+            return [F.exists(value, lambda element: reduce(operator.or_, _text_doubts(element, element_type)))]
+        case T.StringType():
+            return [value.rlike(_CONVERTED_TO_TEXT)]
+    return []
 
 
-def conform(value: Column, data_type: T.DataType, path: str = "$") -> Column:
-    """The member at `path` of the variant `value`, as `data_type`. A whole number loses any fraction."""
+def _conform(value: Column, data_type: T.DataType, path: str = "$") -> Column:
+    """The member at `path` of the variant `value`, as `data_type`."""
     match data_type:
         case T.StructType():
-            return F.struct(
-                *(conform(value, field.dataType, f"{path}.{field.name}").alias(field.name) for field in data_type)
-            )
-        case T.ArrayType(elementType=T.VariantType()):
-            return F.try_variant_get(value, path, "array<variant>")
+            fields = {field.name: field.dataType for field in data_type}
+            return F.struct(*(_conform(value, fields[name], f"{path}.{name}").alias(name) for name in fields))
         case T.ArrayType(elementType=element_type):
             elements = F.try_variant_get(value, path, "array<variant>")
-            return F.transform(elements, lambda element: conform(element, element_type))
+            return F.transform(elements, lambda element: _conform(element, element_type))
         case T.MapType(valueType=member_type):
             members = F.try_variant_get(value, path, "map<string, variant>")
-            return F.transform_values(members, lambda _, member: conform(member, member_type))
-        case T.DateType():
-            return parse_date(F.try_variant_get(value, path, "string"))
-        case T.StringType() | T.BooleanType():
-            is_declared_type = _type_at(value, path) == data_type.simpleString().upper()
-        case T.LongType() | T.DoubleType():
-            is_declared_type = ~_type_at(value, path).isin("STRING", "BOOLEAN")
-        case _:
-            raise TypeError(f"{data_type.simpleString()} cannot be read from JSON")
-    return F.when(is_declared_type, F.try_variant_get(value, path, data_type.simpleString()))
-
-
-def _type_at(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+            return F.transform_values(members, lambda _, member: _conform(member, member_type))
+    found, declared = F.schema_of_variant(F.try_variant_get(value, path, "variant")), data_type.simpleString()
+    fits = ~found.isin("STRING", "BOOLEAN") if isinstance(data_type, T.NumericType) else found == declared.upper()
+    return F.when(fits, F.try_variant_get(value, path, declared))

@@ -35,7 +35,7 @@ def _change(vital: str) -> Column:
     return F.try_divide(vital, F.avg(vital).over(by_date().rangeBetween(-LOOKBACK_DAYS, -1))) - 1
 
 
-def mornings(checkins: DataFrame, samples: DataFrame, health: DataFrame) -> DataFrame:
+def mornings(checkins: DataFrame, run_totals: DataFrame, health: DataFrame) -> DataFrame:
     """Every day with a reported soreness: whether it was `sore`, and features from what was known by then.
 
     Those are the runs that started before the day and the health documents dated up to it, but no check-in.
@@ -45,7 +45,7 @@ def mornings(checkins: DataFrame, samples: DataFrame, health: DataFrame) -> Data
         "athlete_id", F.col("entry_date").alias("date"), (F.col("soreness") >= reports.MODERATE_SORENESS).alias("sore")
     )
     timeline = (
-        labels.unionByName(running_days(samples), allowMissingColumns=True)
+        labels.unionByName(running_days(run_totals), allowMissingColumns=True)
         .unionByName(vitals(health), allowMissingColumns=True)
         .groupBy(day)
         .agg(*(F.max(name).alias(name) for name in ("sore", "minutes", "hrv_ms", "rhr_bpm", "body_battery")))

@@ -13,11 +13,15 @@ from pacelake.functions.rules import band_number, first_label, holds
 from pacelake.functions.zones import SHARE_COLUMNS
 from pacelake.operators import zones
 from pacelake.operators.ranking import number_rows
-from pacelake.operators.runs import is_striding, newest, newest_first, per_run, steps_per_minute
-from pacelake.schemas import ATHLETE, RUN, SIGNALS
+from pacelake.operators.runs import is_striding, newest, newest_first, per_run, per_run_with_shares, steps_per_minute
+from pacelake.schemas import ATHLETE, RUN
 
 HOUR = 3600
 
+# Signals order the samples that share an instant. Those equal in all of these are alike to the thirds.
+SAMPLE_ORDER = ["ts", "distance", "heart_rate", "cadence", "enhanced_speed", "power", "stance_time"]
+THIRD_PACES = {"pace_first_third": "speed_first_third_m_s", "pace_last_third": "speed_last_third_m_s"}
+
 # Coaching bands: the cuts between them, in ascending order.
 CADENCE_CUTS_SPM = (160, 166, 170, 180)
 OSCILLATION_CUTS_MM = (60, 70, 80, 90)
@@ -77,13 +81,9 @@ def _thirds() -> dict[str, Column]:
 
 
 def _numbered(samples: DataFrame) -> DataFrame:
-    """The striding samples with their `position` in the run. Signals order the samples that share a second."""
+    """The striding samples with their `position` in the run."""
     striding = samples.where(is_striding())
-    return number_rows(striding, RUN, period_number("ts", HOUR), ["ts", *SIGNALS], "position", total="run_length")
-
-
-def _third_paces() -> list[Column]:
-    return [pace_text(F.col(f"speed_{end}_third_m_s")).alias(f"pace_{end}_third") for end in ("first", "last")]
+    return number_rows(striding, RUN, period_number("ts", HOUR), SAMPLE_ORDER, "position", total="run_length")
 
 
 def _drift(first: Column | str, last: Column | str) -> Column:
@@ -108,7 +108,8 @@ def run_mechanics(samples: DataFrame) -> DataFrame:
 def fatigue_thirds(samples: DataFrame) -> DataFrame:
     """Speed, pace, heart rate, cadence and ground contact in the first and the last third of every run."""
     measures = {"moving_samples": F.count("*")} | _thirds()
-    return per_run(_numbered(samples), **measures).select(*RUN, *measures, *_third_paces())
+    paces = (pace_text(F.col(speed)).alias(pace) for pace, speed in THIRD_PACES.items())
+    return per_run(_numbered(samples), **measures).select(*RUN, *measures, *paces)
 
 
 def run_form(samples: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def run_form(samples: DataFrame) -> DataFrame:
 
 
 def _newest_form(samples: DataFrame, athletes: DataFrame, limit: int) -> DataFrame:
-    shares = zones.computed_shares(samples.where(is_striding()), athletes)
-    return newest(run_form(samples).join(shares, RUN), limit)
+    mechanics = per_run_with_shares(samples.where(is_striding()), athletes, **_mechanics())
+    return newest(mechanics.join(fatigue_thirds(samples), RUN), limit)
 
 
 def _headline() -> list[Column | str]:
@@ -147,7 +148,7 @@ def snapshot(samples: DataFrame, hr_zones: DataFrame, athletes: DataFrame, limit
         "source",
         _drift(*map(F.nullifzero, ["cadence_first_third_spm", "cadence_last_third_spm"])).alias("cadence_drift_spm"),
         _drift(*map(F.nullifzero, ["hr_first_third", "hr_last_third"])).alias("hr_drift_bpm"),
-        *_third_paces(),
+        *THIRD_PACES,
     )
 
 
@@ -155,7 +156,7 @@ def form_report(samples: DataFrame, athletes: DataFrame, limit: int = 3) -> Data
     """The specialist's full view of each athlete's newest runs: spreads, both thirds and computed zones."""
     _, *mechanics = _mechanics()
     return _newest_form(samples, athletes, limit).select(
-        *_headline(), *mechanics, *SHARE_COLUMNS, *_thirds(), *_third_paces()
+        *_headline(), *mechanics, *SHARE_COLUMNS, *_thirds(), *THIRD_PACES
     )
 
 

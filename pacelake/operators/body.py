@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import in_trailing_days
+from pacelake.functions.dates import in_trailing_days, parse_date
 from pacelake.functions.rounding import half_even, half_up
 from pacelake.functions.rules import holds, label_from
 from pacelake.operators import documents
@@ -26,7 +26,7 @@ def _weigh_ins(snapshots: DataFrame) -> DataFrame:
     return documents.elements(snapshots, "doc.dailyWeightSummaries", "entry_no", "entry").select(
         "athlete_id",
         "entry_no",
-        F.col("entry.summaryDate").alias("date"),
+        parse_date(F.col("entry.summaryDate")).alias("date"),
         _kilograms("entry.latestWeight.weight").alias("weight_kg"),
         F.col("entry.latestWeight.bmi").alias("bmi"),
         F.col("entry.latestWeight.bodyFat").alias("body_fat_pct"),

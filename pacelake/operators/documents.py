@@ -1,45 +1,39 @@
 """Fetched JSON documents: which are readable, which fetch is in force, and what it says."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from pacelake.functions.json_values import conform
+from pacelake.functions.json_values import is_json, read_object
 from pacelake.functions.rules import first_label
 from pacelake.operators.ranking import first_per_key
 from pacelake.schemas import ATHLETE, DOCUMENT_DAY, DOCUMENT_VERSION, DOCUMENTS
 
 
-def parse_payloads(rows: DataFrame) -> DataFrame:
-    """Add `json`, the `payload` as a variant; null unless the payload is exactly one valid JSON value.
-
-    Spark's parser stops after the first value and would accept `{} junk`. So the payload is parsed as the
-    first element of a list that must go on with the payload's hash. Repeated keys are valid JSON, and the
-    last one counts; Spark offers that only as a session setting, which is switched on here.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return rows.withColumn("_sealed", sealed).withColumn("json", value).drop("_sealed")
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Repeated keys are valid JSON, and the last one counts. Spark offers that only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def payload_faults() -> dict[str, Column]:
-    """Why a row of `parse_payloads` has no JSON value."""
-    return {"empty": F.coalesce("payload", F.lit("")) == "", "invalid_json": F.col("json").isNull()}
+    """The reasons why a row's `payload` may be no JSON value."""
+    return {"empty": F.coalesce("payload", F.lit("")) == "", "invalid_json": ~is_json(F.col("payload"))}
 
 
-def check(documents: DataFrame) -> DataFrame:
-    """Add `json` and `fault`, which is null if the payload is readable: one valid JSON object."""
-    faults = payload_faults() | {"not_an_object": ~F.col("payload").rlike(r"^\s*\{")}
-    return parse_payloads(documents).withColumn("fault", first_label(faults))
+def _read(documents: DataFrame, schema: str) -> DataFrame:
+    allow_repeated_keys(documents.sparkSession)
+    typed = documents.withColumn("doc", read_object(F.col("payload"), DataType.fromDDL(schema)))
+    return typed.withColumn("fault", F.when(F.col("doc").isNull(), first_label(payload_faults(), "not_an_object")))
 
 
 def read(documents: DataFrame, kind: str) -> DataFrame:
-    """Every fetch of one kind, with its `fault` and with `doc`, the payload read against the kind's schema."""
-    typed = conform(F.col("json"), DataType.fromDDL(DOCUMENTS[kind]))
-    return check(documents.where(F.col("kind") == kind)).withColumn("doc", typed).drop("json")
+    """Every fetch of one kind, with `doc`, the payload read against the kind's schema, or else with its `fault`."""
+    return _read(documents.where(F.col("kind") == kind), DOCUMENTS[kind])
+
+
+def check(documents: DataFrame) -> DataFrame:
+    """Add to fetches of any kind their `fault`, which is null if the payload is readable: one valid JSON object."""
+    return _read(documents, "struct<_unused boolean>").drop("doc")
 
 
 def unreadable(fetches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pacelake.functions.rounding import or_zero, settled
 from pacelake.functions.zones import easy_limit
 from pacelake.operators.intensity import newest_weeks
 from pacelake.operators.joins import thresholds, with_lthr
-from pacelake.operators.runs import is_moving_with_pulse, per_run
+from pacelake.operators.runs import is_moving_with_pulse
 from pacelake.operators.statistics import pearson
 from pacelake.schemas import ATHLETE, RUN
 
@@ -27,24 +27,22 @@ SHORTEST_BASE = 20
 
 
 def _easy_weeks(runs: DataFrame, athletes: DataFrame) -> GroupedData:
-    easy = with_lthr(runs, athletes).where(F.col("hr") < easy_limit(F.col("lthr")))
-    return easy.groupBy("athlete_id", week_of("start_ts").alias("week_start"))
+    easy = with_lthr(runs, athletes).where(F.col("moving_hr") < easy_limit(F.col("lthr")))
+    return easy.groupBy("athlete_id", week_of("moving_start_ts").alias("week_start"))
 
 
 def _week_figures() -> list[Column]:
     return [
-        (1000 / F.avg("speed")).alias("avg_pace_sec_km"),
-        F.avg("hr").alias("avg_hr"),
+        (1000 / F.avg("moving_speed")).alias("avg_pace_sec_km"),
+        F.avg("moving_hr").alias("avg_hr"),
         F.count("*").alias("run_count"),
-        (F.sum("metres") / 1000).alias("total_km"),
+        (F.sum("moving_metres") / 1000).alias("total_km"),
     ]
 
 
-def trend(samples: DataFrame, athletes: DataFrame, weeks: int = TREND_WEEKS) -> DataFrame:
+def trend(run_totals: DataFrame, athletes: DataFrame, weeks: int = TREND_WEEKS) -> DataFrame:
     """Pace and heart rate of easy runs in each athlete's newest weeks that have one. Runs weigh equally."""
-    moving = samples.where(is_moving_with_pulse())
-    runs = per_run(moving, speed=F.avg("enhanced_speed"), hr=F.avg("heart_rate"), metres=F.max("distance"))
-    return newest_weeks(_easy_weeks(runs, athletes).agg(*_week_figures()), weeks)
+    return newest_weeks(_easy_weeks(run_totals, athletes).agg(*_week_figures()), weeks)
 
 
 def change(weekly: DataFrame) -> DataFrame:
@@ -111,11 +109,11 @@ def grade_adjusted_trend(samples: DataFrame, athletes: DataFrame) -> DataFrame:
         _graded_minutes(samples.where(is_moving_with_pulse()))
         .groupBy(RUN)
         .agg(
-            F.min("start_ts").alias("start_ts"),
-            (F.sum("speed_sum") / count).alias("speed"),
+            F.min("start_ts").alias("moving_start_ts"),
+            (F.sum("speed_sum") / count).alias("moving_speed"),
             (F.sum(F.col("speed_sum") * relative_cost(or_zero("gradient"))) / count).alias("flat_speed"),
-            (F.sum("hr_sum") / count).alias("hr"),
-            F.max("metres").alias("metres"),
+            (F.sum("hr_sum") / count).alias("moving_hr"),
+            F.max("metres").alias("moving_metres"),
             F.sum("climb").alias("climb"),
             (or_zero(F.sum(F.when(F.col("gradient").isNotNull(), F.col("samples")))) / count).alias("graded"),
         )
@@ -123,7 +121,7 @@ def grade_adjusted_trend(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     return _easy_weeks(runs, athletes).agg(
         *_week_figures(),
         (1000 / F.avg("flat_speed")).alias("adjusted_pace_sec_km"),
-        (60 * F.try_divide(F.avg("flat_speed"), F.avg("hr"))).alias("adjusted_metres_per_beat"),
+        (60 * F.try_divide(F.avg("flat_speed"), F.avg("moving_hr"))).alias("adjusted_metres_per_beat"),
         F.sum("climb").alias("climb_m"),
         (100 * F.avg("graded")).alias("graded_pct"),
     )

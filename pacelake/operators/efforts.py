@@ -1,17 +1,19 @@
 """The fastest stretch over each race distance, anywhere inside any run.
 
-Distance can fall back within a run, so the end of a stretch is the first later point that is far enough. No
-window expresses that, and a self-join would pair all samples. Spark reduces each run to one point per instant;
-a task then searches a batch of such tracks at once, in O(n log n).
+Distance can fall back within a run, so a stretch ends at the first later point that is far enough. No window
+expresses that, and a self-join would pair all samples. Instead, Spark packs the distinct points of each day of
+a run into a track, and a task searches a batch of tracks at once, in O(n log n). A day passes on only the few
+points that can still matter, and a second search over those settles the run.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacelake.functions.dates import date_of
 from pacelake.operators.planning import RACE_METRES
 from pacelake.operators.ranking import first_per_key
 from pacelake.schemas import RUN
@@ -22,65 +24,96 @@ ship_with_tasks(__name__)
 _STRETCHES = "athlete_id bigint, distance string, seconds double, activity_id string, start_ts timestamp_ntz"
 
 
-def _range_maxima(values: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Level k holds the maximum of the 2**k values from each index on; infinity where they run past the end."""
-    levels = [np.append(values, np.inf)]
-    while (width := 1 << (len(levels) - 1)) * 2 <= longest:
-        below = levels[-1]
-        levels.append(np.append(np.maximum(below[:-width], below[width:]), np.full(width, np.inf)))
-    return levels
-
-
-def _first_reaching(maxima: list[np.ndarray], origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each origin, the first index from there on whose value reaches its target."""
-    found = origins.copy()
-    for level in reversed(range(len(maxima))):
-        found += (maxima[level][found] < targets) * (1 << level)
-    return found
-
-
-def _fastest_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = batch["track"].value_lengths().to_numpy()
-        instants, low, high = (field.to_numpy() for field in batch["track"].flatten().flatten())
-        track_of = np.repeat(np.arange(batch.num_rows), lengths)
-        track_end = np.cumsum(lengths)
-        headroom = np.maximum.reduceat(high, track_end - lengths)[track_of] - low
-        maxima = _range_maxima(high, lengths.max())
+class _Tracks:
+    """The points of a batch of tracks, laid end to end, each track ordered by time and then by distance."""
+
+    def __init__(self, tracks: pa.ListArray):
+        lengths = tracks.value_lengths().to_numpy()
+        self.bounds = np.concatenate([[0], np.cumsum(lengths)])
+        self.owner = np.repeat(np.arange(len(tracks)), lengths)
+        self.points = tracks.flatten()
+        self.ts, self.metres = (field.to_numpy() for field in self.points.flatten())
+
+        # Level k holds the greatest of the 2**k distances from each point on; infinity where they run out.
+        self._maxima = [np.append(self.metres, np.inf)]
+        for level in range(1, int(lengths.max()).bit_length()):
+            below, half = self._maxima[-1], 1 << (level - 1)
+            self._maxima.append(np.append(np.maximum(below[:-half], below[half:]), np.full(half, np.inf)))
+
+    def fastest(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Per race, the start and finish points of the fastest, then earliest, stretch of each track that has one."""
+        headroom = np.maximum.reduceat(self.metres, self.bounds[:-1])[self.owner] - self.metres
+        ends_instant = np.append(self.ts[1:] != self.ts[:-1], True)
+        next_instant = np.flatnonzero(ends_instant)[np.cumsum(ends_instant) - ends_instant] + 1
         for race, metres in RACE_METRES.items():
             starts = np.flatnonzero(headroom >= metres)
-            finishes = _first_reaching(maxima, starts + 1, low[starts] + metres)
-            finished = finishes < track_end[track_of[starts]]
+            finishes = self._first_reaching(next_instant[starts], self.metres[starts] + metres)
+            finished = finishes < self.bounds[self.owner[starts] + 1]
             starts, finishes = starts[finished], finishes[finished]
-            seconds = (instants[finishes] - instants[starts]) / np.timedelta64(1, "s")
-            # The sort is stable, so of equally fast stretches the earliest comes first.
-            fastest_first = np.lexsort((seconds, track_of[starts]))
-            tracks, first = np.unique(track_of[starts[fastest_first]], return_index=True)
-            best = fastest_first[first]
+            ranking = np.lexsort((self.ts[finishes] - self.ts[starts], self.owner[starts]))
+            best = ranking[np.diff(self.owner[starts], prepend=-1) > 0]
+            yield race, starts[best], finishes[best]
+
+    def open_ends(self, track: int) -> np.ndarray:
+        """The points of a track that can finish a stretch begun before it, or start one that ends after it."""
+        first, end = self.bounds[track : track + 2]
+        metres = self.metres[first:end]
+        new_highs = np.diff(np.maximum.accumulate(metres), prepend=-np.inf) > 0
+        last_lows = np.diff(np.minimum.accumulate(metres[::-1])[::-1], append=np.inf) > 0
+        return first + np.flatnonzero(new_highs | last_lows)
+
+    def _first_reaching(self, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        for level, maxima in reversed(list(enumerate(self._maxima))):
+            origins = origins + (maxima[origins] < targets) * (1 << level)
+        return origins
+
+
+def _thin(days: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the ends of each day's own fastest stretches, and its open ends if the run has other days."""
+    for batch in filter(len, days):
+        tracks = _Tracks(batch["track"])
+        needed = [points for _, *ends in tracks.fastest() for points in ends]
+        needed += map(tracks.open_ends, np.flatnonzero(batch["run_days"].to_numpy() > 1))
+        kept = np.unique(np.concatenate(needed))
+        thinned = pa.ListArray.from_arrays(np.searchsorted(kept, tracks.bounds), tracks.points.take(kept))
+        yield batch.drop_columns("track").append_column("track", thinned)
+
+
+def _fastest_stretches(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, runs):
+        tracks = _Tracks(batch["track"])
+        for race, starts, finishes in tracks.fastest():
+            owners = batch.select(RUN).take(tracks.owner[starts])
             yield pa.record_batch(
                 {
-                    "athlete_id": batch["athlete_id"].take(tracks),
-                    "distance": pa.repeat(race, len(tracks)),
-                    "seconds": seconds[best],
-                    "activity_id": batch["activity_id"].take(tracks),
-                    "start_ts": instants[starts[best]],
+                    "athlete_id": owners["athlete_id"],
+                    "distance": pa.repeat(race, len(owners)),
+                    "seconds": (tracks.ts[finishes] - tracks.ts[starts]) / np.timedelta64(1, "s"),
+                    "activity_id": owners["activity_id"],
+                    "start_ts": tracks.ts[starts],
                 }
             )
 
 
-def best_efforts(samples: DataFrame) -> DataFrame:
-    """Each athlete's least time over each race distance, with the run and the instant at which it started."""
-    metres = F.floor(F.col("distance") + 0.5)
-    points = (
-        samples.where("distance IS NOT NULL")
-        .groupBy(*RUN, "ts")
-        .agg(F.min(metres).alias("low"), F.max(metres).alias("high"))
+def _day_tracks(samples: DataFrame) -> DataFrame:
+    """The `track` of each day of the runs that are long enough for a race, and their number of `run_days`."""
+    metres = F.floor(F.col("distance") + 0.5).cast("double").alias("metres")
+    days = samples.where("distance IS NOT NULL").groupBy(*RUN, date_of("ts").alias("date"))
+    run = Window.partitionBy(RUN)
+    extents = days.agg(F.min(metres).alias("low"), F.max(metres).alias("high")).withColumns(
+        {"run_days": F.count("*").over(run), "reach": F.max("high").over(run) - F.min("low").over(run)}
     )
-    tracks = points.groupBy(RUN).agg(
-        F.collect_list(F.struct("ts", "low", "high")).alias("track"), (F.max("high") - F.min("low")).alias("reach")
+    return (
+        days.agg(F.collect_set(F.struct("ts", metres)).alias("points"))
+        .join(extents.where(F.col("reach") >= min(RACE_METRES.values())), [*RUN, "date"])
+        .select(*RUN, "run_days", F.sort_array("points").alias("track"))
     )
-    long_enough = tracks.where(F.col("reach") >= min(RACE_METRES.values()))
-    stretches = long_enough.select(*RUN, F.sort_array("track").alias("track")).mapInArrow(_fastest_stretches, _STRETCHES)
+
+
+def best_efforts(samples: DataFrame) -> DataFrame:
+    """Each athlete's least time over each race distance, with the run and the instant at which it started."""
+    days = _day_tracks(samples)
+    thinned = days.mapInArrow(_thin, days.schema.toNullable()).where(F.size("track") > 0)
+    runs = thinned.groupBy(RUN).agg(F.sort_array(F.flatten(F.collect_list("track"))).alias("track"))
+    stretches = runs.mapInArrow(_fastest_stretches, _STRETCHES)
     return first_per_key(stretches, ["athlete_id", "distance"], ["seconds", "start_ts", "activity_id"])

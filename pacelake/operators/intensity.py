@@ -7,7 +7,7 @@ from pacelake.functions.dates import seconds_between, week_of
 from pacelake.functions.rules import label_from
 from pacelake.functions.zones import COMPUTED_SOURCE, COUNT_COLUMNS, DEVICE_SOURCE, MINUTE_COLUMNS, SHARE_COLUMNS
 from pacelake.operators.ranking import top_per_key
-from pacelake.operators.runs import has_pulse, per_run
+from pacelake.operators.runs import has_pulse
 from pacelake.operators.series import is_newest
 from pacelake.operators.zones import count_by_zone
 from pacelake.schemas import ATHLETE, RUN
@@ -27,9 +27,9 @@ def newest_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
     return top_per_key(weekly, ATHLETE, [F.desc("week_start")], weeks, "_recency").drop("_recency")
 
 
-def device_weeks(samples: DataFrame, hr_zones: DataFrame) -> DataFrame:
+def device_weeks(run_totals: DataFrame, hr_zones: DataFrame) -> DataFrame:
     """The minutes of each run that has watch zones, split by its shares, in the week of its start."""
-    runs = per_run(samples).join(hr_zones, RUN).withColumn("week_start", week_of("start_ts"))
+    runs = run_totals.select(*RUN, "minutes", week_of("start_ts").alias("week_start")).join(hr_zones, RUN)
     return _sum_by_week(runs, [F.col("minutes") * F.col(share) / 100 for share in SHARE_COLUMNS], DEVICE_SOURCE)
 
 
@@ -44,11 +44,10 @@ def computed_weeks(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     return _sum_by_week(parts, [F.col(count) * F.col("sample_minutes") for count in COUNT_COLUMNS], COMPUTED_SOURCE)
 
 
-def weekly_intensity(samples: DataFrame, hr_zones: DataFrame, athletes: DataFrame, weeks: int = 2) -> DataFrame:
-    """Each athlete's newest weeks: by the watch's zones if they have any at all, otherwise computed."""
-    reporting = hr_zones.select(ATHLETE).distinct()
-    computed = computed_weeks(samples, athletes).join(reporting, ATHLETE, "left_anti")
-    return newest_weeks(device_weeks(samples, hr_zones).unionByName(computed), weeks)
+def weekly_intensity(run_totals: DataFrame, hr_zones: DataFrame, computed: DataFrame, weeks: int = 2) -> DataFrame:
+    """Each athlete's newest weeks: `device_weeks` if they have any watch zones at all, otherwise the `computed`."""
+    fallback = computed.join(hr_zones.select(ATHLETE).distinct(), ATHLETE, "left_anti")
+    return newest_weeks(device_weeks(run_totals, hr_zones).unionByName(fallback), weeks)
 
 
 def balance(weekly: DataFrame) -> DataFrame:

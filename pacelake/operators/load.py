@@ -13,7 +13,7 @@ from pacelake.functions.dates import date_of, in_trailing_days, week_of
 from pacelake.functions.rounding import half_even, half_up, or_zero
 from pacelake.functions.rules import first_label
 from pacelake.operators.joins import with_lthr
-from pacelake.operators.runs import has_pulse, per_run, with_duration
+from pacelake.operators.runs import has_pulse, with_duration
 from pacelake.operators.series import by_date, hold_until_next, running_states
 from pacelake.schemas import ATHLETE, RUN
 
@@ -67,6 +67,7 @@ def score_runs(histogram: DataFrame, athletes: DataFrame) -> DataFrame:
     """The stress score of each run of a `power_histogram`: 100 for an hour at threshold.
 
     It comes from power where that was recorded and otherwise from heart rate, and is null without an LTHR.
+    The percentile is exact; its partial aggregate keeps a count per distinct reading, not the samples.
     """
     samples, power = F.col("samples"), F.col("power")
     runs = histogram.groupBy(RUN).agg(
@@ -94,7 +95,8 @@ def score_runs(histogram: DataFrame, athletes: DataFrame) -> DataFrame:
 
 def run_stress(samples: DataFrame, athletes: DataFrame, as_of: date, days: int | None = FITNESS_DAYS) -> DataFrame:
     """The stress score of every run of the trailing days; of all runs up to `as_of` if `days` is None."""
-    return score_runs(power_histogram(scored_samples(samples, as_of, days)), athletes)
+    as_own_bin = {"samples": F.lit(1), "hr_sum": F.col("heart_rate"), "start_ts": F.col("ts"), "end_ts": F.col("ts")}
+    return score_runs(scored_samples(samples, as_of, days).withColumns(as_own_bin), athletes)
 
 
 def _tenths(points: str) -> Column:
@@ -195,18 +197,16 @@ def acute_chronic_ratio(activities: DataFrame, as_of: date) -> DataFrame:
     return calendar.withColumns({"acute_load": acute, "chronic_load": chronic, "ratio": ratio})
 
 
-def weekly_volume(samples: DataFrame, strength_sessions: DataFrame) -> DataFrame:
+def weekly_volume(run_totals: DataFrame, strength_sessions: DataFrame) -> DataFrame:
     """Running and strength volume per athlete and week, with the distance of the calendar week before."""
-    runs = per_run(samples, metres=F.max("distance")).select(
-        "athlete_id", week_of("start_ts").alias("week_start"), "seconds", "metres"
-    )
+    runs = run_totals.select("athlete_id", week_of("start_ts").alias("week_start"), "seconds", "total_distance_meters")
     sessions = strength_sessions.select("athlete_id", week_of("date").alias("week_start"), "duration_min")
     weeks = (
         runs.unionByName(sessions, allowMissingColumns=True)
         .groupBy("athlete_id", "week_start")
         .agg(
             F.count("seconds").alias("run_count"),
-            (or_zero(F.sum("metres")) / 1000).alias("run_km"),
+            (or_zero(F.sum("total_distance_meters")) / 1000).alias("run_km"),
             (or_zero(F.sum("seconds")) / 60).alias("run_min"),
             F.count("duration_min").alias("strength_count"),
             or_zero(F.sum("duration_min")).alias("strength_min"),

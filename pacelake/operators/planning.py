@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import leading_date
+from pacelake.functions.dates import leading_date, parse_date
 from pacelake.functions.formats import clock_text, gap_text, minutes_text
 from pacelake.functions.rounding import half_even, or_zero
 from pacelake.functions.rules import first_label, holds
@@ -47,7 +47,7 @@ def _dated_tasks(plans: DataFrame) -> DataFrame:
     tasks = documents.elements(plans, "doc.taskList", "task_no", "task")
     return tasks.withColumns(
         {
-            "date": F.coalesce("task.calendarDate", leading_date("task.taskWorkout.scheduledDate")),
+            "date": F.coalesce(parse_date(F.col("task.calendarDate")), leading_date("task.taskWorkout.scheduledDate")),
             "workout": F.col("task.taskWorkout"),
             "is_rest": holds(F.col("task.taskWorkout.restDay")),
             "seconds": or_zero("task.taskWorkout.estimatedDurationInSecs"),
@@ -78,7 +78,7 @@ def workouts(plan_fetches: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def adherence(plan_fetches: DataFrame, samples: DataFrame, as_of: date) -> DataFrame:
+def adherence(plan_fetches: DataFrame, run_totals: DataFrame, as_of: date) -> DataFrame:
     """Each planned day up to `as_of`, by the newest plan that mentions it, against the runs recorded on it."""
     is_run = (F.col("workout.sportType.sportTypeKey") == "running") & ~F.col("is_rest")
     asked = (
@@ -94,7 +94,7 @@ def adherence(plan_fetches: DataFrame, samples: DataFrame, as_of: date) -> DataF
     planned, ran = F.col("planned_runs") > 0, F.col("runs").isNotNull()
     return (
         last_per_key(asked, day, ["plan_date"])
-        .join(running_days(samples), day, "left")
+        .join(running_days(run_totals), day, "left")
         .select(
             *asked.columns,
             or_zero("runs").alias("actual_runs"),
@@ -130,7 +130,7 @@ def race_predictions(prediction_fetches: DataFrame) -> DataFrame:
     )
     return (
         documents.latest(prediction_fetches)
-        .select("athlete_id", F.col("doc.calendarDate").alias("as_of_date"), F.inline(F.array(*times)))
+        .select("athlete_id", parse_date(F.col("doc.calendarDate")).alias("as_of_date"), F.inline(F.array(*times)))
         .select("athlete_id", "distance", "as_of_date", "seconds", clock_text(F.col("seconds")).alias("formatted"))
     )
 

@@ -11,22 +11,31 @@ LONG_GAP_SECONDS = 60
 
 
 def _audit_hours(samples: DataFrame) -> DataFrame:
-    """The audit figures of each clock hour of a run. Copies of a row are counted before any is shuffled."""
-    distinct = samples.groupBy(*RUN, "ts", *SIGNALS).agg(F.count("*").alias("copies"))
-    previous = F.lag("ts").over(Window.partitionBy(*RUN, "hour").orderBy("ts"))
-    steps = distinct.withColumn("hour", period_number("ts", 3600)).withColumn(
-        "gap", seconds_between(previous, F.col("ts"))
+    """The audit figures of each clock hour of a run. Copies of a row are merged before any is shuffled."""
+    # Adding zero makes -0.0 and 0.0 the same reading.
+    reading = F.struct("ts", *(F.col(signal) + 0.0 for signal in SIGNALS))
+    hours = samples.groupBy(*RUN, period_number("ts", 3600).alias("hour")).agg(
+        F.count("*").alias("sample_count"),
+        F.count_if(F.col("heart_rate").isNull()).alias("missing_hr_rows"),
+        F.collect_set(reading).alias("readings"),
     )
-    gap, copies = F.col("gap"), F.col("copies")
-    return steps.groupBy(*RUN, "hour").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.sum(copies).alias("sample_count"),
-        F.sum(copies - 1).alias("repeated_rows"),
-        F.count_if(gap == 0).alias("clashing_rows"),
-        F.max(F.nullifzero(gap)).alias("longest_gap_sec"),
-        F.count_if(gap > LONG_GAP_SECONDS).alias("long_gaps"),
-        F.sum(F.when(F.col("heart_rate").isNull(), copies).otherwise(0)).alias("missing_hr_rows"),
+    instants = F.col("instants")
+    steps = F.transform(F.slice(instants, 2, F.size(instants)), lambda instant, index: instant - instants[index])
+    return (
+        hours.withColumn("instants", F.sort_array(F.array_distinct("readings.ts")))
+        .withColumn("gaps", steps.cast("array<decimal(18, 6)>").cast("array<double>"))
+        .select(
+            *RUN,
+            "hour",
+            F.element_at(instants, 1).alias("start_ts"),
+            F.element_at(instants, -1).alias("end_ts"),
+            "sample_count",
+            (F.col("sample_count") - F.size("readings")).alias("repeated_rows"),
+            (F.size("readings") - F.size(instants)).alias("clashing_rows"),
+            F.array_max("gaps").alias("longest_gap_sec"),
+            F.size(F.filter("gaps", lambda gap: gap > LONG_GAP_SECONDS)).alias("long_gaps"),
+            "missing_hr_rows",
+        )
     )
 
 

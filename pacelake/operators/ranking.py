@@ -56,14 +56,17 @@ def number_rows(
     )
     carried = summaries.select(
         *block_keys,
-        F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias(position),
+        F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias(f"_carried_{position}"),
+        *(F.max(name).over(earlier_blocks).alias(f"_carried_{name}") for name in greatest_before),
         *([F.sum("_rows").over(whole_key).alias(total)] if total else []),
-        *(F.max(name).over(earlier_blocks).alias(name) for name in greatest_before),
     )
 
     in_block = Window.partitionBy(*block_keys).orderBy(*order)
     earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    completed = {position: F.col(position) + F.row_number().over(in_block)} | {
-        name: F.greatest(name, F.max(column).over(earlier_rows)) for name, column in greatest_before.items()
-    }
-    return blocked.join(carried, block_keys).withColumns(completed).drop("_block")
+    local = {position: F.row_number().over(in_block)}
+    complete = {position: F.col(f"_carried_{position}") + F.col(position)}
+    for name, column in greatest_before.items():
+        local[name] = F.max(column).over(earlier_rows)
+        complete[name] = F.greatest(f"_carried_{name}", name)
+    joined = blocked.withColumns(local).join(carried, block_keys)
+    return joined.withColumns(complete).drop("_block", *(f"_carried_{name}" for name in complete))

@@ -11,7 +11,7 @@ from pacelake.functions.rules import all_labels, first_label, holds, label_from
 from pacelake.functions.zones import easy_limit
 from pacelake.operators import checkins as reports
 from pacelake.operators.joins import with_lthr
-from pacelake.operators.runs import per_run, running_days
+from pacelake.operators.runs import running_days
 from pacelake.operators.series import by_date, hold_until_next
 from pacelake.operators.statistics import correlate
 from pacelake.schemas import ATHLETE, DOCUMENT_DAY, RUN
@@ -199,10 +199,10 @@ def recovery_override(snapshot: DataFrame, checkins: DataFrame, as_of: date) ->
     )
 
 
-def runs_with_recovery(samples: DataFrame, health: DataFrame, athletes: DataFrame) -> DataFrame:
+def runs_with_recovery(run_totals: DataFrame, health: DataFrame, athletes: DataFrame) -> DataFrame:
     """Every run with the newest readiness of its day or the eight before, and whether it defied a rest call."""
     known = hold_until_next(readiness_history(health), F.date_add("date", LOOKBACK_DAYS), "data_date")
-    runs = per_run(samples, avg_hr=F.avg("heart_rate")).withColumn("date", date_of("start_ts"))
+    runs = run_totals.select(*RUN, date_of("start_ts").alias("date"), F.col("avg_heart_rate").alias("avg_hr"))
     not_easy = F.col("avg_hr") >= easy_limit(F.col("lthr"))
     return (
         with_lthr(runs, athletes)
@@ -235,12 +235,12 @@ def sleep_correlations(sleep: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
-def load_correlations(samples: DataFrame, health: DataFrame, max_lag_days: int = 3) -> DataFrame:
+def load_correlations(run_totals: DataFrame, health: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """Per athlete and lag, how a day's running minutes go with HRV that many days later."""
     lags = F.explode(F.sequence(F.lit(1), F.lit(max_lag_days))).alias("lag")
     nights = vitals(health).where("hrv_ms IS NOT NULL").select("athlete_id", "date", "hrv_ms", lags)
     lagged = nights.withColumns({"date": F.date_sub("date", "lag"), "lag_days": F.col("lag").cast("long")})
-    pairs = lagged.join(running_days(samples), ["athlete_id", "date"], "left").fillna({"minutes": 0.0})
+    pairs = lagged.join(running_days(run_totals), ["athlete_id", "date"], "left").fillna({"minutes": 0.0})
     return correlate(
         pairs,
         ["athlete_id", "lag_days"],

@@ -14,6 +14,16 @@ from pacelake.schemas import ATHLETE, RUN
 # At or below this speed, in metres per second, the athlete is standing.
 MOVING_SPEED = 0.5
 
+EFFORT_COLUMNS = ["avg_power_w", "max_power_w", "avg_heart_rate", "max_heart_rate"]
+DYNAMICS_COLUMNS = [
+    "avg_cadence_spm",
+    "avg_step_length_mm",
+    "avg_vertical_oscillation_mm",
+    "avg_vertical_ratio_pct",
+    "avg_stance_time_ms",
+    "avg_temperature_c",
+]
+
 
 def has_pulse() -> Column:
     """Samples with a heart rate."""
@@ -47,6 +57,50 @@ def per_run(samples: DataFrame, **measures: Column) -> DataFrame:
     return with_duration(samples.groupBy(RUN).agg(*(value.alias(name) for name, value in aggregates.items())))
 
 
+def per_run_with_shares(samples: DataFrame, athletes: DataFrame | None, **measures: Column) -> DataFrame:
+    """`per_run` plus the computed zone shares, by the default zones without `athletes`; in one pass if possible."""
+    if zones.needs_shuffle(athletes):
+        return per_run(samples, **measures).join(zones.computed_shares(samples, athletes), RUN)
+    counted = per_run(zones.with_zone(samples, athletes), **measures, **zones.zone_counts(F.lit(1)))
+    return counted.withColumns(zones.shares_of_counts())
+
+
+def _totals() -> dict[str, Column]:
+    moving = is_moving_with_pulse()
+    return {
+        "total_distance_meters": F.max("distance"),
+        "avg_power_w": F.avg("power"),
+        "max_power_w": F.max("power"),
+        "avg_heart_rate": F.avg("heart_rate"),
+        "max_heart_rate": F.max("heart_rate"),
+        "avg_speed_m_s": F.avg("enhanced_speed"),
+        "avg_cadence_spm": F.avg(steps_per_minute()),
+        "avg_step_length_mm": F.avg("step_length"),
+        "avg_vertical_oscillation_mm": F.avg("vertical_oscillation"),
+        "avg_vertical_ratio_pct": F.avg("vertical_ratio"),
+        "avg_stance_time_ms": F.avg("stance_time"),
+        "avg_temperature_c": F.avg("temperature"),
+        "avg_altitude_m": F.avg("enhanced_altitude"),
+        "moving_start_ts": F.min(F.when(moving, F.col("ts"))),
+        "moving_metres": F.max(F.when(moving, F.col("distance"))),
+        "moving_speed": F.avg(F.when(moving, F.col("enhanced_speed"))),
+        "moving_hr": F.avg(F.when(moving, F.col("heart_rate"))),
+    }
+
+
+def totals(samples: DataFrame) -> DataFrame:
+    """The run totals that most reports start from. Spark computes only the columns that a report uses.
+
+    Stops count, except in the `moving_` columns, which cover the moving samples with a pulse.
+    """
+    return per_run(samples, **_totals())
+
+
+def zoned_totals(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
+    """`totals` with each run's computed zone shares."""
+    return per_run_with_shares(samples, athletes, **_totals())
+
+
 def newest_first() -> list[Column]:
     """The order in which an athlete's rows of `per_run` get their recency."""
     return [F.desc("start_ts"), F.asc("activity_id")]
@@ -57,60 +111,42 @@ def newest(runs: DataFrame, limit: int) -> DataFrame:
     return top_per_key(runs, ATHLETE, newest_first(), limit, "recency")
 
 
-def running_days(samples: DataFrame) -> DataFrame:
+def running_days(run_totals: DataFrame) -> DataFrame:
     """Per athlete and `date`, the number of `runs` that started on it and their total `minutes`."""
-    days = per_run(samples).groupBy("athlete_id", date_of("start_ts").alias("date"))
+    days = run_totals.groupBy("athlete_id", date_of("start_ts").alias("date"))
     return days.agg(F.count("*").alias("runs"), (F.sum("seconds") / 60).alias("minutes"))
 
 
-def summaries(samples: DataFrame, activity_id: str | None = None) -> DataFrame:
+def summaries(run_totals: DataFrame, activity_id: str | None = None) -> DataFrame:
     """Start, distance, heart rate, single-foot cadence and pace of every run, or of those with one id."""
     if activity_id is not None:
-        samples = samples.where(F.col("activity_id") == activity_id)
-    measures = {
-        "total_distance_meters": F.max("distance"),
-        "avg_heart_rate": F.avg("heart_rate"),
-        "max_heart_rate": F.max("heart_rate"),
-        "avg_cadence": F.avg("cadence"),
-        "avg_speed_m_s": F.avg("enhanced_speed"),
-    }
-    return per_run(samples, **measures).select(
+        run_totals = run_totals.where(F.col("activity_id") == activity_id)
+    return run_totals.select(
         *RUN,
         F.col("start_ts").alias("run_date"),
-        *measures,
+        "total_distance_meters",
+        "avg_heart_rate",
+        "max_heart_rate",
+        (F.col("avg_cadence_spm") / 2).alias("avg_cadence"),
+        "avg_speed_m_s",
         (half_up(or_zero("total_distance_meters")) / 1000).alias("total_distance_km"),
         pace_text(F.col("avg_speed_m_s"), unit="", missing="0:00").alias("avg_pace_per_km"),
     )
 
 
-def recent_runs(samples: DataFrame, athletes: DataFrame | None, limit: int = 20) -> DataFrame:
-    """Each athlete's newest runs with effort, zones and dynamics. Without `athletes`, zones are the defaults."""
-    effort = {
-        "total_distance_meters": F.max("distance"),
-        "avg_power_w": F.avg("power"),
-        "max_power_w": F.max("power"),
-        "avg_heart_rate": F.avg("heart_rate"),
-        "max_heart_rate": F.max("heart_rate"),
-    }
-    dynamics = {
-        "avg_speed_m_s": F.avg("enhanced_speed"),
-        "avg_cadence_spm": F.avg(steps_per_minute()),
-        "avg_step_length_mm": F.avg("step_length"),
-        "avg_vertical_oscillation_mm": F.avg("vertical_oscillation"),
-        "avg_vertical_ratio_pct": F.avg("vertical_ratio"),
-        "avg_stance_time_ms": F.avg("stance_time"),
-        "avg_temperature_c": F.avg("temperature"),
-        "avg_altitude_m": F.avg("enhanced_altitude"),
-    }
-    runs = per_run(samples, **effort, **dynamics).join(zones.computed_shares(samples, athletes), RUN)
-    return newest(runs, limit).select(
+def recent_runs(zoned: DataFrame, limit: int = 20) -> DataFrame:
+    """Each athlete's newest rows of `zoned_totals`: effort, zones and running dynamics."""
+    return newest(zoned, limit).select(
         *RUN,
         "recency",
         F.col("start_ts").alias("run_date"),
         F.col("minutes").alias("duration_minutes"),
-        *effort,
+        "total_distance_meters",
+        *EFFORT_COLUMNS,
         *SHARE_COLUMNS,
-        *dynamics,
+        "avg_speed_m_s",
+        *DYNAMICS_COLUMNS,
+        "avg_altitude_m",
     )
 
 
@@ -124,42 +160,30 @@ def with_km_and_pace(recent: DataFrame) -> DataFrame:
     )
 
 
-def planner_brief(samples: DataFrame, limit: int = 4) -> DataFrame:
-    """The newest runs as the planner takes them: kilometres, pace text, default zones and 0 for what is missing."""
-    figures = [
-        "avg_power_w",
-        "max_power_w",
-        "avg_heart_rate",
-        "max_heart_rate",
-        *SHARE_COLUMNS,
-        "avg_cadence_spm",
-        "avg_step_length_mm",
-        "avg_vertical_oscillation_mm",
-        "avg_vertical_ratio_pct",
-        "avg_stance_time_ms",
-        "avg_temperature_c",
-    ]
-    return recent_runs(samples, None, limit).select(
+def planner_brief(recent: DataFrame) -> DataFrame:
+    """`recent_runs` as the planner takes them: in kilometres and pace text, with 0 for what is missing."""
+    return recent.select(
         *RUN,
         "recency",
         date_of("run_date").alias("run_date"),
         "duration_minutes",
-        (or_zero("total_distance_meters") / 1000).alias("total_distance_km"),
+        (F.col("total_distance_meters") / 1000).alias("total_distance_km"),
         pace_text(F.col("avg_speed_m_s")).alias("avg_pace"),
-        *(or_zero(figure).alias(figure) for figure in figures),
-    )
+        *EFFORT_COLUMNS,
+        *SHARE_COLUMNS,
+        *DYNAMICS_COLUMNS,
+    ).fillna(0)
 
 
-def by_start_hour(samples: DataFrame) -> DataFrame:
+def by_start_hour(run_totals: DataFrame) -> DataFrame:
     """Pace and heart rate per athlete and starting hour, and the speed relative to all the athlete's runs."""
-    runs = per_run(samples, speed=F.avg("enhanced_speed"), hr=F.avg("heart_rate"), metres=F.max("distance"))
-    hours = runs.groupBy("athlete_id", F.hour("start_ts").cast("long").alias("start_hour")).agg(
+    hours = run_totals.groupBy("athlete_id", F.hour("start_ts").cast("long").alias("start_hour")).agg(
         F.count("*").alias("run_count"),
-        (or_zero(F.sum("metres")) / 1000).alias("total_km"),
-        F.avg("speed").alias("avg_speed_m_s"),
-        F.avg("hr").alias("avg_hr"),
-        F.sum("speed").alias("speed_sum"),
-        F.count("speed").alias("timed_runs"),
+        (or_zero(F.sum("total_distance_meters")) / 1000).alias("total_km"),
+        F.avg("avg_speed_m_s").alias("avg_speed_m_s"),
+        F.avg("avg_heart_rate").alias("avg_hr"),
+        F.sum("avg_speed_m_s").alias("speed_sum"),
+        F.count("avg_speed_m_s").alias("timed_runs"),
     )
     athlete = Window.partitionBy("athlete_id")
     usual_speed = F.try_divide(F.sum("speed_sum").over(athlete), F.sum("timed_runs").over(athlete))

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from pacelake.functions.json_values import conform
+from pacelake.functions.dates import parse_date
 from pacelake.functions.rules import first_label
 from pacelake.operators import documents
 from pacelake.schemas import DOCUMENT_DAY, DOCUMENT_VERSION
@@ -53,7 +52,7 @@ def _health_columns() -> list[Column]:
             hrv_last_night_avg="hrv.hrvSummary.lastNightAvg",
             hrv_status="hrv.hrvSummary.status",
         ),
-        conform(last_pair, LongType(), "$[1]").alias("body_battery_end"),
+        F.get(last_pair, 1).alias("body_battery_end"),
         *_members(
             "doc.training_status",
             training_status_phrase="trainingStatusPhrase",
@@ -88,7 +87,7 @@ class DailyFeed:
 
     def flatten(self, daily_docs: DataFrame) -> DataFrame:
         """Every fetch of this kind as flat columns, with its `fault`. Only faulty ones keep their payload."""
-        return documents.read(daily_docs, self.kind).select(
+        flat = documents.read(daily_docs, self.kind).select(
             *DOCUMENT_DAY,
             *self.columns(),
             *DOCUMENT_VERSION,
@@ -96,6 +95,7 @@ class DailyFeed:
             "fault",
             F.when(F.col("fault").isNotNull(), F.col("payload")).alias("payload"),
         )
+        return flat.withColumn("date", parse_date(F.col("date")))
 
     def in_force(self, fetches: DataFrame) -> DataFrame:
         """Of flattened fetches, each day's last readable one, shown or not, with the version it came from."""
@@ -115,7 +115,8 @@ DAILY_FEEDS = (SLEEP, HEALTH, HYDRATION)
 def check_health_answers(responses: DataFrame) -> DataFrame:
     """Add `fault`, null for an answer to a known section that is one valid JSON value of any type."""
     faults = {"unknown_section": ~F.col("section").isin(HEALTH_SECTIONS)} | documents.payload_faults()
-    return documents.parse_payloads(responses).withColumn("fault", first_label(faults)).drop("json")
+    documents.allow_repeated_keys(responses.sparkSession)
+    return responses.withColumn("fault", first_label(faults))
 
 
 def health_bundles(answers: DataFrame) -> DataFrame:

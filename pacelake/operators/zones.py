@@ -67,45 +67,48 @@ def silver_hr_zones(zone_reports: DataFrame) -> DataFrame:
     return report_shares(first).where("total_seconds_in_zones != 0").drop(*REPORT_ORDER)
 
 
-def zone_counts(weight: Column) -> list[Column]:
-    """Aggregates: the `weight` of the rows in each `zone`."""
-    zone = F.col("zone")
-    return [F.sum(F.when(zone == number, weight).otherwise(0)).alias(name) for number, name in zip(ZONES, COUNT_COLUMNS)]
+def needs_shuffle(athletes: DataFrame | None) -> bool:
+    """Whether the profiles are too many to broadcast, so that `with_zone` has to shuffle its rows."""
+    return athletes is not None and not fits_broadcast(thresholds(athletes))
 
 
-def count_by_zone(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[str] = RUN) -> DataFrame:
-    """Per key, the samples in each zone, the `sample_count` with or without a zone, `start_ts` and `end_ts`.
+def with_zone(readings: DataFrame, athletes: DataFrame | None) -> DataFrame:
+    """Add the `zone` of each row's heart rate: by the athlete's LTHR, or by the defaults without `athletes`."""
+    if athletes is None:
+        return readings.withColumn("zone", zone_of(F.col("heart_rate"), F.lit(None)))
+    return with_lthr(readings, athletes).withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
+
+
+def zone_counts(samples: Column) -> dict[str, Column]:
+    """Aggregates over rows that each stand for some `samples`: those in each `zone`, and all as `sample_count`."""
+    in_zones = (F.sum(F.when(F.col("zone") == zone, samples).otherwise(0)) for zone in ZONES)
+    return dict(zip(COUNT_COLUMNS, in_zones)) | {"sample_count": F.sum(samples)}
+
+
+def count_by_zone(samples: DataFrame, athletes: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """Per key, the `zone_counts` with `start_ts` and `end_ts`.
 
     When the profiles are too many to broadcast, the samples are first reduced to a histogram of whole beats
     per minute. Zones start at whole beats, so that loses nothing, and the join shuffles no samples.
     """
-    totals = [
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("sample_count").alias("sample_count"),
-    ]
-    readings = samples.withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts"), "sample_count": F.lit(1)})
-    if athletes is None:
-        readings = readings.withColumn("lthr", F.lit(None).cast("long"))
-    else:
-        if not fits_broadcast(thresholds(athletes)):
-            readings = readings.groupBy(*keys, F.floor("heart_rate").alias("heart_rate")).agg(*totals)
-        readings = with_lthr(readings, athletes)
-    zoned = readings.withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
-    return zoned.groupBy(*keys).agg(*zone_counts(F.col("sample_count")), *totals)
+    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
+    readings = samples.withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts"), "samples": F.lit(1)})
+    if needs_shuffle(athletes):
+        beats = F.floor("heart_rate").alias("heart_rate")
+        readings = readings.groupBy(*keys, beats).agg(*span, F.count("*").alias("samples"))
+    counts = (count.alias(name) for name, count in zone_counts(F.col("samples")).items())
+    return with_zone(readings, athletes).groupBy(*keys).agg(*counts, *span)
 
 
-def shares_of_counts() -> list[Column]:
+def shares_of_counts() -> dict[str, Column]:
     """Each zone's percent of `sample_count`. Samples without a pulse are in no zone, so they can sum below 100."""
-    return [
-        half_up(100 * F.col(count) / F.col("sample_count"), 1).alias(share)
-        for count, share in zip(COUNT_COLUMNS, SHARE_COLUMNS)
-    ]
+    percents = (half_up(100 * F.col(count) / F.col("sample_count"), 1) for count in COUNT_COLUMNS)
+    return dict(zip(SHARE_COLUMNS, percents))
 
 
-def computed_shares(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
+def computed_shares(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     """The zone shares of every run, from its samples."""
-    return count_by_zone(samples, athletes).select(*RUN, *shares_of_counts())
+    return count_by_zone(samples, athletes).withColumns(shares_of_counts()).select(*RUN, *SHARE_COLUMNS)
 
 
 def choose_shares(runs: DataFrame) -> DataFrame:

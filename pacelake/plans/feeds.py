@@ -1,11 +1,10 @@
 """The inputs of a job."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacelake.operators import body, documents, planning, strength, wellness, zones
+from pacelake.operators import body, documents, planning, runs, strength, wellness, zones
 from pacelake.schemas import FETCHED_DOCUMENTS, RAW
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -41,22 +40,27 @@ class Feeds:
         """At least the samples from a date on, for sources that can skip the earlier ones."""
         return self.samples
 
-    @cached_property
+    @property
     def samples(self) -> DataFrame:
         """The samples of all stored runs."""
         return self.raw("run_samples")
 
-    @cached_property
+    @property
+    def run_totals(self) -> DataFrame:
+        """One row per stored run."""
+        return runs.totals(self.samples)
+
+    @property
     def athletes(self) -> DataFrame:
         """One profile per athlete. Athletes in other tables may have none."""
         return self.raw("athletes")
 
-    @cached_property
+    @property
     def checkins(self) -> DataFrame:
         """Every saved morning check-in."""
         return self.raw("checkins")
 
-    @cached_property
+    @property
     def predictions(self) -> DataFrame:
         """Each athlete's newest race predictions."""
         return planning.race_predictions(self.snapshots("race_predictions"))

@@ -15,7 +15,7 @@ def heart_rate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_zones_device(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes per zone in every week, by the watch's zone shares."""
     feeds = Feeds(spark, source_dir)
-    return intensity.device_weeks(feeds.samples, feeds.silver("hr_zones"))
+    return intensity.device_weeks(feeds.run_totals, feeds.silver("hr_zones"))
 
 
 def weekly_zones_computed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def weekly_zones_computed(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_intensity(spark: SparkSession, source_dir: str, weeks: int = 2) -> DataFrame:
     """Minutes per zone in each athlete's newest training weeks, by the watch's zones if they have any."""
     feeds = Feeds(spark, source_dir)
-    return intensity.weekly_intensity(feeds.samples, feeds.silver("hr_zones"), feeds.athletes, weeks)
+    computed = intensity.computed_weeks(feeds.samples, feeds.athletes)
+    return intensity.weekly_intensity(feeds.run_totals, feeds.silver("hr_zones"), computed, weeks)
 
 
 def intensity_balance(spark: SparkSession, source_dir: str, weeks: int = 2) -> DataFrame:
@@ -38,7 +39,7 @@ def intensity_balance(spark: SparkSession, source_dir: str, weeks: int = 2) -> D
 def efficiency_trend(spark: SparkSession, source_dir: str, weeks: int = efficiency.TREND_WEEKS) -> DataFrame:
     """Weekly pace and heart rate of easy runs, to show aerobic progress."""
     feeds = Feeds(spark, source_dir)
-    return efficiency.trend(feeds.samples, feeds.athletes, weeks)
+    return efficiency.trend(feeds.run_totals, feeds.athletes, weeks)
 
 
 def efficiency_change(spark: SparkSession, source_dir: str, weeks: int = efficiency.TREND_WEEKS) -> DataFrame:

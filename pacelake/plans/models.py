@@ -39,7 +39,7 @@ def soreness_risk_model(
 ) -> DataFrame:
     """Learn soreness from the mornings before `score_from`, and score the later ones with the stored model."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    mornings = soreness.mornings(feeds.checkins, feeds.samples, feeds.silver("health"))
+    mornings = soreness.mornings(feeds.checkins, feeds.run_totals, feeds.silver("health"))
     days = lake.gold("features/soreness").replace(mornings)
     is_scored = F.col("entry_date") >= score_from
     stored = lake.model("soreness_risk")

@@ -12,19 +12,24 @@ from pacelake.operators import body, efficiency, intensity, load, overview, plan
 from pacelake.plans import DEFAULT_AS_OF
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
-from pacelake.session import run_together
+from pacelake.session import cached, run_together
 from pacelake.sources.lake import Lake
 
 LOAD_PANEL_DAYS = 30
 
 
-def _panels(feeds: Feeds, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def _panels(feeds: Feeds, run_totals: DataFrame, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     reports = Reports(feeds, as_of)
+
+    def weeks() -> DataFrame:
+        computed = intensity.computed_weeks(feeds.samples, feeds.athletes)
+        return intensity.weekly_intensity(run_totals, feeds.silver("hr_zones"), computed)
+
     return {
-        "runs": lambda: runs.with_km_and_pace(runs.recent_runs(feeds.samples, feeds.athletes)),
+        "runs": lambda: runs.with_km_and_pace(runs.recent_runs(run_totals)),
         "load": lambda: reports.load_series().where(in_trailing_days(F.col("date"), as_of, LOAD_PANEL_DAYS - 1)),
-        "intensity": lambda: intensity.balance(reports.weekly_intensity()),
-        "efficiency": lambda: efficiency.trend(feeds.samples, feeds.athletes),
+        "intensity": lambda: intensity.balance(weeks()),
+        "efficiency": lambda: efficiency.trend(run_totals, feeds.athletes),
         "health": lambda: reports.health_trend(recovery.TREND_DAYS),
         "hydration": lambda: body.hydration_trend(feeds.silver("hydration"), as_of),
         "weight": lambda: body.weight_trend(feeds.silver("weight"), as_of),
@@ -38,13 +43,14 @@ def athlete_dashboard(
 ) -> DataFrame:
     """Replace all dashboard panels of `as_of`, and return each athlete's headline figures from the stored panels."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    panels = _panels(feeds, as_of)
 
-    def store(name: str) -> DataFrame:
-        return lake.gold(f"dashboard/{as_of}/{name}").replace(panels[name]())
+    def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+        return name, lake.gold(f"dashboard/{as_of}/{name}").replace(build())
 
-    stored = run_together(spark, *(partial(store, name) for name in panels))
-    return overview.headlines(dict(zip(panels, stored)), feeds.checkins, as_of)
+    with cached(runs.zoned_totals(feeds.samples, feeds.athletes)) as run_totals:
+        panels = _panels(feeds, run_totals, as_of)
+        stored = run_together(spark, *(partial(store, name, build) for name, build in panels.items()))
+    return overview.headlines(dict(stored), feeds.checkins, as_of)
 
 
 def athlete_context(

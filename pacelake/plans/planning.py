@@ -23,7 +23,7 @@ def plan_workouts(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
 def plan_adherence(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What the changing plan asked for on each past day, against the running that was recorded."""
     feeds = Feeds(spark, source_dir)
-    return planning.adherence(feeds.snapshots("training_plan"), feeds.samples, as_of)
+    return planning.adherence(feeds.snapshots("training_plan"), feeds.run_totals, as_of)
 
 
 def fuelling_flags(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

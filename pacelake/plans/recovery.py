@@ -48,7 +48,7 @@ def readiness_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_recovery_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every run with the recovery state known on its day, to find runs made against advice to rest."""
     feeds = Feeds(spark, source_dir)
-    return recovery.runs_with_recovery(feeds.samples, feeds.silver("health"), feeds.athletes)
+    return recovery.runs_with_recovery(feeds.run_totals, feeds.silver("health"), feeds.athletes)
 
 
 def sleep_recovery_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def sleep_recovery_correlation(spark: SparkSession, source_dir: str) -> DataFram
 def load_recovery_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each athlete's running time goes with their HRV one, two and three days later."""
     feeds = Feeds(spark, source_dir)
-    return recovery.load_correlations(feeds.samples, feeds.silver("health"))
+    return recovery.load_correlations(feeds.run_totals, feeds.silver("health"))
 
 
 def hydration_trend(

@@ -9,7 +9,6 @@ from pacelake.operators import (
     biomechanics,
     body,
     checkins,
-    intensity,
     load,
     overview,
     planning,
@@ -39,16 +38,12 @@ class Reports:
 
     def run(self, activity_id: str) -> DataFrame:
         """The summary of the run with this whole id; no row if there is none."""
-        return runs.summaries(self.feeds.samples, activity_id)
+        return runs.summaries(self.feeds.run_totals, activity_id)
 
     def recent_runs(self, limit: int = 5) -> DataFrame:
         """The newest runs with form, paces, fatigue drift and zones."""
         return biomechanics.snapshot(self.feeds.samples, self.feeds.silver("hr_zones"), self.feeds.athletes, limit)
 
-    def weekly_intensity(self, weeks: int = 2) -> DataFrame:
-        """Minutes per heart-rate zone in the newest training weeks."""
-        return intensity.weekly_intensity(self.feeds.samples, self.feeds.silver("hr_zones"), self.feeds.athletes, weeks)
-
     def health_trend(self, days: int = 14) -> DataFrame:
         """Daily recovery metrics over the trailing days."""
         return recovery.health_trend(self.feeds.silver("health"), self.feeds.silver("sleep"), self.as_of, days)

@@ -9,18 +9,19 @@ from pacelake.sources.run_files import read_run_files
 
 def run_summary(spark: SparkSession, source_dir: str, activity_id: str | None = None) -> DataFrame:
     """Start, distance, heart rate, cadence and pace of every run, or of the run with one id."""
-    return runs.summaries(Feeds(spark, source_dir).samples, activity_id)
+    return runs.summaries(Feeds(spark, source_dir).run_totals, activity_id)
 
 
 def recent_runs(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
     """Each athlete's newest runs with power, heart-rate zones and running dynamics."""
     feeds = Feeds(spark, source_dir)
-    return runs.recent_runs(feeds.samples, feeds.athletes, limit)
+    return runs.recent_runs(runs.zoned_totals(feeds.samples, feeds.athletes), limit)
 
 
 def planner_run_list(spark: SparkSession, source_dir: str, limit: int = 4) -> DataFrame:
     """Each athlete's newest runs for the planner: kilometres, pace text and no missing values."""
-    return runs.planner_brief(Feeds(spark, source_dir).samples, limit)
+    with_default_zones = runs.zoned_totals(Feeds(spark, source_dir).samples, athletes=None)
+    return runs.planner_brief(runs.recent_runs(with_default_zones, limit))
 
 
 def run_zone_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def best_efforts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_of_day_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each athlete runs best: pace and heart rate by starting hour."""
-    return runs.by_start_hour(Feeds(spark, source_dir).samples)
+    return runs.by_start_hour(Feeds(spark, source_dir).run_totals)
 
 
 def sample_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:

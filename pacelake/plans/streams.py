@@ -15,37 +15,35 @@ from pacelake.sources.lake import Lake
 from pacelake.streaming import runs, wellness
 from pacelake.streaming.replay import Replay, play
 
-# The column that tells in which order the rows of a raw table arrived.
-ARRIVAL = {
-    "run_samples": "synced_at",
-    "run_archives": "fetched_at",
-    "zone_reports": "fetched_at",
-    "daily_docs": "doc_id",
-}
 
+def _replay(feeds: Feeds, lake: Lake, job: str, table: str, arrival: str) -> Replay:
+    return Replay(feeds.raw(table), arrival, lake.stream_folder(f"{job}/replay/{table}"))
 
-def _replay(feeds: Feeds, lake: Lake, table: str) -> Replay:
-    return Replay(feeds.raw(table), table, ARRIVAL[table], lake.root / f"replay/{table}")
+
+def _replay_samples(feeds: Feeds, lake: Lake, job: str, *signals: str) -> Replay:
+    """Only the signals that the job reads are copied."""
+    samples = feeds.samples.select(*RUN, "ts", *signals, "synced_at")
+    return Replay(samples, "synced_at", lake.stream_folder(f"{job}/replay/run_samples"))
 
 
 def stream_daily_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the daily documents into the silver sleep, health and hydration tables, and list their rows."""
     lake = Lake(spark, output_dir)
-    docs = _replay(Feeds(spark, source_dir), lake, "daily_docs")
+    docs = _replay(Feeds(spark, source_dir), lake, "daily_sync", "daily_docs", "doc_id")
     return play(wellness.daily_sync(docs.stream, lake), docs)
 
 
 def stream_recovery_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the health documents into the table of rest alerts."""
     lake = Lake(spark, output_dir)
-    docs = _replay(Feeds(spark, source_dir), lake, "daily_docs")
+    docs = _replay(Feeds(spark, source_dir), lake, "recovery_alerts", "daily_docs", "doc_id")
     return play(wellness.recovery_alerts(docs.stream, lake), docs)
 
 
 def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the downloaded recordings into the run table, and summarise each run that was appended."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    downloads = _replay(feeds, lake, "run_archives")
+    downloads = _replay(feeds, lake, "archive_ingest", "run_archives", "fetched_at")
     stored_before = lake.silver("delivered_runs").replace(feeds.samples.select(RUN).distinct())
     samples = play(runs.archive_ingest(downloads.stream, lake, stored_before), downloads)
     return (
@@ -63,22 +61,23 @@ def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str
 
 def stream_run_summaries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples into the table of run summaries."""
-    lake = Lake(spark, output_dir)
-    samples = _replay(Feeds(spark, source_dir), lake, "run_samples")
+    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
+    samples = _replay_samples(feeds, lake, "run_summaries", "distance", "heart_rate", "enhanced_speed")
     return play(runs.run_summaries(samples.stream, lake), samples)
 
 
 def stream_weekly_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples into the weekly counts per heart-rate zone."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay(feeds, lake, "run_samples")
+    samples = _replay_samples(feeds, lake, "weekly_zone_samples", "heart_rate")
     return play(runs.weekly_zones(samples.stream, feeds.athletes, lake), samples)
 
 
 def stream_late_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples and the watch's zone reports into the table of zone shares per run."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples, reports = _replay(feeds, lake, "run_samples"), _replay(feeds, lake, "zone_reports")
+    samples = _replay_samples(feeds, lake, "run_zone_shares", "heart_rate")
+    reports = _replay(feeds, lake, "run_zone_shares", "zone_reports", "fetched_at")
     return play(runs.late_zones(samples.stream, reports.stream, feeds.athletes, lake), samples, reports)
 
 
@@ -87,5 +86,5 @@ def stream_training_load(
 ) -> DataFrame:
     """Stream the samples into the daily load series up to `as_of`."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay(feeds, lake, "run_samples")
+    samples = _replay_samples(feeds, lake, f"training_load/{as_of}", "heart_rate", "power")
     return play(runs.training_load(samples.stream, feeds.athletes, lake, as_of), samples)

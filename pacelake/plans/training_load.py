@@ -49,4 +49,4 @@ def acute_chronic_ratio(spark: SparkSession, source_dir: str, as_of: date = DEFA
 def weekly_training_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly running and strength volume, with the change in distance against the week before."""
     feeds = Feeds(spark, source_dir)
-    return load.weekly_volume(feeds.samples, feeds.silver("strength_sessions"))
+    return load.weekly_volume(feeds.run_totals, feeds.silver("strength_sessions"))

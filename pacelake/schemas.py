@@ -75,28 +75,27 @@ RAW = {
 DOCUMENTS = {
     "sleep_data": """struct<
         dailySleepDTO struct<
-            calendarDate date, sleepTimeSeconds bigint, deepSleepSeconds bigint, lightSleepSeconds bigint,
+            calendarDate string, sleepTimeSeconds bigint, deepSleepSeconds bigint, lightSleepSeconds bigint,
             remSleepSeconds bigint, awakeSleepSeconds bigint,
             sleepScores struct<overall struct<value bigint, qualifierKey string>>,
             avgHeartRate double, averageRespirationValue double, averageSpO2Value double,
             avgSleepStress double, sleepScoreFeedback string>>""",
-    # A day has up to thousands of [epoch ms, level] battery pairs and only one is used, so they stay untyped.
     "health_telemetry": """struct<
-        date date,
+        date string,
         summary struct<
             restingHeartRate bigint, averageStressLevel bigint, totalSteps bigint,
             activeKilocalories double, totalDistanceMeters double>,
         hrv struct<hrvSummary struct<weeklyAvg bigint, lastNightAvg bigint, status string>>,
-        body_battery array<struct<bodyBatteryValuesArray array<variant>>>,
+        body_battery array<struct<bodyBatteryValuesArray array<array<bigint>>>>,
         training_status struct<
             trainingStatusPhrase string,
             mostRecentVO2Max struct<generic struct<vo2MaxPreciseValue double>>>>""",
     "hydration": """struct<
-        calendarDate date, valueInML double, goalInML double, sweatLossInML double,
+        calendarDate string, valueInML double, goalInML double, sweatLossInML double,
         activityIntakeInML double, lastEntryTimestampLocal string>""",
     "weight_history": """struct<
         dailyWeightSummaries array<struct<
-            summaryDate date,
+            summaryDate string,
             latestWeight struct<
                 weight double, bmi double, bodyFat double, muscleMass double, sourceType string>>>>""",
     "plan_list": """struct<
@@ -105,14 +104,14 @@ DOCUMENTS = {
     "training_plan": """struct<
         name string, endDate string,
         taskList array<struct<
-            calendarDate date,
+            calendarDate string,
             taskWorkout struct<
                 restDay boolean, scheduledDate string, workoutName string, workoutDescription string,
                 estimatedDurationInSecs double, trainingEffectLabel string,
                 sportType struct<sportTypeKey string>, adaptiveCoachingWorkoutStatus string,
                 priorityType string>>>>""",
     "race_predictions": """struct<
-        calendarDate date, time5K double, time10K double, timeHalfMarathon double, timeMarathon double>""",
+        calendarDate string, time5K double, time10K double, timeHalfMarathon double, timeMarathon double>""",
     "lactate_threshold": "struct<speed_and_heart_rate struct<heartRate double>>",
     "daily_inputs": "map<string, struct<soreness bigint>>",
 }

@@ -48,11 +48,30 @@ def new_work_folder(spark: SparkSession) -> str:
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the slots another leaves idle."""
+
+    def run(action: Callable[[], T]) -> T:
+        # Without an active session, a thread plans with default settings and does not find cached rows.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in running]
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several writes use them. Their lineage stays, so lost blocks are recomputed."""

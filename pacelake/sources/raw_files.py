@@ -1,34 +1,52 @@
 """Raw folders with one file per document or recording: `athlete_id=<id>/<file name>`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import parse_date
+from pacelake.functions.dates import EPOCH, parse_date, timestamp_literal
+from pacelake.session import temporary_settings
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _read_files(spark: SparkSession, folder: str, pattern: str, delivery_id: str, streaming: bool) -> DataFrame:
-    """The matching files as deliveries: a file counts as fetched when it was last written."""
+def whole_files(spark: SparkSession, folder: str, pattern: str, streaming: bool = False) -> DataFrame:
+    """The `path` and `content` of each file under `folder` whose name matches. No match is not an error."""
     reader = spark.readStream if streaming else spark.read
-    files = reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, recursiveFileLookup=True)
+    # By default Spark lists each athlete's folder in a task of its own, which takes longer than reading it.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def athlete_in_path(path: str) -> Column:
+    """The id in the name of the `athlete_id=` folder that holds a file; null if there is none."""
+    return F.regexp_extract(path, r"/athlete_id=(-?[0-9]+)/[^/]*$", 1).try_cast("long")
+
+
+def key_in_name(path: str) -> Column:
+    """What stands between the last underscore and the extension of a file's name; null if nothing does."""
+    return F.nullif(F.regexp_extract(path, r"_([^_/]*)\.\w+$", 1), F.lit(""))
+
+
+def _deliveries(files: DataFrame, delivery_id: str) -> DataFrame:
+    """A file counts as fetched when it was last written."""
     written = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18, 0)") / 1000)
     return files.select(
         F.xxhash64("path", "modificationTime").alias(delivery_id),
-        F.regexp_extract("path", r"/athlete_id=(-?[0-9]+)/[^/]*$", 1).try_cast("long").alias("athlete_id"),
+        athlete_in_path("path").alias("athlete_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + written).alias("fetched_at"),
+        (timestamp_literal(EPOCH) + written).alias("fetched_at"),
         "content",
     ).where("athlete_id IS NOT NULL")
 
 
 def read_documents(spark: SparkSession, folder: str, kind: str, streaming: bool = False) -> DataFrame:
     """The files `<kind>_<YYYY-MM-DD>.json`, each whole, with the columns of fetched documents and `file_name`."""
-    files = _read_files(spark, folder, f"{kind}_*.json", "doc_id", streaming)
+    files = _deliveries(whole_files(spark, folder, f"{kind}_*.json", streaming), "doc_id")
     return files.withColumns(
         {
             "kind": F.lit(kind),
-            "doc_date": parse_date(F.regexp_extract("file_name", r"_([^_]*)\.json$", 1)),
+            "doc_date": parse_date(key_in_name("file_name")),
             "payload": F.col("content").cast("string"),
         }
     ).drop("content")
@@ -36,4 +54,4 @@ def read_documents(spark: SparkSession, folder: str, kind: str, streaming: bool
 
 def read_archives(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The files `run_*.zip`, with the columns of downloaded recordings."""
-    return _read_files(spark, folder, "run_*.zip", "archive_id", streaming)
+    return _deliveries(whole_files(spark, folder, "run_*.zip", streaming), "archive_id")

@@ -2,7 +2,7 @@
 
 A declared schema handles absent columns, but Spark cannot read a column that is a 64-bit integer in one file
 and a double in another, which is what pandas writes for a signal without and with gaps. So tasks read each
-file with Arrow and cast it on its own. The files, one run each, are packed into tasks by size.
+file with Arrow and cast it on its own. Spark packs the files, which are small, into tasks by size.
 """
 
 from collections.abc import Iterator
@@ -10,36 +10,37 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pacelake.schemas import SIGNALS
 from pacelake.session import ship_with_tasks
+from pacelake.sources.raw_files import athlete_in_path, key_in_name, whole_files
 
 ship_with_tasks(__name__)
 
 _DECLARED = pa.schema(
-    [("athlete_id", pa.int64()), ("activity_id", pa.string()), ("ts", pa.timestamp("us"))]
-    + [(signal, pa.float64()) for signal in SIGNALS]
+    {"athlete_id": pa.int64(), "activity_id": pa.string(), "ts": pa.timestamp("us")}
+    | dict.fromkeys(SIGNALS, pa.float64())
+    | {"source_file": pa.string()}
 )
-_WITH_SOURCE = _DECLARED.append(pa.field("source_file", pa.string()))
+
+# Columns that other tools name differently.
+_ALIASES = {"timestamp": "ts"}
 
 
 def _conform(rows: pa.RecordBatch, source_file: str) -> pa.RecordBatch:
-    columns = [
-        rows[field.name].cast(field.type, safe=False)
-        if field.name in rows.column_names
-        else pa.nulls(rows.num_rows, field.type)
-        for field in _DECLARED
-    ]
-    return pa.record_batch([*columns, pa.repeat(source_file, rows.num_rows)], _WITH_SOURCE)
+    found = {_ALIASES.get(name, name): rows[name] for name in rows.column_names}
+    found["source_file"] = pa.repeat(source_file, len(rows))
+    absent = pa.nulls(len(rows))
+    return pa.record_batch([found.get(field.name, absent).cast(field.type, safe=False) for field in _DECLARED], _DECLARED)
 
 
 def _read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listing in listings:
         for path, content in zip(listing["path"].to_pylist(), listing["content"]):
             file = pq.ParquetFile(content.as_buffer())
-            present = [name for name in _DECLARED.names if name in file.schema_arrow.names]
-            for rows in file.iter_batches(columns=present, use_threads=False):
+            for rows in file.iter_batches(columns=[*_ALIASES, *_DECLARED.names], use_threads=False):
                 yield _conform(rows, path)
 
 
@@ -47,7 +48,12 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The samples of all Parquet files under `folder`, with their `source_file`.
 
     Columns are matched by name, and absent ones are null. Undeclared ones, such as `unknown_*`, are dropped.
+    A file without id columns takes them from its path, `athlete_id=<id>/<any name>_<activity id>.parquet`.
     """
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    schema = from_arrow_schema(_WITH_SOURCE, prefer_timestamp_ntz=True)
-    return files.select("path", "content").mapInArrow(_read, schema)
+    files = whole_files(spark, folder, "*.parquet").select("path", "content")
+    return files.mapInArrow(_read, from_arrow_schema(_DECLARED, prefer_timestamp_ntz=True)).withColumns(
+        {
+            "athlete_id": F.coalesce("athlete_id", athlete_in_path("source_file")),
+            "activity_id": F.coalesce("activity_id", key_in_name("source_file")),
+        }
+    )

@@ -16,14 +16,14 @@ class Replay:
     The cut is made once and each delivery lands once, so a replay that was stopped goes on where it was.
     """
 
-    def __init__(self, rows: DataFrame, table: str, arrival: str, folder: Folder, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = DELIVERIES):
         staged = Table(folder / "staged", partition_by=["delivery"])
         if not staged.commits():
             staged.append(_with_delivery(rows, arrival, deliveries))
         self._waiting = Folder(folder.spark, staged.location(staged.commits()[0]))
         self._landing = folder / "landed"
         self._landing.create()
-        self.stream = read_landed(folder.spark, self._landing.path, table)
+        self.stream = read_landed(folder.spark, self._landing.path, rows.schema)
 
     def waiting(self) -> list[str]:
         """The deliveries that have not landed, earliest first."""

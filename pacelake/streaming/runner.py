@@ -6,18 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacelake.schemas import RAW
 from pacelake.sources.folders import Folder
-from pacelake.sources.tables import KeyedTable
+from pacelake.sources.tables import KeyedTable, Schema
 
 # A table that a stream upserts into is compacted once it consists of more writes than this.
 MAX_UPSERTS = 32
 
 
-def read_landed(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land under a folder, as a stream with the declared schema of a raw table."""
+def read_landed(spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land under a folder, as a stream with a declared schema, such as one of `RAW`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(str(landing_dir), "parquet", RAW[table], recursiveFileLookup=True, **limit)
+    return spark.readStream.load(str(landing_dir), "parquet", schema, recursiveFileLookup=True, **limit)
 
 
 @dataclass(frozen=True)

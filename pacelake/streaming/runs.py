@@ -6,13 +6,12 @@ watermarks; instead, state holds a few numbers per run or week and never a sampl
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import week_of
-from pacelake.functions.zones import SHARE_COLUMNS, zone_of
+from pacelake.functions.zones import SHARE_COLUMNS
 from pacelake.operators import load, zones
-from pacelake.operators.joins import with_lthr
 from pacelake.operators.runs import has_pulse, per_run
 from pacelake.schemas import ATHLETE, RUN
 from pacelake.sources import ingest
@@ -26,8 +25,9 @@ def _maintain_gold(lake: Lake, name: str, keys: list[str], aggregates: DataFrame
     return maintain(table, aggregates, lake.stream_folder(name) / "checkpoint")
 
 
-def _with_zone(samples: DataFrame, athletes: DataFrame) -> DataFrame:
-    return with_lthr(samples, athletes).withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
+def _zone_counts() -> list[Column]:
+    is_sample = F.col("ts").isNotNull().cast("int")
+    return [count.alias(name) for name, count in zones.zone_counts(is_sample).items()]
 
 
 def archive_ingest(downloads: DataFrame, lake: Lake, stored_elsewhere: DataFrame | None = None) -> StreamingJob:
@@ -59,10 +59,10 @@ def weekly_zones(samples: DataFrame, athletes: DataFrame, lake: Lake) -> Streami
     """Keep each athlete's count of pulse samples per zone and Monday-based week."""
     week = ["athlete_id", "week_start"]
     counts = (
-        _with_zone(samples.where(has_pulse()), athletes)
+        zones.with_zone(samples.where(has_pulse()), athletes)
         .withColumn("week_start", week_of("ts"))
         .groupBy(week)
-        .agg(*zones.zone_counts(F.lit(1)), F.count("*").alias("sample_count"))
+        .agg(*_zone_counts())
         .withColumn("easy_pct", 100 * (F.col("z1_samples") + F.col("z2_samples")) / F.col("sample_count"))
     )
     return _maintain_gold(lake, "weekly_zone_samples", week, counts)
@@ -74,16 +74,17 @@ def late_zones(samples: DataFrame, zone_reports: DataFrame, athletes: DataFrame,
     A stream-stream join would buffer samples and needs a limit on lateness. Here both streams feed one
     aggregation, whose state per run is six counts and the shares of the earliest filled report so far.
     """
-    readings = _with_zone(samples, athletes).select(*RUN, "ts", "zone")
+    readings = zones.with_zone(samples, athletes).select(*RUN, "ts", "zone")
     reports = zones.report_shares(zones.filled_reports(zone_reports)).select(
         *RUN, F.struct(*zones.REPORT_ORDER, *SHARE_COLUMNS).alias("report")
     )
     shares = (
         readings.unionByName(reports, allowMissingColumns=True)
         .groupBy(RUN)
-        .agg(*zones.zone_counts(F.lit(1)), F.count("ts").alias("sample_count"), F.min("report").alias("device"))
+        .agg(*_zone_counts(), F.min("report").alias("device"))
         .where("sample_count > 0")
-        .select(*RUN, *zones.shares_of_counts(), "device")
+        .withColumns(zones.shares_of_counts())
+        .select(*RUN, *SHARE_COLUMNS, "device")
     )
     return _maintain_gold(lake, "run_zone_shares", RUN, zones.choose_shares(shares))
 

@@ -2,8 +2,6 @@
 
 import itertools
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -56,18 +54,6 @@ def only(rows: DataFrame) -> dict:
     return row.asDict(recursive=True)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def run(activity_id: str, start: datetime, count: int, *, athlete_id: int = 1, step: float = 60, **signals) -> list[dict]:
     """Samples `step` seconds apart. A signal is a constant, a list, or a function of the sample's index."""
 

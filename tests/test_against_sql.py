@@ -4,7 +4,8 @@ import pytest
 
 from pacelake.cli import jobs
 from pacelake.plans import sql
-from tests.builders import NO_BROADCAST, settings
+from pacelake.session import temporary_settings
+from tests.builders import NO_BROADCAST
 from tests.comparison import assert_same_rows, run_sql
 from tests.scrambling import scramble
 
@@ -31,7 +32,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_scrambled_tables_without_broadcasts(spark, scrambled_dir, name):
-    with settings(spark, LARGE_CLUSTER):
+    with temporary_settings(spark, LARGE_CLUSTER):
         assert_same_rows(jobs()[name](spark, scrambled_dir), run_sql(scrambled_dir, sql.statement(name)))
 
 

@@ -27,6 +27,11 @@ FAULTS = {
     "{} trailing": "invalid_json",
     "{}, {}": "invalid_json",
     "{}] trailing": "invalid_json",
+    "{}]} trailing": "invalid_json",
+    '{}], "items": [{}, {}': "invalid_json",
+    '{"skipped": [01]}': "invalid_json",
+    '{"skipped": "a\tb"}': "invalid_json",
+    '{"skipped": "\\x"}': "invalid_json",
     "<html>busy</html>": "invalid_json",
 }
 
@@ -56,6 +61,15 @@ def test_a_wrongly_typed_member_is_null_and_harms_no_other(spark, source):
     }
 
 
+def test_the_only_odd_member_of_a_document_is_noticed_too(spark, source):
+    texts = {'"7"': "7", '"[x"': "[x", '"雲 👟"': "雲 👟"} | dict.fromkeys(["7", "-1.5e30", "1e999", "true", "[]", '{"a": 1}'])
+    numbers = {"0": 0, "1e2": 100} | dict.fromkeys(['"7"', '"NaN"', '"Infinity"', '""', "false", "[7]"])
+    for member, expected in {"lastEntryTimestampLocal": texts, "valueInML": numbers}.items():
+        fetches = [document("hydration", 0, f'{{"{member}": 1, "{member}": {value}}}') for value in expected]
+        read = documents.read(Feeds(spark, source(daily_docs=fetches)).raw("daily_docs"), "hydration")
+        assert [doc[member] for _, doc in values(read, "doc_id", "doc")] == list(expected.values())
+
+
 def test_the_last_readable_fetch_wins_whole(spark, source):
     fetches = [health(0, hrv=None, battery=None, fetched=2), health(0, fetched=1), document("health_telemetry", 0, "{", fetched=3)]
     rows = Feeds(spark, source(daily_docs=fetches * 2)).silver("health")

@@ -14,7 +14,8 @@ from pacelake.plans import models, sql
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
 from pacelake.sources.lake import Lake
-from tests.builders import at, checkin, day, frame, only, run, settings, values
+from pacelake.session import temporary_settings
+from tests.builders import at, checkin, day, frame, only, run, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -38,7 +39,7 @@ def altered(sample_dir, tmp_path_factory):
 )
 def test_row_order_and_partitioning_change_nothing(spark, sample_dir, altered, job):
     expected = job(spark, sample_dir).toArrow()
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "200k"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "200k"}):
         assert_same_rows(job(spark, altered()), expected)
 
 

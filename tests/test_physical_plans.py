@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from pacelake.cli import jobs
 from pacelake.plans import recovery, runs, training_load
-from tests.builders import NO_BROADCAST, settings
+from pacelake.session import temporary_settings
+from tests.builders import NO_BROADCAST
 
 REPORTS = sorted(
     name
@@ -18,13 +19,13 @@ REPORTS = sorted(
 
 
 def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_no_single_partition_and_no_python(spark, sample_dir, name):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         plan = plan_of(jobs()[name](spark, sample_dir))
     assert not re.findall(r"Broadcast|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
     assert ("InArrow" in plan) == (name == "best_efforts")
@@ -40,12 +41,12 @@ def test_the_load_window_and_its_columns_reach_the_scan(spark, sample_dir):
 def test_only_documents_of_the_wanted_kind_and_dates_are_parsed_and_each_once(spark, sample_dir):
     plan = plan_of(recovery.health_trend(spark, sample_dir))
     scans = [line for line in plan.splitlines() if "daily_docs.parquet" in line]
-    assert len(scans) == plan.count("parseJson") == 2
+    assert len(scans) == plan.count("from_json(") == 2
     assert all("EqualTo(kind," in scan and "GreaterThanOrEqual(doc_date,2025-02-12)" in scan for scan in scans)
 
 
 def test_samples_are_aggregated_before_they_meet_a_large_profile_table(spark, sample_dir):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         lines = plan_of(runs.run_zone_shares(spark, sample_dir)).splitlines()
     above_scan = lines[: next(index for index, line in enumerate(lines) if "run_samples.parquet" in line)]
     assert "partial_" in next(line for line in reversed(above_scan) if "Aggregate" in line or "Exchange" in line)

@@ -2,17 +2,17 @@
 
 from itertools import groupby
 
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pacelake.operators.joins import fits_broadcast, lookup
 from pacelake.operators.ranking import number_rows, top_per_key
-from tests.builders import NO_BROADCAST, frame, settings, values
+from pacelake.session import temporary_settings
+from tests.builders import NO_BROADCAST, frame, values
 
 
-@hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
+@settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(
     rows=st.dictionaries(st.tuples(st.integers(0, 2), st.integers(-40, 40)), st.none() | st.integers(0, 9), min_size=8),
     block_size=st.integers(1, 30),
@@ -41,7 +41,7 @@ def test_lookup_in_a_large_dimension_spreads_a_hot_key(spark):
     facts = spark.range(9000).withColumn("key", F.when(F.col("id") < 8000, 0).otherwise(F.col("id")))
     dimension = frame(spark, "key bigint, label string", [(0, "hot"), (8000, "cold"), (-1, "unused")])
     assert fits_broadcast(dimension)
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         assert not fits_broadcast(dimension)
         joined = lookup(facts, dimension, ["key"], spread_by=["id"])
         assert values(joined.groupBy("label").count(), "label", "count") == [(None, 999), ("cold", 1), ("hot", 8000)]

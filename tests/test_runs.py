@@ -139,6 +139,12 @@ def test_run_files_with_differing_columns_read_as_one_table(spark, tmp_path):
     assert values(coverage, "signal", "run_count", "runs_with_signal", "max_value") == [("cadence", 2, 0, None), ("power", 2, 1, 250)]
 
 
+def test_a_run_file_without_ids_takes_them_from_its_path(spark, tmp_path):
+    (tmp_path / "athlete_id=7").mkdir()
+    pq.write_table(pa.table({"timestamp": [at(0)]}), tmp_path / "athlete_id=7/morning_run_12345.parquet")
+    assert values(read_run_files(spark, tmp_path), "athlete_id", "activity_id", "ts") == [(7, "12345", at(0))]
+
+
 def test_a_run_across_sunday_midnight_feeds_two_computed_weeks_but_one_device_week(spark, source):
     samples = run("a", at(-5, 23.5), 4, step=1200, heart_rate=[100, 100, 180, 180])
     folder = source(run_samples=samples, zone_reports=[zone_report("a", [(1, 1), (5, 3)])])

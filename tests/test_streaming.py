@@ -25,7 +25,7 @@ class Landing:
     def __init__(self, spark, root: Path, table: str):
         self._folder, self._table, self._numbers = root / table, table, itertools.count()
         self._folder.mkdir()
-        self.stream = runner.read_landed(spark, self._folder, table)
+        self.stream = runner.read_landed(spark, self._folder, RAW[table])
 
     def add(self, rows: list[dict]) -> None:
         pq.write_table(arrow_table(RAW[self._table], rows), self._folder / f"{next(self._numbers)}.parquet")
