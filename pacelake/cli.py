@@ -59,7 +59,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(parameter.name, type=_PARSERS[value_type])
         else:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, type=_PARSERS[value_type], default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=_PARSERS[value_type], default=parameter.default, help="default: %(default)s"
+            )
 
 
 def _parser() -> argparse.ArgumentParser:

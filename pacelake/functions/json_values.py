@@ -3,59 +3,67 @@
 `from_json` alone will not do. It ignores whatever follows the first value, turns numbers into text where text
 is declared, and loses a whole list over one wrongly typed element. It is fast, though, so its result is taken
 wherever none of that can have happened. The few other payloads are parsed to a variant and read member by member.
-"""
 
-import operator
-from collections.abc import Callable
-from functools import reduce
+Either way the text is parsed next to its own hash, as a seal that comes out in place only if the text is one
+whole value. The expressions grow with the schema, so they are put together as SQL and sent to Spark in one call.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
-# What `from_json` makes of a number, boolean, list or object where text is declared.
+# What `from_json` makes of a list, object, boolean or number where text is declared.
 _CONVERTED_TO_TEXT = r"^([\[{]|(true|false|-?[0-9.]+([eE][-+]?[0-9]+)?|.-?Infinity.)\z)"
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one valid JSON value."""
-    return F.try_variant_get(_parse_sealed(text), "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def is_json(column: str) -> Column:
+    """Whether a text column holds exactly one valid JSON value."""
+    return F.expr(_is_whole(column))
 
 
-def read_object(text: Column, schema: T.StructType | T.MapType) -> Column:
-    """`text` read against `schema`; null unless it is exactly one valid JSON object. Whole numbers lose fractions."""
-    document = F.try_variant_get(_parse_sealed(text), "$[0]", "variant")
-    careful = F.when(text.rlike(r"^\s*\{") & is_json(text), _using(document, lambda value: _conform(value, schema)))
-    return F.coalesce(_read_well_typed(text, schema), careful) if isinstance(schema, T.StructType) else careful
+def read_object(column: str, schema: T.StructType | T.MapType) -> Column:
+    """A text column read against `schema`; null unless it is one valid JSON object. Whole numbers lose fractions."""
+    members = _let("parsed", _parse_sealed(column), _conform("parsed", schema, "$[0]"))
+    careful = rf"if({column} RLIKE r'^\s*\{{' AND {_is_whole(column)}, {members}, NULL)"
+    if "map<" in schema.simpleString():
+        # `from_json` would keep both entries of a repeated key.
+        return F.expr(careful)
+    return F.expr(f"coalesce({_read_well_typed(column, schema)}, {careful})")
 
 
-def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """`expression(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), expression)[0]
+def _let(name: str, value: str, expression: str) -> str:
+    """`expression`, in which `name` stands for `value` and is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def _parse_sealed(text: Column) -> Column:
-    """The list of `text` and its hash. The hash comes out second only if `text` is one whole value."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+def _parse_sealed(text: str) -> str:
+    return f"try_parse_json('[' || {text} || ',' || string(xxhash64({text})) || ']')"
 
 
-def _read_well_typed(text: Column, schema: T.StructType) -> Column:
-    """The object in `text` if it parses between two seals without any error or doubt; otherwise null."""
-    digest = F.xxhash64(text)
-    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    item = T.StructType([*_with_fractions(schema), T.StructField("_seal", T.LongType())])
-    parsed = F.from_json(sealed, T.StructType().add("items", T.ArrayType(item)).add("error", "string"), _STRICT)
+def _is_whole(text: str) -> str:
+    return f"try_variant_get({_parse_sealed(text)}, '$[1]', 'bigint') <=> xxhash64({text})"
 
-    def if_trusted(result: Column) -> Column:
-        opening, document, closing = (F.get(result["items"], index) for index in range(3))
-        whole = result["error"].isNull() & (opening["_seal"] == digest) & (closing["_seal"] == opening["_seal"])
-        doubtful = reduce(operator.or_, _text_doubts(document, schema), F.lit(False)).eqNullSafe(True)
-        return F.when(whole & ~doubtful, document.dropFields("_seal"))
 
-    return _using(parsed, if_trusted).try_cast(schema)
+def _read_well_typed(text: str, schema: T.StructType) -> str:
+    """The object in `text` if it parses between two seals without any error or doubt; otherwise null."""
+    seal = f"""'{{"_seal":' || string(xxhash64({text})) || '}}'"""
+    sealed = f"""'{{"items":[' || {seal} || ',' || {text} || ',' || {seal} || ']}}'"""
+    item = _with_fractions(schema).add("_seal", "long").simpleString()
+    parsed = f"from_json({sealed}, 'items array<{item}>, error string', {_STRICT})"
+
+    document = "get(result.items, 1)"
+    trusted = [
+        "result.error IS NULL",
+        f"{document} IS NOT NULL",
+        f"get(result.items, 0)._seal = xxhash64({text})",
+        "get(result.items, 2)._seal = get(result.items, 0)._seal",
+        *(f"({doubt}) IS NOT TRUE" for doubt in _text_doubts(document, schema)),
+    ]
+    members = ", ".join(f"{document}.`{name}`" for name in schema.names)
+    typed = f"try_cast(struct({members}) AS {schema.simpleString()})"
+    return _let("result", parsed, f"if({' AND '.join(trusted)}, {typed}, NULL)")
 
 
 def _with_fractions(data_type: T.DataType) -> T.DataType:
@@ -70,30 +78,32 @@ def _with_fractions(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def _text_doubts(value: Column, data_type: T.DataType) -> list[Column]:
+def _text_doubts(value: str, data_type: T.DataType) -> list[str]:
     """For each text within `value`, whether it may have been of another JSON type."""
     match data_type:
         case T.StructType():
-            return [doubt for field in data_type for doubt in _text_doubts(value[field.name], field.dataType)]
-        case T.ArrayType(elementType=element_type) if "string" in element_type.simpleString():
-            return [F.exists(value, lambda element: reduce(operator.or_, _text_doubts(element, element_type)))]
+            return [doubt for field in data_type for doubt in _text_doubts(f"{value}.`{field.name}`", field.dataType)]
+        case T.ArrayType(elementType=element_type):
+            return [f"exists({value}, element -> {doubt})" for doubt in _text_doubts("element", element_type)]
         case T.StringType():
-            return [value.rlike(_CONVERTED_TO_TEXT)]
+            return [f"{value} RLIKE r'{_CONVERTED_TO_TEXT}'"]
     return []
 
 
-def _conform(value: Column, data_type: T.DataType, path: str = "$") -> Column:
+def _conform(value: str, data_type: T.DataType, path: str = "$") -> str:
     """The member at `path` of the variant `value`, as `data_type`."""
+
+    def member(as_type: str) -> str:
+        return f"try_variant_get({value}, '{path}', '{as_type}')"
+
     match data_type:
         case T.StructType():
-            fields = {field.name: field.dataType for field in data_type}
-            return F.struct(*(_conform(value, fields[name], f"{path}.{name}").alias(name) for name in fields))
+            fields = (f"'{f.name}', {_conform(value, f.dataType, f'{path}.{f.name}')}" for f in data_type)
+            return f"named_struct({', '.join(fields)})"
         case T.ArrayType(elementType=element_type):
-            elements = F.try_variant_get(value, path, "array<variant>")
-            return F.transform(elements, lambda element: _conform(element, element_type))
-        case T.MapType(valueType=member_type):
-            members = F.try_variant_get(value, path, "map<string, variant>")
-            return F.transform_values(members, lambda _, member: _conform(member, member_type))
-    found, declared = F.schema_of_variant(F.try_variant_get(value, path, "variant")), data_type.simpleString()
-    fits = ~found.isin("STRING", "BOOLEAN") if isinstance(data_type, T.NumericType) else found == declared.upper()
-    return F.when(fits, F.try_variant_get(value, path, declared))
+            return f"transform({member('array<variant>')}, element -> {_conform('element', element_type)})"
+        case T.MapType(valueType=entry_type):
+            return f"transform_values({member('map<string, variant>')}, (_, entry) -> {_conform('entry', entry_type)})"
+    declared = data_type.simpleString()
+    fits = "NOT IN ('STRING', 'BOOLEAN')" if isinstance(data_type, T.NumericType) else f"= '{declared.upper()}'"
+    return f"if(schema_of_variant({member('variant')}) {fits}, {member(declared)}, NULL)"

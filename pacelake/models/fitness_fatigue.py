@@ -86,7 +86,7 @@ def _candidate_moments(days: DataFrame) -> DataFrame:
 
 
 def _solution(fitness_gain: Column, fatigue_gain: Column) -> Column:
-    """A least-squares solution, ordered by what it explains; null if training would act the wrong way round."""
+    """A least-squares solution, ordered by what it explains; null if training would act in reverse."""
     explained = (fitness_gain * F.col("benefit") + fatigue_gain * F.col("harm")) / F.col("var_efficiency")
     baseline = F.col("mean_efficiency") - fitness_gain * F.col("mean_fitness") + fatigue_gain * F.col("mean_fatigue")
     solution = F.struct(
@@ -120,7 +120,7 @@ def fit(days: DataFrame) -> DataFrame:
     Short histories fit many pairs about equally well. An athlete's own pair is therefore taken, and marked
     `is_personal`, only if Akaike's criterion says that it is worth its two extra parameters.
     """
-    is_standard = (F.col("fitness_days") == STANDARD["fitness_days"]) & (F.col("fatigue_days") == STANDARD["fatigue_days"])
+    is_standard = F.array(*STANDARD) == F.lit(list(STANDARD.values()))
     fits = (
         _candidate_moments(days)
         .withColumn("solution", _best_solution())

@@ -27,7 +27,8 @@ def features(samples: DataFrame) -> DataFrame:
         avg_hr=F.avg("heart_rate"),
         std_speed=F.stddev("enhanced_speed"),
     )
-    return runs.where(F.col("samples_used") >= MIN_SAMPLES).withColumnRenamed("minutes", "duration_min").select(*RUN, *FEATURES)
+    long_enough = runs.where(F.col("samples_used") >= MIN_SAMPLES)
+    return long_enough.withColumnRenamed("minutes", "duration_min").select(*RUN, *FEATURES)
 
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
@@ -65,4 +66,6 @@ def fit(runs: DataFrame) -> RunTypes:
     laid_out = runs.repartition(TYPES + count // _RUNS_PER_TASK, *RUN).sortWithinPartitions(RUN)
     k_means = KMeans(k=TYPES, seed=_SEED, initSteps=TYPES, maxIter=100, tol=0.005)
     centres = [stable(centre) for centre in k_means.fit(laid_out.select(point.alias("features"))).clusterCenters()]
-    return RunTypes(means, deviations, sorted(centres, key=lambda centre: (centre[FEATURES.index("avg_hr")], centre)))
+    members = RunTypes(means, deviations, centres).assign(runs).groupBy("cluster")
+    by_heart_rate = sorted(members.agg(F.round(F.avg("avg_hr"), 9)).collect(), key=lambda row: row[::-1])
+    return RunTypes(means, deviations, [centres[cluster - 1] for cluster, _ in by_heart_rate])

@@ -82,6 +82,8 @@ def fit(days: DataFrame) -> SorenessRisk:
     sore, fine = days.agg(F.count_if("sore"), F.count_if(~F.col("sore"))).first()
     if not sore or not fine:
         return SorenessRisk([math.log((sore + 1) / (fine + 1))] + [0.0] * len(FEATURES))
-    examples = days.select(F.col("sore").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+    examples = days.select(
+        F.col("sore").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
+    )
     model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-4).fit(examples)
     return SorenessRisk(stable([model.intercept, *model.coefficients]))

@@ -1,7 +1,7 @@
 """Downloaded recordings: which are sound, which one stands for its run, and the samples in it.
 
-Archives are inspected where they are read. Only each run's first sound one is shuffled, still compressed, and
-it is decoded afterwards, so decoded samples never cross the network.
+Archives of known runs are never opened. The others are checked, each run's first sound one is chosen, and only
+that is decoded. So archives are shuffled while still compressed, and decoded samples never cross the network.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.rules import first_label
 from pacelake.operators.joins import lookup
 from pacelake.operators.ranking import first_per_key
-from pacelake.schemas import RUN, SIGNAL_COLUMNS, SIGNALS
+from pacelake.schemas import RUN, SIGNALS, SIGNAL_COLUMNS
 from pacelake.session import ship_with_tasks
 from pacelake.sources.fit import CorruptArchive, Recording
 
@@ -22,7 +22,8 @@ ship_with_tasks(__name__)
 
 DOWNLOAD_ORDER = ["fetched_at", "archive_id"]
 
-_SAMPLES = f"athlete_id bigint, activity_id string, archive_id bigint, record_no bigint, ts timestamp_ntz, {SIGNAL_COLUMNS}"
+_SAMPLES = f"""
+    athlete_id bigint, activity_id string, archive_id bigint, record_no bigint, ts timestamp_ntz, {SIGNAL_COLUMNS}"""
 
 # Archives decoded at a time. Samples take over ten times the room of the archive they come from.
 _DECODED_TOGETHER = 64
@@ -39,7 +40,7 @@ def of_runs(archives: DataFrame) -> DataFrame:
     return archives.withColumn("activity_id", _activity_id()).where("activity_id IS NOT NULL")
 
 
-def _verdict(content: bytes | None) -> tuple[str | None, int]:
+def _examine(content: bytes | None) -> tuple[str | None, int]:
     try:
         return None, Recording(content).record_count
     except CorruptArchive as error:
@@ -48,9 +49,9 @@ def _verdict(content: bytes | None) -> tuple[str | None, int]:
 
 def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        verdicts = [_verdict(content.as_py()) for content in batch["content"]]
-        faults = pa.array([fault for fault, _ in verdicts], pa.string())
-        counts = pa.array([count for _, count in verdicts], pa.int64())
+        findings = [_examine(content.as_py()) for content in batch["content"]]
+        faults = pa.array([fault for fault, _ in findings], pa.string())
+        counts = pa.array([count for _, count in findings], pa.int64())
         yield batch.append_column("fault", faults).append_column("record_count", counts)
 
 
@@ -90,10 +91,10 @@ def decode(sound: DataFrame) -> DataFrame:
 
 
 def audit(archives: DataFrame, inspected: DataFrame) -> DataFrame:
-    """The `status` of every archive, given the verdicts of `inspect_new` on those of unknown runs."""
-    verdicts = inspected.select(*RUN, *DOWNLOAD_ORDER, "fault", "record_count").distinct()
-    standing = first_sound(verdicts).select(*RUN, F.col("archive_id").alias("standing_id"))
-    judged = lookup(verdicts, standing, RUN, spread_by=["archive_id"]).drop(*RUN)
+    """The `status` of every archive, given the findings of `inspect_new` on those of unknown runs."""
+    findings = inspected.select(*RUN, *DOWNLOAD_ORDER, "fault", "record_count").distinct()
+    standing = first_sound(findings).select(*RUN, F.col("archive_id").alias("standing_id"))
+    checked = lookup(findings, standing, RUN, spread_by=["archive_id"]).drop(*RUN)
     statuses = {
         "ignored": F.col("activity_id").isNull(),
         "already_stored": F.col("record_count").isNull(),
@@ -103,7 +104,7 @@ def audit(archives: DataFrame, inspected: DataFrame) -> DataFrame:
     }
     status = first_label(statuses, "decoded")
     named = archives.select("archive_id", "athlete_id", _activity_id().alias("activity_id")).distinct()
-    return named.join(judged, "archive_id", "left").select(
+    return named.join(checked, "archive_id", "left").select(
         *named.columns,
         status.alias("status"),
         F.when(status == "decoded", F.col("record_count")).otherwise(0).alias("record_count"),

@@ -34,13 +34,12 @@ def soreness_on(checkins: DataFrame, day: date) -> DataFrame:
 
 
 def validate(checkins: DataFrame) -> DataFrame:
-    """Each check-in once, with its verdict. Every answer is optional, so only a wrong value is a violation."""
-    reported = ["checkin_id", "athlete_id", "entry_date", "soreness", "mood", "soreness_location"]
-    distinct = checkins.groupBy(reported).agg(F.count("*").alias("deliveries"))
+    """Each check-in once, with its outcome. Every answer is optional, so only a wrong value is a violation."""
+    distinct = checkins.groupBy(checkins.columns).agg(F.count("*").alias("deliveries"))
     valid = F.col("soreness").isNull() | on_scale()
-    judged = distinct.withColumns({"valid": valid, "violation": F.when(~valid, "soreness_out_of_range")})
+    checked = distinct.withColumns({"valid": valid, "violation": F.when(~valid, "soreness_out_of_range")})
     deciding = in_force(checkins).select("checkin_id", F.lit(True).alias("in_force"))
-    return judged.join(deciding, "checkin_id", "left").fillna({"in_force": False})
+    return checked.join(deciding, "checkin_id", "left").fillna({"in_force": False})
 
 
 def map_entries(daily_input_fetches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType
 from pacelake.functions.json_values import is_json, read_object
 from pacelake.functions.rules import first_label
 from pacelake.operators.ranking import first_per_key
-from pacelake.schemas import ATHLETE, DOCUMENT_DAY, DOCUMENT_VERSION, DOCUMENTS
+from pacelake.schemas import ATHLETE, DOCUMENTS, DOCUMENT_DAY, DOCUMENT_VERSION
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -17,12 +17,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def payload_faults() -> dict[str, Column]:
     """The reasons why a row's `payload` may be no JSON value."""
-    return {"empty": F.coalesce("payload", F.lit("")) == "", "invalid_json": ~is_json(F.col("payload"))}
+    return {"empty": F.coalesce("payload", F.lit("")) == "", "invalid_json": ~is_json("payload")}
 
 
 def _read(documents: DataFrame, schema: str) -> DataFrame:
     allow_repeated_keys(documents.sparkSession)
-    typed = documents.withColumn("doc", read_object(F.col("payload"), DataType.fromDDL(schema)))
+    typed = documents.withColumn("doc", read_object("payload", DataType.fromDDL(schema)))
     return typed.withColumn("fault", F.when(F.col("doc").isNull(), first_label(payload_faults(), "not_an_object")))
 
 

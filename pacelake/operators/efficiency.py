@@ -140,5 +140,5 @@ def heart_rate_lines(samples: DataFrame, athletes: DataFrame) -> DataFrame:
         )
         .where("r_squared IS NOT NULL")
     )
-    at_threshold = F.when(F.col("slope") > 0, (F.col("lthr") - F.col("intercept")) / F.col("slope"))
+    at_threshold = F.when(settled("slope", 2) > 0, (F.col("lthr") - F.col("intercept")) / F.col("slope"))
     return fits.join(thresholds(athletes), ATHLETE, "left").withColumn("threshold_speed_m_s", at_threshold).drop("lthr")

@@ -37,8 +37,8 @@ def due_days(athletes: DataFrame, daily_docs: DataFrame, as_of: date) -> DataFra
     landed = daily_docs.groupBy("athlete_id", "kind", F.col("doc_date").alias("date")).count()
     reason = first_label({"missing": F.col("count").isNull(), "refresh": F.col("date") >= F.col("refresh_from")})
     document = ["athlete_id", "kind", "date"]
-    judged = candidates.join(landed, document, "left").select(*document, reason.alias("reason"), "last_extracted")
-    return judged.where("reason IS NOT NULL")
+    days = candidates.join(landed, document, "left").select(*document, reason.alias("reason"), "last_extracted")
+    return days.where("reason IS NOT NULL")
 
 
 def due_downloads(

@@ -51,7 +51,7 @@ def weekly_intensity(run_totals: DataFrame, hr_zones: DataFrame, computed: DataF
 
 
 def balance(weekly: DataFrame) -> DataFrame:
-    """Weekly zone minutes as percentages, judged by the rule that four fifths of running should be easy."""
+    """Weekly zone minutes as percentages, held against the rule that four fifths of running should be easy."""
     z1, z2, _, z4, z5 = minutes = [F.col(name) for name in MINUTE_COLUMNS]
     parts = dict(zip(SHARE_COLUMNS, minutes)) | {"easy_pct": z1 + z2, "hard_pct": z4 + z5}
     shares = weekly.select(

@@ -66,7 +66,7 @@ def workouts(plan_fetches: DataFrame, as_of: date) -> DataFrame:
             "date",
             F.col("workout.workoutName").alias("name"),
             F.col("workout.workoutDescription").alias("description"),
-            half_even(F.col("seconds") / 60).cast("long").alias("duration_min"),
+            half_even(F.col("seconds") / 60).try_cast("long").alias("duration_min"),
             F.col("workout.trainingEffectLabel").alias("type"),
             F.col("workout.sportType.sportTypeKey").alias("sport"),
             F.col("workout.adaptiveCoachingWorkoutStatus").alias("status"),

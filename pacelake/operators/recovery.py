@@ -119,9 +119,9 @@ def rest_reasons() -> Column:
     )
 
 
-def readiness_history(health: DataFrame) -> DataFrame:
-    """Every health day against its own baseline, and whether it called for rest."""
-    days = vitals(health).withColumns(
+def readiness_history(health: DataFrame, *others: str) -> DataFrame:
+    """Every health day against its own baseline, and whether it called for rest. `others` are carried along."""
+    days = vitals(health, *others).withColumns(
         {
             "baseline_days": _over_baseline(F.count("*")),
             "hrv_delta_ms": _delta("hrv_ms", half_even(_over_baseline(F.avg("hrv_ms")), 1)),

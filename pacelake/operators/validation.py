@@ -21,18 +21,18 @@ def _missing_in_any(items: str, field: str) -> Column:
     return F.exists(items, lambda item: item[field].isNull())
 
 
-def _judge(records: DataFrame, broken_rules: Mapping[str, Column]) -> DataFrame:
+def _apply_rules(records: DataFrame, broken_rules: Mapping[str, Column]) -> DataFrame:
     return records.withColumn("violations", all_labels(broken_rules)).withColumn("valid", F.col("violations") == "")
 
 
 def check_profiles(athletes: DataFrame) -> DataFrame:
-    """Profiles with their defaults filled in, their verdict, `shoe_count` and `total_max_km`."""
+    """Profiles with their defaults filled in, their outcome, `shoe_count` and `total_max_km`."""
     rules = _required("age", "weight_kg", "current_shoes") | {
         "shoe_name": _missing_in_any("shoes", "name"),
         "shoe_start_date": _missing_in_any("shoes", "start_date"),
     }
     owned = shoes.listed("shoes")
-    return _judge(athletes, rules).withColumns(
+    return _apply_rules(athletes, rules).withColumns(
         {
             "primary_goal": F.coalesce("primary_goal", F.lit(DEFAULT_GOAL)),
             "shoes": F.transform("shoes", lambda shoe: shoe.withField("max_km", shoes.max_km(shoe))),
@@ -43,7 +43,7 @@ def check_profiles(athletes: DataFrame) -> DataFrame:
 
 
 def check_action_plans(action_plans: DataFrame) -> DataFrame:
-    """Each plan once, with its verdict and `block_count`. Blocks are checked on rest days too."""
+    """Each plan once, with its outcome and `block_count`. Blocks are checked on rest days too."""
     block_count = or_zero(F.array_size("workout_blocks")).cast("long")
     rules = {
         **_required("readiness_analysis", "is_rest_day", "hydration_target_liters", "nutrition_advice"),
@@ -51,4 +51,4 @@ def check_action_plans(action_plans: DataFrame) -> DataFrame:
         **{field: _missing_in_any("workout_blocks", field) for field in ("block_type", "duration", "instructions")},
         "target_hr_zone": F.exists("workout_blocks", lambda block: ~block["target_hr_zone"].isin(*ZONES)),
     }
-    return _judge(action_plans.dropDuplicates(["plan_id"]), rules).withColumn("block_count", block_count)
+    return _apply_rules(action_plans.dropDuplicates(["plan_id"]), rules).withColumn("block_count", block_count)

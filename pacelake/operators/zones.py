@@ -126,7 +126,7 @@ def prefer_device_shares(runs: DataFrame, hr_zones: DataFrame) -> DataFrame:
 
 def heart_rate_profile(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     """Each athlete's highest heart rate ever seen, the aerobic ceiling below it, and personal zone ranges."""
-    highest = F.nullifzero(F.max("heart_rate").cast("long"))
+    highest = F.nullifzero(F.max("heart_rate").try_cast("long"))
     peaks = samples.groupBy(ATHLETE).agg(highest.alias("max_hr_observed_bpm"))
     lthr = F.col("lthr")
     return peaks.join(athletes, ATHLETE, "full").select(

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.operators import body, documents, planning, runs, strength, wellness, zones
-from pacelake.schemas import FETCHED_DOCUMENTS, RAW
+from pacelake.schemas import DOCUMENT_KINDS, RAW
+from pacelake.sources import raw_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import empty
+from pacelake.sources.tables import as_struct, empty
 
 
 class Feeds:
-    """The raw tables `<name>.parquet` in a source folder, and the silver rows they yield. All of it is lazy."""
+    """The raw tables in a source folder, and the silver rows they yield. All of it is lazy."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -21,15 +22,18 @@ class Feeds:
             raise FileNotFoundError(f"The source folder {source_dir} does not exist")
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table, read against its declared schema. A feed that was never delivered has no rows.
+        """A raw table, against its declared schema. A feed that was never delivered has no rows.
 
-        If the source folder is a lake, the documents that were landed in it stand in for the document tables.
+        It comes from `<name>.parquet`, else from the files under `raw/`, else from the documents landed in bronze.
         """
-        location = self._source / f"{name}.parquet"
-        if location.exists():
-            return self.spark.read.schema(RAW[name]).parquet(location.path)
-        if RAW[name] == FETCHED_DOCUMENTS:
-            return Lake(self.spark, self._source.path).documents.read().drop("doc_month")
+        table, files = self._source / f"{name}.parquet", self._source / "raw"
+        if table.exists():
+            return self.spark.read.schema(RAW[name]).parquet(table.path)
+        if name in raw_files.READERS and files.exists():
+            return raw_files.READERS[name](self.spark, files.path).to(as_struct(RAW[name]))
+        if name in DOCUMENT_KINDS:
+            landed = Lake(self.spark, self._source.path).documents.read()
+            return landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name])).drop("doc_month")
         return empty(self.spark, RAW[name])
 
     def snapshots(self, kind: str) -> DataFrame:

@@ -56,7 +56,8 @@ def land_documents(spark: SparkSession, source_dir: str, output_dir: str | None
     ingest.land(lake, feeds.raw("daily_docs").unionByName(feeds.raw("snapshot_docs")))
     file_name = F.concat("kind", F.lit("_"), F.col("doc_date").cast("string"), F.lit(".json")).alias("file_name")
     versions = lake.fetch_log.read().groupBy(DOCUMENT).agg(F.count("*").alias("versions"))
-    return lake.documents.read().select(*DOCUMENT, "doc_id", "fetched_at", file_name, "payload").join(versions, DOCUMENT)
+    landed = lake.documents.read().select(*DOCUMENT, "doc_id", "fetched_at", file_name, "payload")
+    return landed.join(versions, DOCUMENT)
 
 
 def land_health_bundles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +79,7 @@ def land_health_bundles(spark: SparkSession, source_dir: str, output_dir: str |
 def prediction_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The race times in each `athlete_id=<id>/race_predictions_<date>.json` of a raw folder, the newest marked."""
     kind = "race_predictions"
-    return documents.read(raw_files.read_documents(spark, raw_dir, kind), kind).select(
+    return documents.read(raw_files.read_documents(spark, raw_dir, [kind]), kind).select(
         *DOCUMENT_DAY,
         "file_name",
         *(F.col(f"doc.{member}").alias(f"time_{distance}") for distance, member in PREDICTION_MEMBERS.items()),

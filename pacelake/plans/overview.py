@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import in_trailing_days
-from pacelake.operators import body, efficiency, intensity, load, overview, planning, recovery, runs, shoes
+from pacelake.operators import body, efficiency, intensity, overview, planning, recovery, runs, shoes
 from pacelake.plans import DEFAULT_AS_OF
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports

@@ -8,7 +8,6 @@ from pacelake.plans.feeds import Feeds
 from pacelake.schemas import ATHLETE
 from pacelake.session import cached, run_together
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import Table
 
 
 def lthr_update(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,27 +58,27 @@ def soreness_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
     return stored
 
 
-def _store_verdicts(lake: Lake, name: str, judged: DataFrame) -> DataFrame:
+def _split(lake: Lake, name: str, checked: DataFrame) -> DataFrame:
     """Write the accepted and the rejected records apart, in one pass and one commit, and read both back."""
-    table = Table(lake.root / f"validated/{name}", partition_by=["verdict"])
-    return table.replace(judged.withColumn("verdict", F.when(F.col("valid"), "accepted").otherwise("rejected")))
+    outcome = F.when(F.col("valid"), "accepted").otherwise("rejected")
+    return lake.validated(name).replace(checked.withColumn("outcome", outcome))
 
 
 def validate_checkins(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the check-ins into accepted and rejected, and mark the one that sets each day's soreness."""
-    judged = checkins.validate(Feeds(spark, source_dir).checkins)
-    return _store_verdicts(Lake(spark, output_dir), "checkins", judged).drop("verdict")
+    checked = checkins.validate(Feeds(spark, source_dir).checkins)
+    return _split(Lake(spark, output_dir), "checkins", checked).drop("saved_at", "outcome")
 
 
 def validate_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the defaults of the profiles, and split them into complete and incomplete ones."""
-    judged = validation.check_profiles(Feeds(spark, source_dir).athletes)
-    stored = _store_verdicts(Lake(spark, output_dir), "profiles", judged)
+    checked = validation.check_profiles(Feeds(spark, source_dir).athletes)
+    stored = _split(Lake(spark, output_dir), "profiles", checked)
     return stored.select("athlete_id", "valid", "violations", "primary_goal", "shoe_count", "total_max_km")
 
 
 def validate_action_plans(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split model-written daily plans into those that athletes may see and those that break a rule."""
-    judged = validation.check_action_plans(Feeds(spark, source_dir).raw("action_plans"))
-    stored = _store_verdicts(Lake(spark, output_dir), "action_plans", judged)
+    checked = validation.check_action_plans(Feeds(spark, source_dir).raw("action_plans"))
+    stored = _split(Lake(spark, output_dir), "action_plans", checked)
     return stored.select("plan_id", "athlete_id", "plan_date", "valid", "violations", "block_count")

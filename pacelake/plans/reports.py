@@ -5,18 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from pacelake.operators import (
-    biomechanics,
-    body,
-    checkins,
-    load,
-    overview,
-    planning,
-    recovery,
-    runs,
-    shoes,
-    strength,
-)
+from pacelake.operators import biomechanics, body, checkins, load, overview, planning, recovery, runs, shoes, strength
 from pacelake.plans.feeds import Feeds
 
 

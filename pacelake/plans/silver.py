@@ -11,7 +11,7 @@ from pacelake.functions.rules import first_label
 from pacelake.operators import activities, archives, body, documents
 from pacelake.operators.wellness import HEALTH, HYDRATION, SLEEP, DailyFeed
 from pacelake.plans.feeds import Feeds
-from pacelake.schemas import DOCUMENT_DAY, DOCUMENT_VERSION, RUN, SIGNALS
+from pacelake.schemas import DOCUMENT_DAY, RUN, SIGNALS
 from pacelake.session import cached, run_together
 from pacelake.sources import ingest, raw_files
 from pacelake.sources.lake import Lake
@@ -85,7 +85,7 @@ def silver_strength_sets(spark: SparkSession, source_dir: str, output_dir: str |
 def silver_run_samples(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Decode the recordings of runs not yet stored, append them to the run table, and return what it got so.
+    """Decode the recordings of runs not yet stored, append them to the run table, and return its decoded samples.
 
     The recordings come from the table `run_archives`, or from the files under `archive_dir` if that is given.
     """
@@ -110,7 +110,7 @@ def run_archive_audit(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def _sync_runs(spark: SparkSession, source_dir: str, output_dir: str) -> None:
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    lake.runs.add(feeds.samples.join(lake.runs.known_runs(), RUN, "left_anti"))
+    lake.runs.add_missing(feeds.samples)
     ingest.store_recordings(lake, feeds.raw("run_archives"))
 
 

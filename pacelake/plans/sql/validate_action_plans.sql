@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         concat_ws(',',
             if(readiness_analysis IS NULL, 'readiness_analysis', NULL),
@@ -15,4 +15,4 @@ WITH judged AS (
 )
 SELECT DISTINCT plan_id, athlete_id, plan_date, violations = '' AS valid, violations,
     coalesce(len(workout_blocks), 0) AS block_count
-FROM judged
+FROM checked

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         concat_ws(',',
             if(age IS NULL, 'age', NULL),
@@ -11,6 +11,6 @@ WITH judged AS (
 SELECT athlete_id, violations = '' AS valid, violations,
     coalesce(primary_goal, 'Improve Half Marathon time') AS primary_goal,
     count(shoe_no) AS shoe_count, coalesce(sum(max_km), 0)::BIGINT AS total_max_km
-FROM judged
+FROM checked
 LEFT JOIN profile_shoes USING (athlete_id)
 GROUP BY ALL

@@ -71,6 +71,19 @@ RAW = {
         hydration_target_liters double, nutrition_advice string, gear_recommendation string""",
 }
 
+# The kinds of document in each of the two document tables.
+DOCUMENT_KINDS = {
+    "daily_docs": ("sleep_data", "health_telemetry", "hydration"),
+    "snapshot_docs": (
+        "weight_history",
+        "plan_list",
+        "training_plan",
+        "race_predictions",
+        "lactate_threshold",
+        "daily_inputs",
+    ),
+}
+
 # The members that are read from each kind of JSON document. Others may occur and are ignored.
 DOCUMENTS = {
     "sleep_data": """struct<
@@ -114,6 +127,21 @@ DOCUMENTS = {
         calendarDate string, time5K double, time10K double, timeHalfMarathon double, timeMarathon double>""",
     "lactate_threshold": "struct<speed_and_heart_rate struct<heartRate double>>",
     "daily_inputs": "map<string, struct<soreness bigint>>",
+    "athlete_config": """struct<
+        lthr bigint, target_race_date string, target_pace_min_per_km double,
+        shoes array<struct<name string, start_date string, max_km bigint>>,
+        age bigint, weight_kg double, current_shoes string, primary_goal string>""",
+    "hr_zones": "struct<zones map<string, struct<seconds_in_zone double, zone_low_boundary double>>>",
+    "strength_training": """struct<
+        name string, duration_sec double, moving_duration_sec double, calories double, avg_hr double,
+        max_hr double, total_sets bigint, active_sets bigint, total_reps bigint, training_load double,
+        body_battery_drain double, aerobic_te double, anaerobic_te double, training_effect_label string,
+        hr_time_in_zone_1 double, hr_time_in_zone_2 double, hr_time_in_zone_3 double,
+        hr_time_in_zone_4 double, hr_time_in_zone_5 double>""",
+    "strength_sets": """struct<
+        exercise_sets array<struct<
+            setType string, startTime string, repetitionCount bigint, weight double, duration double,
+            exercises array<struct<category string, name string>>>>>""",
 }
 
 SILVER = {

@@ -88,6 +88,10 @@ class Lake:
         """A table of results."""
         return Table(self.root / f"gold/{name}", file_format=file_format)
 
+    def validated(self, name: str) -> Table:
+        """Records that were checked against their rules, in the partitions `accepted` and `rejected`."""
+        return Table(self.root / f"validated/{name}", partition_by=["outcome"])
+
     def model(self, name: str) -> Table:
         """The parameters of a fitted model."""
         return Table(self.root / f"models/{name}", "parameters string")
@@ -102,4 +106,6 @@ class Lake:
 
     def set_aside(self, name: str, rows: DataFrame, *keys: str) -> None:
         """Add to a quarantine table those of `rows` that it does not hold yet."""
-        self.quarantine(name, rows.schema).append_missing(rows, keys)
+        table = self.quarantine(name, rows.schema)
+        table.append_missing(rows, keys)
+        table.compact()

@@ -1,10 +1,24 @@
-"""Raw folders with one file per document or recording: `athlete_id=<id>/<file name>`."""
+"""Raw folders with one file per document or recording, read as the raw tables.
+
+Each athlete has a folder `athlete_id=<id>`. In it lie `<kind>_<YYYY-MM-DD>.json` for days and snapshots,
+`<kind>_<YYYY-MM-DD>_<activity id>.json` for activities, `run_<YYYY-MM-DD>_<activity id>.zip` for recordings,
+and the undated `athlete_config.json` and `daily_inputs.json`.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import EPOCH, parse_date, timestamp_literal
+from pacelake.functions.dates import EPOCH, date_of, parse_date, timestamp_literal
+from pacelake.functions.rounding import or_zero
+from pacelake.operators import documents
+from pacelake.schemas import DOCUMENT_KINDS, RAW, RUN
 from pacelake.session import temporary_settings
+from pacelake.sources.tables import as_struct
+
+UNDATED_KINDS = ("athlete_config", "daily_inputs")
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,13 +54,15 @@ def _deliveries(files: DataFrame, delivery_id: str) -> DataFrame:
     ).where("athlete_id IS NOT NULL")
 
 
-def read_documents(spark: SparkSession, folder: str, kind: str, streaming: bool = False) -> DataFrame:
-    """The files `<kind>_<YYYY-MM-DD>.json`, each whole, with the columns of fetched documents and `file_name`."""
-    files = _deliveries(whole_files(spark, folder, f"{kind}_*.json", streaming), "doc_id")
+def read_documents(spark: SparkSession, folder: str, kinds: Sequence[str], streaming: bool = False) -> DataFrame:
+    """The JSON files of some kinds, each whole, with the columns of fetched documents and their `file_name`."""
+    names = ",".join(kind if kind in UNDATED_KINDS else f"{kind}_*" for kind in kinds)
+    files = _deliveries(whole_files(spark, folder, f"{{{names}}}.json", streaming), "doc_id")
+    named_date = parse_date(F.regexp_extract("file_name", r"_([0-9]{4}-[0-9]{2}-[0-9]{2})[_.]", 1))
     return files.withColumns(
         {
-            "kind": F.lit(kind),
-            "doc_date": parse_date(key_in_name("file_name")),
+            "kind": F.regexp_extract("file_name", f"^({'|'.join(kinds)})", 1),
+            "doc_date": F.coalesce(named_date, date_of("fetched_at")),
             "payload": F.col("content").cast("string"),
         }
     ).drop("content")
@@ -55,3 +71,54 @@ def read_documents(spark: SparkSession, folder: str, kind: str, streaming: bool
 def read_archives(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The files `run_*.zip`, with the columns of downloaded recordings."""
     return _deliveries(whole_files(spark, folder, "run_*.zip", streaming), "archive_id")
+
+
+def _typed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    fetches = documents.read(read_documents(spark, folder, [kind]), kind)
+    return fetches.withColumn("activity_id", key_in_name("file_name"))
+
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """An unreadable file is an empty profile."""
+    shoes = F.transform("shoes", lambda shoe: shoe.withField("start_date", parse_date(shoe["start_date"])))
+    profiles = _typed(spark, folder, "athlete_config").select("athlete_id", "doc.*")
+    return profiles.withColumns({"target_race_date": parse_date(F.col("target_race_date")), "shoes": shoes})
+
+
+def _of_activities(spark: SparkSession, folder: str, kind: str, table: str, *columns: Column | str) -> DataFrame:
+    """The readable documents of one kind as a raw table: its three ids, and then `columns` in its order."""
+    readable = _typed(spark, folder, kind).where("doc IS NOT NULL")
+    return readable.select(F.struct("doc_id", *RUN, *columns).cast(as_struct(RAW[table])).alias("row")).select("row.*")
+
+
+def _zone_entry(zone: Column) -> Column:
+    """A key that is no number becomes zone 0, which has no share but counts toward the total."""
+    times = zone["value"]
+    return F.struct(or_zero(zone["key"].try_cast("long")), times["seconds_in_zone"], times["zone_low_boundary"])
+
+
+def _zone_reports(spark: SparkSession, folder: str) -> DataFrame:
+    zones = F.transform(F.map_entries("doc.zones"), _zone_entry)
+    return _of_activities(spark, folder, "hr_zones", "zone_reports", "doc_date", "fetched_at", zones)
+
+
+def _strength_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    columns = "fetched_at", "kind", "doc_date", "doc.*"
+    return _of_activities(spark, folder, "strength_training", "activity_list", *columns)
+
+
+def _strength_logs(spark: SparkSession, folder: str) -> DataFrame:
+    columns = "doc_date", "fetched_at", "doc.exercise_sets"
+    return _of_activities(spark, folder, "strength_sets", "strength_logs", *columns)
+
+
+# For each raw table that a raw folder can supply, its reader.
+READERS = {
+    "daily_docs": partial(read_documents, kinds=DOCUMENT_KINDS["daily_docs"]),
+    "snapshot_docs": partial(read_documents, kinds=DOCUMENT_KINDS["snapshot_docs"]),
+    "run_archives": read_archives,
+    "athletes": _profiles,
+    "zone_reports": _zone_reports,
+    "activity_list": _strength_sessions,
+    "strength_logs": _strength_logs,
+}

@@ -33,7 +33,8 @@ def _conform(rows: pa.RecordBatch, source_file: str) -> pa.RecordBatch:
     found = {_ALIASES.get(name, name): rows[name] for name in rows.column_names}
     found["source_file"] = pa.repeat(source_file, len(rows))
     absent = pa.nulls(len(rows))
-    return pa.record_batch([found.get(field.name, absent).cast(field.type, safe=False) for field in _DECLARED], _DECLARED)
+    columns = [found.get(field.name, absent).cast(field.type, safe=False) for field in _DECLARED]
+    return pa.record_batch(columns, _DECLARED)
 
 
 def _read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, month_of
 from pacelake.schemas import RUN, SILVER
+from pacelake.session import cached
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import Table
 
@@ -33,6 +34,18 @@ class RunStore:
                 self._index.append(self._samples.read_commits([commit]).select(RUN).distinct(), commit.number)
         return self._index.read()
 
+    def add_missing(self, samples: DataFrame) -> None:
+        """Append the samples of those runs that are not known yet.
+
+        The new runs are counted first. If there are none or few, the samples need no shuffle to be picked out.
+        """
+        if not self._samples.commits():
+            self.add(samples)
+            return
+        with cached(samples.select(RUN).distinct().join(self.known_runs(), RUN, "left_anti")) as new_runs:
+            if new_runs.count():
+                self.add(samples.join(new_runs, RUN, "left_semi"), new_runs)
+
     def add(self, samples: DataFrame, runs: DataFrame | None = None) -> None:
         """Append all samples of runs that are not known yet. `runs` names them, and may name empty ones too."""
         commit = self._samples.append(samples.withColumn("run_month", month_of("ts")))

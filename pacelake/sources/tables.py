@@ -18,6 +18,9 @@ from pacelake.sources.folders import Folder
 
 Schema = StructType | str
 
+# A table that is written to again and again is compacted once it consists of more writes than this.
+MAX_WRITES = 32
+
 
 def as_struct(schema: Schema) -> StructType:
     """A schema, which may be DDL text, as files have it: every column can be null."""
@@ -68,14 +71,15 @@ class Table:
         replacements = [index for index, commit in enumerate(history) if commit.mode == "replace"]
         return history[max(replacements, default=0) :]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that a later replacement made unnecessary, for the storage's retention policy to expire."""
-        in_use = self.commits()
-        return [self.location(commit) for commit in self.history() if commit not in in_use]
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that a replacement made unnecessary, for a retention policy to expire."""
+        history = self.history()
+        superseded = history[: len(history) - len(self.commits())]
+        return [path for commit in superseded for path in (self.location(commit), f"{self._markers.path}/{commit}")]
 
     def read(self) -> DataFrame:
         """The rows of the table; none, but typed, if nothing was written yet."""
-        return self.read_commits(self.commits())
+        return self._contents()
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that some writes stored."""
@@ -95,10 +99,18 @@ class Table:
         """Add one of the `rows` of each key that the table does not have yet."""
         return self.append(rows.dropDuplicates(list(keys)).join(self.read(), list(keys), "left_anti"))
 
+    def compact(self, above: int | None = None) -> None:
+        """Fold the table into one write if it consists of more than `above`, by default `MAX_WRITES`."""
+        if len(self.commits()) > (above or MAX_WRITES):
+            self.replace(self._contents())
+
     def location(self, commit: Commit) -> str:
         """The folder that holds the files of a write."""
         return f"{self.folder.path}/commit={commit}"
 
+    def _contents(self) -> DataFrame:
+        return self.read_commits(self.commits())
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some writes, with the name of their `commit`."""
         spark = self.folder.spark
@@ -144,18 +156,13 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The row in force of each key that is not removed."""
-        return self._in_force().where(self._shown_when)
+        return self._contents().where(self._shown_when)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, at most one per key, and return them as stored. Doing it twice changes nothing."""
         return self.read_commits([self.append(rows)])
 
-    def compact(self, above: int = 1) -> None:
-        """Fold the upserts into one write if there are more than `above`, so that reads stay cheap."""
-        if len(self.commits()) > above:
-            self.replace(self._in_force())
-
-    def _in_force(self) -> DataFrame:
+    def _contents(self) -> DataFrame:
         commits = self.commits()
         if len(commits) <= 1:
             return self.read_commits(commits)

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import KeyedTable, Schema
 
-# A table that a stream upserts into is compacted once it consists of more writes than this.
-MAX_UPSERTS = 32
-
 
 def read_landed(spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land under a folder, as a stream with a declared schema, such as one of `RAW`."""
@@ -47,6 +44,6 @@ def maintain(table: KeyedTable, aggregates: DataFrame, checkpoint: Folder) -> St
 
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
-        table.compact(above=MAX_UPSERTS)
+        table.compact()
 
     return StreamingJob(aggregates, upsert, table.read, checkpoint)

@@ -17,7 +17,7 @@ from pacelake.schemas import ATHLETE, RUN
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
 from pacelake.sources.tables import KeyedTable, Table
-from pacelake.streaming.runner import MAX_UPSERTS, StreamingJob, maintain
+from pacelake.streaming.runner import StreamingJob, maintain
 
 
 def _maintain_gold(lake: Lake, name: str, keys: list[str], aggregates: DataFrame) -> StreamingJob:
@@ -105,11 +105,12 @@ def training_load(samples: DataFrame, athletes: DataFrame, lake: Lake, as_of: da
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = histograms.read_commits([histograms.append(load.power_histogram(batch), tag=f"batch{batch_id}")])
+        commit = histograms.append(load.power_histogram(batch), tag=f"batch{batch_id}")
+        touched = histograms.read_commits([commit]).select(RUN).distinct()
         rescored = scores.upsert(load.score_runs(histograms.read().join(touched, RUN, "left_semi"), athletes))
         affected = scores.read().join(rescored.select(ATHLETE).distinct(), ATHLETE, "left_semi")
         series.upsert(load.daily_series(affected, as_of))
-        for table in (scores, series):
-            table.compact(above=MAX_UPSERTS)
+        for table in (histograms, scores, series):
+            table.compact()
 
     return StreamingJob(load.scored_samples(samples, as_of), update, series.read, folder / "checkpoint")

@@ -5,15 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import each_date
 from pacelake.operators import documents, recovery
 from pacelake.operators.wellness import DAILY_FEEDS, HEALTH, HYDRATION, SLEEP, DailyFeed
-from pacelake.schemas import DOCUMENT_DAY, DOCUMENT_VERSION
+from pacelake.schemas import ATHLETE, DOCUMENT_DAY, DOCUMENT_VERSION
 from pacelake.session import run_together
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
 from pacelake.sources.tables import KeyedTable
-from pacelake.streaming.runner import MAX_UPSERTS, StreamingJob
+from pacelake.streaming.runner import StreamingJob
 
 # The column that stands for a row of each daily table in the sync's result.
 KEY_FIGURES = {SLEEP: "sleep_score", HEALTH: "steps", HYDRATION: "intake_ml"}
@@ -27,7 +26,7 @@ def daily_sync(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
 
     def store(feed: DailyFeed, batch: DataFrame) -> None:
         ingest.store_daily(lake, feed, batch)
-        lake.daily(feed).compact(above=MAX_UPSERTS)
+        lake.daily(feed).compact()
 
     def upsert(batch: DataFrame, _: int) -> None:
         run_together(lake.spark, *(partial(store, feed, batch) for feed in DAILY_FEEDS))
@@ -44,15 +43,11 @@ def daily_sync(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
     )
 
 
-def _days_around(days: DataFrame, before: int, after: int) -> DataFrame:
-    around = each_date(F.date_sub("doc_date", before), F.date_add("doc_date", after))
-    return days.select("athlete_id", around.alias("doc_date")).distinct()
-
-
 def recovery_alerts(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
     """Keep one alert per athlete and day that calls for rest, and withdraw those that no longer hold.
 
-    A day is in the baseline of the eight dates after it. So those are judged again, from the eight before each.
+    A day is in the baseline of the eight dates after it. So a batch reassesses, for the athletes it touches,
+    the dates from its first day to eight after its last, and reads their health from eight dates earlier.
     """
     folder = lake.stream_folder("recovery_alerts")
     health = KeyedTable(folder / "health", DOCUMENT_DAY, version=DOCUMENT_VERSION)
@@ -66,12 +61,14 @@ def recovery_alerts(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
 
     def update(fetches: DataFrame, _: int) -> None:
         arrived = health.upsert(documents.current(fetches))
-        context = health.read().join(_days_around(arrived, reach, reach), DOCUMENT_DAY, "left_semi")
-        affected = _days_around(arrived, 0, reach).withColumnRenamed("doc_date", "date")
-        judged = recovery.readiness_history(context).join(affected, affected.columns)
-        alerts.upsert(judged.withColumn("reasons", recovery.rest_reasons()))
+        spans = arrived.groupBy(ATHLETE).agg(
+            F.min("doc_date").alias("first"), F.date_add(F.max("doc_date"), reach).alias("last")
+        )
+        is_needed = F.col("doc_date").between(F.date_sub("first", reach), F.col("last"))
+        days = recovery.readiness_history(health.read().join(spans, ATHLETE).where(is_needed), "first")
+        alerts.upsert(days.where("date >= first").withColumn("reasons", recovery.rest_reasons()))
         for table in (health, alerts):
-            table.compact(above=MAX_UPSERTS)
+            table.compact()
 
     fetches = HEALTH.flatten(daily_docs).select(*DOCUMENT_DAY, *recovery.VITALS, *DOCUMENT_VERSION, "fault")
     return StreamingJob(fetches, update, alerts.read, folder / "checkpoint")

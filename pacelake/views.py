@@ -72,9 +72,10 @@ def ask(spark: SparkSession, statement: str, max_rows: int = MAX_ROWS) -> Answer
 def outcomes(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
     """Submit statements in order, and list the `status` and the number of `rows_returned` of each."""
     answers = [ask(spark, statement) for statement in statements]
+    row_counts = [None if answer.rows is None else len(answer.rows) for answer in answers]
     columns = {
         "statement_no": pa.array(range(1, len(answers) + 1), pa.int64()),
         "status": pa.array([answer.status for answer in answers], pa.string()),
-        "rows_returned": pa.array([None if answer.rows is None else len(answer.rows) for answer in answers], pa.int64()),
+        "rows_returned": pa.array(row_counts, pa.int64()),
     }
     return spark.createDataFrame(pa.table(columns))

@@ -54,7 +54,9 @@ def only(rows: DataFrame) -> dict:
     return row.asDict(recursive=True)
 
 
-def run(activity_id: str, start: datetime, count: int, *, athlete_id: int = 1, step: float = 60, **signals) -> list[dict]:
+def run(
+    activity_id: str, start: datetime, count: int, *, athlete_id: int = 1, step: float = 60, **signals
+) -> list[dict]:
     """Samples `step` seconds apart. A signal is a constant, a list, or a function of the sample's index."""
 
     def value(signal, index):
@@ -125,7 +127,12 @@ def weigh_ins(offset: int, grams_by_offset: list[tuple[int, float | None]], **de
 
 
 def checkin(offset: int, soreness: int | None, *, hour: float = 7, athlete_id: int = 1, **answers) -> dict:
-    saved = {"checkin_id": next(_ids), "athlete_id": athlete_id, "entry_date": day(offset), "saved_at": at(offset, hour)}
+    saved = {
+        "checkin_id": next(_ids),
+        "athlete_id": athlete_id,
+        "entry_date": day(offset),
+        "saved_at": at(offset, hour),
+    }
     return saved | {"soreness": soreness} | answers
 
 
@@ -159,4 +166,7 @@ def strength_log(activity_id: str, offset: int, sets: list[dict | None], *, fetc
 
 
 def download(activity_id: str, content: bytes | None, *, fetched: int = 0, name: str = "run_2025-03-14_{}.zip") -> dict:
-    return _of_activity("archive_id", activity_id, 0, fetched) | {"file_name": name.format(activity_id), "content": content}
+    return _of_activity("archive_id", activity_id, 0, fetched) | {
+        "file_name": name.format(activity_id),
+        "content": content,
+    }

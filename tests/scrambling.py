@@ -1,4 +1,4 @@
-"""A copy of the sample tables, damaged on purpose in every way that their description allows. All faults are made up."""
+"""A copy of the sample tables, damaged on purpose with gaps, ties, repeats and hot keys. All faults are made up."""
 
 import json
 import random

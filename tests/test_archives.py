@@ -117,7 +117,10 @@ def test_archives_can_come_from_a_folder(spark, source, tmp_path):
 @pytest.fixture(scope="module")
 def plainly_read(sample_dir):
     """Each sample archive with its status and its records, worked out one archive at a time."""
-    stored = {tuple(row.values()) for row in run_sql(sample_dir, "SELECT athlete_id, activity_id FROM run_samples").to_pylist()}
+    stored = {
+        tuple(row.values())
+        for row in run_sql(sample_dir, "SELECT athlete_id, activity_id FROM run_samples").to_pylist()
+    }
     archives = run_sql(sample_dir, "SELECT DISTINCT * FROM run_archives ORDER BY fetched_at, archive_id").to_pylist()
     taken = set()
     for archive in archives:

@@ -8,8 +8,22 @@ from pacelake.plans import landing, silver
 from pacelake.plans.feeds import Feeds
 from pacelake.sources import raw_files
 from pacelake.sources.lake import Lake
-from tests.builders import at, athlete, day, document, download, health, hydration, listing, only, run, sleep
-from tests.builders import strength_log, values, zone_report
+from tests.builders import (
+    at,
+    athlete,
+    day,
+    document,
+    download,
+    health,
+    hydration,
+    listing,
+    only,
+    run,
+    sleep,
+    strength_log,
+    values,
+    zone_report,
+)
 from tests.comparison import assert_same_rows
 
 FAULTS = {
@@ -44,9 +58,17 @@ def test_only_exactly_one_json_object_is_readable(spark, source):
 def test_a_wrongly_typed_member_is_null_and_harms_no_other(spark, source):
     payload = {
         "date": 20250314,
-        "summary": {"restingHeartRate": 52.9, "averageStressLevel": -1, "totalSteps": "900", "activeKilocalories": True},
+        "summary": {
+            "restingHeartRate": 52.9,
+            "averageStressLevel": -1,
+            "totalSteps": "900",
+            "activeKilocalories": True,
+        },
         "hrv": {"hrvSummary": {"weeklyAvg": [40], "lastNightAvg": 38, "status": 7}},
-        "body_battery": [{"bodyBatteryValuesArray": ["junk", [9, 70], [1, 85.0]]}, {"bodyBatteryValuesArray": [[2, 5]]}],
+        "body_battery": [
+            {"bodyBatteryValuesArray": ["junk", [9, 70], [1, 85.0]]},
+            {"bodyBatteryValuesArray": [[2, 5]]},
+        ],
         "training_status": {"trainingStatusPhrase": " Peaking ", "mostRecentVO2Max": {"generic": None}},
     }
     row = only(Feeds(spark, source(daily_docs=[document("health_telemetry", 0, payload)])).silver("health"))
@@ -62,7 +84,9 @@ def test_a_wrongly_typed_member_is_null_and_harms_no_other(spark, source):
 
 
 def test_the_only_odd_member_of_a_document_is_noticed_too(spark, source):
-    texts = {'"7"': "7", '"[x"': "[x", '"雲 👟"': "雲 👟"} | dict.fromkeys(["7", "-1.5e30", "1e999", "true", "[]", '{"a": 1}'])
+    texts = {'"7"': "7", '"[x"': "[x", '"雲 👟"': "雲 👟"} | dict.fromkeys(
+        ["7", "-1.5e30", "1e999", "true", "[]", '{"a": 1}']
+    )
     numbers = {"0": 0, "1e2": 100} | dict.fromkeys(['"7"', '"NaN"', '"Infinity"', '""', "false", "[7]"])
     for member, expected in {"lastEntryTimestampLocal": texts, "valueInML": numbers}.items():
         fetches = [document("hydration", 0, f'{{"{member}": 1, "{member}": {value}}}') for value in expected]
@@ -71,7 +95,11 @@ def test_the_only_odd_member_of_a_document_is_noticed_too(spark, source):
 
 
 def test_the_last_readable_fetch_wins_whole(spark, source):
-    fetches = [health(0, hrv=None, battery=None, fetched=2), health(0, fetched=1), document("health_telemetry", 0, "{", fetched=3)]
+    fetches = [
+        health(0, hrv=None, battery=None, fetched=2),
+        health(0, fetched=1),
+        document("health_telemetry", 0, "{", fetched=3),
+    ]
     rows = Feeds(spark, source(daily_docs=fetches * 2)).silver("health")
     assert values(rows, "resting_heart_rate", "hrv_last_night_avg", "body_battery_end") == [(50, None, None)]
 
@@ -99,11 +127,24 @@ def test_one_kind_and_date_range_of_bronze_is_read_alone(spark, source, lake_dir
 
 
 def test_complete_health_days_become_documents_that_silver_reads(spark, source, lake_dir):
-    sections = {"summary": '{"totalSteps": 9}', "body_battery": "[]", "hrv": "null", "stress": "{}", "training_status": "3"}
+    sections = {
+        "summary": '{"totalSteps": 9}',
+        "body_battery": "[]",
+        "hrv": "null",
+        "stress": "{}",
+        "training_status": "3",
+    }
     answers = [(0, name, text) for name, text in sections.items()]
     answers += [(0, "summary", '{"totalSt'), (0, "spo2", "{}"), (-1, "summary", "{}"), (-1, "hrv", "")]
     responses = [
-        {"response_id": i, "athlete_id": 1, "doc_date": day(offset), "section": name, "fetched_at": at(1), "payload": text}
+        {
+            "response_id": i,
+            "athlete_id": 1,
+            "doc_date": day(offset),
+            "section": name,
+            "fetched_at": at(1),
+            "payload": text,
+        }
         for i, (offset, name, text) in enumerate(answers)
     ]
     bundles = landing.land_health_bundles(spark, source(health_responses=responses * 2), lake_dir)
@@ -131,9 +172,9 @@ def test_raw_folders_are_read_by_name_pattern(spark, tmp_path):
         (7, True, None, None),
         (8, True, 0.0, None),
     ]
-    drinks = documents.read(raw_files.read_documents(spark, tmp_path, "hydration"), "hydration")
+    drinks = documents.read(raw_files.read_documents(spark, tmp_path, ["hydration"]), "hydration")
     assert values(drinks.select("athlete_id", "doc.valueInML"), "athlete_id", "valueInML") == [(8, 500.0)]
-    assert raw_files.read_documents(spark, tmp_path, "sleep_data").isEmpty()
+    assert raw_files.read_documents(spark, tmp_path, ["sleep_data"]).isEmpty()
 
 
 def test_due_days_reach_back_to_the_last_sleep_or_the_refresh_start(spark, source):
@@ -165,5 +206,7 @@ def test_due_activities_match_whole_ids(spark, source, lake_dir):
     )
     lacking = [("12", "hr_zones"), ("12", "run_archive"), ("1234", "hr_zones"), ("5", "strength_sets")]
     assert values(landing.sync_due_activities(spark, folder, lake_dir), "activity_id", "item") == lacking
-    assert values(landing.sync_due_activities(spark, folder, lake_dir, since=day(-1)), "activity_id", "item") == lacking[:3]
+    assert values(
+        landing.sync_due_activities(spark, folder, lake_dir, since=day(-1)), "activity_id", "item"
+    ) == lacking[:3]
     assert values(Lake(spark, lake_dir).quarantine("activity_list").read(), "fault") == ["no_activity_id"]

@@ -49,15 +49,19 @@ def test_form_benchmarks(spark, folder):
         for metric in ("cadence_spm", "stance_time", "vertical_oscillation", "vertical_ratio"):
             if sample[metric] is not None:
                 exact[sample["enhanced_speed"] // 0.5 * 0.5, metric].append(sample[metric])
-    estimates = {(row.speed_band_m_s, row.metric): row for row in population.approx_form_benchmarks(spark, folder).collect()}
-    assert {key: row.sample_count for key, row in estimates.items()} == {key: len(found) for key, found in exact.items()}
+    estimates = {
+        (row.speed_band_m_s, row.metric): row for row in population.approx_form_benchmarks(spark, folder).collect()
+    }
+    assert {key: row.sample_count for key, row in estimates.items()} == {
+        key: len(found) for key, found in exact.items()
+    }
     for key, row in estimates.items():
         for percent in (10, 50, 90):
             assert_quantile(row[f"p{percent}"], percent / 100, exact[key])
 
 
 def test_active_athletes(spark, folder):
-    query = "SELECT ts::DATE AS date, count(*) AS samples, list(DISTINCT athlete_id) AS who FROM run_samples GROUP BY ALL"
+    query = "SELECT ts::DATE AS date, count(*) AS samples, list(DISTINCT athlete_id) AS who FROM run_samples GROUP BY 1"
     exact = {row["date"]: row for row in run_sql(folder, query).to_pylist()}
     estimates = population.approx_active_athletes(spark, folder).collect()
     assert {row.date: row.sample_count for row in estimates} == {date: row["samples"] for date, row in exact.items()}

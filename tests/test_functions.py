@@ -21,7 +21,9 @@ def check(spark):
 
 
 def test_halves_go_up_as_in_decimal_arithmetic(check):
-    check(lambda x: rounding.half_up(x, 2), "double", {1.005: 1.01, 2.675: 2.68, 1.0049: 1.0, -1.005: -1.01, None: None})
+    check(
+        lambda x: rounding.half_up(x, 2), "double", {1.005: 1.01, 2.675: 2.68, 1.0049: 1.0, -1.005: -1.01, None: None}
+    )
 
 
 def test_halves_go_to_even_whatever_the_noise(check):
@@ -36,7 +38,10 @@ def test_only_real_dates_in_iso_form_are_read(check):
 
 
 def test_only_real_instants_are_read(check):
-    right = {"2025-03-01T07:08:09.5": datetime(2025, 3, 1, 7, 8, 9, 500000), "2025-03-01T00:00:00": datetime(2025, 3, 1)}
+    right = {
+        "2025-03-01T07:08:09.5": datetime(2025, 3, 1, 7, 8, 9, 500000),
+        "2025-03-01T00:00:00": datetime(2025, 3, 1),
+    }
     wrong = ["2025-03-01T24:00:00", "2025-03-01T07:08:60", "2025-03-01 07:08:09", "2025-03-01T07:08:09Z", "--:--"]
     check(dates.parse_timestamp, "string", right | dict.fromkeys(wrong))
 

@@ -11,8 +11,25 @@ from pacelake.plans import overview, silver, sql
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
 from pacelake.sources.lake import Lake
-from tests.builders import TODAY, at, athlete, day, document, easy_run, exercise_set, hard_run, health, hydration
-from tests.builders import listing, only, sleep, strength_log, values, weigh_ins, write_tables
+from tests.builders import (
+    TODAY,
+    at,
+    athlete,
+    day,
+    document,
+    easy_run,
+    exercise_set,
+    hard_run,
+    health,
+    hydration,
+    listing,
+    only,
+    sleep,
+    strength_log,
+    values,
+    weigh_ins,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -23,7 +40,10 @@ def small_dir(spark, tmp_path_factory):
         athletes=[athlete(lthr=165)],
         run_samples=easy_run(at(-40)) + hard_run(at(0)),
         daily_docs=[health(-1), health(0), sleep(0)],
-        snapshot_docs=[weigh_ins(0, [(0, 70000)]), document("training_plan", 0, {"taskList": [{"calendarDate": str(TODAY)}]})],
+        snapshot_docs=[
+            weigh_ins(0, [(0, 70000)]),
+            document("training_plan", 0, {"taskList": [{"calendarDate": str(TODAY)}]}),
+        ],
         activity_list=[listing("gym", "strength_training", 0)],
         strength_logs=[strength_log("gym", 0, [exercise_set(("SQUAT", None))])],
     )
@@ -93,7 +113,11 @@ def test_named_queries_give_the_same_on_stored_and_on_raw_tables(spark, house, s
 def test_a_rerun_replaces_the_panels_of_its_day_only(spark, source, small_dir, lake_dir):
     overview.athlete_dashboard(spark, small_dir, lake_dir, as_of=day(-1))
     headline = only(overview.athlete_dashboard(spark, small_dir, lake_dir))
-    assert [name for name, value in headline.items() if value is None] == ["pace_delta_sec_km", "pct_of_goal", "days_to_race"]
+    assert [name for name, value in headline.items() if value is None] == [
+        "pace_delta_sec_km",
+        "pct_of_goal",
+        "days_to_race",
+    ]
     overview.athlete_dashboard(spark, source(athletes=[athlete(lthr=165)], run_samples=easy_run(at(-1))), lake_dir)
     lake = Lake(spark, lake_dir)
     assert [lake.gold(f"dashboard/{day(offset)}/load").read().count() for offset in (-1, 0)] == [30, 2]
@@ -112,7 +136,9 @@ def test_the_context_record_agrees_with_its_figures(spark, sample_dir, lake_dir)
         dates = [workout["date"] for workout in record["workouts"]]
         assert dates == sorted(dates) and len(dates) == row.next_workouts
         assert len(record["race_predictions"] or {}) in (0, 4)
-    assert sum(len(record["profile"]["shoes"]) for _, record in records) == run_sql(sample_dir, sql.statement("shoe_wear")).num_rows
+    assert sum(len(record["profile"]["shoes"]) for _, record in records) == run_sql(
+        sample_dir, sql.statement("shoe_wear")
+    ).num_rows
     lines = [line for file in Path(lake_dir).rglob("*.json") for line in file.read_bytes().splitlines()]
     assert sorted(json.loads(line)["athlete_id"] for line in lines) == values(contexts, "athlete_id")
 

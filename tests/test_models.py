@@ -13,8 +13,8 @@ from pacelake.models import fitness_fatigue, race_time, run_types
 from pacelake.plans import models, sql
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
-from pacelake.sources.lake import Lake
 from pacelake.session import temporary_settings
+from pacelake.sources.lake import Lake
 from tests.builders import at, checkin, day, frame, only, run, values
 from tests.comparison import assert_same_rows, run_sql
 
@@ -55,7 +55,9 @@ def test_run_types_are_tight_and_numbered_by_heart_rate(spark, data_dir, scale):
     assert distances[np.arange(len(runs)), runs.cluster - 1].sum() <= 0.6 * (points.values**2).sum()
 
 
-@pytest.mark.parametrize("rates", [[140] * 3, [120, 120, 180], [100, 101, 102] + [250] * 40, [100] * 40 + [101, 102, 9000]])
+@pytest.mark.parametrize(
+    "rates", [[140] * 3, [120, 120, 180], [100, 101, 102] + [250] * 40, [100] * 40 + [101, 102, 9000]]
+)
 def test_every_distinct_run_gets_a_type_while_types_last(spark, source, rates):
     samples = [s for i, rate in enumerate(rates) for s in run(str(i), at(0), 10, heart_rate=rate, enhanced_speed=3.1)]
     samples += run("too short", at(0), 9, heart_rate=50, enhanced_speed=3)
@@ -75,8 +77,8 @@ def test_stored_run_types_assign_new_runs(spark, sample_dir, source, lake_dir):
 def test_soreness_risk_ranks_unseen_mornings(spark, data_dir, scale):
     folder = str(data_dir / scale)
     scored = models.soreness_risk_model(spark, folder)
-    labels = "SELECT athlete_id, entry_date, soreness >= 5 AS sore FROM deciding_checkins WHERE entry_date >= '2025-03-01'"
-    assert_same_rows(scored.drop("risk"), run_sql(folder, sql.complete(labels)))
+    labels = "SELECT athlete_id, entry_date, soreness >= 5 AS sore FROM deciding_checkins"
+    assert_same_rows(scored.drop("risk"), run_sql(folder, sql.complete(f"{labels} WHERE entry_date >= '2025-03-01'")))
     days = scored.toPandas()
     assert days.risk.between(0, 1).all()
     area_under_curve = (days.risk.rank()[days.sore].mean() - (days.sore.sum() + 1) / 2) / (~days.sore).sum()
@@ -84,9 +86,10 @@ def test_soreness_risk_ranks_unseen_mornings(spark, data_dir, scale):
 
 
 def test_soreness_risk_knows_nothing_of_the_future(spark, sample_dir, altered):
+    run_start = "min(ts) OVER (PARTITION BY athlete_id, activity_id)"
     future_changed = altered(
         checkins="if(entry_date >= '2025-03-01', 11 - soreness, soreness) AS soreness",
-        run_samples="if(min(ts) OVER (PARTITION BY athlete_id, activity_id) >= '2025-03-05', ts + INTERVAL 9 DAY, ts) AS ts",
+        run_samples=f"if({run_start} >= '2025-03-05', ts + INTERVAL 9 DAY, ts) AS ts",
         daily_docs="if(doc_date > '2025-03-05', '{}', payload) AS payload",
     )
     before, after = (
@@ -99,7 +102,9 @@ def test_soreness_risk_knows_nothing_of_the_future(spark, sample_dir, altered):
 @pytest.mark.parametrize(("past", "risk"), [([], 1 / 2), ([9, 9], 3 / 4)])
 def test_without_both_outcomes_the_risk_is_the_base_rate(spark, source, past, risk):
     reports = [checkin(-30 - i, soreness) for i, soreness in enumerate(past)] + [checkin(0, 2), checkin(-1, 77)]
-    assert values(models.soreness_risk_model(spark, source(checkins=reports)), "sore", "risk") == [(False, pytest.approx(risk))]
+    assert values(models.soreness_risk_model(spark, source(checkins=reports)), "sore", "risk") == [
+        (False, pytest.approx(risk))
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -114,28 +119,49 @@ def test_race_times_beat_the_mean_label(spark, data_dir, scale):
 def test_an_athletes_own_label_has_no_say_in_their_estimate(spark, sample_dir, altered):
     before = models.race_time_model(spark, sample_dir)
     who = values(before.where("label_seconds IS NOT NULL"), "athlete_id")[0]
-    relabelled = altered(snapshot_docs=f"""if(athlete_id = {who}, '{{"timeHalfMarathon": 20000}}', payload) AS payload""")
-    old, new = (dict(values(rows, "athlete_id", "estimated_seconds")) for rows in (before, models.race_time_model(spark, relabelled)))
+    relabelled = altered(
+        snapshot_docs=f"""if(athlete_id = {who}, '{{"timeHalfMarathon": 20000}}', payload) AS payload"""
+    )
+    old, new = (
+        dict(values(rows, "athlete_id", "estimated_seconds"))
+        for rows in (before, models.race_time_model(spark, relabelled))
+    )
     assert new[who] == old[who] and new != old
 
 
 def test_the_stored_race_model_scores_new_athletes_however_odd(spark, sample_dir, source, lake_dir):
     models.race_time_model(spark, sample_dir, lake_dir)
     efforts = {1: (2.4, 150), 2: (3.8, 150), 3: (1e9, 0)}
-    samples = [s for who, (speed, rate) in efforts.items() for s in run("a", at(0), 2, athlete_id=who, enhanced_speed=speed, heart_rate=rate)]
+    samples = [
+        s
+        for who, (speed, rate) in efforts.items()
+        for s in run("a", at(0), 2, athlete_id=who, enhanced_speed=speed, heart_rate=rate)
+    ]
     newcomers = Feeds(spark, source(run_samples=samples))
     model = race_time.RaceTimes.load(Lake(spark, lake_dir).model("race_time"))
-    times = dict(values(model.score(race_time.features(newcomers.samples, newcomers.athletes)), "athlete_id", "estimated_seconds"))
+    times = dict(
+        values(
+            model.score(race_time.features(newcomers.samples, newcomers.athletes)), "athlete_id", "estimated_seconds"
+        )
+    )
     assert 10_800 > times[1] > times[2] > 3600 and times[3] > 0
 
 
 def test_time_constants_are_recovered_from_a_known_response(spark):
     chance, truths, days = random.Random(3), {1: (21, 3), 2: (60, 10), 3: (42, 7)}, []
     for who, constants in truths.items():
-        loads = {offset: chance.uniform(20, 150) for offset in range(-300, 0) if chance.random() < 0.5 + 0.4 * math.sin(offset / 20)}
+        loads = {
+            offset: chance.uniform(20, 150)
+            for offset in range(-300, 0)
+            if chance.random() < 0.5 + 0.4 * math.sin(offset / 20)
+        }
         for offset, tss in loads.items():
             fitness, fatigue = (
-                sum(load * (1 - math.exp(-1 / tau)) * math.exp((past - offset) / tau) for past, load in loads.items() if past < offset)
+                sum(
+                    load * (1 - math.exp(-1 / tau)) * math.exp((past - offset) / tau)
+                    for past, load in loads.items()
+                    if past < offset
+                )
                 for tau in constants
             )
             days.append((who, day(offset), tss, 1.1 + 0.004 * fitness - 0.002 * fatigue + chance.gauss(0, 0.0005)))
@@ -149,5 +175,7 @@ def test_time_constants_are_recovered_from_a_known_response(spark):
         (6, 42, 7, False),
     ]
     for row in fits.where("athlete_id <= 3").collect():
-        assert (row.baseline_m_per_beat, row.fitness_gain, row.fatigue_gain) == pytest.approx((1.1, 0.004, 0.002), rel=0.02)
+        assert (row.baseline_m_per_beat, row.fitness_gain, row.fatigue_gain) == pytest.approx(
+            (1.1, 0.004, 0.002), rel=0.02
+        )
         assert row.r_squared > 0.99

@@ -34,8 +34,15 @@ def test_reports_need_no_broadcast_no_single_partition_and_no_python(spark, samp
 def test_the_load_window_and_its_columns_reach_the_scan(spark, sample_dir):
     plan = plan_of(training_load.training_load_snapshot(spark, sample_dir).where("athlete_id = 7"))
     (scan,) = [line for line in plan.splitlines() if "run_samples.parquet" in line]
-    assert "GreaterThanOrEqual(ts,2025-01-31" in scan and "LessThan(ts,2025-03-15" in scan and "EqualTo(athlete_id,7)" in scan
-    assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == ["athlete_id", "activity_id", "ts", "heart_rate", "power"]
+    assert "GreaterThanOrEqual(ts,2025-01-31" in scan and "LessThan(ts,2025-03-15" in scan
+    assert "EqualTo(athlete_id,7)" in scan
+    assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == [
+        "athlete_id",
+        "activity_id",
+        "ts",
+        "heart_rate",
+        "power",
+    ]
 
 
 def test_only_documents_of_the_wanted_kind_and_dates_are_parsed_and_each_once(spark, sample_dir):

@@ -10,8 +10,15 @@ def task(offset: int, seconds: float | None = 1800, **workout) -> dict:
 
 
 def test_the_newest_scheduled_plan_is_followed(spark, source):
-    listed = [("undated", None, "Scheduled"), ("first", "2025", "Scheduled"), ("tie", "2025", "Scheduled"), ("x", "2026", "scheduled")]
-    plans = [{"trainingPlanId": name, "createDate": made, "trainingStatus": {"statusKey": key}} for name, made, key in listed]
+    listed = [
+        ("undated", None, "Scheduled"),
+        ("first", "2025", "Scheduled"),
+        ("tie", "2025", "Scheduled"),
+        ("x", "2026", "scheduled"),
+    ]
+    plans = [
+        {"trainingPlanId": name, "createDate": made, "trainingStatus": {"statusKey": key}} for name, made, key in listed
+    ]
     snapshots = [
         document("plan_list", 0, {"trainingPlanList": [None, *plans]}),
         document("plan_list", -1, {"trainingPlanList": plans}, athlete_id=2),
@@ -30,7 +37,9 @@ def test_workouts_keep_their_position_and_drop_rest_days(spark, source):
         {"calendarDate": str(day(-1))},
     ]
     folder = source(snapshot_docs=[document("training_plan", 0, {"taskList": tasks})])
-    assert values(planning.plan_workouts(spark, folder), "task_no", "duration_min", "plan_end_date", "today_or_tomorrow") == [
+    assert values(
+        planning.plan_workouts(spark, folder), "task_no", "duration_min", "plan_end_date", "today_or_tomorrow"
+    ) == [
         (2, 60, "", True),
         (4, 61, "", False),
         (5, 0, "", False),
@@ -39,13 +48,15 @@ def test_workouts_keep_their_position_and_drop_rest_days(spark, source):
     assert values(flags, "task_no", "needs_carbs", "recovery_priority") == [(2, False, False), (4, True, False)]
 
 
-def test_each_day_is_judged_by_the_newest_plan_that_mentions_it(spark, source):
+def test_each_day_is_governed_by_the_newest_plan_that_mentions_it(spark, source):
     plans = [
         document("training_plan", -9, {"taskList": [task(-4), task(-3), task(-2), task(-1), task(1)]}),
         document("training_plan", -5, {"taskList": [task(-2, restDay=True), task(-1, restDay=True)]}),
     ]
     folder = source(snapshot_docs=plans, run_samples=run("a", at(-4), 31) + run("b", at(-2), 2))
-    assert [row[1:] for row in values(planning.plan_adherence(spark, folder), "date", "plan_date", "actual_min", "outcome")] == [
+    assert [
+        row[1:] for row in values(planning.plan_adherence(spark, folder), "date", "plan_date", "actual_min", "outcome")
+    ] == [
         (day(-9), 30, "done"),
         (day(-9), 0, "missed"),
         (day(-5), 1, "extra"),
@@ -55,7 +66,10 @@ def test_each_day_is_judged_by_the_newest_plan_that_mentions_it(spark, source):
 
 def test_the_prediction_is_held_against_the_target_pace(spark, source):
     folder = source(
-        athletes=[athlete(target_pace_min_per_km=4.917, target_race_date=day(-2)), athlete(2, target_pace_min_per_km=0)],
+        athletes=[
+            athlete(target_pace_min_per_km=4.917, target_race_date=day(-2)),
+            athlete(2, target_pace_min_per_km=0),
+        ],
         snapshot_docs=[document("race_predictions", 0, {"time5K": 0, "timeHalfMarathon": 6300.9})],
     )
     assert values(planning.race_predictions(spark, folder), "distance", "seconds", "formatted") == [
@@ -72,7 +86,13 @@ def test_the_prediction_is_held_against_the_target_pace(spark, source):
 
 
 def test_every_run_wears_every_shoe_already_started(spark, source):
-    shoes = [{"name": "old"}, None, {"start_date": day(-4), "max_km": 20}, {"start_date": day(-1), "max_km": 10}, {"start_date": day(9), "max_km": 0}]
+    shoes = [
+        {"name": "old"},
+        None,
+        {"start_date": day(-4), "max_km": 20},
+        {"start_date": day(-1), "max_km": 10},
+        {"start_date": day(9), "max_km": 0},
+    ]
     samples = [
         *run("early", at(-9), 1, distance=50_000),
         *run("midnight", at(-5, 23.99), 2, distance=[9_000, 11_000]),
@@ -89,7 +109,10 @@ def test_every_run_wears_every_shoe_already_started(spark, source):
 
 
 def test_sessions_carry_their_exercises_in_order(spark, source):
-    sets = [exercise_set(("ROW", "b"), ("SQUAT", "a")), exercise_set(("SQUAT", "a"), ("ROW", None), (None, "x"), reps=0, kg=60)]
+    sets = [
+        exercise_set(("ROW", "b"), ("SQUAT", "a")),
+        exercise_set(("SQUAT", "a"), ("ROW", None), (None, "x"), reps=0, kg=60),
+    ]
     folder = source(
         activity_list=[listing("a", "strength_training", -1), listing("unlogged", "strength_training", 0)],
         strength_logs=[strength_log("a", -1, sets)],
@@ -99,7 +122,12 @@ def test_sessions_carry_their_exercises_in_order(spark, source):
         [],
         [("SQUAT", "a", 2, 10, 60), ("ROW", None, 1, None, 60), ("ROW", "b", 1, 10, 40)],
     ]
-    assert values(planning.strength_snapshot(spark, folder), "recency", "exercise_no") == [(1, 0), (2, 1), (2, 2), (2, 3)]
+    assert values(planning.strength_snapshot(spark, folder), "recency", "exercise_no") == [
+        (1, 0),
+        (2, 1),
+        (2, 2),
+        (2, 3),
+    ]
 
 
 def test_a_record_must_beat_all_earlier_sessions(spark, source):

@@ -9,17 +9,32 @@ from tests.builders import at, athlete, checkin, day, document, values
 
 
 def estimate(offset: int, heart_rate: object, athlete_id: int) -> dict:
-    return document("lactate_threshold", offset, {"speed_and_heart_rate": {"heartRate": heart_rate}}, athlete_id=athlete_id)
+    return document(
+        "lactate_threshold", offset, {"speed_and_heart_rate": {"heartRate": heart_rate}}, athlete_id=athlete_id
+    )
 
 
 def edit(edit_id: int, pace: float | None, shoes_text: str | None = None, athlete_id: int = 1) -> dict:
-    return {"edit_id": edit_id, "athlete_id": athlete_id, "saved_at": at(0), "target_pace_min_per_km": pace, "shoes_text": shoes_text}
+    return {
+        "edit_id": edit_id,
+        "athlete_id": athlete_id,
+        "saved_at": at(0),
+        "target_pace_min_per_km": pace,
+        "shoes_text": shoes_text,
+    }
 
 
 def test_only_a_valid_newest_estimate_changes_the_threshold(spark, source, lake_dir):
     folder = source(
         athletes=[athlete(1, lthr=160, age=30), athlete(2, lthr=160), athlete(3, lthr=160)],
-        snapshot_docs=[estimate(0, 171.9, 1), estimate(0, 160.4, 2), estimate(-1, 150, 3), estimate(0, "170", 3), estimate(0, 155, 4), estimate(0, 0, 5)],
+        snapshot_docs=[
+            estimate(0, 171.9, 1),
+            estimate(0, 160.4, 2),
+            estimate(-1, 150, 3),
+            estimate(0, "170", 3),
+            estimate(0, 155, 4),
+            estimate(0, 0, 5),
+        ],
     )
     assert values(profiles.lthr_update(spark, folder, lake_dir), "athlete_id", "old_lthr", "lthr", "changed") == [
         (1, 160, 171, True),
@@ -32,7 +47,10 @@ def test_only_a_valid_newest_estimate_changes_the_threshold(spark, source, lake_
 
 
 def test_shoe_lines(spark, source):
-    text = " 雲走\t| 2025-01-30 |  500 | wet days\r\n\nno separator\n|2025-01-01\na | 2025-02-30\nb | 2025-01-01 | 600 km\nc|2025-01-01|"
+    text = (
+        " 雲走\t| 2025-01-30 |  500 | wet days\r\n\nno separator\n|2025-01-01\n"
+        "a | 2025-02-30\nb | 2025-01-01 | 600 km\nc|2025-01-01|"
+    )
     lines = profiles.shoe_list_parse(spark, source(profile_edits=[edit(1, None, text)] * 2 + [edit(2, 5)]))
     assert values(lines, "line_no", "name", "max_km", "valid") == [
         (1, "雲走", 500, True),
@@ -47,7 +65,12 @@ def test_a_form_replaces_its_fields_and_keeps_the_synced_threshold(spark, source
     folder = source(
         athletes=[athlete(lthr=160, target_race_date=day(9)), athlete(2, shoes=[None, {"max_km": None}])],
         snapshot_docs=[estimate(0, 170, 1)],
-        profile_edits=[edit(1, 5), edit(2, 4.9165, "Tempo | 2025-01-01\nbad | soon"), edit(3, 10.1), edit(4, None, athlete_id=3)],
+        profile_edits=[
+            edit(1, 5),
+            edit(2, 4.9165, "Tempo | 2025-01-01\nbad | soon"),
+            edit(3, 10.1),
+            edit(4, None, athlete_id=3),
+        ],
     )
     profiles.lthr_update(spark, folder, lake_dir)
     for _ in range(2):
@@ -77,7 +100,9 @@ def test_checkins_are_written_over_the_soreness_map(spark, source, lake_dir):
         checkins=[checkin(-3, 11), checkin(-2, 8, hour=9), checkin(-2, 1, hour=8), checkin(-1, 5)],
     )
     for _ in range(2):
-        assert values(profiles.soreness_upsert(spark, folder, lake_dir), "date", "soreness", "previous_soreness", "action") == [
+        assert values(
+            profiles.soreness_upsert(spark, folder, lake_dir), "date", "soreness", "previous_soreness", "action"
+        ) == [
             (day(-3), 2, 2, "kept"),
             (day(-2), 8, 3, "updated"),
             (day(-1), 5, None, "inserted"),
@@ -87,24 +112,26 @@ def test_checkins_are_written_over_the_soreness_map(spark, source, lake_dir):
     assert values(lake.quarantine("soreness_checkins").read(), "soreness") == [11]
 
 
-def test_checkins_are_stored_apart_by_verdict(spark, source, lake_dir):
+def test_checkins_are_stored_apart_by_outcome(spark, source, lake_dir):
     reports = [checkin(0, 1), checkin(0, 10), checkin(0, None), checkin(0, 0)]
-    judged = profiles.validate_checkins(spark, source(checkins=reports + reports[:1]), lake_dir)
-    assert [row[1:] for row in values(judged, "checkin_id", "deliveries", "violation", "in_force")] == [
+    checked = profiles.validate_checkins(spark, source(checkins=reports + reports[:1]), lake_dir)
+    assert [row[1:] for row in values(checked, "checkin_id", "deliveries", "violation", "in_force")] == [
         (2, None, False),
         (1, None, True),
         (1, None, False),
         (1, "soreness_out_of_range", False),
     ]
-    counts = {path.name: spark.read.parquet(str(path)).count() for path in Path(lake_dir).rglob("verdict=*")}
-    assert counts == {"verdict=accepted": 3, "verdict=rejected": 1}
+    counts = {path.name: spark.read.parquet(str(path)).count() for path in Path(lake_dir).rglob("outcome=*")}
+    assert counts == {"outcome=accepted": 3, "outcome=rejected": 1}
 
 
 def test_profiles_get_defaults_and_their_violations_in_order(spark, source):
     complete = athlete(age=30, weight_kg=60, current_shoes="", shoes=[{"name": "", "start_date": day(0)}])
-    incomplete = athlete(2, weight_kg=60, primary_goal="", shoes=[None, {"name": "a", "start_date": day(0), "max_km": 0}])
-    judged = profiles.validate_profiles(spark, source(athletes=[complete, incomplete]))
-    assert values(judged, *judged.columns) == [
+    incomplete = athlete(
+        2, weight_kg=60, primary_goal="", shoes=[None, {"name": "a", "start_date": day(0), "max_km": 0}]
+    )
+    checked = profiles.validate_profiles(spark, source(athletes=[complete, incomplete]))
+    assert values(checked, *checked.columns) == [
         (1, True, "", "Improve Half Marathon time", 1, 600),
         (2, False, "age,current_shoes,shoe_name,shoe_start_date", "", 1, 0),
     ]
@@ -121,5 +148,7 @@ def test_action_plans_are_checked_block_by_block(spark, source):
         "target_hr_zone": {"is_rest_day": True, "workout_blocks": [block, block | {"target_hr_zone": 6}]},
     }
     plans = [base | fields | {"plan_id": number} for number, fields in enumerate(cases.values())]
-    judged = profiles.validate_action_plans(spark, source(action_plans=plans * 2))
-    assert values(judged, "plan_id", "violations", "valid") == [(number, text, not text) for number, text in enumerate(cases)]
+    checked = profiles.validate_action_plans(spark, source(action_plans=plans * 2))
+    assert values(checked, "plan_id", "violations", "valid") == [
+        (number, text, not text) for number, text in enumerate(cases)
+    ]

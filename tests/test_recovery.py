@@ -20,24 +20,33 @@ def test_the_trend_follows_health_days_and_readiness_follows_nights(spark, sourc
 
 
 def test_the_snapshot_leaves_the_newest_day_out_of_its_mean_and_the_card_does_not(spark, source):
-    folder = source(daily_docs=[health(-9, hrv=100), health(-8, hrv=60), health(-3, hrv=None), health(-1, hrv=44), health(1)])
+    folder = source(
+        daily_docs=[health(-9, hrv=100), health(-8, hrv=60), health(-3, hrv=None), health(-1, hrv=44), health(1)]
+    )
     snapshot = recovery.readiness_snapshot(spark, folder)
     assert values(snapshot, "data_date", "data_freshness", "hrv_7d_avg_ms", "hrv_delta_ms") == [
         (day(-1), "latest_available", 60, -16)
     ]
-    assert values(recovery.readiness_sidebar(spark, folder), "hrv_delta", "soreness", "soreness_flag") == [(-24, 1, None)]
+    assert values(
+        recovery.readiness_sidebar(spark, folder), "hrv_delta", "soreness", "soreness_flag"
+    ) == [(-24, 1, None)]
 
 
 def test_the_eighth_day_back_counts_only_when_another_is_missing(spark, source):
     full = [health(offset, hrv=120 if offset == -8 else 50) for offset in range(-8, 1)]
     gapped = [row | {"athlete_id": 2} for row in full if row["doc_date"] != day(-4)]
     today = recovery.readiness_backfill(spark, source(daily_docs=full + gapped)).where(f"date = '{TODAY}'")
-    assert values(today, "athlete_id", "baseline_days", "hrv_delta_ms", "needs_rest") == [(1, 7, 0, False), (2, 7, -10, False)]
+    assert values(today, "athlete_id", "baseline_days", "hrv_delta_ms", "needs_rest") == [
+        (1, 7, 0, False),
+        (2, 7, -10, False),
+    ]
 
 
 def test_both_rest_rules_are_strict(spark, source):
     todays = {1: {"hrv": 40}, 2: {"hrv": 39}, 3: {"rhr": 55, "battery": 40}, 4: {"rhr": 56}, 5: {"battery": 39}}
-    days = [health(-1, athlete_id=who) for who in todays] + [health(0, athlete_id=who, **now) for who, now in todays.items()]
+    days = [health(-1, athlete_id=who) for who in todays] + [
+        health(0, athlete_id=who, **now) for who, now in todays.items()
+    ]
     folder = source(daily_docs=days, checkins=[checkin(0, 5, athlete_id=3), checkin(0, 6, athlete_id=6)])
     assert values(recovery.recovery_override(spark, folder), "athlete_id", "physiologist_rest", "planner_rest") == [
         (1, False, True),
@@ -50,7 +59,11 @@ def test_both_rest_rules_are_strict(spark, source):
 
 
 def test_a_run_gets_the_newest_recovery_state_of_at_most_eight_days_before(spark, source):
-    samples = [s for offset, rate in {-11: 170, -10: 145, -2: 144, -1: 170}.items() for s in run(str(offset), at(offset), 1, heart_rate=rate)]
+    samples = [
+        s
+        for offset, rate in {-11: 170, -10: 145, -2: 144, -1: 170}.items()
+        for s in run(str(offset), at(offset), 1, heart_rate=rate)
+    ]
     matched = recovery.run_recovery_asof(spark, source(run_samples=samples, daily_docs=[health(-10, battery=20)]))
     assert [row[1:] for row in values(matched, "run_date", "data_date", "needs_rest", "against_advice")] == [
         (None, None, False),
@@ -61,7 +74,9 @@ def test_a_run_gets_the_newest_recovery_state_of_at_most_eight_days_before(spark
 
 
 def test_correlations_need_three_days_and_variation(spark, source):
-    days = [row for i in range(3) for row in (sleep(-i, score=60 + 10 * i), health(-i, hrv=50 - i, battery=[-1, 5, 6][i]))]
+    days = [
+        row for i in range(3) for row in (sleep(-i, score=60 + 10 * i), health(-i, hrv=50 - i, battery=[-1, 5, 6][i]))
+    ]
     correlations = recovery.sleep_recovery_correlation(spark, source(daily_docs=days))
     assert values(correlations, "metric", "day_count", "correlation") == [
         ("body_battery_end", 2, None),
@@ -81,8 +96,19 @@ def test_load_is_paired_with_later_hrv(spark, source):
 
 def test_hydration_status_uses_the_rounded_percentage(spark, source):
     days = [hydration(-3, 1599), hydration(-2, 998.5), hydration(-1, 500, goal=0), hydration(0, None)]
-    trend = values(recovery.hydration_trend(spark, source(daily_docs=days)), "date", "intake_ml", "pct_of_goal", "status", "is_latest")
-    assert [row[1:] for row in trend] == [(1599, 80, "green", False), (999, 49.9, "red", False), (500, None, "red", True)]
+    trend = values(
+        recovery.hydration_trend(spark, source(daily_docs=days)),
+        "date",
+        "intake_ml",
+        "pct_of_goal",
+        "status",
+        "is_latest",
+    )
+    assert [row[1:] for row in trend] == [
+        (1599, 80, "green", False),
+        (999, 49.9, "red", False),
+        (500, None, "red", True),
+    ]
 
 
 def test_weight_change_entries_and_trend(spark, source):

@@ -16,7 +16,9 @@ MOVING = {"cadence": 85, "enhanced_speed": 3.0}
 
 
 def test_a_run_is_looked_up_by_its_whole_id(spark, source):
-    folder = source(run_samples=run("123", at(0), 2, distance=[21097.5, 5], enhanced_speed=2.78) + run("1234", at(0), 1))
+    folder = source(
+        run_samples=run("123", at(0), 2, distance=[21097.5, 5], enhanced_speed=2.78) + run("1234", at(0), 1)
+    )
     assert values(runs.run_summary(spark, folder, "123"), "total_distance_km", "avg_pace_per_km") == [(21.098, "5:59")]
     assert values(runs.run_summary(spark, folder, "1234"), "total_distance_km", "avg_pace_per_km") == [(0, "0:00")]
     assert runs.run_summary(spark, folder, "23").isEmpty()
@@ -38,14 +40,18 @@ def test_the_planner_gets_no_missing_values(spark, source):
 
 def test_watch_zones_are_preferred_run_by_run(spark, source):
     samples = run("a", at(0), 3, heart_rate=[100, None, 180]) + run("b", at(0), 1, heart_rate=100)
-    folder = source(run_samples=samples, zone_reports=[zone_report("b", [(5, 60)]), zone_report("unrecorded", [(1, 9)])])
+    folder = source(
+        run_samples=samples, zone_reports=[zone_report("b", [(5, 60)]), zone_report("unrecorded", [(1, 9)])]
+    )
     assert values(runs.run_zone_shares(spark, folder), "activity_id", "pct_z1", "pct_z5", "source") == [
         ("a", 33.3, 33.3, "friel_fallback"),
         ("b", 0, 100, "garmin"),
     ]
 
 
-@pytest.mark.parametrize(("count", "first", "last"), [(1, None, 1), (2, None, 2), (3, 1, 3), (10, 2, 8.5), (200, 33.5, 167)])
+@pytest.mark.parametrize(
+    ("count", "first", "last"), [(1, None, 1), (2, None, 2), (3, 1, 3), (10, 2, 8.5), (200, 33.5, 167)]
+)
 def test_thirds_are_counted_over_moving_samples_across_hours(spark, source, count, first, last):
     standing = run("a", at(0, 6), 5, heart_rate=999, cadence=0, enhanced_speed=3.0)
     moving = run("a", at(0), count, step=90, heart_rate=lambda i: i + 1, **MOVING)
@@ -65,10 +71,16 @@ def test_fatigue_limits(spark, source):
         sample
         for name, (contact, cadence) in drifts.items()
         for sample in run(
-            name, at(0), 3, enhanced_speed=3, cadence=[85, 85, 85 + cadence], stance_time=[250, 250, contact and 250 + contact]
+            name, at(0), 3, enhanced_speed=3, cadence=[85, 85, 85 + cadence], stance_time=[
+                250,
+                250,
+                contact and 250 + contact,
+            ]
         )
     ]
-    assert values(runs.fatigue_trigger(spark, source(run_samples=samples)), "activity_id", "gct_state", "needs_drills") == [
+    assert values(
+        runs.fatigue_trigger(spark, source(run_samples=samples)), "activity_id", "gct_state", "needs_drills"
+    ) == [
         ("a", "stable", False),
         ("b", "moderate", False),
         ("c", "cns_fatigue", True),
@@ -117,7 +129,14 @@ def test_best_efforts_equal_a_search_of_all_pairs(spark, source):
                 if end > start and high - low >= needed
             ]
             best.setdefault((number % 60, race), []).extend(stretches)
-    found = values(runs.best_efforts(spark, source(run_samples=samples)), "athlete_id", "distance", "seconds", "start_ts", "activity_id")
+    found = values(
+        runs.best_efforts(spark, source(run_samples=samples)),
+        "athlete_id",
+        "distance",
+        "seconds",
+        "start_ts",
+        "activity_id",
+    )
     assert found == sorted((*key, *min(stretches)) for key, stretches in best.items() if stretches)
 
 
@@ -131,12 +150,17 @@ def test_run_files_with_differing_columns_read_as_one_table(spark, tmp_path):
         pq.write_table(pa.table(columns | {"activity_id": [name[0]], "athlete_id": [1]}), tmp_path / name)
     samples = read_run_files(spark, tmp_path)
     assert "unknown_87" not in samples.columns
-    assert [(*row[:-1], row[-1].rpartition("/")[2]) for row in values(samples, "heart_rate", "power", "ts", "source_file")] == [
+    assert [
+        (*row[:-1], row[-1].rpartition("/")[2]) for row in values(samples, "heart_rate", "power", "ts", "source_file")
+    ] == [
         (140, None, instant, "a.parquet"),
         (150.5, 250, instant, "b.parquet"),
     ]
     coverage = runs.sensor_coverage(spark, tmp_path).where("signal IN ('cadence', 'power')")
-    assert values(coverage, "signal", "run_count", "runs_with_signal", "max_value") == [("cadence", 2, 0, None), ("power", 2, 1, 250)]
+    assert values(coverage, "signal", "run_count", "runs_with_signal", "max_value") == [
+        ("cadence", 2, 0, None),
+        ("power", 2, 1, 250),
+    ]
 
 
 def test_a_run_file_without_ids_takes_them_from_its_path(spark, tmp_path):
@@ -164,7 +188,11 @@ def test_one_watch_report_decides_the_source_of_all_weeks(spark, source):
 
 def test_efficiency_compares_early_with_late_easy_weeks(spark, source):
     speeds = {-70: 2.0, -35: 2.0, -28: 9.0, -14: 2.5, -7: 2.5}
-    samples = [s for offset, speed in speeds.items() for s in run(str(offset), at(offset), 2, enhanced_speed=speed, heart_rate=144)]
+    samples = [
+        s
+        for offset, speed in speeds.items()
+        for s in run(str(offset), at(offset), 2, enhanced_speed=speed, heart_rate=144)
+    ]
     samples += run("not easy", at(0), 2, enhanced_speed=4, heart_rate=145)
     change = intensity.efficiency_change(spark, source(run_samples=samples))
     assert values(change, "weeks", "compared_weeks", "pace_delta_sec_km", "pace_direction", "hr_direction") == [
@@ -178,7 +206,16 @@ def test_equal_effort_gives_equal_adjusted_pace_on_any_slope(spark, source):
     for week, (gradient, cost) in enumerate(relative_cost.items(), 1):
         along = [3.0 / cost * 10 * i for i in range(90)]
         heights = [500 + gradient * metres for metres in along]
-        samples += run(str(week), at(-7 * week), 90, step=10, heart_rate=130, enhanced_speed=3.0 / cost, distance=along, enhanced_altitude=heights)
+        samples += run(
+            str(week),
+            at(-7 * week),
+            90,
+            step=10,
+            heart_rate=130,
+            enhanced_speed=3.0 / cost,
+            distance=along,
+            enhanced_altitude=heights,
+        )
     weeks = intensity.grade_adjusted_efficiency(spark, source(run_samples=samples))
     assert values(weeks, "adjusted_pace_sec_km") == [pytest.approx(1000 / 3, rel=1e-3)] * 4
     assert values(weeks, "graded_pct") == [0, 100, 100, 100]
@@ -187,8 +224,8 @@ def test_equal_effort_gives_equal_adjusted_pace_on_any_slope(spark, source):
 
 def test_the_heart_rate_profile_covers_athletes_of_either_table(spark, source):
     folder = source(run_samples=run("a", at(0), 2, athlete_id=2, heart_rate=[120, 187.9]), athletes=[athlete(lthr=165)])
-    columns = "athlete_id", "max_hr_observed_bpm", "aerobic_ceiling_80pct_bpm", "z1_recovery", "z2_aerobic_base", "z5_vo2max"
-    assert values(intensity.heart_rate_profile(spark, folder), *columns) == [
+    columns = "max_hr_observed_bpm", "aerobic_ceiling_80pct_bpm", "z1_recovery", "z2_aerobic_base", "z5_vo2max"
+    assert values(intensity.heart_rate_profile(spark, folder), "athlete_id", *columns) == [
         (1, None, None, "< 140 bpm", "140–147 bpm", ">= 165 bpm"),
         (2, 187, 150, None, None, None),
     ]

@@ -1,17 +1,34 @@
 """The silver tables and the sync. The broken payloads and archives here are made up."""
 
 import itertools
-from datetime import datetime
+import json
+from datetime import date, datetime
 
 import pytest
 
+from pacelake.lakehouse import Lakehouse
 from pacelake.operators.wellness import HEALTH
-from pacelake.plans import silver, sql
+from pacelake.plans import profiles, silver, sql
 from pacelake.schemas import SILVER
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
-from tests.builders import at, day, document, download, exercise_set, health, hydration, listing, only, run, sleep
-from tests.builders import strength_log, values, weigh_ins, zone_report
+from tests.builders import (
+    at,
+    day,
+    document,
+    download,
+    exercise_set,
+    health,
+    hydration,
+    listing,
+    only,
+    run,
+    sleep,
+    strength_log,
+    values,
+    weigh_ins,
+    zone_report,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.fit_files import recording
 
@@ -48,7 +65,9 @@ def test_zone_shares_come_from_the_first_filled_report(spark, source):
         zone_report("timeless", [(1, 10)], fetched=1),
     ]
     stored = silver.silver_hr_zones(spark, source(zone_reports=reports))
-    assert values(stored, "activity_id", "pct_z1", "pct_z2", "pct_z5", "total_seconds_in_zones") == [("a", 6.2, 0, 0, 16)]
+    assert values(
+        stored, "activity_id", "pct_z1", "pct_z2", "pct_z5", "total_seconds_in_zones"
+    ) == [("a", 6.2, 0, 0, 16)]
 
 
 def test_sessions_come_from_the_first_usable_listing(spark, source, lake_dir):
@@ -130,6 +149,41 @@ def test_a_stopped_sync_is_finished_by_running_it_again(spark, source, lake_dir,
     assert lake.quarantine("sleep").read().count() == lake.quarantine("run_archives").read().count() == 1
 
 
+def test_a_later_sync_appends_only_the_runs_that_are_new(spark, source, lake_dir):
+    first, second = run("first", at(-1), 2), run("second", at(0), 3)
+    silver.sync_bronze_to_silver(spark, source(run_samples=first), lake_dir)
+    assert only(silver.sync_bronze_to_silver(spark, source(run_samples=first + second), lake_dir))["row_count"] == 5
+
+
+def test_a_raw_folder_of_exported_files_is_a_complete_source(spark, tmp_path, lake_dir):
+    today, active = day(0), {"setType": "ACTIVE", "repetitionCount": 8.0, "exercises": [{"category": "SQUAT"}]}
+    files = {
+        **{f"{row['kind']}_{today}.json": row["payload"] for row in (sleep(0), health(0), hydration(0, 9))},
+        f"weight_history_{today}.json": weigh_ins(0, [(0, 70000)])["payload"],
+        f"hr_zones_{today}_77.json": {"zones": {"1": {"seconds_in_zone": 30}, "other": {"seconds_in_zone": 10}}},
+        f"strength_training_{today}_88.json": {"activity_id": 88, "name": "Legs", "duration_sec": 600, "total_reps": 8},
+        f"strength_training_{today}_89.json": '{"name": "cut o',
+        f"strength_sets_{today}_88.json": {"exercise_sets": [active]},
+        "athlete_config.json": {"lthr": 165, "shoes": [{"name": "Tempo", "start_date": "2025-01-01"}]},
+        "daily_inputs.json": {str(today): {"soreness": 4}},
+    }
+    folder = tmp_path / "raw/athlete_id=1"
+    folder.mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_text(content if isinstance(content, str) else json.dumps(content, indent=4))
+    (folder / f"run_{today}_77.zip").write_bytes(recording(*[165] * 61))
+
+    counts = silver.sync_bronze_to_silver(spark, str(tmp_path), lake_dir)
+    assert dict(values(counts, "table_name", "row_count")) == dict.fromkeys(SILVER, 1) | {"runs": 61}
+    assert set(values(counts, "last_date")) == {today}
+    reports = Lakehouse(spark, lake_dir, str(tmp_path)).reports(today)
+    assert only(reports.training_load())["tss_today"] == 100
+    session = only(reports.strength_sessions())
+    assert (session["name"], session["duration_min"], session["exercises"][0]["total_reps"]) == ("Legs", 10, 8)
+    assert only(reports.context())["profile"]["shoes"][0]["start_date"] == date(2025, 1, 1)
+    assert values(profiles.soreness_upsert(spark, str(tmp_path)), "date", "soreness") == [(today, 4)]
+
+
 def test_a_mistyped_source_folder_is_an_error_and_empties_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         silver.silver_sleep(spark, str(tmp_path / "nowhere"))

@@ -11,10 +11,26 @@ from pyspark.errors import StreamingQueryException
 from pacelake.plans import streams, training_load
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
+from pacelake.sources import tables
 from pacelake.sources.lake import Lake
 from pacelake.streaming import runner, runs, wellness
-from tests.builders import TODAY, arrow_table, at, athlete, day, document, download, easy_run, hard_run, health
-from tests.builders import hydration, run, sleep, values, zone_report
+from tests.builders import (
+    TODAY,
+    arrow_table,
+    at,
+    athlete,
+    day,
+    document,
+    download,
+    easy_run,
+    hard_run,
+    health,
+    hydration,
+    run,
+    sleep,
+    values,
+    zone_report,
+)
 from tests.comparison import assert_same_rows
 from tests.fit_files import recording
 
@@ -103,7 +119,7 @@ def test_a_summary_takes_in_the_start_of_a_run_after_its_end(landing, lake):
 
 
 def test_a_polling_job_keeps_weekly_counts_and_compacts_them(landing, lake, athletes, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_WRITES", 2)
     samples = landing("run_samples")
     job = runs.weekly_zones(samples.stream, athletes, lake)
     query = job.start(every="50 milliseconds")
@@ -123,7 +139,9 @@ def test_watch_zones_upgrade_computed_ones_whenever_they_arrive(landing, lake, a
     job = runs.late_zones(samples.stream, reports.stream, athletes, lake)
     columns = "activity_id", "pct_z1", "source"
     samples.add(run("a", at(0), 2, heart_rate=100))
-    reports.add([zone_report("a", []), zone_report("b", [(1, 1), (2, 3)], fetched=1), zone_report("never run", [(1, 1)])])
+    reports.add(
+        [zone_report("a", []), zone_report("b", [(1, 1), (2, 3)], fetched=1), zone_report("never run", [(1, 1)])]
+    )
     assert values(after_crash_and_restart(job), *columns) == [("a", 100, "friel_fallback")]
     samples.add(run("b", at(0), 2, heart_rate=100))
     reports.add([zone_report("a", [(1, 1), (2, 1)], fetched=30), zone_report("b", [(1, 1)], fetched=2)])

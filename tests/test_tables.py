@@ -1,4 +1,3 @@
-import shutil
 from pathlib import Path
 
 import pytest
@@ -33,9 +32,8 @@ def test_replace_hides_earlier_writes_but_not_from_their_readers(spark, folder):
     table.replace(table.read().withColumn("id", F.col("id") + 10))
     assert values(Table(folder).read(), "id") == [10, 11, 15]
     assert values(before, "id") == [0, 1]
-    for superseded in table.superseded_folders():
-        shutil.rmtree(superseded)
-    assert values(table.read(), "id") == [10, 11, 15]
+    superseded = table.superseded_paths()
+    assert len(superseded) == 4 and not any(path in file for path in superseded for file in table.read().inputFiles())
 
 
 def test_a_failed_write_changes_nothing(spark, folder):
@@ -76,7 +74,7 @@ def test_the_greatest_version_wins_and_a_removal_outlives_compaction(spark, fold
     table.upsert(frame(spark, SCHEMA, [(1, 5, "new"), (2, 1, "first"), (3, 1, "doomed")]))
     table.upsert(frame(spark, SCHEMA, [(1, 4, "old"), (2, 1, "second"), (3, 3, None)]))
     assert values(table.read(), "key", "value") == [(1, "new"), (2, "second")]
-    table.compact()
+    table.compact(above=1)
     assert len(table.commits()) == 1
     table.upsert(frame(spark, SCHEMA, [(3, 2, "too late")]))
     assert values(table.read(), "key", "value") == [(1, "new"), (2, "second")]

@@ -27,7 +27,11 @@ def test_runs_are_scored_from_power(spark, two_runs):
 def test_without_power_runs_are_scored_from_heart_rate_and_without_lthr_not_at_all(spark, source):
     samples = easy_run(at(-7), power=None) + hard_run(at(0), power=0) + hard_run(at(0), athlete_id=2)
     folder = source(run_samples=samples, athletes=[athlete(lthr=165), athlete(2, lthr=0)])
-    assert values(training_load.run_training_stress(spark, folder), "athlete_id", "tss") == [(1, 65.8), (1, 78.3), (2, None)]
+    assert values(training_load.run_training_stress(spark, folder), "athlete_id", "tss") == [
+        (1, 65.8),
+        (1, 78.3),
+        (2, None),
+    ]
     assert values(training_load.training_load_snapshot(spark, folder), "athlete_id") == [1]
 
 
@@ -38,7 +42,10 @@ def test_threshold_power_is_interpolated_and_runs_are_cut_at_the_window(spark, s
 
 
 def test_rest_days_are_filled_in(spark, two_runs):
-    assert [row[1:] for row in values(training_load.training_load_daily(spark, two_runs), "date", "tss", "atl", "ctl", "tsb")] == [
+    assert [
+        row[1:]
+        for row in values(training_load.training_load_daily(spark, two_runs), "date", "tss", "atl", "ctl", "tsb")
+    ] == [
         (98.3, 98.3, 98.3, 0.0),
         (0.0, 73.7, 49.2, -24.5),
         (0.0, 55.3, 32.8, -22.5),
@@ -103,13 +110,22 @@ def test_episodes_are_unbroken_stretches(spark):
 
 
 def test_the_acute_ratio_starts_on_the_28th_day(spark, source):
-    entries = [listing("a", "running", -29, activity_training_load=28), listing("b", "strength_training", 0, activity_training_load=7)]
-    ratios = values(training_load.acute_chronic_ratio(spark, source(activity_list=entries)), "date", "chronic_load", "ratio")
+    entries = [
+        listing("a", "running", -29, activity_training_load=28),
+        listing("b", "strength_training", 0, activity_training_load=7),
+    ]
+    ratios = values(
+        training_load.acute_chronic_ratio(spark, source(activity_list=entries)), "date", "chronic_load", "ratio"
+    )
     assert [row[1:] for row in ratios[-4:]] == [(1, None), (1, 0), (0, None), (0.25, 4)]
 
 
 def test_weekly_volume_compares_with_the_calendar_week_before(spark, source):
-    samples = [s for offset, km in {-28: 9, -7: 4, 0: 6}.items() for s in run(str(offset), at(offset), 2, distance=km * 1000)]
+    samples = [
+        s for offset, km in {-28: 9, -7: 4, 0: 6}.items() for s in run(str(offset), at(offset), 2, distance=km * 1000)
+    ]
     folder = source(run_samples=samples, activity_list=[listing("gym", "strength_training", -21, duration=600)])
-    weeks = values(training_load.weekly_training_volume(spark, folder), "week_start", "strength_min", "previous_km", "km_ratio")
+    weeks = values(
+        training_load.weekly_training_volume(spark, folder), "week_start", "strength_min", "previous_km", "km_ratio"
+    )
     assert [row[1:] for row in weeks] == [(0, 0, None), (10, 9, 0), (0, 0, None), (0, 4, 1.5)]
