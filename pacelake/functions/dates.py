@@ -51,9 +51,9 @@ def period_number(timestamp: str, seconds: int) -> Column:
     return F.floor((F.col(timestamp) - timestamp_literal(EPOCH)).cast("long") / seconds)
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds, with their fraction."""
-    return (end - start).cast("decimal(18, 6)").cast("double")
+def in_seconds(elapsed: Column) -> Column:
+    """The difference of two timestamps in seconds, with their fraction."""
+    return elapsed.cast("decimal(18, 6)").cast("double")
 
 
 def in_trailing_days(day: Column, as_of: date, days: int | None) -> Column:

@@ -1,4 +1,6 @@
-"""Paces and times as athletes read them."""
+"""Text: paces and times as athletes read them, and the case of status words."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,11 @@ from pyspark.sql import functions as F
 from pacelake.functions.rounding import settled
 
 
+def ascii_upper(text: Column | str) -> Column:
+    """`text` with a to z in upper case. `upper` would first load Unicode tables, for seconds on every executor."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def minutes_text(seconds: Column) -> Column:
     """Whole, non-negative seconds as M:SS with unlimited minutes; null stays null."""
     return F.when(seconds.isNotNull(), F.format_string("%d:%02d", F.floor(seconds / 60), seconds % 60))

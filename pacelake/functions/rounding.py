@@ -1,28 +1,29 @@
 """Rounding that gives the result of exact decimal arithmetic.
 
 A sum of doubles depends, in its last bits, on the order in which partitions are added. Left alone, that
-noise would decide ties, and a rerun could change a figure. Each function drops the noise first.
+noise would decide ties, and a rerun could change a figure. So a value within seven further decimals of a tie
+is one. Spark's `round` and `bround` are not used: they print every value to a decimal, which is slow.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GUARD_DIGITS = 7
+_GUARD = 1e7
 
 
-def settled(value: Column | str, digits: int = 0) -> Column:
-    """`value` without the floating-point noise far below `digits` decimals."""
-    return F.round(value, digits + _GUARD_DIGITS)
+def settled(value: Column) -> Column:
+    """`value` without floating-point noise, for comparing it with a limit or cutting off its fraction."""
+    return F.rint(value * _GUARD) / _GUARD
 
 
-def half_up(value: Column | str, digits: int = 0) -> Column:
+def half_up(value: Column, digits: int = 0) -> Column:
     """Round to `digits` decimals, halves away from zero."""
-    return F.round(settled(value, digits), digits)
+    return (value * 10.0**digits + F.signum(value) * (0.5 + 0.5 / _GUARD)).try_cast("long") / 10**digits
 
 
-def half_even(value: Column | str, digits: int = 0) -> Column:
-    """Round to `digits` decimals, halves to the even neighbour."""
-    return F.bround(settled(value, digits), digits)
+def half_even(value: Column, digits: int = 0) -> Column:
+    """Round to `digits` decimals, halves to the even neighbour. The result is never -0.0."""
+    return F.rint(settled(value * 10.0**digits)) / 10**digits + 0.0
 
 
 def or_zero(value: Column | str) -> Column:

@@ -90,8 +90,8 @@ def hydration_trend(hydration: DataFrame, as_of: date, days: int = TREND_DAYS) -
     figures = logged.select(
         "athlete_id",
         F.col("doc_date").alias("date"),
-        half_up("intake_ml").alias("intake_ml"),
-        half_up("goal_ml").alias("goal_ml"),
+        half_up(F.col("intake_ml")).alias("intake_ml"),
+        half_up(F.col("goal_ml")).alias("goal_ml"),
         "sweat_loss_ml",
         holds(F.col("sweat_loss_ml") > 0).alias("is_sweat_day"),
         half_up(F.try_divide(100 * F.col("intake_ml"), "goal_ml"), 1).alias("pct_of_goal"),

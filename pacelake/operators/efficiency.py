@@ -65,8 +65,8 @@ def change(weekly: DataFrame) -> DataFrame:
             compared.alias("compared_weeks"),
             pace.alias("pace_delta_sec_km"),
             pulse.alias("hr_delta_bpm"),
-            F.when(settled(pace, 2) < 0, "faster").otherwise("slower").alias("pace_direction"),
-            F.when(settled(pulse, 2) < 0, "lower").otherwise("higher").alias("hr_direction"),
+            F.when(settled(pace) < 0, "faster").otherwise("slower").alias("pace_direction"),
+            F.when(settled(pulse) < 0, "lower").otherwise("higher").alias("hr_direction"),
             F.avg("avg_hr").alias("mean_weekly_hr"),
         )
     )
@@ -140,5 +140,5 @@ def heart_rate_lines(samples: DataFrame, athletes: DataFrame) -> DataFrame:
         )
         .where("r_squared IS NOT NULL")
     )
-    at_threshold = F.when(settled("slope", 2) > 0, (F.col("lthr") - F.col("intercept")) / F.col("slope"))
+    at_threshold = F.when(settled(F.col("slope")) > 0, (F.col("lthr") - F.col("intercept")) / F.col("slope"))
     return fits.join(thresholds(athletes), ATHLETE, "left").withColumn("threshold_speed_m_s", at_threshold).drop("lthr")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import seconds_between, week_of
+from pacelake.functions.dates import in_seconds, week_of
 from pacelake.functions.rules import label_from
 from pacelake.functions.zones import COMPUTED_SOURCE, COUNT_COLUMNS, DEVICE_SOURCE, MINUTE_COLUMNS, SHARE_COLUMNS
 from pacelake.operators.ranking import top_per_key
@@ -37,7 +37,7 @@ def computed_weeks(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     """The minutes of each run spread evenly over its pulse samples, each in its own zone and week."""
     dated = samples.where(has_pulse()).withColumn("week_start", week_of("ts"))
     run = Window.partitionBy(RUN)
-    run_minutes = seconds_between(F.min("start_ts").over(run), F.max("end_ts").over(run)) / 60
+    run_minutes = in_seconds(F.max("end_ts").over(run) - F.min("start_ts").over(run)) / 60
     parts = count_by_zone(dated, athletes, [*RUN, "week_start"]).withColumn(
         "sample_minutes", run_minutes / F.sum("sample_count").over(run)
     )

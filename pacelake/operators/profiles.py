@@ -46,7 +46,7 @@ def apply_edits(athletes: DataFrame, profile_edits: DataFrame) -> DataFrame:
     """
     replaced = {
         "target_race_date": F.col("target_race_date"),
-        "target_pace_min_per_km": half_even("target_pace_min_per_km", 3),
+        "target_pace_min_per_km": half_even(F.col("target_pace_min_per_km"), 3),
         "shoes": F.filter(shoes.parse_list("shoes_text"), shoes.is_complete),
     }
     form = F.struct(*(value.alias(name) for name, value in replaced.items()))

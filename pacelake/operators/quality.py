@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import date_of, each_date, period_number, seconds_between
+from pacelake.functions.dates import date_of, each_date, in_seconds, period_number
 from pacelake.functions.rules import holds
 from pacelake.schemas import ATHLETE, RUN, SIGNALS
 
@@ -23,7 +23,7 @@ def _audit_hours(samples: DataFrame) -> DataFrame:
     steps = F.transform(F.slice(instants, 2, F.size(instants)), lambda instant, index: instant - instants[index])
     return (
         hours.withColumn("instants", F.sort_array(F.array_distinct("readings.ts")))
-        .withColumn("gaps", steps.cast("array<decimal(18, 6)>").cast("array<double>"))
+        .withColumn("gaps", steps)
         .select(
             *RUN,
             "hour",
@@ -32,8 +32,10 @@ def _audit_hours(samples: DataFrame) -> DataFrame:
             "sample_count",
             (F.col("sample_count") - F.size("readings")).alias("repeated_rows"),
             (F.size("readings") - F.size(instants)).alias("clashing_rows"),
-            F.array_max("gaps").alias("longest_gap_sec"),
-            F.size(F.filter("gaps", lambda gap: gap > LONG_GAP_SECONDS)).alias("long_gaps"),
+            in_seconds(F.array_max("gaps")).alias("longest_gap_sec"),
+            F.size(
+                F.filter("gaps", lambda gap: gap > F.make_dt_interval(secs=F.lit(LONG_GAP_SECONDS)))
+            ).alias("long_gaps"),
             "missing_hr_rows",
         )
     )
@@ -42,7 +44,7 @@ def _audit_hours(samples: DataFrame) -> DataFrame:
 def _audit_runs(hours: DataFrame) -> DataFrame:
     """Add up the hours of each run, and the gaps between them."""
     previous = F.lag("end_ts").over(Window.partitionBy(RUN).orderBy("hour"))
-    bridged = hours.withColumn("gap", seconds_between(previous, F.col("start_ts")))
+    bridged = hours.withColumn("gap", in_seconds(F.col("start_ts") - previous))
     return bridged.groupBy(RUN).agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),

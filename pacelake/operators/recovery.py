@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, in_trailing_days
+from pacelake.functions.formats import ascii_upper
 from pacelake.functions.rounding import half_even, half_up
 from pacelake.functions.rules import all_labels, first_label, holds, label_from
 from pacelake.functions.zones import easy_limit
@@ -38,7 +39,7 @@ RECOVERY_METRICS = [*VITALS, "avg_stress_level"]
 def health_trend(health: DataFrame, sleep: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """Each trailing health day with that night's sleep, if recorded, and status bands."""
     recent = health.where(in_trailing_days(F.col("doc_date"), as_of, days))
-    status, qualifier = F.upper("hrv_status"), F.trim(F.upper("sleep_score_qualifier"))
+    status, qualifier = ascii_upper("hrv_status"), F.trim(ascii_upper("sleep_score_qualifier"))
     return recent.join(sleep, DOCUMENT_DAY, "left").select(
         "athlete_id",
         F.col("doc_date").alias("date"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import date_of, seconds_between
+from pacelake.functions.dates import date_of, in_seconds
 from pacelake.functions.formats import pace_text, seconds_per_km
 from pacelake.functions.rounding import half_even, half_up, or_zero
 from pacelake.functions.zones import SHARE_COLUMNS
@@ -47,7 +47,7 @@ def steps_per_minute() -> Column:
 
 def with_duration(runs: DataFrame) -> DataFrame:
     """Add the `seconds` and `minutes` from `start_ts` to `end_ts`, pauses included."""
-    seconds = seconds_between(F.col("start_ts"), F.col("end_ts"))
+    seconds = in_seconds(F.col("end_ts") - F.col("start_ts"))
     return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
 
 

@@ -76,7 +76,8 @@ def with_zone(readings: DataFrame, athletes: DataFrame | None) -> DataFrame:
     """Add the `zone` of each row's heart rate: by the athlete's LTHR, or by the defaults without `athletes`."""
     if athletes is None:
         return readings.withColumn("zone", zone_of(F.col("heart_rate"), F.lit(None)))
-    return with_lthr(readings, athletes).withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
+    personal = with_lthr(readings, athletes, spread_by=["activity_id", "heart_rate"])
+    return personal.withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
 
 
 def zone_counts(samples: Column) -> dict[str, Column]:
