@@ -2,46 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pacelake import views
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
-from pacelake.sources.lake import Lake
 
 
-class Lakehouse(Feeds):
-    """Feeds whose silver rows are read from the tables stored under `lake_dir` instead of being computed.
-
-    Check-ins and snapshots, which have no silver table, come from `source_dir`; by default from the lake itself.
-    """
+class Lakehouse:
+    """The tables stored under `lake_dir`. What has no silver table comes from `source_dir`, by default the lake."""
 
     def __init__(self, spark: SparkSession, lake_dir: str, source_dir: str | None = None):
-        super().__init__(spark, source_dir or lake_dir)
-        self.lake = Lake(spark, lake_dir)
+        self.spark = spark
+        self.feeds = Feeds(spark, source_dir or lake_dir, lake_dir)
         self.refresh()
 
-    @property
-    def samples(self) -> DataFrame:
-        """The samples of the stored run table."""
-        return self.lake.runs.read()
-
-    @property
-    def athletes(self) -> DataFrame:
-        """The stored profiles, and the delivered ones of athletes who have none."""
-        return self.lake.read_profiles(self.raw("athletes"))
-
-    def samples_since(self, first: date) -> DataFrame:
-        """The stored samples from a date on, without reading earlier months."""
-        return self.lake.runs.read(since=first)
-
-    def silver(self, name: str) -> DataFrame:
-        """The rows of a stored silver table."""
-        return self.lake.read_silver(name)
-
     def refresh(self) -> None:
         """Point the eight gold views at what is stored now."""
-        views.publish_views(self.spark, self.lake.silver_tables())
+        views.publish_views(self.spark, self.feeds.lake.silver_tables())
 
     def ask(self, statement: str) -> views.Answer:
         """Answer a caller's SQL over the gold views, read-only and with at most 100 rows."""
@@ -49,4 +27,4 @@ class Lakehouse(Feeds):
 
     def reports(self, as_of: date) -> Reports:
         """The named queries for one day."""
-        return Reports(self, as_of)
+        return Reports(self.feeds, as_of)

@@ -13,51 +13,86 @@ from pacelake.sources.tables import as_struct, empty
 
 
 class Feeds:
-    """The raw tables in a source folder, and the silver rows they yield. All of it is lazy."""
+    """The raw tables in a source folder, and the silver rows that belong to them. All of it is lazy.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
+    Silver rows are read from the lake in `lake_dir`, by default the source folder itself, if they are stored
+    there. Otherwise they are computed from the raw tables, so every report also works before the first sync.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, lake_dir: str | None = None):
         self._source = Folder(spark, source_dir)
         if not self._source.exists():
             raise FileNotFoundError(f"The source folder {source_dir} does not exist")
+        self.spark = spark
+        self.lake = Lake(spark, lake_dir or source_dir)
 
     def raw(self, name: str) -> DataFrame:
         """A raw table, against its declared schema. A feed that was never delivered has no rows.
 
-        It comes from `<name>.parquet`, else from the files under `raw/`, else from the documents landed in bronze.
+        It comes from `<name>.parquet`, or else from the files under `raw/`. Documents landed in bronze are added.
         """
         table, files = self._source / f"{name}.parquet", self._source / "raw"
         if table.exists():
-            return self.spark.read.schema(RAW[name]).parquet(table.path)
-        if name in raw_files.READERS and files.exists():
-            return raw_files.READERS[name](self.spark, files.path).to(as_struct(RAW[name]))
-        if name in DOCUMENT_KINDS:
-            landed = Lake(self.spark, self._source.path).documents.read()
-            return landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name])).drop("doc_month")
-        return empty(self.spark, RAW[name])
+            rows = self.spark.read.schema(RAW[name]).parquet(table.path)
+        elif name in raw_files.READERS and files.exists():
+            rows = raw_files.READERS[name](self.spark, files.path).to(as_struct(RAW[name]))
+        else:
+            rows = empty(self.spark, RAW[name])
+        if name in DOCUMENT_KINDS and self.lake.documents.commits():
+            landed = self.lake.documents.read().drop("doc_month")
+            rows = rows.unionByName(landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name])))
+        return rows
 
     def snapshots(self, kind: str) -> DataFrame:
         """Every fetch of one kind of snapshot, checked and typed."""
         return documents.read(self.raw("snapshot_docs"), kind)
 
-    def samples_since(self, first: date) -> DataFrame:
-        """At least the samples from a date on, for sources that can skip the earlier ones."""
-        return self.samples
+    def silver(self, name: str) -> DataFrame:
+        """The rows of one of the seven silver tables that come from documents."""
+        return self.lake.read_silver(name) if self.lake.has_silver(name) else self.derive(name)
+
+    def derive(self, name: str) -> DataFrame:
+        """What `silver` should hold according to the raw tables, whatever is stored."""
+        builders = {
+            "sleep": lambda: wellness.SLEEP.silver(self.raw("daily_docs")),
+            "health": lambda: wellness.HEALTH.silver(self.raw("daily_docs")),
+            "hydration": lambda: wellness.HYDRATION.silver(self.raw("daily_docs")),
+            "weight": lambda: body.silver_weight(self.snapshots("weight_history")),
+            "hr_zones": lambda: zones.silver_hr_zones(self.raw("zone_reports")),
+            "strength_sessions": lambda: strength.silver_sessions(self.raw("activity_list")),
+            "strength_sets": lambda: strength.silver_sets(self.raw("strength_logs")),
+        }
+        return builders[name]()
+
+    def samples_since(self, first: date | None) -> DataFrame:
+        """At least the samples from a date on; a stored run table skips the earlier months."""
+        if not self.lake.has_silver("runs"):
+            return self.raw("run_samples")
+        stored = self.lake.runs.read(first)
+        if self.lake.runs.has_delivered():
+            return stored
+        return stored.unionByName(self.raw("run_samples"), allowMissingColumns=True)
 
     @property
     def samples(self) -> DataFrame:
-        """The samples of all stored runs."""
-        return self.raw("run_samples")
+        """The samples of all runs."""
+        return self.samples_since(None)
 
     @property
     def run_totals(self) -> DataFrame:
-        """One row per stored run."""
-        return runs.totals(self.samples)
+        """One row per run."""
+        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
+        return self.lake.runs.totals() if is_synced else runs.totals(self.samples)
 
     @property
     def athletes(self) -> DataFrame:
-        """One profile per athlete. Athletes in other tables may have none."""
-        return self.raw("athletes")
+        """One profile per athlete: the stored one, or else the delivered one. Some athletes have none."""
+        delivered = self.raw("athletes")
+        if not self.lake.has_silver("profiles"):
+            return delivered
+        # A damaged line of the stored profiles has no id.
+        stored = self.lake.profiles.read().where("athlete_id IS NOT NULL")
+        return delivered.join(stored, "athlete_id", "left_anti").unionByName(stored)
 
     @property
     def checkins(self) -> DataFrame:
@@ -68,16 +103,3 @@ class Feeds:
     def predictions(self) -> DataFrame:
         """Each athlete's newest race predictions."""
         return planning.race_predictions(self.snapshots("race_predictions"))
-
-    def silver(self, name: str) -> DataFrame:
-        """The rows of one of the seven silver tables that come from documents, computed from the raw tables."""
-        builders = {
-            "sleep": lambda: wellness.SLEEP.silver(self.raw("daily_docs")),
-            "health": lambda: wellness.HEALTH.silver(self.raw("daily_docs")),
-            "hydration": lambda: wellness.HYDRATION.silver(self.raw("daily_docs")),
-            "weight": lambda: body.silver_weight(self.snapshots("weight_history")),
-            "hr_zones": lambda: zones.silver_hr_zones(self.raw("zone_reports")),
-            "strength_sessions": lambda: strength.silver_sessions(self.raw("activity_list")),
-            "strength_sets": lambda: strength.silver_sets(self.raw("strength_logs")),
-        }
-        return builders[name]()

@@ -12,8 +12,8 @@ from pacelake.sources.lake import Lake
 
 def lthr_update(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the profiles with the watch's newest threshold estimates, and report each old and new value."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    updated = profiles.update_thresholds(lake.read_profiles(feeds.athletes), feeds.snapshots("lactate_threshold"))
+    feeds, lake = Feeds(spark, source_dir, output_dir), Lake(spark, output_dir)
+    updated = profiles.update_thresholds(feeds.athletes, feeds.snapshots("lactate_threshold"))
     logged = lake.gold("threshold_updates").replace(updated)
     lake.profiles.replace(logged)
     return logged.select("athlete_id", "old_lthr", "lthr", "changed")
@@ -21,11 +21,11 @@ def lthr_update(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 def profile_edit_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each athlete's last valid form to the stored profiles, and return these as the form shows them."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
+    feeds, lake = Feeds(spark, source_dir, output_dir), Lake(spark, output_dir)
     edits = feeds.raw("profile_edits")
     stored, _ = run_together(
         spark,
-        lambda: lake.profiles.replace(profiles.apply_edits(lake.read_profiles(feeds.athletes), edits)),
+        lambda: lake.profiles.replace(profiles.apply_edits(feeds.athletes, edits)),
         lambda: lake.set_aside("profile_edits", edits.where(~profiles.is_valid_edit()), "edit_id"),
     )
     return stored.join(profiles.last_valid_edits(edits).select("athlete_id", "edit_id"), ATHLETE, "left").select(

@@ -18,7 +18,7 @@ class Reports:
 
     def load_series(self, days: int | None = load.FITNESS_DAYS) -> DataFrame:
         """Daily stress, fatigue, fitness and form over the trailing days, or over the whole history."""
-        samples = self.feeds.samples if days is None else self.feeds.samples_since(self.as_of - timedelta(days))
+        samples = self.feeds.samples_since(None if days is None else self.as_of - timedelta(days))
         return load.daily_series(load.run_stress(samples, self.feeds.athletes, self.as_of, days), self.as_of)
 
     def training_load(self) -> DataFrame:

@@ -62,7 +62,7 @@ def weight_history_merge(spark: SparkSession, source_dir: str, output_dir: str |
 
 def silver_hr_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of the watch's zone shares and lower bounds per run."""
-    return Lake(spark, output_dir).silver("hr_zones").replace(Feeds(spark, source_dir).silver("hr_zones"))
+    return Lake(spark, output_dir).silver("hr_zones").replace(Feeds(spark, source_dir).derive("hr_zones"))
 
 
 def silver_strength_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def silver_strength_sessions(spark: SparkSession, source_dir: str, output_dir: s
     unusable = activities.unusable(feeds.raw("activity_list"), [activities.STRENGTH])
     stored, _ = run_together(
         spark,
-        lambda: lake.silver("strength_sessions").replace(feeds.silver("strength_sessions")),
+        lambda: lake.silver("strength_sessions").replace(feeds.derive("strength_sessions")),
         lambda: lake.set_aside("strength_sessions", unusable, "entry_id"),
     )
     return stored
@@ -79,7 +79,7 @@ def silver_strength_sessions(spark: SparkSession, source_dir: str, output_dir: s
 
 def silver_strength_sets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of active sets, one row per set and distinct exercise."""
-    return Lake(spark, output_dir).silver("strength_sets").replace(Feeds(spark, source_dir).silver("strength_sets"))
+    return Lake(spark, output_dir).silver("strength_sets").replace(Feeds(spark, source_dir).derive("strength_sets"))
 
 
 def silver_run_samples(
@@ -91,7 +91,7 @@ def silver_run_samples(
     """
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
     downloads = raw_files.read_archives(spark, archive_dir) if archive_dir else feeds.raw("run_archives")
-    ingest.store_recordings(lake, downloads, stored_elsewhere=feeds.samples)
+    ingest.store_recordings(lake, downloads, stored_elsewhere=feeds.raw("run_samples"))
     return lake.runs.read().where("archive_id IS NOT NULL").select(*RUN, "record_no", "ts", *SIGNALS)
 
 
@@ -110,8 +110,10 @@ def run_archive_audit(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def _sync_runs(spark: SparkSession, source_dir: str, output_dir: str) -> None:
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    lake.runs.add_missing(feeds.samples)
+    lake.runs.add_delivered(feeds.raw("run_samples"))
+    lake.runs.store_totals()
     ingest.store_recordings(lake, feeds.raw("run_archives"))
+    lake.runs.store_totals()
 
 
 def sync_bronze_to_silver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

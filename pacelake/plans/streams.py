@@ -22,7 +22,7 @@ def _replay(feeds: Feeds, lake: Lake, job: str, table: str, arrival: str) -> Rep
 
 def _replay_samples(feeds: Feeds, lake: Lake, job: str, *signals: str) -> Replay:
     """Only the signals that the job reads are copied."""
-    samples = feeds.samples.select(*RUN, "ts", *signals, "synced_at")
+    samples = feeds.raw("run_samples").select(*RUN, "ts", *signals, "synced_at")
     return Replay(samples, "synced_at", lake.stream_folder(f"{job}/replay/run_samples"))
 
 
@@ -44,7 +44,7 @@ def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str
     """Stream the downloaded recordings into the run table, and summarise each run that was appended."""
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
     downloads = _replay(feeds, lake, "archive_ingest", "run_archives", "fetched_at")
-    stored_before = lake.silver("delivered_runs").replace(feeds.samples.select(RUN).distinct())
+    stored_before = lake.silver("delivered_runs").replace(feeds.raw("run_samples").select(RUN).distinct())
     samples = play(runs.archive_ingest(downloads.stream, lake, stored_before), downloads)
     return (
         samples.where("archive_id IS NOT NULL")

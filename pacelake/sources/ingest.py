@@ -49,6 +49,10 @@ def store_recordings(lake: Lake, downloads: DataFrame, stored_elsewhere: DataFra
     if stored_elsewhere is not None:
         known = known.unionByName(stored_elsewhere.select(RUN))
     with cached(archives.inspect_new(downloads, known)) as inspected:
-        lake.set_aside("run_archives", archives.corrupt(inspected), "archive_id")
         chosen = archives.first_sound(inspected)
-        lake.runs.add(archives.decode(chosen), runs=chosen)
+        run_together(
+            lake.spark,
+            lambda: lake.set_aside("run_archives", archives.corrupt(inspected), "archive_id"),
+            lambda: lake.runs.add_empty(chosen.where("record_count = 0")),
+        )
+        lake.runs.add(archives.decode(chosen))

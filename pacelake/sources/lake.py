@@ -62,10 +62,9 @@ class Lake:
         """Silver: the athlete profiles, as JSON lines that applications can read."""
         return Table(self.root / "silver/profiles", RAW["athletes"], file_format="json")
 
-    def read_profiles(self, delivered: DataFrame) -> DataFrame:
-        """The stored profiles, and the `delivered` ones of other athletes. A damaged stored line is no profile."""
-        stored = self.profiles.read().where("athlete_id IS NOT NULL")
-        return delivered.join(stored, "athlete_id", "left_anti").unionByName(stored)
+    def has_silver(self, name: str) -> bool:
+        """Whether a silver table has ever been written."""
+        return bool(Table(self.root / f"silver/{name}").commits())
 
     def silver(self, name: str) -> Table:
         """Any other silver table."""

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, month_of
+from pacelake.operators import runs
 from pacelake.schemas import RUN, SILVER
 from pacelake.session import cached
 from pacelake.sources.folders import Folder
-from pacelake.sources.tables import Table
+from pacelake.sources.tables import Commit, Table
+
+_FIRST_DELIVERY = "delivered"
 
 
 class RunStore:
-    """Samples, partitioned by their month, and an index that says which runs are there without scanning them."""
+    """Samples, partitioned by their month, and the totals of each run, so that most readers skip the samples.
+
+    A stored run never changes, so its totals are computed once. Until they are stored, they are computed on reading.
+    """
 
     def __init__(self, silver: Folder):
         self._samples = Table(silver / "runs", SILVER["runs"], partition_by=["run_month"])
-        self._index = Table(silver / "run_index", "athlete_id bigint, activity_id string")
+        self._totals = Table(silver / "run_totals")
+        self._without_samples = Table(silver / "empty_runs", "athlete_id bigint, activity_id string")
 
     def read(self, since: date | None = None) -> DataFrame:
         """The stored samples; with `since`, those from that date on, reading only their months."""
@@ -26,28 +33,50 @@ class RunStore:
             return samples
         return samples.where((F.col("run_month") >= since.replace(day=1)) & (date_of("ts") >= since))
 
+    def totals(self) -> DataFrame:
+        """The totals of every stored run."""
+        summed = self._totals.commits()
+        fresh = runs.totals(self._samples.read_commits(self._appended_after(summed)))
+        return fresh.unionByName(self._totals.read_commits(summed)) if summed else fresh
+
     def known_runs(self) -> DataFrame:
-        """The runs that must not be added again. If a job stopped before indexing its samples, that is done now."""
-        indexed = {commit.tag for commit in self._index.history()}
-        for commit in self._samples.commits():
-            if commit.number not in indexed:
-                self._index.append(self._samples.read_commits([commit]).select(RUN).distinct(), commit.number)
-        return self._index.read()
+        """The runs that must not be added again."""
+        without_samples = self._without_samples.read()
+        return without_samples.union(self.totals().select(RUN)) if self._samples.commits() else without_samples
+
+    def add(self, samples: DataFrame, tag: str | None = None) -> None:
+        """Append all samples of some runs that are not known yet."""
+        self._samples.append(samples.withColumn("run_month", month_of("ts")), tag)
 
-    def add_missing(self, samples: DataFrame) -> None:
-        """Append the samples of those runs that are not known yet.
+    def has_delivered(self) -> bool:
+        """Whether the delivered samples have been taken in. Until then, the table holds decoded runs only."""
+        return any(commit.tag == _FIRST_DELIVERY for commit in self._samples.commits())
+
+    def add_delivered(self, samples: DataFrame) -> None:
+        """Append those of the delivered `samples` whose runs are not stored yet.
 
         The new runs are counted first. If there are none or few, the samples need no shuffle to be picked out.
         """
+        tag = None if self.has_delivered() else _FIRST_DELIVERY
         if not self._samples.commits():
-            self.add(samples)
+            self.add(samples, tag)
             return
-        with cached(samples.select(RUN).distinct().join(self.known_runs(), RUN, "left_anti")) as new_runs:
-            if new_runs.count():
-                self.add(samples.join(new_runs, RUN, "left_semi"), new_runs)
-
-    def add(self, samples: DataFrame, runs: DataFrame | None = None) -> None:
-        """Append all samples of runs that are not known yet. `runs` names them, and may name empty ones too."""
-        commit = self._samples.append(samples.withColumn("run_month", month_of("ts")))
-        if runs is not None:
-            self._index.append(runs.select(RUN), commit.number)
+        with cached(samples.select(RUN).distinct().join(self.totals(), RUN, "left_anti")) as new_runs:
+            if new_runs.count() or tag:
+                self.add(samples.join(new_runs, RUN, "left_semi"), tag)
+
+    def add_empty(self, keys: DataFrame) -> None:
+        """Make known some runs whose recording has no samples."""
+        self._without_samples.append(keys)
+        self._without_samples.compact()
+
+    def store_totals(self, above: int = 0) -> None:
+        """Store the totals that are still missing, if more than `above` appends lack them."""
+        pending = self._appended_after(self._totals.commits())
+        if len(pending) > above:
+            self._totals.append(runs.totals(self._samples.read_commits(pending)), tag=pending[-1].number)
+
+    def _appended_after(self, summed: list[Commit]) -> list[Commit]:
+        """Each write of totals is tagged with the last append that it covers."""
+        covered = max((commit.tag for commit in summed), default="")
+        return [commit for commit in self._samples.commits() if commit.number > covered]

@@ -16,7 +16,7 @@ from pacelake.operators.runs import has_pulse, per_run
 from pacelake.schemas import ATHLETE, RUN
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import KeyedTable, Table
+from pacelake.sources.tables import MAX_WRITES, KeyedTable, Table
 from pacelake.streaming.runner import StreamingJob, maintain
 
 
@@ -32,12 +32,12 @@ def _zone_counts() -> list[Column]:
 
 def archive_ingest(downloads: DataFrame, lake: Lake, stored_elsewhere: DataFrame | None = None) -> StreamingJob:
     """Decode recordings as they land, and append each new run to the run table exactly once."""
-    return StreamingJob(
-        downloads,
-        lambda batch, _: ingest.store_recordings(lake, batch, stored_elsewhere),
-        lake.runs.read,
-        lake.stream_folder("archive_ingest") / "checkpoint",
-    )
+
+    def append(batch: DataFrame, _: int) -> None:
+        ingest.store_recordings(lake, batch, stored_elsewhere)
+        lake.runs.store_totals(above=MAX_WRITES)
+
+    return StreamingJob(downloads, append, lake.runs.read, lake.stream_folder("archive_ingest") / "checkpoint")
 
 
 def run_summaries(samples: DataFrame, lake: Lake) -> StreamingJob:

@@ -106,7 +106,8 @@ def test_a_refresh_picks_up_newly_stored_rows(spark, source, tmp_path):
     "name", ["training_load", "recent_runs", "health_trend", "workouts", "strength_sessions", "readiness", "context"]
 )
 def test_named_queries_give_the_same_on_stored_and_on_raw_tables(spark, house, small_dir, name):
-    stored, raw = (getattr(Reports(feeds, TODAY), name)().collect() for feeds in (house, Feeds(spark, small_dir)))
+    both = house.reports(TODAY), Reports(Feeds(spark, small_dir), TODAY)
+    stored, raw = (getattr(reports, name)().collect() for reports in both)
     assert stored and sorted(stored, key=str) == sorted(raw, key=str)
 
 

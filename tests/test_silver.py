@@ -3,12 +3,13 @@
 import itertools
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from pacelake.lakehouse import Lakehouse
 from pacelake.operators.wellness import HEALTH
-from pacelake.plans import profiles, silver, sql
+from pacelake.plans import profiles, runs, silver, sql
 from pacelake.schemas import SILVER
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -27,6 +28,7 @@ from tests.builders import (
     strength_log,
     values,
     weigh_ins,
+    write_tables,
     zone_report,
 )
 from tests.comparison import assert_same_rows, run_sql
@@ -155,6 +157,31 @@ def test_a_later_sync_appends_only_the_runs_that_are_new(spark, source, lake_dir
     assert only(silver.sync_bronze_to_silver(spark, source(run_samples=first + second), lake_dir))["row_count"] == 5
 
 
+def test_reports_on_a_synced_folder_use_its_stored_runs_and_their_totals(spark, source):
+    folder = source(run_samples=run("delivered", at(-1), 2), run_archives=[download("decoded", recording(140, 150))])
+    assert values(runs.run_summary(spark, folder), "activity_id") == ["delivered"]
+    silver.silver_run_samples(spark, folder, folder)
+    assert values(runs.run_summary(spark, folder), "activity_id") == ["decoded", "delivered"]
+    silver.sync_bronze_to_silver(spark, folder, folder)
+    assert values(runs.run_zone_shares(spark, folder), "activity_id", "pct_z2") == [("decoded", 50), ("delivered", 0)]
+    for file in Path(folder, "silver/runs").rglob("*.parquet"):
+        file.write_bytes(b"unreadable on purpose")
+    silver.silver_run_samples(spark, source(run_archives=[download("later", recording(99))]), folder)
+    assert values(runs.run_summary(spark, folder), "activity_id", "avg_heart_rate") == [
+        ("decoded", 145),
+        ("delivered", None),
+        ("later", 99),
+    ]
+
+
+def test_a_sync_into_its_source_folder_rebuilds_from_the_raw_tables(spark, source):
+    folder = source(zone_reports=[zone_report("old", [(1, 1)])])
+    silver.sync_bronze_to_silver(spark, folder, folder)
+    write_tables(Path(folder), zone_reports=[zone_report("new", [(1, 1)])])
+    silver.sync_bronze_to_silver(spark, folder, folder)
+    assert values(spark.table("gold_hr_zones"), "activity_id") == ["new"]
+
+
 def test_a_raw_folder_of_exported_files_is_a_complete_source(spark, tmp_path, lake_dir):
     today, active = day(0), {"setType": "ACTIVE", "repetitionCount": 8.0, "exercises": [{"category": "SQUAT"}]}
     files = {
