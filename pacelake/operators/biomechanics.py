@@ -30,6 +30,7 @@ GROUND_CONTACT_CUTS_MS = (230, 260, 280)
 HEART_RATE_DRIFT_CUTS_BPM = (5, 10, 15)
 GROUND_CONTACT_DRIFT_CUTS_MS = (5, 15)
 
+# Warnings start above this spread of ground contact, and below this drift of cadence.
 INCONSISTENT_CONTACT_STD_MS = 20
 CADENCE_COLLAPSE_SPM = -5
 

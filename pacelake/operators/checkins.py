@@ -10,6 +10,7 @@ from pacelake.functions.rules import first_label, holds
 from pacelake.operators import documents
 from pacelake.operators.ranking import last_per_key
 
+# The soreness scale, and where on it moderate and high soreness start.
 MIN_SORENESS = 1
 MODERATE_SORENESS = 5
 HIGH_SORENESS = 7

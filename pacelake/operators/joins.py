@@ -11,10 +11,14 @@ from pacelake.schemas import ATHLETE
 SALTS = 32
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of `rows`, from the sizes of their files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark expects of `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether `rows` are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -40,9 +40,10 @@ FORM_BANDS = {
 }
 LOWEST_FORM = ("Overtraining Risk", "critical")
 
-# Limits of the acute-to-chronic ratio, fatigue over fitness.
-AMBER_RATIO = 1.3
+# The acute-to-chronic ratio, fatigue over fitness, above which each status applies, and that of any lower ratio.
 RED_RATIO = 1.5
+RATIO_STATUS = {"red — injury risk elevated": RED_RATIO, "amber — monitor closely": 1.3}
+SAFE_RATIO_STATUS = "green — safe range"
 
 ACUTE_DAYS = 7
 CHRONIC_DAYS = 28
@@ -144,11 +145,7 @@ def snapshot(series: DataFrame, as_of: date) -> DataFrame:
     bands = [F.when(F.col("tsb") > floor, F.lit(list(texts))) for floor, texts in FORM_BANDS.items()]
     form = F.coalesce(*bands, F.lit(list(LOWEST_FORM)))
     ratio = F.col("acr_ratio")
-    statuses = {
-        "red — injury risk elevated": ratio > RED_RATIO,
-        "amber — monitor closely": ratio > AMBER_RATIO,
-        "green — safe range": ratio.isNotNull(),
-    }
+    statuses = {text: ratio > limit for text, limit in RATIO_STATUS.items()} | {SAFE_RATIO_STATUS: ratio.isNotNull()}
     return today.select(
         "athlete_id",
         F.col("tss").alias("tss_today"),

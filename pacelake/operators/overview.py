@@ -13,6 +13,7 @@ from pacelake.operators.joins import side_by_side
 from pacelake.operators.shoes import REPLACE_SOON
 from pacelake.schemas import ATHLETE
 
+# The soreness from which each advice to the coach applies.
 SORENESS_ADVICE = {
     "high — cancel high-intensity sessions": HIGH_SORENESS,
     "moderate — monitor load": MODERATE_SORENESS,

@@ -28,6 +28,7 @@ HRV_DROP_MS = -10
 RHR_RISE_BPM = 5
 LOW_BATTERY = 40
 
+# The watch's HRV statuses by dashboard colour, and its sleep qualifiers from best to worst.
 HRV_COLORS = {"green": ["BALANCED"], "orange": ["UNBALANCED"], "red": ["LOW", "POOR"]}
 SLEEP_BANDS = ["EXCELLENT", "GOOD", "FAIR_PLUS", "FAIR", "FAIR_MINUS", "POOR"]
 

@@ -11,6 +11,7 @@ from pacelake.functions.rules import label_from
 from pacelake.operators.documents import elements
 from pacelake.schemas import ATHLETE, RUN
 
+# The life and the start date of a shoe for which the profile gives none.
 DEFAULT_MAX_KM = 600
 DEFAULT_START = date(2000, 1, 1)
 

@@ -10,6 +10,7 @@ from pacelake.functions.rules import all_labels
 from pacelake.functions.zones import ZONES
 from pacelake.operators import shoes
 
+# The goal of an athlete who has named none.
 DEFAULT_GOAL = "Improve Half Marathon time"
 
 

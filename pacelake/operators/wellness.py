@@ -11,6 +11,7 @@ from pacelake.functions.rules import first_label
 from pacelake.operators import documents
 from pacelake.schemas import DOCUMENT_DAY, DOCUMENT_VERSION
 
+# The members of a health document that are fetched separately.
 HEALTH_SECTIONS = ["summary", "body_battery", "hrv", "stress", "training_status"]
 
 

@@ -1,5 +1,6 @@
 """Backfills of the streaming jobs: each replays raw tables in their order of arrival and returns what is stored.
 
+A lake is backfilled once, with the rows that are there at the start; running a job again only finishes that.
 To follow live data instead, give the jobs of `pacelake.streaming` a stream from `read_landed`.
 """
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Reader options for all files under a folder. A stream would otherwise skip those a week older than the newest.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""

@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
-from pacelake.schemas import DOCUMENT, DOCUMENT_DAY, DOCUMENT_VERSION, FETCHED_DOCUMENTS, RAW, SILVER
+from pacelake.schemas import DOCUMENT, DOCUMENT_DAY, DOCUMENT_VERSION, FETCHED_DOCUMENTS, RAW, RUN, SILVER
 from pacelake.session import new_work_folder
 from pacelake.sources.folders import Folder
 from pacelake.sources.run_store import RunStore
 from pacelake.sources.tables import KeyedTable, Schema, Table
 
+# The key of each table that a streaming job keeps current, and the condition under which its row is shown.
+LIVE_TABLES = {
+    "run_summaries": (RUN, "true"),
+    "run_zone_shares": (RUN, "true"),
+    "weekly_zone_samples": (["athlete_id", "week_start"], "true"),
+    "training_load": (["athlete_id", "date"], "true"),
+    "recovery_alerts": (["athlete_id", "date"], "reasons != ''"),
+}
+
 
 class Lake:
     """The bronze, silver, gold and quarantine tables under `root`; without one, under a new work folder."""
@@ -87,6 +96,11 @@ class Lake:
         """A table of results."""
         return Table(self.root / f"gold/{name}", file_format=file_format)
 
+    def live(self, name: str, schema: Schema | None = None, as_of: date | None = None) -> KeyedTable:
+        """One of the `LIVE_TABLES`; for the training load, that of one `as_of`."""
+        keys, shown_when = LIVE_TABLES[name]
+        return KeyedTable(self.root / f"live/{name}/{as_of or ''}", keys, schema, shown_when=shown_when)
+
     def validated(self, name: str) -> Table:
         """Records that were checked against their rules, in the partitions `accepted` and `rejected`."""
         return Table(self.root / f"validated/{name}", partition_by=["outcome"])

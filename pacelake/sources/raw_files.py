@@ -16,6 +16,7 @@ from pacelake.functions.rounding import or_zero
 from pacelake.operators import documents
 from pacelake.schemas import DOCUMENT_KINDS, RAW, RUN
 from pacelake.session import temporary_settings
+from pacelake.sources.folders import EVERY_FILE
 from pacelake.sources.tables import as_struct
 
 UNDATED_KINDS = ("athlete_config", "daily_inputs")
@@ -29,7 +30,7 @@ def whole_files(spark: SparkSession, folder: str, pattern: str, streaming: bool
     # By default Spark lists each athlete's folder in a task of its own, which takes longer than reading it.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, recursiveFileLookup=True)
+        return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, **EVERY_FILE)
 
 
 def athlete_in_path(path: str) -> Column:

@@ -29,7 +29,7 @@ def as_struct(schema: Schema) -> StructType:
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select().limit(0).to(as_struct(schema))
 
 
 class Commit(NamedTuple):

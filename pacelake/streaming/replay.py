@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.operators.joins import estimated_bytes
+from pacelake.session import temporary_settings
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import Table
 from pacelake.streaming.runner import StreamingJob, read_landed
 
 DELIVERIES = 3
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 class Replay:
@@ -23,6 +26,7 @@ class Replay:
         self._waiting = Folder(folder.spark, staged.location(staged.commits()[0]))
         self._landing = folder / "landed"
         self._landing.create()
+        self.size_in_bytes = estimated_bytes(rows)
         self.stream = read_landed(folder.spark, self._landing.path, rows.schema)
 
     def waiting(self) -> list[str]:
@@ -45,9 +49,18 @@ def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
 
 
 def play(job: StreamingJob, *replays: Replay) -> DataFrame:
-    """Land delivery after delivery, letting `job` catch up after each, and return its stored result."""
+    """Land delivery after delivery, letting `job` catch up after each, and return its stored result.
+
+    Streaming state is never coalesced, and each of its partitions writes files in every batch. So a small
+    history gets fewer partitions than the session would give it, though never fewer than there are cores.
+    """
+    spark, setting = job.rows.sparkSession, "spark.sql.shuffle.partitions"
+    needed = sum(replay.size_in_bytes for replay in replays) // INPUT_BYTES_PER_PARTITION
+    partitions = min(int(spark.conf.get(setting)), max(needed, spark.sparkContext.defaultParallelism))
     for _ in range(max(1, *(len(replay.waiting()) for replay in replays))):
         for replay in replays:
             replay.land_next()
-        job.catch_up()
+        with temporary_settings(spark, {setting: str(partitions)}):
+            query = job.start()
+        query.awaitTermination()
     return job.read()

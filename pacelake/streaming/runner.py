@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacelake.sources.folders import Folder
-from pacelake.sources.tables import KeyedTable, Schema
+from pacelake.sources.folders import EVERY_FILE, Folder
+from pacelake.sources.lake import Lake
+from pacelake.sources.tables import Schema
 
 
 def read_landed(spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land under a folder, as a stream with a declared schema, such as one of `RAW`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(str(landing_dir), "parquet", schema, recursiveFileLookup=True, **limit)
+    return spark.readStream.load(str(landing_dir), "parquet", schema, **EVERY_FILE, **limit)
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,12 @@ class StreamingJob:
         self.start().awaitTermination()
 
 
-def maintain(table: KeyedTable, aggregates: DataFrame, checkpoint: Folder) -> StreamingJob:
-    """A job that upserts into `table` the rows of a streaming aggregation that each batch changes."""
+def maintain(lake: Lake, name: str, aggregates: DataFrame) -> StreamingJob:
+    """A job that upserts into a live table the rows of a streaming aggregation that each batch changes."""
+    table = lake.live(name, aggregates.schema)
 
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
         table.compact()
 
-    return StreamingJob(aggregates, upsert, table.read, checkpoint)
+    return StreamingJob(aggregates, upsert, table.read, lake.stream_folder(name) / "checkpoint")

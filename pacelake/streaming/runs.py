@@ -20,11 +20,6 @@ from pacelake.sources.tables import MAX_WRITES, KeyedTable, Table
 from pacelake.streaming.runner import StreamingJob, maintain
 
 
-def _maintain_gold(lake: Lake, name: str, keys: list[str], aggregates: DataFrame) -> StreamingJob:
-    table = KeyedTable(lake.root / f"gold/{name}", keys, aggregates.schema)
-    return maintain(table, aggregates, lake.stream_folder(name) / "checkpoint")
-
-
 def _zone_counts() -> list[Column]:
     is_sample = F.col("ts").isNotNull().cast("int")
     return [count.alias(name) for name, count in zones.zone_counts(is_sample).items()]
@@ -52,20 +47,18 @@ def run_summaries(samples: DataFrame, lake: Lake) -> StreamingJob:
     summaries = per_run(samples, sample_count=F.count("*"), **figures).select(
         *RUN, "sample_count", F.col("start_ts").alias("run_date"), F.col("minutes").alias("duration_minutes"), *figures
     )
-    return _maintain_gold(lake, "run_summaries", RUN, summaries)
+    return maintain(lake, "run_summaries", summaries)
 
 
 def weekly_zones(samples: DataFrame, athletes: DataFrame, lake: Lake) -> StreamingJob:
     """Keep each athlete's count of pulse samples per zone and Monday-based week."""
-    week = ["athlete_id", "week_start"]
     counts = (
         zones.with_zone(samples.where(has_pulse()), athletes)
-        .withColumn("week_start", week_of("ts"))
-        .groupBy(week)
+        .groupBy("athlete_id", week_of("ts").alias("week_start"))
         .agg(*_zone_counts())
         .withColumn("easy_pct", 100 * (F.col("z1_samples") + F.col("z2_samples")) / F.col("sample_count"))
     )
-    return _maintain_gold(lake, "weekly_zone_samples", week, counts)
+    return maintain(lake, "weekly_zone_samples", counts)
 
 
 def late_zones(samples: DataFrame, zone_reports: DataFrame, athletes: DataFrame, lake: Lake) -> StreamingJob:
@@ -86,7 +79,7 @@ def late_zones(samples: DataFrame, zone_reports: DataFrame, athletes: DataFrame,
         .withColumns(zones.shares_of_counts())
         .select(*RUN, *SHARE_COLUMNS, "device")
     )
-    return _maintain_gold(lake, "run_zone_shares", RUN, zones.choose_shares(shares))
+    return maintain(lake, "run_zone_shares", zones.choose_shares(shares))
 
 
 def training_load(samples: DataFrame, athletes: DataFrame, lake: Lake, as_of: date) -> StreamingJob:
@@ -98,11 +91,8 @@ def training_load(samples: DataFrame, athletes: DataFrame, lake: Lake, as_of: da
     folder = lake.stream_folder(f"training_load/{as_of}")
     histograms = Table(folder / "power_histograms")
     scores = KeyedTable(folder / "run_scores", RUN)
-    series = KeyedTable(
-        lake.root / f"gold/live_training_load/{as_of}",
-        ["athlete_id", "date"],
-        "athlete_id bigint, date date, tss double, atl double, ctl double, tsb double",
-    )
+    columns = "athlete_id bigint, date date, tss double, atl double, ctl double, tsb double"
+    series = lake.live("training_load", columns, as_of)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         commit = histograms.append(load.power_histogram(batch), tag=f"batch{batch_id}")

@@ -51,11 +51,9 @@ def recovery_alerts(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
     """
     folder = lake.stream_folder("recovery_alerts")
     health = KeyedTable(folder / "health", DOCUMENT_DAY, version=DOCUMENT_VERSION)
-    alerts = KeyedTable(
-        lake.root / "gold/recovery_alerts",
-        ["athlete_id", "date"],
+    alerts = lake.live(
+        "recovery_alerts",
         "athlete_id bigint, date date, hrv_delta_ms double, rhr_delta_bpm double, body_battery bigint, reasons string",
-        shown_when="reasons != ''",
     )
     reach = recovery.LOOKBACK_DAYS
 

@@ -1,6 +1,7 @@
 """The streaming jobs, restarted for every delivery. The broken payloads and archives here are made up."""
 
 import itertools
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -43,8 +44,10 @@ class Landing:
         self._folder.mkdir()
         self.stream = runner.read_landed(spark, self._folder, RAW[table])
 
-    def add(self, rows: list[dict]) -> None:
-        pq.write_table(arrow_table(RAW[self._table], rows), self._folder / f"{next(self._numbers)}.parquet")
+    def add(self, rows: list[dict]) -> Path:
+        file = self._folder / f"{next(self._numbers)}.parquet"
+        pq.write_table(arrow_table(RAW[self._table], rows), file)
+        return file
 
 
 @pytest.fixture
@@ -96,6 +99,7 @@ def test_alerts_are_raised_and_withdrawn(landing, lake):
     assert values(after_crash_and_restart(job), "date", "reasons") == [(day(0), "hrv,rhr")]
     docs.add([health(-1, hrv=30, rhr=50)])
     assert values(after_crash_and_restart(job), "date", "reasons") == [(day(-1), "hrv,rhr")]
+    assert values(lake.live("recovery_alerts").read(), "date") == [day(-1)]
 
 
 def test_recordings_are_appended_once(landing, lake):
@@ -114,7 +118,8 @@ def test_a_summary_takes_in_the_start_of_a_run_after_its_end(landing, lake):
     columns = "sample_count", "duration_minutes", "avg_heart_rate"
     samples.add(pieces[1:])
     assert values(after_crash_and_restart(job), *columns) == [(2, 1, 130)]
-    samples.add(pieces[:1])
+    written_long_ago = (1_000_000_000, 1_000_000_000)
+    os.utime(samples.add(pieces[:1]), written_long_ago)
     assert values(after_crash_and_restart(job), *columns) == [(3, 2, 120)]
 
 
@@ -131,7 +136,7 @@ def test_a_polling_job_keeps_weekly_counts_and_compacts_them(landing, lake, athl
             assert weeks == [(day(-11), count, 100), (day(-4), count, 0)]
     finally:
         query.stop()
-    assert len(lake.gold("weekly_zone_samples").commits()) == 2
+    assert len(lake.live("weekly_zone_samples").commits()) == 2
 
 
 def test_watch_zones_upgrade_computed_ones_whenever_they_arrive(landing, lake, athletes):
@@ -163,5 +168,5 @@ def test_a_replay_comes_in_batches_and_is_not_repeated(spark, source, lake_dir):
     folder = source(run_samples=[sample for offset in range(9) for sample in run("a", at(offset), 1)])
     for _ in range(2):
         assert values(streams.stream_run_summaries(spark, folder, lake_dir), "sample_count") == [9]
-    table = Lake(spark, lake_dir).gold("run_summaries")
+    table = Lake(spark, lake_dir).live("run_summaries")
     assert [values(table.read_commits([commit]), "sample_count") for commit in table.commits()] == [[3], [6], [9]]
