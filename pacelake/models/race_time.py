@@ -25,31 +25,41 @@ TYPICAL_SPEED_M_S = 3.0
 TYPICAL_HR_BPM = 150
 TYPICAL_LTHR_BPM = 168
 
-# Each feature with its weight before any label is seen: the race is run at the usual training speed.
+# Slower than this is walking, which says nothing about a race. An athlete who only walks counts as typical.
+RUNNING_SPEED_M_S = 1.8
+
+# Each feature with its weight before any label is seen: race speed is proportional to training speed, to the
+# threshold, and to the inverse of the heart rate that the training took.
 PRIOR_WEIGHTS = {
     "constant": math.log(RACE_METRES["half_marathon"] / TYPICAL_SPEED_M_S),
     "log_speed": -1.0,
-    "log_hr": 0.0,
-    "log_lthr": 0.0,
+    "log_hr": 1.0,
+    "log_lthr": -1.0,
 }
 FEATURES = list(PRIOR_WEIGHTS)
 
 # A label outside 45 minutes to 6 hours is a glitch and is not learned from.
 PLAUSIBLE_SECONDS = (2700, 21600)
 
-_RIDGE = 0.01
+_RIDGE = 0.1
 
 
 def features(samples: DataFrame, athletes: DataFrame) -> DataFrame:
     """One row per athlete who has a moving sample with a pulse."""
-    usual = samples.where(is_moving_with_pulse()).groupBy(ATHLETE).agg(
-        F.avg("enhanced_speed").alias("speed"), F.avg("heart_rate").alias("hr")
+    is_running = F.col("enhanced_speed") > RUNNING_SPEED_M_S
+    usual = (
+        samples.where(is_moving_with_pulse())
+        .groupBy(ATHLETE)
+        .agg(
+            F.avg(F.when(is_running, F.col("enhanced_speed"))).alias("speed"),
+            F.avg(F.when(is_running, F.col("heart_rate"))).alias("hr"),
+        )
     )
     typical = {"speed": TYPICAL_SPEED_M_S, "hr": TYPICAL_HR_BPM, "lthr": TYPICAL_LTHR_BPM}
     return usual.join(thresholds(athletes), ATHLETE, "left").select(
         "athlete_id",
         F.lit(1.0).alias("constant"),
-        *(clipped(F.ln(F.col(name) / centre), 1.5).alias(f"log_{name}") for name, centre in typical.items()),
+        *(clipped(F.ln(F.col(name) / centre), 0.6).alias(f"log_{name}") for name, centre in typical.items()),
     )
 
 

@@ -62,7 +62,7 @@ def latest(fetches: DataFrame) -> DataFrame:
     return last_readable(fetches, ATHLETE, ["doc_date", *DOCUMENT_VERSION])
 
 
-def elements(documents: DataFrame, member: str, number: str, element: str) -> DataFrame:
-    """One row per `element` of a list column, with its position from 1 in the column `number`."""
-    exploded = documents.select("*", F.posexplode(member).alias(number, element))
+def elements(rows: DataFrame, items: Column | str, number: str, element: str) -> DataFrame:
+    """One row per `element` of a list, with its position from 1 in the column `number`."""
+    exploded = rows.select("*", F.posexplode(items).alias(number, element))
     return exploded.withColumn(number, F.col(number).cast("long") + 1)

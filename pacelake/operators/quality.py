@@ -19,7 +19,7 @@ def _audit_hours(samples: DataFrame) -> DataFrame:
         F.count_if(F.col("heart_rate").isNull()).alias("missing_hr_rows"),
         F.collect_set(reading).alias("readings"),
     )
-    instants = F.col("instants")
+    instants, long_gap = F.col("instants"), F.make_dt_interval(secs=F.lit(LONG_GAP_SECONDS))
     steps = F.transform(F.slice(instants, 2, F.size(instants)), lambda instant, index: instant - instants[index])
     return (
         hours.withColumn("instants", F.sort_array(F.array_distinct("readings.ts")))
@@ -33,9 +33,7 @@ def _audit_hours(samples: DataFrame) -> DataFrame:
             (F.col("sample_count") - F.size("readings")).alias("repeated_rows"),
             (F.size("readings") - F.size(instants)).alias("clashing_rows"),
             in_seconds(F.array_max("gaps")).alias("longest_gap_sec"),
-            F.size(
-                F.filter("gaps", lambda gap: gap > F.make_dt_interval(secs=F.lit(LONG_GAP_SECONDS)))
-            ).alias("long_gaps"),
+            F.size(F.filter("gaps", lambda gap: gap > long_gap)).alias("long_gaps"),
             "missing_hr_rows",
         )
     )

@@ -68,7 +68,7 @@ def format_list(shoes: Column | str) -> Column:
 def form_lines(profile_edits: DataFrame) -> DataFrame:
     """One row per shoe line of each saved form. Line numbers count blank lines too."""
     forms = profile_edits.select("edit_id", "athlete_id", "shoes_text").distinct()
-    lines = elements(forms.withColumn("lines", parse_list("shoes_text")), "lines", "line_no", "shoe")
+    lines = elements(forms, parse_list("shoes_text"), "line_no", "shoe")
     return lines.where("shoe IS NOT NULL").select(
         "edit_id", "line_no", "athlete_id", "shoe.*", is_complete(F.col("shoe")).alias("valid")
     )

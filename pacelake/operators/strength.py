@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import in_trailing_days, parse_timestamp
@@ -48,8 +48,7 @@ def silver_sets(strength_logs: DataFrame) -> DataFrame:
     """From each session's first log, one row per active set and distinct exercise, with the set's full figures."""
     logs = first_per_key(strength_logs, RUN, ["fetched_at", "log_id"])
     active = elements(logs, "exercise_sets", "set_no", "set").where("set.set_type = 'ACTIVE'")
-    named = active.withColumn("exercises", F.array_distinct(F.array_compact("set.exercises")))
-    return elements(named, "exercises", "exercise_no", "exercise").select(
+    return elements(active, F.array_distinct(F.array_compact("set.exercises")), "exercise_no", "exercise").select(
         *RUN,
         "set_no",
         "exercise_no",
@@ -117,17 +116,17 @@ def session_exercises(recent: DataFrame) -> DataFrame:
     )
 
 
-def _lifted_kg() -> Column:
-    return or_zero(F.sum(F.col("reps") * F.col("weight_kg")))
-
-
 def progression(sets: DataFrame) -> DataFrame:
     """Per session and exercise: volume, top weight, and whether that beats all the athlete's earlier ones."""
     performed = (
         sets.where("exercise_category IS NOT NULL")
         .fillna({"exercise_name": ""})
         .groupBy(*RUN, *EXERCISE, "date")
-        .agg(F.count("*").alias("sets"), _lifted_kg().alias("volume_kg"), F.max("weight_kg").alias("max_weight_kg"))
+        .agg(
+            F.count("*").alias("sets"),
+            or_zero(F.sum(F.col("reps") * F.col("weight_kg"))).alias("volume_kg"),
+            F.max("weight_kg").alias("max_weight_kg"),
+        )
     )
     history = number_rows(
         performed,

@@ -87,9 +87,12 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _of_activities(spark: SparkSession, folder: str, kind: str, table: str, *columns: Column | str) -> DataFrame:
-    """The readable documents of one kind as a raw table: its three ids, and then `columns` in its order."""
-    readable = _typed(spark, folder, kind).where("doc IS NOT NULL")
-    return readable.select(F.struct("doc_id", *RUN, *columns).cast(as_struct(RAW[table])).alias("row")).select("row.*")
+    """The documents of one kind as a raw table: its three ids, and then `columns` in its order.
+
+    An unreadable file gives a row whose members are all null, like a report or a log that is still empty.
+    """
+    row = F.struct("doc_id", *RUN, *columns).cast(as_struct(RAW[table]))
+    return _typed(spark, folder, kind).select(row.alias("row")).select("row.*")
 
 
 def _zone_entry(zone: Column) -> Column:
@@ -104,7 +107,8 @@ def _zone_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _strength_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    columns = "fetched_at", "kind", "doc_date", "doc.*"
+    """An unreadable session gets no start date, so that it ends in quarantine."""
+    columns = "fetched_at", "kind", F.when(F.col("fault").isNull(), F.col("doc_date")), "doc.*"
     return _of_activities(spark, folder, "strength_training", "activity_list", *columns)
 
 

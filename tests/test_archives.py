@@ -1,6 +1,7 @@
 """Decoding zipped FIT recordings and storing each run once. The corrupt archives here are made up."""
 
 import math
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -74,6 +75,26 @@ def test_any_flipped_bit_fails_the_checksum():
             Recording(zipped(bytes(damaged)))
 
 
+def test_random_damage_is_either_harmless_or_reported_as_corruption():
+    chance = random.Random(4)
+    body = messages([{"ts": at(0), "distance": 5, "temperature": -3}] * 3, ">", extras=True) + BODY
+
+    def damaged(data: bytes) -> bytes:
+        return bytes(chance.randrange(256) if chance.random() < 0.02 else byte for byte in data)
+
+    outcomes = Counter()
+    for _ in range(3000):
+        for content in (damaged(zipped(fit_file(body))), zipped(fit_file(damaged(body)))):
+            try:
+                sound = Recording(content)
+            except CorruptArchive:
+                outcomes["corrupt"] += 1
+            else:
+                outcomes["sound"] += 1
+                assert len(sound.records()["ts"]) == sound.record_count
+    assert min(outcomes["corrupt"], outcomes["sound"]) > 1000
+
+
 @pytest.fixture
 def downloads():
     return {

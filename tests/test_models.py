@@ -15,7 +15,7 @@ from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
 from pacelake.session import temporary_settings
 from pacelake.sources.lake import Lake
-from tests.builders import at, checkin, day, frame, only, run, values
+from tests.builders import at, checkin, day, document, frame, only, run, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -116,6 +116,25 @@ def test_race_times_beat_the_mean_label(spark, data_dir, scale):
     assert (runners.estimated_seconds - labels).abs().mean() <= 0.6 * (labels.mean() - labels).abs().mean()
 
 
+def test_an_athlete_who_only_walked_spoils_nothing(spark, source):
+    speeds = {who: 2.4 + who / 40 for who in range(40)}
+    labels = {who: round(20_000 / speed) for who, speed in speeds.items()}
+    speeds[20] = 0.7
+    folder = source(
+        run_samples=[
+            sample
+            for who, speed in speeds.items()
+            for sample in run("a", at(0), 2, athlete_id=who, enhanced_speed=speed, heart_rate=150)
+        ],
+        snapshot_docs=[
+            document("race_predictions", 0, {"timeHalfMarathon": label}, athlete_id=who)
+            for who, label in labels.items()
+        ],
+    )
+    estimates = dict(values(models.race_time_model(spark, folder), "athlete_id", "estimated_seconds"))
+    assert estimates == pytest.approx(labels, rel=0.05)
+
+
 def test_an_athletes_own_label_has_no_say_in_their_estimate(spark, sample_dir, altered):
     before = models.race_time_model(spark, sample_dir)
     who = values(before.where("label_seconds IS NOT NULL"), "athlete_id")[0]

@@ -203,6 +203,7 @@ def test_a_raw_folder_of_exported_files_is_a_complete_source(spark, tmp_path, la
     counts = silver.sync_bronze_to_silver(spark, str(tmp_path), lake_dir)
     assert dict(values(counts, "table_name", "row_count")) == dict.fromkeys(SILVER, 1) | {"runs": 61}
     assert set(values(counts, "last_date")) == {today}
+    assert values(Lake(spark, lake_dir).quarantine("strength_sessions").read(), "activity_id") == ["89"]
     reports = Lakehouse(spark, lake_dir, str(tmp_path)).reports(today)
     assert only(reports.training_load())["tss_today"] == 100
     session = only(reports.strength_sessions())
