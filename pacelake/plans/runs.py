@@ -79,4 +79,4 @@ def sample_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_coverage(spark: SparkSession, run_files_dir: str) -> DataFrame:
     """Which signals each athlete has recorded, from a folder of run files with differing columns."""
-    return quality.sensor_coverage(read_run_files(spark, run_files_dir))
+    return quality.sensor_coverage(read_run_files(spark, run_files_dir, with_source=False))

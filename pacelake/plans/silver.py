@@ -111,7 +111,6 @@ def run_archive_audit(spark: SparkSession, source_dir: str, output_dir: str | No
 def _sync_runs(spark: SparkSession, source_dir: str, output_dir: str) -> None:
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
     lake.runs.add_delivered(feeds.raw("run_samples"))
-    lake.runs.store_totals()
     ingest.store_recordings(lake, feeds.raw("run_archives"))
     lake.runs.store_totals()
 

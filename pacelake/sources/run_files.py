@@ -6,6 +6,7 @@ file with Arrow and cast it on its own. Spark packs the files, which are small,
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,39 +23,42 @@ ship_with_tasks(__name__)
 _DECLARED = pa.schema(
     {"athlete_id": pa.int64(), "activity_id": pa.string(), "ts": pa.timestamp("us")}
     | dict.fromkeys(SIGNALS, pa.float64())
-    | {"source_file": pa.string()}
 )
 
 # Columns that other tools name differently.
 _ALIASES = {"timestamp": "ts"}
 
 
-def _conform(rows: pa.RecordBatch, source_file: str) -> pa.RecordBatch:
+def _conform(rows: pa.RecordBatch, from_path: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
     found = {_ALIASES.get(name, name): rows[name] for name in rows.column_names}
-    found["source_file"] = pa.repeat(source_file, len(rows))
-    absent = pa.nulls(len(rows))
-    columns = [found.get(field.name, absent).cast(field.type, safe=False) for field in _DECLARED]
-    return pa.record_batch(columns, _DECLARED)
+    columns = [
+        found[field.name].cast(field.type, safe=False)
+        if field.name in found
+        else pa.repeat(pa.scalar(from_path.get(field.name), field.type), len(rows))
+        for field in schema
+    ]
+    return pa.record_batch(columns, schema)
 
 
-def _read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(schema: pa.Schema, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listing in listings:
-        for path, content in zip(listing["path"].to_pylist(), listing["content"]):
+        for from_path, content in zip(listing.drop_columns("content").to_pylist(), listing["content"]):
             file = pq.ParquetFile(content.as_buffer())
             for rows in file.iter_batches(columns=[*_ALIASES, *_DECLARED.names], use_threads=False):
-                yield _conform(rows, path)
+                yield _conform(rows, from_path, schema)
 
 
-def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples of all Parquet files under `folder`, with their `source_file`.
+def read_run_files(spark: SparkSession, folder: str, with_source: bool = True) -> DataFrame:
+    """The samples of all Parquet files under `folder`, each with its `source_file` unless that is not wanted.
 
     Columns are matched by name, and absent ones are null. Undeclared ones, such as `unknown_*`, are dropped.
     A file without id columns takes them from its path, `athlete_id=<id>/<any name>_<activity id>.parquet`.
     """
-    files = whole_files(spark, folder, "*.parquet").select("path", "content")
-    return files.mapInArrow(_read, from_arrow_schema(_DECLARED, prefer_timestamp_ntz=True)).withColumns(
-        {
-            "athlete_id": F.coalesce("athlete_id", athlete_in_path("source_file")),
-            "activity_id": F.coalesce("activity_id", key_in_name("source_file")),
-        }
+    files = whole_files(spark, folder, "*.parquet").select(
+        athlete_in_path("path").alias("athlete_id"),
+        key_in_name("path").alias("activity_id"),
+        F.col("path").alias("source_file"),
+        "content",
     )
+    schema = _DECLARED.append(pa.field("source_file", pa.string())) if with_source else _DECLARED
+    return files.mapInArrow(partial(_read, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True))
