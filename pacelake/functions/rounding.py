@@ -2,7 +2,7 @@
 
 A sum of doubles depends, in its last bits, on the order in which partitions are added. Left alone, that
 noise would decide ties, and a rerun could change a figure. So a value within seven further decimals of a tie
-is one. Spark's `round` and `bround` are not used: they print every value to a decimal, which is slow.
+is one. This is plain arithmetic, which is also much faster than Spark's detour through decimal text.
 """
 
 from pyspark.sql import Column

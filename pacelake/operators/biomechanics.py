@@ -13,14 +13,21 @@ from pacelake.functions.rules import band_number, first_label, holds
 from pacelake.functions.zones import SHARE_COLUMNS
 from pacelake.operators import zones
 from pacelake.operators.ranking import number_rows
-from pacelake.operators.runs import is_striding, newest, newest_first, per_run, per_run_with_shares, steps_per_minute
+from pacelake.operators.runs import (
+    is_striding,
+    newest,
+    newest_first,
+    per_run,
+    per_run_with_shares,
+    steps_per_minute,
+    without_older_samples,
+)
 from pacelake.schemas import ATHLETE, RUN
 
 HOUR = 3600
 
 # Signals order the samples that share an instant. Those equal in all of these are alike to the thirds.
 SAMPLE_ORDER = ["ts", "distance", "heart_rate", "cadence", "enhanced_speed", "power", "stance_time"]
-THIRD_PACES = {"pace_first_third": "speed_first_third_m_s", "pace_last_third": "speed_last_third_m_s"}
 
 # Coaching bands: the cuts between them, in ascending order.
 CADENCE_CUTS_SPM = (160, 166, 170, 180)
@@ -87,6 +94,10 @@ def _numbered(samples: DataFrame) -> DataFrame:
     return number_rows(striding, RUN, period_number("ts", HOUR), SAMPLE_ORDER, "position", total="run_length")
 
 
+def _third_paces() -> list[Column]:
+    return [pace_text(F.col(f"speed_{end}_third_m_s")).alias(f"pace_{end}_third") for end in ("first", "last")]
+
+
 def _drift(first: Column | str, last: Column | str) -> Column:
     return F.round(F.try_subtract(last, first), 1)
 
@@ -109,8 +120,7 @@ def run_mechanics(samples: DataFrame) -> DataFrame:
 def fatigue_thirds(samples: DataFrame) -> DataFrame:
     """Speed, pace, heart rate, cadence and ground contact in the first and the last third of every run."""
     measures = {"moving_samples": F.count("*")} | _thirds()
-    paces = (pace_text(F.col(speed)).alias(pace) for pace, speed in THIRD_PACES.items())
-    return per_run(_numbered(samples), **measures).select(*RUN, *measures, *paces)
+    return per_run(_numbered(samples), **measures).select(*RUN, *measures, *_third_paces())
 
 
 def run_form(samples: DataFrame) -> DataFrame:
@@ -119,8 +129,13 @@ def run_form(samples: DataFrame) -> DataFrame:
 
 
 def _newest_form(samples: DataFrame, athletes: DataFrame, limit: int) -> DataFrame:
-    mechanics = per_run_with_shares(samples.where(is_striding()), athletes, **_mechanics())
-    return newest(mechanics.join(fatigue_thirds(samples), RUN), limit)
+    """The form of each athlete's newest runs. These are found first, so that the older ones are never sorted."""
+    # The join below implies this filter. Stating it makes both uses of `wanted` alike, so Spark computes it once.
+    keyed = samples.where("athlete_id IS NOT NULL AND activity_id IS NOT NULL")
+    wanted = newest(per_run(keyed.where(is_striding())), limit)
+    numbered = _numbered(without_older_samples(samples, wanted))
+    form = per_run_with_shares(numbered, athletes, **_mechanics(), **_thirds())
+    return form.join(wanted.select(*RUN, "recency"), RUN)
 
 
 def _headline() -> list[Column | str]:
@@ -149,7 +164,7 @@ def snapshot(samples: DataFrame, hr_zones: DataFrame, athletes: DataFrame, limit
         "source",
         _drift(*map(F.nullifzero, ["cadence_first_third_spm", "cadence_last_third_spm"])).alias("cadence_drift_spm"),
         _drift(*map(F.nullifzero, ["hr_first_third", "hr_last_third"])).alias("hr_drift_bpm"),
-        *THIRD_PACES,
+        *_third_paces(),
     )
 
 
@@ -157,7 +172,7 @@ def form_report(samples: DataFrame, athletes: DataFrame, limit: int = 3) -> Data
     """The specialist's full view of each athlete's newest runs: spreads, both thirds and computed zones."""
     _, *mechanics = _mechanics()
     return _newest_form(samples, athletes, limit).select(
-        *_headline(), *mechanics, *SHARE_COLUMNS, *_thirds(), *THIRD_PACES
+        *_headline(), *mechanics, *SHARE_COLUMNS, *_thirds(), *_third_paces()
     )
 
 

@@ -14,6 +14,9 @@ from pacelake.schemas import ATHLETE, RUN
 # At or below this speed, in metres per second, the athlete is standing.
 MOVING_SPEED = 0.5
 
+# The most cutoffs, of 12 bytes each, that are ever broadcast. A power of two.
+CUTOFF_BUCKETS = 2**21
+
 EFFORT_COLUMNS = ["avg_power_w", "max_power_w", "avg_heart_rate", "max_heart_rate"]
 DYNAMICS_COLUMNS = [
     "avg_cadence_spm",
@@ -58,9 +61,7 @@ def per_run(samples: DataFrame, **measures: Column) -> DataFrame:
 
 
 def per_run_with_shares(samples: DataFrame, athletes: DataFrame | None, **measures: Column) -> DataFrame:
-    """`per_run` plus the computed zone shares, by the default zones without `athletes`; in one pass if possible."""
-    if zones.needs_shuffle(athletes):
-        return per_run(samples, **measures).join(zones.computed_shares(samples, athletes), RUN)
+    """`per_run` plus the computed zone shares, by the default zones without `athletes`."""
     counted = per_run(zones.with_zone(samples, athletes), **measures, **zones.zone_counts(F.lit(1)))
     return counted.withColumns(zones.shares_of_counts())
 
@@ -97,7 +98,9 @@ def totals(samples: DataFrame) -> DataFrame:
 
 
 def zoned_totals(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
-    """`totals` with each run's computed zone shares."""
+    """`totals` with each run's computed zone shares. A second scan is cheaper than a shuffle of all samples."""
+    if zones.needs_shuffle(athletes):
+        return totals(samples).join(zones.computed_shares(samples, athletes), RUN)
     return per_run_with_shares(samples, athletes, **_totals())
 
 
@@ -111,6 +114,17 @@ def newest(runs: DataFrame, limit: int) -> DataFrame:
     return top_per_key(runs, ATHLETE, newest_first(), limit, "recency")
 
 
+def without_older_samples(samples: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All samples of the `wanted` rows of `per_run`, and few that are older, picked out without a shuffle.
+
+    The wanted runs are too many to broadcast, but their earliest start per bucket of athletes is not.
+    """
+    bucket = F.hash("athlete_id").bitwiseAND(CUTOFF_BUCKETS - 1).alias("cutoff_bucket")
+    cutoffs = wanted.groupBy(bucket).agg(F.min("start_ts").alias("cutoff"))
+    late_enough = samples.select("*", bucket).join(F.broadcast(cutoffs), "cutoff_bucket").where("ts >= cutoff")
+    return late_enough.select(samples.columns)
+
+
 def running_days(run_totals: DataFrame) -> DataFrame:
     """Per athlete and `date`, the number of `runs` that started on it and their total `minutes`."""
     days = run_totals.groupBy("athlete_id", date_of("start_ts").alias("date"))

@@ -30,33 +30,28 @@ def filled_reports(zone_reports: DataFrame) -> DataFrame:
     return zone_reports.where(F.array_max("zones.zone_number").isNotNull())
 
 
+def _entry(zone: Column | int) -> Column:
+    """The entry of a report's reversed zone list that counts for a zone number; null if there is none."""
+    return F.get("last_first", (F.array_position("last_first.zone_number", zone) - 1).cast("int"))
+
+
+def _seconds_in(zone: Column | int) -> Column:
+    return or_zero(_entry(zone)["secs_in_zone"])
+
+
 def report_shares(reports: DataFrame) -> DataFrame:
     """Turn each filled report's zone list into shares and lower bounds. Shares are null if no time is listed.
 
     Of two entries for a zone the last counts. Zones outside 1 to 5 have no column but are part of the total.
     """
-    entries, numbers = F.col("zones"), F.col("zones.zone_number")
-    counted = F.filter(entries, lambda entry, index: F.array_position(numbers, entry["zone_number"]) == index + 1)
-    by_zone = F.map_from_entries(F.transform(counted, lambda entry: F.struct(entry["zone_number"], entry)))
-    total = F.aggregate(
-        F.map_values("by_zone"), F.lit(0.0), lambda seconds, entry: seconds + or_zero(entry["secs_in_zone"])
-    )
-    keyed = (
-        reports.withColumn("zones", F.reverse("zones"))
-        .withColumn("by_zone", by_zone)
-        .withColumn("total_seconds_in_zones", total)
-    )
-    listed = {zone: F.try_element_at("by_zone", F.lit(zone)) for zone in ZONES}
-    shares = {
-        zone: half_even(F.try_divide(100 * or_zero(entry["secs_in_zone"]), "total_seconds_in_zones"), 1)
-        for zone, entry in listed.items()
-    }
-    return keyed.select(
+    total = F.aggregate(F.array_distinct("zones.zone_number"), F.lit(0.0), lambda time, zone: time + _seconds_in(zone))
+    totalled = reports.withColumn("last_first", F.reverse("zones")).withColumn("total", total)
+    return totalled.select(
         *RUN,
         F.col("activity_date").alias("date"),
-        *(share.alias(f"pct_z{zone}") for zone, share in shares.items()),
-        *(entry["zone_low_boundary"].alias(f"z{zone}_low_bpm") for zone, entry in listed.items()),
-        "total_seconds_in_zones",
+        *(half_even(F.try_divide(100 * _seconds_in(zone), "total"), 1).alias(f"pct_z{zone}") for zone in ZONES),
+        *(_entry(zone)["zone_low_boundary"].alias(f"z{zone}_low_bpm") for zone in ZONES),
+        F.col("total").alias("total_seconds_in_zones"),
         *REPORT_ORDER,
     )
 

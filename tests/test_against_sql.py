@@ -1,5 +1,7 @@
 """Every job that SQL can state, against that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pacelake.cli import jobs
@@ -18,25 +20,50 @@ LARGE_CLUSTER = NO_BROADCAST | {
 }
 
 
+def run_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Run, a few at a time, the job of each selected test that uses the calling fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), jobs()[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
 @pytest.fixture(scope="module")
 def scrambled_dir(sample_dir, tmp_path_factory):
     return scramble(sample_dir, tmp_path_factory.mktemp("scrambled"))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def scrambled_results(request, spark, scrambled_dir):
+    with temporary_settings(spark, LARGE_CLUSTER):
+        return run_selected_jobs(request, spark, scrambled_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, str(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
+def test_on_sample_tables(sample_dir, sample_results, name):
     expected = run_sql(sample_dir, sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(jobs()[name](spark, sample_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_scrambled_tables_without_broadcasts(spark, scrambled_dir, name):
-    with temporary_settings(spark, LARGE_CLUSTER):
-        assert_same_rows(jobs()[name](spark, scrambled_dir), run_sql(scrambled_dir, sql.statement(name)))
+def test_on_scrambled_tables_without_broadcasts(scrambled_dir, scrambled_results, name):
+    assert_same_rows(scrambled_results[name].result(), run_sql(scrambled_dir, sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", sorted(jobs()))
-def test_without_any_input_there_are_no_rows(spark, source, name):
-    result = jobs()[name](spark, source())
-    assert result.columns and result.isEmpty()
+def test_without_any_input_there_are_no_rows(empty_results, name):
+    result = empty_results[name].result()
+    assert result.num_columns > 0 and result.num_rows == 0

@@ -24,10 +24,12 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_broadcast_no_single_partition_and_no_python(spark, sample_dir, name):
+def test_reports_need_no_growing_broadcast_no_single_partition_and_no_python(spark, sample_dir, name):
     with temporary_settings(spark, NO_BROADCAST):
         plan = plan_of(jobs()[name](spark, sample_dir))
-    assert not re.findall(r"Broadcast|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
+    bounded = ["cutoff_bucket"] * 2 if name in ("biomechanics_snapshot", "run_form_report") else []
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == bounded and plan.count("BroadcastExchange") == len(bounded)
+    assert not re.findall(r"NestedLoop|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
     assert ("InArrow" in plan) == (name == "best_efforts")
 
 

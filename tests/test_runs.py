@@ -65,6 +65,19 @@ def test_samples_of_one_second_are_ordered_by_their_signals(spark, source):
     assert values(thirds, "hr_first_third", "hr_last_third") == [(150, 130)]
 
 
+@pytest.mark.parametrize("buckets", [1, 1024])
+def test_the_newest_runs_are_whole_even_among_overlapping_ones(spark, source, monkeypatch, buckets):
+    monkeypatch.setattr("pacelake.operators.runs.CUTOFF_BUCKETS", buckets)
+    samples = [
+        *run("older but longer", at(0, 6), 9, step=1700, heart_rate=99, **MOVING),
+        *run("newest", at(0, 7), 3, heart_rate=[120, 125, 130], **MOVING),
+        *run("standing", at(0, 20), 3, cadence=0, enhanced_speed=0),
+        *run("long ago", at(-90), 3, athlete_id=2, heart_rate=[0, 140, 140], **MOVING),
+    ]
+    snapshot = runs.biomechanics_snapshot(spark, source(run_samples=samples), limit=1)
+    assert values(snapshot, "activity_id", "duration_min", "hr_drift_bpm") == [("long ago", 2, None), ("newest", 2, 10)]
+
+
 def test_fatigue_limits(spark, source):
     drifts = {"a": (4, -2.5), "b": (15, 0), "c": (16, 0), "d": (None, -3)}
     samples = [
