@@ -1,5 +1,7 @@
 """Audits of the recorded samples."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +13,18 @@ LONG_GAP_SECONDS = 60
 
 
 def _audit_hours(samples: DataFrame) -> DataFrame:
-    """The audit figures of each clock hour of a run. Copies of a row are merged before any is shuffled."""
-    # Adding zero makes -0.0 and 0.0 the same reading.
-    reading = F.struct("ts", *(F.col(signal) + 0.0 for signal in SIGNALS))
-    hours = samples.groupBy(*RUN, period_number("ts", 3600).alias("hour")).agg(
+    """The audit figures of each clock hour of a run. Copies of a row are merged before any is shuffled.
+
+    A 64-bit hash stands for a row's signals. It only has to tell apart the few rows of one run and instant.
+    """
+    # The hash would skip a null, and so lose which signal it was.
+    reading = F.struct("ts", F.xxhash64(*(F.coalesce(signal, F.lit(math.nan)) for signal in SIGNALS)))
+    # Spark would fold a plain projection into the aggregation, which has no generated code. An explode it cannot.
+    readings = samples.withColumn("hour", period_number("ts", 3600)).withColumn("reading", F.explode(F.array(reading)))
+    hours = readings.groupBy(*RUN, "hour").agg(
         F.count("*").alias("sample_count"),
         F.count_if(F.col("heart_rate").isNull()).alias("missing_hr_rows"),
-        F.collect_set(reading).alias("readings"),
+        F.collect_set("reading").alias("readings"),
     )
     instants, long_gap = F.col("instants"), F.make_dt_interval(secs=F.lit(LONG_GAP_SECONDS))
     steps = F.transform(F.slice(instants, 2, F.size(instants)), lambda instant, index: instant - instants[index])

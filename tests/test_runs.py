@@ -123,6 +123,12 @@ def test_the_audit_finds_repeats_gaps_and_overlaps(spark, source):
     ]
 
 
+def test_the_audit_compares_signals_by_value_and_by_place(spark, source):
+    samples = run("a", at(0), 3, step=0, power=[None, None, 0.0], temperature=[0.0, -0.0, None])
+    audit = runs.sample_quality_audit(spark, source(run_samples=samples))
+    assert values(audit, "repeated_rows", "clashing_rows") == [(1, 1)]
+
+
 def test_best_efforts_equal_a_search_of_all_pairs(spark, source):
     """The tracks jump, fall back, stall, repeat instants and go on for days."""
     chance = random.Random(2)
