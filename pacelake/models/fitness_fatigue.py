@@ -59,24 +59,22 @@ def _next_response(previous: Column, day: Column) -> Column:
 
 
 def _candidate_moments(days: DataFrame) -> DataFrame:
-    """Per athlete and candidate pair, the means and covariances of fitness, fatigue and efficiency."""
+    """Per athlete and candidate pair, the means and covariances of the model's terms; null with too little data."""
     histories = days.groupBy(ATHLETE).agg(
         F.sort_array(F.collect_list(F.struct("date", "tss", "efficiency"))).alias("days"),
+        F.count("efficiency").alias("observed_days"),
         (varies("efficiency") & (F.count("efficiency") >= MIN_OBSERVED_DAYS)).alias("informative"),
     )
-    observed = (
-        histories.where("informative")
-        .select("athlete_id", F.inline(running_states(F.col("days"), _first_response, _next_response)))
-        .where("efficiency IS NOT NULL")
-    )
+    responses = F.when(F.col("informative"), running_states(F.col("days"), _first_response, _next_response))
+    observed = F.filter(responses, lambda day: day["efficiency"].isNotNull())
     candidates = (
-        observed.select("*", F.posexplode(F.lit(list(FITNESS_CANDIDATES))).alias("slow", "fitness_days"))
+        histories.select("athlete_id", "observed_days", F.inline_outer(observed))
+        .select("*", F.posexplode(F.lit(list(FITNESS_CANDIDATES))).alias("slow", "fitness_days"))
         .select("*", F.posexplode(F.lit(list(FATIGUE_CANDIDATES))).alias("fast", "fatigue_days"))
         .withColumn("fitness", F.get("responses", "slow"))
         .withColumn("fatigue", F.get("responses", F.col("fast") + len(FITNESS_CANDIDATES)))
     )
-    return candidates.groupBy("athlete_id", *STANDARD).agg(
-        F.count("*").alias("observed_days"),
+    return candidates.groupBy("athlete_id", "observed_days", *STANDARD).agg(
         *(F.avg(name).alias(f"mean_{name}") for name in ("fitness", "fatigue", "efficiency")),
         *(F.var_pop(name).alias(f"var_{name}") for name in ("fitness", "fatigue", "efficiency")),
         F.covar_pop("fitness", "fatigue").alias("shared"),
@@ -115,10 +113,11 @@ def _best_solution() -> Column:
 
 
 def fit(days: DataFrame) -> DataFrame:
-    """One row per athlete with enough `training_days`: time constants, gains, and how much they explain.
+    """One row per athlete of `training_days`: the time constants to use, the gains, and how much they explain.
 
-    Short histories fit many pairs about equally well. An athlete's own pair is therefore taken, and marked
-    `is_personal`, only if Akaike's criterion says that it is worth its two extra parameters.
+    Short histories fit many pairs about equally well. The `best_` pair is therefore taken, and marked
+    `is_personal`, only if Akaike's criterion says that it is worth its two extra parameters. An athlete with too
+    few days to fit anything gets the standard constants and nulls.
     """
     is_standard = F.array(*STANDARD) == F.lit(list(STANDARD.values()))
     fits = (
@@ -132,12 +131,12 @@ def fit(days: DataFrame) -> DataFrame:
     return fits.withColumn("chosen", F.when(is_personal, F.col("best")).otherwise(F.col("standard"))).select(
         "athlete_id",
         "observed_days",
-        "chosen.fitness_days",
-        "chosen.fatigue_days",
+        *(F.coalesce(f"chosen.{name}", F.lit(usual)).alias(name) for name, usual in STANDARD.items()),
         is_personal.alias("is_personal"),
         "chosen.baseline_m_per_beat",
         "chosen.fitness_gain",
         "chosen.fatigue_gain",
         "chosen.r_squared",
         F.col("standard.r_squared").alias("standard_r_squared"),
+        *(F.col(f"best.{name}").alias(f"best_{name}") for name in (*STANDARD, "r_squared")),
     )

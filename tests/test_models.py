@@ -191,8 +191,11 @@ def test_time_constants_are_recovered_from_a_known_response(spark):
         (1, 21, 3, True),
         (2, 60, 10, True),
         (3, 42, 7, False),
+        (4, 42, 7, False),
+        (5, 42, 7, False),
         (6, 42, 7, False),
     ]
+    assert values(fits.where("athlete_id > 3"), "observed_days", "best_r_squared") == [(3, None), (20, 0), (30, None)]
     for row in fits.where("athlete_id <= 3").collect():
         assert (row.baseline_m_per_beat, row.fitness_gain, row.fatigue_gain) == pytest.approx(
             (1.1, 0.004, 0.002), rel=0.02
