@@ -13,7 +13,7 @@ from pacelake.functions.dates import date_of, in_trailing_days, week_of
 from pacelake.functions.rounding import half_even, half_up, or_zero
 from pacelake.functions.rules import first_label
 from pacelake.operators.joins import with_lthr
-from pacelake.operators.runs import has_pulse, with_duration
+from pacelake.operators.runs import has_pulse, per_run
 from pacelake.operators.series import by_date, hold_until_next, running_states
 from pacelake.schemas import ATHLETE, RUN
 
@@ -49,40 +49,24 @@ ACUTE_DAYS = 7
 CHRONIC_DAYS = 28
 
 
-def scored_samples(samples: DataFrame, as_of: date, days: int | None = FITNESS_DAYS) -> DataFrame:
-    """The pulse samples of the trailing days, or all up to `as_of`. A run across an edge is cut there."""
-    return samples.where(has_pulse() & in_trailing_days(date_of("ts"), as_of, days))
-
-
-def power_histogram(samples: DataFrame) -> DataFrame:
-    """Scored samples as one row per run and power reading. Histograms of a run's pieces can be stacked."""
-    return samples.groupBy(*RUN, "power").agg(
-        F.count("*").alias("samples"),
-        F.sum("heart_rate").alias("hr_sum"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-    )
-
-
-def score_runs(histogram: DataFrame, athletes: DataFrame) -> DataFrame:
-    """The stress score of each run of a `power_histogram`: 100 for an hour at threshold.
+def run_stress(samples: DataFrame, athletes: DataFrame, as_of: date, days: int | None = FITNESS_DAYS) -> DataFrame:
+    """The stress score of every run of the trailing days, or of all up to `as_of`: 100 for an hour at threshold.
 
-    It comes from power where that was recorded and otherwise from heart rate, and is null without an LTHR.
-    The percentile is exact; its partial aggregate keeps a count per distinct reading, not the samples.
+    It comes from power where that was recorded and otherwise from heart rate, and is null without an LTHR. Only
+    pulse samples count, and a run across an edge of the days is cut there. The percentile is exact, yet it keeps
+    only a count per distinct reading, so `samples` can also be a stream.
     """
-    samples, power = F.col("samples"), F.col("power")
-    runs = histogram.groupBy(RUN).agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        (F.sum("hr_sum") / F.sum(samples)).alias("avg_hr"),
-        (F.sum(power * samples) / F.sum(F.when(power.isNotNull(), samples))).alias("avg_power_w"),
-        F.percentile(power, THRESHOLD_POWER_PERCENTILE, samples).alias("ftp_proxy_w"),
+    runs = per_run(
+        samples.where(has_pulse() & in_trailing_days(date_of("ts"), as_of, days)),
+        avg_hr=F.avg("heart_rate"),
+        avg_power_w=F.avg("power"),
+        ftp_proxy_w=F.percentile("power", THRESHOLD_POWER_PERCENTILE),
     )
     seconds, mean_power, threshold_power, lthr = map(F.col, ["seconds", "avg_power_w", "ftp_proxy_w", "lthr"])
     pulse_work = half_up(seconds * F.col("avg_hr") ** 2)
     from_power = F.when((mean_power > 0) & (threshold_power > 0), seconds * (mean_power / threshold_power) ** 2)
     seconds_at_threshold = F.coalesce(from_power, pulse_work / lthr**2)
-    return with_lthr(with_duration(runs), athletes).select(
+    return with_lthr(runs, athletes).select(
         *RUN,
         date_of("start_ts").alias("run_date"),
         seconds.alias("duration_sec"),
@@ -94,12 +78,6 @@ def score_runs(histogram: DataFrame, athletes: DataFrame) -> DataFrame:
     )
 
 
-def run_stress(samples: DataFrame, athletes: DataFrame, as_of: date, days: int | None = FITNESS_DAYS) -> DataFrame:
-    """The stress score of every run of the trailing days; of all runs up to `as_of` if `days` is None."""
-    as_own_bin = {"samples": F.lit(1), "hr_sum": F.col("heart_rate"), "start_ts": F.col("ts"), "end_ts": F.col("ts")}
-    return score_runs(scored_samples(samples, as_of, days).withColumns(as_own_bin), athletes)
-
-
 def _tenths(points: str) -> Column:
     return F.rint(F.col(points) * 10)
 

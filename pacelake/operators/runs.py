@@ -48,16 +48,12 @@ def steps_per_minute() -> Column:
     return F.col("cadence") * 2
 
 
-def with_duration(runs: DataFrame) -> DataFrame:
-    """Add the `seconds` and `minutes` from `start_ts` to `end_ts`, pauses included."""
-    seconds = in_seconds(F.col("end_ts") - F.col("start_ts"))
-    return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
-
-
 def per_run(samples: DataFrame, **measures: Column) -> DataFrame:
-    """One row per run: `start_ts`, `end_ts`, `seconds`, `minutes` and the named aggregates of its samples."""
+    """One row per run: `start_ts`, `end_ts`, the `seconds` and `minutes` between them, and the named aggregates."""
     aggregates = {"start_ts": F.min("ts"), "end_ts": F.max("ts")} | measures
-    return with_duration(samples.groupBy(RUN).agg(*(value.alias(name) for name, value in aggregates.items())))
+    runs = samples.groupBy(RUN).agg(*(value.alias(name) for name, value in aggregates.items()))
+    seconds = in_seconds(F.col("end_ts") - F.col("start_ts"))
+    return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
 
 
 def per_run_with_shares(samples: DataFrame, athletes: DataFrame | None, **measures: Column) -> DataFrame:

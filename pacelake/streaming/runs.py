@@ -1,7 +1,7 @@
 """Streams of samples, recordings and zone reports.
 
 A run can arrive in pieces, in any order and weeks late, and nothing is dropped for that. So there are no
-watermarks; instead, state holds a few numbers per run or week and never a sample.
+watermarks; instead, state holds aggregates per run or week and never a sample.
 """
 
 from datetime import date
@@ -16,7 +16,7 @@ from pacelake.operators.runs import has_pulse, per_run
 from pacelake.schemas import ATHLETE, RUN
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import MAX_WRITES, KeyedTable, Table
+from pacelake.sources.tables import MAX_WRITES, KeyedTable
 from pacelake.streaming.runner import StreamingJob, maintain
 
 
@@ -85,22 +85,18 @@ def late_zones(samples: DataFrame, zone_reports: DataFrame, athletes: DataFrame,
 def training_load(samples: DataFrame, athletes: DataFrame, lake: Lake, as_of: date) -> StreamingJob:
     """Keep every athlete's daily load series up to `as_of`.
 
-    A score needs an exact percentile over all pieces of a run, so each batch stores its power histogram. Then
-    only the runs it touches are scored again, and only their athletes' series are computed again.
+    A streaming aggregation scores each run over all its pieces so far and hands on the runs that a batch changes.
+    Only their athletes' series are computed again, from the stored scores and not from samples.
     """
     folder = lake.stream_folder(f"training_load/{as_of}")
-    histograms = Table(folder / "power_histograms")
     scores = KeyedTable(folder / "run_scores", RUN)
     columns = "athlete_id bigint, date date, tss double, atl double, ctl double, tsb double"
     series = lake.live("training_load", columns, as_of)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        commit = histograms.append(load.power_histogram(batch), tag=f"batch{batch_id}")
-        touched = histograms.read_commits([commit]).select(RUN).distinct()
-        rescored = scores.upsert(load.score_runs(histograms.read().join(touched, RUN, "left_semi"), athletes))
-        affected = scores.read().join(rescored.select(ATHLETE).distinct(), ATHLETE, "left_semi")
-        series.upsert(load.daily_series(affected, as_of))
-        for table in (histograms, scores, series):
+    def update(changed: DataFrame, _: int) -> None:
+        touched = scores.upsert(changed).select(ATHLETE).distinct()
+        series.upsert(load.daily_series(scores.read().join(touched, ATHLETE, "left_semi"), as_of))
+        for table in (scores, series):
             table.compact()
 
-    return StreamingJob(load.scored_samples(samples, as_of), update, series.read, folder / "checkpoint")
+    return StreamingJob(load.run_stress(samples, athletes, as_of), update, series.read, folder / "checkpoint")

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.dates import month_of
 from pacelake.operators import documents, recovery
 from pacelake.operators.wellness import DAILY_FEEDS, HEALTH, HYDRATION, SLEEP, DailyFeed
 from pacelake.schemas import ATHLETE, DOCUMENT_DAY, DOCUMENT_VERSION
@@ -48,9 +49,10 @@ def recovery_alerts(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
 
     A day is in the baseline of the eight dates after it. So a batch reassesses, for the athletes it touches,
     the dates from its first day to eight after its last, and reads their health from eight dates earlier.
+    Stored months outside those dates are not opened.
     """
     folder = lake.stream_folder("recovery_alerts")
-    health = KeyedTable(folder / "health", DOCUMENT_DAY, version=DOCUMENT_VERSION)
+    health = KeyedTable(folder / "health", [*DOCUMENT_DAY, "month"], version=DOCUMENT_VERSION, partition_by=["month"])
     alerts = lake.live(
         "recovery_alerts",
         "athlete_id bigint, date date, hrv_delta_ms double, rhr_delta_bpm double, body_battery bigint, reasons string",
@@ -58,12 +60,15 @@ def recovery_alerts(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
     reach = recovery.LOOKBACK_DAYS
 
     def update(fetches: DataFrame, _: int) -> None:
-        arrived = health.upsert(documents.current(fetches))
+        arrived = health.upsert(documents.current(fetches).withColumn("month", month_of("doc_date")))
         spans = arrived.groupBy(ATHLETE).agg(
             F.min("doc_date").alias("first"), F.date_add(F.max("doc_date"), reach).alias("last")
         )
-        is_needed = F.col("doc_date").between(F.date_sub("first", reach), F.col("last"))
-        days = recovery.readiness_history(health.read().join(spans, ATHLETE).where(is_needed), "first")
+        context_start = F.date_sub("first", reach)
+        months = spans.agg(F.trunc(F.min(context_start), "month"), F.max("last")).first()
+        nearby = health.read().where(F.col("month").between(*months)).join(spans, ATHLETE)
+        context = nearby.where(F.col("doc_date").between(context_start, F.col("last")))
+        days = recovery.readiness_history(context, "first")
         alerts.upsert(days.where("date >= first").withColumn("reasons", recovery.rest_reasons()))
         for table in (health, alerts):
             table.compact()

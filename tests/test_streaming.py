@@ -93,6 +93,8 @@ def test_daily_tables_follow_the_fetch_order_not_the_arrival(landing, lake):
 def test_alerts_are_raised_and_withdrawn(landing, lake):
     docs = landing("daily_docs")
     job = wellness.recovery_alerts(docs.stream, lake)
+    docs.add([sleep(0), document("health_telemetry", 0, "{")])
+    assert after_crash_and_restart(job).isEmpty()
     docs.add([health(-20, battery=10), health(0, hrv=40)])
     assert values(after_crash_and_restart(job), "date", "reasons") == [(day(-20), "battery")]
     docs.add([health(-8, hrv=70, rhr=40), health(-20, fetched=1)])
