@@ -15,7 +15,7 @@ def land(lake: Lake, fetched: DataFrame) -> None:
 
     Files are partitioned by kind and month and sorted by date, so a date range skips most of a month too.
     """
-    with cached(documents.check(fetched).drop("json")) as fetches:
+    with cached(documents.check(fetched)) as fetches:
         news = documents.last_readable(fetches, DOCUMENT).join(
             lake.documents.read(), [*DOCUMENT, *DOCUMENT_VERSION], "left_anti"
         )

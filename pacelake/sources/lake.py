@@ -76,17 +76,13 @@ class Lake:
         return bool(Table(self.root / f"silver/{name}").commits())
 
     def silver(self, name: str) -> Table:
-        """Any other silver table."""
-        return Table(self.root / f"silver/{name}", SILVER.get(name))
+        """A silver table by its name."""
+        daily = {feed.table: feed for feed in DAILY_FEEDS}
+        return self.daily(daily[name]) if name in daily else Table(self.root / f"silver/{name}", SILVER.get(name))
 
     def read_silver(self, name: str) -> DataFrame:
         """The stored rows of one of the eight silver tables; none, but typed, if it was never written."""
-        if name == "runs":
-            return self.runs.read()
-        for feed in DAILY_FEEDS:
-            if feed.table == name:
-                return self.daily(feed).read().drop(*DOCUMENT_VERSION)
-        return self.silver(name).read()
+        return self.runs.read() if name == "runs" else self.silver(name).read().drop(*DOCUMENT_VERSION)
 
     def silver_tables(self) -> dict[str, DataFrame]:
         """All eight silver tables as they are stored now, by name."""

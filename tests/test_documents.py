@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from pacelake.operators import documents
 from pacelake.plans import landing, silver
 from pacelake.plans.feeds import Feeds
@@ -126,6 +128,13 @@ def test_one_kind_and_date_range_of_bronze_is_read_alone(spark, source, lake_dir
     assert values(Lake(spark, lake_dir).documents_between("sleep_data", day(-1), day(0)), "doc_date") == [day(0)]
 
 
+def test_bronze_files_are_sorted_by_date(spark, sample_dir, lake_dir):
+    landing.land_documents(spark, sample_dir, lake_dir)
+    files = Path(lake_dir, "bronze/documents").rglob("*.parquet")
+    dates_by_file = [pq.ParquetFile(file).read()["doc_date"].to_pylist() for file in files]
+    assert dates_by_file and all(dates == sorted(dates) for dates in dates_by_file)
+
+
 def test_complete_health_days_become_documents_that_silver_reads(spark, source, lake_dir):
     sections = {
         "summary": '{"totalSteps": 9}',
