@@ -1,7 +1,6 @@
 """The Spark session, its shared work folder, and running independent actions side by side."""
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -35,15 +34,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """A fresh path that every executor can reach, under the session's `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Give an output folder, or set spark.checkpoint.dir to shared storage.")
-        shared = tempfile.mkdtemp(prefix="pacelake-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/pacelake-{uuid.uuid4().hex}"
+    """A fresh path that every executor can reach: under `spark.checkpoint.dir`, or else under the warehouse."""
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return f"{shared.rstrip('/')}/pacelake-work/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
