@@ -157,13 +157,17 @@ def _calibrated(calibrations: list[Logistic], raw: list[np.ndarray]) -> np.ndarr
 
 
 def _surest(unlabelled: DataFrame, classifiers: list[Logistic], quotas: list[int], confidence: float) -> list[Examples]:
-    """For each view and class, the distinct rows of all `unlabelled` ones that the view is surest of."""
+    """For each view and class, the distinct rows of all `unlabelled` ones that the view is surest of.
+
+    A view passes on no row of which the other is still surer the other way, or they would trade their mistakes.
+    """
     least = np.log(confidence / (1 - confidence))
-    choices = [(model, view, *side) for model, view in zip(classifiers, VIEWS) for side in zip((-1, 1), quotas)]
+    choices = [(teacher, *side) for teacher in range(len(VIEWS)) for side in zip((-1, 1), quotas)]
 
-    def best(rows: np.ndarray, model: Logistic, view: slice, sign: int, quota: int) -> np.ndarray:
-        sureness = (sign * model.log_odds(_seen(rows, view))).round(6)
-        sure = np.flatnonzero(sureness >= least)
+    def best(rows: np.ndarray, teacher: int, sign: int, quota: int) -> np.ndarray:
+        odds = [(sign * model.log_odds(_seen(rows, view))).round(6) for model, view in zip(classifiers, VIEWS)]
+        sureness = odds[teacher]
+        sure = np.flatnonzero((sureness >= least) & (sum(odds) > 0))
         distinct = sure[np.unique(rows[sure].view(f"V{WIDTH}").ravel(), return_index=True)[1]]
         return rows[distinct[np.argsort(-sureness[distinct], kind="stable")[:quota]]]
 
