@@ -67,6 +67,11 @@ class _Marker(NamedTuple):
     length: int
 
 
+def _marker(found: re.Match, after_gap: bool) -> _Marker:
+    style = bool(found["time"]), found["open"], found["heading"] or found["close"]
+    return _Marker(found["name"].lower(), style, after_gap, found.end())
+
+
 def observe(transcript: str) -> list[Line]:
     """The lines of a transcript, from the first to the last that is not blank."""
     body = _TURN_END.sub("", transcript.replace("\r\n", "\n")).strip()
@@ -74,11 +79,8 @@ def observe(transcript: str) -> list[Line]:
     after_gap = [True, *(not text.strip() for text in texts)]
     fences = [number for number, text in enumerate(texts) if text.count("```") % 2]
     code = {number for first, last in zip(fences[::2], fences[1::2]) for number in range(first + 1, last + 1)}
-    markers = {
-        number: _Marker(found["name"].lower(), (not found["time"], found["open"], found["close"]), gap, found.end())
-        for number, (found, gap) in enumerate(zip(map(_MARKER.match, texts), after_gap))
-        if found and number not in code
-    }
+    matches = ((number, _MARKER.match(text)) for number, text in enumerate(texts) if number not in code)
+    markers = {number: _marker(found, after_gap[number]) for number, found in matches if found}
     habits = _Habits(markers)
 
     lines = []
@@ -87,7 +89,7 @@ def observe(transcript: str) -> list[Line]:
         if number in code:
             speaker, fit = Speaker.NOBODY, Fit.IN_CODE
         elif marker:
-            speaker, fit = habits.judge(marker, first=number == 0)
+            speaker, fit = habits.judge(marker)
         else:
             speaker, fit = Speaker.NOBODY, habits.judge_unmarked(after_gap[number] and not after_gap[number + 1])
         start = marker.length if marker else 0
@@ -101,26 +103,25 @@ class _Habits:
     """How one transcript marks its turns: in which style, by which names, and whether after a blank line."""
 
     def __init__(self, markers: dict[int, _Marker]):
-        # The first line says most about the style; a list inside a turn may have more entries than there are turns.
+        # A list inside a turn may have more entries than there are turns, so the style is not the most frequent one.
+        # It is that of the first line if that recurs, and otherwise that of the first role word.
         leading = [markers[0]] if 0 in markers else []
-        of_roles = [marker for marker in markers.values() if marker.name in _ROLES]
         styles = Counter(marker.style for marker in markers.values())
+        of_roles = [marker for marker in markers.values() if marker.name in _ROLES]
         telling = [marker for marker in leading if styles[marker.style] > 1] or of_roles or leading
         self._style = telling[0].style if telling else None
 
         styled = [marker for marker in markers.values() if marker.style == self._style]
-        self._spaced = any(marker.after_gap for marker in styled[1:]) and not self._unspaced_turns(styled)
-        self._speakers: dict[str, Speaker] = {}
-        for place, marker in enumerate(styled):
-            if marker.name not in self._speakers and (marker.after_gap or not self._spaced or not place):
-                self._admit(marker.name)
+        self._speakers = _speakers(styled)
+        later = [marker for marker in styled[1:] if marker.name in self._speakers]
+        self._spaced = 2 * sum(marker.after_gap for marker in later) > len(later)
 
-    def judge(self, marker: _Marker, first: bool) -> tuple[Speaker, Fit]:
+    def judge(self, marker: _Marker) -> tuple[Speaker, Fit]:
         """Whom a marker names, and how well it fits."""
         speaker = self._speakers.get(marker.name, _ROLES.get(marker.name, Speaker.OTHER_NAME))
         if marker.style != self._style:
             return speaker, Fit.UNUSUAL
-        crowded = self._spaced and not marker.after_gap and not first
+        crowded = self._spaced and not marker.after_gap
         return speaker, Fit(crowded + (marker.name not in self._speakers))
 
     def judge_unmarked(self, begins_paragraph: bool) -> Fit:
@@ -129,21 +130,15 @@ class _Habits:
             return Fit.UNUSUAL
         return Fit.PARTLY if self._style else Fit.USUAL
 
-    @staticmethod
-    def _unspaced_turns(styled: list[_Marker]) -> bool:
-        names = Counter(marker.name for marker in styled)
-        likely = [marker for marker in styled[1:] if marker.name in _ROLES or names[marker.name] > 1]
-        return 2 * sum(marker.after_gap for marker in likely) < len(likely)
-
-    def _admit(self, name: str) -> None:
-        """A name becomes a speaker if the side that it would speak for has none yet."""
-        taken = set(self._speakers.values())
-        sides = ((Speaker.SYSTEM,), (Speaker.USER, Speaker.FIRST_NAME), (Speaker.ASSISTANT, Speaker.SECOND_NAME))
-        free = [speaker for side in sides if taken.isdisjoint(side) for speaker in side]
-        wanted = [_ROLES[name]] if name in _ROLES else [Speaker.FIRST_NAME, Speaker.SECOND_NAME]
-        if name in _ROLES and _ROLES[name] not in taken:
-            free.append(_ROLES[name])
-        for speaker in wanted:
-            if speaker in free:
-                self._speakers[name] = speaker
-                return
+
+def _speakers(markers: list[_Marker]) -> dict[str, Speaker]:
+    """The most used word for each role. A side that has none gets one of the most used other names."""
+    uses: Counter[str] = Counter()
+    for marker in markers:
+        uses[marker.name] += 1 + marker.after_gap
+    ranked = [name for name, _ in uses.most_common()]
+    words = {_ROLES[name]: name for name in reversed(ranked) if name in _ROLES}
+    stand_ins = {Speaker.USER: Speaker.FIRST_NAME, Speaker.ASSISTANT: Speaker.SECOND_NAME}
+    open_sides = [stand_in for role, stand_in in stand_ins.items() if role not in words]
+    names = [name for name in ranked if name not in _ROLES][: len(open_sides)]
+    return {name: role for role, name in words.items()} | dict(zip(filter(names.__contains__, uses), open_sides))
