@@ -82,10 +82,10 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
         move = -_bent(slope, history)
         for _ in range(30):
             new_value, new_slope = loss(point + move)
-            if new_value <= value + 1e-4 * (move @ slope):
+            if new_value <= value + 1e-4 * _dot(move, slope):
                 break
             move = move / 2
-        if value - new_value <= 1e-7 * abs(value) or move @ (new_slope - slope) <= 0:
+        if value - new_value <= 1e-7 * abs(value) or _dot(move, new_slope - slope) <= 0:
             break
         history.append((move, new_slope - slope))
         point, value, slope = point + move, new_value, new_slope
@@ -95,13 +95,18 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
 def _bent(slope: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The slope times the inverse of the curvature that the last moves have shown."""
     if not history:
-        return slope / max(1.0, np.linalg.norm(slope))
+        return slope / max(1.0, _dot(slope, slope) ** 0.5)
     shares = []
     for move, change in reversed(history):
-        shares.append((move @ slope) / (move @ change))
+        shares.append(_dot(move, slope) / _dot(move, change))
         slope = slope - shares[-1] * change
     move, change = history[-1]
-    slope = slope * (move @ change) / (change @ change)
+    slope = slope * _dot(move, change) / _dot(change, change)
     for (move, change), share in zip(history, reversed(shares)):
-        slope = slope + (share - (change @ slope) / (move @ change)) * move
+        slope = slope + (share - _dot(change, slope) / _dot(move, change)) * move
     return slope
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """BLAS would wake its threads for each of these small products, which on a busy machine takes far longer."""
+    return np.einsum("i,i", one, other)
