@@ -1,5 +1,8 @@
 """The few file-system calls that jobs need, on any storage that the session can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Reader options for all files under a folder. A stream would otherwise skip those a week older than the newest.
@@ -36,11 +39,28 @@ class Folder:
         """Make the folder, unless it is there."""
         self._files.mkdirs(self._path)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file. That is atomic even on object stores, where a rename is not."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as file:
+            return file.readAllBytes().decode()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._path.suffix(f"/_{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as file:
+            file.write(text.encode())
+        if self.has(name) or not self._files.rename(draft, self._path.suffix(f"/{name}")):
+            raise FileExistsError(f"Another job has written {self.path}/{name}")
 
-    def move_into(self, parent: "Folder") -> None:
-        """Move this folder, under its own name, into `parent`."""
-        if not self._files.rename(self._path, parent._path.suffix(f"/{self._path.getName()}")):
-            raise OSError(f"Could not move {self.path} into {parent.path}")
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder the path of `target`, whose parent must exist."""
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")

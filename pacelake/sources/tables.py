@@ -1,16 +1,19 @@
 """Stored tables that a job can change safely, even if it is stopped halfway.
 
 Spark's `overwrite` deletes the old rows before the new ones are complete, and its `append` can leave half a
-write visible. So each write goes to a new `commit=` folder, and an empty marker in `_commits` publishes it.
-Readers see the last published replacement and the appends after it. A DataFrame stays bound to the commits
-it was read from, so a job can read a table and write it in one plan. A table has one writer at a time.
+write visible. So each write goes to a new `commit=` folder, and a numbered manifest in `_manifests` publishes it
+by listing the commits that make up the table from then on. A DataFrame stays bound to the commits it was read from,
+so a job can read a table and write it in one plan. A table has one writer at a time.
 """
 
+import json
 import uuid
+from bisect import bisect
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pacelake.operators.ranking import last_per_key
@@ -33,15 +36,11 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 class Commit(NamedTuple):
-    """One write, which is a `replace` or an `append`. The `attempt` keeps it apart from aborted ones."""
+    """One write. Its `name` sorts by time and keeps it apart from aborted attempts; its `size` is in bytes."""
 
-    number: str
-    mode: str
-    attempt: str
-    tag: str
-
-    def __str__(self) -> str:
-        return "-".join(self)
+    name: str
+    size: int
+    tags: list[str]
 
 
 class Table:
@@ -57,61 +56,73 @@ class Table:
     ):
         self.folder = folder
         self.schema = as_struct(schema) if schema else None
-        self._markers = folder / "_commits"
+        self._manifests = folder / "_manifests"
         self._partition_by = list(partition_by)
         self._format = file_format
 
-    def history(self) -> list[Commit]:
-        """Every published write, oldest first."""
-        return [Commit(*name.split("-", 3)) for name in self._markers.names()]
-
     def commits(self) -> list[Commit]:
-        """The writes that make up the table now."""
-        history = self.history()
-        replacements = [index for index, commit in enumerate(history) if commit.mode == "replace"]
-        return history[max(replacements, default=0) :]
+        """The writes that make up the table now, oldest first."""
+        return self._listed_in(self._newest_manifest())
 
     def superseded_paths(self) -> list[str]:
-        """The folders and markers that a replacement made unnecessary, for a retention policy to expire."""
-        history = self.history()
-        superseded = history[: len(history) - len(self.commits())]
-        return [path for commit in superseded for path in (self.location(commit), f"{self._markers.path}/{commit}")]
+        """The folders of replaced, compacted and aborted writes, for a retention policy to expire."""
+        newest = self._newest_manifest()
+        live = set(map(self.location, self._listed_in(newest)))
+        written = (name for name in self.folder.names() if "commit=" < name < f"commit={newest + 1:010d}")
+        return [path for name in written if (path := f"{self.folder.path}/{name}") not in live]
 
     def read(self) -> DataFrame:
         """The rows of the table; none, but typed, if nothing was written yet."""
-        return self._contents()
+        return self.read_commits(self.commits())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that some writes stored."""
-        return self._scan(commits).drop("commit")
+        return self.scan(commits).drop("commit")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
-        self._publish(rows, "replace", "all")
+        self.rewrite(self.commits(), rows)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Add `rows`. With a `tag`, such as a batch number, only once: a second try returns the first's commit."""
-        earlier = [commit for commit in self.history() if commit.tag == tag] if tag else []
-        return earlier[0] if earlier else self._publish(rows, "append", tag or "rows")
+        """Add `rows`. With a `tag`, only once: a second try returns the commit that holds the first's rows."""
+        earlier = [commit for commit in self.commits() if tag in commit.tags] if tag else []
+        return earlier[0] if earlier else self.rewrite([], rows, tag)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Add one of the `rows` of each key that the table does not have yet."""
         return self.append(rows.dropDuplicates(list(keys)).join(self.read(), list(keys), "left_anti"))
 
+    def rewrite(self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None) -> Commit:
+        """Put `rows` in the place of some commits, whose tags they take over."""
+        self.schema = self.schema or as_struct(rows.schema)
+        number = self._newest_manifest() + 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        files = self.folder / f"commit={name}"
+        rows.to(self.schema).write.save(files.path, self._format, partitionBy=self._partition_by or None)
+        tags = [own for commit in old for own in commit.tags] + ([tag] if tag else [])
+        written = Commit(name, files.size(), tags)
+        live = [commit for commit in self._listed_in(number - 1) if commit not in old]
+        self._manifests.publish(f"{number}.manifest", json.dumps([*live, written]))
+        return written
+
     def compact(self, above: int | None = None) -> None:
-        """Fold the table into one write if it consists of more than `above`, by default `MAX_WRITES`."""
-        if len(self.commits()) > (above or MAX_WRITES):
-            self.replace(self._contents())
+        """Fold the newest writes into one if there are more than `above`, by default `MAX_WRITES`.
+
+        A write that is larger than all later ones together is left alone. So the work follows what was written
+        lately and not the size of the table, and a row is rewritten a logarithmic number of times.
+        """
+        commits = self.commits()
+        if len(commits) > (above or MAX_WRITES):
+            while len(commits) > 2 and commits[0].size > sum(commit.size for commit in commits[1:]):
+                commits.pop(0)
+            self.rewrite(commits, self._folded(commits))
 
     def location(self, commit: Commit) -> str:
         """The folder that holds the files of a write."""
-        return f"{self.folder.path}/commit={commit}"
-
-    def _contents(self) -> DataFrame:
-        return self.read_commits(self.commits())
+        return f"{self.folder.path}/commit={commit.name}"
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some writes, with the name of their `commit`."""
         spark = self.folder.spark
         schema = self.schema and StructType([*self.schema, StructField("commit", StringType())])
@@ -122,13 +133,22 @@ class Table:
         rows = spark.read.load(list(map(self.location, commits)), self._format, schema, basePath=self.folder.path)
         return rows.selectExpr(*schema.names) if schema and self._partition_by else rows
 
-    def _publish(self, rows: DataFrame, mode: str, tag: str) -> Commit:
-        self.schema = self.schema or as_struct(rows.schema)
-        number = max((int(commit.number) for commit in self.history()), default=0) + 1
-        commit = Commit(f"{number:08d}", mode, uuid.uuid4().hex[:8], tag)
-        rows.to(self.schema).write.save(self.location(commit), self._format, partitionBy=self._partition_by or None)
-        self._markers.mark(str(commit))
-        return commit
+    def _folded(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.read_commits(commits)
+
+    def _newest_manifest(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last one without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._manifests.has(f"{number}.manifest")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, beyond // 2 + 1, key=is_missing) - 1
+
+    def _listed_in(self, manifest: int) -> list[Commit]:
+        return [Commit(*entry) for entry in json.loads(self._manifests.read(f"{manifest}.manifest"))] if manifest else []
 
 
 class KeyedTable(Table):
@@ -136,7 +156,8 @@ class KeyedTable(Table):
 
     Of a key's rows the one that is greatest in the `version` columns counts, and of equal ones the last
     written. If that row fails the SQL condition `shown_when`, the key is removed. The row is still kept, so
-    that an older version which arrives later cannot bring the key back.
+    that an older version which arrives later cannot bring the key back. Of the column `earliest`, the least
+    value that was ever written for a key is remembered.
     """
 
     def __init__(
@@ -147,23 +168,38 @@ class KeyedTable(Table):
         *,
         version: Sequence[str] = (),
         shown_when: str = "true",
+        earliest: str | None = None,
         partition_by: Sequence[str] = (),
     ):
         super().__init__(folder, schema, partition_by=partition_by)
         self._keys = keys
         self._version = version
         self._shown_when = shown_when
+        self._earliest = [earliest] if earliest else []
 
     def read(self) -> DataFrame:
         """The row in force of each key that is not removed."""
-        return self._contents().where(self._shown_when)
+        return self._in_force(self.commits()).where(self._shown_when)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, at most one per key, and return them as stored. Doing it twice changes nothing."""
         return self.read_commits([self.append(rows)])
 
-    def _contents(self) -> DataFrame:
-        commits = self.commits()
-        if len(commits) <= 1:
-            return self.read_commits(commits)
-        return last_per_key(self._scan(commits), self._keys, [*self._version, "commit"]).drop("commit")
+    def versions(self) -> DataFrame:
+        """Each key with its `version` in force, as a struct, and its earliest value."""
+        return self._versions(self.commits())
+
+    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
+        newest = F.max(F.struct(*self._version)).alias("version")
+        least = (F.min(name).alias(name) for name in self._earliest)
+        return self.read_commits(commits).groupBy(*self._keys).agg(newest, *least)
+
+    def _in_force(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self.scan(commits)
+        if len(commits) > 1:
+            rows = last_per_key(rows, self._keys, [*self._version, "commit"])
+        return rows.drop("commit", *self._earliest)
+
+    def _folded(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._in_force(commits)
+        return rows.join(self._versions(commits).drop("version"), list(self._keys)) if self._earliest else rows

@@ -33,7 +33,7 @@ def test_replace_hides_earlier_writes_but_not_from_their_readers(spark, folder):
     assert values(Table(folder).read(), "id") == [10, 11, 15]
     assert values(before, "id") == [0, 1]
     superseded = table.superseded_paths()
-    assert len(superseded) == 4 and not any(path in file for path in superseded for file in table.read().inputFiles())
+    assert len(superseded) == 2 and not any(path in file for path in superseded for file in table.read().inputFiles())
 
 
 def test_a_failed_write_changes_nothing(spark, folder):
@@ -46,9 +46,10 @@ def test_a_failed_write_changes_nothing(spark, folder):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
-def test_files_without_their_marker_are_invisible(spark, folder):
+def test_files_without_their_manifest_are_invisible(spark, folder):
     table = Table(folder, "id bigint")
-    Path(folder.path, "_commits", str(table.append(spark.range(3), tag="batch0"))).unlink()
+    table.append(spark.range(3), tag="batch0")
+    Path(folder.path, "_manifests/1.manifest").unlink()
     assert table.read().isEmpty()
     table.append(spark.range(3), tag="batch0")
     table.append(spark.range(3), tag="batch0")
@@ -80,6 +81,30 @@ def test_the_greatest_version_wins_and_a_removal_outlives_compaction(spark, fold
     assert values(table.read(), "key", "value") == [(1, "new"), (2, "second")]
 
 
+def test_compaction_leaves_a_large_old_write_alone(spark, folder):
+    table = KeyedTable(folder, ["id"])
+    large = table.append(spark.range(50_000).withColumn("value", F.lit(0)))
+    for value in (1, 2, 3):
+        table.upsert(spark.range(value, 5, numPartitions=1).withColumn("value", F.lit(value)))
+    table.compact(above=2)
+    kept, folded = table.commits()
+    assert kept == large and table.read_commits([folded]).count() == 4
+    assert values(table.read().where("id < 6"), "id", "value") == list(enumerate([0, 1, 2, 3, 3, 0]))
+
+
+@pytest.mark.parametrize("writes", [2, 3, 1024, 3001])
+def test_a_long_history_is_opened_with_a_few_probes_and_no_listing(spark, folder, monkeypatch, writes):
+    Table(folder).append(spark.range(3))
+    manifests = Path(folder.path, "_manifests")
+    for number in range(2, writes):
+        (manifests / f"{number}.manifest").write_text("[]")
+    (manifests / f"{writes}.manifest").write_text((manifests / "1.manifest").read_text())
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda self, name: probes.append(name) or has(self, name))
+    monkeypatch.delattr(Folder, "names")
+    assert Table(folder).read().count() == 3 and len(probes) <= 2 * writes.bit_length()
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark), new_work_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
