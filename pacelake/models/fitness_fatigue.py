@@ -3,140 +3,171 @@
     efficiency = baseline + fitness_gain * fitness - fatigue_gain * fatigue
 
 Efficiency is metres per heartbeat. Fitness and fatigue are exponential means of the stress of earlier days,
-and their time constants are what is sought. For fixed constants the model is linear, so every candidate pair
-is solved from covariances, and an athlete's best pair is the one that explains most. All of it is Spark SQL.
+and their time constants are what is sought. Spark reduces the samples to one row per athlete and day, which the
+calendar bounds. For fixed constants the model is linear, so a task solves a whole grid of pairs at once, and then
+ever finer grids around the best pair.
 """
 
-import math
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pacelake.functions.dates import date_of
-from pacelake.functions.rules import holds
 from pacelake.operators import load
 from pacelake.operators.runs import is_moving_with_pulse, per_run
-from pacelake.operators.series import running_states
-from pacelake.operators.statistics import varies
 from pacelake.schemas import ATHLETE, RUN
+from pacelake.session import ship_with_tasks
 
-# Candidate time constants, and the pair that applies unless another fits clearly better, in days.
-FITNESS_CANDIDATES = (21, 28, 35, 42, 50, 60)
-FATIGUE_CANDIDATES = (2, 3, 5, 7, 10, 14)
-STANDARD = {"fitness_days": 42, "fatigue_days": 7}
+ship_with_tasks(__name__)
 
-MIN_OBSERVED_DAYS = 10
-MIN_RUN_MINUTES = 10
+# The constants, in days, that apply unless the data show others.
+STANDARD = (42.0, 7.0)
 
-_CONSTANTS = (*FITNESS_CANDIDATES, *FATIGUE_CANDIDATES)
+# Where the search starts. Daily data cannot tell constants apart that are still shorter, nor years of it longer ones.
+FIRST_GRID = np.geomspace(0.25, 2048, 40)
+
+# A constant is identified if its 95% likelihood interval spans at most this factor. The second is that level's χ².
+WIDEST_INTERVAL = 4
+_CHI_SQUARED = 3.84
+
+_REFINEMENTS = 12
+_LINEAR_TERMS = 3
+
+_FIT = """
+    fitness_days double, fatigue_days double, is_personal boolean, fitness_identified boolean,
+    fatigue_identified boolean, baseline_m_per_beat double, fitness_gain double, fatigue_gain double,
+    r_squared double, standard_r_squared double, best_fitness_days double, best_fatigue_days double,
+    best_r_squared double"""
 
 
 def training_days(samples: DataFrame, athletes: DataFrame, as_of: date) -> DataFrame:
-    """Per athlete with an LTHR and date with a run: its `tss`, and its `efficiency` if a run was long enough."""
+    """Per athlete with an LTHR and date with a run: its `tss`, and its `efficiency` with the `minutes` behind that."""
     moving = samples.where(is_moving_with_pulse() & (date_of("ts") <= as_of))
     efficiencies = per_run(moving, efficiency=F.try_divide(60 * F.sum("enhanced_speed"), F.sum("heart_rate")))
+    minutes = F.sum(F.when(F.col("efficiency").isNotNull(), F.col("minutes")))
+    efficiency = F.try_divide(F.sum(F.col("efficiency") * F.col("minutes")), minutes)
     return (
         load.run_stress(samples, athletes, as_of, days=None)
         .where("tss IS NOT NULL")
-        .join(efficiencies.where(F.col("minutes") >= MIN_RUN_MINUTES), RUN, "left")
+        .join(efficiencies, RUN, "left")
         .groupBy("athlete_id", F.col("run_date").alias("date"))
-        .agg(F.sum("tss").alias("tss"), F.avg("efficiency").alias("efficiency"))
-    )
-
-
-def _first_response(day: Column) -> Column:
-    return day.withField("responses", F.lit([0.0] * len(_CONSTANTS)))
-
-
-def _next_response(previous: Column, day: Column) -> Column:
-    gap = F.datediff(day["date"], previous["date"])
-    daily_decay = F.lit([math.exp(-1 / days) for days in _CONSTANTS])
-    responses = F.zip_with(
-        previous["responses"], daily_decay, lambda level, kept: (level + (1 - kept) * previous["tss"]) * kept**gap
-    )
-    return day.withField("responses", responses)
-
-
-def _candidate_moments(days: DataFrame) -> DataFrame:
-    """Per athlete and candidate pair, the means and covariances of the model's terms; null with too little data."""
-    histories = days.groupBy(ATHLETE).agg(
-        F.sort_array(F.collect_list(F.struct("date", "tss", "efficiency"))).alias("days"),
-        F.count("efficiency").alias("observed_days"),
-        (varies("efficiency") & (F.count("efficiency") >= MIN_OBSERVED_DAYS)).alias("informative"),
-    )
-    responses = F.when(F.col("informative"), running_states(F.col("days"), _first_response, _next_response))
-    observed = F.filter(responses, lambda day: day["efficiency"].isNotNull())
-    candidates = (
-        histories.select("athlete_id", "observed_days", F.inline_outer(observed))
-        .select("*", F.posexplode(F.lit(list(FITNESS_CANDIDATES))).alias("slow", "fitness_days"))
-        .select("*", F.posexplode(F.lit(list(FATIGUE_CANDIDATES))).alias("fast", "fatigue_days"))
-        .withColumn("fitness", F.get("responses", "slow"))
-        .withColumn("fatigue", F.get("responses", F.col("fast") + len(FITNESS_CANDIDATES)))
-    )
-    return candidates.groupBy("athlete_id", "observed_days", *STANDARD).agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in ("fitness", "fatigue", "efficiency")),
-        *(F.var_pop(name).alias(f"var_{name}") for name in ("fitness", "fatigue", "efficiency")),
-        F.covar_pop("fitness", "fatigue").alias("shared"),
-        F.covar_pop("fitness", "efficiency").alias("benefit"),
-        (-F.covar_pop("fatigue", "efficiency")).alias("harm"),
-    )
-
-
-def _solution(fitness_gain: Column, fatigue_gain: Column) -> Column:
-    """A least-squares solution, ordered by what it explains; null if training would act in reverse."""
-    explained = (fitness_gain * F.col("benefit") + fatigue_gain * F.col("harm")) / F.col("var_efficiency")
-    baseline = F.col("mean_efficiency") - fitness_gain * F.col("mean_fitness") + fatigue_gain * F.col("mean_fatigue")
-    solution = F.struct(
-        F.round(explained, 9).alias("r_squared"),
-        *(F.col(name).cast("long").alias(name) for name in STANDARD),
-        baseline.alias("baseline_m_per_beat"),
-        fitness_gain.alias("fitness_gain"),
-        fatigue_gain.alias("fatigue_gain"),
-    )
-    return F.when((fitness_gain >= 0) & (fatigue_gain >= 0), solution)
-
-
-def _best_solution() -> Column:
-    """Non-negative least squares in two gains: the best of using both, either one, or neither."""
-    fitness, fatigue, shared, benefit, harm = map(F.col, ["var_fitness", "var_fatigue", "shared", "benefit", "harm"])
-    determinant, unused = fitness * fatigue - shared**2, F.lit(0.0)
-    return F.greatest(
-        _solution(
-            F.try_divide(benefit * fatigue + harm * shared, determinant),
-            F.try_divide(harm * fitness + benefit * shared, determinant),
-        ),
-        _solution(F.try_divide(benefit, fitness), unused),
-        _solution(unused, F.try_divide(harm, fatigue)),
-        _solution(unused, unused),
+        .agg(F.sum("tss").alias("tss"), F.round(efficiency, 9).alias("efficiency"), minutes.alias("minutes"))
     )
 
 
 def fit(days: DataFrame) -> DataFrame:
     """One row per athlete of `training_days`: the time constants to use, the gains, and how much they explain.
 
-    Short histories fit many pairs about equally well. The `best_` pair is therefore taken, and marked
-    `is_personal`, only if Akaike's criterion says that it is worth its two extra parameters. An athlete with too
-    few days to fit anything gets the standard constants and nulls.
+    A day weighs by its minutes. Most histories fit many constants about equally well; then a constant is not
+    `_identified`, its `best_` value is null, and the standard one is used. Identified constants are used, and marked
+    `is_personal`, if Akaike's criterion prefers them. Figures that need more days than an athlete has are null.
     """
-    is_standard = F.array(*STANDARD) == F.lit(list(STANDARD.values()))
-    fits = (
-        _candidate_moments(days)
-        .withColumn("solution", _best_solution())
-        .groupBy("athlete_id", "observed_days")
-        .agg(F.max("solution").alias("best"), F.max(F.when(is_standard, F.col("solution"))).alias("standard"))
-    )
-    penalty = F.exp(2 * len(STANDARD) / F.col("observed_days"))
-    is_personal = holds((1 - F.col("best.r_squared")) * penalty < 1 - F.col("standard.r_squared"))
-    return fits.withColumn("chosen", F.when(is_personal, F.col("best")).otherwise(F.col("standard"))).select(
-        "athlete_id",
-        "observed_days",
-        *(F.coalesce(f"chosen.{name}", F.lit(usual)).alias(name) for name, usual in STANDARD.items()),
-        is_personal.alias("is_personal"),
-        "chosen.baseline_m_per_beat",
-        "chosen.fitness_gain",
-        "chosen.fatigue_gain",
-        "chosen.r_squared",
-        F.col("standard.r_squared").alias("standard_r_squared"),
-        *(F.col(f"best.{name}").alias(f"best_{name}") for name in (*STANDARD, "r_squared")),
+    schema = StructType.fromDDL(_FIT)
+    arrow_type = to_arrow_type(schema)
+
+    def fit_histories(histories: pa.Array) -> pa.Array:
+        columns = ([field.to_numpy(zero_copy_only=False) for field in own.values.flatten()] for own in histories)
+        return pa.array([_fit_athlete(_History(*own)) for own in columns], arrow_type)
+
+    day = F.struct(F.unix_date("date").alias("day"), "tss", "efficiency", "minutes")
+    histories = days.groupBy(ATHLETE).agg(
+        F.count("efficiency").alias("observed_days"), F.sort_array(F.collect_list(day)).alias("days")
     )
+    fitted = histories.withColumn("fit", F.arrow_udf(fit_histories, schema)("days"))
+    return fitted.select("athlete_id", "observed_days", "fit.*")
+
+
+class _Solutions(NamedTuple):
+    """Each is a matrix, with a row per fitness constant and a column per fatigue constant."""
+
+    r_squared: np.ndarray
+    baseline_m_per_beat: np.ndarray
+    fitness_gain: np.ndarray
+    fatigue_gain: np.ndarray
+
+
+class _History:
+    def __init__(self, days: np.ndarray, stress: np.ndarray, efficiency: np.ndarray, minutes: np.ndarray):
+        self._gaps, self._stress, self._observed = np.diff(days), stress, ~np.isnan(efficiency)
+        self.efficiency = efficiency[self._observed]
+        self._weights = minutes[self._observed] / minutes[self._observed].sum()
+
+    def _responses(self, constants: np.ndarray) -> np.ndarray:
+        """For each observed day and each constant, the exponential mean of the stress before that day."""
+        fading = np.exp(-self._gaps[:, None] / constants)
+        doses = -np.expm1(-1 / constants) * self._stress[:, None]
+        levels = np.zeros_like(doses)
+        for day, faded in enumerate(fading):
+            levels[day + 1] = (levels[day] + doses[day]) * faded
+        return levels[self._observed]
+
+    def solve(self, slow: np.ndarray, fast: np.ndarray) -> _Solutions:
+        """Least squares with gains that are not negative: the best of using both, either one, or neither."""
+        terms = np.column_stack([self._responses(np.append(slow, fast)), self.efficiency])
+        means = self._weights @ terms
+        moments = (terms - means).T @ (self._weights[:, None] * (terms - means))
+        fitness, fatigue = np.ix_(np.arange(len(slow)), len(slow) + np.arange(len(fast)))
+        of_fitness, of_fatigue, shared = moments[fitness, fitness], moments[fatigue, fatigue], moments[fitness, fatigue]
+        benefit, harm, unused = moments[fitness, -1], -moments[fatigue, -1], np.zeros_like(shared)
+
+        determinant = of_fitness * of_fatigue - shared**2
+        distinct = (determinant > 1e-9 * of_fitness * of_fatigue) & (slow[:, None] > fast)
+        with np.errstate(all="ignore"):
+            together = np.array([benefit * of_fatigue + harm * shared, harm * of_fitness + benefit * shared]) / determinant
+            alone = [(unused + benefit / of_fitness, unused), (unused, unused + harm / of_fatigue)]
+            gains = np.array([together * distinct, *alone])
+        gains = np.where((np.isfinite(gains) & (gains >= 0)).all(axis=1, keepdims=True), gains, 0)
+        explained = (gains[:, 0] * benefit + gains[:, 1] * harm) / moments[-1, -1]
+        gained, lost = np.take_along_axis(gains, explained.argmax(axis=0)[None, None], axis=0)[0]
+        baseline = means[-1] - gained * means[fitness] + lost * means[fatigue]
+        return _Solutions(explained.max(axis=0), baseline, gained, lost)
+
+    def at(self, constants: np.ndarray | tuple[float, float]) -> dict[str, float]:
+        """The solution for one pair of constants."""
+        solved = self.solve(*np.reshape(constants, (2, 1)))
+        return {name: round(float(value[0, 0]), 9) for name, value in solved._asdict().items()}
+
+
+def _search(history: _History) -> tuple[np.ndarray, float, np.ndarray]:
+    """The best pair of constants, what it explains, and whether the data identify each of the two."""
+    grids, step, tried = (FIRST_GRID, FIRST_GRID), np.log(FIRST_GRID[1] / FIRST_GRID[0]), []
+    for _ in range(1 + _REFINEMENTS):
+        explained = history.solve(*grids).r_squared
+        tried.append(np.stack([*np.meshgrid(*grids, indexing="ij"), explained]).reshape(3, -1))
+        *best, most = tried[-1][:, explained.argmax()]
+        step *= 0.6
+        grids = [constant * np.exp(step * np.arange(-4, 5)) for constant in best]
+
+    *constants, explained = np.hstack(tried)
+    free_days = len(history.efficiency) - _LINEAR_TERMS - len(STANDARD)
+    plausible = np.array(constants)[:, 1 - explained <= (1 - most) * np.exp(_CHI_SQUARED / free_days) + 1e-9]
+    low, high = plausible.min(axis=1), plausible.max(axis=1)
+    return np.round(best, 1), most, (high <= WIDEST_INTERVAL * low) & (FIRST_GRID[0] < low) & (high < FIRST_GRID[-1])
+
+
+def _fit_athlete(history: _History) -> dict:
+    count, constants, identified, found = len(history.efficiency), STANDARD, (False, False), {}
+    if count > _LINEAR_TERMS and np.ptp(history.efficiency):
+        found = history.at(STANDARD)
+        found["standard_r_squared"] = found["r_squared"]
+    if found and count > _LINEAR_TERMS + len(STANDARD):
+        best, most, identified = _search(history)
+        found |= dict(zip(("best_fitness_days", "best_fatigue_days"), np.where(identified, best, None)))
+        found["best_r_squared"] = round(most, 9)
+        personal = np.where(identified, best, STANDARD)
+        own = history.at(personal)
+        if (1 - own["r_squared"]) * np.exp(2 * identified.sum() / count) < 1 - found["r_squared"]:
+            constants, found = personal, found | own
+    return found | {
+        "fitness_days": constants[0],
+        "fatigue_days": constants[1],
+        "is_personal": constants is not STANDARD,
+        "fitness_identified": identified[0],
+        "fatigue_identified": identified[1],
+    }

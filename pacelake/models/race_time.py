@@ -1,8 +1,11 @@
 """Half-marathon times from everyday runs, learned from the watch's predictions.
 
-The logarithm of the time is linear in the logarithms of training speed, heart rate and threshold. Athletes
-are dealt into folds, and each is scored by weights fitted without their own fold. Least squares needs only
-sums of products, so one aggregation trains all folds at once.
+The logarithm of the time is linear in the logarithms of training speed, heart rate and threshold, and is fitted
+with a Cauchy loss, so that a glitch in a label has little say. How far that line is trusted is learned for each
+speed: where few athletes train, or their labels do not follow it, the estimate moves to the typical time.
+
+Athletes are dealt into folds, and each is scored by a model fitted without their own fold. Every step needs only
+sums, so one aggregation serves all folds.
 """
 
 import math
@@ -12,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.models.parameters import StoredModel, clipped, stable
+from pacelake.functions.rounding import or_zero
+from pacelake.models.parameters import StoredModel, stable
 from pacelake.operators.joins import thresholds
 from pacelake.operators.planning import RACE_METRES
 from pacelake.operators.runs import is_moving_with_pulse
@@ -25,9 +29,6 @@ TYPICAL_SPEED_M_S = 3.0
 TYPICAL_HR_BPM = 150
 TYPICAL_LTHR_BPM = 168
 
-# Slower than this is walking, which says nothing about a race. An athlete who only walks counts as typical.
-RUNNING_SPEED_M_S = 1.8
-
 # Each feature with its weight before any label is seen: race speed is proportional to training speed, to the
 # threshold, and to the inverse of the heart rate that the training took.
 PRIOR_WEIGHTS = {
@@ -38,56 +39,118 @@ PRIOR_WEIGHTS = {
 }
 FEATURES = list(PRIOR_WEIGHTS)
 
-# A label outside 45 minutes to 6 hours is a glitch and is not learned from.
-PLAUSIBLE_SECONDS = (2700, 21600)
-
 _RIDGE = 0.1
+_REWEIGHTINGS = 3
+
+# A label that is this far from the line, as a logarithm, counts half.
+_LOSS_SCALE = 0.15
+
+# Speeds are grouped in bands of this width, as a logarithm, and the evidence of a band reaches about three bands far.
+_BAND = 0.05
+_REACH = 3
+
+# The number of athletes near a speed at which the line is trusted by half.
+_DOUBT = 0.05
 
 
 def features(samples: DataFrame, athletes: DataFrame) -> DataFrame:
-    """One row per athlete who has a moving sample with a pulse."""
-    is_running = F.col("enhanced_speed") > RUNNING_SPEED_M_S
+    """One row per athlete who has a moving sample with a pulse. Means are over metres, so walking breaks weigh less."""
+    speed = F.col("enhanced_speed")
     usual = (
         samples.where(is_moving_with_pulse())
         .groupBy(ATHLETE)
         .agg(
-            F.avg(F.when(is_running, F.col("enhanced_speed"))).alias("speed"),
-            F.avg(F.when(is_running, F.col("heart_rate"))).alias("hr"),
+            (F.sum(speed * speed) / F.sum(speed)).alias("speed"),
+            (F.sum(speed * F.col("heart_rate")) / F.sum(speed)).alias("hr"),
         )
     )
     typical = {"speed": TYPICAL_SPEED_M_S, "hr": TYPICAL_HR_BPM, "lthr": TYPICAL_LTHR_BPM}
     return usual.join(thresholds(athletes), ATHLETE, "left").select(
         "athlete_id",
         F.lit(1.0).alias("constant"),
-        *(clipped(F.ln(F.col(name) / centre), 0.6).alias(f"log_{name}") for name, centre in typical.items()),
+        *(or_zero(F.ln(F.col(name) / centre)).alias(f"log_{name}") for name, centre in typical.items()),
     )
 
 
-def _fold() -> Column:
+def _own_fold() -> Column:
     return F.pmod(F.hash("athlete_id"), F.lit(FOLDS))
 
 
+def _speed_band() -> Column:
+    return F.floor(F.round(F.col("log_speed") / _BAND, 6))
+
+
+def _of_fold(by_fold: list[list[float]], fold: Column) -> Column:
+    return F.get(F.from_json(F.lit(str(by_fold)), "array<array<double>>"), fold)
+
+
+def _line(weights: list[list[float]], fold: Column) -> Column:
+    own = _of_fold(weights, fold)
+    return sum(own[index] * F.col(name) for index, name in enumerate(FEATURES))
+
+
 @dataclass(frozen=True)
 class RaceTimes(StoredModel):
-    """For each fold, the weights that were fitted on all the other folds."""
+    """For each fold: the line's `weights`, the `typical` log time, and its `trust` in each of the speed `bands`."""
 
     weights: list[list[float]]
+    typical: list[float]
+    bands: list[int]
+    trust: list[list[float]]
 
     def score(self, runners: DataFrame) -> DataFrame:
         """Add `estimated_seconds` to rows of `features`, whether or not they were trained on."""
-        weights = F.get(F.lit(self.weights), _fold())
-        log_seconds = sum(weights[index] * F.col(name) for index, name in enumerate(FEATURES))
+        place = F.array_position(F.lit(self.bands).cast("array<long>"), _speed_band()) - 1
+        trust = or_zero(F.get(_of_fold(self.trust, _own_fold()), place.cast("int")))
+        typical = F.get(F.lit(self.typical), _own_fold())
+        log_seconds = typical + trust * (_line(self.weights, _own_fold()) - typical)
         return runners.withColumn("estimated_seconds", F.exp(F.round(log_seconds, 6)))
 
 
 def fit(runners: DataFrame) -> RaceTimes:
-    """Train on the rows of `features` that have `label_seconds`, by ridge regression toward the prior weights."""
-    columns = [F.col(name) for name in FEATURES]
-    products = F.array(*(F.sum(left * right) for left in columns for right in (*columns, F.ln("label_seconds"))))
-    labelled = runners.where(F.col("label_seconds").between(*PLAUSIBLE_SECONDS))
-    sums = np.zeros((FOLDS, len(columns), len(columns) + 1))
-    for fold, values in labelled.groupBy(_fold()).agg(products).collect():
-        sums[fold].flat = values
-    prior = _RIDGE * np.column_stack([np.eye(len(columns)), list(PRIOR_WEIGHTS.values())])
-    equations = (np.delete(sums, fold, axis=0).sum(axis=0) + prior for fold in range(FOLDS))
-    return RaceTimes([stable(np.linalg.solve(system[:, :-1], system[:, -1])) for system in equations])
+    """Train on all rows of `features` that have a positive `label_seconds`."""
+    others = F.explode(F.array_remove(F.lit(list(range(FOLDS))), _own_fold()))
+    examples = runners.where("label_seconds > 0").withColumns({"fold": others, "target": F.ln("label_seconds")})
+    weights, typical = [list(PRIOR_WEIGHTS.values()) for _ in range(FOLDS)], [PRIOR_WEIGHTS["constant"]] * FOLDS
+
+    # Rounded values keep the exact medians' state small.
+    medians = (F.median(F.round(value, 3)) for value in (F.col("target"), _miss(weights)))
+    for fold, middle, miss in examples.groupBy("fold").agg(*medians).collect():
+        typical[fold], weights[fold][0] = middle, weights[fold][0] + miss
+    prior = [np.array(own) for own in weights]
+    for _ in range(_REWEIGHTINGS):
+        weights = _refit(examples, weights, prior)
+    return RaceTimes(weights, typical, *_trust(examples, weights, typical))
+
+
+def _miss(weights: list[list[float]]) -> Column:
+    return F.col("target") - _line(weights, F.col("fold"))
+
+
+def _refit(examples: DataFrame, weights: list[list[float]], prior: list[np.ndarray]) -> list[list[float]]:
+    """Ridge regression toward the `prior`, in which a label counts less the more the last `weights` miss it."""
+    weighted = examples.withColumn("say", 1 / (1 + (_miss(weights) / _LOSS_SCALE) ** 2))
+    products = ", ".join(f"sum(say * {left} * {right})" for left in FEATURES for right in (*FEATURES, "target"))
+    systems = [_RIDGE * np.column_stack([np.eye(len(FEATURES)), own]) for own in prior]
+    for fold, sums in weighted.groupBy("fold").agg(F.expr(f"array({products})")).collect():
+        systems[fold] += np.reshape(sums, systems[fold].shape)
+    return [stable(np.linalg.solve(system[:, :-1], system[:, -1])) for system in systems]
+
+
+def _trust(examples: DataFrame, weights: list[list[float]], typical: list[float]) -> tuple[list[int], list[list[float]]]:
+    """For the speed bands near any label, the share of the line's lead over the typical time that labels bear out."""
+    centre = F.get(F.lit(typical), "fold")
+    claimed, observed = _line(weights, F.col("fold")) - centre, F.col("target") - centre
+    say = 1 / (1 + (F.least(F.abs(observed), F.abs(observed - claimed)) / _LOSS_SCALE) ** 2)
+    sums = examples.groupBy("fold", _speed_band()).agg(
+        F.count("*"), F.sum(say * claimed * observed), F.sum(say * claimed * claimed)
+    )
+    folds, seen, *evidence = np.array(sorted(sums.collect()), float).reshape(-1, 5).T
+    bands = np.unique(seen[:, None] + np.arange(-4 * _REACH, 4 * _REACH + 1))
+    nearness = np.exp(-0.5 * ((bands[:, None] - seen) / _REACH) ** 2)
+    trust = []
+    for fold in range(FOLDS):
+        athletes, borne_out, claims = (nearness @ (values * (folds == fold)) for values in evidence)
+        share = np.clip((borne_out + _LOSS_SCALE**2) / (claims + _LOSS_SCALE**2), 0, 1)
+        trust.append(stable(share * athletes / (athletes + _DOUBT)))
+    return bands.astype(int).tolist(), trust

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import each_date
 
+_BLOCK = 32
+
 
 def by_date() -> WindowSpec:
     """An athlete's rows in date order. Range frames over it count calendar days."""
@@ -21,12 +23,24 @@ def is_newest(column: str) -> Column:
 def running_states(
     items: Column, first: Callable[[Column], Column], step: Callable[[Column, Column], Column]
 ) -> Column:
-    """Every state of a recurrence over a non-empty array: `first(item)`, then `step(previous state, item)`."""
-    return F.aggregate(
-        F.slice(items, 2, F.size(items)),
-        F.array(first(items[0])),
-        lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))),
-    )
+    """Every state of a recurrence over a non-empty array: `first(item)`, then `step(previous state, item)`.
+
+    Adding to an array copies it. So one fold carries a single state from block to block, and the states within a
+    short block are listed from there. The time per item then hardly depends on the array's length.
+    """
+
+    def scan(elements: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(
+            elements,
+            F.array(start),
+            lambda states, element: F.concat(states, F.array(advance(F.element_at(states, -1), element))),
+        )
+
+    starts = F.sequence(F.lit(2), F.size(items) + 1, F.lit(_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(items, start, _BLOCK))
+    all_but_last = F.slice(blocks, 1, F.size(starts) - 1)
+    entries = scan(all_but_last, first(items[0]), lambda state, block: F.aggregate(block, state, step))
+    return F.flatten(F.zip_with(blocks, entries, lambda block, entry: scan(F.slice(block, 1, _BLOCK - 1), entry, step)))
 
 
 def hold_until_next(days: DataFrame, last: Column, held_from: str) -> DataFrame:

@@ -1,10 +1,12 @@
 from datetime import date, datetime
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from pacelake.functions import dates, formats, rounding, rules, zones
+from pacelake.operators.series import running_states
 from tests.builders import frame
 
 
@@ -81,3 +83,10 @@ def test_a_cut_starts_the_higher_zone(check):
 def test_only_the_highest_band_must_be_exceeded(check):
     expected = {4.9: 1, 5.0: 2, 10.0: 3, 15.0: 3, 15.1: 4, None: None}
     check(lambda value: rules.band_number(value, (5, 10, 15)), "double", expected)
+
+
+def test_running_states_cross_their_blocks(spark):
+    lengths = frame(spark, "length int", [(length,) for length in (1, 2, 31, 32, 33, 34, 64, 65, 200)])
+    states = running_states(F.sequence(F.lit(1), "length"), lambda item: item, lambda state, item: (3 * state + item) % 1009)
+    for length, found in lengths.select("length", states).collect():
+        assert found == list(accumulate(range(1, length + 1), lambda state, item: (3 * state + item) % 1009))

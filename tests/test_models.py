@@ -15,7 +15,7 @@ from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
 from pacelake.session import temporary_settings
 from pacelake.sources.lake import Lake
-from tests.builders import at, checkin, day, document, frame, only, run, values
+from tests.builders import at, athlete, checkin, day, document, frame, only, run, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -166,38 +166,82 @@ def test_the_stored_race_model_scores_new_athletes_however_odd(spark, sample_dir
     assert 10_800 > times[1] > times[2] > 3600 and times[3] > 0
 
 
-def test_time_constants_are_recovered_from_a_known_response(spark):
-    chance, truths, days = random.Random(3), {1: (21, 3), 2: (60, 10), 3: (42, 7)}, []
-    for who, constants in truths.items():
-        loads = {
-            offset: chance.uniform(20, 150)
-            for offset in range(-300, 0)
-            if chance.random() < 0.5 + 0.4 * math.sin(offset / 20)
-        }
-        for offset, tss in loads.items():
-            fitness, fatigue = (
-                sum(
-                    load * (1 - math.exp(-1 / tau)) * math.exp((past - offset) / tau)
-                    for past, load in loads.items()
-                    if past < offset
-                )
-                for tau in constants
-            )
-            days.append((who, day(offset), tss, 1.1 + 0.004 * fitness - 0.002 * fatigue + chance.gauss(0, 0.0005)))
-    days += [(4, day(-i), 50, 1.2) for i in range(30)] + [(5, day(-i), 50, 1 + i) for i in range(3)]
-    days += [(6, date(2025, 1, 1 + i), 0, 1 + i % 2) for i in range(20)]
-    fits = fitness_fatigue.fit(frame(spark, "athlete_id bigint, date date, tss double, efficiency double", days))
-    assert values(fits, "athlete_id", "fitness_days", "fatigue_days", "is_personal") == [
-        (1, 21, 3, True),
-        (2, 60, 10, True),
-        (3, 42, 7, False),
-        (4, 42, 7, False),
-        (5, 42, 7, False),
-        (6, 42, 7, False),
-    ]
-    assert values(fits.where("athlete_id > 3"), "observed_days", "best_r_squared") == [(3, None), (20, 0), (30, None)]
-    for row in fits.where("athlete_id <= 3").collect():
-        assert (row.baseline_m_per_beat, row.fitness_gain, row.fatigue_gain) == pytest.approx(
-            (1.1, 0.004, 0.002), rel=0.02
+def race_errors(spark, source, speeds: list[float], labels: list[int]) -> np.ndarray:
+    """Each athlete's absolute error, as a share of the mean error of always answering the mean label."""
+    folder = source(
+        run_samples=[
+            run("a", at(0), 1, athlete_id=who, enhanced_speed=speed, heart_rate=150)[0] for who, speed in enumerate(speeds)
+        ],
+        snapshot_docs=[
+            document("race_predictions", 0, {"timeHalfMarathon": label}, athlete_id=who) for who, label in enumerate(labels)
+        ],
+    )
+    _, estimates = zip(*values(models.race_time_model(spark, folder), "athlete_id", "estimated_seconds"))
+    return np.abs(np.subtract(estimates, labels)) / np.abs(labels - np.mean(labels)).mean()
+
+
+@pytest.mark.parametrize(
+    "speeds",
+    [np.linspace(1.0, 1.8, 60), np.append(np.linspace(0.6, 1.4, 20), np.linspace(2.5, 9, 40))],
+    ids=["slow", "mixed"],
+)
+def test_race_times_are_learned_at_any_speed(spark, source, speeds):
+    labels = [round(25_000 / speed**1.2) for speed in speeds]
+    assert race_errors(spark, source, speeds.tolist(), labels).mean() < 0.15
+
+
+def test_glitches_in_the_labels_have_little_say(spark, source):
+    speeds = np.linspace(2.2, 4, 60).tolist()
+    labels = [round(20_000 / speed) for speed in speeds]
+    labels[7], labels[50] = 1, 30
+    assert np.delete(race_errors(spark, source, speeds, labels), [7, 50]).mean() < 0.05
+
+
+def responding_days(constants: tuple[float, float], chance: random.Random) -> list[tuple[int, int, float]]:
+    """The offset, minutes and efficiency of the runs of an athlete who always runs at threshold."""
+    minutes = {
+        offset: 3 * chance.randint(2, 30)
+        for offset in range(-300, 0)
+        if chance.random() < 0.5 + 0.4 * math.sin(offset / 20)
+    }
+    days = []
+    for offset, length in minutes.items():
+        earlier = [(offset - past, own / 0.6) for past, own in minutes.items() if past < offset]
+        fitness, fatigue = (
+            sum(tss * (1 - math.exp(-1 / tau)) * math.exp(-ago / tau) for ago, tss in earlier) for tau in constants
+        )
+        days.append((offset, length, 1.1 + 0.004 * fitness - 0.002 * fatigue + chance.gauss(0, 0.0002)))
+    return days
+
+
+def test_time_constants_are_recovered_from_samples(spark, source):
+    chance, truths = random.Random(3), {1: (17.3, 2.6), 2: (75.5, 11.4), 3: (42, 7)}
+    samples = [
+        sample
+        for who, constants in truths.items()
+        for offset, minutes, efficiency in responding_days(constants, chance)
+        for sample in run(
+            str(offset), at(offset), 2, athlete_id=who, step=60 * minutes, heart_rate=150, enhanced_speed=2.5 * efficiency
         )
-        assert row.r_squared > 0.99
+    ]
+    folder = source(run_samples=samples, athletes=[athlete(who, lthr=150) for who in truths])
+    fits = {row.athlete_id: row for row in models.fitness_fatigue_fit(spark, folder).collect()}
+    assert fits[1].is_personal and fits[2].is_personal
+    for who, row in fits.items():
+        assert row.fitness_identified and row.fatigue_identified and row.r_squared > 0.99
+        assert (row.fitness_days, row.fatigue_days) == pytest.approx(truths[who], rel=0.02)
+        gains = row.baseline_m_per_beat, row.fitness_gain, row.fatigue_gain
+        assert gains == pytest.approx((1.1, 0.004, 0.002), rel=0.02)
+
+
+def test_constants_that_the_data_cannot_tell_are_marked_and_stay_standard(spark):
+    chance = random.Random(1)
+    days = [(4, day(-i), 50, 1.2, 30) for i in range(30)] + [(5, day(-i), 50, 1 + i, 30) for i in range(3)]
+    days += [(6, date(2025, 1, 1 + i), 0, 1 + i % 2, 30) for i in range(20)] + [(7, day(0), 50, None, None)]
+    days += [(8, day(-i), chance.uniform(20, 150), chance.gauss(1.2, 0.1), 30) for i in range(90)]
+    schema = "athlete_id bigint, date date, tss double, efficiency double, minutes double"
+    fits = fitness_fatigue.fit(frame(spark, schema, days))
+    columns = "fitness_days", "fatigue_days", "is_personal", "fitness_identified", "best_fatigue_days"
+    assert values(fits, *columns) == [(42, 7, False, False, None)] * 5
+    explained = values(fits.where("athlete_id < 8"), "observed_days", "best_r_squared")
+    assert explained == [(0, None), (3, None), (20, 0), (30, None)]
