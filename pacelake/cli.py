@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from pacelake.plans import (
+    exports,
     intensity,
     landing,
     models,
@@ -27,6 +28,7 @@ from pacelake.session import build_session
 _JOB_MODULES = (
     landing,
     silver,
+    exports,
     profiles,
     training_load,
     runs,

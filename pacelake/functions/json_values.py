@@ -33,6 +33,12 @@ def read_object(column: str, schema: T.StructType | T.MapType) -> Column:
     return F.expr(f"coalesce({_read_well_typed(column, schema)}, {careful})")
 
 
+def read_identifier(column: str, member: str) -> Column:
+    """A member of a JSON object that is text, or a whole number standing for its digits; otherwise null."""
+    text, number = (_conform("parsed", data_type, f"$.{member}") for data_type in (T.StringType(), T.LongType()))
+    return F.expr(_let("parsed", f"try_parse_json({column})", f"coalesce({text}, string({number}))"))
+
+
 def _let(name: str, value: str, expression: str) -> str:
     """`expression`, in which `name` stands for `value` and is computed once however often it is used."""
     return f"transform(array({value}), {name} -> {expression})[0]"

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.rules import first_label
-from pacelake.operators.joins import lookup
 from pacelake.operators.ranking import first_per_key
 from pacelake.schemas import RUN, SIGNALS, SIGNAL_COLUMNS
 from pacelake.session import ship_with_tasks
@@ -55,10 +54,14 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("fault", faults).append_column("record_count", counts)
 
 
+def inspect(run_archives: DataFrame) -> DataFrame:
+    """Add each archive's `fault`, null if it is sound, and its `record_count`."""
+    return run_archives.mapInArrow(_inspect, f"{run_archives.schema.toDDL()}, fault string, record_count bigint")
+
+
 def inspect_new(archives: DataFrame, known_runs: DataFrame) -> DataFrame:
-    """The run archives that are not among `known_runs`, with `fault`, null if sound, and `record_count`."""
-    unknown = of_runs(archives).join(known_runs.select(RUN).distinct(), RUN, "left_anti")
-    return unknown.mapInArrow(_inspect, f"{unknown.schema.toDDL()}, fault string, record_count bigint")
+    """`inspect` the run archives that are not among `known_runs`."""
+    return inspect(of_runs(archives).join(known_runs.select(RUN).distinct(), RUN, "left_anti"))
 
 
 def corrupt(inspected: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def audit(archives: DataFrame, inspected: DataFrame) -> DataFrame:
     """The `status` of every archive, given the findings of `inspect_new` on those of unknown runs."""
     findings = inspected.select(*RUN, *DOWNLOAD_ORDER, "fault", "record_count").distinct()
     standing = first_sound(findings).select(*RUN, F.col("archive_id").alias("standing_id"))
-    checked = lookup(findings, standing, RUN, spread_by=["archive_id"]).drop(*RUN)
+    checked = findings.join(standing, RUN, "left").drop(*RUN)
     statuses = {
         "ignored": F.col("activity_id").isNull(),
         "already_stored": F.col("record_count").isNull(),

@@ -3,25 +3,18 @@
 Only striding samples count. Standing at a crossing would otherwise drag down cadence and ground contact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, period_number
 from pacelake.functions.formats import pace_text
 from pacelake.functions.rounding import half_up, or_zero
 from pacelake.functions.rules import band_number, first_label, holds
-from pacelake.functions.zones import SHARE_COLUMNS
+from pacelake.functions.zones import SHARE_COLUMNS, zone_of
 from pacelake.operators import zones
+from pacelake.operators.joins import with_lthr
 from pacelake.operators.ranking import number_rows
-from pacelake.operators.runs import (
-    is_striding,
-    newest,
-    newest_first,
-    per_run,
-    per_run_with_shares,
-    steps_per_minute,
-    without_older_samples,
-)
+from pacelake.operators.runs import is_striding, newest_first, per_run, steps_per_minute
 from pacelake.schemas import ATHLETE, RUN
 
 HOUR = 3600
@@ -88,10 +81,15 @@ def _thirds() -> dict[str, Column]:
     }
 
 
+def _hour(timestamp: str) -> Column:
+    """The number of the clock hour. A recording may lack times; what has none comes first."""
+    return F.coalesce(period_number(timestamp, HOUR), F.lit(-(2**62)))
+
+
 def _numbered(samples: DataFrame) -> DataFrame:
     """The striding samples with their `position` in the run."""
     striding = samples.where(is_striding())
-    return number_rows(striding, RUN, period_number("ts", HOUR), SAMPLE_ORDER, "position", total="run_length")
+    return number_rows(striding, RUN, _hour("ts"), SAMPLE_ORDER, "position", total="run_length")
 
 
 def _third_paces() -> list[Column]:
@@ -107,7 +105,7 @@ def run_mechanics(samples: DataFrame) -> DataFrame:
     measures = _mechanics()
     runs = per_run(samples.where(is_striding()), **measures)
     distance, *others = measures
-    return number_rows(runs, ATHLETE, -period_number("start_ts", HOUR), newest_first(), "recency").select(
+    return number_rows(runs, ATHLETE, -_hour("start_ts"), newest_first(), "recency").select(
         *RUN,
         "recency",
         F.col("start_ts").alias("run_date"),
@@ -128,14 +126,31 @@ def run_form(samples: DataFrame) -> DataFrame:
     return per_run(_numbered(samples), **_mechanics(), **_thirds())
 
 
+def _newest_hours(striding: DataFrame, limit: int) -> DataFrame:
+    """The hours of each athlete's newest runs, with the run's `recency`, its length, and its samples `before` each."""
+    run = Window.partitionBy(RUN)
+    hours = striding.groupBy(*RUN, "hour").agg(F.count("*").alias("samples"), F.min("ts").alias("first_ts"))
+    counted = hours.select(
+        *RUN,
+        "hour",
+        (F.sum("samples").over(run.orderBy("hour")) - F.col("samples")).alias("before"),
+        F.sum("samples").over(run).alias("run_length"),
+        F.min("first_ts").over(run).alias("start_ts"),
+    )
+    recency = F.dense_rank().over(Window.partitionBy(ATHLETE).orderBy(*newest_first()))
+    return counted.withColumn("recency", recency).where(F.col("recency") <= limit).drop("start_ts")
+
+
 def _newest_form(samples: DataFrame, athletes: DataFrame, limit: int) -> DataFrame:
     """The form of each athlete's newest runs. These are found first, so that the older ones are never sorted."""
-    # The join below implies this filter. Stating it makes both uses of `wanted` alike, so Spark computes it once.
-    keyed = samples.where("athlete_id IS NOT NULL AND activity_id IS NOT NULL")
-    wanted = newest(per_run(keyed.where(is_striding())), limit)
-    numbered = _numbered(without_older_samples(samples, wanted))
-    form = per_run_with_shares(numbered, athletes, **_mechanics(), **_thirds())
-    return form.join(wanted.select(*RUN, "recency"), RUN)
+    striding = samples.where(is_striding()).withColumn("hour", _hour("ts"))
+    wanted = with_lthr(_newest_hours(striding, limit), athletes).hint("shuffle_hash")
+    in_hour = Window.partitionBy(*RUN, "hour").orderBy(*SAMPLE_ORDER)
+    numbered = striding.join(wanted, [*RUN, "hour"]).withColumns(
+        {"position": F.col("before") + F.row_number().over(in_hour), "zone": zone_of(F.col("heart_rate"), F.col("lthr"))}
+    )
+    measures = _mechanics() | _thirds() | zones.zone_counts(F.lit(1)) | {"recency": F.max("recency").cast("long")}
+    return per_run(numbered, **measures).withColumns(zones.shares_of_counts())
 
 
 def _headline() -> list[Column | str]:

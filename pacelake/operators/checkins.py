@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import parse_date
 from pacelake.functions.rules import first_label, holds
-from pacelake.operators import documents
 from pacelake.operators.ranking import last_per_key
 
 # The soreness scale, and where on it moderate and high soreness start.
@@ -43,9 +42,9 @@ def validate(checkins: DataFrame) -> DataFrame:
     return checked.join(deciding, "checkin_id", "left").fillna({"in_force": False})
 
 
-def map_entries(daily_input_fetches: DataFrame) -> DataFrame:
-    """The entries of each athlete's newest date-to-soreness map; `date` is null where the `key` is none."""
-    entries = documents.latest(daily_input_fetches).select("athlete_id", "doc_id", F.explode("doc"))
+def map_entries(maps: DataFrame) -> DataFrame:
+    """The entries of date-to-soreness documents; `date` is null where the `key` is none."""
+    entries = maps.select("athlete_id", "doc_id", F.explode("doc"))
     return entries.select("athlete_id", "doc_id", "key", parse_date(F.col("key")).alias("date"), "value.soreness")
 
 

@@ -7,19 +7,45 @@ from pacelake.functions.dates import in_seconds, week_of
 from pacelake.functions.rules import label_from
 from pacelake.functions.zones import COMPUTED_SOURCE, COUNT_COLUMNS, DEVICE_SOURCE, MINUTE_COLUMNS, SHARE_COLUMNS
 from pacelake.operators.ranking import top_per_key
-from pacelake.operators.runs import has_pulse
 from pacelake.operators.series import is_newest
-from pacelake.operators.zones import count_by_zone
 from pacelake.schemas import ATHLETE, RUN
 
 # Percent of a week in zones 1 and 2 from which each status starts; below them it is red.
 BALANCE_STATUS = {"green": 75, "orange": 60}
 
 
-def _sum_by_week(parts: DataFrame, zone_minutes: list[Column], source: str) -> DataFrame:
-    sums = (F.sum(minutes).alias(name) for name, minutes in zip(MINUTE_COLUMNS, zone_minutes))
-    weeks = parts.groupBy("athlete_id", "week_start").agg(*sums)
-    return weeks.withColumns({"total_min": sum(map(F.col, MINUTE_COLUMNS)), "source": F.lit(source)})
+def _sum_by_week(parts: DataFrame, week: Column, zone_minutes: list[Column], source: Column) -> DataFrame:
+    columns = (minutes.alias(name) for name, minutes in zip(MINUTE_COLUMNS, zone_minutes))
+    named = parts.select("athlete_id", week.alias("week_start"), source.alias("source"), *columns)
+    weeks = named.groupBy("athlete_id", "week_start", "source").agg(*(F.sum(name).alias(name) for name in MINUTE_COLUMNS))
+    total = sum(map(F.col, MINUTE_COLUMNS)).alias("total_min")
+    return weeks.select("athlete_id", "week_start", *MINUTE_COLUMNS, total, "source")
+
+
+def _device_minutes() -> list[Column]:
+    return [F.col("minutes") * F.col(share) / 100 for share in SHARE_COLUMNS]
+
+
+def _computed_minutes() -> list[Column]:
+    return [F.col(count) * F.col("pulse_minutes") for count in COUNT_COLUMNS]
+
+
+def _with_run_figures(zoned_days: DataFrame) -> DataFrame:
+    """Add the run's `minutes`, the `pulse_minutes` that each of its pulse samples stands for, and the `day_no`."""
+    run = Window.partitionBy(RUN)
+
+    def minutes_between(start: str, end: str) -> Column:
+        return in_seconds(F.max(end).over(run) - F.min(start).over(run)) / 60
+
+    pulses = sum(map(F.col, COUNT_COLUMNS))
+    return zoned_days.withColumns(
+        {
+            "minutes": minutes_between("start_ts", "end_ts"),
+            "pulses": pulses,
+            "pulse_minutes": F.try_divide(minutes_between("pulse_start_ts", "pulse_end_ts"), F.sum(pulses).over(run)),
+            "day_no": F.row_number().over(run.orderBy(F.asc_nulls_last("date"))),
+        }
+    )
 
 
 def newest_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
@@ -29,25 +55,25 @@ def newest_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
 
 def device_weeks(run_totals: DataFrame, hr_zones: DataFrame) -> DataFrame:
     """The minutes of each run that has watch zones, split by its shares, in the week of its start."""
-    runs = run_totals.select(*RUN, "minutes", week_of("start_ts").alias("week_start")).join(hr_zones, RUN)
-    return _sum_by_week(runs, [F.col("minutes") * F.col(share) / 100 for share in SHARE_COLUMNS], DEVICE_SOURCE)
+    runs = run_totals.select(*RUN, "minutes", "start_ts").join(hr_zones, RUN)
+    return _sum_by_week(runs, week_of("start_ts"), _device_minutes(), F.lit(DEVICE_SOURCE))
 
 
-def computed_weeks(samples: DataFrame, athletes: DataFrame) -> DataFrame:
-    """The minutes of each run spread evenly over its pulse samples, each in its own zone and week."""
-    dated = samples.where(has_pulse()).withColumn("week_start", week_of("ts"))
-    run = Window.partitionBy(RUN)
-    run_minutes = in_seconds(F.max("end_ts").over(run) - F.min("start_ts").over(run)) / 60
-    parts = count_by_zone(dated, athletes, [*RUN, "week_start"]).withColumn(
-        "sample_minutes", run_minutes / F.sum("sample_count").over(run)
-    )
-    return _sum_by_week(parts, [F.col(count) * F.col("sample_minutes") for count in COUNT_COLUMNS], COMPUTED_SOURCE)
+def computed_weeks(zoned_days: DataFrame) -> DataFrame:
+    """From `zoned_day_sums`, each run's minutes spread evenly over its pulse samples, each in its own zone and week."""
+    days = _with_run_figures(zoned_days).where("pulses > 0")
+    return _sum_by_week(days, week_of("date"), _computed_minutes(), F.lit(COMPUTED_SOURCE))
 
 
-def weekly_intensity(run_totals: DataFrame, hr_zones: DataFrame, computed: DataFrame, weeks: int = 2) -> DataFrame:
-    """Each athlete's newest weeks: `device_weeks` if they have any watch zones at all, otherwise the `computed`."""
-    fallback = computed.join(hr_zones.select(ATHLETE).distinct(), ATHLETE, "left_anti")
-    return newest_weeks(device_weeks(run_totals, hr_zones).unionByName(fallback), weeks)
+def weekly_intensity(zoned_days: DataFrame, hr_zones: DataFrame, weeks: int = 2) -> DataFrame:
+    """Each athlete's newest weeks: as `device_weeks` if they have any watch zones at all, else as `computed_weeks`."""
+    reporting = hr_zones.select(ATHLETE).distinct().withColumn("reports", F.lit(True))
+    days = _with_run_figures(zoned_days).join(hr_zones.select(*RUN, *SHARE_COLUMNS), RUN, "left")
+    counted = days.join(reporting, ATHLETE, "left").where("if(reports, day_no = 1 AND pct_z1 IS NOT NULL, pulses > 0)")
+    reports = F.col("reports")
+    minutes = [F.when(reports, device).otherwise(own) for device, own in zip(_device_minutes(), _computed_minutes())]
+    source = F.when(reports, DEVICE_SOURCE).otherwise(COMPUTED_SOURCE)
+    return newest_weeks(_sum_by_week(counted, week_of("date"), minutes, source), weeks)
 
 
 def balance(weekly: DataFrame) -> DataFrame:

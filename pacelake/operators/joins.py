@@ -21,15 +21,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join `facts`, batch or streaming, to a `dimension` that has one row per key.
 
-    A small dimension is broadcast. A large one is joined on a salted key, so that the facts of a hot key are
-    spread over tasks by their `spread_by` columns. No later step can reuse the salted partitioning, which
-    leaves adaptive execution free to split those tasks further.
+    A small dimension is broadcast. With a large one, adaptive execution splits the tasks of a hot key. A stream
+    cannot adapt, so it names columns to `spread_by`, at the price of a copy of the dimension for each salt.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), "left")
+    if not spread_by:
+        return facts.join(dimension, list(keys), "left")
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
@@ -40,7 +41,7 @@ def thresholds(athletes: DataFrame) -> DataFrame:
     return athletes.where("lthr > 0").select("athlete_id", "lthr")
 
 
-def with_lthr(facts: DataFrame, athletes: DataFrame, spread_by: Sequence[str] = ("activity_id",)) -> DataFrame:
+def with_lthr(facts: DataFrame, athletes: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add each athlete's `lthr`, null unless the profile has a positive one."""
     return lookup(facts, thresholds(athletes), ATHLETE, spread_by)
 

@@ -1,4 +1,4 @@
-"""One row per athlete across all subjects: the dashboard's headline figures and the coaching context."""
+"""One row per athlete across all subjects: the daily report, the dashboard's headlines and the coaching context."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -20,6 +20,21 @@ SORENESS_ADVICE = {
 }
 
 
+def daily_report(athletes: DataFrame, run_totals: DataFrame, form: DataFrame, readiness: DataFrame) -> DataFrame:
+    """Each athlete's threshold, all their running so far, and the main figures of their load and readiness."""
+    running = run_totals.groupBy(ATHLETE).agg(
+        F.count("*").alias("run_count"),
+        F.sum("sample_count").alias("sample_count"),
+        (F.sum("total_distance_meters") / 1000).alias("total_km"),
+    )
+    return side_by_side(
+        athletes.select("athlete_id", "lthr"),
+        running,
+        form.select("athlete_id", "atl_fatigue", "ctl_fitness", "tsb_form", "injury_risk"),
+        readiness.select("athlete_id", "data_date", "hrv_delta_ms"),
+    ).fillna(0, ["run_count", "sample_count", "total_km"])
+
+
 def headlines(panels: Mapping[str, DataFrame], checkins: DataFrame, as_of: date) -> DataFrame:
     """The headline figures of the dashboard's panels, for each athlete of the race panel."""
     race = panels["race"]

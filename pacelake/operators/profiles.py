@@ -13,6 +13,21 @@ from pacelake.schemas import ATHLETE
 PACE_RANGE = (3, 10)
 
 
+def reconcile(stored: DataFrame, athletes: DataFrame) -> DataFrame:
+    """One profile per athlete from the stored and the delivered ones, with the latter also as `delivered`.
+
+    A field keeps its stored value until its delivered value changes. So neither side hides the other's changes.
+    """
+    fields = athletes.drop("athlete_id").columns
+    both = stored.join(athletes.select("athlete_id", F.struct("*").alias("now")), ATHLETE, "full")
+    unchanged = {name: F.expr(f"now IS NULL OR now.{name} <=> delivered.{name}") for name in fields}
+    return both.select(
+        "athlete_id",
+        *(F.when(unchanged[name], F.col(name)).otherwise(F.col(f"now.{name}")).alias(name) for name in fields),
+        F.coalesce("now", "delivered").alias("delivered"),
+    )
+
+
 def update_thresholds(athletes: DataFrame, threshold_fetches: DataFrame) -> DataFrame:
     """Profiles with `lthr` from each athlete's newest estimate, if that is valid, plus `old_lthr` and `changed`.
 

@@ -1,12 +1,14 @@
 """From samples to one row per run. Samples are aggregated where they are read; only run totals are shuffled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, in_seconds
 from pacelake.functions.formats import pace_text, seconds_per_km
 from pacelake.functions.rounding import half_even, half_up, or_zero
-from pacelake.functions.zones import SHARE_COLUMNS
+from pacelake.functions.zones import COUNT_COLUMNS, SHARE_COLUMNS
 from pacelake.operators import zones
 from pacelake.operators.ranking import top_per_key
 from pacelake.schemas import ATHLETE, RUN
@@ -14,9 +16,6 @@ from pacelake.schemas import ATHLETE, RUN
 # At or below this speed, in metres per second, the athlete is standing.
 MOVING_SPEED = 0.5
 
-# The most cutoffs, of 12 bytes each, that are ever broadcast. A power of two.
-CUTOFF_BUCKETS = 2**21
-
 EFFORT_COLUMNS = ["avg_power_w", "max_power_w", "avg_heart_rate", "max_heart_rate"]
 DYNAMICS_COLUMNS = [
     "avg_cadence_spm",
@@ -51,53 +50,85 @@ def steps_per_minute() -> Column:
 def per_run(samples: DataFrame, **measures: Column) -> DataFrame:
     """One row per run: `start_ts`, `end_ts`, the `seconds` and `minutes` between them, and the named aggregates."""
     aggregates = {"start_ts": F.min("ts"), "end_ts": F.max("ts")} | measures
-    runs = samples.groupBy(RUN).agg(*(value.alias(name) for name, value in aggregates.items()))
-    seconds = in_seconds(F.col("end_ts") - F.col("start_ts"))
-    return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
+    return _with_duration(samples.groupBy(RUN).agg(*(value.alias(name) for name, value in aggregates.items())))
 
 
-def per_run_with_shares(samples: DataFrame, athletes: DataFrame | None, **measures: Column) -> DataFrame:
-    """`per_run` plus the computed zone shares, by the default zones without `athletes`."""
-    counted = per_run(zones.with_zone(samples, athletes), **measures, **zones.zone_counts(F.lit(1)))
-    return counted.withColumns(zones.shares_of_counts())
+def _with_duration(runs: DataFrame) -> DataFrame:
+    seconds = in_seconds(F.col("end_ts") - F.col("start_ts"))
+    return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
 
 
-def _totals() -> dict[str, Column]:
+def _averaged() -> dict[str, Column]:
     moving = is_moving_with_pulse()
     return {
-        "total_distance_meters": F.max("distance"),
-        "avg_power_w": F.avg("power"),
-        "max_power_w": F.max("power"),
-        "avg_heart_rate": F.avg("heart_rate"),
-        "max_heart_rate": F.max("heart_rate"),
-        "avg_speed_m_s": F.avg("enhanced_speed"),
-        "avg_cadence_spm": F.avg(steps_per_minute()),
-        "avg_step_length_mm": F.avg("step_length"),
-        "avg_vertical_oscillation_mm": F.avg("vertical_oscillation"),
-        "avg_vertical_ratio_pct": F.avg("vertical_ratio"),
-        "avg_stance_time_ms": F.avg("stance_time"),
-        "avg_temperature_c": F.avg("temperature"),
-        "avg_altitude_m": F.avg("enhanced_altitude"),
-        "moving_start_ts": F.min(F.when(moving, F.col("ts"))),
-        "moving_metres": F.max(F.when(moving, F.col("distance"))),
-        "moving_speed": F.avg(F.when(moving, F.col("enhanced_speed"))),
-        "moving_hr": F.avg(F.when(moving, F.col("heart_rate"))),
+        "avg_power_w": F.col("power"),
+        "avg_heart_rate": F.col("heart_rate"),
+        "avg_speed_m_s": F.col("enhanced_speed"),
+        "avg_cadence_spm": steps_per_minute(),
+        "avg_step_length_mm": F.col("step_length"),
+        "avg_vertical_oscillation_mm": F.col("vertical_oscillation"),
+        "avg_vertical_ratio_pct": F.col("vertical_ratio"),
+        "avg_stance_time_ms": F.col("stance_time"),
+        "avg_temperature_c": F.col("temperature"),
+        "avg_altitude_m": F.col("enhanced_altitude"),
+        "moving_speed": F.when(moving, F.col("enhanced_speed")),
+        "moving_hr": F.when(moving, F.col("heart_rate")),
+    }
+
+
+def _summable() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
+    """Each figure of `day_sums`: the aggregate that merges its parts, and what a sample contributes."""
+    moving, ts = is_moving_with_pulse(), F.col("ts")
+    figures = {
+        "sample_count": (F.sum, F.lit(1)),
+        "start_ts": (F.min, ts),
+        "end_ts": (F.max, ts),
+        "pulse_start_ts": (F.min, F.when(has_pulse(), ts)),
+        "pulse_end_ts": (F.max, F.when(has_pulse(), ts)),
+        "moving_start_ts": (F.min, F.when(moving, ts)),
+        "total_distance_meters": (F.max, F.col("distance")),
+        "moving_metres": (F.max, F.when(moving, F.col("distance"))),
+        "max_power_w": (F.max, F.col("power")),
+        "max_heart_rate": (F.max, F.col("heart_rate")),
     }
+    for name, value in _averaged().items():
+        figures |= {f"{name}_sum": (F.sum, value), f"{name}_count": (F.sum, value.isNotNull().cast("int"))}
+    return figures
 
 
-def totals(samples: DataFrame) -> DataFrame:
-    """The run totals that most reports start from. Spark computes only the columns that a report uses.
+def day_sums(samples: DataFrame, *more_keys: Column | str, **measures: Column) -> DataFrame:
+    """Per run and `date`, spans, extremes, sums and counts. Rows of the same day add up, so it may have several."""
+    aggregates = {name: merge(value) for name, (merge, value) in _summable().items()} | measures
+    days = samples.groupBy(*RUN, date_of("ts").alias("date"), *more_keys)
+    return days.agg(*(value.alias(name) for name, value in aggregates.items()))
 
-    Stops count, except in the `moving_` columns, which cover the moving samples with a pulse.
+
+def zoned_day_sums(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
+    """`day_sums` with the number of samples in each zone, by the default zones without `athletes`.
+
+    When the profiles are too many to broadcast, the samples are first summed by whole beats per minute. Zones start
+    at whole beats, so that loses nothing, and the join shuffles no samples.
     """
-    return per_run(samples, **_totals())
+    if not zones.needs_shuffle(athletes):
+        return day_sums(zones.with_zone(samples, athletes), **zones.zone_counts(F.lit(1)))
+    by_beats = zones.with_zone(day_sums(samples, F.floor("heart_rate").alias("heart_rate")), athletes)
+    merged = {name: merge(name) for name, (merge, _) in _summable().items()} | zones.zone_counts(F.col("sample_count"))
+    return by_beats.groupBy(*RUN, "date").agg(*(value.alias(name) for name, value in merged.items()))
+
 
+def totals(sums: DataFrame) -> DataFrame:
+    """From `day_sums`, the run totals that most reports start from; with zone shares if the sums are zoned.
 
-def zoned_totals(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
-    """`totals` with each run's computed zone shares. A second scan is cheaper than a shuffle of all samples."""
-    if zones.needs_shuffle(athletes):
-        return totals(samples).join(zones.computed_shares(samples, athletes), RUN)
-    return per_run_with_shares(samples, athletes, **_totals())
+    Stops count, except in the `moving_` columns, which cover the moving samples with a pulse. Spark computes only
+    the columns that a report uses.
+    """
+    is_zoned = COUNT_COLUMNS[0] in sums.columns
+    runs = sums.groupBy(RUN).agg(
+        *(merge(name).alias(name) for name, (merge, _) in _summable().items()),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in _averaged()),
+        *(F.sum(name).alias(name) for name in COUNT_COLUMNS if is_zoned),
+    )
+    return _with_duration(runs.withColumns(zones.shares_of_counts()) if is_zoned else runs)
 
 
 def newest_first() -> list[Column]:
@@ -110,17 +141,6 @@ def newest(runs: DataFrame, limit: int) -> DataFrame:
     return top_per_key(runs, ATHLETE, newest_first(), limit, "recency")
 
 
-def without_older_samples(samples: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All samples of the `wanted` rows of `per_run`, and few that are older, picked out without a shuffle.
-
-    The wanted runs are too many to broadcast, but their earliest start per bucket of athletes is not.
-    """
-    bucket = F.hash("athlete_id").bitwiseAND(CUTOFF_BUCKETS - 1).alias("cutoff_bucket")
-    cutoffs = wanted.groupBy(bucket).agg(F.min("start_ts").alias("cutoff"))
-    late_enough = samples.select("*", bucket).join(F.broadcast(cutoffs), "cutoff_bucket").where("ts >= cutoff")
-    return late_enough.select(samples.columns)
-
-
 def running_days(run_totals: DataFrame) -> DataFrame:
     """Per athlete and `date`, the number of `runs` that started on it and their total `minutes`."""
     days = run_totals.groupBy("athlete_id", date_of("start_ts").alias("date"))
@@ -145,7 +165,7 @@ def summaries(run_totals: DataFrame, activity_id: str | None = None) -> DataFram
 
 
 def recent_runs(zoned: DataFrame, limit: int = 20) -> DataFrame:
-    """Each athlete's newest rows of `zoned_totals`: effort, zones and running dynamics."""
+    """Each athlete's newest rows of zoned `totals`: effort, zones and running dynamics."""
     return newest(zoned, limit).select(
         *RUN,
         "recency",

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import date_of, parse_date
+from pacelake.functions.dates import parse_date
 from pacelake.functions.rounding import or_zero, settled
 from pacelake.functions.rules import label_from
 from pacelake.operators.documents import elements
@@ -74,16 +74,16 @@ def form_lines(profile_edits: DataFrame) -> DataFrame:
     )
 
 
-def distance_since(samples: DataFrame, athletes: DataFrame, since: date) -> DataFrame:
+def distance_since(day_sums: DataFrame, athletes: DataFrame, since: date) -> DataFrame:
     """Every athlete's `km` from a date on, 0 without runs. A run across that midnight counts in full."""
-    runs = samples.where(date_of("ts") >= since).groupBy(RUN).agg(F.max("distance").alias("metres"))
+    runs = day_sums.where(F.col("date") >= since).groupBy(RUN).agg(F.max("total_distance_meters").alias("metres"))
     everyone = runs.unionByName(athletes.select(ATHLETE), allowMissingColumns=True)
     return everyone.groupBy(ATHLETE).agg((or_zero(F.sum("metres")) / 1000).alias("km"))
 
 
-def _metres_by_day(samples: DataFrame) -> DataFrame:
+def _metres_by_day(day_sums: DataFrame) -> DataFrame:
     """Per athlete and date, the metres by which a total grows when its start moves back to that date."""
-    run_days = samples.groupBy(*RUN, date_of("ts").alias("date")).agg(F.max("distance").alias("metres"))
+    run_days = day_sums.select(*RUN, "date", F.col("total_distance_meters").alias("metres"))
     backwards = Window.partitionBy(RUN).orderBy(F.desc("date"))
     from_here, from_later = (
         or_zero(F.max("metres").over(backwards.rowsBetween(Window.unboundedPreceding, last))) for last in (0, -1)
@@ -92,7 +92,7 @@ def _metres_by_day(samples: DataFrame) -> DataFrame:
     return gains.groupBy("athlete_id", "date").agg(F.sum("gain").alias("metres"))
 
 
-def wear(athletes: DataFrame, samples: DataFrame) -> DataFrame:
+def wear(athletes: DataFrame, day_sums: DataFrame) -> DataFrame:
     """The kilometres since each shoe's start date and the share of its life that they are.
 
     Runs do not say which shoe was worn, so each counts toward every shoe already started. Shoes and daily
@@ -105,7 +105,7 @@ def wear(athletes: DataFrame, samples: DataFrame) -> DataFrame:
         .select("athlete_id", "shoe_no", "shoe", F.coalesce(shoe["start_date"], F.lit(DEFAULT_START)).alias("date"))
     )
     from_that_date = Window.partitionBy(ATHLETE).orderBy(F.desc("date"))
-    timeline = shoes.unionByName(_metres_by_day(samples), allowMissingColumns=True).withColumn(
+    timeline = shoes.unionByName(_metres_by_day(day_sums), allowMissingColumns=True).withColumn(
         "km_used", or_zero(F.sum("metres").over(from_that_date)) / 1000
     )
     life_used = or_zero(F.try_divide(100 * F.col("km_used"), max_km(shoe)))

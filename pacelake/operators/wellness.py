@@ -99,12 +99,16 @@ class DailyFeed:
         return flat.withColumn("date", parse_date(F.col("date")))
 
     def in_force(self, fetches: DataFrame) -> DataFrame:
-        """Of flattened fetches, each day's last readable one, shown or not, with the version it came from."""
-        return documents.current(fetches).drop("kind", "payload")
+        """Of flattened fetches, each day's last readable one, shown or not, and the day's `first_fetched_at`."""
+        readable = fetches.where("fault IS NULL").drop("kind", "fault", "payload")
+        last = F.max_by(F.struct(*readable.drop(*DOCUMENT_DAY).columns), F.struct(*DOCUMENT_VERSION)).alias("last")
+        days = readable.groupBy(DOCUMENT_DAY).agg(last, F.min("fetched_at").alias("first_fetched_at"))
+        return days.select(*DOCUMENT_DAY, "last.*", "first_fetched_at")
 
     def silver(self, daily_docs: DataFrame) -> DataFrame:
         """The silver rows: one per athlete and `doc_date`."""
-        return self.in_force(self.flatten(daily_docs)).where(self.shown_when).drop(*DOCUMENT_VERSION)
+        current = documents.current(self.flatten(daily_docs))
+        return current.where(self.shown_when).drop("kind", "payload", *DOCUMENT_VERSION)
 
 
 SLEEP = DailyFeed("sleep", "sleep_data", _sleep_columns)
@@ -121,14 +125,17 @@ def check_health_answers(responses: DataFrame) -> DataFrame:
 
 
 def health_bundles(answers: DataFrame) -> DataFrame:
-    """Per athlete and day, the last sound checked answer of each section, and whether all five are there."""
-    chosen = documents.last_readable(answers, [*DOCUMENT_DAY, "section"], ["fetched_at", "response_id"])
-    return chosen.groupBy(DOCUMENT_DAY).agg(
-        *(F.max(F.when(F.col("section") == name, F.col("payload"))).alias(name) for name in HEALTH_SECTIONS),
+    """Per athlete and day, the last of the distinct, sound `answers` for each section, and whether all five are there.
+
+    `doc_id` grows with every further answer, so a corrected bundle outranks the earlier one even if no time changes.
+    """
+    order = F.struct("fetched_at", "response_id")
+    days = answers.groupBy(DOCUMENT_DAY).agg(
+        *(F.max_by("payload", F.when(F.col("section") == name, order)).alias(name) for name in HEALTH_SECTIONS),
         F.max("fetched_at").alias("fetched_at"),
-        (F.count("*") == len(HEALTH_SECTIONS)).alias("complete"),
-        F.max("response_id").alias("doc_id"),
+        (F.max("response_id") + F.count("*") - len(HEALTH_SECTIONS)).alias("doc_id"),
     )
+    return days.withColumn("complete", F.concat(*HEALTH_SECTIONS).isNotNull())
 
 
 def bundled_documents(bundles: DataFrame) -> DataFrame:

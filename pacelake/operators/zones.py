@@ -1,7 +1,5 @@
 """Time in heart-rate zones: as the watch reports it, and as computed from samples."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +69,7 @@ def with_zone(readings: DataFrame, athletes: DataFrame | None) -> DataFrame:
     """Add the `zone` of each row's heart rate: by the athlete's LTHR, or by the defaults without `athletes`."""
     if athletes is None:
         return readings.withColumn("zone", zone_of(F.col("heart_rate"), F.lit(None)))
-    personal = with_lthr(readings, athletes, spread_by=["activity_id", "heart_rate"])
+    personal = with_lthr(readings, athletes, spread_by=["activity_id", "heart_rate"] if readings.isStreaming else ())
     return personal.withColumn("zone", zone_of(F.col("heart_rate"), F.col("lthr")))
 
 
@@ -81,32 +79,12 @@ def zone_counts(samples: Column) -> dict[str, Column]:
     return dict(zip(COUNT_COLUMNS, in_zones)) | {"sample_count": F.sum(samples)}
 
 
-def count_by_zone(samples: DataFrame, athletes: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """Per key, the `zone_counts` with `start_ts` and `end_ts`.
-
-    When the profiles are too many to broadcast, the samples are first reduced to a histogram of whole beats
-    per minute. Zones start at whole beats, so that loses nothing, and the join shuffles no samples.
-    """
-    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    readings = samples.withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts"), "samples": F.lit(1)})
-    if needs_shuffle(athletes):
-        beats = F.floor("heart_rate").alias("heart_rate")
-        readings = readings.groupBy(*keys, beats).agg(*span, F.count("*").alias("samples"))
-    counts = (count.alias(name) for name, count in zone_counts(F.col("samples")).items())
-    return with_zone(readings, athletes).groupBy(*keys).agg(*counts, *span)
-
-
 def shares_of_counts() -> dict[str, Column]:
     """Each zone's percent of `sample_count`. Samples without a pulse are in no zone, so they can sum below 100."""
     percents = (half_up(100 * F.col(count) / F.col("sample_count"), 1) for count in COUNT_COLUMNS)
     return dict(zip(SHARE_COLUMNS, percents))
 
 
-def computed_shares(samples: DataFrame, athletes: DataFrame) -> DataFrame:
-    """The zone shares of every run, from its samples."""
-    return count_by_zone(samples, athletes).withColumns(shares_of_counts()).select(*RUN, *SHARE_COLUMNS)
-
-
 def choose_shares(runs: DataFrame) -> DataFrame:
     """Replace a run's computed shares by those in its `device` struct, if it has any, and name the `source`."""
     reported = F.col("device.pct_z1").isNotNull()

@@ -1,7 +1,8 @@
 """Jobs: functions of a session and a source folder that read, transform, store if need be, and return a result.
 
 A job that stores tables takes `output_dir`, the root of the lake. Without it, the job writes to a new folder
-under the session's `spark.checkpoint.dir`. A job that depends on the day takes `as_of` and never reads the clock.
+under the session's `spark.checkpoint.dir`, or else under its warehouse. A job that depends on the day takes `as_of`
+and never reads the clock.
 """
 
 from datetime import date

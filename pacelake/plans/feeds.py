@@ -1,11 +1,14 @@
 """The inputs of a job."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacelake.operators import body, documents, planning, runs, strength, wellness, zones
-from pacelake.schemas import DOCUMENT_KINDS, RAW
+from pacelake.functions.dates import timestamp_literal
+from pacelake.operators import body, documents, planning, profiles, runs, strength, wellness, zones
+from pacelake.schemas import ARRIVAL_COLUMNS, DOCUMENT_KINDS, RAW
 from pacelake.sources import raw_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -17,30 +20,41 @@ class Feeds:
 
     Silver rows are read from the lake in `lake_dir`, by default the source folder itself, if they are stored
     there. Otherwise they are computed from the raw tables, so every report also works before the first sync.
+    With `arrived_before`, raw rows that arrived from that instant on are left for a later job.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, lake_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, lake_dir: str | None = None, arrived_before: datetime | None = None
+    ):
         self._source = Folder(spark, source_dir)
         if not self._source.exists():
             raise FileNotFoundError(f"The source folder {source_dir} does not exist")
         self.spark = spark
         self.lake = Lake(spark, lake_dir or source_dir)
+        self._arrived_before = arrived_before
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return raw_files.whole_files(self.spark, (self._source / "raw").path)
 
     def raw(self, name: str) -> DataFrame:
         """A raw table, against its declared schema. A feed that was never delivered has no rows.
 
         It comes from `<name>.parquet`, or else from the files under `raw/`. Documents landed in bronze are added.
         """
-        table, files = self._source / f"{name}.parquet", self._source / "raw"
+        table = self._source / f"{name}.parquet"
         if table.exists():
             rows = self.spark.read.schema(RAW[name]).parquet(table.path)
-        elif name in raw_files.READERS and files.exists():
-            rows = raw_files.READERS[name](self.spark, files.path).to(as_struct(RAW[name]))
+        elif name in raw_files.READERS and self._source.has("raw"):
+            rows = raw_files.READERS[name](self._files).to(as_struct(RAW[name]))
         else:
             rows = empty(self.spark, RAW[name])
         if name in DOCUMENT_KINDS and self.lake.documents.commits():
             landed = self.lake.documents.read().drop("doc_month")
             rows = rows.unionByName(landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name])))
+        if self._arrived_before:
+            for arrival in ARRIVAL_COLUMNS.intersection(rows.columns):
+                rows = rows.where(F.col(arrival) < timestamp_literal(self._arrived_before))
         return rows
 
     def snapshots(self, kind: str) -> DataFrame:
@@ -78,21 +92,34 @@ class Feeds:
         """The samples of all runs."""
         return self.samples_since(None)
 
+    @property
+    def day_sums(self) -> DataFrame:
+        """The samples summed per run and date. A synced lake has them stored."""
+        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
+        return self.lake.runs.day_sums() if is_synced else runs.day_sums(self.samples)
+
+    @property
+    def zoned_day_sums(self) -> DataFrame:
+        """The same with counts per zone. Those follow today's thresholds, and so come from the samples."""
+        return runs.zoned_day_sums(self.samples, self.athletes)
+
     @property
     def run_totals(self) -> DataFrame:
         """One row per run."""
-        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
-        return self.lake.runs.totals() if is_synced else runs.totals(self.samples)
+        return runs.totals(self.day_sums)
 
     @property
-    def athletes(self) -> DataFrame:
-        """One profile per athlete: the stored one, or else the delivered one. Some athletes have none."""
-        delivered = self.raw("athletes")
+    def profiles(self) -> DataFrame:
+        """`athletes` as the lake stores them, each with the `delivered` profile that it is up to date with."""
         if not self.lake.has_silver("profiles"):
-            return delivered
+            return self.raw("athletes").withColumn("delivered", F.struct("*"))
         # A damaged line of the stored profiles has no id.
-        stored = self.lake.profiles.read().where("athlete_id IS NOT NULL")
-        return delivered.join(stored, "athlete_id", "left_anti").unionByName(stored)
+        return profiles.reconcile(self.lake.profiles.read().where("athlete_id IS NOT NULL"), self.raw("athletes"))
+
+    @property
+    def athletes(self) -> DataFrame:
+        """One profile per athlete: the delivered one with the stored changes. Some athletes have none."""
+        return self.profiles.drop("delivered")
 
     @property
     def checkins(self) -> DataFrame:

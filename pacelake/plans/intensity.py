@@ -20,15 +20,13 @@ def weekly_zones_device(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_zones_computed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes per zone in every week, from the samples and each athlete's threshold."""
-    feeds = Feeds(spark, source_dir)
-    return intensity.computed_weeks(feeds.samples, feeds.athletes)
+    return intensity.computed_weeks(Feeds(spark, source_dir).zoned_day_sums)
 
 
 def weekly_intensity(spark: SparkSession, source_dir: str, weeks: int = 2) -> DataFrame:
     """Minutes per zone in each athlete's newest training weeks, by the watch's zones if they have any."""
     feeds = Feeds(spark, source_dir)
-    computed = intensity.computed_weeks(feeds.samples, feeds.athletes)
-    return intensity.weekly_intensity(feeds.run_totals, feeds.silver("hr_zones"), computed, weeks)
+    return intensity.weekly_intensity(feeds.zoned_day_sums, feeds.silver("hr_zones"), weeks)
 
 
 def intensity_balance(spark: SparkSession, source_dir: str, weeks: int = 2) -> DataFrame:

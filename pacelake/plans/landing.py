@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.operators import activities, documents, fetching, wellness
+from pacelake.operators import activities, fetching, wellness
 from pacelake.operators.planning import PREDICTION_MEMBERS
 from pacelake.operators.series import is_newest
 from pacelake.plans import DEFAULT_AS_OF
@@ -63,23 +63,28 @@ def land_documents(spark: SparkSession, source_dir: str, output_dir: str | None
 def land_health_bundles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bundle the five health answers of each day, and land the complete days as health documents.
 
-    The silver jobs read those documents when the lake is their source folder.
+    Answers are kept, so the sections of a day and their corrections may come in different calls. Only the days that
+    a call touches are bundled again. The silver jobs read the documents when the lake is their source folder.
     """
     lake = Lake(spark, output_dir)
     with cached(wellness.check_health_answers(Feeds(spark, source_dir).raw("health_responses"))) as answers:
-        bundles, _ = run_together(
+        run_together(
             spark,
-            lambda: lake.gold("health_bundles").replace(wellness.health_bundles(answers)),
+            lambda: lake.health_answers.append_missing(answers.where("fault IS NULL"), [*DOCUMENT_DAY, "response_id"]),
             lambda: lake.set_aside("health_responses", answers.where("fault IS NOT NULL"), "response_id"),
         )
+        touched = lake.health_answers.read().join(answers.select(DOCUMENT_DAY).distinct(), DOCUMENT_DAY, "left_semi")
+        bundles = lake.health_bundles.upsert(wellness.health_bundles(touched))
     ingest.land(lake, wellness.bundled_documents(bundles))
-    return bundles.drop("doc_id")
+    for table in (lake.health_answers, lake.health_bundles):
+        table.compact()
+    return lake.health_bundles.read().drop("doc_id")
 
 
 def prediction_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The race times in each `athlete_id=<id>/race_predictions_<date>.json` of a raw folder, the newest marked."""
     kind = "race_predictions"
-    return documents.read(raw_files.read_documents(spark, raw_dir, [kind]), kind).select(
+    return raw_files.read_checked(raw_files.whole_files(spark, raw_dir, f"{kind}_*.json"), kind).select(
         *DOCUMENT_DAY,
         "file_name",
         *(F.col(f"doc.{member}").alias(f"time_{distance}") for distance, member in PREDICTION_MEMBERS.items()),

@@ -1,40 +1,63 @@
-"""The daily jobs that feed applications: the dashboard's panels and the coaching context."""
+"""The daily jobs that feed applications: the lake's refresh, the dashboard's panels and the coaching context."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import in_trailing_days
-from pacelake.operators import body, efficiency, intensity, overview, planning, recovery, runs, shoes
-from pacelake.plans import DEFAULT_AS_OF
+from pacelake.operators import body, efficiency, intensity, overview, planning, profiles, recovery, runs, shoes
+from pacelake.plans import DEFAULT_AS_OF, syncing
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
+from pacelake.schemas import ATHLETE
 from pacelake.session import cached, run_together
 from pacelake.sources.lake import Lake
 
 LOAD_PANEL_DAYS = 30
 
 
-def _panels(feeds: Feeds, run_totals: DataFrame, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    reports = Reports(feeds, as_of)
+def refresh_lake(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    arrived_before: datetime | None = None,
+) -> DataFrame:
+    """Sync what has arrived, update the thresholds, and store each athlete's running, load and recovery of `as_of`.
+
+    The same call serves an empty lake and a kept one, and leaves the silver tables that a fresh sync would. With
+    `arrived_before`, all feeds are cut off at that one instant, so that a day can be repeated while they grow.
+    """
+    lake = Lake(spark, output_dir)
+    feeds = Feeds(spark, source_dir, lake.root.path, arrived_before)
+    run_together(
+        spark,
+        lambda: syncing.sync(feeds, lake),
+        lambda: lake.profiles.replace(profiles.update_thresholds(feeds.profiles, feeds.snapshots("lactate_threshold"))),
+    )
+    stored = Feeds(spark, lake.root.path)
+    reports = Reports(stored, as_of)
+    listed = stored.athletes.join(feeds.raw("athletes"), ATHLETE, "left_semi")
+    report = overview.daily_report(listed, stored.run_totals, reports.training_load(), reports.recovery_snapshot())
+    return lake.gold(f"daily_report/{as_of}").replace(report)
 
-    def weeks() -> DataFrame:
-        computed = intensity.computed_weeks(feeds.samples, feeds.athletes)
-        return intensity.weekly_intensity(run_totals, feeds.silver("hr_zones"), computed)
 
+def _panels(feeds: Feeds, zoned_days: DataFrame, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    """Only the load panel reads samples, those of its 42 days. The others share the sums per run and day."""
+    reports, run_totals = Reports(feeds, as_of), runs.totals(zoned_days)
     return {
         "runs": lambda: runs.with_km_and_pace(runs.recent_runs(run_totals)),
         "load": lambda: reports.load_series().where(in_trailing_days(F.col("date"), as_of, LOAD_PANEL_DAYS - 1)),
-        "intensity": lambda: intensity.balance(weeks()),
+        "intensity": lambda: intensity.balance(intensity.weekly_intensity(zoned_days, feeds.silver("hr_zones"))),
         "efficiency": lambda: efficiency.trend(run_totals, feeds.athletes),
         "health": lambda: reports.health_trend(recovery.TREND_DAYS),
         "hydration": lambda: body.hydration_trend(feeds.silver("hydration"), as_of),
         "weight": lambda: body.weight_trend(feeds.silver("weight"), as_of),
         "race": lambda: planning.race_goals(feeds.athletes, feeds.predictions, as_of),
-        "shoes": lambda: shoes.wear(feeds.athletes, feeds.samples),
+        "shoes": lambda: shoes.wear(feeds.athletes, zoned_days),
     }
 
 
@@ -47,8 +70,8 @@ def athlete_dashboard(
     def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
         return name, lake.gold(f"dashboard/{as_of}/{name}").replace(build())
 
-    with cached(runs.zoned_totals(feeds.samples, feeds.athletes)) as run_totals:
-        panels = _panels(feeds, run_totals, as_of)
+    with cached(feeds.zoned_day_sums) as zoned_days:
+        panels = _panels(feeds, zoned_days, as_of)
         stored = run_together(spark, *(partial(store, name, build) for name, build in panels.items()))
     return overview.headlines(dict(stored), feeds.checkins, as_of)
 

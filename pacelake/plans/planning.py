@@ -46,7 +46,7 @@ def race_goal_status(spark: SparkSession, source_dir: str, as_of: date = DEFAULT
 def shoe_wear(spark: SparkSession, source_dir: str) -> DataFrame:
     """The kilometres on every shoe, the share of its life used, and whether to replace it."""
     feeds = Feeds(spark, source_dir)
-    return shoes.wear(feeds.athletes, feeds.samples)
+    return shoes.wear(feeds.athletes, feeds.day_sums)
 
 
 def distance_since(
@@ -54,7 +54,7 @@ def distance_since(
 ) -> DataFrame:
     """Every athlete's kilometres from a date on, 0 without runs; by default those of the year so far."""
     feeds = Feeds(spark, source_dir)
-    return shoes.distance_since(feeds.samples, feeds.athletes, since)
+    return shoes.distance_since(feeds.day_sums, feeds.athletes, since)
 
 
 def strength_snapshot(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.operators import checkins, profiles, shoes, validation
+from pacelake.operators import checkins, documents, profiles, shoes, validation
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import ATHLETE
 from pacelake.session import cached, run_together
@@ -13,7 +13,7 @@ from pacelake.sources.lake import Lake
 def lthr_update(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the profiles with the watch's newest threshold estimates, and report each old and new value."""
     feeds, lake = Feeds(spark, source_dir, output_dir), Lake(spark, output_dir)
-    updated = profiles.update_thresholds(feeds.athletes, feeds.snapshots("lactate_threshold"))
+    updated = profiles.update_thresholds(feeds.profiles, feeds.snapshots("lactate_threshold"))
     logged = lake.gold("threshold_updates").replace(updated)
     lake.profiles.replace(logged)
     return logged.select("athlete_id", "old_lthr", "lthr", "changed")
@@ -25,7 +25,7 @@ def profile_edit_merge(spark: SparkSession, source_dir: str, output_dir: str | N
     edits = feeds.raw("profile_edits")
     stored, _ = run_together(
         spark,
-        lambda: lake.profiles.replace(profiles.apply_edits(feeds.athletes, edits)),
+        lambda: lake.profiles.replace(profiles.apply_edits(feeds.profiles, edits)),
         lambda: lake.set_aside("profile_edits", edits.where(~profiles.is_valid_edit()), "edit_id"),
     )
     return stored.join(profiles.last_valid_edits(edits).select("athlete_id", "edit_id"), ATHLETE, "left").select(
@@ -45,10 +45,20 @@ def shoe_list_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def soreness_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each athlete's soreness by date: their saved map, with later check-ins written over it."""
+    """Store each athlete's soreness by date: their saved map, with check-ins written over it.
+
+    The maps and check-ins in force are kept, so the source may hold all of them or only the new ones.
+    """
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    with cached(checkins.map_entries(feeds.snapshots("daily_inputs"))) as entries:
-        merged = checkins.upsert_soreness(entries.where(checkins.is_sound_entry()), feeds.checkins)
+    run_together(
+        spark,
+        lambda: lake.soreness_maps.upsert(documents.latest(feeds.snapshots("daily_inputs"))),
+        lambda: lake.checkins.upsert(checkins.in_force(feeds.checkins)),
+    )
+    for table in (lake.soreness_maps, lake.checkins):
+        table.compact()
+    with cached(checkins.map_entries(documents.read(lake.soreness_maps.read(), "daily_inputs"))) as entries:
+        merged = checkins.upsert_soreness(entries.where(checkins.is_sound_entry()), lake.checkins.read())
         stored, *_ = run_together(
             spark,
             lambda: lake.silver("soreness").replace(merged),

@@ -66,7 +66,7 @@ class Reports:
             self.as_of,
             readiness=self.recovery_snapshot(),
             soreness=checkins.soreness_on(self.feeds.checkins, self.as_of),
-            shoe_wear=shoes.wear(self.feeds.athletes, self.feeds.samples),
+            shoe_wear=shoes.wear(self.feeds.athletes, self.feeds.day_sums),
             weight=self.weight(),
             workouts=self.workouts(),
             predictions=self.feeds.predictions,

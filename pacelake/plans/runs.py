@@ -2,9 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacelake.operators import biomechanics, efforts, quality, runs, zones
+from pacelake.functions.zones import SHARE_COLUMNS
+from pacelake.operators import biomechanics, drift, efforts, quality, runs, zones
 from pacelake.plans.feeds import Feeds
+from pacelake.schemas import RUN, SILVER
 from pacelake.sources.run_files import read_run_files
+from pacelake.views import publish_views
+
+# A report as callers write them, on the documented columns of the gold views alone.
+RUN_LOG_QUERY = """
+WITH runs AS (
+    SELECT athlete_id, activity_id, source_file, min(timestamp) AS run_date,
+        bigint(hour(min(timestamp))) AS start_hour, count(*) AS sample_count, avg(enhanced_speed) AS avg_speed_m_s
+    FROM gold_runs
+    GROUP BY source_file, athlete_id, activity_id
+),
+nights AS (SELECT athlete_id, date, max(sleep_score) AS sleep_score FROM gold_sleep GROUP BY ALL),
+days AS (SELECT athlete_id, date, max(hrv_last_night_avg) AS hrv_last_night_avg FROM gold_health GROUP BY ALL)
+SELECT runs.*, sleep_score, hrv_last_night_avg
+FROM runs
+LEFT JOIN nights ON nights.athlete_id = runs.athlete_id AND nights.date = date(run_date)
+LEFT JOIN days ON days.athlete_id = runs.athlete_id AND days.date = date(run_date)
+"""
 
 
 def run_summary(spark: SparkSession, source_dir: str, activity_id: str | None = None) -> DataFrame:
@@ -14,20 +33,20 @@ def run_summary(spark: SparkSession, source_dir: str, activity_id: str | None =
 
 def recent_runs(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
     """Each athlete's newest runs with power, heart-rate zones and running dynamics."""
-    feeds = Feeds(spark, source_dir)
-    return runs.recent_runs(runs.zoned_totals(feeds.samples, feeds.athletes), limit)
+    return runs.recent_runs(runs.totals(Feeds(spark, source_dir).zoned_day_sums), limit)
 
 
 def planner_run_list(spark: SparkSession, source_dir: str, limit: int = 4) -> DataFrame:
     """Each athlete's newest runs for the planner: kilometres, pace text and no missing values."""
-    with_default_zones = runs.zoned_totals(Feeds(spark, source_dir).samples, athletes=None)
+    with_default_zones = runs.totals(runs.zoned_day_sums(Feeds(spark, source_dir).samples, athletes=None))
     return runs.planner_brief(runs.recent_runs(with_default_zones, limit))
 
 
 def run_zone_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """The zone shares of every run: the watch's own where it reported them, otherwise computed."""
     feeds = Feeds(spark, source_dir)
-    return zones.prefer_device_shares(zones.computed_shares(feeds.samples, feeds.athletes), feeds.silver("hr_zones"))
+    computed = runs.totals(feeds.zoned_day_sums).select(*RUN, *SHARE_COLUMNS)
+    return zones.prefer_device_shares(computed, feeds.silver("hr_zones"))
 
 
 def run_biomechanics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,6 +91,19 @@ def time_of_day_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.by_start_hour(Feeds(spark, source_dir).run_totals)
 
 
+def gold_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the gold views, and list from them every run with its starting hour and that day's sleep and HRV."""
+    feeds = Feeds(spark, source_dir)
+    stored = {name: feeds.lake.read_silver(name) for name in SILVER if feeds.lake.has_silver(name)}
+    publish_views(spark, stored | {"runs": feeds.samples} | {name: feeds.silver(name) for name in ("sleep", "health")})
+    return spark.sql(RUN_LOG_QUERY)
+
+
+def aerobic_decoupling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast heart rate climbs at equal speed in every run, which tells cardiac drift from running faster."""
+    return drift.cardiac_drift(Feeds(spark, source_dir).samples)
+
+
 def sample_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """What would distort load and mileage in each recording: repeats, gaps, dropouts and double recordings."""
     return quality.audit_samples(Feeds(spark, source_dir).samples)
@@ -79,4 +111,4 @@ def sample_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_coverage(spark: SparkSession, run_files_dir: str) -> DataFrame:
     """Which signals each athlete has recorded, from a folder of run files with differing columns."""
-    return quality.sensor_coverage(read_run_files(spark, run_files_dir, with_source=False))
+    return quality.sensor_coverage(read_run_files(spark, run_files_dir))

@@ -1,57 +1,44 @@
 """Bronze to silver: turn raw documents and recordings into typed, stored tables."""
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import date_of, timestamp_literal
-from pacelake.functions.rules import first_label
-from pacelake.operators import activities, archives, body, documents
-from pacelake.operators.wellness import HEALTH, HYDRATION, SLEEP, DailyFeed
+from pacelake.functions.dates import timestamp_literal
+from pacelake.functions.rules import first_label, holds
+from pacelake.operators import archives, body
+from pacelake.operators.wellness import HEALTH, HYDRATION, SLEEP
+from pacelake.plans import syncing
 from pacelake.plans.feeds import Feeds
-from pacelake.schemas import DOCUMENT_DAY, RUN, SIGNALS
+from pacelake.schemas import DOCUMENT_DAY, DOCUMENT_VERSION, RUN, SIGNALS
 from pacelake.session import cached, run_together
 from pacelake.sources import ingest, raw_files
 from pacelake.sources.lake import Lake
-from pacelake.views import publish_views
 
 # Documents fetched from this instant on are the late batch, unless a caller names another.
 DEFAULT_BATCH_START = datetime(2025, 3, 10)
 
 
-def _rebuild_daily(spark: SparkSession, source_dir: str, output_dir: str | None, feed: DailyFeed) -> DataFrame:
-    lake = Lake(spark, output_dir)
-    ingest.store_daily(lake, feed, Feeds(spark, source_dir).raw("daily_docs"), replace=True)
-    return lake.read_silver(feed.table)
-
-
 def silver_sleep(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the sleep table, one row per athlete and night, and quarantine unreadable documents."""
-    return _rebuild_daily(spark, source_dir, output_dir, SLEEP)
+    return syncing.rebuild_daily(Feeds(spark, source_dir), Lake(spark, output_dir), SLEEP)
 
 
 def silver_health(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the health table, one row per athlete and day, and quarantine unreadable documents."""
-    return _rebuild_daily(spark, source_dir, output_dir, HEALTH)
+    return syncing.rebuild_daily(Feeds(spark, source_dir), Lake(spark, output_dir), HEALTH)
 
 
 def silver_hydration(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the hydration table from the dated documents, and quarantine unreadable ones."""
-    return _rebuild_daily(spark, source_dir, output_dir, HYDRATION)
+    return syncing.rebuild_daily(Feeds(spark, source_dir), Lake(spark, output_dir), HYDRATION)
 
 
 def silver_weight(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the weight table from each athlete's newest snapshot, and quarantine unreadable ones."""
-    lake = Lake(spark, output_dir)
-    with cached(Feeds(spark, source_dir).snapshots("weight_history")) as fetches:
-        stored, _ = run_together(
-            spark,
-            lambda: lake.silver("weight").replace(body.silver_weight(fetches)),
-            lambda: lake.set_aside("weight", documents.unreadable(fetches), "doc_id"),
-        )
-    return stored
+    return syncing.rebuild_weight(Feeds(spark, source_dir), Lake(spark, output_dir))
 
 
 def weight_history_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,37 +49,34 @@ def weight_history_merge(spark: SparkSession, source_dir: str, output_dir: str |
 
 def silver_hr_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of the watch's zone shares and lower bounds per run."""
-    return Lake(spark, output_dir).silver("hr_zones").replace(Feeds(spark, source_dir).derive("hr_zones"))
+    return syncing.rebuild_derived(Feeds(spark, source_dir), Lake(spark, output_dir), "hr_zones")
 
 
 def silver_strength_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of strength sessions, and quarantine entries without an id or a start date."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    unusable = activities.unusable(feeds.raw("activity_list"), [activities.STRENGTH])
-    stored, _ = run_together(
-        spark,
-        lambda: lake.silver("strength_sessions").replace(feeds.derive("strength_sessions")),
-        lambda: lake.set_aside("strength_sessions", unusable, "entry_id"),
-    )
-    return stored
+    return syncing.rebuild_sessions(Feeds(spark, source_dir), Lake(spark, output_dir))
 
 
 def silver_strength_sets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of active sets, one row per set and distinct exercise."""
-    return Lake(spark, output_dir).silver("strength_sets").replace(Feeds(spark, source_dir).derive("strength_sets"))
+    return syncing.rebuild_derived(Feeds(spark, source_dir), Lake(spark, output_dir), "strength_sets")
 
 
 def silver_run_samples(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Decode the recordings of runs not yet stored, append them to the run table, and return its decoded samples.
+    """Decode the recordings of runs not yet stored, append them to the run table, and return these new samples.
 
     The recordings come from the table `run_archives`, or from the files under `archive_dir` if that is given.
     """
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    downloads = raw_files.read_archives(spark, archive_dir) if archive_dir else feeds.raw("run_archives")
-    ingest.store_recordings(lake, downloads, stored_elsewhere=feeds.raw("run_samples"))
-    return lake.runs.read().where("archive_id IS NOT NULL").select(*RUN, "record_no", "ts", *SIGNALS)
+    if archive_dir:
+        downloads = raw_files.read_archives(raw_files.whole_files(spark, archive_dir, "run_*.zip"))
+    else:
+        downloads = feeds.raw("run_archives")
+    delivered = feeds.raw("run_samples").select(RUN).distinct()
+    lake.runs.withdraw_decoded(delivered)
+    return ingest.store_recordings(lake, downloads, delivered).select(*RUN, "record_no", "ts", *SIGNALS)
 
 
 def run_archive_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,56 +92,45 @@ def run_archive_audit(spark: SparkSession, source_dir: str, output_dir: str | No
     return stored
 
 
-def _sync_runs(spark: SparkSession, source_dir: str, output_dir: str) -> None:
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    lake.runs.add_delivered(feeds.raw("run_samples"))
-    ingest.store_recordings(lake, feeds.raw("run_archives"))
-    lake.runs.store_totals()
-
-
 def sync_bronze_to_silver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring all eight silver tables up to date, publish the gold views, and count each athlete's rows in each.
 
-    Each table changes all or nothing, so a sync that was stopped anywhere is finished by running it again.
+    Samples that arrive late are added to their stored runs. Each table changes all or nothing, so a sync that was
+    stopped anywhere is finished by running it again.
     """
     lake = Lake(spark, output_dir)
-    steps = (
-        _sync_runs,
-        silver_sleep,
-        silver_health,
-        silver_hydration,
-        silver_weight,
-        silver_hr_zones,
-        silver_strength_sessions,
-        silver_strength_sets,
-    )
-    run_together(spark, *(partial(step, spark, source_dir, lake.root.path) for step in steps))
-    tables = lake.silver_tables()
-    publish_views(spark, tables)
-    tables["runs"] = tables["runs"].withColumn("date", date_of("ts"))
-    dated = (rows.select("athlete_id", F.lit(name).alias("table_name"), "date") for name, rows in tables.items())
+    tables = syncing.sync(Feeds(spark, source_dir), lake)
+    counted = {name: rows.withColumn("rows", F.lit(1)) for name, rows in tables.items()}
+    counted["runs"] = lake.runs.day_sums().withColumnRenamed("sample_count", "rows")
+    dated = (rows.select("athlete_id", F.lit(name).alias("table_name"), "date", "rows") for name, rows in counted.items())
     return (
         reduce(DataFrame.unionByName, dated)
         .groupBy("athlete_id", "table_name")
-        .agg(F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .agg(F.sum("rows").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
 
 
 def merge_late_corrections(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, since: datetime = DEFAULT_BATCH_START
 ) -> DataFrame:
-    """Upsert the health documents fetched from `since` on into the stored table, and say what that did to each day.
+    """Upsert health documents into the stored table, and say what those fetched from `since` on did to each day.
 
-    If there is no stored table yet, the earlier documents are stored first. The merge writes the batch alone.
+    If there is no stored table yet, the earlier documents are stored first. The merge parses and writes only the
+    fetches that the table has not accounted for, however long ago they were made.
     """
     lake, daily_docs = Lake(spark, output_dir), Feeds(spark, source_dir).raw("daily_docs")
-    table = lake.daily(HEALTH)
-    is_late = F.col("fetched_at") >= timestamp_literal(since)
+    table, cut = lake.daily(HEALTH), timestamp_literal(since)
     if not table.commits():
-        ingest.store_daily(lake, HEALTH, daily_docs.where(~is_late))
-    ingest.store_daily(lake, HEALTH, daily_docs.where(is_late))
+        ingest.store_daily(lake, HEALTH, daily_docs.where(F.col("fetched_at") < cut))
+
+    fetch = [*DOCUMENT_DAY, *DOCUMENT_VERSION]
+    compared = daily_docs.where(F.col("kind") == HEALTH.kind).join(table.versions(), DOCUMENT_DAY, "left")
+    settled = (F.struct(*DOCUMENT_VERSION) <= F.col("version")) & (F.col("fetched_at") >= F.col("first_fetched_at"))
+    with cached(compared.where(~holds(settled)).select(fetch).distinct()) as news:
+        if news.count():
+            ingest.store_daily(lake, HEALTH, daily_docs.join(news, fetch, "left_semi"))
 
-    action = first_label({"kept": ~F.bool_or(is_late), "inserted": F.bool_and(is_late)}, "updated")
-    actions = table.read_commits(table.commits()).groupBy(DOCUMENT_DAY).agg(action.alias("action"))
+    action = first_label({"kept": F.col("fetched_at") < cut, "inserted": F.col("first_fetched_at") >= cut}, "updated")
     figures = ["resting_heart_rate", "steps", "hrv_last_night_avg", "body_battery_end"]
-    return table.read().select(*DOCUMENT_DAY, "doc_id", "fetched_at", *figures).join(actions, DOCUMENT_DAY)
+    merged = table.read().join(table.versions(), DOCUMENT_DAY)
+    return merged.select(*DOCUMENT_DAY, "doc_id", "fetched_at", *figures, action.alias("action"))

@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs: each replays raw tables in their order of arrival and returns what is stored.
 
-A lake is backfilled once, with the rows that are there at the start; running a job again only finishes that.
-To follow live data instead, give the jobs of `pacelake.streaming` a stream from `read_landed`.
+On a lake that it has filled before, a job compares the source with what it has streamed, and takes the rest.
+To follow live data without that comparison, give the jobs of `pacelake.streaming` a stream from `read_landed`.
 """
 
 from datetime import date
@@ -46,6 +46,7 @@ def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str
     feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
     downloads = _replay(feeds, lake, "archive_ingest", "run_archives", "fetched_at")
     stored_before = lake.silver("delivered_runs").replace(feeds.raw("run_samples").select(RUN).distinct())
+    lake.runs.withdraw_decoded(stored_before)
     samples = play(runs.archive_ingest(downloads.stream, lake, stored_before), downloads)
     return (
         samples.where("archive_id IS NOT NULL")

@@ -8,6 +8,9 @@ DOCUMENT = ["athlete_id", "kind", "doc_date"]
 # Of two fetches of one document, the one that is greater in these columns is in force.
 DOCUMENT_VERSION = ["fetched_at", "doc_id"]
 
+# Each raw table but the profiles has one of these, which tells when a row reached it.
+ARRIVAL_COLUMNS = frozenset({"fetched_at", "synced_at", "saved_at"})
+
 SIGNALS = [
     "distance",  # metres, cumulative
     "heart_rate",  # beats per minute
@@ -131,14 +134,15 @@ DOCUMENTS = {
         lthr bigint, target_race_date string, target_pace_min_per_km double,
         shoes array<struct<name string, start_date string, max_km bigint>>,
         age bigint, weight_kg double, current_shoes string, primary_goal string>""",
-    "hr_zones": "struct<zones map<string, struct<seconds_in_zone double, zone_low_boundary double>>>",
+    "hr_zones": "struct<date string, zones map<string, struct<seconds_in_zone double, zone_low_boundary double>>>",
     "strength_training": """struct<
-        name string, duration_sec double, moving_duration_sec double, calories double, avg_hr double,
+        date string, name string, duration_sec double, moving_duration_sec double, calories double, avg_hr double,
         max_hr double, total_sets bigint, active_sets bigint, total_reps bigint, training_load double,
         body_battery_drain double, aerobic_te double, anaerobic_te double, training_effect_label string,
         hr_time_in_zone_1 double, hr_time_in_zone_2 double, hr_time_in_zone_3 double,
         hr_time_in_zone_4 double, hr_time_in_zone_5 double>""",
     "strength_sets": """struct<
+        date string,
         exercise_sets array<struct<
             setType string, startTime string, repetitionCount bigint, weight double, duration double,
             exercises array<struct<category string, name string>>>>>""",

@@ -6,6 +6,7 @@ import struct
 import zipfile
 import zlib
 from dataclasses import dataclass
+from typing import IO
 
 import numpy as np
 
@@ -30,10 +31,20 @@ RECORD_FIELDS = {
     85: ("step_length", "u2", 10, 0),
     78: ("enhanced_altitude", "u4", 5, 500),
     13: ("temperature", "i1", 1, 0),
+    6: ("enhanced_speed", "u2", 1000, 0),
+    2: ("enhanced_altitude", "u2", 5, 500),
 }
+TIME_FIELD = 253
+
+# The narrow fields of older watches, each with the wide field that takes its place where a record has both.
+WIDER_FIELDS = {6: 73, 2: 78}
+
+# A day of records, one a second, takes under 10 MB. A file far beyond that is set aside, not inflated.
+MAX_FIT_BYTES = 256 << 20
 
 # Bits of the byte with which a message starts.
 _LOCAL_TYPE, _DEVELOPER_FIELDS, _DEFINITION, _COMPRESSED_TIME = 0x0F, 0x20, 0x40, 0x80
+_TIME_BITS, _NO_TIME = 0x1F, 0xFFFFFFFF
 
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -52,6 +63,20 @@ class CorruptArchive(Exception):
     """An archive that is not a ZIP whose first member is a complete FIT file with a right checksum."""
 
 
+def _read_fit_file(member: IO[bytes]) -> bytes:
+    """As many bytes as the header announces. The rest is only passed over, for the ZIP's own checksum."""
+    header = member.read(12)
+    if len(header) < 12 or header[0] not in (12, 14) or header[8:12] != b".FIT":
+        raise CorruptArchive("first member is no FIT file")
+    length = header[0] + int.from_bytes(header[4:8], "little") + 2
+    data = header + member.read(min(length, MAX_FIT_BYTES) - len(header))
+    if len(data) < length:
+        raise CorruptArchive("FIT file is too large" if len(data) == MAX_FIT_BYTES else "FIT file is cut off")
+    while member.read(1 << 20):
+        pass
+    return data
+
+
 def _first_member(content: bytes | None) -> bytes:
     if not content:
         raise CorruptArchive("no content")
@@ -59,7 +84,8 @@ def _first_member(content: bytes | None) -> bytes:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if not archive.infolist():
                 raise CorruptArchive("ZIP has no member")
-            return archive.read(archive.infolist()[0])
+            with archive.open(archive.infolist()[0]) as member:
+                return _read_fit_file(member)
     except _ZIP_ERRORS as error:
         raise CorruptArchive(f"unreadable ZIP: {error}") from error
 
@@ -79,14 +105,9 @@ def _ends_with_its_checksum(data: bytes) -> bool:
 
 
 def _messages(data: bytes) -> bytes:
-    if len(data) < 12 or data[0] not in (12, 14) or data[8:12] != b".FIT":
-        raise CorruptArchive("first member is no FIT file")
-    end = data[0] + int.from_bytes(data[4:8], "little")
-    if len(data) < end + 2:
-        raise CorruptArchive("FIT file is cut off")
-    if not _ends_with_its_checksum(data[: end + 2]):
+    if not _ends_with_its_checksum(data):
         raise CorruptArchive("wrong FIT checksum")
-    return data[data[0] : end]
+    return data[data[0] : -2]
 
 
 @dataclass(frozen=True)
@@ -104,34 +125,56 @@ def _read_definition(messages: bytes, start: int, has_developer_fields: bool) ->
     byte_order = ">" if messages[start + 1] == 1 else "<"
     message_number, field_count = struct.unpack_from(f"{byte_order}HB", messages, start + 2)
     end = start + 5 + 3 * field_count
-    size, known = 0, []
+    size, known = 0, {}
     for number, width, _ in struct.iter_unpack("BBB", messages[start + 5 : end]):
         if number in RECORD_FIELDS and width == np.dtype(RECORD_FIELDS[number][1]).itemsize:
-            known.append((number, size))
+            known[number] = size
         size += width
     if has_developer_fields:
         start, end = end + 1, end + 1 + 3 * messages[end]
         size += sum(width for _, width, _ in struct.iter_unpack("BBB", messages[start:end]))
-    return _Layout(size, message_number == RECORD_MESSAGE, byte_order, tuple(known)), end
+    fields = tuple(field for field in known.items() if WIDER_FIELDS.get(field[0]) not in known)
+    return _Layout(size, message_number == RECORD_MESSAGE, byte_order, fields), end
+
+
+class _Clock:
+    """Completes compressed times, which are five bits, from the last time that any message has given."""
+
+    def __init__(self, messages: bytes):
+        self.stamps: list[tuple[str, int]] = []
+        self.completed: dict[int, float] = {}
+        self._messages, self._seconds = messages, np.nan
+
+    def complete(self, start: int, bits: int) -> None:
+        """Note the time of the message at `start`; NaN if no message before it has one."""
+        given = (struct.unpack_from(f"{order}I", self._messages, place)[0] for order, place in reversed(self.stamps))
+        last = next((seconds for seconds in given if seconds != _NO_TIME), self._seconds)
+        self.completed[start] = self._seconds = last + (bits - last) % (_TIME_BITS + 1)
+        self.stamps.clear()
 
 
-def _locate_records(messages: bytes) -> dict[_Layout, list[int]]:
+def _locate_records(messages: bytes, clock: _Clock) -> dict[_Layout, list[int]]:
     """Where the fields of each record start, by layout."""
     starts: dict[_Layout, list[int]] = {}
-    defined: dict[int, tuple[int, list[int]]] = {}
+    defined: dict[int, tuple[_Layout, int | None, list[int]]] = {}
     position, end = 0, len(messages)
     try:
         while position < end:
-            header = messages[position]
+            header, position = messages[position], position + 1
             if header & _COMPRESSED_TIME:
-                raise CorruptArchive("compressed-time headers are not supported")
-            if header & _DEFINITION:
-                layout, position = _read_definition(messages, position + 1, bool(header & _DEVELOPER_FIELDS))
-                defined[header & _LOCAL_TYPE] = layout.size, starts.setdefault(layout, [])
+                layout, _, found = defined[header >> 5 & 3]
+                clock.complete(position, header & _TIME_BITS)
+            elif header & _DEFINITION:
+                layout, position = _read_definition(messages, position, bool(header & _DEVELOPER_FIELDS))
+                time_offset = dict(layout.fields).get(TIME_FIELD)
+                defined[header & _LOCAL_TYPE] = layout, time_offset, starts.setdefault(layout, [])
+                continue
             else:
-                size, found = defined[header & _LOCAL_TYPE]
-                found.append(position + 1)
-                position += 1 + size
+                layout, time_offset, found = defined[header & _LOCAL_TYPE]
+                if time_offset is not None:
+                    clock.stamps.append((layout.byte_order, position + time_offset))
+            found.append(position)
+            position += layout.size
     except (LookupError, struct.error) as error:
         raise CorruptArchive("FIT message is undefined or cut off") from error
     if position > end:
@@ -144,7 +187,8 @@ class Recording:
 
     def __init__(self, archive: bytes | None):
         self._messages = _messages(_first_member(archive))
-        self._starts = _locate_records(self._messages)
+        self._clock = _Clock(self._messages)
+        self._starts = _locate_records(self._messages, self._clock)
         self.record_count = sum(map(len, self._starts.values()))
 
     def records(self) -> dict[str, np.ndarray]:
@@ -158,6 +202,8 @@ class Recording:
                 name, code, scale, offset = RECORD_FIELDS[number]
                 stored = self._values_at(starts + position, np.dtype(layout.byte_order + code))
                 columns[name][rows] = np.where(stored == np.iinfo(code).max, np.nan, stored / scale - offset)
+        if self._clock.completed:
+            columns["ts"] = np.fromiter(map(self._clock.completed.get, file_order, columns["ts"]), float)
         columns["ts"] = FIT_EPOCH + columns["ts"].astype("timedelta64[s]")
         return columns
 

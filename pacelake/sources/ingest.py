@@ -26,6 +26,8 @@ def land(lake: Lake, fetched: DataFrame) -> None:
             lambda: lake.fetch_log.append_missing(fetches.where("fault IS NULL"), [*DOCUMENT, "doc_id"]),
             lambda: lake.set_aside("documents", documents.unreadable(fetches), "kind", "doc_id"),
         )
+    for table in (lake.documents, lake.fetch_log):
+        table.compact()
 
 
 def store_daily(lake: Lake, feed: DailyFeed, daily_docs: DataFrame, replace: bool = False) -> None:
@@ -38,12 +40,13 @@ def store_daily(lake: Lake, feed: DailyFeed, daily_docs: DataFrame, replace: boo
             lambda: write(feed.in_force(fetches).sortWithinPartitions("doc_date")),
             lambda: lake.set_aside(feed.table, documents.unreadable(fetches), "doc_id"),
         )
+    table.compact()
 
 
-def store_recordings(lake: Lake, downloads: DataFrame, stored_elsewhere: DataFrame | None = None) -> None:
-    """Append the runs of `downloads` that neither the lake nor `stored_elsewhere` has, and quarantine corrupt ones.
+def store_recordings(lake: Lake, downloads: DataFrame, stored_elsewhere: DataFrame | None = None) -> DataFrame:
+    """Append and return the runs of `downloads` that neither the lake nor `stored_elsewhere` has.
 
-    Quarantine comes first: once a run is stored, its archives are not inspected again.
+    Corrupt archives are quarantined first: once a run is stored, its archives are not inspected again.
     """
     known = lake.runs.known_runs()
     if stored_elsewhere is not None:
@@ -55,4 +58,4 @@ def store_recordings(lake: Lake, downloads: DataFrame, stored_elsewhere: DataFra
             lambda: lake.set_aside("run_archives", archives.corrupt(inspected), "archive_id"),
             lambda: lake.runs.add_empty(chosen.where("record_count = 0")),
         )
-        lake.runs.add(archives.decode(chosen))
+        return lake.runs.add(archives.decode(chosen))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
-from pacelake.schemas import DOCUMENT, DOCUMENT_DAY, DOCUMENT_VERSION, FETCHED_DOCUMENTS, RAW, RUN, SILVER
+from pacelake.schemas import ATHLETE, DOCUMENT, DOCUMENT_DAY, DOCUMENT_VERSION, FETCHED_DOCUMENTS, RAW, RUN, SILVER
 from pacelake.session import new_work_folder
 from pacelake.sources.folders import Folder
 from pacelake.sources.run_store import RunStore
@@ -46,19 +46,30 @@ class Lake:
         """Bronze: the id of every readable fetch that was landed, in force or not."""
         return Table(self.root / "bronze/fetch_log", "athlete_id bigint, kind string, doc_date date, doc_id bigint")
 
+    @cached_property
+    def health_answers(self) -> Table:
+        """Bronze: every sound answer for a section of a health day."""
+        return Table(self.root / "bronze/health_answers", RAW["health_responses"])
+
+    @cached_property
+    def health_bundles(self) -> KeyedTable:
+        """Bronze: the answers in force of each health day, complete or not."""
+        return KeyedTable(self.root / "bronze/health_bundles", DOCUMENT_DAY)
+
     def documents_between(self, kind: str, first: date, last: date) -> DataFrame:
         """The bronze documents of one kind and date range, reading no other kind or month."""
         in_months = F.col("doc_month").between(first.replace(day=1), last)
         return self.documents.read().where((F.col("kind") == kind) & in_months & F.col("doc_date").between(first, last))
 
     def daily(self, feed: DailyFeed) -> KeyedTable:
-        """Silver: sleep, health or hydration, each row with the fetch it came from."""
+        """Silver: sleep, health or hydration, each row with the fetch it came from and its day's first one."""
         return KeyedTable(
             self.root / f"silver/{feed.table}",
             DOCUMENT_DAY,
-            SILVER[feed.table],
+            f"{SILVER[feed.table]}, first_fetched_at timestamp_ntz",
             version=DOCUMENT_VERSION,
             shown_when=feed.shown_when,
+            earliest="first_fetched_at",
         )
 
     @cached_property
@@ -68,8 +79,21 @@ class Lake:
 
     @cached_property
     def profiles(self) -> Table:
-        """Silver: the athlete profiles, as JSON lines that applications can read."""
-        return Table(self.root / "silver/profiles", RAW["athletes"], file_format="json")
+        """Silver: the profiles as JSON lines that applications can read, each with the `delivered` one it came from."""
+        schema = f"{RAW['athletes']}, delivered struct<{RAW['athletes']}>"
+        return Table(self.root / "silver/profiles", schema, file_format="json")
+
+    @cached_property
+    def checkins(self) -> KeyedTable:
+        """Silver: the check-in that sets each day's soreness."""
+        keys, version = ["athlete_id", "entry_date"], ["saved_at", "checkin_id"]
+        return KeyedTable(self.root / "silver/checkins", keys, RAW["checkins"], version=version)
+
+    @cached_property
+    def soreness_maps(self) -> KeyedTable:
+        """Silver: each athlete's newest saved map of date to soreness, as it was fetched."""
+        version = ["doc_date", *DOCUMENT_VERSION]
+        return KeyedTable(self.root / "silver/soreness_maps", ATHLETE, FETCHED_DOCUMENTS, version=version)
 
     def has_silver(self, name: str) -> bool:
         """Whether a silver table has ever been written."""

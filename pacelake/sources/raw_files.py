@@ -2,7 +2,7 @@
 
 Each athlete has a folder `athlete_id=<id>`. In it lie `<kind>_<YYYY-MM-DD>.json` for days and snapshots,
 `<kind>_<YYYY-MM-DD>_<activity id>.json` for activities, `run_<YYYY-MM-DD>_<activity id>.zip` for recordings,
-and the undated `athlete_config.json` and `daily_inputs.json`.
+and the undated `athlete_config.json` and `daily_inputs.json`. Empty files and other names are ignored.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,34 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pacelake.functions.dates import EPOCH, date_of, parse_date, timestamp_literal
+from pacelake.functions.json_values import read_identifier
 from pacelake.functions.rounding import or_zero
+from pacelake.functions.rules import first_label
 from pacelake.operators import documents
 from pacelake.schemas import DOCUMENT_KINDS, RAW, RUN
 from pacelake.session import temporary_settings
 from pacelake.sources.folders import EVERY_FILE
 from pacelake.sources.tables import as_struct
 
-UNDATED_KINDS = ("athlete_config", "daily_inputs")
+PROFILE_KIND = "athlete_config"
+UNDATED_KINDS = (PROFILE_KIND, "daily_inputs")
+ACTIVITY_KINDS = ("hr_zones", "strength_training", "strength_sets")
+
+# Spark reckons 4 MB for opening a file, which would give a task only a few dozen of these.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
+def whole_files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+    """The `path` and `content` of each file under `folder` whose name matches. No match is not an error.
 
-def whole_files(spark: SparkSession, folder: str, pattern: str, streaming: bool = False) -> DataFrame:
-    """The `path` and `content` of each file under `folder` whose name matches. No match is not an error."""
+    The folder is listed once. The readers below pick from that listing, and open only the files that they pick.
+    """
     reader = spark.readStream if streaming else spark.read
     # By default Spark lists each athlete's folder in a task of its own, which takes longer than reading it.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
@@ -33,66 +45,82 @@ def whole_files(spark: SparkSession, folder: str, pattern: str, streaming: bool
         return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, **EVERY_FILE)
 
 
-def athlete_in_path(path: str) -> Column:
+def athlete_in_path(path: Column | str) -> Column:
     """The id in the name of the `athlete_id=` folder that holds a file; null if there is none."""
     return F.regexp_extract(path, r"/athlete_id=(-?[0-9]+)/[^/]*$", 1).try_cast("long")
 
 
-def key_in_name(path: str) -> Column:
+def key_in_name(path: Column | str) -> Column:
     """What stands between the last underscore and the extension of a file's name; null if nothing does."""
     return F.nullif(F.regexp_extract(path, r"_([^_/]*)\.\w+$", 1), F.lit(""))
 
 
-def _deliveries(files: DataFrame, delivery_id: str) -> DataFrame:
-    """A file counts as fetched when it was last written."""
-    written = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18, 0)") / 1000)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias(delivery_id),
-        athlete_in_path("path").alias("athlete_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        (timestamp_literal(EPOCH) + written).alias("fetched_at"),
-        "content",
-    ).where("athlete_id IS NOT NULL")
+def _named(files: DataFrame, pattern: str) -> DataFrame:
+    """The files whose whole name matches, with the `named_date`, which must be a real one if there is any."""
+    name = F.col("_metadata.file_name")
+    date_text = F.regexp_extract(name, f"_({_DATE})[_.]", 1)
+    picked = files.where(name.rlike(rf"^({pattern})\z") & (F.col("length") > 0))
+    valid = picked.where((date_text == "") | parse_date(date_text).isNotNull())
+    keys = {"athlete_id": athlete_in_path("path"), "file_name": name, "named_date": parse_date(date_text)}
+    return valid.withColumns(keys).where("athlete_id IS NOT NULL")
 
 
-def read_documents(spark: SparkSession, folder: str, kinds: Sequence[str], streaming: bool = False) -> DataFrame:
-    """The JSON files of some kinds, each whole, with the columns of fetched documents and their `file_name`."""
-    names = ",".join(kind if kind in UNDATED_KINDS else f"{kind}_*" for kind in kinds)
-    files = _deliveries(whole_files(spark, folder, f"{{{names}}}.json", streaming), "doc_id")
-    named_date = parse_date(F.regexp_extract("file_name", r"_([0-9]{4}-[0-9]{2}-[0-9]{2})[_.]", 1))
-    return files.withColumns(
-        {
-            "kind": F.regexp_extract("file_name", f"^({'|'.join(kinds)})", 1),
-            "doc_date": F.coalesce(named_date, date_of("fetched_at")),
-            "payload": F.col("content").cast("string"),
-        }
-    ).drop("content")
-
+def _name_pattern(kind: str) -> str:
+    if kind in UNDATED_KINDS:
+        return rf"{kind}\.json"
+    return rf"{kind}_{_DATE}_[^_]+\.json" if kind in ACTIVITY_KINDS else rf"{kind}_{_DATE}\.json"
 
-def read_archives(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files `run_*.zip`, with the columns of downloaded recordings."""
-    return _deliveries(whole_files(spark, folder, "run_*.zip", streaming), "archive_id")
 
+def read_documents(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The JSON files of some kinds as fetched documents, with their `file_name`. A file is fetched when written."""
+    written = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18, 0)") / 1000)
+    named = _named(files, "|".join(map(_name_pattern, kinds)))
+    return named.withColumn("fetched_at", timestamp_literal(EPOCH) + written).select(
+        F.xxhash64("path", "modificationTime").alias("doc_id"),
+        "athlete_id",
+        F.regexp_extract("file_name", f"^({'|'.join(kinds)})", 1).alias("kind"),
+        F.coalesce("named_date", date_of("fetched_at")).alias("doc_date"),
+        "fetched_at",
+        F.col("content").cast("string").alias("payload"),
+        "file_name",
+    )
+
+
+def read_archives(files: DataFrame) -> DataFrame:
+    """The recordings as downloads. Each counts as fetched on the date in its name, and its id follows its content."""
+    return _named(files, rf"run_{_DATE}_[^_]+\.zip").select(
+        F.xxhash64("athlete_id", "file_name", "content").alias("archive_id"),
+        "athlete_id",
+        "file_name",
+        F.col("named_date").cast("timestamp_ntz").alias("fetched_at"),
+        "content",
+    )
 
-def _typed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    fetches = documents.read(read_documents(spark, folder, [kind]), kind)
-    return fetches.withColumn("activity_id", key_in_name("file_name"))
 
+def _check_activities(docs: DataFrame, kind: str) -> DataFrame:
+    """The typed documents of one of the `ACTIVITY_KINDS`, with their members `activity_id` and `date`.
 
-def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """An unreadable file is an empty profile."""
-    shoes = F.transform("shoes", lambda shoe: shoe.withField("start_date", parse_date(shoe["start_date"])))
-    profiles = _typed(spark, folder, "athlete_config").select("athlete_id", "doc.*")
-    return profiles.withColumns({"target_race_date": parse_date(F.col("target_race_date")), "shoes": shoes})
-
+    Without either, a document has a `fault`. It then has no date, and the id in its name. As with recordings, the date
+    in the name orders the files of an activity.
+    """
+    members = {"activity_id": read_identifier("payload", "activity_id"), "date": parse_date(F.col("doc.date"))}
+    lacks = first_label({f"no_{name}": F.col(name).isNull() for name in members})
+    checked = documents.read(docs, kind).withColumns(members).withColumn("fault", F.coalesce("fault", lacks))
+    return checked.withColumns(
+        {
+            "activity_id": F.coalesce("activity_id", key_in_name("file_name")),
+            "date": F.when(F.col("fault").isNull(), F.col("date")),
+            "fetched_at": F.col("doc_date").cast("timestamp_ntz"),
+            "doc": F.col("doc").dropFields("date"),
+        }
+    )
 
-def _of_activities(spark: SparkSession, folder: str, kind: str, table: str, *columns: Column | str) -> DataFrame:
-    """The documents of one kind as a raw table: its three ids, and then `columns` in its order.
 
-    An unreadable file gives a row whose members are all null, like a report or a log that is still empty.
-    """
-    row = F.struct("doc_id", *RUN, *columns).cast(as_struct(RAW[table]))
-    return _typed(spark, folder, kind).select(row.alias("row")).select("row.*")
+def _as_table(checked: DataFrame, table: str, *columns: Column | str) -> DataFrame:
+    """Activity documents as a raw table: its three ids, and then `columns` in its order."""
+    id_field, *fields = as_struct(RAW[table])
+    row = F.struct(*RUN, *columns).cast(StructType(fields))
+    return checked.select(F.col("doc_id").alias(id_field.name), row.alias("row")).select(id_field.name, "row.*")
 
 
 def _zone_entry(zone: Column) -> Column:
@@ -101,29 +129,42 @@ def _zone_entry(zone: Column) -> Column:
     return F.struct(or_zero(zone["key"].try_cast("long")), times["seconds_in_zone"], times["zone_low_boundary"])
 
 
-def _zone_reports(spark: SparkSession, folder: str) -> DataFrame:
+def zone_reports(checked: DataFrame) -> DataFrame:
+    """The sound ones of checked zone documents, as the watch's reports."""
     zones = F.transform(F.map_entries("doc.zones"), _zone_entry)
-    return _of_activities(spark, folder, "hr_zones", "zone_reports", "doc_date", "fetched_at", zones)
+    return _as_table(checked.where("fault IS NULL"), "zone_reports", "date", "fetched_at", zones)
 
 
-def _strength_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """An unreadable session gets no start date, so that it ends in quarantine."""
-    columns = "fetched_at", "kind", F.when(F.col("fault").isNull(), F.col("doc_date")), "doc.*"
-    return _of_activities(spark, folder, "strength_training", "activity_list", *columns)
+def activity_list(checked: DataFrame) -> DataFrame:
+    """Checked session documents as listed activities. A faulty one has no start date, and so ends in quarantine."""
+    return _as_table(checked, "activity_list", "fetched_at", "kind", "date", "doc.*")
+
+
+def strength_logs(checked: DataFrame) -> DataFrame:
+    """The sound ones of checked set documents, as logs."""
+    return _as_table(checked.where("fault IS NULL"), "strength_logs", "date", "fetched_at", "doc.exercise_sets")
+
+
+def profiles(checked: DataFrame) -> DataFrame:
+    """Checked profile files as athletes. An unreadable one is an empty profile."""
+    shoes = F.transform("shoes", lambda shoe: shoe.withField("start_date", parse_date(shoe["start_date"])))
+    fields = checked.select("athlete_id", "doc.*")
+    return fields.withColumns({"target_race_date": parse_date(F.col("target_race_date")), "shoes": shoes})
 
 
-def _strength_logs(spark: SparkSession, folder: str) -> DataFrame:
-    columns = "doc_date", "fetched_at", "doc.exercise_sets"
-    return _of_activities(spark, folder, "strength_sets", "strength_logs", *columns)
+def read_checked(files: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind with their typed `doc`, or else their `fault`."""
+    check = _check_activities if kind in ACTIVITY_KINDS else documents.read
+    return check(read_documents(files, [kind]), kind)
 
 
-# For each raw table that a raw folder can supply, its reader.
+# For each raw table that a raw folder can supply, how it is read from the folder's files.
 READERS = {
     "daily_docs": partial(read_documents, kinds=DOCUMENT_KINDS["daily_docs"]),
     "snapshot_docs": partial(read_documents, kinds=DOCUMENT_KINDS["snapshot_docs"]),
     "run_archives": read_archives,
-    "athletes": _profiles,
-    "zone_reports": _zone_reports,
-    "activity_list": _strength_sessions,
-    "strength_logs": _strength_logs,
+    "athletes": lambda files: profiles(read_checked(files, PROFILE_KIND)),
+    "zone_reports": lambda files: zone_reports(read_checked(files, "hr_zones")),
+    "activity_list": lambda files: activity_list(read_checked(files, "strength_training")),
+    "strength_logs": lambda files: strength_logs(read_checked(files, "strength_sets")),
 }

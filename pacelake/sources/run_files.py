@@ -1,64 +1,85 @@
 """Parquet run files whose columns depend on the sensors that were worn, read as one table.
 
-A declared schema handles absent columns, but Spark cannot read a column that is a 64-bit integer in one file
-and a double in another, which is what pandas writes for a signal without and with gaps. So tasks read each
-file with Arrow and cast it on its own. Spark packs the files, which are small, into tasks by size.
+A declared schema handles absent columns, but one scan cannot read a column that is a 64-bit integer in one file
+and a double in another, which is what pandas writes for a signal without and with gaps. So tasks look at the files'
+footers, and each set of files that agree gets a scan of its own.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import re
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from pacelake.functions.dates import EPOCH, timestamp_literal
 from pacelake.schemas import SIGNALS
-from pacelake.session import ship_with_tasks
+from pacelake.session import cached, ship_with_tasks
+from pacelake.sources.folders import EVERY_FILE
 from pacelake.sources.raw_files import athlete_in_path, key_in_name, whole_files
 
 ship_with_tasks(__name__)
 
-_DECLARED = pa.schema(
-    {"athlete_id": pa.int64(), "activity_id": pa.string(), "ts": pa.timestamp("us")}
-    | dict.fromkeys(SIGNALS, pa.float64())
-)
+# The columns that are read. Other tools write `timestamp` for `ts`.
+_DECLARED = {
+    "athlete_id": "bigint",
+    "activity_id": "string",
+    "ts": "timestamp_ntz",
+    "timestamp": "timestamp_ntz",
+} | dict.fromkeys(SIGNALS, "double")
 
-# Columns that other tools name differently.
-_ALIASES = {"timestamp": "ts"}
 
+def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples of all Parquet files under `folder`, each with its `source_file`.
 
-def _conform(rows: pa.RecordBatch, from_path: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
-    found = {_ALIASES.get(name, name): rows[name] for name in rows.column_names}
-    columns = [
-        found[field.name].cast(field.type, safe=False)
-        if field.name in found
-        else pa.repeat(pa.scalar(from_path.get(field.name), field.type), len(rows))
-        for field in schema
-    ]
-    return pa.record_batch(columns, schema)
+    Columns are matched by name, and absent ones are null. Undeclared ones, such as `unknown_*`, are dropped.
+    A file without id columns takes them from its path, `athlete_id=<id>/<any name>_<activity id>.parquet`.
+    """
+    scan_schema = F.arrow_udf(_scan_schemas, "string")("_metadata.file_path").alias("scan_schema")
+    with cached(whole_files(spark, folder, "*.parquet").select("path", scan_schema)) as files:
+        schemas = [row.scan_schema for row in files.select("scan_schema").distinct().collect()]
+        if len(schemas) <= 1:
+            return _scan(spark, schemas[0] if schemas else _scan_schema(pa.schema([])), [str(folder)])
+        # The driver holds the paths of a scan in any case.
+        paths: dict[str, list[str]] = {schema: [] for schema in schemas}
+        for path, schema in files.toLocalIterator():
+            paths[schema].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+    return reduce(DataFrame.unionByName, (_scan(spark, *group) for group in paths.items()))
 
 
-def _read(schema: pa.Schema, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for listing in listings:
-        for from_path, content in zip(listing.drop_columns("content").to_pylist(), listing["content"]):
-            file = pq.ParquetFile(content.as_buffer())
-            for rows in file.iter_batches(columns=[*_ALIASES, *_DECLARED.names], use_threads=False):
-                yield _conform(rows, from_path, schema)
+def _scan_schema(stored: pa.Schema) -> str:
+    """The declared types, but whole numbers where Spark's reader would not convert what a file has."""
+    types = dict(_DECLARED)
+    for field in stored:
+        in_nanoseconds = pa.types.is_timestamp(field.type) and field.type.unit == "ns"
+        if field.name in types and (in_nanoseconds or pa.types.is_integer(field.type)):
+            types[field.name] = "bigint"
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
-def read_run_files(spark: SparkSession, folder: str, with_source: bool = True) -> DataFrame:
-    """The samples of all Parquet files under `folder`, each with its `source_file` unless that is not wanted.
+def _scan_schemas(uris: pa.Array) -> pa.Array:
+    schemas = []
+    for files, path in map(FileSystem.from_uri, uris.to_pylist()):
+        with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+            schemas.append(_scan_schema(file.schema_arrow))
+    return pa.array(schemas, pa.string())
 
-    Columns are matched by name, and absent ones are null. Undeclared ones, such as `unknown_*`, are dropped.
-    A file without id columns takes them from its path, `athlete_id=<id>/<any name>_<activity id>.parquet`.
-    """
-    files = whole_files(spark, folder, "*.parquet").select(
-        athlete_in_path("path").alias("athlete_id"),
-        key_in_name("path").alias("activity_id"),
-        F.col("path").alias("source_file"),
-        "content",
+
+def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
+    rows = spark.read.load(paths, "parquet", schema, pathGlobFilter="*.parquet", **EVERY_FILE)
+    types, path = dict(rows.dtypes), F.col("_metadata.file_path")
+    times = (
+        timestamp_literal(EPOCH) + F.expr(f"INTERVAL 1 MICROSECOND * ({name} DIV 1000)")
+        if types[name] == "bigint"
+        else F.col(name)
+        for name in ("ts", "timestamp")
+    )
+    return rows.select(
+        F.coalesce("athlete_id", athlete_in_path(path)).alias("athlete_id"),
+        F.coalesce(F.col("activity_id").cast("string"), key_in_name(path)).alias("activity_id"),
+        F.coalesce(*times).alias("ts"),
+        *(F.col(signal).cast("double") for signal in SIGNALS),
+        path.alias("source_file"),
     )
-    schema = _DECLARED.append(pa.field("source_file", pa.string())) if with_source else _DECLARED
-    return files.mapInArrow(partial(_read, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True))

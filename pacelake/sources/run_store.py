@@ -1,4 +1,4 @@
-"""The silver run table, to which every run is appended once and whole."""
+"""The silver run table: every delivered sample, and the decoded recordings of runs that have none."""
 
 from datetime import date
 
@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, month_of
 from pacelake.operators import runs
-from pacelake.schemas import RUN, SILVER
+from pacelake.operators.deliveries import digest
+from pacelake.schemas import RUN, SIGNALS, SILVER
 from pacelake.session import cached
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import Commit, Table
 
 _FIRST_DELIVERY = "delivered"
+_DELIVERED_COLUMNS = [*RUN, "ts", *SIGNALS, "synced_at"]
 
 
 class RunStore:
-    """Samples, partitioned by their month, and the totals of each run, so that most readers skip the samples.
+    """Samples, partitioned by their month, and their sums per run and day, so that most readers skip the samples.
 
-    A stored run never changes, so its totals are computed once. Until they are stored, they are computed on reading.
+    A write never changes, so its sums are computed once. Until they are stored, they are computed on reading.
     """
 
     def __init__(self, silver: Folder):
         self._samples = Table(silver / "runs", SILVER["runs"], partition_by=["run_month"])
-        self._totals = Table(silver / "run_totals")
+        self._sums = silver / "run_sums"
         self._without_samples = Table(silver / "empty_runs", "athlete_id bigint, activity_id string")
 
     def read(self, since: date | None = None) -> DataFrame:
@@ -33,50 +35,86 @@ class RunStore:
             return samples
         return samples.where((F.col("run_month") >= since.replace(day=1)) & (date_of("ts") >= since))
 
-    def totals(self) -> DataFrame:
-        """The totals of every stored run."""
-        summed = self._totals.commits()
-        fresh = runs.totals(self._samples.read_commits(self._appended_after(summed)))
-        return fresh.unionByName(self._totals.read_commits(summed)) if summed else fresh
+    def day_sums(self) -> DataFrame:
+        """The `day_sums` of the stored samples, with their `digest` and, if they were decoded, their `archive_id`."""
+        paths, pending = [], []
+        for commit in self._samples.commits():
+            sums = self._sums_of(commit)
+            if written := sums.commits():
+                paths += map(sums.location, written)
+            else:
+                pending.append(commit)
+        fresh = _summed(self._samples.read_commits(pending))
+        return fresh.union(fresh.sparkSession.read.schema(fresh.schema).parquet(*paths)) if paths else fresh
 
     def known_runs(self) -> DataFrame:
-        """The runs that must not be added again."""
+        """The runs whose recordings must not be added."""
         without_samples = self._without_samples.read()
-        return without_samples.union(self.totals().select(RUN)) if self._samples.commits() else without_samples
+        return without_samples.union(self.day_sums().select(RUN)) if self._samples.commits() else without_samples
 
-    def add(self, samples: DataFrame, tag: str | None = None) -> None:
-        """Append all samples of some runs that are not known yet."""
-        self._samples.append(samples.withColumn("run_month", month_of("ts")), tag)
+    def add(self, samples: DataFrame, tag: str | None = None) -> DataFrame:
+        """Append samples that are not stored yet, and return them as stored."""
+        commit = self._samples.append(samples.withColumn("run_month", month_of("ts")), tag)
+        return self._samples.read_commits([commit])
 
     def has_delivered(self) -> bool:
         """Whether the delivered samples have been taken in. Until then, the table holds decoded runs only."""
-        return any(commit.tag == _FIRST_DELIVERY for commit in self._samples.commits())
+        return any(_FIRST_DELIVERY in commit.tags for commit in self._samples.commits())
 
     def add_delivered(self, samples: DataFrame) -> None:
-        """Append those of the delivered `samples` whose runs are not stored yet.
+        """Append the delivered `samples` that are not stored yet: new runs, and late pieces of stored ones.
 
-        The new runs are counted first. If there are none or few, the samples need no shuffle to be picked out.
+        A row that is delivered n times is stored n times. Digests tell which runs have changed, and only their rows
+        are compared. They are counted first: if they are few, the samples need no shuffle to be picked out.
         """
         tag = None if self.has_delivered() else _FIRST_DELIVERY
         if not self._samples.commits():
             self.add(samples, tag)
             return
-        with cached(samples.select(RUN).distinct().join(self.totals(), RUN, "left_anti")) as new_runs:
-            if new_runs.count() or tag:
-                self.add(samples.join(new_runs, RUN, "left_semi"), tag)
+        delivered = samples.select(_DELIVERED_COLUMNS)
+        stored = self.day_sums().where("archive_id IS NULL").groupBy(RUN).agg(F.sum("digest").alias("stored"))
+        compared = delivered.groupBy(RUN).agg(digest(_DELIVERED_COLUMNS).alias("digest")).join(stored, RUN, "left")
+        with cached(compared.where("NOT digest <=> stored")) as changed:
+            count, grown_count = changed.agg(F.count("*"), F.count("stored")).first()
+            if not count and not tag:
+                return
+            self.withdraw_decoded(changed)
+            news = delivered.join(changed, RUN, "left_semi")
+            if grown_count:
+                held = self.read().join(changed.where("stored IS NOT NULL"), RUN, "left_semi")
+                news = news.exceptAll(held.select(_DELIVERED_COLUMNS))
+            self.add(news, tag)
+
+    def withdraw_decoded(self, keys: DataFrame) -> None:
+        """Remove the decoded samples of some runs, which their delivered samples are to replace."""
+        commits = self._samples.commits()
+        if not commits:
+            return
+        decoded = self.day_sums().where("archive_id IS NOT NULL").select(*RUN, "archive_id")
+        with cached(decoded.join(keys, RUN, "left_semi")) as outdated:
+            if outdated.count():
+                holders = self._samples.scan(commits).join(outdated, outdated.columns, "left_semi").select("commit")
+                names = {row.commit for row in holders.distinct().collect()}
+                touched = [commit for commit in commits if commit.name in names]
+                others = self._samples.read_commits(touched).join(outdated, outdated.columns, "left_anti")
+                self._samples.rewrite(touched, others)
 
     def add_empty(self, keys: DataFrame) -> None:
         """Make known some runs whose recording has no samples."""
         self._without_samples.append(keys)
         self._without_samples.compact()
 
-    def store_totals(self, above: int = 0) -> None:
-        """Store the totals that are still missing, if more than `above` appends lack them."""
-        pending = self._appended_after(self._totals.commits())
+    def tidy(self, above: int = 0) -> None:
+        """Fold small writes together, and store the missing sums if more than `above` writes lack theirs."""
+        self._samples.compact()
+        pending = [commit for commit in self._samples.commits() if not self._sums_of(commit).commits()]
         if len(pending) > above:
-            self._totals.append(runs.totals(self._samples.read_commits(pending)), tag=pending[-1].number)
+            for commit in pending:
+                self._sums_of(commit).append(_summed(self._samples.read_commits([commit])))
+
+    def _sums_of(self, commit: Commit) -> Table:
+        return Table(self._sums / commit.name)
+
 
-    def _appended_after(self, summed: list[Commit]) -> list[Commit]:
-        """Each write of totals is tagged with the last append that it covers."""
-        covered = max((commit.tag for commit in summed), default="")
-        return [commit for commit in self._samples.commits() if commit.number > covered]
+def _summed(samples: DataFrame) -> DataFrame:
+    return runs.day_sums(samples, "archive_id", digest=digest(_DELIVERED_COLUMNS))

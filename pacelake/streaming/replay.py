@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.operators.deliveries import unseen_rows
 from pacelake.operators.joins import estimated_bytes
 from pacelake.session import temporary_settings
-from pacelake.sources.folders import Folder
+from pacelake.sources.folders import EVERY_FILE, Folder
 from pacelake.sources.tables import Table
 from pacelake.streaming.runner import StreamingJob, read_landed
 
@@ -14,20 +15,23 @@ INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 class Replay:
-    """The `rows` of a raw table, cut by their `arrival` column into deliveries of about equal size.
+    """Those `rows` of a raw table that have not landed yet, cut by `arrival` into deliveries of about equal size.
 
-    The cut is made once and each delivery lands once, so a replay that was stopped goes on where it was.
+    A delivery lands whole or not at all. So a later replay takes what a stopped one left, and what is new since.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = DELIVERIES):
-        staged = Table(folder / "staged", partition_by=["delivery"])
-        if not staged.commits():
-            staged.append(_with_delivery(rows, arrival, deliveries))
-        self._waiting = Folder(folder.spark, staged.location(staged.commits()[0]))
+        spark = folder.spark
+        self.size_in_bytes = estimated_bytes(rows)
         self._landing = folder / "landed"
         self._landing.create()
-        self.size_in_bytes = estimated_bytes(rows)
-        self.stream = read_landed(folder.spark, self._landing.path, rows.schema)
+        self.stream = read_landed(spark, self._landing.path, rows.schema)
+        if self._landing.names():
+            landed = spark.read.load(self._landing.path, "parquet", rows.schema, **EVERY_FILE)
+            rows = Table(folder / "unseen").replace(unseen_rows(rows, landed, [arrival]))
+        staged = Table(folder / "staged", partition_by=["delivery"])
+        self._commit = staged.rewrite(staged.commits(), _with_delivery(rows, arrival, deliveries))
+        self._waiting = Folder(spark, staged.location(self._commit))
 
     def waiting(self) -> list[str]:
         """The deliveries that have not landed, earliest first."""
@@ -37,7 +41,7 @@ class Replay:
     def land_next(self) -> None:
         """Land the earliest waiting delivery, if there is one."""
         for name in self.waiting()[:1]:
-            (self._waiting / name).move_into(self._landing)
+            (self._waiting / name).move_to(self._landing / f"{self._commit.name}-{name}")
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:

@@ -16,9 +16,12 @@ from pacelake.operators.runs import has_pulse, per_run
 from pacelake.schemas import ATHLETE, RUN
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import MAX_WRITES, KeyedTable
+from pacelake.sources.tables import KeyedTable
 from pacelake.streaming.runner import StreamingJob, maintain
 
+# Readers sum the samples of up to this many batches themselves, before the stream stores their sums.
+_UNSUMMED_BATCHES = 8
+
 
 def _zone_counts() -> list[Column]:
     is_sample = F.col("ts").isNotNull().cast("int")
@@ -30,7 +33,7 @@ def archive_ingest(downloads: DataFrame, lake: Lake, stored_elsewhere: DataFrame
 
     def append(batch: DataFrame, _: int) -> None:
         ingest.store_recordings(lake, batch, stored_elsewhere)
-        lake.runs.store_totals(above=MAX_WRITES)
+        lake.runs.tidy(above=_UNSUMMED_BATCHES)
 
     return StreamingJob(downloads, append, lake.runs.read, lake.stream_folder("archive_ingest") / "checkpoint")
 

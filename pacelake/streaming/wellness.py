@@ -25,12 +25,8 @@ def daily_sync(daily_docs: DataFrame, lake: Lake) -> StreamingJob:
     The tables rank versions by their fetch, not by their arrival, so the job needs no state and reads no table.
     """
 
-    def store(feed: DailyFeed, batch: DataFrame) -> None:
-        ingest.store_daily(lake, feed, batch)
-        lake.daily(feed).compact()
-
     def upsert(batch: DataFrame, _: int) -> None:
-        run_together(lake.spark, *(partial(store, feed, batch) for feed in DAILY_FEEDS))
+        run_together(lake.spark, *(partial(ingest.store_daily, lake, feed, batch) for feed in DAILY_FEEDS))
 
     def stored(feed: DailyFeed) -> DataFrame:
         kind, value = F.lit(feed.kind).alias("kind"), F.col(KEY_FIGURES[feed]).cast("double").alias("value")

@@ -1,13 +1,16 @@
 """The gold views, and read-only SQL over them."""
 
+import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from pacelake.schemas import SILVER
 from pacelake.sources.tables import empty
@@ -20,9 +23,15 @@ _SIDE_EFFECTS = (
     "org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection",
 )
 
+# Leaves of a plan that read nothing stored: constants, ranges, and the statement's own common table expressions.
+_OWN_ROWS = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef")
+
+_VIEWS = {f"gold_{name}" for name in SILVER}
+_LAST_SEMICOLON = re.compile(r";(?=(?>[\s;]|--[^\n]*|/\*.*?\*/)*\Z)", re.DOTALL)
+
 
 class RejectedStatement(ValueError):
-    """A text that is not exactly one read-only query."""
+    """A text that is not exactly one read-only query of the gold views."""
 
 
 @dataclass(frozen=True)
@@ -35,30 +44,69 @@ class Answer:
 
 
 def publish_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Publish each of the eight silver tables as `gold_<name>`; one that is absent as an empty, typed view."""
+    """Publish each of the eight silver tables as `gold_<name>`; one that is absent as an empty, typed view.
+
+    For SQL that was written for one file per run, `gold_runs` also has `ts` as `timestamp`, and a `source_file` that
+    names the run.
+    """
+    source_file = F.concat(F.lit("athlete_id="), "athlete_id", F.lit("/silver_run_"), "activity_id", F.lit(".parquet"))
     for name, schema in SILVER.items():
         rows = tables[name] if name in tables else empty(spark, schema)
+        if name == "runs":
+            rows = rows.withColumns({"timestamp": F.col("ts"), "source_file": source_file})
         rows.createOrReplaceTempView(f"gold_{name}")
 
 
 def read_only_query(spark: SparkSession, statement: str) -> DataFrame:
-    """The lazy result of one read-only query. Of any other text nothing is run.
+    """The lazy result of one read-only query of the gold views. Of any other text nothing is run.
 
-    Spark's own grammar for queries decides, since `spark.sql` runs a command as soon as it has parsed it. This
-    guards against changes. It is no access control: a query can read whatever the session can.
+    Spark's own grammar for queries decides, since `spark.sql` runs a command as soon as it has parsed it. Names are
+    checked before they are resolved, which would already open a path, and what they resolve to is checked after.
     """
-    text = statement.strip(string.whitespace + ";")
-    try:
-        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
-    except ParseException as error:
-        raise RejectedStatement(f"Only a single read-only query is allowed: {error}") from error
+    text, parsed = _parse_query(spark, statement.strip(string.whitespace + ";"))
+    for kind, node in _nodes(parsed):
+        is_qualified = kind == "UnresolvedRelation" and node.multipartIdentifier().size() > 1
+        if is_qualified or kind == "PlanWithUnresolvedIdentifier":
+            raise RejectedStatement("A query may read only the gold views, by their plain names.")
     result = spark.sql(text)
-    plan = result._jdf.queryExecution().analyzed().toJSON()
-    if any(f'"class":"{node}"' in plan for node in _SIDE_EFFECTS):
+    plan = result._jdf.queryExecution().analyzed()
+    for kind, node in _nodes(plan):
+        if kind == "View":
+            is_allowed = node.isTempView() and node.desc().identifier().table() in _VIEWS
+        else:
+            is_allowed = kind in _OWN_ROWS or node.children().nonEmpty()
+        if not is_allowed:
+            raise RejectedStatement("A query may read only the gold views.")
+    described = plan.toJSON()
+    if any(f'"class":"{node}"' in described for node in _SIDE_EFFECTS):
         raise RejectedStatement("A query may not start programs or call Java methods.")
     return result
 
 
+def _parse_query(spark: SparkSession, text: str) -> tuple[str, JavaObject]:
+    """The text without a closing semicolon and the comments after it, and its unresolved plan."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    errors = []
+    for end in (len(text), *(found.start() for found in _LAST_SEMICOLON.finditer(text))):
+        try:
+            parser.parsePlan(text)
+            return text[:end], parser.parseQuery(text[:end])
+        except ParseException as error:
+            errors.append(error)
+    raise RejectedStatement(f"Only a single read-only query is allowed: {errors[0]}") from errors[0]
+
+
+def _nodes(plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
+    """The nodes of a plan and of its subqueries, with their kinds, but not what lies inside a view."""
+    waiting = [plan]
+    while waiting:
+        node = waiting.pop()
+        yield node.nodeName(), node
+        if node.nodeName() != "View":
+            for below in (node.children(), node.innerChildren()):
+                waiting += map(below.apply, range(below.size()))
+
+
 def ask(spark: SparkSession, statement: str, max_rows: int = MAX_ROWS) -> Answer:
     """Answer any statement text with at most `max_rows` rows, or with the reason why there are none."""
     try:

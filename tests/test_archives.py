@@ -119,9 +119,11 @@ def test_every_archive_gets_the_first_status_that_applies(spark, source, lake_di
 def test_new_runs_are_appended_once_and_by_month(spark, source, lake_dir, downloads):
     stored = run("old", at(0), 1)
     later = [download("hollow", recording(5), fetched=3), download("new", recording(6), fetched=3)]
-    for delivery in ([*downloads.values()] * 2, [*downloads.values(), *later], later):
+    columns, expected = ("activity_id", "record_no", "heart_rate"), [("new", 1, 140), ("new", 2, 140)]
+    for number, delivery in enumerate(([*downloads.values()] * 2, [*downloads.values(), *later], later)):
         samples = silver.silver_run_samples(spark, source(run_archives=delivery, run_samples=stored), lake_dir)
-        assert values(samples, "activity_id", "record_no", "heart_rate") == [("new", 1, 140), ("new", 2, 140)]
+        assert values(samples, *columns) == ([] if number else expected)
+        assert values(Lake(spark, lake_dir).runs.read(), *columns) == expected
     months = {path.name for path in Path(lake_dir).rglob("run_month=*")}
     assert months == {"run_month=2025-02-01", "run_month=2025-03-01"}
     assert Lake(spark, lake_dir).runs.read(since=day(-13)).count() == 1

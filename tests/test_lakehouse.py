@@ -67,6 +67,10 @@ def test_queries_are_answered_with_at_most_100_rows(house):
         "WITH s AS (SELECT * FROM gold_sleep) SELECT * FROM s JOIN gold_health USING (athlete_id, date)": 1,
         "-- a comment\nSELECT 'DROP VIEW gold_runs; reflect(' AS harmless": 1,
         "SELECT intake_ml FROM gold_hydration": 0,
+        "SELECT '; -- kept'; -- done\n/* really; */ ;": 1,
+        "SELECT * FROM GOLD_SLEEP, range(3), (VALUES 1, 2) WHERE id < (SELECT count(*) FROM gold_health)": 4,
+        "SELECT hour(timestamp), avg(heart_rate) FROM gold_runs GROUP BY 1": 1,
+        "SELECT min(timestamp) FROM gold_runs GROUP BY source_file": 2,
     }
     assert {statement: len(house.ask(statement).rows) for statement in counts} == counts
 
@@ -88,6 +92,21 @@ def test_nothing_runs_of_a_statement_that_is_no_plain_query(house, tmp_path):
     assert not list(tmp_path.iterdir()) and house.ask("SELECT count(*) FROM gold_runs").rows[0][0] == 108
 
 
+def test_only_the_gold_views_can_be_read(spark, house, tmp_path):
+    (tmp_path / "private.txt").write_text("made up for the test")
+    spark.range(1).createOrReplaceTempView("private")
+    file = f"text.`{tmp_path}/private.txt`"
+    statements = [
+        f"SELECT * FROM {file}",
+        f"SELECT * FROM parquet.`{tmp_path}/absent`",
+        f"WITH s AS (SELECT (SELECT max(value) FROM {file})) SELECT * FROM s",
+        f"SELECT * FROM IDENTIFIER('{file}' || '')",
+        "SELECT * FROM gold_runs WHERE EXISTS (SELECT * FROM private)",
+        "SELECT * FROM private, (WITH private AS (SELECT 1) SELECT * FROM private)",
+    ]
+    assert [house.ask(statement).status for statement in statements] == ["rejected"] * len(statements)
+
+
 @pytest.mark.parametrize("statement", ["SELECT nope FROM gold_health", "SELECT raise_error('nope') FROM gold_health"])
 def test_a_failing_query_gives_its_error(house, statement):
     answer = house.ask(statement)

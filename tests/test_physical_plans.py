@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pacelake.cli import jobs
-from pacelake.plans import recovery, runs, training_load
+from pacelake.plans import overview, recovery, runs, training_load
 from pacelake.session import temporary_settings
+from pacelake.sources.tables import Table
 from tests.builders import NO_BROADCAST
 
 REPORTS = sorted(
@@ -27,10 +28,38 @@ def plan_of(rows: DataFrame) -> str:
 def test_reports_need_no_growing_broadcast_no_single_partition_and_no_python(spark, sample_dir, name):
     with temporary_settings(spark, NO_BROADCAST):
         plan = plan_of(jobs()[name](spark, sample_dir))
-    bounded = ["cutoff_bucket"] * 2 if name in ("biomechanics_snapshot", "run_form_report") else []
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == bounded and plan.count("BroadcastExchange") == len(bounded)
-    assert not re.findall(r"NestedLoop|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
-    assert ("InArrow" in plan) == (name == "best_efforts")
+    assert not re.findall(r"Broadcast|NestedLoop|CartesianProduct|SinglePartition|BatchEvalPython|InPandas|_salt", plan)
+    assert bool(re.findall("InArrow|ArrowEval", plan)) == (name in ("best_efforts", "fitness_fatigue_fit"))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("biomechanics_snapshot", 2),
+        ("run_form_report", 2),
+        ("recent_runs", 1),
+        ("weekly_intensity", 1),
+        ("aerobic_decoupling", 1),
+    ],
+)
+def test_samples_are_scanned_no_more_often_than_needed(spark, sample_dir, name, scans):
+    with temporary_settings(spark, NO_BROADCAST):
+        assert plan_of(jobs()[name](spark, sample_dir)).count("run_samples.parquet") == scans
+
+
+def test_only_the_load_panel_scans_samples_beside_the_shared_sums(spark, sample_dir, monkeypatch):
+    plans, replace = {}, Table.replace
+
+    def noting_the_plan(table: Table, rows: DataFrame) -> DataFrame:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+        plans[table.folder.path.rpartition("/")[2]] = sum("stance_time" in scan.toString() for scan in scans)
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noting_the_plan)
+    with temporary_settings(spark, NO_BROADCAST):
+        overview.athlete_dashboard(spark, sample_dir)
+    assert {panel: scans for panel, scans in plans.items() if scans} == {"load": 1}
 
 
 def test_the_load_window_and_its_columns_reach_the_scan(spark, sample_dir):

@@ -65,9 +65,7 @@ def test_samples_of_one_second_are_ordered_by_their_signals(spark, source):
     assert values(thirds, "hr_first_third", "hr_last_third") == [(150, 130)]
 
 
-@pytest.mark.parametrize("buckets", [1, 1024])
-def test_the_newest_runs_are_whole_even_among_overlapping_ones(spark, source, monkeypatch, buckets):
-    monkeypatch.setattr("pacelake.operators.runs.CUTOFF_BUCKETS", buckets)
+def test_the_newest_runs_are_whole_even_among_overlapping_ones(spark, source):
     samples = [
         *run("older but longer", at(0, 6), 9, step=1700, heart_rate=99, **MOVING),
         *run("newest", at(0, 7), 3, heart_rate=[120, 125, 130], **MOVING),
@@ -248,3 +246,28 @@ def test_the_heart_rate_profile_covers_athletes_of_either_table(spark, source):
         (1, None, None, "< 140 bpm", "140–147 bpm", ">= 165 bpm"),
         (2, 187, 150, None, None, None),
     ]
+
+
+def test_records_without_a_time_come_first_in_the_thirds(spark, source):
+    samples = run("a", at(0), 9, heart_rate=[100] * 3 + [150] * 6, cadence=80, enhanced_speed=3)
+    folder = source(run_samples=[sample | {"ts": None} for sample in samples[:3]] + samples[3:])
+    assert values(runs.run_fatigue_thirds(spark, folder), "moving_samples", "hr_first_third") == [(9, 100)]
+    assert values(runs.biomechanics_snapshot(spark, folder), "hr_drift_bpm") == [50]
+
+
+def test_drift_is_the_rise_of_heart_rate_that_speed_does_not_explain(spark, source):
+    def striding(name: str, speeds: list[float], rise_per_hour: float, step: float = 1800) -> list[dict]:
+        rates = [90 + 20 * speed + rise_per_hour * index * step / 3600 for index, speed in enumerate(speeds)]
+        return run(name, at(0, 23.5), len(speeds), step=step, cadence=80, enhanced_speed=speeds, heart_rate=rates)
+
+    samples = [
+        *striding("drifting", [3, 2.5, 3.5, 3.4, 4], 7),
+        *striding("faster only", [3, 3.1, 3.5, 4], 0),
+        *striding("short", [3, 2.5, 3.5, 3.4], 12, step=0.25),
+        *striding("steady", [2.9] * 3, -4),
+        *striding("unclear", [2, 3, 4], 5),
+        *striding("without time", [2, 3, 5], 5, step=0),
+        *striding("standing", [0.5] * 3, 5),
+    ]
+    drifts = values(runs.aerobic_decoupling(spark, source(run_samples=samples)), "activity_id", "drift_bpm_per_hour")
+    assert [drift for _, drift in drifts] == [7, 0, 12, -4, None, None]

@@ -131,15 +131,15 @@ def test_a_stopped_sync_is_finished_by_running_it_again(spark, source, lake_dir,
         run_samples=run("stored", at(-20, 23.99), 2) * 2,
         run_archives=[download("stored", recording(1)), download("new", b"junk"), download("new", recording(1, 2, 3))],
     )
-    mark, commits = Folder.mark, itertools.count()
+    publish, commits = Folder.publish, itertools.count()
 
-    def mark_until_stopped(self, name):
+    def publish_until_stopped(self, name, text):
         if next(commits) >= commits_before_stop:
             raise InterruptedError
-        mark(self, name)
+        publish(self, name, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "mark", mark_until_stopped)
+        patch.setattr(Folder, "publish", publish_until_stopped)
         silver.sync_bronze_to_silver(spark, folder, lake_dir)
     counts = silver.sync_bronze_to_silver(spark, folder, lake_dir)
     assert values(counts, "table_name", "row_count", "first_date", "last_date") == [
@@ -184,13 +184,15 @@ def test_a_sync_into_its_source_folder_rebuilds_from_the_raw_tables(spark, sourc
 
 def test_a_raw_folder_of_exported_files_is_a_complete_source(spark, tmp_path, lake_dir):
     today, active = day(0), {"setType": "ACTIVE", "repetitionCount": 8.0, "exercises": [{"category": "SQUAT"}]}
+    zones = {"1": {"seconds_in_zone": 30}, "other": {"seconds_in_zone": 10}}
+    gym = {"activity_id": 88, "date": str(today)}
     files = {
         **{f"{row['kind']}_{today}.json": row["payload"] for row in (sleep(0), health(0), hydration(0, 9))},
         f"weight_history_{today}.json": weigh_ins(0, [(0, 70000)])["payload"],
-        f"hr_zones_{today}_77.json": {"zones": {"1": {"seconds_in_zone": 30}, "other": {"seconds_in_zone": 10}}},
-        f"strength_training_{today}_88.json": {"activity_id": 88, "name": "Legs", "duration_sec": 600, "total_reps": 8},
+        f"hr_zones_{today}_77.json": {"activity_id": "77", "date": str(today), "zones": zones},
+        f"strength_training_{today}_88.json": gym | {"name": "Legs", "duration_sec": 600, "total_reps": 8},
         f"strength_training_{today}_89.json": '{"name": "cut o',
-        f"strength_sets_{today}_88.json": {"exercise_sets": [active]},
+        f"strength_sets_{today}_88.json": gym | {"exercise_sets": [active]},
         "athlete_config.json": {"lthr": 165, "shoes": [{"name": "Tempo", "start_date": "2025-01-01"}]},
         "daily_inputs.json": {str(today): {"soreness": 4}},
     }
