@@ -45,15 +45,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     """For each document, whether it is `contaminated`, and its `matches` with rows (item_id, text) of `benchmark`.
 
     A match holds the `item_id`, the fewest `edits` of any passage, and the number of words up to the end of the first
-    such passage. Documents are never shuffled. An item or a document without words matches nothing, and each
+    such passage. Texts are never shuffled. An item or a document without words matches nothing, and each
     benchmark row matches by itself, even if its id is null or repeated.
     """
-    matches_type = f"array<{_match_type(benchmark)}>"
-    found = docs.select("doc_id", "text", F.array().cast(matches_type).alias("matches"))
-    for number, matches in enumerate(_searches(benchmark, search)):
-        found = (stored(found) if number else found).withColumn("matches", F.concat("matches", matches))
-    return found.select(
-        "doc_id",
+    return _with_matches(docs.select("doc_id", "text"), benchmark, search).select(
+        "row.doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_matches"),
         F.sort_array("matches").alias("matches"),
@@ -62,9 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which `find_contamination` finds no item, with all their columns."""
-    for number, matches in enumerate(_searches(benchmark, search)):
-        docs = (stored(docs) if number else docs).where(F.size(matches) == 0)
-    return docs
+    return _with_matches(docs, benchmark, search).where(F.size("matches") == 0).select("row.*")
 
 
 def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -235,3 +229,20 @@ def _searches(benchmark: DataFrame, search: Search) -> Iterator[Column]:
     for block in _item_blocks(benchmark, search.block_bytes):
         item_ids, texts = map(list, zip(*block))
         yield matches(Shared(benchmark.sparkSession, ItemIndex(item_ids, texts, search)))
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    """Each `row` with its `matches`. Those of all blocks but the last are stored, so a worker holds one at a time."""
+    none = F.array().cast(f"array<{_match_type(benchmark)}>")
+    digest = F.sha2(clean_text(), 256).alias("digest")
+    searches, earlier = _searches(benchmark, search), []
+    matches = next(searches, none)
+    for following in searches:
+        earlier.append(stored(docs.select(digest, matches.alias("earlier")).where("size(earlier) > 0").distinct()))
+        matches = following
+    rows = docs.select(F.struct("*").alias("row"), digest, matches.alias("matches"))
+    if not earlier:
+        return rows
+    together = F.flatten(F.collect_list("earlier")).alias("earlier")
+    found = stored(reduce(DataFrame.union, earlier).groupBy("digest").agg(together))
+    return rows.join(found, "digest", "left").withColumn("matches", F.concat(F.coalesce("earlier", none), "matches"))
