@@ -124,7 +124,8 @@ def scan_licenses(
     """
     shared = Shared(docs.sparkSession, classifier)
     fields = f"notices array<{_NOTICE}>, n_unconfirmed long"
-    found = per_document(docs, per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields))
+    scanned = per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields)
+    found = per_document(docs, scanned)
     precedence = F.lit(sorted(NAMES, key=lambda family: family == PROPRIETARY))
     families = F.array_intersect(precedence, "notices.family")
     return found.select("doc_id", F.coalesce(F.get(families, 0), F.lit(UNKNOWN)).alias("license"), *found.columns[1:])

@@ -23,7 +23,8 @@ ngrams AS (
     FROM (
         SELECT row_no, place, ahead, unnest([3, 5, 7, 10]) AS size
         FROM (
-            SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) ahead
+            SELECT *,
+                list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
             FROM words
         )
     )

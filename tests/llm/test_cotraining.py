@@ -41,7 +41,8 @@ def test_the_metadata_view_teaches_the_content_view_what_no_label_shows(spark):
     keywords = ["kalomi" if doc_id % 2 else "casino" if doc_id < 40 else "tablet" for doc_id in range(400)]
     rows = [(n, spam(keyword, n), "library" if n % 2 else "farm", "en") for n, keyword in enumerate(keywords)]
     rows = [(n, prose(120, n), *rest) if n % 4 == 1 else (n, text, *rest) for n, text, *rest in rows]
-    docs = frame(spark, DOCS, [*rows, *((n, spam("tablet", n), "elsewhere", "en") for n in range(400, 420))]).coalesce(2)
+    rows += [(n, spam("tablet", n), "elsewhere", "en") for n in range(400, 420)]
+    docs = frame(spark, DOCS, rows).coalesce(2)
     labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(40)])
     alone, together = (
         np.mean(values(classify_quality(docs, labels, training).where("doc_id >= 400"), "content_score"))
@@ -57,7 +58,8 @@ def test_the_bounds_hold_and_partitioning_changes_nothing(spark, shouting):
     scores = classify_quality(shouting, labels, training)
     assert_same_rows(classify_quality(shouting.repartition(5), labels, training), scores)
     good = [doc_id for doc_id in range(120) if doc_id % 4]
-    assert values(scores.where("kept"), "doc_id") == values(drop_low_quality(shouting, labels, training), "doc_id") == good
+    assert values(scores.where("kept"), "doc_id") == good
+    assert values(drop_low_quality(shouting, labels, training), "doc_id") == good
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (0, 0), (0, 1), (4, None), (None, 0), (8, 7), (999, 0)]])

@@ -38,7 +38,8 @@ def test_the_bit_parallel_distance_equals_the_table(item, text):
 
 
 def test_a_higher_recall_or_more_edits_take_more_walks():
-    counts = [len(Walks.reaching(*aim, np.random.default_rng(0))) for aim in ((0.9, 40, 0), (0.6, 40, 8), (0.99, 40, 8))]
+    aims = (0.9, 40, 0), (0.6, 40, 8), (0.99, 40, 8)
+    counts = [len(Walks.reaching(*aim, np.random.default_rng(0))) for aim in aims]
     assert 1 == counts[0] < counts[1] < counts[2]
 
 
@@ -71,7 +72,8 @@ def test_case_and_punctuation_do_not_hide_an_item_and_a_part_of_it_is_no_match(s
     ]
     benchmark = frame(spark, ITEMS, [(9, " ".join(item)), (1, None), (2, "?!")])
     found = in_order(find_contamination(documents(spark, texts, partitions=1), benchmark))
-    assert [[tuple(match.values()) for match in row["matches"]] for row in found] == [[(9, 0, 130)], [(9, 6, 30)], [], [], []]
+    matches = [[tuple(match.values()) for match in row["matches"]] for row in found]
+    assert matches == [[(9, 0, 130)], [(9, 6, 30)], [], [], []]
 
 
 def test_a_benchmark_in_blocks_gives_the_same_and_an_empty_one_nothing(spark):
@@ -91,4 +93,5 @@ def test_the_sample_documents_with_an_item_are_found_and_no_others(spark, sample
 
     items = plain("benchmark", "item_id").values()
     expected = [doc_id for doc_id, text in plain("documents", "doc_id").items() if any(item in text for item in items)]
-    assert expected and values(jobs.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id") == expected
+    found = jobs.benchmark_contamination(spark, sample_dir)
+    assert expected and values(found.where("contaminated"), "doc_id") == expected

@@ -50,7 +50,8 @@ def test_regression_finds_the_optimum_from_dense_and_from_sparse_rows():
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100), 40)
-    links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 500)), (-1, -2), (-2, -3), (-3, -1), (7000, 7000)]
+    links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 500))]
+    links += [(-1, -2), (-2, -3), (-3, -1), (7000, 7000)]
     roots = connected_components(frame(spark, "one long, other long", links * 2))
     groups = (chain, [*range(200, 500), 999], [-1, -2, -3])
     assert values(roots, "node", "root") == sorted((n, min(group)) for group in groups for n in group if n > min(group))

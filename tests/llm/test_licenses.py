@@ -18,7 +18,7 @@ NOTICES = {
     "# General Public License as published by the Free Software Foundation; either version 2.1": "LGPL",
     "Our photos are released under a CC BY-SA 3.0 licence": "CC-BY-SA",
     "TEXT LICENSED UNDER CC BY-NC-SA 2.5!": "CC-BY-NC",
-    "This article is distributed under the terms of the Creative Commons Attribution 4.0 International License": "CC-BY",
+    "This article is distributed under the Creative Commons Attribution 4.0 International License": "CC-BY",
     "© 2019 Example Press. All Rights Reserved": "proprietary",
     "Licensed under the Frobnitz Public License, version 2.0.": "unknown",
     "She studied at MIT and lost her driving license under the bridge.": "unknown",
@@ -53,10 +53,12 @@ def test_the_most_restrictive_grant_decides_and_a_template_must_confirm_it(spark
 
 
 def test_labelled_paragraphs_add_to_the_training(spark, license_classifier):
-    rows = [(f"Alle Rechte vorbehalten {year}", "proprietary") for year in range(1990, 2020)] + [(None, None), ("x", "y")]
+    rows = [(f"Alle Rechte vorbehalten {year}", "proprietary") for year in range(1990, 2020)]
+    rows += [(None, None), ("x", "y")]
     taught = train_license_classifier(frame(spark, "text string, family string", rows))
     paragraph = pa.array(["Alle Rechte vorbehalten."])
-    assert [CLASSES[own.probabilities(paragraph).argmax()] for own in (license_classifier, taught)] == ["unknown", "proprietary"]
+    proposed = [CLASSES[own.probabilities(paragraph).argmax()] for own in (license_classifier, taught)]
+    assert proposed == ["unknown", "proprietary"]
 
 
 def test_the_sample_documents_declare_what_their_lines_say(spark, sample_dir):

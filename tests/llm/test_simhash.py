@@ -55,7 +55,7 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_bits, segment_bi
 
 def test_one_row_of_each_group_stays(spark):
     first, second, third, fourth = (prose(80, seed) for seed in range(4))
-    rows = [(None, first), (5, first), (3, first.title()), (7, second), (7, second), (7, third), (None, fourth), (None, fourth)]
-    rows += [(doc_id, second) for doc_id in range(100, 2100)]
+    rows = [(None, first), (5, first), (3, first.title()), (7, second), (7, second), (7, third)]
+    rows += [(None, fourth)] * 2 + [(doc_id, second) for doc_id in range(100, 2100)]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[5], rows[6]], key=str)

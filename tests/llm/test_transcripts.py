@@ -61,11 +61,13 @@ def test_viterbi_finds_the_best_of_all_paths():
 def test_a_trained_model_parses_held_out_transcripts_with_misleading_lines(spark):
     chance = random.Random(0)
     extras = ["", "", "\nNote: a label", "\n\nA second paragraph.", "\n```\nUser: code\n```", "\n<b> bold"]
-    styles = [("User: ", "AI: ", "\n"), ("Ana: ", "Ben: ", "\n\n"), ("[Q] ", "[A] ", "\n"), ("## You\n", "## Bot\n", "\n\n")]
+    styles = [("User: ", "AI: ", "\n"), ("Ana: ", "Ben: ", "\n\n")]
+    styles += [("[Q] ", "[A] ", "\n"), ("## You\n", "## Bot\n", "\n\n")]
     chats, rows = [], []
     for number in range(400):
         *markers, between = chance.choice(styles)
-        said = [prose(chance.randint(1, 80), chance.random()) + chance.choice(extras) for _ in range(chance.randint(3, 8))]
+        lengths = chance.choices(range(1, 80), k=chance.randint(3, 8))
+        said = [prose(length, number) + chance.choice(extras) for length in lengths]
         chats.append(list(zip(itertools.cycle(["user", "assistant"]), said)))
         rows.append((number, between.join(map(str.__add__, itertools.cycle(markers), said))))
     model = train_role_model(frame(spark, TRANSCRIPTS, rows[:200]).coalesce(2))

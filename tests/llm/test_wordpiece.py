@@ -43,8 +43,8 @@ def test_a_word_list_counts_unknown_and_very_long_words(spark, tmp_path):
 def test_the_sample_documents_have_the_lengths_of_a_word_piece_tokenizer(spark, sample_dir):
     beginning, continuing = read_pieces(vocabulary_file("piece_bpe_32k.model"))
     pieces = ["[UNK]", *beginning, *(f"▁{piece}" for piece in continuing)]
-    model = WordPiece(dict(zip(pieces, range(len(pieces)))), continuing_subword_prefix="▁", max_input_chars_per_word=9999)
-    tokenizer = Tokenizer(model)
+    vocabulary = dict(zip(pieces, range(len(pieces))))
+    tokenizer = Tokenizer(WordPiece(vocabulary, continuing_subword_prefix="▁", max_input_chars_per_word=9999))
     tokenizer.pre_tokenizer = WhitespaceSplit()
     texts = values(jobs.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, len(tokenizer.encode(text).ids)) for doc_id, text in texts]
