@@ -54,12 +54,18 @@ class _Tracks:
             best = ranking[np.diff(self.owner[starts], prepend=-1) > 0]
             yield race, starts[best], finishes[best]
 
-    def open_ends(self, track: int) -> np.ndarray:
-        """The points of a track that can finish a stretch begun before it, or start one that ends after it."""
+    def open_ends(self, track: int, earlier_high: float, later_low: float) -> np.ndarray:
+        """The points of a track that can finish a stretch begun before it, or start one that ends after it.
+
+        They lie within the longest race of the greatest distance before the track, or of the least after it. Either
+        is NaN if nothing comes there.
+        """
         first, end = self.bounds[track : track + 2]
-        metres = self.metres[first:end]
-        new_highs = np.diff(np.maximum.accumulate(metres), prepend=-np.inf) > 0
-        last_lows = np.diff(np.minimum.accumulate(metres[::-1])[::-1], append=np.inf) > 0
+        metres, longest = self.metres[first:end], max(RACE_METRES.values())
+        high_before = np.append(-np.inf, np.maximum.accumulate(metres)[:-1])
+        low_after = np.append(np.minimum.accumulate(metres[::-1])[-2::-1], np.inf)
+        new_highs = (metres > high_before) & (high_before < earlier_high + longest)
+        last_lows = (metres < low_after) & (low_after > later_low - longest)
         return first + np.flatnonzero(new_highs | last_lows)
 
     def _first_reaching(self, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -73,7 +79,9 @@ def _thin(days: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, days):
         tracks = _Tracks(batch["track"])
         needed = [points for _, *ends in tracks.fastest() for points in ends]
-        needed += map(tracks.open_ends, np.flatnonzero(batch["run_days"].to_numpy() > 1))
+        around = np.array([batch[name].to_numpy(zero_copy_only=False) for name in ("earlier_high", "later_low")])
+        shared = np.flatnonzero(~np.isnan(around).all(axis=0))
+        needed += map(tracks.open_ends, shared, *around[:, shared])
         kept = np.unique(np.concatenate(needed))
         thinned = pa.ListArray.from_arrays(np.searchsorted(kept, tracks.bounds), tracks.points.take(kept))
         yield batch.drop_columns("track").append_column("track", thinned)
@@ -96,17 +104,21 @@ def _fastest_stretches(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _day_tracks(samples: DataFrame) -> DataFrame:
-    """The `track` of each day of the runs that are long enough for a race, and their number of `run_days`."""
+    """The `track` of each day of the runs that are long enough for a race, and the extremes of their other days."""
     metres = F.floor(F.col("distance") + 0.5).cast("double").alias("metres")
     days = samples.where("distance IS NOT NULL").groupBy(*RUN, date_of("ts").alias("date"))
     run = Window.partitionBy(RUN)
     extents = days.agg(F.min(metres).alias("low"), F.max(metres).alias("high")).withColumns(
-        {"run_days": F.count("*").over(run), "reach": F.max("high").over(run) - F.min("low").over(run)}
+        {
+            "reach": F.max("high").over(run) - F.min("low").over(run),
+            "earlier_high": F.max("high").over(run.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)),
+            "later_low": F.min("low").over(run.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)),
+        }
     )
     return (
         days.agg(F.collect_set(F.struct("ts", metres)).alias("points"))
         .join(extents.where(F.col("reach") >= min(RACE_METRES.values())), [*RUN, "date"])
-        .select(*RUN, "run_days", F.sort_array("points").alias("track"))
+        .select(*RUN, "earlier_high", "later_low", F.sort_array("points").alias("track"))
     )
 
 
