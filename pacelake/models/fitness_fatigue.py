@@ -118,10 +118,10 @@ class _History:
 
         determinant = of_fitness * of_fatigue - shared**2
         distinct = (determinant > 1e-9 * of_fitness * of_fatigue) & (slow[:, None] > fast)
+        together = np.array([benefit * of_fatigue + harm * shared, harm * of_fitness + benefit * shared])
         with np.errstate(all="ignore"):
-            together = np.array([benefit * of_fatigue + harm * shared, harm * of_fitness + benefit * shared]) / determinant
             alone = [(unused + benefit / of_fitness, unused), (unused, unused + harm / of_fatigue)]
-            gains = np.array([together * distinct, *alone])
+            gains = np.array([together * distinct / determinant, *alone])
         gains = np.where((np.isfinite(gains) & (gains >= 0)).all(axis=1, keepdims=True), gains, 0)
         explained = (gains[:, 0] * benefit + gains[:, 1] * harm) / moments[-1, -1]
         gained, lost = np.take_along_axis(gains, explained.argmax(axis=0)[None, None], axis=0)[0]

@@ -137,7 +137,9 @@ def _refit(examples: DataFrame, weights: list[list[float]], prior: list[np.ndarr
     return [stable(np.linalg.solve(system[:, :-1], system[:, -1])) for system in systems]
 
 
-def _trust(examples: DataFrame, weights: list[list[float]], typical: list[float]) -> tuple[list[int], list[list[float]]]:
+def _trust(
+    examples: DataFrame, weights: list[list[float]], typical: list[float]
+) -> tuple[list[int], list[list[float]]]:
     """For the speed bands near any label, the share of the line's lead over the typical time that labels bear out."""
     centre = F.get(F.lit(typical), "fold")
     claimed, observed = _line(weights, F.col("fold")) - centre, F.col("target") - centre

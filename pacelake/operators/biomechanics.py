@@ -146,9 +146,8 @@ def _newest_form(samples: DataFrame, athletes: DataFrame, limit: int) -> DataFra
     striding = samples.where(is_striding()).withColumn("hour", _hour("ts"))
     wanted = with_lthr(_newest_hours(striding, limit), athletes).hint("shuffle_hash")
     in_hour = Window.partitionBy(*RUN, "hour").orderBy(*SAMPLE_ORDER)
-    numbered = striding.join(wanted, [*RUN, "hour"]).withColumns(
-        {"position": F.col("before") + F.row_number().over(in_hour), "zone": zone_of(F.col("heart_rate"), F.col("lthr"))}
-    )
+    position, zone = F.col("before") + F.row_number().over(in_hour), zone_of(F.col("heart_rate"), F.col("lthr"))
+    numbered = striding.join(wanted, [*RUN, "hour"]).withColumns({"position": position, "zone": zone})
     measures = _mechanics() | _thirds() | zones.zone_counts(F.lit(1)) | {"recency": F.max("recency").cast("long")}
     return per_run(numbered, **measures).withColumns(zones.shares_of_counts())
 

@@ -16,5 +16,6 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     """`delivered.exceptAll(stored)`, comparing single rows only under the `keys` whose digests differ."""
     ours, theirs = (rows.groupBy(*keys).agg(digest(delivered.columns).alias("digest")) for rows in (delivered, stored))
     changed = ours.subtract(theirs).select(F.struct(*keys).alias("changed"))
-    ours, theirs = (rows.join(changed, F.struct(*keys) == F.col("changed"), "left_semi") for rows in (delivered, stored))
+    is_changed = F.struct(*keys) == F.col("changed")
+    ours, theirs = (rows.join(changed, is_changed, "left_semi") for rows in (delivered, stored))
     return ours.exceptAll(theirs.select(delivered.columns))

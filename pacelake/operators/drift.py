@@ -33,7 +33,8 @@ def cardiac_drift(samples: DataFrame) -> DataFrame:
     partial = F.try_divide(speed_speed * time_pulse - speed_time * speed_pulse, speed_speed * time_time - speed_time**2)
     slope = F.when(~F.col("speed_varies"), F.try_divide(time_pulse, time_time)).when(separable, partial)
     drift = F.when(F.col("time_passes"), F.round(HOUR * slope, 6)).alias("drift_bpm_per_hour")
-    return _moments(samples.where(is_striding() & has_pulse())).select(*RUN, "run_date", "sample_count", "avg_hr", drift)
+    runs = _moments(samples.where(is_striding() & has_pulse()))
+    return runs.select(*RUN, "run_date", "sample_count", "avg_hr", drift)
 
 
 def _moments(samples: DataFrame) -> DataFrame:

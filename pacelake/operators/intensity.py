@@ -17,7 +17,8 @@ BALANCE_STATUS = {"green": 75, "orange": 60}
 def _sum_by_week(parts: DataFrame, week: Column, zone_minutes: list[Column], source: Column) -> DataFrame:
     columns = (minutes.alias(name) for name, minutes in zip(MINUTE_COLUMNS, zone_minutes))
     named = parts.select("athlete_id", week.alias("week_start"), source.alias("source"), *columns)
-    weeks = named.groupBy("athlete_id", "week_start", "source").agg(*(F.sum(name).alias(name) for name in MINUTE_COLUMNS))
+    sums = (F.sum(name).alias(name) for name in MINUTE_COLUMNS)
+    weeks = named.groupBy("athlete_id", "week_start", "source").agg(*sums)
     total = sum(map(F.col, MINUTE_COLUMNS)).alias("total_min")
     return weeks.select("athlete_id", "week_start", *MINUTE_COLUMNS, total, "source")
 

@@ -31,6 +31,13 @@ CONTROL_COLUMNS = {
     "quarantine": ("NULL", "NULL"),
 }
 
+# For each kind of activity document: its silver table, and the steps to a raw table and from there to silver.
+_ACTIVITY_TABLES = {
+    "hr_zones": ("hr_zones", raw_files.zone_reports, zones.silver_hr_zones),
+    "strength_training": ("strength_sessions", raw_files.activity_list, strength.silver_sessions),
+    "strength_sets": ("strength_sets", raw_files.strength_logs, strength.silver_sets),
+}
+
 _UNSOUND_FILES = "athlete_id bigint, file_name string, fault string"
 
 
@@ -47,11 +54,7 @@ def sync_raw_folder(spark: SparkSession, raw_dir: str, output_dir: str | None =
         *(partial(_sync_days, feed) for feed in DAILY_FEEDS),
         partial(_sync_documents, "weight_history", lake.silver("weight"), body.silver_weight),
         partial(_sync_documents, raw_files.PROFILE_KIND, lake.profiles, _profiles),
-        partial(_sync_activities, "hr_zones", "hr_zones", raw_files.zone_reports, zones.silver_hr_zones),
-        partial(_sync_activities, "strength_sets", "strength_sets", raw_files.strength_logs, strength.silver_sets),
-        partial(
-            _sync_activities, "strength_training", "strength_sessions", raw_files.activity_list, strength.silver_sessions
-        ),
+        *(partial(_sync_activities, kind) for kind in _ACTIVITY_TABLES),
     )
     with temporary_settings(spark, raw_files.SMALL_FILES):
         unsound = run_together(spark, *(partial(step, files, lake) for step in steps))
@@ -79,7 +82,9 @@ def _sync_documents(kind: str, table: Table, build: Transform, files: DataFrame,
     return _store(lake, kind, raw_files.read_checked(files, kind), lambda rows: table.replace(build(rows)))
 
 
-def _sync_activities(kind: str, name: str, as_raw: Transform, build: Transform, files: DataFrame, lake: Lake) -> DataFrame:
+def _sync_activities(kind: str, files: DataFrame, lake: Lake) -> DataFrame:
+    name, as_raw, build = _ACTIVITY_TABLES[kind]
+
     def in_name_order(checked: DataFrame) -> DataFrame:
         return build(as_raw(checked.withColumn("doc_id", F.col("file_name"))))
 
@@ -99,14 +104,15 @@ def _sync_recordings(files: DataFrame, lake: Lake) -> DataFrame:
         lake.runs.add(archives.decode(chosen))
         lake.runs.tidy()
 
-    unseen = archives.of_runs(raw_files.read_archives(files)).join(lake.runs.day_sums(), [*RUN, "archive_id"], "left_anti")
+    recordings = archives.of_runs(raw_files.read_archives(files))
+    unseen = recordings.join(lake.runs.day_sums(), [*RUN, "archive_id"], "left_anti")
     return _store(lake, "run", archives.inspect(unseen), add_new_runs)
 
 
 def _control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     parts = (
         tables[name].selectExpr(
-            "athlete_id", f"'{name}' AS table_name", f"CAST({dated} AS timestamp_ntz) AS at", f"double({summed}) AS value"
+            "athlete_id", f"'{name}' AS table_name", f"{dated}::timestamp_ntz AS at", f"{summed}::double AS value"
         )
         for name, (dated, summed) in CONTROL_COLUMNS.items()
     )

@@ -102,7 +102,7 @@ def sync_bronze_to_silver(spark: SparkSession, source_dir: str, output_dir: str
     tables = syncing.sync(Feeds(spark, source_dir), lake)
     counted = {name: rows.withColumn("rows", F.lit(1)) for name, rows in tables.items()}
     counted["runs"] = lake.runs.day_sums().withColumnRenamed("sample_count", "rows")
-    dated = (rows.select("athlete_id", F.lit(name).alias("table_name"), "date", "rows") for name, rows in counted.items())
+    dated = (rows.selectExpr("athlete_id", f"'{name}' AS table_name", "date", "rows") for name, rows in counted.items())
     return (
         reduce(DataFrame.unionByName, dated)
         .groupBy("athlete_id", "table_name")

@@ -148,7 +148,8 @@ class Table:
         return bisect(range(beyond), False, beyond // 2 + 1, key=is_missing) - 1
 
     def _listed_in(self, manifest: int) -> list[Commit]:
-        return [Commit(*entry) for entry in json.loads(self._manifests.read(f"{manifest}.manifest"))] if manifest else []
+        entries = json.loads(self._manifests.read(f"{manifest}.manifest")) if manifest else []
+        return [Commit(*entry) for entry in entries]
 
 
 class KeyedTable(Table):

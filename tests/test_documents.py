@@ -181,9 +181,10 @@ def test_raw_folders_are_read_by_name_pattern(spark, tmp_path):
         (7, True, None, None),
         (8, True, 0.0, None),
     ]
-    drinks = documents.read(raw_files.read_documents(spark, tmp_path, ["hydration"]), "hydration")
+    listed = raw_files.whole_files(spark, tmp_path)
+    drinks = documents.read(raw_files.read_documents(listed, ["hydration"]), "hydration")
     assert values(drinks.select("athlete_id", "doc.valueInML"), "athlete_id", "valueInML") == [(8, 500.0)]
-    assert raw_files.read_documents(spark, tmp_path, ["sleep_data"]).isEmpty()
+    assert raw_files.read_documents(listed, ["sleep_data"]).isEmpty()
 
 
 def test_due_days_reach_back_to_the_last_sleep_or_the_refresh_start(spark, source):

@@ -97,7 +97,8 @@ def test_older_watches_write_narrow_fields_and_compressed_times():
         return bytes([0x80 | 1 << 5 | time_bits]) + (3250).to_bytes(2, "little") + (2600).to_bytes(2, "little")
 
     events = [messages([{"ts": instant}], ">", number=21) for instant in (start, None, start + timedelta(seconds=320))]
-    body = narrow_fields + record(5) + events[0] + record(30) + record(1) + events[1] + record(0) + events[2] + record(31)
+    body = narrow_fields + record(5) + events[0] + record(30) + record(1)
+    body += events[1] + record(0) + events[2] + record(31)
     columns = Recording(zipped(fit_file(body))).records()
     assert columns["ts"].tolist() == [None, *(start + timedelta(seconds=later) for later in (0, 3, 34, 321))]
     assert set(zip(columns["enhanced_speed"], columns["enhanced_altitude"])) == {(3.25, 20)}

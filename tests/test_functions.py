@@ -86,7 +86,10 @@ def test_only_the_highest_band_must_be_exceeded(check):
 
 
 def test_running_states_cross_their_blocks(spark):
+    def step(state, item):
+        return (3 * state + item) % 1009
+
     lengths = frame(spark, "length int", [(length,) for length in (1, 2, 31, 32, 33, 34, 64, 65, 200)])
-    states = running_states(F.sequence(F.lit(1), "length"), lambda item: item, lambda state, item: (3 * state + item) % 1009)
+    states = running_states(F.sequence(F.lit(1), "length"), lambda item: item, step)
     for length, found in lengths.select("length", states).collect():
-        assert found == list(accumulate(range(1, length + 1), lambda state, item: (3 * state + item) % 1009))
+        assert found == list(accumulate(range(1, length + 1), step))

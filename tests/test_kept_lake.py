@@ -96,7 +96,9 @@ def test_a_stream_takes_what_has_landed_since_its_last_call(spark, source, lake_
         assert_same_rows(job(spark, grown, lake_dir), fresh)
 
 
-@pytest.mark.parametrize("earlier_job", [silver.merge_late_corrections, silver.silver_health, streams.stream_daily_sync])
+@pytest.mark.parametrize(
+    "earlier_job", [silver.merge_late_corrections, silver.silver_health, streams.stream_daily_sync]
+)
 def test_a_merge_does_not_depend_on_how_its_table_was_built(spark, source, lake_dir, earlier_job):
     before = [health(-9, hrv=1), health(-8, hrv=2), health(-8, hrv=3, fetched=7), health(-7, hrv=4, fetched=7)]
     fetched_long_ago = [health(-20, hrv=5), health(-9, hrv=6, fetched=1), health(-7, hrv=7)]

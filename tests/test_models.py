@@ -170,10 +170,12 @@ def race_errors(spark, source, speeds: list[float], labels: list[int]) -> np.nda
     """Each athlete's absolute error, as a share of the mean error of always answering the mean label."""
     folder = source(
         run_samples=[
-            run("a", at(0), 1, athlete_id=who, enhanced_speed=speed, heart_rate=150)[0] for who, speed in enumerate(speeds)
+            run("a", at(0), 1, athlete_id=who, enhanced_speed=speed, heart_rate=150)[0]
+            for who, speed in enumerate(speeds)
         ],
         snapshot_docs=[
-            document("race_predictions", 0, {"timeHalfMarathon": label}, athlete_id=who) for who, label in enumerate(labels)
+            document("race_predictions", 0, {"timeHalfMarathon": label}, athlete_id=who)
+            for who, label in enumerate(labels)
         ],
     )
     _, estimates = zip(*values(models.race_time_model(spark, folder), "athlete_id", "estimated_seconds"))
@@ -219,9 +221,9 @@ def test_time_constants_are_recovered_from_samples(spark, source):
     samples = [
         sample
         for who, constants in truths.items()
-        for offset, minutes, efficiency in responding_days(constants, chance)
+        for offset, minutes, metres in responding_days(constants, chance)
         for sample in run(
-            str(offset), at(offset), 2, athlete_id=who, step=60 * minutes, heart_rate=150, enhanced_speed=2.5 * efficiency
+            str(offset), at(offset), 2, athlete_id=who, step=60 * minutes, heart_rate=150, enhanced_speed=2.5 * metres
         )
     ]
     folder = source(run_samples=samples, athletes=[athlete(who, lthr=150) for who in truths])
