@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import bytes_of, cut_bytes, mix, row_sums, string_hashes
-from pacelake.llm.tasks import Columns, per_text
-from pacelake.llm.words import Words
+from pacelake.llm.tasks import clean_text
+from pacelake.llm.words import Words, blocks
 
 WORD_BUCKETS, SHAPE_BUCKETS, SEQUENCE_BUCKETS, FIELD_BUCKETS = 256, 128, 128, 64
 
@@ -45,7 +45,8 @@ def features(metadata_columns: Sequence[str]) -> Column:
     for name in metadata_columns:
         bucket = F.pmod(F.xxhash64(F.lit(name), name), F.lit(FIELD_BUCKETS)).cast("int")
         fields = F.overlay(fields, F.lit(b"\xff"), bucket + 1)
-    return F.concat(per_text(_describe, "features binary")["features"], fields)
+    # One function for all of it lets Spark run a function of the features in the same Python worker.
+    return F.arrow_udf(_describe, "binary")(clean_text(), fields)
 
 
 def as_matrix(packed: pa.Array) -> np.ndarray:
@@ -53,9 +54,11 @@ def as_matrix(packed: pa.Array) -> np.ndarray:
     return bytes_of(packed.cast(pa.binary()))[0].reshape(-1, WIDTH)
 
 
-def _describe(texts: pa.Array) -> Columns:
-    levels = np.rint(255 * np.hstack([*_content(Words.of(texts)), *_page(texts)])).astype(np.uint8)
-    return {"features": cut_bytes(levels.ravel(), np.arange(len(texts) + 1) * levels.shape[1])}
+def _describe(texts: pa.Array, fields: pa.Array) -> pa.Array:
+    measured = (np.hstack([*_content(Words.of(block)), *_page(block)]) for block in blocks(texts))
+    levels = np.vstack([np.rint(255 * values).astype(np.uint8) for values in measured])
+    rows = np.hstack([levels, bytes_of(fields.cast(pa.binary()))[0].reshape(-1, FIELD_BUCKETS)])
+    return cut_bytes(rows.ravel(), np.arange(len(texts) + 1) * WIDTH)
 
 
 def _content(words: Words) -> list[np.ndarray]:

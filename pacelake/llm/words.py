@@ -25,6 +25,8 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[first:end]
+    # Arrow would keep what the blocks used, beside what NumPy keeps, for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
