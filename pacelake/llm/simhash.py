@@ -72,10 +72,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     That is the row with the least id; null ids come last. Of rows with the same id and text, one stays.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
-    prints = stored(docs.select(key, fingerprint(shingle_words).alias("fingerprint")))
-    firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
-    chosen = _with_root(firsts, prints, max_bits).groupBy("root").agg(F.min("key").alias("key"))
+    key = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key).alias("rank")
+    prints = stored(docs.select(rank, fingerprint(shingle_words).alias("fingerprint")))
+    firsts = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
+    chosen = _with_root(firsts, prints, max_bits).groupBy("root").agg(F.min("rank")["key"].alias("key"))
     rows = docs.select(key, F.struct("*").alias("row"))
     once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
     return once.join(chosen, "key", "left_semi").select("row.*")
