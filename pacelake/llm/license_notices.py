@@ -21,6 +21,7 @@ NAMES = {
     PROPRIETARY: ("a proprietary license", "LicenseRef-Proprietary"),
     "CC-BY-NC": (
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "the Creative Commons Attribution-NonCommercial License",
         "a Creative Commons Attribution-NonCommercial-ShareAlike License",
         "a Creative Commons Attribution-NonCommercial-NoDerivatives License",
         "CC BY-NC-SA 4.0",
@@ -28,7 +29,12 @@ NAMES = {
         "CC BY-NC",
         "CC-BY-NC-4.0",
     ),
-    "CC-BY-ND": ("a Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND", "CC-BY-ND-4.0"),
+    "CC-BY-ND": (
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "the Creative Commons Attribution-NoDerivs License",
+        "CC BY-ND",
+        "CC-BY-ND-4.0",
+    ),
     "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL", "AGPLv3", "AGPL-3.0"),
     "GPL": (
         "the GNU General Public License, version 3",
@@ -40,10 +46,20 @@ NAMES = {
         "GPL-2.0",
         "GPL-3.0",
     ),
-    "CC-BY-SA": ("a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA", "CC-BY-SA-4.0"),
+    "CC-BY-SA": (
+        "a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "the Creative Commons Attribution-ShareAlike License",
+        "CC BY-SA",
+        "CC-BY-SA-4.0",
+    ),
     "LGPL": ("the GNU Lesser General Public License, version 3", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
     "MPL": ("the Mozilla Public License, version 2.0", "the Mozilla Public License", "MPL-2.0"),
-    "CC-BY": ("a Creative Commons Attribution 4.0 International License", "CC BY 3.0", "CC-BY-4.0"),
+    "CC-BY": (
+        "a Creative Commons Attribution 4.0 International License",
+        "the Creative Commons Attribution License",
+        "CC BY 3.0",
+        "CC-BY-4.0",
+    ),
     "Apache": ("the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License", "Apache-2.0"),
     "BSD": ("the BSD 3-Clause License", "the BSD License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
     "MIT": ("the MIT License", "an MIT-style license", "MIT"),
@@ -55,16 +71,22 @@ _GNU_GRANT = (
     "License as published by the Free Software Foundation"
 )
 
-# The sentences that the licences' own standard notices begin with.
+# The licences' own titles, and the sentences that their standard notices begin with.
 STANDARD_NOTICES = {
     PROPRIETARY: (
         "All rights reserved",
         "Proprietary and confidential. Unauthorized copying is strictly prohibited",
         "No part of this publication may be reproduced without the prior written permission of the publisher",
     ),
-    "AGPL": (_GNU_GRANT.format("program", "Affero General"),),
-    "GPL": (_GNU_GRANT.format("program", "General"),),
-    "LGPL": (_GNU_GRANT.format("library", "Lesser General"),),
+    "AGPL": (
+        _GNU_GRANT.format("program", "Affero General"),
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ),
+    "GPL": (_GNU_GRANT.format("program", "General"), "GNU General Public License Version 3, 29 June 2007"),
+    "LGPL": (
+        _GNU_GRANT.format("library", "Lesser General"),
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "Apache": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '

@@ -15,6 +15,9 @@ from pacelake.llm.words import Words
 CLASSES = (UNKNOWN, *NAMES)
 LONGEST_NGRAM = 3
 
+# A notice that falls short of a document's best one by more than this is taken for a mention of another licence.
+RIVAL_MARGIN = 0.1
+
 # A line break ends a paragraph after the end of a sentence or before a blank line. Wrapped lines stay together.
 _PARAGRAPH_END = r"[.!?][ \t\r]*\n\s*|\n\s*\n"
 _NOTICE = "struct<paragraph: long, family: string, probability: double, similarity: double, template: string>"
@@ -49,7 +52,7 @@ class LicenseClassifier:
         return np.exp(log_softmax(self._model.logits(self._features(paragraphs))))
 
     def scan(self, texts: pa.Array, min_probability: float, min_similarity: float) -> Columns:
-        """The confirmed notices of each text, and the number of proposals that no template confirmed."""
+        """The licence and the confirmed notices of each text, and the number of proposals that were not."""
         lists = pc.split_pattern_regex(texts, _PARAGRAPH_END)
         owners, firsts = pc.list_parent_indices(lists).to_numpy(), lists.offsets.to_numpy()
         features = self._features(lists.flatten())
@@ -67,7 +70,7 @@ class LicenseClassifier:
                 notices[owner].append((row - firsts[owner], family, chances[row].max().round(4), similarity, template))
             else:
                 unconfirmed[owner] += 1
-        return {"notices": notices, "n_unconfirmed": unconfirmed}
+        return {"license": list(map(_license, notices)), "notices": notices, "n_unconfirmed": unconfirmed}
 
     def _hashed_ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and the hash of every n-gram that consists of known words."""
@@ -118,17 +121,21 @@ def scan_licenses(
     """Each document's `license`, and the confirmed `notices` in all its paragraphs. Nothing is shuffled.
 
     A notice needs `min_probability` for its family, and must hold `min_similarity` of one of that family's
-    templates; `n_unconfirmed` counts the paragraphs that only meet the first. Of several families the most
-    restrictive is the licence, but any grant outweighs "all rights reserved", which often stands beside one. Without
-    a notice, as for a null or empty text, the licence is `unknown`.
+    templates; `n_unconfirmed` counts the paragraphs that only meet the first. Of several families that are about
+    equally well confirmed, the most restrictive is the licence. Any grant outweighs "all rights reserved", which often
+    stands beside one. Without a notice, as for a null or empty text, the licence is `unknown`.
     """
     shared = Shared(docs.sparkSession, classifier)
-    fields = f"notices array<{_NOTICE}>, n_unconfirmed long"
-    scanned = per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields)
-    found = per_document(docs, scanned)
-    precedence = F.lit(sorted(NAMES, key=lambda family: family == PROPRIETARY))
-    families = F.array_intersect(precedence, "notices.family")
-    return found.select("doc_id", F.coalesce(F.get(families, 0), F.lit(UNKNOWN)).alias("license"), *found.columns[1:])
+    fields = f"license string, notices array<{_NOTICE}>, n_unconfirmed long"
+    return per_document(docs, per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields))
+
+
+def _license(notices: list[tuple]) -> str:
+    grants = [(family, similarity) for _, family, _, similarity, _ in notices if family != PROPRIETARY]
+    if not grants:
+        return PROPRIETARY if notices else UNKNOWN
+    best = max(similarity for _, similarity in grants)
+    return min((family for family, similarity in grants if similarity >= best - RIVAL_MARGIN), key=CLASSES.index)
 
 
 def _terms(paragraphs: pa.Array) -> Words:

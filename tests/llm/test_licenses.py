@@ -17,6 +17,7 @@ NOTICES = {
     "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser\n"
     "# General Public License as published by the Free Software Foundation; either version 2.1": "LGPL",
     "Our photos are released under a CC BY-SA 3.0 licence": "CC-BY-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; terms may apply": "CC-BY-SA",
     "TEXT LICENSED UNDER CC BY-NC-SA 2.5!": "CC-BY-NC",
     "This article is distributed under the Creative Commons Attribution 4.0 International License": "CC-BY",
     "© 2019 Example Press. All Rights Reserved": "proprietary",
@@ -52,6 +53,12 @@ def test_the_most_restrictive_grant_decides_and_a_template_must_confirm_it(spark
     assert values(unconfirmed, "license", "n_unconfirmed") == [("unknown", 1), ("unknown", 3)]
 
 
+def test_a_licence_that_is_only_referred_to_does_not_decide(license_classifier):
+    text = "Released under the GNU GPL.\nYou may link it with works under the GNU Affero General Public License."
+    found = license_classifier.scan(pa.array([text]), min_probability=0.5, min_similarity=0.6)
+    assert found["license"] == ["GPL"] and [notice[1] for notice in found["notices"][0]] == ["GPL", "AGPL"]
+
+
 def test_labelled_paragraphs_add_to_the_training(spark, license_classifier):
     rows = [(f"Alle Rechte vorbehalten {year}", "proprietary") for year in range(1990, 2020)]
     rows += [(None, None), ("x", "y")]
