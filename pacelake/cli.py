@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -43,11 +44,11 @@ _JOB_MODULES = (
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -66,10 +67,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pacelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
@@ -78,9 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run that job of the `modules` which the arguments name."""
+    options = vars(_parser(modules).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     result = job(build_session(), **options)
     if save_to:
