@@ -73,10 +73,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of `pack_documents`: its `ids`, not padded, and its pieces' `doc_ids` and `doc_offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return pieces.groupBy("sequence_id").agg(parts).select(
+    sequences = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
+    return sequences.select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("doc_offsets"),
+        "n_tokens",
         ids.alias("ids"),
     )
 

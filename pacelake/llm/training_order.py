@@ -61,19 +61,21 @@ class ShardFormat:
 def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048) -> DataFrame:
     """The documents of each partition, encoded, laid end to end and cut into sequences. Nothing is shuffled.
 
-    `ids` holds little-endian 32-bit numbers, and `doc_offsets` tells where each of the `doc_ids` begins or goes on.
-    Only a partition's last sequence is shorter than `length`. A null or empty text is just the end id.
+    `ids` holds `n_tokens` little-endian numbers, of two bytes if the vocabulary allows it and else of four.
+    `doc_offsets` tells where each of the `doc_ids` begins or goes on. Only a partition's last sequence is shorter than
+    `length`. A null or empty text is just the end id.
     """
     shared = Shared(docs.sparkSession, encoder)
+    narrow = np.dtype("<u2") if encoder.vocabulary_size <= 1 << 16 else ID
 
     def cut_partition(batches: Batches) -> Batches:
-        ids, starts, names = np.zeros(0, ID), np.zeros(0, np.int64), []
+        ids, starts, names = np.zeros(0, narrow), np.zeros(0, np.int64), []
         for batch in batches:
             names += batch["doc_id"].to_pylist()
             name_type = batch["doc_id"].type
             for block in blocks(batch["text"]):
                 more, bounds = shared.get().encode(block)
-                ids, starts = np.append(ids, more), np.append(starts, len(ids) + bounds[:-1])
+                ids, starts = np.append(ids, more.astype(narrow)), np.append(starts, len(ids) + bounds[:-1])
                 # The last id is held back, so that the document in which the rest begins is always at hand.
                 if end := (len(ids) - 1) // length * length:
                     yield _sequences(ids[:end], starts, pa.array(names[: len(starts)], name_type), length)
@@ -84,7 +86,8 @@ def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048) -> Data
 
     texts = docs.select("doc_id", clean_text())
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut_partition, f"doc_ids array<{id_type}>, doc_offsets array<long>, ids binary")
+    columns = f"doc_ids array<{id_type}>, doc_offsets array<long>, n_tokens long, ids binary"
+    return texts.mapInArrow(cut_partition, columns)
 
 
 def write_shards(
@@ -92,9 +95,9 @@ def write_shards(
 ) -> DataFrame:
     """Write `sequences` to a new `folder` in the order that `key` selects, and return the index.
 
-    `ids` holds little-endian 32-bit numbers; a null is a sequence of padding. The index has `slot`, `shard`,
-    `byte_offset`, `n_tokens`, the `crc32` of the stored bytes, and the input's `doc_ids` and `doc_offsets`. Equal rows
-    each get a slot. The same key and the same partitions of rows give the same files.
+    The rows are like those of `cut_sequences`; one of nulls is a sequence of padding. The index has `slot`, `shard`,
+    `byte_offset`, `n_tokens`, the `crc32` of the stored bytes, `doc_ids` and `doc_offsets`. Equal rows each get a
+    slot. The same key and the same partitions of rows give the same files.
 
     The sequences are stored first, which fixes their numbers even if an executor is lost. Each shard is a range of
     slots and is written by one task. The shards are shuffled in some `passes`, so that only that share of the tokens
@@ -107,7 +110,7 @@ def write_shards(
     (root / "shards").create()
     uri = root.uri()
 
-    slotted, count = _with_slots(sequences.select("doc_ids", "doc_offsets", "ids"), key)
+    slotted, count = _with_slots(sequences.select("doc_ids", "doc_offsets", "n_tokens", "ids"), key)
     sharded = slotted.withColumn("shard", F.expr(f"slot DIV {form.sequences_per_shard:d}"))
     placed = StructType.fromDDL("slot long, shard long, byte_offset long, n_tokens long, crc32 long")
     schema = StructType([*placed, *sharded.select("doc_ids", "doc_offsets").schema])
@@ -133,7 +136,8 @@ def read_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     with files.open_input_stream(f"{root}/manifest.json") as file:
         manifest = json.loads(file.read())
     form = ShardFormat(**manifest["format"])
-    for shard, slots in groupby(range(first_slot, manifest["sequences"]), lambda slot: slot // form.sequences_per_shard):
+    wanted = range(first_slot, manifest["sequences"])
+    for shard, slots in groupby(wanted, lambda slot: slot // form.sequences_per_shard):
         with files.open_input_file(_shard_path(root, shard)) as file:
             file.seek(max(0, first_slot - shard * form.sequences_per_shard) * form.stride)
             for _ in slots:
@@ -150,6 +154,7 @@ def _sequences(ids: np.ndarray, starts: np.ndarray, names: pa.Array, length: int
         {
             "doc_ids": pa.ListArray.from_arrays(bounds, names.take(members)),
             "doc_offsets": pa.ListArray.from_arrays(bounds, offsets),
+            "n_tokens": np.diff(cuts),
             "ids": cut_bytes(ids, cuts),
         }
     )
@@ -189,7 +194,8 @@ def _write(batches: Batches, root: str, form: ShardFormat) -> Batches:
     for shard, own_parts in groupby(parts, lambda part: part["shard"][0].as_py()):
         with _published(_shard_path(root, shard)) as file:
             for part in own_parts:
-                records, lengths = _padded(part["ids"], form)
+                lengths = part["n_tokens"].fill_null(0).to_numpy()
+                records = _padded(part["ids"], lengths, form)
                 file.write(records.tobytes())
                 yield pa.record_batch(
                     {
@@ -204,11 +210,11 @@ def _write(batches: Batches, root: str, form: ShardFormat) -> Batches:
                 )
 
 
-def _padded(sequences: pa.Array, form: ShardFormat) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = bytes_of(sequences.fill_null(b"").cast(pa.binary()))
-    ids, lengths = data.view(ID), np.diff(bounds) // ID.itemsize
+def _padded(sequences: pa.Array, lengths: np.ndarray, form: ShardFormat) -> np.ndarray:
+    data, _ = bytes_of(sequences.fill_null(b"").cast(pa.binary()))
+    ids = data.view("<u2" if len(data) == 2 * lengths.sum() else ID)
     if lengths.max() > form.sequence_length or ids.max(initial=0) > np.iinfo(form.id_type).max:
         raise ValueError(f"A sequence is too long, or an id too great, for {form}.")
     records = np.full((len(lengths), form.sequence_length), form.pad_id, form.id_type)
     records[np.arange(form.sequence_length) < lengths[:, None]] = ids
-    return records, lengths
+    return records

@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 
 SMALL = ShardFormat(sequence_length=32, sequences_per_shard=20, pad_id=65535)
 TEXTS = [*ODD_TEXTS, *(prose(5 * seed, seed) for seed in range(25))]
-SEQUENCES = "doc_ids array<long>, doc_offsets array<long>, ids binary"
+SEQUENCES = "doc_ids array<long>, doc_offsets array<long>, n_tokens long, ids binary"
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -39,11 +39,11 @@ def test_sequences_run_on_from_batch_to_batch(spark, encoder, plain_ids):
     found = [
         (doc_id, token)
         for row in rows
-        for doc_id, own in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.doc_offsets[1:]), strict=True)
+        for doc_id, own in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u2"), row.doc_offsets[1:]), strict=True)
         for token in own
     ]
     assert found == [(doc_id, token) for doc_id, text in enumerate(TEXTS) for token in plain_ids(text)]
-    assert {len(row.ids) for row in rows[:-1]} == {4 * 32}
+    assert {len(row.ids) for row in rows[:-1]} == {2 * 32}
 
 
 def test_shards_hold_every_sequence_in_its_slot_and_can_be_resumed(spark, encoder, plain_ids, lake_dir):
@@ -71,7 +71,7 @@ def test_packed_sequences_can_be_written_too(spark, encoder, plain_ids, lake_dir
 
 
 def test_an_id_that_does_not_fit_fails_and_the_folder_can_be_written_again(spark, lake_dir):
-    rows = frame(spark, SEQUENCES, [([1], [0], np.array([70_000], "<u4").tobytes())] * 2 + [(None, None, None)])
+    rows = frame(spark, SEQUENCES, [([1], [0], 1, np.array([70_000], "<u4").tobytes())] * 2 + [(None,) * 4])
     with pytest.raises(PySparkException, match="too great"):
         write_shards(rows, lake_dir, "key", SMALL)
     assert not Path(lake_dir, "manifest.json").exists()
