@@ -3,22 +3,23 @@
 import json
 import os
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pacelake.llm.arrays import bounds_of, bytes_of, cut_bytes
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of at most this many characters, which takes about 60 MB.
+# A worker remembers the ids of this many words of at most this many bytes, which takes about 20 MB.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 32
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -40,7 +41,7 @@ class Encoder:
         added = [token["id"] + 1 for token in parts["added_tokens"]]
         self.vocabulary_size = max(len(parts["model"]["vocab"]), end_id + 1, *added)
         self._by_word = _splits_at_words(parts)
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and where those of each text begin."""
@@ -62,34 +63,39 @@ class Encoder:
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
-    def _ids(self, text: str | tuple[str, ...]) -> list[int]:
-        return self._tokenizer.encode(text, is_pretokenized=not isinstance(text, str), add_special_tokens=False).ids
-
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text) for text in texts.to_pylist()]
+        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), ID), bounds_of(np.array(list(map(len, encoded))))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = bytes_of(texts)
         cuts = _safe_cuts(data, text_bounds)
         coded = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, words)), pa.binary())
-
-        missing = np.flatnonzero(known.is_null())
-        fresh = self._encode_words(words[missing], np.diff(bytes_of(coded.dictionary)[1])[missing])
-        places = np.arange(len(known))
-        places[missing] = len(known) + np.arange(len(missing))
-        ids, word_bounds = bytes_of(pa.concat_arrays([known, fresh]).take(places[coded.indices.to_numpy()]))
+        ids, word_bounds = bytes_of(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view(ID), word_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
 
-    def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """Words are encoded many at a time. The bytes that the tokens stand for tell where each word ends."""
-        ids = np.fromiter(chain.from_iterable(map(self._ids, batched(words, _WORDS_PER_CALL))), ID)
-        encoded = cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes)))
-        if room := REMEMBERED_WORDS - len(self._remembered):
-            entries = zip(words, encoded.to_numpy(zero_copy_only=False))
-            self._remembered.update(islice((entry for entry in entries if len(entry[0]) <= REMEMBERED_LENGTH), room))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as binary."""
+        places = pc.index_in(self._known_words, words)
+        known, known_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_words(words.take(missing))
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.append(known, missing)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are encoded as short texts, wherever the tokenizer would split such a text between them anyway.
+
+        The bytes that the tokens stand for then tell where each word ends.
+        """
+        data, bounds = bytes_of(words)
+        apart = ~np.isin(bounds, _safe_cuts(data, bounds[:0])) | (np.diff(bounds, append=bounds[-1]) < 2)
+        apart[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(cut_bytes(data, bounds[apart]).view(pa.string()))
+        encoded = cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        if room := REMEMBERED_WORDS - len(self._known_words):
+            short = np.flatnonzero(np.diff(bounds) <= REMEMBERED_LENGTH)[:room]
+            self._known_words = pa.concat_arrays([self._known_words, words.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encoded.take(short)])
         return encoded
 
 

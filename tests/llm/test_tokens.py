@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -8,7 +9,7 @@ from pacelake.llm.jobs import standard_encoder
 from pacelake.llm.tokens import Encoder, vocabulary_file
 from tests.llm.texts import ODD_TEXTS, prose
 
-PIECES = [" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u1680", "\u3000", "\x1c", "the", "é", "'s", "'", ".", ",", "7", "語"]
+PIECES = [*"  \n\t\xa0\x85\u2003\u1680\u3000\x1c", "the", "é", "'s", "'", ".", ",", "7", "語"]
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
@@ -16,11 +17,19 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     return [ids[first:end].tolist() for first, end in zip(bounds, bounds[1:])]
 
 
+@pytest.fixture(scope="module")
+def forgetful_encoder():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "REMEMBERED_WORDS", 0)
+        yield standard_encoder()
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(), max_size=4))
 @example(ODD_TEXTS[1:])
-def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, plain_ids, texts):
-    assert encoded(encoder, texts) == list(map(plain_ids, texts))
+@example(["a\n", " ", "x", "it", "'s", ",", "."])
+def test_encoding_by_word_gives_the_ids_of_whole_texts(forgetful_encoder, plain_ids, texts):
+    assert encoded(forgetful_encoder, texts) == list(map(plain_ids, texts))
 
 
 def test_a_full_memory_of_words_changes_no_id(plain_ids, monkeypatch):
