@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.llm.tasks import stored
+from pacelake.llm.tasks import shuffle_partitions, stored
 
 
 def salt(rows: DataFrame, *columns: str) -> Column:
     """A number by which the rows of one key spread over all shuffle partitions, if they differ in `columns`."""
-    return F.pmod(F.xxhash64(*columns), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
 
 
 def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:

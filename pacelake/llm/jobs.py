@@ -9,7 +9,7 @@ from pacelake.llm.cotraining import classify_quality
 from pacelake.llm.decontamination import find_contamination
 from pacelake.llm.licenses import scan_licenses, train_license_classifier
 from pacelake.llm.packing import pack_documents
-from pacelake.llm.pseudo_likelihood import score_documents, train_masked_model
+from pacelake.llm.pseudo_likelihood import train_and_score
 from pacelake.llm.repetition import measure_repetition
 from pacelake.llm.simhash import near_duplicate_groups
 from pacelake.llm.tokens import Encoder, vocabulary_file
@@ -34,8 +34,7 @@ def standard_encoder(tokenizer_dir: str | None = None) -> Encoder:
 
 def pseudo_likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How typical each document is of the corpus, by a masked model that is trained on all of it."""
-    docs = read_table(spark, source_dir, "documents")
-    return score_documents(docs, train_masked_model(docs))
+    return train_and_score(read_table(spark, source_dir, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.llm.arrays import bytes_of, ranges, row_sums, string_hashes
+from pacelake.llm.arrays import bytes_of, cut_bytes, ranges, row_sums, string_hashes
 from pacelake.llm.tasks import (
     Batches,
     Columns,
@@ -22,12 +22,19 @@ from pacelake.llm.tasks import (
     per_document,
     per_text,
     reduce_partitions,
+    shuffle_partitions,
+    stored,
     text_blocks,
 )
 from pacelake.llm.window_network import Prediction, Trainer, Weights, initial_weights
-from pacelake.llm.words import BLOCK_BYTES, Words
+from pacelake.llm.words import BLOCK_BYTES, Words, blocks
 
-_SCORED_AT_ONCE = 8192
+# The layers of this many tokens fit in a processor's cache.
+_SCORED_AT_ONCE = 2048
+_SYMBOL_BYTES = 1 << 20
+
+_ENCODED = "symbols binary, n_rare_tokens long, spelling double"
+_SCORED = "n_tokens long, n_rare_tokens long, log_likelihood double"
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
 
 
@@ -60,15 +67,31 @@ class Vocabulary:
     endings: int
     byte_log_chances: np.ndarray
 
-    def symbols(self, tokens: Words) -> np.ndarray:
-        """The network's symbol for each distinct token. Those of the endings come first."""
-        places = tokens.places_in(self.frequent)
-        return np.where(places < len(self.frequent), self.endings + places, _ending(tokens.distinct, self.endings))
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The narrowest type that holds every symbol."""
+        return np.min_scalar_type(self.endings + len(self.frequent))
+
+    def encode(self, texts: pa.Array) -> Columns:
+        """Each text's `symbols` as binary, its `n_rare_tokens`, and the log-probability of their `spelling`.
+
+        The symbols of the endings come first. A rare token is spelled byte by byte, up to a closing space.
+        """
+        tokens = Words.tokens(texts)
+        places, (data, bounds) = tokens.places_in(self.frequent), bytes_of(tokens.distinct)
+        rare = (places == len(self.frequent)).astype(np.int64)
+        symbols = np.where(rare, _ending(tokens.distinct, self.endings), self.endings + places)
+        spelling = row_sums(self.byte_log_chances.take(data), bounds) + self.byte_log_chances[ord(" ")]
+        return {
+            "symbols": cut_bytes(symbols.astype(self.symbol_type)[tokens.codes], tokens.bounds),
+            "n_rare_tokens": tokens.total(rare),
+            "spelling": tokens.total(rare * spelling),
+        }
 
-    def spelling_log_chances(self, tokens: Words) -> np.ndarray:
-        """The log-probability of spelling each distinct token byte by byte, up to a closing space."""
-        data, bounds = bytes_of(tokens.distinct)
-        return row_sums(self.byte_log_chances[data], bounds) + self.byte_log_chances[ord(" ")]
+    def unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some encoded texts end to end, and where those of each text begin."""
+        data, bounds = bytes_of(encoded)
+        return data.view(self.symbol_type), bounds // self.symbol_type.itemsize
 
 
 @dataclass
@@ -79,28 +102,28 @@ class MaskedModel:
     weights: Weights
     reach: int
 
-    def windows(self, tokens: Words, symbols: np.ndarray, chosen: np.ndarray, batch: int) -> Iterator[tuple]:
+    def windows(self, symbols: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, batch: int) -> Iterator[tuple]:
         """The neighbours and the symbols of the `chosen` tokens, in batches. No window reaches into another text."""
-        places = ranges(tokens.bounds[:-1] + self.reach * np.arange(1, len(tokens.bounds)), tokens.counts)
-        stream = np.full(len(places) + self.reach * len(tokens.bounds), len(self.weights["embeddings"]) - 1)
-        stream[places] = symbols[tokens.codes]
+        places = ranges(bounds[:-1] + self.reach * np.arange(1, len(bounds)), np.diff(bounds))
+        stream = np.full(len(places) + self.reach * len(bounds), len(self.weights["embeddings"]) - 1)
+        stream[places] = symbols
         around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
         for first in range(0, len(chosen), batch):
             masked = places[chosen[first : first + batch]]
-            yield stream[masked[:, None] + around], stream[masked]
-
-    def score(self, texts: pa.Array) -> Columns:
-        """The number of tokens and of rare ones in each text, and the sum of their log-probabilities."""
-        tokens = Words.tokens(texts)
-        symbols = self.vocabulary.symbols(tokens)
-        windows = self.windows(tokens, symbols, np.arange(len(tokens.codes)), _SCORED_AT_ONCE)
-        predicted = np.concatenate([[], *(Prediction(self.weights, *window).log_chances for window in windows)])
-        rare = (symbols < self.vocabulary.endings).astype(np.int64)
-        spelled = tokens.total(rare * self.vocabulary.spelling_log_chances(tokens))
+            yield stream.take(np.add.outer(around, masked)).T, stream[masked]
+
+    def score(self, encoded: Columns) -> Columns:
+        """The number of tokens and of rare ones in each encoded text, and the sum of their log-probabilities."""
+        counts, sums = [], []
+        for symbols, bounds in map(self.vocabulary.unpack, blocks(encoded["symbols"], _SYMBOL_BYTES)):
+            windows = self.windows(symbols, bounds, np.arange(len(symbols)), _SCORED_AT_ONCE)
+            predicted = np.concatenate([[], *(Prediction(self.weights, *window).log_chances for window in windows)])
+            counts.append(np.diff(bounds))
+            sums.append(row_sums(predicted, bounds))
         return {
-            "n_tokens": tokens.counts,
-            "n_rare_tokens": tokens.total(rare),
-            "log_likelihood": row_sums(predicted, tokens.bounds) + spelled,
+            "n_tokens": np.concatenate(counts),
+            "n_rare_tokens": encoded["n_rare_tokens"],
+            "log_likelihood": np.concatenate(sums) + np.asarray(encoded["spelling"]),
         }
 
 
@@ -109,13 +132,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 
     The same partitions of rows give the same model. Without any token, it predicts all symbols alike.
     """
-    texts = docs.select(clean_text())
-    vocabulary, frequencies = _count_vocabulary(texts, training)
-    weights = initial_weights(frequencies, 2 * training.reach, training.width, training.hidden, training.seed)
-    model = MaskedModel(vocabulary, weights, training.reach)
-    for epoch in range(training.epochs):
-        model = _train_epoch(texts, model, training, epoch)
-    return model
+    return _encode_and_train(docs, training)[1]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -125,9 +142,33 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     without tokens has the sum 0 and a null perplexity. Nothing is shuffled.
     """
     shared = Shared(docs.sparkSession, model)
-    fields = "n_tokens long, n_rare_tokens long, log_likelihood double"
-    scores = per_document(docs, per_text(lambda texts: shared.get().score(texts), fields))
-    return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    return _scores(docs, per_text(lambda texts: shared.get().score(shared.get().vocabulary.encode(texts)), _SCORED))
+
+
+def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """`score_documents` by the model of these same documents, which are tokenized only once for both."""
+    encoded, model = _encode_and_train(docs, training)
+    shared = Shared(docs.sparkSession, model)
+
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.record_batch(shared.get().score(pa.RecordBatch.from_struct_array(rows))).to_struct_array()
+
+    return _scores(encoded, F.arrow_udf(score, _SCORED).asNondeterministic()(F.struct(*encoded.columns[1:])))
+
+
+def _scores(docs: DataFrame, scored: Column) -> DataFrame:
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return per_document(docs, scored).withColumn("pseudo_perplexity", perplexity)
+
+
+def _encode_and_train(docs: DataFrame, training: Training) -> tuple[DataFrame, MaskedModel]:
+    vocabulary, frequencies = _count_vocabulary(docs.select(clean_text()), training)
+    encoded = stored(per_document(docs, per_text(vocabulary.encode, _ENCODED)))
+    weights = initial_weights(frequencies, 2 * training.reach, training.width, training.hidden, training.seed)
+    model = MaskedModel(vocabulary, weights, training.reach)
+    for epoch in range(training.epochs):
+        model = _train_epoch(encoded.select("symbols"), model, training, epoch)
+    return encoded, model
 
 
 def _ending(tokens: pa.Array, endings: int) -> np.ndarray:
@@ -166,25 +207,24 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary,
         return summary
 
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token").sum().toDF(*_COUNTS.names)
-    frequent, of_all = reduce_partitions(counts, summarise, merge)
+    frequent, of_all = reduce_partitions(counts, summarise, merge, shuffle_partitions(texts))
     by_byte, by_ending = np.split(of_all - _spelling_counts(frequent, endings), [256])
     frequencies = np.concatenate([by_ending, frequent["count"].to_numpy(), np.zeros(most - len(frequent))]) + 0.5
     vocabulary = Vocabulary(frequent["token"].combine_chunks(), endings, np.log((by_byte + 1) / (by_byte + 1).sum()))
     return vocabulary, frequencies.reshape(training.groups, -1)
 
 
-def _train_epoch(texts: DataFrame, model: MaskedModel, training: Training, epoch: int) -> MaskedModel:
+def _train_epoch(encoded: DataFrame, model: MaskedModel, training: Training, epoch: int) -> MaskedModel:
     """Each partition's weights count by the number of tokens that it has learned from."""
-    shared = Shared(texts.sparkSession, model)
+    shared = Shared(encoded.sparkSession, model)
 
     def train(batches: Batches) -> tuple[int, Weights]:
         start = shared.get()
         trainer, seen = Trainer(start.weights, training.rate / (1 + epoch)), 0
-        for block in text_blocks(batches):
-            tokens = Words.tokens(block)
-            random = np.random.default_rng([training.seed, epoch, len(tokens.codes)])
-            chosen = random.permutation(np.flatnonzero(random.random(len(tokens.codes)) < training.mask_share))
-            for window in start.windows(tokens, start.vocabulary.symbols(tokens), chosen, training.batch):
+        for symbols, bounds in map(start.vocabulary.unpack, text_blocks(batches, _SYMBOL_BYTES)):
+            random = np.random.default_rng([training.seed, epoch, len(symbols)])
+            chosen = random.permutation(np.flatnonzero(random.random(len(symbols)) < training.mask_share))
+            for window in start.windows(symbols, bounds, chosen, training.batch):
                 trainer.step(*window)
             seen += len(chosen)
         return seen, {name: values * np.float64(seen) for name, values in trainer.weights.items()}
@@ -192,6 +232,6 @@ def _train_epoch(texts: DataFrame, model: MaskedModel, training: Training, epoch
     def add(one: tuple[int, Weights], other: tuple[int, Weights]) -> tuple[int, Weights]:
         return one[0] + other[0], {name: values + other[1][name] for name, values in one[1].items()}
 
-    seen, sums = reduce_partitions(texts, train, add)
+    seen, sums = reduce_partitions(encoded, train, add)
     means = {name: (values / seen).astype(np.float32) for name, values in sums.items()} if seen else model.weights
     return MaskedModel(model.vocabulary, means, model.reach)

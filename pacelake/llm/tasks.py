@@ -70,8 +70,18 @@ def per_document(docs: DataFrame, struct: Column) -> DataFrame:
     return docs.select("doc_id", struct.alias("fields")).select("doc_id", "fields.*")
 
 
-def reduce_partitions(rows: DataFrame, summarise: Callable[[Batches], T], merge: Callable[[T, T], T]) -> T:
-    """Summarise each partition, and merge the summaries in a tree. A summary is plain data of bounded size."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of `rows` gives at most."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def reduce_partitions(
+    rows: DataFrame, summarise: Callable[[Batches], T], merge: Callable[[T, T], T], partitions: int | None = None
+) -> T:
+    """Summarise each partition, and merge the summaries in a tree. A summary is plain data of bounded size.
+
+    If `rows` come from a shuffle, say about how many `partitions` they have: Spark would run it just to count them.
+    """
 
     def packed(summary: T) -> Batches:
         yield pa.record_batch({"summary": [pickle.dumps(summary)]})
@@ -82,7 +92,7 @@ def reduce_partitions(rows: DataFrame, summarise: Callable[[Batches], T], merge:
     def merge_partition(batches: Batches) -> Batches:
         return packed(merged(cell.as_py() for batch in batches for cell in batch.column(0)))
 
-    count = rows.rdd.getNumPartitions()
+    count = partitions or rows.rdd.getNumPartitions()
     summaries = rows.mapInArrow(lambda batches: packed(summarise(batches)), "summary binary")
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)

@@ -4,115 +4,122 @@ The neighbours' embeddings feed one hidden layer. The output is a softmax in two
 tokens and then over the members of the token's group, so a prediction costs the square root of the vocabulary.
 """
 
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_MOMENTS_KEPT = (0.9, 0.99)
+_LEAST_SLOPE = 0.1
+_SAFE_LOGIT = 70
+
 
 def initial_weights(frequencies: np.ndarray, neighbours: int, width: int, hidden: int, seed: int) -> Weights:
     """A network that predicts the `frequencies`, given by group and member, whatever the neighbours are.
 
-    The last embedding stands for the places beyond either end of a text.
+    The last embedding stands for the places beyond either end of a text. The last row of an output layer is its bias.
     """
     random = np.random.default_rng(seed)
     groups, members = frequencies.shape
     weights = {
         "embeddings": random.normal(0, 0.3, (frequencies.size + 1, width)),
-        "hidden": random.normal(0, (neighbours * width) ** -0.5, (hidden, neighbours * width)),
-        "hidden_bias": np.zeros((hidden, 1)),
-        "group": np.zeros((groups, hidden)),
-        "group_bias": np.log(frequencies.sum(axis=1, keepdims=True) / frequencies.sum()),
-        "member": np.zeros((groups, members, hidden)),
-        "member_bias": np.log(frequencies / frequencies.sum(axis=1, keepdims=True))[:, :, None],
+        "hidden": random.normal(0, (neighbours * width) ** -0.5, (neighbours * width, hidden)),
+        "hidden_bias": np.zeros(hidden),
+        "group": np.zeros((hidden + 1, groups)),
+        "member": np.zeros((groups, hidden + 1, members)),
     }
+    weights["group"][-1] = np.log(frequencies.sum(axis=1) / frequencies.sum())
+    weights["member"][:, -1] = np.log(frequencies / frequencies.sum(axis=1, keepdims=True))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 class Prediction:
     """The network applied to `targets`, each with a row of neighbours in `contexts`.
 
-    Inside, there is a column for each target, in the order of the groups, so that a group takes one matrix product.
+    Inside, the rows are in the order of the targets' groups, so that a group takes one matrix product.
     """
 
     def __init__(self, weights: Weights, contexts: np.ndarray, targets: np.ndarray):
-        self._weights = weights
-        groups, members = np.divmod(targets, weights["member"].shape[1])
-        self._order = np.argsort(groups.astype(np.int16), kind="stable")
-        self._contexts, self._groups, self._members = contexts[self._order], groups[self._order], members[self._order]
+        group_count, _, member_count = weights["member"].shape
+        order = np.argsort((targets // member_count).astype(np.int16), kind="stable")
+        groups, members = np.divmod(targets[order], member_count)
+        bounds = np.searchsorted(groups, np.arange(group_count + 1)).tolist()
+        self._runs = [(group, slice(first, end)) for group, (first, end) in enumerate(pairwise(bounds)) if first < end]
+        self._weights, self._contexts = weights, contexts.take(order, axis=0)
 
         self._inputs = weights["embeddings"].take(self._contexts, axis=0).reshape(len(targets), -1)
-        self._hidden = np.tanh(weights["hidden"] @ self._inputs.T + weights["hidden_bias"])
-        self._group_chances = weights["group"] @ self._hidden + weights["group_bias"]
-        self._member_chances = np.empty((weights["member"].shape[1], len(targets)), self._hidden.dtype)
-        for group, own in self._runs():
-            self._member_chances[:, own] = weights["member"][group] @ self._hidden[:, own] + weights["member_bias"][group]
+        activations = np.tanh(self._inputs @ weights["hidden"] + weights["hidden_bias"])
+        self._hidden = np.hstack([activations, np.ones((len(targets), 1), activations.dtype)])
+        member_logits = np.empty((len(targets), member_count), activations.dtype)
+        for group, own in self._runs:
+            np.dot(self._hidden[own], weights["member"][group], out=member_logits[own])
 
+        self._levels = _Softmax(self._hidden @ weights["group"], groups), _Softmax(member_logits, members)
         self.log_chances = np.empty(len(targets))
-        self.log_chances[self._order] = _softmax(self._group_chances, self._groups)
-        self.log_chances[self._order] += _softmax(self._member_chances, self._members)
+        self.log_chances[order] = sum(level.log_chances for level in self._levels)
 
     def gradients(self) -> Weights:
         """The slope of the summed negative log-probabilities along every weight."""
         weights, hidden = self._weights, self._hidden
-        group_errors = _errors(self._group_chances, self._groups)
-        member_errors = _errors(self._member_chances, self._members)
-        slopes = {name: np.zeros_like(weights[name]) for name in ("embeddings", "member", "member_bias")}
-        blame = weights["group"].T @ group_errors
-        for group, own in self._runs():
-            blame[:, own] += weights["member"][group].T @ member_errors[:, own]
-            slopes["member"][group] = member_errors[:, own] @ hidden[:, own].T
-            slopes["member_bias"][group] = member_errors[:, own].sum(axis=1, keepdims=True)
-        blame *= 1 - hidden**2
-
-        width = weights["embeddings"].shape[1]
+        group_errors, member_errors = (level.errors() for level in self._levels)
+        of_members, blame = np.zeros_like(weights["member"]), np.empty_like(hidden)
+        for group, own in self._runs:
+            np.dot(member_errors[own], weights["member"][group].T, out=blame[own])
+            np.dot(hidden[own].T, member_errors[own], out=of_members[group])
+        blame = ((blame + group_errors @ weights["group"].T) * (1 - hidden**2))[:, :-1]
+
+        count, width = weights["embeddings"].shape
         cells = self._contexts.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (blame.T @ weights["hidden"]).ravel())
-        return slopes | {
-            "hidden": blame @ self._inputs,
-            "hidden_bias": blame.sum(axis=1, keepdims=True),
-            "group": group_errors @ hidden.T,
-            "group_bias": group_errors.sum(axis=1, keepdims=True),
+        of_embeddings = np.bincount(cells.ravel(), (blame @ weights["hidden"].T).ravel(), count * width)
+        return {
+            "embeddings": of_embeddings.reshape(count, width).astype(hidden.dtype),
+            "hidden": self._inputs.T @ blame,
+            "hidden_bias": blame.sum(axis=0),
+            "group": hidden.T @ group_errors,
+            "member": of_members,
         }
 
-    def _runs(self) -> Iterator[tuple[int, slice]]:
-        bounds = np.searchsorted(self._groups, np.arange(len(self._weights["group"]) + 1)).tolist()
-        for group, (first, end) in enumerate(zip(bounds, bounds[1:])):
-            if first < end:
-                yield group, slice(first, end)
-
 
 class Trainer:
-    """Improves its own copy of the weights by Adam."""
+    """Improves its own copy of the weights by Adam. The moments are kept as fading sums, and updated in place."""
 
     def __init__(self, weights: Weights, rate: float):
         self.weights = {name: values.copy() for name, values in weights.items()}
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
+        self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
         self._rate, self._steps = rate, 0
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Learn from one batch of masked tokens."""
         self._steps += 1
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        sum_length, square_length = ((1 - kept**self._steps) / (1 - kept) for kept in _MOMENTS_KEPT)
         for name, slope in Prediction(self.weights, contexts, targets).gradients().items():
-            mean, square = self._means[name], self._squares[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 0.1)
-
-
-def _softmax(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place, and return the log-probability of its `wanted` row."""
-    logits -= logits.max(axis=0)
-    chosen = logits[wanted, np.arange(len(wanted))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
-    return chosen - np.log(totals)
-
-
-def _errors(chances: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    errors = chances.copy()
-    errors[wanted, np.arange(len(wanted))] -= 1
-    return errors
+            sums, squares = self._moments[name]
+            sums *= _MOMENTS_KEPT[0]
+            sums += slope
+            squares *= _MOMENTS_KEPT[1]
+            squares += np.square(slope, out=slope)
+            scale = np.sqrt(squares, out=slope)
+            scale += _LEAST_SLOPE * square_length**0.5
+            scale *= sum_length / (self._rate * square_length**0.5)
+            self.weights[name] -= np.divide(sums, scale, out=scale)
+
+
+class _Softmax:
+    """The log-probability of each row's `wanted` column. The `logits` are overwritten."""
+
+    def __init__(self, logits: np.ndarray, wanted: np.ndarray):
+        # Finding each row's greatest value takes longer than all the rest, and is needed only for extreme logits.
+        if not -_SAFE_LOGIT < logits.min() <= logits.max() < _SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
+        self._cells = np.arange(len(wanted)) * logits.shape[1] + wanted
+        chosen = logits.take(self._cells)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = np.einsum("ij->i", self._odds)
+        self.log_chances = chosen - np.log(self._totals)
+
+    def errors(self) -> np.ndarray:
+        """The probabilities, less 1 in the wanted columns."""
+        errors = self._odds / self._totals[:, None]
+        errors.ravel()[self._cells] -= 1
+        return errors

@@ -19,8 +19,9 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about `size` bytes each. Nulls become empty texts."""
-    texts = pc.fill_null(texts, "").cast(pa.string())
+    """Consecutive runs of whole texts or binary values, of about `size` bytes each. Nulls become empty."""
+    is_binary = texts.type in (pa.binary(), pa.large_binary())
+    texts = pc.fill_null(texts, "").cast(pa.binary() if is_binary else pa.string())
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(texts)]):

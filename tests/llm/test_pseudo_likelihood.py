@@ -4,10 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_masked_model
+from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_and_score, train_masked_model
 from pacelake.llm.regression import log_softmax
 from pacelake.llm.window_network import Prediction, initial_weights
-from pacelake.llm.words import Words
 from tests.llm.texts import documents, in_order
 
 SMALL = Training(groups=8, endings=8, epochs=3, mask_share=0.5, batch=64)
@@ -20,10 +19,9 @@ def chants(count: int, seed: int) -> list[str]:
 
 
 def plain_log_chance(weights: dict, context: list[int], target: int) -> float:
-    hidden = np.tanh(weights["hidden"] @ weights["embeddings"][context].ravel() + weights["hidden_bias"][:, 0])
-    group, member = divmod(target, weights["member"].shape[1])
-    of_groups = log_softmax(weights["group"] @ hidden + weights["group_bias"][:, 0])
-    return of_groups[group] + log_softmax(weights["member"][group] @ hidden + weights["member_bias"][group, :, 0])[member]
+    hidden = np.append(np.tanh(weights["embeddings"][context].ravel() @ weights["hidden"] + weights["hidden_bias"]), 1)
+    group, member = divmod(target, weights["member"].shape[2])
+    return log_softmax(hidden @ weights["group"])[group] + log_softmax(hidden @ weights["member"][group])[member]
 
 
 @pytest.fixture(scope="module")
@@ -75,4 +73,10 @@ def test_the_vocabulary_is_counted_over_all_partitions_and_ties_go_by_spelling(s
     docs = documents(spark, ["b b z", "a a z", "c c z"], partitions=3)
     vocabulary = train_masked_model(docs, Training(groups=2, endings=2, epochs=0)).vocabulary
     assert vocabulary.frequent.to_pylist() == ["z", "a"]
-    assert vocabulary.symbols(Words.tokens(pa.array(["z a b"])))[2] < 2
+    assert vocabulary.encode(pa.array(["z a b", "c, b"]))["n_rare_tokens"].tolist() == [1, 3]
+
+
+def test_training_and_scoring_at_once_equals_doing_one_after_the_other(spark, model):
+    docs = documents(spark, chants(300, 0), partitions=3)
+    together, apart = (in_order(rows) for rows in (train_and_score(docs, SMALL), score_documents(docs, model)))
+    assert together == [pytest.approx(row, abs=1e-3) for row in apart]
