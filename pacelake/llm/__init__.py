@@ -1,9 +1,7 @@
 """Preparing text for language-model training: filtering, scoring, deduplicating, tokenizing and laying it out.
 
-Unless its docstring says more, every operator here treats odd input alike. It reads only the columns that it
-names, so others never clash with its own. A null text counts as an empty one, invalid UTF-8 is replaced, and a text
-of any length is processed whole. A null id is carried along, and a repeated row gets a result each time. An empty
-table gives an empty, typed result.
+Documents are rows with `doc_id` and `text`. Everywhere, a null text counts as an empty one and invalid UTF-8 is
+replaced. The functions named `drop_` return the rows that they keep unchanged, whatever their other columns are called.
 """
 
 from pacelake.session import ship_with_tasks

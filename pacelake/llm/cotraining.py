@@ -66,6 +66,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
     `labels` has `doc_id` and `quality`, 1 for good and 0 for poor. Other values, null ids and ids with both labels
     are ignored. Without an example of each class, nothing can be learned: all scores are 0.5, which keeps every
     document by default. A null text is scored as an empty one. Texts are read once and never shuffled.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result. A score right at the threshold is kept.
     """
     described = describe_documents(docs, training)
     return per_document(described, _verdict(co_train(described, labels, training), F.col("features"), training))

@@ -45,8 +45,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     """For each document, whether it is `contaminated`, and its `matches` with rows (item_id, text) of `benchmark`.
 
     A match holds the `item_id`, the fewest `edits` of any passage, and the number of words up to the end of the first
-    such passage. Texts are never shuffled. An item or a document without words matches nothing, and each
-    benchmark row matches by itself, even if its id is null or repeated.
+    such passage. Texts are never shuffled. An item or a text that is null or has no words matches nothing, and
+    each benchmark row matches by itself, even if its id is null or repeated.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, search).select(
         "row.doc_id",

@@ -7,31 +7,20 @@ from pyspark.sql import functions as F
 
 from pacelake.llm.cotraining import classify_quality
 from pacelake.llm.decontamination import find_contamination
+from pacelake.llm.inputs import read_table, standard_encoder
 from pacelake.llm.licenses import scan_licenses, train_license_classifier
 from pacelake.llm.packing import pack_documents
 from pacelake.llm.pseudo_likelihood import train_and_score
 from pacelake.llm.repetition import measure_repetition
 from pacelake.llm.simhash import near_duplicate_groups
-from pacelake.llm.tokens import Encoder, vocabulary_file
+from pacelake.llm.tokens import vocabulary_file
 from pacelake.llm.training_order import cut_sequences, write_shards
 from pacelake.llm.wordpiece import PieceAutomaton, count_pieces
 from pacelake.session import new_work_folder
 
-END_OF_DOCUMENT = 1
-
 REPETITION_SQL_FILE = Path(__file__).with_name("repetition_counts.sql")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a source folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
-
-
-def standard_encoder(tokenizer_dir: str | None = None) -> Encoder:
-    """The byte-level BPE of 50,257 ids that packing and shards use."""
-    return Encoder(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
-
-
 def pseudo_likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How typical each document is of the corpus, by a masked model that is trained on all of it."""
     return train_and_score(read_table(spark, source_dir, "documents"))

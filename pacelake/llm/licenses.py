@@ -124,6 +124,9 @@ def scan_licenses(
     templates; `n_unconfirmed` counts the paragraphs that only meet the first. Of several families that are about
     equally well confirmed, the most restrictive is the licence. Any grant outweighs "all rights reserved", which often
     stands beside one. Without a notice, as for a null or empty text, the licence is `unknown`.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, classifier)
     fields = f"license string, notices array<{_NOTICE}>, n_unconfirmed long"

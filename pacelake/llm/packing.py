@@ -50,6 +50,9 @@ def pack_documents(
     after one shuffle. Without `spare`, a pool has less than one sequence of padding. A null or empty text is just the
     end id. Equal lengths are taken in the order of id and text, so the result does not depend on the partitioning.
     Only a row that is repeated very often can overfill a pool, which is then packed in several loads.
+
+    A text of any length is packed whole, and so is every repeat of a row and a row with a null id. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", clean_text())
     total = texts.select(F.sum(F.octet_length("text") + ID.itemsize)).first()[0] or 1

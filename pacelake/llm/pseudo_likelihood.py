@@ -138,8 +138,11 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each document's `log_likelihood`, summed over all its tokens in nats, and its `pseudo_perplexity` per token.
 
-    A rare token is charged for its ending and for its spelling, so that gibberish does not pass as likely. A text
-    without tokens has the sum 0 and a null perplexity. Nothing is shuffled.
+    A rare token is charged for its ending and for its spelling, so that gibberish does not pass as likely. A null
+    or blank text has the sum 0 and a null perplexity. Nothing is shuffled.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, model)
     return _scores(docs, per_text(lambda texts: shared.get().score(shared.get().vocabulary.encode(texts)), _SCORED))

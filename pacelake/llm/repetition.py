@@ -39,6 +39,9 @@ def measure_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     characters in such lines, and `dup_<n>gram_share` that of the words' characters inside n-grams that occurred
     earlier. `base_failed` marks too few or too many repeated words; `kept` also needs every share within its
     limit, and a figure right at a limit passes. A null or empty text has zeros throughout and is not kept.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return per_document(docs, _measures(limits))
 

@@ -55,6 +55,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Texts are read once and never shuffled, and copies are joined as one fingerprint. Null and empty texts form a
     group like any other. A null id joins its group but never names it, and rows that share an id are grouped by their
     own texts.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     salted = prints.withColumn("salt", salt(prints, "doc_id"))

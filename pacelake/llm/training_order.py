@@ -64,6 +64,9 @@ def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048) -> Data
     `ids` holds `n_tokens` little-endian numbers, of two bytes if the vocabulary allows it and else of four.
     `doc_offsets` tells where each of the `doc_ids` begins or goes on. Only a partition's last sequence is shorter than
     `length`. A null or empty text is just the end id.
+
+    A text of any length is taken whole, and so is every repeat of a row and a row with a null id. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, encoder)
     narrow = np.dtype("<u2") if encoder.vocabulary_size <= 1 << 16 else ID
@@ -97,7 +100,8 @@ def write_shards(
 
     The rows are like those of `cut_sequences`; one of nulls is a sequence of padding. The index has `slot`, `shard`,
     `byte_offset`, `n_tokens`, the `crc32` of the stored bytes, `doc_ids` and `doc_offsets`. Equal rows each get a
-    slot. The same key and the same partitions of rows give the same files.
+    slot. The same key and the same partitions of rows give the same files. Other columns are ignored, and no rows
+    give a manifest without shards.
 
     The sequences are stored first, which fixes their numbers even if an executor is lost. Each shard is a range of
     slots and is written by one task. The shards are shuffled in some `passes`, so that only that share of the tokens

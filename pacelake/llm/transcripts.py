@@ -118,6 +118,9 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, keys: tuple[str
     Markers, and white space around a turn, are dropped. A span is the start and end, in characters from 0, of what
     the assistant says and its closing tag: what a loss should cover. A null or blank transcript has no turns and an
     empty text. Nothing is shuffled.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null key. Other
+    columns are ignored, and an empty table gives an empty result.
     """
 
     def format_block(texts: pa.Array) -> Columns:

@@ -90,6 +90,9 @@ def count_pieces(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
 
     Words lie between ASCII white space and may have any length. One that cannot be covered counts as a single
     unknown token. A null or empty text has zeros.
+
+    A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, automaton)
 

@@ -3,7 +3,7 @@ from collections.abc import Callable
 import pytest
 from tokenizers import Tokenizer
 
-from pacelake.llm.jobs import END_OF_DOCUMENT, standard_encoder
+from pacelake.llm.inputs import END_OF_DOCUMENT, standard_encoder
 from pacelake.llm.licenses import LicenseClassifier, train_license_classifier
 from pacelake.llm.tokens import Encoder, vocabulary_file
 

@@ -5,6 +5,7 @@ import pytest
 
 from pacelake.llm import jobs
 from pacelake.llm.cotraining import CoTraining, classify_quality, co_train, describe_documents, drop_low_quality
+from pacelake.llm.inputs import read_table
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tests.llm.texts import in_order, prose, words
@@ -28,7 +29,7 @@ def shouting(spark):
 
 
 def test_held_out_sample_labels_are_predicted_and_the_scores_are_calibrated(spark, sample_dir):
-    docs, labels = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     scores = classify_quality(docs, labels.where("doc_id < 500"))
     held_out = scores.join(labels.where("doc_id >= 500"), "doc_id").toPandas()
     assert (held_out.kept == held_out.quality).groupby(held_out.quality).mean().min() > 0.9

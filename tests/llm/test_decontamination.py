@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pacelake.llm import jobs
 from pacelake.llm.cgk import Walks
 from pacelake.llm.decontamination import ItemIndex, Search, closest_passage, drop_contaminated, find_contamination
+from pacelake.llm.inputs import read_table
 from tests.builders import frame, values
 from tests.llm.texts import documents, in_order, prose, words
 
@@ -88,7 +89,7 @@ def test_a_benchmark_in_blocks_gives_the_same_and_an_empty_one_nothing(spark):
 
 def test_the_sample_documents_with_an_item_are_found_and_no_others(spark, sample_dir):
     def plain(table: str, key: str) -> dict[int, str]:
-        rows = values(jobs.read_table(spark, sample_dir, table), key, "text")
+        rows = values(read_table(spark, sample_dir, table), key, "text")
         return {own: " ".join(re.findall(r"[^\W_]+", text.casefold())) for own, text in rows}
 
     items = plain("benchmark", "item_id").values()

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.license_notices import examples
 from pacelake.llm.licenses import CLASSES, scan_licenses, train_license_classifier
 from tests.builders import frame, values
@@ -71,6 +72,6 @@ def test_labelled_paragraphs_add_to_the_training(spark, license_classifier):
 def test_the_sample_documents_declare_what_their_lines_say(spark, sample_dir):
     lines = {"MIT License": "MIT", "Apache License": "Apache", "General Public": "GPL", "BY-NC": "CC-BY-NC"}
     lines["All rights reserved"] = "proprietary"
-    texts = values(jobs.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    texts = values(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, next((lines[line] for line in lines if line in text), "unknown")) for doc_id, text in texts]
     assert values(jobs.license_scan(spark, sample_dir), "doc_id", "license") == expected

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.transcripts import format_transcripts, train_role_model
 from pacelake.session import temporary_settings
 from tests.builders import NO_BROADCAST, frame, values
@@ -23,7 +24,7 @@ CLASHING = "kept fields features fingerprint key row copy pool matches quality s
 
 
 def parsed_chats(spark, source_dir: str) -> DataFrame:
-    transcripts = jobs.read_table(spark, source_dir, "documents").withColumn("transcript", F.col("text"))
+    transcripts = read_table(spark, source_dir, "documents").withColumn("transcript", F.col("text"))
     return format_transcripts(transcripts, train_role_model(transcripts, rounds=1), keys=("doc_id",))
 
 
@@ -94,7 +95,7 @@ def test_no_rows_give_no_rows_and_a_lone_null_gives_one(spark, empty_dir, blank_
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, odd_dir, stage):
-    docs = jobs.read_table(spark, odd_dir, "documents")
+    docs = read_table(spark, odd_dir, "documents")
     kept = spark.createDataFrame(stage(spark, docs, odd_dir).toArrow())
     assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
     assert {None, REPEATED_ID} <= set(values(kept, "doc_id"))
@@ -107,6 +108,6 @@ def test_the_pipeline_passes_on_an_empty_table(spark, empty_dir):
 @pytest.mark.parametrize("stage", [corpus_pipeline.quality_rules, corpus_pipeline.decontamination])
 def test_a_filter_measures_each_text_once_and_shuffles_nothing(spark, odd_dir, stage):
     with temporary_settings(spark, NO_BROADCAST):
-        kept = stage(spark, jobs.read_table(spark, odd_dir, "documents"), odd_dir)
+        kept = stage(spark, read_table(spark, odd_dir, "documents"), odd_dir)
         plan = kept._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w*Exchange|\w*EvalPython", plan) == ["ArrowEvalPython"]

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.packing import Layout, assemble_sequences, pack_documents, place_pieces
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
@@ -69,7 +70,7 @@ def test_a_row_that_overfills_its_pool_is_packed_in_loads(spark, encoder, plain_
 
 def test_the_sample_documents_are_packed_with_little_padding(spark, sample_dir, plain_ids):
     pieces = jobs.balanced_packing(spark, sample_dir).collect()
-    ids = {row.doc_id: plain_ids(row.text) for row in jobs.read_table(spark, sample_dir, "documents").collect()}
+    ids = {row.doc_id: plain_ids(row.text) for row in read_table(spark, sample_dir, "documents").collect()}
     for piece in pieces:
         own = np.array(ids[piece.doc_id], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start :][: piece.length]), len(own))

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.repetition import Limits, drop_repetitive, measure_repetition
 from tests.builders import values
 from tests.comparison import assert_same_rows
@@ -17,7 +18,7 @@ def by_sql(docs):
 
 
 def test_the_sample_documents_match_the_sql(spark, sample_dir):
-    assert_same_rows(jobs.repetition_rules(spark, sample_dir), by_sql(jobs.read_table(spark, sample_dir, "documents")))
+    assert_same_rows(jobs.repetition_rules(spark, sample_dir), by_sql(read_table(spark, sample_dir, "documents")))
 
 
 def test_odd_and_very_repetitive_texts_match_the_sql(spark):

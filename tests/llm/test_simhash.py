@@ -5,6 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.builders import frame, values
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
@@ -34,7 +35,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, data_dir):
     for step in range(40):
         drifting[12 * step] = "changed"
         versions.append(" ".join(drifting))
-    sample = values(jobs.read_table(spark, data_dir / "sf0.001", "documents"), "text")
+    sample = values(read_table(spark, data_dir / "sf0.001", "documents"), "text")
     texts = [*ODD_TEXTS, *versions[::-1], "a b c d", "A B\nC D", *sample]
     expected = plain_groups(dict(enumerate(texts)))
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 10

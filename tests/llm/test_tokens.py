@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pacelake.llm import tokens
-from pacelake.llm.jobs import standard_encoder
+from pacelake.llm.inputs import standard_encoder
 from pacelake.llm.tokens import Encoder, vocabulary_file
 from tests.llm.texts import ODD_TEXTS, prose
 

@@ -5,6 +5,7 @@ from tokenizers.models import WordPiece
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pacelake.llm import jobs
+from pacelake.llm.inputs import read_table
 from pacelake.llm.tokens import vocabulary_file
 from pacelake.llm.wordpiece import PieceAutomaton, count_pieces, read_pieces
 from tests.builders import values
@@ -46,6 +47,6 @@ def test_the_sample_documents_have_the_lengths_of_a_word_piece_tokenizer(spark,
     vocabulary = dict(zip(pieces, range(len(pieces))))
     tokenizer = Tokenizer(WordPiece(vocabulary, continuing_subword_prefix="▁", max_input_chars_per_word=9999))
     tokenizer.pre_tokenizer = WhitespaceSplit()
-    texts = values(jobs.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    texts = values(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, len(tokenizer.encode(text).ids)) for doc_id, text in texts]
     assert values(jobs.word_piece_counts(spark, sample_dir), "doc_id", "n_tokens") == expected
