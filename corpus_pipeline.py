@@ -2,14 +2,15 @@
 
 The cheap filters come first, so that each later stage reads less. Every stage but the last returns the rows that
 it keeps, unchanged, and its result is stored before the next one begins. Null and empty texts go in the first stage,
-and repeated rows in the third. Extra columns pass through, and an empty table gives an empty result.
+and repeated rows in the third. Every stage reads texts of any length whole, and gives an empty result
+for an empty table. Extra columns, whatever their names, pass through up to the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.llm.cotraining import drop_low_quality
 from pacelake.llm.decontamination import drop_contaminated
-from pacelake.llm.jobs import read_table, standard_encoder
+from pacelake.llm.inputs import read_table, standard_encoder
 from pacelake.llm.packing import pack_documents
 from pacelake.llm.repetition import drop_repetitive
 from pacelake.llm.simhash import drop_near_duplicates
@@ -17,27 +18,36 @@ from pacelake.llm.tasks import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or mostly repeat themselves."""
+    """Drop documents that are too short or mostly repeat themselves. Null and empty texts are too short."""
     return drop_repetitive(docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier, co-trained on these documents and their labels, takes for poor."""
+    """Drop documents that a classifier, co-trained on these documents and their labels, takes for poor.
+
+    A null text is judged as an empty one, and repeated rows alike. Without labels of both kinds, all rows stay.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts are one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none; repeated rows fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, placed in sequences of 2,048 tokens."""
+    """The documents' pieces with their token ids, placed in sequences of 2,048 tokens.
+
+    A null or empty text is just the id that ends a document, and a repeated row is packed each time.
+    """
     return pack_documents(docs, standard_encoder())
 
 
