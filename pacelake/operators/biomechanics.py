@@ -148,8 +148,9 @@ def _newest_form(samples: DataFrame, athletes: DataFrame, limit: int) -> DataFra
     in_hour = Window.partitionBy(*RUN, "hour").orderBy(*SAMPLE_ORDER)
     position, zone = F.col("before") + F.row_number().over(in_hour), zone_of(F.col("heart_rate"), F.col("lthr"))
     numbered = striding.join(wanted, [*RUN, "hour"]).withColumns({"position": position, "zone": zone})
-    measures = _mechanics() | _thirds() | zones.zone_counts(F.lit(1)) | {"recency": F.max("recency").cast("long")}
-    return per_run(numbered, **measures).withColumns(zones.shares_of_counts())
+    measures = _mechanics() | _thirds() | zones.zone_counts(F.lit(1))
+    form = per_run(numbered, **measures, sample_count=F.count("*"), recency=F.max("recency").cast("long"))
+    return form.withColumns(zones.shares_of_counts())
 
 
 def _headline() -> list[Column | str]:

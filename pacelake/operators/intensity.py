@@ -61,7 +61,7 @@ def device_weeks(run_totals: DataFrame, hr_zones: DataFrame) -> DataFrame:
 
 
 def computed_weeks(zoned_days: DataFrame) -> DataFrame:
-    """From `zoned_day_sums`, each run's minutes spread evenly over its pulse samples, each in its own zone and week."""
+    """From `zoned_sums`, each run's minutes spread evenly over its pulse samples, each in its own zone and week."""
     days = _with_run_figures(zoned_days).where("pulses > 0")
     return _sum_by_week(days, week_of("date"), _computed_minutes(), F.lit(COMPUTED_SOURCE))
 

@@ -1,6 +1,6 @@
 """From samples to one row per run. Samples are aggregated where they are read; only run totals are shuffled."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,42 @@ DYNAMICS_COLUMNS = [
     "avg_temperature_c",
 ]
 
+RUN_DAY = (*RUN, "date")
+
+_MOVING = f"enhanced_speed > {MOVING_SPEED} AND heart_rate IS NOT NULL"
+
+# The means of a run, each with the value that a sample gives it.
+_AVERAGED = {
+    "avg_power_w": "power",
+    "avg_heart_rate": "heart_rate",
+    "avg_speed_m_s": "enhanced_speed",
+    "avg_cadence_spm": "cadence * 2",
+    "avg_step_length_mm": "step_length",
+    "avg_vertical_oscillation_mm": "vertical_oscillation",
+    "avg_vertical_ratio_pct": "vertical_ratio",
+    "avg_stance_time_ms": "stance_time",
+    "avg_temperature_c": "temperature",
+    "avg_altitude_m": "enhanced_altitude",
+    "moving_speed": f"if({_MOVING}, enhanced_speed, NULL)",
+    "moving_hr": f"if({_MOVING}, heart_rate, NULL)",
+}
+
+# The figures that can be merged from parts of a run, each with its aggregate and the value that a sample gives it.
+_SUMMED = {
+    "sample_count": ("sum", "1"),
+    "start_ts": ("min", "ts"),
+    "end_ts": ("max", "ts"),
+    "pulse_start_ts": ("min", "nvl2(heart_rate, ts, NULL)"),
+    "pulse_end_ts": ("max", "nvl2(heart_rate, ts, NULL)"),
+    "moving_start_ts": ("min", f"if({_MOVING}, ts, NULL)"),
+    "total_distance_meters": ("max", "distance"),
+    "moving_metres": ("max", f"if({_MOVING}, distance, NULL)"),
+    "max_power_w": ("max", "power"),
+    "max_heart_rate": ("max", "heart_rate"),
+    **{f"{name}_sum": ("sum", value) for name, value in _AVERAGED.items()},
+    **{f"{name}_count": ("sum", f"int({value} IS NOT NULL)") for name, value in _AVERAGED.items()},
+}
+
 
 def has_pulse() -> Column:
     """Samples with a heart rate."""
@@ -58,74 +94,45 @@ def _with_duration(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"seconds": seconds, "minutes": seconds / 60})
 
 
-def _averaged() -> dict[str, Column]:
-    moving = is_moving_with_pulse()
-    return {
-        "avg_power_w": F.col("power"),
-        "avg_heart_rate": F.col("heart_rate"),
-        "avg_speed_m_s": F.col("enhanced_speed"),
-        "avg_cadence_spm": steps_per_minute(),
-        "avg_step_length_mm": F.col("step_length"),
-        "avg_vertical_oscillation_mm": F.col("vertical_oscillation"),
-        "avg_vertical_ratio_pct": F.col("vertical_ratio"),
-        "avg_stance_time_ms": F.col("stance_time"),
-        "avg_temperature_c": F.col("temperature"),
-        "avg_altitude_m": F.col("enhanced_altitude"),
-        "moving_speed": F.when(moving, F.col("enhanced_speed")),
-        "moving_hr": F.when(moving, F.col("heart_rate")),
-    }
-
-
-def _summable() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
-    """Each figure of `day_sums`: the aggregate that merges its parts, and what a sample contributes."""
-    moving, ts = is_moving_with_pulse(), F.col("ts")
-    figures = {
-        "sample_count": (F.sum, F.lit(1)),
-        "start_ts": (F.min, ts),
-        "end_ts": (F.max, ts),
-        "pulse_start_ts": (F.min, F.when(has_pulse(), ts)),
-        "pulse_end_ts": (F.max, F.when(has_pulse(), ts)),
-        "moving_start_ts": (F.min, F.when(moving, ts)),
-        "total_distance_meters": (F.max, F.col("distance")),
-        "moving_metres": (F.max, F.when(moving, F.col("distance"))),
-        "max_power_w": (F.max, F.col("power")),
-        "max_heart_rate": (F.max, F.col("heart_rate")),
-    }
-    for name, value in _averaged().items():
-        figures |= {f"{name}_sum": (F.sum, value), f"{name}_count": (F.sum, value.isNotNull().cast("int"))}
-    return figures
-
-
-def day_sums(samples: DataFrame, *more_keys: Column | str, **measures: Column) -> DataFrame:
-    """Per run and `date`, spans, extremes, sums and counts. Rows of the same day add up, so it may have several."""
-    aggregates = {name: merge(value) for name, (merge, value) in _summable().items()} | measures
-    days = samples.groupBy(*RUN, date_of("ts").alias("date"), *more_keys)
-    return days.agg(*(value.alias(name) for name, value in aggregates.items()))
-
-
-def zoned_day_sums(samples: DataFrame, athletes: DataFrame | None) -> DataFrame:
-    """`day_sums` with the number of samples in each zone, by the default zones without `athletes`.
+def sums(samples: DataFrame, keys: Sequence[Column | str] = RUN_DAY, **measures: Column) -> DataFrame:
+    """The spans, extremes, sums and counts of each run and `date`, or of other `keys`.
+
+    Rows with the same keys add up, so the sums of samples that came apart can stay apart.
+    """
+    dated = samples.withColumn("date", date_of("ts"))
+    return dated.groupBy(*keys).agg(
+        *(F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in _SUMMED.items()),
+        *(value.alias(name) for name, value in measures.items()),
+    )
+
+
+def _merged() -> list[Column]:
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _SUMMED.items()]
+
+
+def zoned_sums(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[str] = RUN_DAY) -> DataFrame:
+    """`sums` with the number of samples in each zone, by the default zones without `athletes`.
 
     When the profiles are too many to broadcast, the samples are first summed by whole beats per minute. Zones start
     at whole beats, so that loses nothing, and the join shuffles no samples.
     """
     if not zones.needs_shuffle(athletes):
-        return day_sums(zones.with_zone(samples, athletes), **zones.zone_counts(F.lit(1)))
-    by_beats = zones.with_zone(day_sums(samples, F.floor("heart_rate").alias("heart_rate")), athletes)
-    merged = {name: merge(name) for name, (merge, _) in _summable().items()} | zones.zone_counts(F.col("sample_count"))
-    return by_beats.groupBy(*RUN, "date").agg(*(value.alias(name) for name, value in merged.items()))
+        return sums(zones.with_zone(samples, athletes), keys, **zones.zone_counts(F.lit(1)))
+    by_beats = zones.with_zone(sums(samples, [*keys, F.floor("heart_rate").alias("heart_rate")]), athletes)
+    counts = (count.alias(name) for name, count in zones.zone_counts(F.col("sample_count")).items())
+    return by_beats.groupBy(*keys).agg(*_merged(), *counts)
 
 
-def totals(sums: DataFrame) -> DataFrame:
-    """From `day_sums`, the run totals that most reports start from; with zone shares if the sums are zoned.
+def totals(run_sums: DataFrame) -> DataFrame:
+    """From `sums`, the run totals that most reports start from; with zone shares if the sums are zoned.
 
     Stops count, except in the `moving_` columns, which cover the moving samples with a pulse. Spark computes only
     the columns that a report uses.
     """
-    is_zoned = COUNT_COLUMNS[0] in sums.columns
-    runs = sums.groupBy(RUN).agg(
-        *(merge(name).alias(name) for name, (merge, _) in _summable().items()),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in _averaged()),
+    is_zoned = COUNT_COLUMNS[0] in run_sums.columns
+    runs = run_sums.groupBy(RUN).agg(
+        *_merged(),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in _AVERAGED),
         *(F.sum(name).alias(name) for name in COUNT_COLUMNS if is_zoned),
     )
     return _with_duration(runs.withColumns(zones.shares_of_counts()) if is_zoned else runs)

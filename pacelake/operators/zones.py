@@ -74,9 +74,9 @@ def with_zone(readings: DataFrame, athletes: DataFrame | None) -> DataFrame:
 
 
 def zone_counts(samples: Column) -> dict[str, Column]:
-    """Aggregates over rows that each stand for some `samples`: those in each `zone`, and all as `sample_count`."""
+    """Aggregates over rows that each stand for some `samples`: those in each `zone`."""
     in_zones = (F.sum(F.when(F.col("zone") == zone, samples).otherwise(0)) for zone in ZONES)
-    return dict(zip(COUNT_COLUMNS, in_zones)) | {"sample_count": F.sum(samples)}
+    return dict(zip(COUNT_COLUMNS, in_zones))
 
 
 def shares_of_counts() -> dict[str, Column]:

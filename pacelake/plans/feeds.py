@@ -1,5 +1,6 @@
 """The inputs of a job."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cached_property
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import timestamp_literal
 from pacelake.operators import body, documents, planning, profiles, runs, strength, wellness, zones
-from pacelake.schemas import ARRIVAL_COLUMNS, DOCUMENT_KINDS, RAW
+from pacelake.schemas import ARRIVAL_COLUMNS, DOCUMENT_KINDS, RAW, RUN
 from pacelake.sources import raw_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -92,21 +93,29 @@ class Feeds:
         """The samples of all runs."""
         return self.samples_since(None)
 
+    def _sums(self, keys: Sequence[str]) -> DataFrame:
+        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
+        return self.lake.runs.day_sums() if is_synced else runs.sums(self.samples, keys)
+
     @property
     def day_sums(self) -> DataFrame:
         """The samples summed per run and date. A synced lake has them stored."""
-        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
-        return self.lake.runs.day_sums() if is_synced else runs.day_sums(self.samples)
+        return self._sums(runs.RUN_DAY)
+
+    @property
+    def run_totals(self) -> DataFrame:
+        """One row per run."""
+        return runs.totals(self._sums(RUN))
 
     @property
     def zoned_day_sums(self) -> DataFrame:
-        """The same with counts per zone. Those follow today's thresholds, and so come from the samples."""
-        return runs.zoned_day_sums(self.samples, self.athletes)
+        """`day_sums` with counts per zone. Those follow today's thresholds, and so come from the samples."""
+        return runs.zoned_sums(self.samples, self.athletes)
 
     @property
-    def run_totals(self) -> DataFrame:
-        """One row per run."""
-        return runs.totals(self.day_sums)
+    def zoned_run_totals(self) -> DataFrame:
+        """`run_totals` with the computed zone shares."""
+        return runs.totals(runs.zoned_sums(self.samples, self.athletes, RUN))
 
     @property
     def profiles(self) -> DataFrame:

@@ -33,19 +33,19 @@ def run_summary(spark: SparkSession, source_dir: str, activity_id: str | None =
 
 def recent_runs(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
     """Each athlete's newest runs with power, heart-rate zones and running dynamics."""
-    return runs.recent_runs(runs.totals(Feeds(spark, source_dir).zoned_day_sums), limit)
+    return runs.recent_runs(Feeds(spark, source_dir).zoned_run_totals, limit)
 
 
 def planner_run_list(spark: SparkSession, source_dir: str, limit: int = 4) -> DataFrame:
     """Each athlete's newest runs for the planner: kilometres, pace text and no missing values."""
-    with_default_zones = runs.totals(runs.zoned_day_sums(Feeds(spark, source_dir).samples, athletes=None))
+    with_default_zones = runs.totals(runs.zoned_sums(Feeds(spark, source_dir).samples, athletes=None, keys=RUN))
     return runs.planner_brief(runs.recent_runs(with_default_zones, limit))
 
 
 def run_zone_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """The zone shares of every run: the watch's own where it reported them, otherwise computed."""
     feeds = Feeds(spark, source_dir)
-    computed = runs.totals(feeds.zoned_day_sums).select(*RUN, *SHARE_COLUMNS)
+    computed = feeds.zoned_run_totals.select(*RUN, *SHARE_COLUMNS)
     return zones.prefer_device_shares(computed, feeds.silver("hr_zones"))
 
 

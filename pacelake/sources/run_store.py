@@ -36,7 +36,7 @@ class RunStore:
         return samples.where((F.col("run_month") >= since.replace(day=1)) & (date_of("ts") >= since))
 
     def day_sums(self) -> DataFrame:
-        """The `day_sums` of the stored samples, with their `digest` and, if they were decoded, their `archive_id`."""
+        """The `sums` per run and date, with their `digest` and, if they were decoded, their `archive_id`."""
         paths, pending = [], []
         for commit in self._samples.commits():
             sums = self._sums_of(commit)
@@ -117,4 +117,4 @@ class RunStore:
 
 
 def _summed(samples: DataFrame) -> DataFrame:
-    return runs.day_sums(samples, "archive_id", digest=digest(_DELIVERED_COLUMNS))
+    return runs.sums(samples, [*runs.RUN_DAY, "archive_id"], digest=digest(_DELIVERED_COLUMNS))

@@ -25,7 +25,8 @@ _UNSUMMED_BATCHES = 8
 
 def _zone_counts() -> list[Column]:
     is_sample = F.col("ts").isNotNull().cast("int")
-    return [count.alias(name) for name, count in zones.zone_counts(is_sample).items()]
+    counts = zones.zone_counts(is_sample) | {"sample_count": F.sum(is_sample)}
+    return [count.alias(name) for name, count in counts.items()]
 
 
 def archive_ingest(downloads: DataFrame, lake: Lake, stored_elsewhere: DataFrame | None = None) -> StreamingJob:
