@@ -22,6 +22,7 @@ FIELDS = {
     "enhanced_altitude": (78, "I", 5, 500),
     "temperature": (13, "b", 1, 0),
 }
+OLDER_FIELDS = {"enhanced_speed": (6, "H", 1000, 0), "enhanced_altitude": (2, "H", 5, 500)}
 MISSING = {"I": 0xFFFFFFFF, "H": 0xFFFF, "B": 0xFF, "b": 0x7F}
 
 
@@ -68,8 +69,7 @@ def recording(*heart_rates: int, start: datetime = datetime(2025, 3, 14, 7)) ->
     return zipped(fit_file(messages(records) if records else b""))
 
 
-def _value(name: str, raw: bytes, order: str) -> float | datetime | None:
-    _, code, scale, offset = FIELDS[name]
+def _value(name: str, code: str, scale: int, offset: int, raw: bytes, order: str) -> float | datetime | None:
     (stored,) = struct.unpack(order + code, raw)
     if stored == MISSING[code]:
         return None
@@ -85,10 +85,9 @@ def read_plainly(content: bytes | None) -> list[dict] | None:
         return None
     if data[8:12] != b".FIT" or len(data) != data[0] + int.from_bytes(data[4:8], "little") + 2 or crc(data):
         return None
-    names = {number: name for name, (number, *_) in FIELDS.items()}
-    stream, definitions, records = io.BytesIO(data[data[0] : -2]), {}, []
+    stream, definitions, records, last = io.BytesIO(data[data[0] : -2]), {}, [], None
     while header := stream.read(1):
-        if header[0] & 0x40:
+        if header[0] & 0xC0 == 0x40:
             order = "<>"[stream.read(2)[1]]
             number, count = struct.unpack(order + "HB", stream.read(3))
             fields = [tuple(stream.read(3)[:2]) for _ in range(count)]
@@ -96,8 +95,19 @@ def read_plainly(content: bytes | None) -> list[dict] | None:
                 fields += [(None, stream.read(3)[1]) for _ in range(stream.read(1)[0])]
             definitions[header[0] & 0x0F] = number, order, fields
         else:
-            number, order, fields = definitions[header[0] & 0x0F]
-            raw = {names.get(field): stream.read(size) for field, size in fields}
+            is_compressed = header[0] & 0x80
+            number, order, fields = definitions[header[0] >> 5 & 3 if is_compressed else header[0] & 0x0F]
+            raw = {field: stream.read(size) for field, size in fields}
+            message = dict.fromkeys(FIELDS) | {
+                name: _value(name, *coding, raw[field], order)
+                for name, (field, *coding) in [*OLDER_FIELDS.items(), *FIELDS.items()]
+                if len(raw.get(field, b"")) == struct.calcsize(coding[0])
+            }
+            if is_compressed and last:
+                while (last - EPOCH).total_seconds() % 32 != header[0] & 0x1F:
+                    last += timedelta(seconds=1)
+                message["ts"] = last
+            last = message["ts"] or last
             if number == 20:
-                records.append({name: _value(name, raw[name], order) if name in raw else None for name in FIELDS})
+                records.append(message)
     return records
