@@ -30,7 +30,7 @@ Examples = Sequence[np.ndarray]
 class CoTraining:
     """How the classifier is trained, and the least `quality_score` of a kept document.
 
-    At most `max_labelled` labelled documents, chosen by hash, are fitted to on the driver. In round r, each view passes
+    At most `max_labelled` labelled documents, chosen by hash, are collected for fitting. In round r, each view passes
     on up to r times `labels_per_round` distinct documents, in the labelled classes' proportions, of which it is at
     least as sure as `confidence`.
     """
@@ -71,13 +71,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
     columns are ignored, and an empty table gives an empty result. A score right at the threshold is kept.
     """
     described = describe_documents(docs, training)
-    return per_document(described, _verdict(co_train(described, labels, training), F.col("features"), training))
+    return per_document(described, _scored(co_train(described, labels, training), F.col("features"), training))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
     """The rows that `classify_quality` keeps, with all their columns. Texts are read again rather than joined."""
     model = co_train(describe_documents(docs, training), labels, training)
-    return docs.where(_verdict(model, features(training.metadata_columns), training)["kept"])
+    return docs.where(_scored(model, features(training.metadata_columns), training)["kept"])
 
 
 def describe_documents(docs: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
@@ -187,7 +187,7 @@ def _surest(unlabelled: DataFrame, classifiers: list[Logistic], quotas: list[int
     return [found[:2], found[2:]]
 
 
-def _verdict(model: QualityModel, packed: Column, training: CoTraining) -> Column:
+def _scored(model: QualityModel, packed: Column, training: CoTraining) -> Column:
     def judge(rows: pa.Array) -> pa.Array:
         scores = model.scores(as_matrix(rows))
         return pa.StructArray.from_arrays([*scores, scores[-1] >= training.threshold], [*_SCORES, "kept"])

@@ -32,7 +32,7 @@ class Limits:
 
 
 def measure_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each document's counts, shares of repeated text, and verdict. Nothing is shuffled.
+    """Each document's counts, shares of repeated text, and whether it is kept. Nothing is shuffled.
 
     Words lie between ASCII white space. `n_repeat_words` counts those in any 3-word window that occurs twice, and
     `n_dup_lines` the lines with a word that equal an earlier one. `dup_line_share` is the share of the lines'

@@ -21,7 +21,7 @@ T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | list | pa.Array]
 
-# No task, nor the driver, merges many more summaries than this.
+# No single process merges many more summaries than this.
 FAN_IN = 16
 
 

@@ -30,7 +30,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts and ends each with `end_id`. The spelling of a special token inside a text is ordinary text.
 
-    Only the driver reads the file. A plain byte-level BPE never merges across the gap before a word, so there each
+    Executors do not need the file. A plain byte-level BPE never merges across the gap before a word, so there each
     distinct word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
     """
 

@@ -165,7 +165,7 @@ def _sequences(ids: np.ndarray, starts: np.ndarray, names: pa.Array, length: int
 
 
 def _with_slots(sequences: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The rows with their `slot`, and their number. The driver sees one count per partition."""
+    """The rows with their `slot`, and their number. Only one count per partition is collected."""
     numbered = stored(sequences.withColumn("row", F.monotonically_increasing_id()))
     counted = numbered.groupBy(F.shiftright("row", _PLACE_BITS)).count().collect()
     partitions, sizes = np.array(sorted(counted), np.int64).reshape(-1, 2).T
