@@ -39,6 +39,6 @@ def linear(weights: Sequence[float], features: Sequence[str]) -> Column:
     return sum((slope * F.col(name) for slope, name in zip(slopes, features, strict=True)), F.lit(intercept))
 
 
-def clipped(value: Column, limit: float) -> Column:
-    """A centred feature, 0 where it is missing and at most `limit` either way, so that no outlier dominates."""
-    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
+def damped(value: Column) -> Column:
+    """A centred feature, 0 where it is missing. Far from 0 it grows like a logarithm, so that no outlier dominates."""
+    return F.asinh(F.coalesce(value, F.lit(0.0)))

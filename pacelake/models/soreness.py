@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.models.parameters import StoredModel, clipped, linear, stable
+from pacelake.models.parameters import StoredModel, damped, linear, stable
 from pacelake.operators import checkins as reports
 from pacelake.operators.recovery import LOOKBACK_DAYS, vitals
 from pacelake.operators.runs import running_days
@@ -62,7 +62,7 @@ def mornings(checkins: DataFrame, run_totals: DataFrame, health: DataFrame) -> D
         "athlete_id",
         F.col("date").alias("entry_date"),
         "sore",
-        *(clipped(value, 3.0).alias(name) for name, value in zip(FEATURES, values, strict=True)),
+        *(damped(value).alias(name) for name, value in zip(FEATURES, values, strict=True)),
     ).where("sore IS NOT NULL")
 
 
