@@ -110,6 +110,16 @@ def sync_bronze_to_silver(spark: SparkSession, source_dir: str, output_dir: str
     )
 
 
+def _merge_unaccounted(lake: Lake, daily_docs: DataFrame) -> None:
+    """Upsert the health fetches that are later than their day's stored one, or earlier than its first."""
+    fetch = [*DOCUMENT_DAY, *DOCUMENT_VERSION]
+    compared = daily_docs.where(F.col("kind") == HEALTH.kind).join(lake.daily(HEALTH).versions(), DOCUMENT_DAY, "left")
+    settled = (F.struct(*DOCUMENT_VERSION) <= F.col("version")) & (F.col("fetched_at") >= F.col("first_fetched_at"))
+    with cached(compared.where(~holds(settled)).select(fetch).distinct()) as news:
+        if news.count():
+            ingest.store_daily(lake, HEALTH, daily_docs.join(news, fetch, "left_semi"))
+
+
 def merge_late_corrections(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, since: datetime = DEFAULT_BATCH_START
 ) -> DataFrame:
@@ -120,15 +130,11 @@ def merge_late_corrections(
     """
     lake, daily_docs = Lake(spark, output_dir), Feeds(spark, source_dir).raw("daily_docs")
     table, cut = lake.daily(HEALTH), timestamp_literal(since)
-    if not table.commits():
-        ingest.store_daily(lake, HEALTH, daily_docs.where(F.col("fetched_at") < cut))
-
-    fetch = [*DOCUMENT_DAY, *DOCUMENT_VERSION]
-    compared = daily_docs.where(F.col("kind") == HEALTH.kind).join(table.versions(), DOCUMENT_DAY, "left")
-    settled = (F.struct(*DOCUMENT_VERSION) <= F.col("version")) & (F.col("fetched_at") >= F.col("first_fetched_at"))
-    with cached(compared.where(~holds(settled)).select(fetch).distinct()) as news:
-        if news.count():
-            ingest.store_daily(lake, HEALTH, daily_docs.join(news, fetch, "left_semi"))
+    if table.commits():
+        _merge_unaccounted(lake, daily_docs)
+    else:
+        for batch in (F.col("fetched_at") < cut, F.col("fetched_at") >= cut):
+            ingest.store_daily(lake, HEALTH, daily_docs.where(batch))
 
     action = first_label({"kept": F.col("fetched_at") < cut, "inserted": F.col("first_fetched_at") >= cut}, "updated")
     figures = ["resting_heart_rate", "steps", "hrv_last_night_avg", "body_battery_end"]
