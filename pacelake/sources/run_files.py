@@ -42,7 +42,7 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
         schemas = [row.scan_schema for row in files.select("scan_schema").distinct().collect()]
         if len(schemas) <= 1:
             return _scan(spark, schemas[0] if schemas else _scan_schema(pa.schema([])), [str(folder)])
-        # The driver holds the paths of a scan in any case.
+        # Spark's own file index holds the paths of a scan in one place too.
         paths: dict[str, list[str]] = {schema: [] for schema in schemas}
         for path, schema in files.toLocalIterator():
             paths[schema].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
