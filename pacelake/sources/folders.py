@@ -1,14 +1,26 @@
 """The few file-system calls that jobs need, on any storage that the session can reach."""
 
+import re
+import string
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from pacelake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Reader options for all files under a folder. A stream would otherwise skip those a week older than the newest.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI of Spark's as PyArrow can open it: in ASCII, and with PyArrow's scheme for S3. A plain path stays."""
+    return uri if uri.startswith("/") else quote(re.sub("^s3[an]://", "s3://", uri), safe=string.punctuation)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
 
@@ -22,8 +34,8 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The path with the scheme of its file system."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        """The path with the scheme of its file system, for tasks that open files through PyArrow."""
+        return arrow_uri(self._files.makeQualified(self._path).toUri().toString())
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.dates import EPOCH, timestamp_literal
 from pacelake.schemas import SIGNALS
 from pacelake.session import cached, ship_with_tasks
-from pacelake.sources.folders import EVERY_FILE
+from pacelake.sources.folders import EVERY_FILE, arrow_uri
 from pacelake.sources.raw_files import athlete_in_path, key_in_name, whole_files
 
 ship_with_tasks(__name__)
@@ -61,7 +61,7 @@ def _scan_schema(stored: pa.Schema) -> str:
 
 def _scan_schemas(uris: pa.Array) -> pa.Array:
     schemas = []
-    for files, path in map(FileSystem.from_uri, uris.to_pylist()):
+    for files, path in (FileSystem.from_uri(arrow_uri(uri)) for uri in uris.to_pylist()):
         with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
             schemas.append(_scan_schema(file.schema_arrow))
     return pa.array(schemas, pa.string())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pacelake.operators.joins import fits_broadcast
 from pacelake.operators.ranking import last_per_key
 from pacelake.sources.folders import Folder
 
@@ -23,6 +24,8 @@ Schema = StructType | str
 
 # A table that is written to again and again is compacted once it consists of more writes than this.
 MAX_WRITES = 32
+# Above this size, scanning a write twice is cheaper than sorting and shuffling it.
+LARGE_WRITE_BYTES = 64 * 2**20
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -196,11 +199,19 @@ class KeyedTable(Table):
         return self.read_commits(commits).groupBy(*self._keys).agg(newest, *least)
 
     def _in_force(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self.scan(commits)
-        if len(commits) > 1:
-            rows = last_per_key(rows, self._keys, [*self._version, "commit"])
+        rows = self._resolved(commits) if len(commits) > 1 else self.scan(commits)
         return rows.drop("commit", *self._earliest)
 
+    def _resolved(self, commits: Sequence[Commit]) -> DataFrame:
+        """Of a large first write, only the keys that were written again are ranked, if they can be broadcast."""
+        order, key = [*self._version, "commit"], F.struct(*self._keys)
+        if commits[0].size > LARGE_WRITE_BYTES:
+            first, later = self.scan(commits[:1]), self.scan(commits[1:])
+            if fits_broadcast(changed := later.select(key.alias("_changed"))):
+                settled, contested = (first.join(changed, key == F.col("_changed"), how) for how in ("anti", "semi"))
+                return settled.unionByName(last_per_key(contested.unionByName(later), self._keys, order))
+        return last_per_key(self.scan(commits), self._keys, order)
+
     def _folded(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._in_force(commits)
         return rows.join(self._versions(commits).drop("version"), list(self._keys)) if self._earliest else rows

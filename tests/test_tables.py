@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pacelake.session import new_work_folder
-from pacelake.sources.folders import Folder
+from pacelake.session import new_work_folder, temporary_settings
+from pacelake.sources import tables
+from pacelake.sources.folders import Folder, arrow_uri
 from pacelake.sources.tables import KeyedTable, Table
-from tests.builders import frame, values
+from tests.builders import NO_BROADCAST, frame, values
 
 SCHEMA = "key int, version int, value string"
 
@@ -81,6 +82,19 @@ def test_the_greatest_version_wins_and_a_removal_outlives_compaction(spark, fold
     assert values(table.read(), "key", "value") == [(1, "new"), (2, "second")]
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_large_write_is_ranked_only_where_its_keys_came_again(spark, folder, monkeypatch, settings):
+    monkeypatch.setattr(tables, "LARGE_WRITE_BYTES", 0)
+    table = KeyedTable(folder, ["key"], SCHEMA, version=["version"], shown_when="value IS NOT NULL")
+    table.upsert(frame(spark, SCHEMA, [(None, 1, "old"), (1, 5, "new"), (2, 1, "alone"), (3, 1, "doomed")]))
+    table.upsert(frame(spark, SCHEMA, [(None, 1, "again"), (1, 4, "old"), (4, 1, "old")]))
+    table.upsert(frame(spark, SCHEMA, [(3, 2, None), (4, 2, "added")]))
+    with temporary_settings(spark, settings):
+        rows = table.read()
+        assert values(rows, "key", "value") == [(None, "again"), (1, "new"), (2, "alone"), (4, "added")]
+        assert ("LeftAnti, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()) == (not settings)
+
+
 def test_compaction_leaves_a_large_old_write_alone(spark, folder):
     table = KeyedTable(folder, ["id"])
     large = table.append(spark.range(50_000).withColumn("value", F.lit(0)))
@@ -109,3 +123,16 @@ def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark), new_work_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and second.startswith(shared)
+
+
+@pytest.mark.parametrize(
+    ("uri", "for_arrow"),
+    [
+        ("s3a://bucket/athlete_id=7/a%20b", "s3://bucket/athlete_id=7/a%20b"),
+        ("hdfs://host:8020/läufe", "hdfs://host:8020/l%C3%A4ufe"),
+        ("/data/läufe 100%", "/data/läufe 100%"),
+    ],
+)
+def test_uris_are_spelled_as_pyarrow_needs_them(uri, for_arrow):
+    """The bucket and the host are made up."""
+    assert arrow_uri(uri) == for_arrow
