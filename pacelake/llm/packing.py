@@ -7,20 +7,22 @@ that has room for it.
 
 import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import bounds_of, cut_bytes, ranges
-from pacelake.llm.tasks import Batches, Shared, clean_text
+from pacelake.llm.tasks import Shared, clean_text, stored
 from pacelake.llm.tokens import ID, Encoder
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 
+# The copies of a much repeated row are dealt out in shares of which a pool holds this many.
+_SHARES_PER_POOL = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -49,29 +51,45 @@ def pack_documents(
     Documents are dealt by hash into pools of about `pool_bytes` of text, which are encoded and packed independently
     after one shuffle. Without `spare`, a pool has less than one sequence of padding. A null or empty text is just the
     end id. Equal lengths are taken in the order of id and text, so the result does not depend on the partitioning.
-    Only a row that is repeated very often can overfill a pool, which is then packed in several loads.
+    The repeats of a row are spread over as many pools as they fill.
 
     A text of any length is packed whole, and so is every repeat of a row and a row with a null id. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", clean_text())
-    total = texts.select(F.sum(F.octet_length("text") + ID.itemsize)).first()[0] or 1
-    pools = math.ceil(total / pool_bytes)
+    pooled, pools = deal_into_pools(docs, pool_bytes)
     shared = Shared(docs.sparkSession, encoder)
 
-    def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = 0
-        for load in _loads(batches, 4 * pool_bytes):
-            pieces = _pack(load.sort_by([("doc_id", "ascending"), ("text", "ascending")]), shared.get(), layout)
-            numbers = used + pieces["sequence_id"]
-            used = numbers.max() + 1
-            yield pa.record_batch(pieces | {"sequence_id": numbers * pools + key[0].as_py()})
+    def pack_pool(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        pieces = _pack(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), shared.get(), layout)
+        return pa.table(pieces | {"sequence_id": pieces["sequence_id"] * pools + key[0].as_py()})
 
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    id_type = pooled.schema["doc_id"].dataType.simpleString()
     return pooled.groupBy("pool").applyInArrow(pack_pool, f"doc_id {id_type}, {_PIECE}")
 
 
+def deal_into_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """Rows of `doc_id`, `text`, a `pool` and the number of `copies` that lie in it; and the number of pools.
+
+    Equal rows have one hash. Where they would overfill a pool, they are counted and their count is dealt out instead.
+    Unlike a random salt, that gives the same pools when a lost task is run again.
+    """
+    rows = docs.select("doc_id", clean_text(), F.lit(1).cast("long").alias("copies"))
+    rows, size = rows.withColumn("key", F.xxhash64("doc_id", "text")), F.octet_length("text") + ID.itemsize
+    overfills = (F.count("*") > 1) & (F.sum(size) > pool_bytes)
+    per_key = rows.groupBy("key").agg(F.when(overfills, F.col("key")).alias("hot"), F.sum(size).alias("size"))
+    sizes = stored(per_key.groupBy(F.col("hot").alias("key")).agg(F.sum("size").alias("size")))
+    total, hot_keys = sizes.agg(F.sum("size"), F.count("key")).first()
+    pools = math.ceil((total or 1) / pool_bytes)
+
+    if hot_keys:
+        hot = rows.join(sizes, "key", "left_semi").groupBy("key", "doc_id", "text").agg(F.count("*").alias("copies"))
+        per_pool = F.ceil(pool_bytes / (_SHARES_PER_POOL * size))
+        # The count is split in two steps, so that no single task writes all the shares of a row.
+        coarse = _split_copies(hot, F.ceil(F.sqrt(per_pool * F.col("copies")))).repartition("key")
+        rows = rows.join(sizes, "key", "left_anti").unionByName(_split_copies(coarse, per_pool))
+    return rows.select("doc_id", "text", F.pmod("key", F.lit(pools)).alias("pool"), "copies"), pools
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of `pack_documents`: its `ids`, not padded, and its pieces' `doc_ids` and `doc_offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -120,24 +138,18 @@ def place_pieces(lengths: list[int], layout: Layout) -> list[tuple[int, int, int
     return sorted(placed)
 
 
-def _loads(batches: Batches, most_bytes: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        rows_at_once = max(1, batch.num_rows * most_bytes // batch.nbytes)
-        for first in range(0, batch.num_rows, rows_at_once):
-            held.append(batch.slice(first, rows_at_once))
-            size += held[-1].nbytes
-            if size >= most_bytes:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+def _split_copies(rows: DataFrame, most: Column) -> DataFrame:
+    """Each row as several that have at `most` so many of its `copies`, and keys of their own."""
+    shares = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, most)))
+    copies = F.least(most, F.col("copies") - F.col("first"))
+    return shares.withColumns({"key": F.xxhash64("key", "first"), "copies": copies}).drop("first")
 
 
 def _pack(docs: pa.Table, encoder: Encoder, layout: Layout) -> dict:
     ids, bounds = encoder.encode(docs["text"].combine_chunks().cast(pa.string()))
-    totals = np.diff(bounds)
-    sequences, offsets, documents, starts, lengths = np.array(place_pieces(totals.tolist(), layout)).T
+    totals, originals = np.diff(bounds), np.repeat(np.arange(len(docs)), docs["copies"].to_numpy())
+    sequences, offsets, copies, starts, lengths = np.array(place_pieces(totals[originals].tolist(), layout)).T
+    documents = originals[copies]
     return {
         "doc_id": docs["doc_id"].combine_chunks().take(documents),
         "start": starts,

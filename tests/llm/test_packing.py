@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pacelake.llm import jobs
 from pacelake.llm.inputs import read_table
-from pacelake.llm.packing import Layout, assemble_sequences, pack_documents, place_pieces
+from pacelake.llm.packing import Layout, assemble_sequences, deal_into_pools, pack_documents, place_pieces
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -61,11 +61,21 @@ def test_sequences_hold_exactly_the_ids_of_their_documents(spark, encoder, plain
     assert_same_rows(pack_documents(documents(spark, texts).repartition(5), encoder, Layout(256), 20_000), pieces)
 
 
-def test_a_row_that_overfills_its_pool_is_packed_in_loads(spark, encoder, plain_ids):
-    text = prose(30, 1)
-    pieces = pack_documents(frame(spark, "doc_id long, text string", [(1, text)] * 500), encoder, pool_bytes=5000)
-    filled = assert_gapless(values(pieces, "sequence_id", "offset", "length"))
-    assert filled.total() == 500 * len(plain_ids(text)) and max(filled.values()) <= 2048
+def test_much_repeated_rows_are_spread_over_the_pools_and_packed_each_time(spark, encoder, plain_ids):
+    rows = [*[(1, prose(30, 1))] * 501, *[(None, None)] * 3001, *((n, prose(30, n)) for n in range(2, 200))]
+    docs = frame(spark, "doc_id long, text string", rows)
+    loads = Counter()
+    for row in deal_into_pools(docs, pool_bytes=5000)[0].collect():
+        loads[row.pool] += row.copies * len(row.text.encode())
+    assert max(loads.values()) < 2 * 5000 < loads.total() / 10
+
+    pieces = pack_documents(docs, encoder, pool_bytes=5000).cache()
+    packed = Counter()
+    for row in pieces.collect():
+        packed[row.doc_id] += row.length
+    assert packed == {doc_id: count * len(plain_ids(text)) for (doc_id, text), count in Counter(rows).items()}
+    assert max(assert_gapless(values(pieces, "sequence_id", "offset", "length")).values()) <= 2048
+    assert_same_rows(pack_documents(docs.repartition(5), encoder, pool_bytes=5000), pieces)
 
 
 def test_the_sample_documents_are_packed_with_little_padding(spark, sample_dir, plain_ids):
