@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pacelake.llm.tasks import shuffle_partitions, stored
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
+def salt(rows: DataFrame, *columns: Column | str) -> Column:
     """A number by which the rows of one key spread over all shuffle partitions, if they differ in `columns`."""
     return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
 
 
 def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
     """`rows` with the `least` value of their key. No task sees more of a key than its share, or one row per salt."""
-    salted = rows.withColumn("share", salt(rows, value))
+    salted = rows.withColumn("share", salt(rows, *rows.columns))
     shares = salted.groupBy(key, "share").agg(F.min(value).alias("least"))
     overall = shares.withColumn("least", F.min("least").over(Window.partitionBy(key)))
     return salted.join(overall, [key, "share"]).drop("share")

@@ -59,11 +59,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = stored(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    salted = prints.withColumn("salt", salt(prints, "doc_id"))
-    shares = salted.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
+    # Row numbers also spread rows whose ids are equal or null. They are stored, so a lost task cannot change them.
+    spread = salt(docs, F.monotonically_increasing_id()).alias("salt")
+    prints = stored(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"), spread))
+    shares = prints.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
     named = with_least(_with_root(shares, prints, max_bits), "root", "first_id")
-    return salted.join(named, ["fingerprint", "salt"]).select(
+    return prints.join(named, ["fingerprint", "salt"]).select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"),
         F.col("least").alias("component_id"),

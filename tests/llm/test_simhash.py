@@ -1,13 +1,16 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pacelake.llm import jobs
 from pacelake.llm.inputs import read_table
 from pacelake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.builders import frame, values
+from pacelake.session import temporary_settings
+from tests.builders import NO_BROADCAST, frame, values
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 
 ALL_BITS = (1 << 64) - 1
@@ -54,6 +57,14 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_bits, segment_bi
     assert values(close_pairs(rows, max_bits, segment_bits), "low", "high") == expected
 
 
+def test_a_much_repeated_row_is_spread_over_the_tasks(spark):
+    docs = frame(spark, "doc_id long, text string", [*[(None, "a b c d")] * 4000, (7, "A B C D")])
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        rows = near_duplicate_groups(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.component_id for row in rows] == [7] * 4001
+    assert max(Counter(row.task for row in rows).values()) < 2400
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third, fourth = (prose(80, seed) for seed in range(4))
     rows = [(None, first), (5, first), (3, first.title()), (7, second), (7, second), (7, third)]
