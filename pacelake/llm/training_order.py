@@ -31,7 +31,7 @@ from pacelake.llm.tasks import Batches, Shared, clean_text, stored
 from pacelake.llm.tokens import ID, Encoder
 from pacelake.llm.words import blocks
 from pacelake.session import temporary_settings
-from pacelake.sources.folders import Folder
+from pacelake.sources.folders import Folder, arrow_uri
 
 # Spark's increasing row ids hold the partition above this many bits, and the place in it below.
 _PLACE_BITS = 33
@@ -134,18 +134,24 @@ def write_shards(
     return spark.read.schema(schema).parquet((root / index).path)
 
 
-def read_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The padded sequences in training order, from `first_slot` on. `folder` is absolute; Spark is not needed."""
-    files, root = FileSystem.from_uri(folder)
+def read_shards(folder: str, first_slot: int = 0, reader: int = 0, readers: int = 1) -> Iterator[np.ndarray]:
+    """The padded sequences in training order, from `first_slot` on. `folder` is absolute; Spark is not needed.
+
+    Several `readers`, numbered from 0, take the slots in turn, and each reads only its own bytes. Together they keep
+    the one order, so a run can be resumed on another number of machines.
+    """
+    if first_slot < 0 or not 0 <= reader < readers:
+        raise ValueError("first_slot must not be negative, and reader must be at least 0 and below readers.")
+    files, root = FileSystem.from_uri(arrow_uri(str(folder)))
     with files.open_input_stream(f"{root}/manifest.json") as file:
         manifest = json.loads(file.read())
     form = ShardFormat(**manifest["format"])
-    wanted = range(first_slot, manifest["sequences"])
+    wanted = range(first_slot + reader, manifest["sequences"], readers)
     for shard, slots in groupby(wanted, lambda slot: slot // form.sequences_per_shard):
         with files.open_input_file(_shard_path(root, shard)) as file:
-            file.seek(max(0, first_slot - shard * form.sequences_per_shard) * form.stride)
-            for _ in slots:
-                yield np.frombuffer(file.read(form.stride), form.id_type, form.sequence_length)
+            for slot in slots:
+                record = file.read_at(form.stride, slot % form.sequences_per_shard * form.stride)
+                yield np.frombuffer(record, form.id_type, form.sequence_length)
 
 
 def _sequences(ids: np.ndarray, starts: np.ndarray, names: pa.Array, length: int) -> pa.RecordBatch:

@@ -59,14 +59,17 @@ def test_shards_hold_every_sequence_in_its_slot_and_can_be_resumed(spark, encode
         assert zlib.crc32(shard[row.byte_offset :][: SMALL.stride]) == row.crc32 == zlib.crc32(stored[row.slot])
     for step in (19, 20, 47, len(stored)):
         assert [own.tolist() for own in read_shards(lake_dir, step)] == stored[step:].tolist()
+    for reader in range(3):
+        assert [own.tolist() for own in read_shards(lake_dir, 19, reader, 3)] == stored[19 + reader :: 3].tolist()
     with pytest.raises(FileExistsError):
         write_shards(sequences, lake_dir, "another key", SMALL)
 
 
-def test_packed_sequences_can_be_written_too(spark, encoder, plain_ids, lake_dir):
+def test_packed_sequences_can_be_written_too_and_to_a_folder_of_any_name(spark, encoder, plain_ids, tmp_path):
+    folder = str(tmp_path / "größe 100%")
     packed = assemble_sequences(pack_documents(documents(spark, TEXTS), encoder, Layout(32))).repartition(3)
-    write_shards(packed, lake_dir, "key", SMALL, passes=1)
-    stored = Counter(np.concatenate(list(read_shards(lake_dir))).tolist())
+    write_shards(packed, folder, "key", SMALL, passes=1)
+    stored = Counter(np.concatenate(list(read_shards(folder))).tolist())
     assert stored.pop(SMALL.pad_id) < 32 and stored == Counter(sum(map(plain_ids, TEXTS), []))
 
 
