@@ -1,7 +1,7 @@
 """The wordings by which texts commonly declare their licence, and training examples made from them."""
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 UNKNOWN = "unknown"
 PROPRIETARY = "proprietary"
@@ -46,13 +46,25 @@ NAMES = {
         "GPL-2.0",
         "GPL-3.0",
     ),
+    "GFDL": (
+        "the GNU Free Documentation License, version 1.3",
+        "the GNU Free Documentation License",
+        "the GFDL",
+        "GFDL-1.3",
+    ),
     "CC-BY-SA": (
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
         "the Creative Commons Attribution-ShareAlike License",
         "CC BY-SA",
         "CC-BY-SA-4.0",
     ),
-    "LGPL": ("the GNU Lesser General Public License, version 3", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "MPL": ("the Mozilla Public License, version 2.0", "the Mozilla Public License", "MPL-2.0"),
     "CC-BY": (
         "a Creative Commons Attribution 4.0 International License",
@@ -63,6 +75,7 @@ NAMES = {
     "Apache": ("the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License", "Apache-2.0"),
     "BSD": ("the BSD 3-Clause License", "the BSD License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
     "MIT": ("the MIT License", "an MIT-style license", "MIT"),
+    "ISC": ("the ISC License", "ISC"),
     "public-domain": ("the Unlicense", "the CC0 1.0 Universal Public Domain Dedication", "CC0", "CC0-1.0"),
 }
 
@@ -82,15 +95,27 @@ STANDARD_NOTICES = {
         _GNU_GRANT.format("program", "Affero General"),
         "GNU Affero General Public License Version 3, 19 November 2007",
     ),
-    "GPL": (_GNU_GRANT.format("program", "General"), "GNU General Public License Version 3, 29 June 2007"),
+    "GPL": (
+        _GNU_GRANT.format("program", "General"),
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, 29 June 2007",
+    ),
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License",
+        "GNU Free Documentation License Version 1.3, 3 November 2008",
+    ),
     "LGPL": (
+        _GNU_GRANT.format("library", "Library General"),
         _GNU_GRANT.format("library", "Lesser General"),
+        "GNU Lesser General Public License Version 2.1, February 1999",
         "GNU Lesser General Public License Version 3, 29 June 2007",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "Apache": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License",
+        "Apache License Version 2.0, January 2004",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -100,6 +125,10 @@ STANDARD_NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
@@ -110,7 +139,7 @@ STANDARD_NOTICES = {
 OTHER_NAMES = (
     "the Eclipse Public License, version 2.0",
     "the European Union Public License",
-    "the GNU Free Documentation License, version 1.3",
+    "the Open Database License, version 1.0",
     "the Artistic License 2.0",
     "the Boost Software License, Version 1.0",
     "the Open Government License 3.0",
@@ -132,7 +161,7 @@ COMMON_WORDS = "the of and to a in is that it for as with was on be by at this a
 
 
 def templates() -> list[tuple[str, str]]:
-    """Every wording that confirms a family, with that family."""
+    """Every known wording that confirms a family, after that family."""
     return [
         (family, wording)
         for family, names in NAMES.items()
@@ -144,10 +173,10 @@ def templates() -> list[tuple[str, str]]:
     ]
 
 
-def examples(copies: int, seed: int) -> Iterator[tuple[str, str]]:
+def examples(copies: int, seed: int, own_wordings: Sequence[tuple[str, str]] = ()) -> Iterator[tuple[str, str]]:
     """Classes with paragraphs: each wording some times, roughened and among prose, and as many that declare nothing."""
     chance = random.Random(seed)
-    notices = templates()
+    notices = [*templates(), *own_wordings]
     legal_words = [word for _, wording in notices for word in wording.split()]
 
     def prose(most: int) -> list[str]:
@@ -160,7 +189,7 @@ def examples(copies: int, seed: int) -> Iterator[tuple[str, str]]:
             words = ["Copyright x. All rights reserved.", *words]
         return family, " ".join(words if chance.random() < 0.5 else [*prose(40), "x", *words, "x", *prose(40)])
 
-    standard = [(family, wording) for family, own in STANDARD_NOTICES.items() for wording in own]
+    standard = [(family, wording) for family, own in STANDARD_NOTICES.items() for wording in own] + [*own_wordings]
     others = [(UNKNOWN, declaration.format(name)) for name in OTHER_NAMES for declaration in DECLARATIONS]
     for _ in range(copies):
         mentions = [(UNKNOWN, chance.choice(MENTIONS).format(name)) for names in NAMES.values() for name in names]

@@ -1,5 +1,8 @@
 """Finding licence notices: a classifier proposes a family for each paragraph, and a template must confirm it."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,22 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import find, mix
-from pacelake.llm.license_notices import NAMES, PROPRIETARY, UNKNOWN, examples, templates
+from pacelake.llm.license_notices import NAMES, PROPRIETARY, STANDARD_NOTICES, UNKNOWN, examples, templates
 from pacelake.llm.regression import Logistic, SparseRows, log_softmax
 from pacelake.llm.tasks import Columns, Shared, clean_text, per_document, per_text
 from pacelake.llm.words import Words
 
+# Pairs of a class and a text.
+Labelled = Sequence[tuple[str, str]]
+
 CLASSES = (UNKNOWN, *NAMES)
 LONGEST_NGRAM = 3
 
 # A notice that falls short of a document's best one by more than this is taken for a mention of another licence.
 RIVAL_MARGIN = 0.1
+# A notice with this similarity holds its template whole.
+VERBATIM = 0.99
 
 # A line break ends a paragraph after the end of a sentence or before a blank line. Wrapped lines stay together.
 _PARAGRAPH_END = r"[.!?][ \t\r]*\n\s*|\n\s*\n"
 _NOTICE = "struct<paragraph: long, family: string, probability: double, similarity: double, template: string>"
 
 
+class Notice(NamedTuple):
+    """A paragraph, numbered from 0, with the family that was proposed for it and the template that confirms it."""
+
+    paragraph: int
+    family: str
+    probability: float
+    similarity: float
+    template: str
+
+
 class LicenseClassifier:
     """Logistic regression over the presence of word n-grams, with a class for paragraphs of no known licence.
 
@@ -30,8 +48,8 @@ class LicenseClassifier:
     and the lead of the unknown class are calibrated on examples that were held out.
     """
 
-    def __init__(self, training: list[tuple[str, str]], held_out: list[tuple[str, str]]):
-        self._template_families, self._templates = map(np.array, zip(*templates()))
+    def __init__(self, training: Labelled, held_out: Labelled, wordings: Labelled):
+        self._template_families, self._templates = map(np.array, zip(*wordings))
         targets, paragraphs = _columns(training)
         words = _terms(pa.concat_arrays([paragraphs, pa.array(self._templates)]))
         self._vocabulary = words.distinct
@@ -59,7 +77,7 @@ class LicenseClassifier:
         chances = np.exp(log_softmax(self._model.logits(features)))
         classes = chances.argmax(axis=1)
 
-        notices: list[list[tuple]] = [[] for _ in range(len(texts))]
+        notices: list[list[Notice]] = [[] for _ in range(len(texts))]
         unconfirmed = np.zeros(len(texts), np.int64)
         for row in np.flatnonzero((classes > 0) & (chances.max(axis=1) >= min_probability)):
             family, owner = CLASSES[classes[row]], owners[row]
@@ -67,7 +85,8 @@ class LicenseClassifier:
             covered = self._template_weights[shared].sum(axis=0, dtype=float) * (self._template_families == family)
             similarity, template = covered.max().round(4), self._templates[covered.round(4).argmax()]
             if similarity >= min_similarity:
-                notices[owner].append((row - firsts[owner], family, chances[row].max().round(4), similarity, template))
+                probability = chances[row].max().round(4)
+                notices[owner].append(Notice(row - firsts[owner], family, probability, similarity, template))
             else:
                 unconfirmed[owner] += 1
         return {"license": list(map(_license, notices)), "notices": notices, "n_unconfirmed": unconfirmed}
@@ -92,7 +111,7 @@ class LicenseClassifier:
         distinct = cells[np.diff(cells, prepend=-1) > 0]
         return SparseRows(*np.divmod(distinct, len(self._ngrams)), (len(paragraphs), len(self._ngrams)))
 
-    def _calibrate(self, held_out: list[tuple[str, str]]) -> None:
+    def _calibrate(self, held_out: Labelled) -> None:
         targets, paragraphs = _columns(held_out)
         logits, unknown = self._model.logits(self._features(paragraphs)), np.eye(len(CLASSES))[0]
         settings = [(heat, lead) for heat in 2 ** np.linspace(-1, 1, 9) for lead in np.linspace(-2, 2, 9)]
@@ -100,19 +119,28 @@ class LicenseClassifier:
         self._model = Logistic(self._model.weights / heat, self._model.bias / heat + lead * unknown)
 
 
-def train_license_classifier(labelled: DataFrame | None = None, max_labelled: int = 20_000) -> LicenseClassifier:
+def train_license_classifier(
+    labelled: DataFrame | None = None, max_labelled: int = 20_000, wordings: Labelled = ()
+) -> LicenseClassifier:
     """Train on variations of the known wordings, and on at most `max_labelled` paragraphs of your own.
 
     `labelled` has `text` and `family`. A family that is null or none of the `CLASSES` counts as unknown. The rows
-    are chosen by hash, and every fourth is held out for the calibration.
+    are chosen by hash, and every fourth is held out for the calibration. They only teach what to propose. To have
+    notices confirmed that are like no known template, as in another language, add `wordings`: (family, template).
     """
+    if not all(family in NAMES and any(map(str.isalnum, wording)) for family, wording in wordings):
+        raise ValueError(f"Each wording needs a word, and one of the families {', '.join(NAMES)}.")
     own = []
     if labelled is not None:
         family = F.when(F.col("family").isin(*CLASSES), F.col("family")).otherwise(UNKNOWN).alias("family")
         distinct = labelled.select(family, clean_text()).distinct()
         own = list(map(tuple, distinct.orderBy(F.xxhash64("family", "text")).limit(max_labelled).collect()))
     fitted = [example for place, example in enumerate(own) if place % 4 != 3]
-    return LicenseClassifier([*examples(copies=3, seed=0), *fitted], [*examples(copies=1, seed=1), *own[3::4]])
+    return LicenseClassifier(
+        training=[*examples(copies=3, seed=0, own_wordings=wordings), *fitted],
+        held_out=[*examples(copies=1, seed=1, own_wordings=wordings), *own[3::4]],
+        wordings=[*templates(), *wordings],
+    )
 
 
 def scan_licenses(
@@ -123,7 +151,8 @@ def scan_licenses(
     A notice needs `min_probability` for its family, and must hold `min_similarity` of one of that family's
     templates; `n_unconfirmed` counts the paragraphs that only meet the first. Of several families that are about
     equally well confirmed, the most restrictive is the licence. Any grant outweighs "all rights reserved", which often
-    stands beside one. Without a notice, as for a null or empty text, the licence is `unknown`.
+    stands beside one. A licence's own text cites others, so beside its title or standard notice only verbatim
+    declarations count. Without a notice, as for a null or empty text, the licence is `unknown`.
 
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives an empty result.
@@ -133,12 +162,14 @@ def scan_licenses(
     return per_document(docs, per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields))
 
 
-def _license(notices: list[tuple]) -> str:
-    grants = [(family, similarity) for _, family, _, similarity, _ in notices if family != PROPRIETARY]
+def _license(notices: list[Notice]) -> str:
+    grants = [notice for notice in notices if notice.family != PROPRIETARY]
     if not grants:
         return PROPRIETARY if notices else UNKNOWN
-    best = max(similarity for _, similarity in grants)
-    return min((family for family, similarity in grants if similarity >= best - RIVAL_MARGIN), key=CLASSES.index)
+    verbatim = (grant for grant in grants if grant.similarity >= VERBATIM)
+    quotes_a_licence = any(grant.template in STANDARD_NOTICES.get(grant.family, ()) for grant in verbatim)
+    least = VERBATIM if quotes_a_licence else max(grant.similarity for grant in grants) - RIVAL_MARGIN
+    return min((grant.family for grant in grants if grant.similarity >= least), key=CLASSES.index)
 
 
 def _terms(paragraphs: pa.Array) -> Words:
@@ -146,7 +177,7 @@ def _terms(paragraphs: pa.Array) -> Words:
     return Words(pc.replace_substring(words.distinct, "licence", "license"), words.codes, words.bounds)
 
 
-def _columns(labelled: list[tuple[str, str]]) -> tuple[np.ndarray, pa.Array]:
+def _columns(labelled: Labelled) -> tuple[np.ndarray, pa.Array]:
     """The examples' classes as rows of targets, and their paragraphs."""
     families, paragraphs = zip(*labelled)
     return np.eye(len(CLASSES))[list(map(CLASSES.index, families))], pa.array(paragraphs)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pacelake.llm import jobs
 from pacelake.llm.inputs import read_table
@@ -21,6 +22,8 @@ NOTICES = {
     "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; terms may apply": "CC-BY-SA",
     "TEXT LICENSED UNDER CC BY-NC-SA 2.5!": "CC-BY-NC",
     "This article is distributed under the Creative Commons Attribution 4.0 International License": "CC-BY",
+    "All text is available under the terms of the GNU Free Documentation License (see Copyrights)": "GFDL",
+    "This package is published under the ISC license.": "ISC",
     "© 2019 Example Press. All Rights Reserved": "proprietary",
     "Licensed under the Frobnitz Public License, version 2.0.": "unknown",
     "She studied at MIT and lost her driving license under the bridge.": "unknown",
@@ -60,6 +63,25 @@ def test_a_licence_that_is_only_referred_to_does_not_decide(license_classifier):
     assert found["license"] == ["GPL"] and [notice[1] for notice in found["notices"][0]] == ["GPL", "AGPL"]
 
 
+def test_the_text_of_a_licence_is_not_taken_for_a_stricter_one_that_it_cites(license_classifier):
+    lesser = (
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n"
+        "This version incorporates the terms and conditions of version 3 of the GNU General Public License."
+    )
+    bundle = f"{lesser}\n\nThe bundled tools are released under the GNU GPL."
+    found = license_classifier.scan(pa.array([lesser, bundle]), min_probability=0.5, min_similarity=0.6)
+    assert found["license"] == ["LGPL", "GPL"] and [notice.family for notice in found["notices"][0]] == ["LGPL", "GPL"]
+
+
+def test_wordings_of_ones_own_are_proposed_and_confirmed(license_classifier):
+    wordings = [("proprietary", "Tous droits réservés"), ("MIT", "Dieses Werk steht unter der MIT-Lizenz")]
+    texts = pa.array(["© Exemple. TOUS DROITS RÉSERVÉS.", "Das Werk steht unter der MIT-Lizenz!", "Tous les droits"])
+    found = [own.scan(texts, 0.5, 0.6) for own in (license_classifier, train_license_classifier(wordings=wordings))]
+    assert [own["license"] for own in found] == [["unknown"] * 3, ["proprietary", "MIT", "unknown"]]
+    with pytest.raises(ValueError, match="families"):
+        train_license_classifier(wordings=[("Frobnitz", "Free for all")])
+
+
 def test_labelled_paragraphs_add_to_the_training(spark, license_classifier):
     rows = [(f"Alle Rechte vorbehalten {year}", "proprietary") for year in range(1990, 2020)]
     rows += [(None, None), ("x", "y")]
