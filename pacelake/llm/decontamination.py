@@ -8,14 +8,13 @@ a reported match is always true, a verbatim copy is always found, and an edited
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pacelake.llm.arrays import find, mix, ranges
+from pacelake.llm.arrays import bounds_of, find, mix, ranges, row_sums
 from pacelake.llm.cgk import Walks
 from pacelake.llm.tasks import Shared, clean_text, per_text, stored
 from pacelake.llm.words import Words
@@ -24,6 +23,8 @@ from pacelake.llm.words import Words
 LONGEST_WINDOW = 64
 
 _KEYS_AT_ONCE = 1 << 16
+_CANDIDATES_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -87,11 +88,14 @@ def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """A block of benchmark items, ready to be searched for."""
+    """A block of benchmark items, ready to be searched for. Items with one text are searched for once."""
 
     def __init__(self, item_ids: list, texts: list[str], search: Search):
-        words = Words.terms(pa.array(texts, pa.string()))
-        self._item_ids, self._vocabulary = item_ids, words.distinct
+        ids_by_text: dict[str, list] = {}
+        for item_id, text in zip(item_ids, texts):
+            ids_by_text.setdefault(text, []).append(item_id)
+        words = Words.terms(pa.array(list(ids_by_text), pa.string()))
+        self._item_ids, self._vocabulary = list(ids_by_text.values()), words.distinct
         self._symbols, self._bounds, self._lengths = words.codes.astype(np.int64), words.bounds, words.counts
         self._allowed = np.floor(search.edit_share * self._lengths + 1e-9).astype(np.int64)
 
@@ -112,6 +116,9 @@ class ItemIndex:
         self._pair_tables = np.zeros(1 << (16 * len(self._symbols)).bit_length(), np.uint32)
         for number, table in enumerate(self._tables):
             self._pair_tables[self._pair_slots(table.windows)] |= np.uint32(1 << number)
+        # The same slots, each moved on by the number of an item, tell whether that item has the pair.
+        self._item_pairs = np.zeros(len(self._pair_tables) + len(self._lengths), bool)
+        self._item_pairs[self._pair_slots(self._symbols) + words.owners[:-1]] = True
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, edits and end of every item in it."""
@@ -128,7 +135,7 @@ class ItemIndex:
             if edits <= self._allowed[item]:
                 match = (edits, first + length - int(starts[text]))
                 best[text][item] = min(match, best[text].get(item, match))
-        return [[(self._item_ids[item], *match) for item, match in found.items()] for found in best]
+        return [[(own, *match) for item, match in found.items() for own in self._item_ids[item]] for found in best]
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
         pairs = mix(symbols[..., :-1] << 32 | symbols[..., 1:])
@@ -136,8 +143,8 @@ class ItemIndex:
 
     def _stretches(self, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[int]]:
         """The text, item, first place and end of each stretch to verify. Those that overlap are merged."""
-        known = stream < len(self._vocabulary)
-        pair_tables = self._pair_tables[self._pair_slots(stream)] * (known[:-1] & known[1:])
+        known, slots = stream < len(self._vocabulary), self._pair_slots(stream)
+        pair_tables = self._pair_tables[slots] * (known[:-1] & known[1:])
         pairs = np.flatnonzero(pair_tables)
         for number, table in enumerate(self._tables):
             places = table.possible_starts(pairs[pair_tables[pairs] >> number & 1 == 1], known)
@@ -146,7 +153,19 @@ class ItemIndex:
                 slack = self._allowed[items] + table.size
                 first = np.maximum(found - offsets - slack, starts[texts])
                 end = np.minimum(found - offsets + self._lengths[items] + slack, ends[texts])
-                yield from reduce(_merge, sorted(np.stack([texts, items, first, end], axis=1).tolist()), [])
+                items, first, end = _merged(items, first, end, len(stream))
+                stretches = np.stack([np.searchsorted(ends, first, "right"), items, first, end], axis=1)
+                for some in _portions(end - first, _PAIRS_AT_ONCE):
+                    yield from stretches[some][self._may_hold(slots, items[some], first[some], end[some])].tolist()
+
+    def _may_hold(self, slots: np.ndarray, items: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether each stretch has as many of its item's word pairs as the allowed edits must leave.
+
+        The more items there are, the more keys agree by chance. This spares nearly all of those the exact distance.
+        """
+        counts = end - first - 1
+        shared = self._item_pairs[slots[ranges(first, counts)] + np.repeat(items, counts)].astype(np.int32)
+        return row_sums(shared, bounds_of(counts)) >= self._lengths[items] - 1 - 2 * self._allowed[items]
 
 
 class _WindowTable:
@@ -180,22 +199,27 @@ class _WindowTable:
 
     def candidates(self, stream: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Those `places` whose window shares a key with an item's, with that item and its window's offset."""
-        for some in map(np.array, batched(places.tolist(), self._at_once)):
+        for some in np.split(places, range(self._at_once, len(places), self._at_once)):
             keys = self._walks.keys(stream[some[:, None] + np.arange(self.size)]).ravel()
             hits, first = find(self._keys, keys)
             counts = np.searchsorted(self._keys, keys[hits], "right") - first
-            found = np.repeat(some[hits // len(self._walks)], counts)
-            pairs = np.unique(found * len(self._items) + self._key_windows[ranges(first, counts)])
-            found, windows = np.divmod(pairs, len(self._items))
-            yield found, self._items[windows], self._offsets[windows]
-
-
-def _merge(stretches: list[list[int]], stretch: list[int]) -> list[list[int]]:
-    if stretches and stretches[-1][:2] == stretch[:2] and stretch[2] <= stretches[-1][3]:
-        stretches[-1][3] = max(stretches[-1][3], stretch[3])
-    else:
-        stretches.append(stretch)
-    return stretches
+            for part in _portions(counts, _CANDIDATES_AT_ONCE):
+                found = np.repeat(some[hits[part] // len(self._walks)], counts[part])
+                windows = self._key_windows[ranges(first[part], counts[part])]
+                yield found, self._items[windows], self._offsets[windows]
+
+
+def _portions(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """The indexes of all `sizes`, in runs whose sum without the last one is below `most`."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // most)) + 1
+    return np.split(np.arange(len(sizes)), cuts) if len(sizes) else []
+
+
+def _merged(items: np.ndarray, first: np.ndarray, end: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """The same stretches, with those of one item joined where they overlap. All places lie below `span`."""
+    first, end = (np.sort(items * span + places) for places in (first, end))
+    opens = np.append(True, first[1:] > end[:-1])
+    return *np.divmod(first[opens], span), end[np.roll(opens, -1)] % span
 
 
 def _window_size(words: int) -> int:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pacelake.llm import jobs
+from pacelake.llm import decontamination, jobs
 from pacelake.llm.cgk import Walks
 from pacelake.llm.decontamination import ItemIndex, Search, closest_passage, drop_contaminated, find_contamination
 from pacelake.llm.inputs import read_table
@@ -62,6 +62,30 @@ def test_copies_are_always_found_and_the_most_edited_passages_at_the_target_reca
                 assert closest_by_table(items[item], text)[0] <= edits <= 0.2 * len(items[item])
 
 
+def test_keys_that_agree_by_chance_are_spared_the_exact_distance_and_no_match_is_lost(monkeypatch):
+    chance, vocabulary = random.Random(2), words(40, 0)
+    items = [chance.choices(vocabulary, k=30) for _ in range(1000)]
+    texts = [chance.choices(vocabulary, k=100) + edited(item, 6, chance) for item in items[:10]]
+    index = ItemIndex(list(range(len(items))), list(map(" ".join, items)), Search())
+    verified = []
+    monkeypatch.setattr(decontamination, "closest_passage", lambda *pair: verified.append(1) or closest_passage(*pair))
+    found = index.matches(pa.array(map(" ".join, texts)))
+    assert 9 <= sum(map(len, found)) <= len(verified) < 100
+    monkeypatch.setattr(index, "_may_hold", lambda slots, items, first, end: np.ones(len(items), bool))
+    assert index.matches(pa.array(map(" ".join, texts))) == found and len(verified) > 1000
+
+
+def test_many_equal_and_similar_items_all_match_however_small_the_portions(monkeypatch):
+    item = prose(30, 1)
+    index = ItemIndex(list(range(3050)), [*[item] * 3000, *(f"{item} no{n}" for n in range(50))], Search())
+    expected = [[(number, int(number >= 3000), 39) for number in range(3050)], []]
+    texts = pa.array([f"{prose(9, 2)} {item}", prose(40, 3)])
+    assert list(map(sorted, index.matches(texts))) == expected
+    for name in ("_CANDIDATES_AT_ONCE", "_PAIRS_AT_ONCE"):
+        monkeypatch.setattr(decontamination, name, 70)
+    assert list(map(sorted, index.matches(texts))) == expected
+
+
 def test_case_and_punctuation_do_not_hide_an_item_and_a_part_of_it_is_no_match(spark):
     item = words(30, 1)
     texts = [
