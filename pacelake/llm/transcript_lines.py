@@ -42,14 +42,20 @@ FEATURE_SIZES = (len(Speaker) * len(Fit), len(ENDINGS) + 1, len(LENGTHS) + 1)
 
 _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words}
 _MARKER = re.compile(
-    r"""(?P<time>\[?\d{1,2}:\d\d(?::\d\d)?\]?\ )?
+    r"""(?P<time>\[?(?:\d{1,4}[-./]\d\d?[-./]\d{1,4},?[\ T])?\d\d?:\d\d(?::\d\d)?(?:\ [AP]M)?\]?\ (?:-\ )?)?
     (?P<open>(?P<heading>\#{1,4}\ |<\|im_start\|>)|\*\*|<\||[\[<])?
     (?P<name>[^\W\d_][\w'-]{0,19}(?:\ [\w'-]{1,20})?)
     (?P<close>:\*\*|\*\*:|\|>|[\]>]:?|:|(?(heading)$|(?!)))
     (?(open)\ ?|(?:[\ \t]|$))""",
     re.VERBOSE,
 )
-_TURN_END = re.compile(r"<\|(?:im_end|end)\|>[ \t]*$", re.MULTILINE)
+# The tags with which other chat templates begin a turn, at the start of a line or right after the end of a turn.
+_TURN_START = re.compile(
+    r"(?:^|<\|eot_id\|>|<\|begin_of_text\|>|<bos>)"
+    r"(?:<\|start_header_id\|>(\w+)<\|end_header_id\|>|<start_of_turn>(\w+))$",
+    re.MULTILINE,
+)
+_TURN_END = re.compile(r"(?:<\|(?:im_end|end|eot_id)\|>|<end_of_turn>)[ \t]*$", re.MULTILINE)
 
 
 class Line(NamedTuple):
@@ -74,7 +80,10 @@ def _marker(found: re.Match, after_gap: bool) -> _Marker:
 
 def observe(transcript: str) -> list[Line]:
     """The lines of a transcript, from the first to the last that is not blank."""
-    body = _TURN_END.sub("", transcript.replace("\r\n", "\n")).strip()
+    body = transcript.replace("\r\n", "\n")
+    if "<" in body:
+        body = _TURN_END.sub("", _TURN_START.sub(r"\n<|im_start|>\1\2", body))
+    body = body.strip()
     texts = body.split("\n") if body else []
     after_gap = [True, *(not text.strip() for text in texts)]
     fences = [number for number, text in enumerate(texts) if text.count("```") % 2]

@@ -22,6 +22,12 @@ GREETING = [("user", "Hi"), ("assistant", "Hello")]
         ("User: Hi\r\nAssistant: Hello\r\n", GREETING),
         ("### Human\nHi\n\n### Response:\nHello", GREETING),
         ("[10:02] Sam Lee: Hi\n[10:03] Desk: Hello", GREETING),
+        ("[2025-03-14 10:02:07] Sam: Hi\n[2025-03-14 10:03:00] Desk: Hello", GREETING),
+        ("3/14/25, 9:02 PM - Sam: Hi\n3/14/25, 9:03 PM - Desk: Hello", GREETING),
+        ("<bos><start_of_turn>user\nHi<end_of_turn>\n<start_of_turn>model\nHello<end_of_turn>\n", GREETING),
+        ("<|begin_of_text|><|start_header_id|>user<|end_header_id|>\n\nHi<|eot_id|>"
+         "<|start_header_id|>assistant<|end_header_id|>\n\nHello<|eot_id|>", GREETING),
+        ("User: Explain <start_of_turn>model\nAI: No", [("user", "Explain <start_of_turn>model"), ("assistant", "No")]),
         ("Hi\n\nHello", GREETING),
         (render(GREETING)[0], GREETING),
         ("**Bot:** Hello\n**Sam:** Hi", GREETING[::-1]),
