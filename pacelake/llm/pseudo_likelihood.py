@@ -32,6 +32,7 @@ from pacelake.llm.words import BLOCK_BYTES, Words, blocks
 # The layers of this many tokens fit in a processor's cache.
 _SCORED_AT_ONCE = 2048
 _SYMBOL_BYTES = 1 << 20
+_BYTE_PAIRS = 256 * 256
 
 _ENCODED = "symbols binary, n_rare_tokens long, spelling double"
 _SCORED = "n_tokens long, n_rare_tokens long, log_likelihood double"
@@ -61,11 +62,16 @@ class Training:
 
 @dataclass
 class Vocabulary:
-    """The `frequent` tokens, the number of `endings` for the others, and the log-probability of each byte in those."""
+    """The `frequent` tokens; and among the others, the log-probability of each ending and of a byte after another."""
 
     frequent: pa.Array
-    endings: int
-    byte_log_chances: np.ndarray
+    ending_log_chances: np.ndarray
+    pair_log_chances: np.ndarray
+
+    @property
+    def endings(self) -> int:
+        """The number of symbols that the rare tokens share."""
+        return len(self.ending_log_chances)
 
     @property
     def symbol_type(self) -> np.dtype:
@@ -75,13 +81,14 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Columns:
         """Each text's `symbols` as binary, its `n_rare_tokens`, and the log-probability of their `spelling`.
 
-        The symbols of the endings come first. A rare token is spelled byte by byte, up to a closing space.
+        The symbols of the endings come first. A rare token is spelled byte after byte, up to a closing space. Its
+        ending is taken as given, since the network predicts that.
         """
         tokens = Words.tokens(texts)
-        places, (data, bounds) = tokens.places_in(self.frequent), bytes_of(tokens.distinct)
-        rare = (places == len(self.frequent)).astype(np.int64)
-        symbols = np.where(rare, _ending(tokens.distinct, self.endings), self.endings + places)
-        spelling = row_sums(self.byte_log_chances.take(data), bounds) + self.byte_log_chances[ord(" ")]
+        places, (pairs, bounds) = tokens.places_in(self.frequent), _byte_pairs(tokens.distinct)
+        rare, endings = (places == len(self.frequent)).astype(np.int64), _ending(tokens.distinct, self.endings)
+        symbols = np.where(rare, endings, self.endings + places)
+        spelling = np.minimum(row_sums(self.pair_log_chances.take(pairs), bounds) - self.ending_log_chances[endings], 0)
         return {
             "symbols": cut_bytes(symbols.astype(self.symbol_type)[tokens.codes], tokens.bounds),
             "n_rare_tokens": tokens.total(rare),
@@ -96,7 +103,7 @@ class Vocabulary:
 
 @dataclass
 class MaskedModel:
-    """A trained network with its vocabulary. Its size is fixed by `Training`; about 1 MB by default."""
+    """A trained network with its vocabulary. Its size is fixed by `Training`; under 2 MB by default."""
 
     vocabulary: Vocabulary
     weights: Weights
@@ -178,6 +185,16 @@ def _ending(tokens: pa.Array, endings: int) -> np.ndarray:
     return (string_hashes(pc.utf8_slice_codeunits(tokens, -2)) % np.uint64(endings)).astype(np.int64)
 
 
+def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring bytes of each token between two spaces, and where those of each token begin."""
+    data, bounds = bytes_of(pc.binary_join_element_wise(tokens, " ", ""))
+    return np.roll(data, 1).astype(np.uint16) << 8 | data, bounds
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.5) / (counts + 0.5).sum(axis=-1, keepdims=True))
+
+
 def _count_tokens(batches: Batches) -> Batches:
     for block in text_blocks(batches, 2 * BLOCK_BYTES):
         tokens = Words.tokens(block)
@@ -185,12 +202,11 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _spelling_counts(counted: pa.Table, endings: int) -> np.ndarray:
-    """How often each byte occurs in the counted tokens, a space closing each; then how often each ending does."""
+    """How often each pair of bytes occurs in the counted tokens; then how often each ending does."""
     tokens, counts = counted["token"].combine_chunks(), counted["count"].to_numpy()
-    data, bounds = bytes_of(tokens)
-    by_byte = np.bincount(data, np.repeat(counts, np.diff(bounds)), 256)
-    by_byte[ord(" ")] = counts.sum()
-    return np.append(by_byte, np.bincount(_ending(tokens, endings), counts, endings))
+    pairs, bounds = _byte_pairs(tokens)
+    by_pair = np.bincount(pairs, np.repeat(counts, np.diff(bounds)), _BYTE_PAIRS)
+    return np.append(by_pair, np.bincount(_ending(tokens, endings), counts, endings))
 
 
 def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
@@ -203,7 +219,7 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary,
         return both.take(order[:most]), one[1] + other[1]
 
     def summarise(batches: Batches) -> tuple[pa.Table, np.ndarray]:
-        summary = (_COUNTS.empty_table(), np.zeros(256 + endings))
+        summary = (_COUNTS.empty_table(), np.zeros(_BYTE_PAIRS + endings))
         for batch in batches:
             counted = pa.Table.from_batches([batch]).cast(_COUNTS)
             summary = merge(summary, (counted, _spelling_counts(counted, endings)))
@@ -211,9 +227,10 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary,
 
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token").sum().toDF(*_COUNTS.names)
     frequent, of_all = reduce_partitions(counts, summarise, merge, shuffle_partitions(texts))
-    by_byte, by_ending = np.split(of_all - _spelling_counts(frequent, endings), [256])
+    by_pair, by_ending = np.split(of_all - _spelling_counts(frequent, endings), [_BYTE_PAIRS])
     frequencies = np.concatenate([by_ending, frequent["count"].to_numpy(), np.zeros(most - len(frequent))]) + 0.5
-    vocabulary = Vocabulary(frequent["token"].combine_chunks(), endings, np.log((by_byte + 1) / (by_byte + 1).sum()))
+    pair_log_chances = _log_shares(by_pair.reshape(256, 256)).ravel()
+    vocabulary = Vocabulary(frequent["token"].combine_chunks(), _log_shares(by_ending), pair_log_chances)
     return vocabulary, frequencies.reshape(training.groups, -1)
 
 

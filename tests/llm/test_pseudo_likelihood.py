@@ -1,9 +1,11 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from pacelake.llm.inputs import read_table
 from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_and_score, train_masked_model
 from pacelake.llm.regression import log_softmax
 from pacelake.llm.window_network import Prediction, initial_weights
@@ -76,7 +78,26 @@ def test_the_vocabulary_is_counted_over_all_partitions_and_ties_go_by_spelling(s
     assert vocabulary.encode(pa.array(["z a b", "c, b"]))["n_rare_tokens"].tolist() == [1, 3]
 
 
+def test_a_rare_token_is_likelier_if_it_is_spelled_like_the_corpus_and_no_chance_is_wasted(spark):
+    syllables = ["ka", "lo", "mi", "ne"]
+    chance = random.Random(0)
+    text = "".join(chance.choice(syllables) + chance.choice([" ", ""]) for _ in range(200_000))
+    counted = train_masked_model(documents(spark, [text]), Training(groups=8, endings=64, epochs=0))
+    possible = ["".join(parts) for length in range(1, 8) for parts in product(syllables, repeat=length)]
+    encoded = counted.vocabulary.encode(pa.array(["kalomi", "klaomi", *possible]))
+    usual, garbled, *others = counted.score(encoded)["log_likelihood"]
+    assert usual > garbled + 10 and np.exp(others).sum() == pytest.approx(1, abs=0.05)
+
+
 def test_training_and_scoring_at_once_equals_doing_one_after_the_other(spark, model):
     docs = documents(spark, chants(300, 0), partitions=3)
     together, apart = (in_order(rows) for rows in (train_and_score(docs, SMALL), score_documents(docs, model)))
     assert together == [pytest.approx(row, abs=1e-3) for row in apart]
+
+
+def test_the_neighbours_predict_held_out_sample_documents_better_than_frequencies_alone(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    models = (train_masked_model(docs.where("doc_id < 800"), training) for training in (Training(), Training(epochs=0)))
+    scores = (in_order(score_documents(docs.where("doc_id >= 800"), model)) for model in models)
+    trained, counted = (np.array([row["pseudo_perplexity"] for row in rows]) for rows in scores)
+    assert (trained < counted).mean() > 0.9
