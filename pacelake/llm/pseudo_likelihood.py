@@ -2,10 +2,14 @@
 
 Tokens are runs of letters and digits, and single other characters. The vocabulary is counted over the whole
 corpus. In each epoch, every partition trains the network on all its documents, and the results are averaged.
+
+The network predicts a frequent token itself, and of a rare one the class of its ending. Within that class, the token
+has the share that its own count gives it. The counts of all tokens are a stored table, which grows with the corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,6 @@ from pacelake.llm.tasks import (
     per_document,
     per_text,
     reduce_partitions,
-    shuffle_partitions,
     stored,
     text_blocks,
 )
@@ -33,8 +36,13 @@ from pacelake.llm.words import BLOCK_BYTES, Words, blocks
 _SCORED_AT_ONCE = 2048
 _SYMBOL_BYTES = 1 << 20
 _BYTE_PAIRS = 256 * 256
+_BATCHES_PER_SORT = 32
+# The highest counts go along with the tasks, which keeps most tokens out of the join. No score depends on how many.
+_COUNTS_AT_HAND = 1 << 18
+# Logarithms are added up as whole numbers, so that the order in which they leave a shuffle does not matter.
+_UNITS_PER_NAT = 1 << 24
 
-_ENCODED = "symbols binary, n_rare_tokens long, spelling double"
+_ENCODED = "symbols binary, n_rare_tokens long, log_shares double, to_look_up array<struct<token: string, uses: long>>"
 _SCORED = "n_tokens long, n_rare_tokens long, log_likelihood double"
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
 
@@ -62,9 +70,16 @@ class Training:
 
 @dataclass
 class Vocabulary:
-    """The `frequent` tokens; and among the others, the log-probability of each ending and of a byte after another."""
+    """What a task needs to encode texts. `at_hand` has the highest counts; its first tokens are the `frequent` ones.
+
+    The rest describes the rare tokens: by ending, how often they occur and what count is set aside for unseen ones;
+    and the log-probability of each ending and of a byte after another.
+    """
 
     frequent: pa.Array
+    at_hand: pa.Table
+    ending_counts: np.ndarray
+    unseen_counts: np.ndarray
     ending_log_chances: np.ndarray
     pair_log_chances: np.ndarray
 
@@ -79,22 +94,32 @@ class Vocabulary:
         return np.min_scalar_type(self.endings + len(self.frequent))
 
     def encode(self, texts: pa.Array) -> Columns:
-        """Each text's `symbols` as binary, its `n_rare_tokens`, and the log-probability of their `spelling`.
+        """Each text's `symbols` as binary, its `n_rare_tokens`, and the sum of their `log_shares` of their classes.
 
-        The symbols of the endings come first. A rare token is spelled byte after byte, up to a closing space. Its
-        ending is taken as given, since the network predicts that.
+        The symbols of the endings come first. A token whose count is not at hand is taken to have the count 1, and
+        is listed in `to_look_up`: the logarithm of its real count is still to be added for each of its uses.
         """
         tokens = Words.tokens(texts)
-        places, (pairs, bounds) = tokens.places_in(self.frequent), _byte_pairs(tokens.distinct)
-        rare, endings = (places == len(self.frequent)).astype(np.int64), _ending(tokens.distinct, self.endings)
+        places, endings = tokens.places_in(self.at_hand["token"]), _ending(tokens.distinct, self.endings)
+        rare = (places >= len(self.frequent)).astype(np.int64)
         symbols = np.where(rare, endings, self.endings + places)
-        spelling = np.minimum(row_sums(self.pair_log_chances.take(pairs), bounds) - self.ending_log_chances[endings], 0)
+        counts = np.append(self.at_hand["count"].to_numpy(), 1)[places]
         return {
             "symbols": cut_bytes(symbols.astype(self.symbol_type)[tokens.codes], tokens.bounds),
             "n_rare_tokens": tokens.total(rare),
-            "spelling": tokens.total(rare * spelling),
+            "log_shares": tokens.total(rare * np.log(counts / (self.ending_counts + self.unseen_counts)[endings])),
+            "to_look_up": _uses(tokens, places == len(self.at_hand)),
         }
 
+    def unseen_log_counts(self, tokens: pa.Array) -> np.ndarray:
+        """The logarithm of each token's part of the count that is set aside for unseen tokens with its ending.
+
+        It is spelled byte after byte, up to a closing space. Its ending is given, since the network predicts that.
+        """
+        (pairs, bounds), endings = _byte_pairs(tokens), _ending(tokens, self.endings)
+        spelling = np.minimum(row_sums(self.pair_log_chances.take(pairs), bounds) - self.ending_log_chances[endings], 0)
+        return np.log(self.unseen_counts)[endings] + spelling
+
     def unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of some encoded texts end to end, and where those of each text begin."""
         data, bounds = bytes_of(encoded)
@@ -102,8 +127,8 @@ class Vocabulary:
 
 
 @dataclass
-class MaskedModel:
-    """A trained network with its vocabulary. Its size is fixed by `Training`; under 2 MB by default."""
+class Network:
+    """The weights with their vocabulary: the part of a model that has a bounded size and goes to every task."""
 
     vocabulary: Vocabulary
     weights: Weights
@@ -120,7 +145,7 @@ class MaskedModel:
             yield stream.take(np.add.outer(around, masked)).T, stream[masked]
 
     def score(self, encoded: Columns) -> Columns:
-        """The number of tokens and of rare ones in each encoded text, and the sum of their log-probabilities."""
+        """The number of tokens and of rare ones in each encoded text, and their log-likelihood before look-ups."""
         counts, sums = [], []
         for symbols, bounds in map(self.vocabulary.unpack, blocks(encoded["symbols"], _SYMBOL_BYTES)):
             windows = self.windows(symbols, bounds, np.arange(len(symbols)), _SCORED_AT_ONCE)
@@ -130,10 +155,17 @@ class MaskedModel:
         return {
             "n_tokens": np.concatenate(counts),
             "n_rare_tokens": encoded["n_rare_tokens"],
-            "log_likelihood": np.concatenate(sums) + np.asarray(encoded["spelling"]),
+            "log_likelihood": np.concatenate(sums) + np.asarray(encoded["log_shares"]),
         }
 
 
+@dataclass
+class MaskedModel(Network):
+    """A trained network, and the `counts` (token, count) of every token of its corpus in the shared work folder."""
+
+    counts: DataFrame
+
+
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Train on every document. Only token counts and weights are shuffled.
 
@@ -145,40 +177,71 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each document's `log_likelihood`, summed over all its tokens in nats, and its `pseudo_perplexity` per token.
 
-    A rare token is charged for its ending and for its spelling, so that gibberish does not pass as likely. A null
-    or blank text has the sum 0 and a null perplexity. Nothing is shuffled.
+    A rare token is charged for the class of its ending and for its count's share of that class. Only one that the
+    model has never seen is charged for its spelling, so that gibberish does not pass as likely. A null or blank text
+    has the sum 0 and a null perplexity. The rarest tokens of each document and the scores are shuffled, but no text.
 
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    shared = Shared(docs.sparkSession, model)
-    return _scores(docs, per_text(lambda texts: shared.get().score(shared.get().vocabulary.encode(texts)), _SCORED))
+    shared = Shared(docs.sparkSession, model.vocabulary)
+
+    def spell(tokens: pa.Array) -> pa.Array:
+        return pa.array(shared.get().unseen_log_counts(tokens.cast(pa.string())))
+
+    log_count = F.coalesce(F.log("count"), F.arrow_udf(spell, "double")("token"))
+    return _scores(_encode(docs, model.vocabulary), model, log_count)
 
 
 def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
-    """`score_documents` by the model of these same documents, which are tokenized only once for both."""
-    encoded, model = _encode_and_train(docs, training)
-    shared = Shared(docs.sparkSession, model)
+    """`score_documents` by the model of these same documents, which are encoded once and have no unseen token."""
+    return _scores(*_encode_and_train(docs, training), F.log("count"))
+
+
+def _scores(encoded: DataFrame, model: MaskedModel, log_count: Column) -> DataFrame:
+    """`log_count` is given each `token` that is looked up and its `count`, which is null if it was never seen."""
+    shared = Shared(encoded.sparkSession, Network(model.vocabulary, model.weights, model.reach))
 
     def score(rows: pa.Array) -> pa.Array:
         return pa.record_batch(shared.get().score(pa.RecordBatch.from_struct_array(rows))).to_struct_array()
 
-    return _scores(encoded, F.arrow_udf(score, _SCORED).asNondeterministic()(F.struct(*encoded.columns[1:])))
+    scored = F.arrow_udf(score, _SCORED).asNondeterministic()(F.struct("symbols", "n_rare_tokens", "log_shares"))
+    predicted = encoded.select("row", "doc_id", scored.alias("scored")).select("row", "doc_id", "scored.*")
+    # Compressed counts look small enough to broadcast long after they have ceased to be.
+    uses = encoded.select("row", F.inline("to_look_up")).join(model.counts.hint("merge"), "token", "left")
+    units = F.col("uses") * F.rint(log_count * _UNITS_PER_NAT).cast("long")
+    looked_up = uses.groupBy("row").agg((F.sum(units) / _UNITS_PER_NAT).alias("log_counts"))
+    whole = (F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))).alias("log_likelihood")
+    scores = predicted.join(looked_up.hint("merge"), "row", "left").select("doc_id", "n_tokens", "n_rare_tokens", whole)
+    return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _scores(docs: DataFrame, scored: Column) -> DataFrame:
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return per_document(docs, scored).withColumn("pseudo_perplexity", perplexity)
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The encoded documents. Ids may be null or repeated, so each is stored with a `row` number of its own."""
+    shared = Shared(docs.sparkSession, vocabulary)
+    encoded = per_document(docs, per_text(lambda texts: shared.get().encode(texts), _ENCODED))
+    return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _encode_and_train(docs: DataFrame, training: Training) -> tuple[DataFrame, MaskedModel]:
-    vocabulary, frequencies = _count_vocabulary(docs.select(clean_text()), training)
-    encoded = stored(per_document(docs, per_text(vocabulary.encode, _ENCODED)))
+    by_block = docs.select(clean_text()).mapInArrow(_count_tokens, "token string, count long")
+    counts = stored(by_block.groupBy("token").sum().toDF(*_COUNTS.names))
+    vocabulary, frequencies = _vocabulary(counts, training)
+    encoded = _encode(docs, vocabulary)
     weights = initial_weights(frequencies, 2 * training.reach, training.width, training.hidden, training.seed)
-    model = MaskedModel(vocabulary, weights, training.reach)
+    network = Network(vocabulary, weights, training.reach)
     for epoch in range(training.epochs):
-        model = _train_epoch(encoded.select("symbols"), model, training, epoch)
-    return encoded, model
+        network = _train_epoch(encoded.select("symbols"), network, training, epoch)
+    return encoded, MaskedModel(vocabulary, network.weights, training.reach, counts)
+
+
+def _uses(tokens: Words, wanted: np.ndarray) -> pa.Array:
+    """For each text, those of the distinct tokens that are `wanted` and in it, with how often it uses them."""
+    places = np.flatnonzero(wanted[tokens.codes])
+    owners = np.searchsorted(tokens.bounds, places, "right") - 1
+    pairs, uses = np.unique(owners << 32 | tokens.codes[places], return_counts=True)
+    entries = pa.StructArray.from_arrays([tokens.distinct.take(pairs & 0xFFFFFFFF), uses], ["token", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(tokens.bounds))), entries)
 
 
 def _ending(tokens: pa.Array, endings: int) -> np.ndarray:
@@ -202,39 +265,45 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _spelling_counts(counted: pa.Table, endings: int) -> np.ndarray:
-    """How often each pair of bytes occurs in the counted tokens; then how often each ending does."""
+    """How often each pair of bytes occurs in the counted tokens; then each ending; then each in tokens seen once."""
     tokens, counts = counted["token"].combine_chunks(), counted["count"].to_numpy()
-    pairs, bounds = _byte_pairs(tokens)
+    (pairs, bounds), own = _byte_pairs(tokens), _ending(tokens, endings)
     by_pair = np.bincount(pairs, np.repeat(counts, np.diff(bounds)), _BYTE_PAIRS)
-    return np.append(by_pair, np.bincount(_ending(tokens, endings), counts, endings))
+    return np.concatenate([by_pair, np.bincount(own, counts, endings), np.bincount(own, counts == 1, endings)])
 
 
-def _count_vocabulary(texts: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary, and the smoothed count of each of the network's symbols by group and member."""
+def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and the smoothed count of each of the network's symbols by group and member.
+
+    Following Good and Turing, unseen tokens are expected about as often as those that were seen only once.
+    """
     endings, most = training.endings, training.groups**2 - training.endings
+    kept = max(most, _COUNTS_AT_HAND)
 
-    def merge(one: tuple[pa.Table, np.ndarray], other: tuple[pa.Table, np.ndarray]) -> tuple[pa.Table, np.ndarray]:
-        both = pa.concat_tables([one[0], other[0]])
-        order = pc.sort_indices(both, [("count", "descending"), ("token", "ascending")])
-        return both.take(order[:most]), one[1] + other[1]
+    def merge(*summaries: tuple[pa.Table, np.ndarray]) -> tuple[pa.Table, np.ndarray]:
+        tables, spellings = zip(*summaries)
+        together = pa.concat_tables(tables).combine_chunks()
+        order = pc.sort_indices(together, [("count", "descending"), ("token", "ascending")])
+        return together.take(order[:kept]), sum(spellings)
 
     def summarise(batches: Batches) -> tuple[pa.Table, np.ndarray]:
-        summary = (_COUNTS.empty_table(), np.zeros(_BYTE_PAIRS + endings))
-        for batch in batches:
-            counted = pa.Table.from_batches([batch]).cast(_COUNTS)
-            summary = merge(summary, (counted, _spelling_counts(counted, endings)))
+        summary = (_COUNTS.empty_table(), np.zeros(_BYTE_PAIRS + 2 * endings))
+        tables = (pa.Table.from_batches([batch]).cast(_COUNTS) for batch in batches)
+        for some in batched(tables, _BATCHES_PER_SORT):
+            summary = merge(summary, *((counted, _spelling_counts(counted, endings)) for counted in some))
         return summary
 
-    counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token").sum().toDF(*_COUNTS.names)
-    frequent, of_all = reduce_partitions(counts, summarise, merge, shuffle_partitions(texts))
-    by_pair, by_ending = np.split(of_all - _spelling_counts(frequent, endings), [_BYTE_PAIRS])
+    at_hand, of_all = reduce_partitions(counts, summarise, merge)
+    frequent = at_hand[:most]
+    of_rare = of_all - _spelling_counts(frequent, endings)
+    by_pair, by_ending, seen_once = np.split(of_rare, [_BYTE_PAIRS, _BYTE_PAIRS + endings])
     frequencies = np.concatenate([by_ending, frequent["count"].to_numpy(), np.zeros(most - len(frequent))]) + 0.5
-    pair_log_chances = _log_shares(by_pair.reshape(256, 256)).ravel()
-    vocabulary = Vocabulary(frequent["token"].combine_chunks(), _log_shares(by_ending), pair_log_chances)
+    spelling = _log_shares(by_ending), _log_shares(by_pair.reshape(256, 256)).ravel()
+    vocabulary = Vocabulary(frequent["token"].combine_chunks(), at_hand, by_ending, seen_once + 0.5, *spelling)
     return vocabulary, frequencies.reshape(training.groups, -1)
 
 
-def _train_epoch(encoded: DataFrame, model: MaskedModel, training: Training, epoch: int) -> MaskedModel:
+def _train_epoch(encoded: DataFrame, model: Network, training: Training, epoch: int) -> Network:
     """Each partition's weights count by the number of tokens that it has learned from."""
     shared = Shared(encoded.sparkSession, model)
 
@@ -254,4 +323,4 @@ def _train_epoch(encoded: DataFrame, model: MaskedModel, training: Training, epo
 
     seen, sums = reduce_partitions(encoded, train, add)
     means = {name: (values / seen).astype(np.float32) for name, values in sums.items()} if seen else model.weights
-    return MaskedModel(model.vocabulary, means, model.reach)
+    return replace(model, weights=means)

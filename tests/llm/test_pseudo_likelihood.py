@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pacelake.llm import pseudo_likelihood
 from pacelake.llm.inputs import read_table
 from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_and_score, train_masked_model
 from pacelake.llm.regression import log_softmax
@@ -84,11 +85,30 @@ def test_a_rare_token_is_likelier_if_it_is_spelled_like_the_corpus_and_no_chance
     text = "".join(chance.choice(syllables) + chance.choice([" ", ""]) for _ in range(200_000))
     counted = train_masked_model(documents(spark, [text]), Training(groups=8, endings=64, epochs=0))
     possible = ["".join(parts) for length in range(1, 8) for parts in product(syllables, repeat=length)]
-    encoded = counted.vocabulary.encode(pa.array(["kalomi", "klaomi", *possible]))
-    usual, garbled, *others = counted.score(encoded)["log_likelihood"]
+    rows = in_order(score_documents(documents(spark, ["kalomi", "klaomi", *possible]), counted))
+    usual, garbled, *others = (row["log_likelihood"] for row in rows)
     assert usual > garbled + 10 and np.exp(others).sum() == pytest.approx(1, abs=0.05)
 
 
+@pytest.mark.parametrize("at_hand", [0, 3, 100])
+def test_a_rare_token_is_as_likely_as_its_own_count_says_however_few_counts_are_at_hand(spark, monkeypatch, at_hand):
+    monkeypatch.setattr(pseudo_likelihood, "_COUNTS_AT_HAND", at_hand, raising=False)
+    docs = documents(spark, ["ring", "sing", "king", "king king king sing", "a b " * 9])
+    training = Training(groups=2, endings=2, epochs=0)
+    # The class has 7 of the 25 tokens, each of 4 symbols is smoothed by 0.5, and 1.5 is set aside for unseen tokens.
+    ring, sing, king = np.log(7.5 / 27 * np.array([1, 2, 4]) / 8.5)
+    for scores in (train_and_score(docs, training), score_documents(docs, train_masked_model(docs, training))):
+        found = [row["log_likelihood"] for row in in_order(scores)]
+        assert found[:4] == pytest.approx([ring, sing, king, 3 * king + sing], abs=1e-5)
+
+
+def test_rows_that_share_an_id_keep_their_own_looked_up_tokens(spark, model):
+    docs = documents(spark, ["qzx", "qzx", "wv kj wv", "mid1"])
+    apart, alike = (score_documents(rows, model) for rows in (docs, docs.selectExpr("bigint(null) doc_id", "text")))
+    expected = sorted(row.log_likelihood for row in apart.collect())
+    assert sorted(row.log_likelihood for row in alike.collect()) == pytest.approx(expected)
+
+
 def test_training_and_scoring_at_once_equals_doing_one_after_the_other(spark, model):
     docs = documents(spark, chants(300, 0), partitions=3)
     together, apart = (in_order(rows) for rows in (train_and_score(docs, SMALL), score_documents(docs, model)))
