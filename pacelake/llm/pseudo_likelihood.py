@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.llm.arrays import bytes_of, cut_bytes, ranges, row_sums, string_hashes
+from pacelake.llm.arrays import bytes_of, cut_bytes, mix, ranges, row_sums, string_hashes
 from pacelake.llm.tasks import (
     Batches,
     Columns,
@@ -52,8 +52,8 @@ class Training:
     """The shape of the network and how it is trained.
 
     It sees `reach` tokens on each side, and tells `groups` squared symbols apart. Of those, `endings` are shared by
-    the rarer tokens according to their last two characters, and each of the others is one frequent token. An epoch
-    masks and predicts `mask_share` of the tokens, anew each time.
+    the rarer tokens according to their last two characters, and each of the others is one frequent token. Every
+    token of the corpus is masked and predicted once: the `epochs` take disjoint shares of them.
     """
 
     reach: int = 2
@@ -62,7 +62,6 @@ class Training:
     width: int = 16
     hidden: int = 32
     epochs: int = 2
-    mask_share: float = 0.15
     batch: int = 1024
     rate: float = 0.02
     seed: int = 0
@@ -303,6 +302,12 @@ def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, np.n
     return vocabulary, frequencies.reshape(training.groups, -1)
 
 
+def _epochs_of(symbols: np.ndarray, bounds: np.ndarray, training: Training) -> np.ndarray:
+    """The epoch in which each token is the target. It follows from its own text, however the texts are batched."""
+    starts = mix(row_sums(symbols.astype(np.int64), bounds) + training.seed) >> np.uint64(2)
+    return mix(ranges(starts.astype(np.int64), np.diff(bounds))) % np.uint64(training.epochs)
+
+
 def _train_epoch(encoded: DataFrame, model: Network, training: Training, epoch: int) -> Network:
     """Each partition's weights count by the number of tokens that it has learned from."""
     shared = Shared(encoded.sparkSession, model)
@@ -312,7 +317,7 @@ def _train_epoch(encoded: DataFrame, model: Network, training: Training, epoch:
         trainer, seen = Trainer(start.weights, training.rate / (1 + epoch)), 0
         for symbols, bounds in map(start.vocabulary.unpack, text_blocks(batches, _SYMBOL_BYTES)):
             random = np.random.default_rng([training.seed, epoch, len(symbols)])
-            chosen = random.permutation(np.flatnonzero(random.random(len(symbols)) < training.mask_share))
+            chosen = random.permutation(np.flatnonzero(_epochs_of(symbols, bounds, training) == epoch))
             for window in start.windows(symbols, bounds, chosen, training.batch):
                 trainer.step(*window)
             seen += len(chosen)

@@ -1,5 +1,7 @@
 import random
+from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +11,10 @@ from pacelake.llm import pseudo_likelihood
 from pacelake.llm.inputs import read_table
 from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_and_score, train_masked_model
 from pacelake.llm.regression import log_softmax
-from pacelake.llm.window_network import Prediction, initial_weights
+from pacelake.llm.window_network import Prediction, Trainer, initial_weights
 from tests.llm.texts import documents, in_order
 
-SMALL = Training(groups=8, endings=8, epochs=3, mask_share=0.5, batch=64)
+SMALL = Training(groups=8, endings=8, epochs=3, batch=64)
 
 
 def chants(count: int, seed: int) -> list[str]:
@@ -92,7 +94,7 @@ def test_a_rare_token_is_likelier_if_it_is_spelled_like_the_corpus_and_no_chance
 
 @pytest.mark.parametrize("at_hand", [0, 3, 100])
 def test_a_rare_token_is_as_likely_as_its_own_count_says_however_few_counts_are_at_hand(spark, monkeypatch, at_hand):
-    monkeypatch.setattr(pseudo_likelihood, "_COUNTS_AT_HAND", at_hand, raising=False)
+    monkeypatch.setattr(pseudo_likelihood, "_COUNTS_AT_HAND", at_hand)
     docs = documents(spark, ["ring", "sing", "king", "king king king sing", "a b " * 9])
     training = Training(groups=2, endings=2, epochs=0)
     # The class has 7 of the 25 tokens, each of 4 symbols is smoothed by 0.5, and 1.5 is set aside for unseen tokens.
@@ -109,6 +111,22 @@ def test_rows_that_share_an_id_keep_their_own_looked_up_tokens(spark, model):
     assert sorted(row.log_likelihood for row in alike.collect()) == pytest.approx(expected)
 
 
+def test_every_token_is_a_training_target_once_even_if_the_epochs_get_other_batches(spark, monkeypatch):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(first, first + 10)) for first in range(0, 50, 10)])
+    encoded, untrained = pseudo_likelihood._encode_and_train(docs, replace(SMALL, epochs=0))
+    symbols, batch_sizes, targets = encoded.select("symbols").toArrow(), iter([1, 2, 5]), []
+
+    def in_this_process(rows, summarise, merge):
+        return summarise(symbols.to_batches(next(batch_sizes)))
+
+    monkeypatch.setattr(pseudo_likelihood, "reduce_partitions", in_this_process)
+    monkeypatch.setattr(pseudo_likelihood, "Shared", lambda spark, value: SimpleNamespace(get=lambda: value))
+    monkeypatch.setattr(Trainer, "step", lambda self, contexts, masked: targets.extend(masked.tolist()))
+    for epoch in range(SMALL.epochs):
+        pseudo_likelihood._train_epoch(encoded, untrained, SMALL, epoch)
+    assert sorted(targets) == list(range(SMALL.endings, SMALL.endings + 50))
+
+
 def test_training_and_scoring_at_once_equals_doing_one_after_the_other(spark, model):
     docs = documents(spark, chants(300, 0), partitions=3)
     together, apart = (in_order(rows) for rows in (train_and_score(docs, SMALL), score_documents(docs, model)))
