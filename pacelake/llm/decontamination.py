@@ -5,19 +5,26 @@ are looked up by their CGK keys, and each candidate is verified by its exact edi
 a reported match is always true, a verbatim copy is always found, and an edited one is found at the chosen recall.
 """
 
+import math
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import bounds_of, find, mix, ranges, row_sums
 from pacelake.llm.cgk import Walks
 from pacelake.llm.tasks import Shared, clean_text, per_text, stored
 from pacelake.llm.words import Words
+from pacelake.session import new_work_folder
+from pacelake.sources.folders import Folder
 
 # Walks drift apart over long strings, so a longer item is looked up by its parts. One of them has few enough edits.
 LONGEST_WINDOW = 64
@@ -25,6 +32,8 @@ LONGEST_WINDOW = 64
 _KEYS_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1 << 20
+# Hashing fills pools unevenly. With this much room, few overflow into a second block, which would cost a pass.
+_POOL_FILL = 0.9
 
 
 @dataclass(frozen=True)
@@ -32,7 +41,7 @@ class Search:
     """What counts as a match, and how hard it is looked for.
 
     A passage matches if at most `edit_share` of the item's words, rounded down, must be edited. `recall` holds for
-    passages right at that limit; closer ones are found more often. The benchmark is broadcast in blocks of at most
+    passages right at that limit; closer ones are found more often. The benchmark is indexed in blocks of at most
     about `block_bytes`, and each block takes one pass over the documents.
     """
 
@@ -209,6 +218,24 @@ class _WindowTable:
                 yield found, self._items[windows], self._offsets[windows]
 
 
+@dataclass
+class _StoredIndex:
+    """An `ItemIndex` in a file that every executor can reach."""
+
+    uri: str
+
+    def write(self, index: ItemIndex) -> None:
+        files, path = FileSystem.from_uri(self.uri)
+        with files.open_output_stream(path) as file:
+            file.write(cloudpickle.dumps(index))
+
+    @cached_property
+    def index(self) -> ItemIndex:
+        files, path = FileSystem.from_uri(self.uri)
+        with files.open_input_file(path) as file:
+            return pickle.loads(file.read())
+
+
 def _portions(sizes: np.ndarray, most: int) -> list[np.ndarray]:
     """The indexes of all `sizes`, in runs whose sum without the last one is below `most`."""
     cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // most)) + 1
@@ -232,16 +259,31 @@ def _match_type(benchmark: DataFrame) -> str:
     return f"struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()}, edits: long, end_word: long>"
 
 
-def _item_blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in benchmark.select("item_id", clean_text()).toLocalIterator():
-        block.append(item)
-        size += len(item.text.encode()) + 8
-        if size >= most_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _index_blocks(benchmark: DataFrame, search: Search) -> list[_StoredIndex]:
+    """Deal the items into hashed pools, which executors cut into blocks and index. Only file names are collected."""
+    spark, size = benchmark.sparkSession, (F.octet_length("text").cast("long") + 8).alias("size")
+    items = stored(benchmark.select("item_id", clean_text()).groupBy("item_id", "text").count().select("*", size))
+    total = items.agg(F.sum("size")).first()[0]
+    if not total:
+        return []
+    pools = 1 if total <= search.block_bytes else math.ceil(total / (_POOL_FILL * search.block_bytes))
+    folder = Folder(spark, new_work_folder(spark))
+    folder.create()
+    root = folder.uri()
+
+    def index_pool(pool: pa.Table) -> pa.Table:
+        # The keys depend on the order of the texts, which a shuffle does not keep.
+        pool, names = pool.sort_by("text"), []
+        for some in _portions(pool["size"].to_numpy(), search.block_bytes):
+            rows = pool.take(some).to_pylist()
+            item_ids, texts = ([row[name] for row in rows for _ in range(row["count"])] for name in ("item_id", "text"))
+            # Each attempt of a task writes files of its own, so a half-written one is never named in the result.
+            names.append(uuid.uuid4().hex)
+            _StoredIndex(f"{root}/{names[-1]}").write(ItemIndex(item_ids, texts, search))
+        return pa.table({"name": names})
+
+    dealt = items.withColumn("pool", F.pmod(F.xxhash64("item_id", "text"), F.lit(pools))).groupBy("pool")
+    return [_StoredIndex(f"{root}/{row.name}") for row in dealt.applyInArrow(index_pool, "name string").collect()]
 
 
 def _searches(benchmark: DataFrame, search: Search) -> Iterator[Column]:
@@ -249,13 +291,12 @@ def _searches(benchmark: DataFrame, search: Search) -> Iterator[Column]:
     if not (0 <= search.edit_share < 0.5 and 0 < search.recall < 1):
         raise ValueError("edit_share must be at least 0 and below 0.5, and recall between 0 and 1.")
 
-    def matches(index: Shared[ItemIndex]) -> Column:
+    def matches(block: Shared[_StoredIndex]) -> Column:
         fields = f"matches array<{_match_type(benchmark)}>"
-        return per_text(lambda texts: {"matches": index.get().matches(texts)}, fields)["matches"]
+        return per_text(lambda texts: {"matches": block.get().index.matches(texts)}, fields)["matches"]
 
-    for block in _item_blocks(benchmark, search.block_bytes):
-        item_ids, texts = map(list, zip(*block))
-        yield matches(Shared(benchmark.sparkSession, ItemIndex(item_ids, texts, search)))
+    for block in _index_blocks(benchmark, search):
+        yield matches(Shared(benchmark.sparkSession, block))
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:

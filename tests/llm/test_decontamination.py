@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -111,6 +112,24 @@ def test_a_benchmark_in_blocks_gives_the_same_and_an_empty_one_nothing(spark):
     assert values(find_contamination(docs, benchmark.limit(0)), "contaminated") == [False] * 3
 
 
+def test_the_items_are_indexed_by_executors_in_bounded_blocks(spark, monkeypatch):
+    items = [prose(20, seed) for seed in range(12)]
+    benchmark, search = frame(spark, ITEMS, list(enumerate(items))), Search(block_bytes=1000)
+    build, own_process = ItemIndex.__init__, os.getpid()
+
+    def build_elsewhere(*arguments) -> None:
+        if os.getpid() == own_process:
+            raise AssertionError("An index was built outside the executors.")
+        build(*arguments)
+
+    monkeypatch.setattr(ItemIndex, "__init__", build_elsewhere)
+    found = find_contamination(documents(spark, [" ".join(items), items[5], prose(50, 99)]), benchmark, search)
+    assert values(found, "doc_id", "n_matches") == [(0, 12), (1, 1), (2, 0)]
+    for block in decontamination._index_blocks(benchmark, search):
+        sizes = sorted(len(items[item]) for item, *_ in block.index.matches(pa.array([" ".join(items)]))[0])
+        assert sum(sizes[:-1]) < search.block_bytes < sum(map(len, items))
+
+
 def test_the_sample_documents_with_an_item_are_found_and_no_others(spark, sample_dir):
     def plain(table: str, key: str) -> dict[int, str]:
         rows = values(read_table(spark, sample_dir, table), key, "text")
