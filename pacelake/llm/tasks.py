@@ -2,20 +2,20 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pacelake.llm.words import BLOCK_BYTES, blocks
-from pacelake.session import new_work_folder
+from pacelake.session import new_work_folder, temporary_settings
 
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
@@ -24,6 +24,9 @@ Columns = Mapping[str, np.ndarray | list | pa.Array]
 # No single process merges many more summaries than this.
 FAN_IN = 16
 
+# Has Spark give up the shuffle files of a write as soon as it has ended.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Shared(Generic[T]):
     """A model of bounded size that each Python worker unpacks once and keeps from task to task."""
@@ -100,8 +103,34 @@ def reduce_partitions(
     return merged(row.summary for row in summaries.collect())
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows` computed once and read back from the shared work folder, where they outlast any executor."""
-    path = new_work_folder(rows.sparkSession)
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """`rows` computed once and read back from a new `path` or the shared work folder, so they outlast any executor."""
+    path = path or new_work_folder(rows.sparkSession)
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_in_passes(parts: Iterable[DataFrame]) -> DataFrame:
+    """The union of some `parts`, `stored` one after another. Spark frees each one's shuffle before the next begins."""
+    done = []
+    for part in parts:
+        with temporary_settings(part.sparkSession, FREE_SHUFFLES):
+            done.append(stored(part))
+    return reduce(DataFrame.union, done)
+
+
+def numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`rows` with their `position` from 0 along `order` among those of their `key`, and the `width`, their number.
+
+    Rows are sorted into ranges of equal size, so a large key spreads over many tasks, even if its rows are equal. They
+    are stored before and after, so that a lost task cannot change a number. The key must not be null.
+    """
+    unique = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+    ranged = unique.repartitionByRange(key, *order, "_row").sortWithinPartitions(key, *order)
+    placed = stored(ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    stretches = placed.groupBy(key, "_range").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+    whole = Window.partitionBy(key)
+    shift = F.sum("size").over(whole.orderBy("_range")) - F.col("size") - F.col("first")
+    shifts = stretches.select(key, "_range", shift.alias("_shift"), F.sum("size").over(whole).alias("width"))
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    return placed.join(shifts, [key, "_range"]).select(*rows.columns, position, "width")
