@@ -1,14 +1,18 @@
-"""Each operator applied to the tables of a source folder: `documents`, and where needed `labels` and `benchmark`."""
+"""Each operator applied to the tables of a source folder: `documents`, `labels`, `benchmark` and `embeddings`."""
 
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacelake.llm.collisions import CollisionSearch
 from pacelake.llm.cotraining import classify_quality
 from pacelake.llm.decontamination import find_contamination
+from pacelake.llm.embedding_dedup import embedding_groups
 from pacelake.llm.inputs import read_table, standard_encoder
+from pacelake.llm.lexical_search import build_index
 from pacelake.llm.licenses import scan_licenses, train_license_classifier
+from pacelake.llm.merkle import Manifest, build_manifest
 from pacelake.llm.packing import pack_documents
 from pacelake.llm.pseudo_likelihood import train_and_score
 from pacelake.llm.repetition import measure_repetition
@@ -19,6 +23,7 @@ from pacelake.llm.wordpiece import PieceAutomaton, count_pieces
 from pacelake.session import new_work_folder
 
 REPETITION_SQL_FILE = Path(__file__).with_name("repetition_counts.sql")
+RANKING_SQL_FILE = Path(__file__).with_name("bm25_ranking.sql")
 
 
 def pseudo_likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,3 +79,25 @@ def training_shards(
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability that each document is of good quality, co-trained from the labelled ones."""
     return classify_quality(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str, index_dir: str | None = None, k: int = 20) -> DataFrame:
+    """Index all documents, and rank them by BM25 for each benchmark item."""
+    index = build_index(read_table(spark, source_dir, "documents"), index_dir)
+    return index.search(read_table(spark, source_dir, "benchmark"), k)
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents, and return each one's inclusion proof."""
+    docs = read_table(spark, source_dir, "documents")
+    return build_manifest(docs, manifest_dir).audit(docs)
+
+
+def manifest_audit(spark: SparkSession, source_dir: str, manifest_dir: str) -> DataFrame:
+    """Which documents of an earlier manifest are intact, changed or missing."""
+    return Manifest(spark, manifest_dir).audit(read_table(spark, source_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vector's group of near duplicates: those of its label, linked at a cosine of 0.98 or more."""
+    return embedding_groups(read_table(spark, source_dir, "embeddings"), CollisionSearch(threshold=0.98))
