@@ -4,7 +4,7 @@ Archives of known runs are never opened. The others are checked, each run's firs
 that is decoded. So archives are shuffled while still compressed, and decoded samples never cross the network.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,21 @@ from pacelake.functions.rules import first_label
 from pacelake.operators.ranking import first_per_key
 from pacelake.schemas import RUN, SIGNALS, SIGNAL_COLUMNS
 from pacelake.session import ship_with_tasks
-from pacelake.sources.fit import CorruptArchive, Recording
+from pacelake.sources.fit import RECORD_FIELDS, CorruptArchive, count_records, read_records
 
 ship_with_tasks(__name__)
 
 DOWNLOAD_ORDER = ["fetched_at", "archive_id"]
 
+# The documented fields that have no column of their own, and go into the map `extra`.
+EXTRA_FIELDS = [name for name, *_ in RECORD_FIELDS.values() if name not in ("ts", *SIGNALS)]
+
 _SAMPLES = f"""
-    athlete_id bigint, activity_id string, archive_id bigint, record_no bigint, ts timestamp_ntz, {SIGNAL_COLUMNS}"""
+    athlete_id bigint, activity_id string, archive_id bigint, record_no bigint, ts timestamp_ntz, {SIGNAL_COLUMNS},
+    extra map<string, double>"""
 
-# Archives decoded at a time. Samples take over ten times the room of the archive they come from.
-_DECODED_TOGETHER = 64
+# Samples take over ten times the room of the archive they come from, so they are handed on in batches of this many.
+_DECODED_TOGETHER = 50_000
 
 
 def _activity_id() -> Column:
@@ -41,7 +45,7 @@ def of_runs(archives: DataFrame) -> DataFrame:
 
 def _examine(content: bytes | None) -> tuple[str | None, int]:
     try:
-        return None, Recording(content).record_count
+        return None, count_records(content)
     except CorruptArchive as error:
         return str(error), 0
 
@@ -74,25 +78,47 @@ def first_sound(inspected: DataFrame) -> DataFrame:
     return first_per_key(inspected.where("fault IS NULL"), RUN, DOWNLOAD_ORDER)
 
 
+def _extras(records: dict[str, np.ndarray]) -> pa.Array:
+    values = np.column_stack([records[name] for name in EXTRA_FIELDS])
+    rows, fields = np.nonzero(~np.isnan(values))
+    bounds = pa.array(np.searchsorted(rows, np.arange(len(values) + 1)), pa.int32())
+    return pa.MapArray.from_arrays(bounds, pa.array(EXTRA_FIELDS).take(fields), pa.array(values[rows, fields]))
+
+
+def _as_samples(owners: pa.RecordBatch, pieces: Sequence[dict[str, np.ndarray]]) -> pa.RecordBatch:
+    records = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
+    keys = dict(zip(owners.column_names, owners.take(records["owner"]).columns))
+    columns = {name: pa.array(records[name], from_pandas=True) for name in ("record_no", "ts", *SIGNALS)}
+    return pa.record_batch(keys | columns | {"extra": _extras(records)})
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset in range(0, batch.num_rows, _DECODED_TOGETHER):
-            part = batch.slice(offset, _DECODED_TOGETHER)
-            runs = [Recording(content.as_py()).records() for content in part["content"]]
-            counts = [len(run["ts"]) for run in runs]
-            owners = part.drop_columns("content").take(np.repeat(np.arange(len(runs)), counts))
-            columns = dict(zip(owners.column_names, owners.columns))
-            columns["record_no"] = np.concatenate([np.arange(1, count + 1) for count in counts])
-            for name in ("ts", *SIGNALS):
-                columns[name] = pa.array(np.concatenate([run[name] for run in runs]), from_pandas=True)
-            yield pa.record_batch(columns)
+        owners, pieces, held = batch.drop_columns("content"), [], 0
+        for owner, content in enumerate(batch["content"]):
+            first = 1
+            for records in read_records(content.as_py()):
+                count = len(records["ts"])
+                pieces.append(records | {"owner": np.full(count, owner), "record_no": first + np.arange(count)})
+                first, held = first + count, held + count
+                if held >= _DECODED_TOGETHER:
+                    yield _as_samples(owners, pieces)
+                    pieces, held = [], 0
+        if pieces:
+            yield _as_samples(owners, pieces)
 
 
 def decode(sound: DataFrame) -> DataFrame:
-    """One sample per record of each sound archive, with its `archive_id` and its `record_no` from 1."""
+    """One sample per record of each sound archive, with its `archive_id`, its `record_no` from 1, and its `extra`."""
     return sound.select(*RUN, "archive_id", "content").mapInArrow(_decode, _SAMPLES)
 
 
+def extra_fields(samples: DataFrame) -> DataFrame:
+    """One row for each `field` that a decoded sample has beyond the signals, with its `value`."""
+    fields = samples.select(*RUN, "record_no", "ts", F.explode("extra").alias("field", "value"))
+    return fields.select(*RUN, "record_no", "field", "ts", "value")
+
+
 def audit(archives: DataFrame, inspected: DataFrame) -> DataFrame:
     """The `status` of every archive, given the findings of `inspect_new` on those of unknown runs."""
     findings = inspected.select(*RUN, *DOWNLOAD_ORDER, "fault", "record_count").distinct()

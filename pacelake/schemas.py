@@ -2,6 +2,7 @@
 
 ATHLETE = ["athlete_id"]
 RUN = ["athlete_id", "activity_id"]
+FILE = ["athlete_id", "file_name"]
 DOCUMENT_DAY = ["athlete_id", "doc_date"]
 DOCUMENT = ["athlete_id", "kind", "doc_date"]
 
@@ -182,5 +183,5 @@ SILVER = {
         weight_kg double, duration_sec double""",
     "runs": f"""
         athlete_id bigint, activity_id string, ts timestamp_ntz, {SIGNAL_COLUMNS}, synced_at timestamp_ntz,
-        archive_id bigint, record_no bigint, run_month date""",
+        archive_id bigint, record_no bigint, extra map<string, double>, run_month date""",
 }

@@ -1,10 +1,14 @@
-"""The record messages of a zipped FIT file, as columns. All other messages and fields are skipped."""
+"""The record messages of a zipped FIT file, as columns. Other messages, and undocumented fields, are skipped.
+
+A file is inflated, checked and decoded chunk by chunk, so its size does not matter.
+"""
 
 import io
 import lzma
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import IO
 
@@ -31,16 +35,26 @@ RECORD_FIELDS = {
     85: ("step_length", "u2", 10, 0),
     78: ("enhanced_altitude", "u4", 5, 500),
     13: ("temperature", "i1", 1, 0),
-    6: ("enhanced_speed", "u2", 1000, 0),
-    2: ("enhanced_altitude", "u2", 5, 500),
+    0: ("position_lat", "i4", 1, 0),
+    1: ("position_long", "i4", 1, 0),
+    2: ("altitude", "u2", 5, 500),
+    6: ("speed", "u2", 1000, 0),
+    9: ("grade", "i2", 100, 0),
+    29: ("accumulated_power", "u4", 1, 0),
+    31: ("gps_accuracy", "u1", 1, 0),
+    32: ("vertical_speed", "i2", 1000, 0),
+    33: ("calories", "u2", 1, 0),
+    40: ("stance_time_percent", "u2", 100, 0),
+    53: ("fractional_cadence", "u1", 128, 0),
+    84: ("stance_time_balance", "u2", 100, 0),
 }
 TIME_FIELD = 253
 
-# The narrow fields of older watches, each with the wide field that takes its place where a record has both.
+# The narrow fields of older watches, each with the wide field that it also fills where a record lacks that one.
 WIDER_FIELDS = {6: 73, 2: 78}
 
-# A day of records, one a second, takes under 10 MB. A file far beyond that is set aside, not inflated.
-MAX_FIT_BYTES = 256 << 20
+CHUNK_BYTES = 4 << 20
+_LONGEST_MESSAGE = 1 + 2 * 255 * 255
 
 # Bits of the byte with which a message starts.
 _LOCAL_TYPE, _DEVELOPER_FIELDS, _DEFINITION, _COMPRESSED_TIME = 0x0F, 0x20, 0x40, 0x80
@@ -63,21 +77,61 @@ class CorruptArchive(Exception):
     """An archive that is not a ZIP whose first member is a complete FIT file with a right checksum."""
 
 
-def _read_fit_file(member: IO[bytes]) -> bytes:
-    """As many bytes as the header announces. The rest is only passed over, for the ZIP's own checksum."""
+class _Checksum:
+    """Bytes followed by their CRC-16/ARC are, as a little-endian polynomial, a multiple of x^16 + x^14 + x + 1.
+
+    Over GF(2), stretching all exponents by a power of two gives a multiple of that divisor. Long division
+    can therefore clear half of the bits in a few big-integer steps, instead of looping over bytes.
+    """
+
+    def __init__(self) -> None:
+        self.remainder, self._place, self._pending_bits = 0, 1, 0
+
+    def add(self, data: bytes) -> None:
+        """Take in the next bytes."""
+        self._place, self._pending_bits = self._reduced(self._place << self._pending_bits), 8 * len(data)
+        own = self._reduced(int.from_bytes(data, "little"))
+        for bit in range(self._place.bit_length()):
+            self.remainder ^= own * (self._place & 1 << bit)
+        self.remainder = self._reduced(self.remainder)
+
+    @staticmethod
+    def _reduced(remainder: int) -> int:
+        while (degree := remainder.bit_length() - 1) >= 16:
+            stretch = 1 << ((degree // 16).bit_length() - 1)
+            quotient = remainder >> 16 * stretch
+            remainder ^= (quotient << 16 * stretch) ^ (quotient << 14 * stretch) ^ (quotient << stretch) ^ quotient
+        return remainder
+
+
+def _read_fit_file(member: IO[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """The messages in chunks, each with whether it is the last. Both checksums are checked before that one."""
+    checksum = _Checksum()
+
+    def read(length: int) -> bytes:
+        if len(data := member.read(length)) < length:
+            raise CorruptArchive("FIT file is cut off")
+        checksum.add(data)
+        return data
+
     header = member.read(12)
     if len(header) < 12 or header[0] not in (12, 14) or header[8:12] != b".FIT":
         raise CorruptArchive("first member is no FIT file")
-    length = header[0] + int.from_bytes(header[4:8], "little") + 2
-    data = header + member.read(min(length, MAX_FIT_BYTES) - len(header))
-    if len(data) < length:
-        raise CorruptArchive("FIT file is too large" if len(data) == MAX_FIT_BYTES else "FIT file is cut off")
-    while member.read(1 << 20):
+    checksum.add(header)
+    read(header[0] - len(header))
+    left = int.from_bytes(header[4:8], "little")
+    while left > CHUNK_BYTES:
+        yield read(CHUNK_BYTES), False
+        left -= CHUNK_BYTES
+    last = read(left + 2)
+    while member.read(CHUNK_BYTES):
         pass
-    return data
+    if checksum.remainder:
+        raise CorruptArchive("wrong FIT checksum")
+    yield last[:-2], True
 
 
-def _first_member(content: bytes | None) -> bytes:
+def _first_member(content: bytes | None) -> Iterator[tuple[bytes, bool]]:
     if not content:
         raise CorruptArchive("no content")
     try:
@@ -85,31 +139,11 @@ def _first_member(content: bytes | None) -> bytes:
             if not archive.infolist():
                 raise CorruptArchive("ZIP has no member")
             with archive.open(archive.infolist()[0]) as member:
-                return _read_fit_file(member)
+                yield from _read_fit_file(member)
     except _ZIP_ERRORS as error:
         raise CorruptArchive(f"unreadable ZIP: {error}") from error
 
 
-def _ends_with_its_checksum(data: bytes) -> bool:
-    """Bytes followed by their CRC-16/ARC are, as a little-endian polynomial, a multiple of x^16 + x^14 + x + 1.
-
-    Over GF(2), stretching all exponents by a power of two gives a multiple of that divisor. Long division
-    can therefore clear half of the bits in a few big-integer steps, instead of looping over bytes.
-    """
-    remainder = int.from_bytes(data, "little")
-    while (degree := remainder.bit_length() - 1) >= 16:
-        stretch = 1 << ((degree // 16).bit_length() - 1)
-        quotient = remainder >> 16 * stretch
-        remainder ^= (quotient << 16 * stretch) ^ (quotient << 14 * stretch) ^ (quotient << stretch) ^ quotient
-    return remainder == 0
-
-
-def _messages(data: bytes) -> bytes:
-    if not _ends_with_its_checksum(data):
-        raise CorruptArchive("wrong FIT checksum")
-    return data[data[0] : -2]
-
-
 @dataclass(frozen=True)
 class _Layout:
     """What a definition says of its data messages: their size, and the (number, offset) of known fields."""
@@ -133,80 +167,98 @@ def _read_definition(messages: bytes, start: int, has_developer_fields: bool) ->
     if has_developer_fields:
         start, end = end + 1, end + 1 + 3 * messages[end]
         size += sum(width for _, width, _ in struct.iter_unpack("BBB", messages[start:end]))
-    fields = tuple(field for field in known.items() if WIDER_FIELDS.get(field[0]) not in known)
-    return _Layout(size, message_number == RECORD_MESSAGE, byte_order, fields), end
-
+    return _Layout(size, message_number == RECORD_MESSAGE, byte_order, tuple(known.items())), end
+
+
+class _Reader:
+    """Walks through the messages of one chunk after another, and knows where the records of the present one start."""
+
+    def __init__(self) -> None:
+        self._messages, self._position = b"", 0
+        self._defined: dict[int, _Layout] = {}
+        self._starts: dict[_Layout, list[int]] = {}
+        # Compressed times are five bits, and are completed from the last time that any message has given.
+        self._stamps: list[tuple[str, int]] = []
+        self._completed: dict[int, float] = {}
+        self._seconds = np.nan
+
+    def advance(self, chunk: bytes, is_last: bool) -> int:
+        """Move on to the next chunk, and count its records. A message that may reach beyond it waits."""
+        self._settle_time()
+        self._messages, self._completed = self._messages[self._position :] + chunk, {}
+        try:
+            starts = self._locate(len(self._messages) - (0 if is_last else _LONGEST_MESSAGE))
+        except (LookupError, struct.error) as error:
+            raise CorruptArchive("FIT message is undefined or cut off") from error
+        if self._position > len(self._messages):
+            raise CorruptArchive("last FIT message is cut off")
+        self._starts = {layout: found for layout, found in starts.items() if layout.is_record and found}
+        return sum(map(len, self._starts.values()))
 
-class _Clock:
-    """Completes compressed times, which are five bits, from the last time that any message has given."""
-
-    def __init__(self, messages: bytes):
-        self.stamps: list[tuple[str, int]] = []
-        self.completed: dict[int, float] = {}
-        self._messages, self._seconds = messages, np.nan
+    def records(self) -> dict[str, np.ndarray]:
+        """The columns of the present chunk."""
+        file_order = np.sort(np.concatenate([[], *self._starts.values()]))
+        columns = {name: np.full(len(file_order), np.nan) for name, *_ in RECORD_FIELDS.values()}
+        for layout, found in self._starts.items():
+            starts = np.array(found)
+            values = {number: self._values_at(starts + offset, number, layout) for number, offset in layout.fields}
+            widened = {wide: values[narrow] for narrow, wide in WIDER_FIELDS.items() if narrow in values}
+            rows = np.searchsorted(file_order, starts)
+            for number, own in (widened | values).items():
+                columns[RECORD_FIELDS[number][0]][rows] = own
+        if self._completed:
+            columns["ts"] = np.fromiter(map(self._completed.get, file_order, columns["ts"]), float)
+        columns["ts"] = FIT_EPOCH + columns["ts"].astype("timedelta64[s]")
+        return columns
 
-    def complete(self, start: int, bits: int) -> None:
-        """Note the time of the message at `start`; NaN if no message before it has one."""
-        given = (struct.unpack_from(f"{order}I", self._messages, place)[0] for order, place in reversed(self.stamps))
-        last = next((seconds for seconds in given if seconds != _NO_TIME), self._seconds)
-        self.completed[start] = self._seconds = last + (bits - last) % (_TIME_BITS + 1)
-        self.stamps.clear()
+    def _locate(self, end: int) -> dict[_Layout, list[int]]:
+        """Where the fields start of each data message that begins before `end`, by layout."""
+        starts: dict[_Layout, list[int]] = {}
 
+        def tracked(layout: _Layout) -> tuple[_Layout, int | None, list[int]]:
+            return layout, dict(layout.fields).get(TIME_FIELD), starts.setdefault(layout, [])
 
-def _locate_records(messages: bytes, clock: _Clock) -> dict[_Layout, list[int]]:
-    """Where the fields of each record start, by layout."""
-    starts: dict[_Layout, list[int]] = {}
-    defined: dict[int, tuple[_Layout, int | None, list[int]]] = {}
-    position, end = 0, len(messages)
-    try:
+        defined = {local: tracked(layout) for local, layout in self._defined.items()}
+        messages, position = self._messages, 0
         while position < end:
             header, position = messages[position], position + 1
             if header & _COMPRESSED_TIME:
                 layout, _, found = defined[header >> 5 & 3]
-                clock.complete(position, header & _TIME_BITS)
+                self._settle_time()
+                self._seconds += ((header & _TIME_BITS) - self._seconds) % (_TIME_BITS + 1)
+                self._completed[position] = self._seconds
             elif header & _DEFINITION:
                 layout, position = _read_definition(messages, position, bool(header & _DEVELOPER_FIELDS))
-                time_offset = dict(layout.fields).get(TIME_FIELD)
-                defined[header & _LOCAL_TYPE] = layout, time_offset, starts.setdefault(layout, [])
+                defined[header & _LOCAL_TYPE], self._defined[header & _LOCAL_TYPE] = tracked(layout), layout
                 continue
             else:
                 layout, time_offset, found = defined[header & _LOCAL_TYPE]
                 if time_offset is not None:
-                    clock.stamps.append((layout.byte_order, position + time_offset))
+                    self._stamps.append((layout.byte_order, position + time_offset))
             found.append(position)
             position += layout.size
-    except (LookupError, struct.error) as error:
-        raise CorruptArchive("FIT message is undefined or cut off") from error
-    if position > end:
-        raise CorruptArchive("last FIT message is cut off")
-    return {layout: found for layout, found in starts.items() if layout.is_record and found}
+        self._position = position
+        return starts
 
+    def _settle_time(self) -> None:
+        given = (struct.unpack_from(f"{order}I", self._messages, place)[0] for order, place in reversed(self._stamps))
+        self._seconds = next((seconds for seconds in given if seconds != _NO_TIME), self._seconds)
+        self._stamps.clear()
 
-class Recording:
-    """The FIT file in an archive. Building one checks it whole and raises `CorruptArchive` if it is unsound."""
+    def _values_at(self, positions: np.ndarray, number: int, layout: _Layout) -> np.ndarray:
+        _, code, scale, offset = RECORD_FIELDS[number]
+        dtype = np.dtype(layout.byte_order + code)
+        stored = np.ndarray(len(self._messages) - dtype.itemsize + 1, dtype, self._messages, strides=1)[positions]
+        return np.where(stored == np.iinfo(code).max, np.nan, stored / scale - offset)
 
-    def __init__(self, archive: bytes | None):
-        self._messages = _messages(_first_member(archive))
-        self._clock = _Clock(self._messages)
-        self._starts = _locate_records(self._messages, self._clock)
-        self.record_count = sum(map(len, self._starts.values()))
 
-    def records(self) -> dict[str, np.ndarray]:
-        """`ts` and the scaled signals in file order, with NaT and NaN for what is absent or marked missing."""
-        columns = {name: np.full(self.record_count, np.nan) for name, *_ in RECORD_FIELDS.values()}
-        starts_by_layout = {layout: np.array(starts) for layout, starts in self._starts.items()}
-        file_order = np.sort(np.concatenate([[], *starts_by_layout.values()]))
-        for layout, starts in starts_by_layout.items():
-            rows = np.searchsorted(file_order, starts)
-            for number, position in layout.fields:
-                name, code, scale, offset = RECORD_FIELDS[number]
-                stored = self._values_at(starts + position, np.dtype(layout.byte_order + code))
-                columns[name][rows] = np.where(stored == np.iinfo(code).max, np.nan, stored / scale - offset)
-        if self._clock.completed:
-            columns["ts"] = np.fromiter(map(self._clock.completed.get, file_order, columns["ts"]), float)
-        columns["ts"] = FIT_EPOCH + columns["ts"].astype("timedelta64[s]")
-        return columns
+def count_records(archive: bytes | None) -> int:
+    """The number of records in an archive. It is checked whole, and raises `CorruptArchive` if it is unsound."""
+    reader = _Reader()
+    return sum(reader.advance(*chunk) for chunk in _first_member(archive))
+
 
-    def _values_at(self, positions: np.ndarray, dtype: np.dtype) -> np.ndarray:
-        count = len(self._messages) - dtype.itemsize + 1
-        return np.ndarray(count, dtype, self._messages, strides=1)[positions]
+def read_records(archive: bytes | None) -> Iterator[dict[str, np.ndarray]]:
+    """The scaled `RECORD_FIELDS` in file order, chunk by chunk, with NaT and NaN for what is absent or missing."""
+    reader = _Reader()
+    return (reader.records() for chunk in _first_member(archive) if reader.advance(*chunk))

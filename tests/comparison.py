@@ -20,8 +20,8 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-    order = exact + [name for name in table.column_names if name not in exact]
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    order = [field.name for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
     return table.sort_by([(name, "ascending") for name in order]).to_pylist()
 
 

@@ -23,7 +23,22 @@ FIELDS = {
     "temperature": (13, "b", 1, 0),
 }
 OLDER_FIELDS = {"enhanced_speed": (6, "H", 1000, 0), "enhanced_altitude": (2, "H", 5, 500)}
-MISSING = {"I": 0xFFFFFFFF, "H": 0xFFFF, "B": 0xFF, "b": 0x7F}
+EXTRA_FIELDS = {
+    "position_lat": (0, "i", 1, 0),
+    "position_long": (1, "i", 1, 0),
+    "altitude": (2, "H", 5, 500),
+    "speed": (6, "H", 1000, 0),
+    "grade": (9, "h", 100, 0),
+    "accumulated_power": (29, "I", 1, 0),
+    "gps_accuracy": (31, "B", 1, 0),
+    "vertical_speed": (32, "h", 1000, 0),
+    "calories": (33, "H", 1, 0),
+    "stance_time_percent": (40, "H", 100, 0),
+    "fractional_cadence": (53, "B", 128, 0),
+    "stance_time_balance": (84, "H", 100, 0),
+}
+ALL_FIELDS = FIELDS | EXTRA_FIELDS
+MISSING = {"I": 0xFFFFFFFF, "H": 0xFFFF, "B": 0xFF, "i": 0x7FFFFFFF, "h": 0x7FFF, "b": 0x7F}
 
 
 def crc(data: bytes) -> int:
@@ -38,13 +53,13 @@ def crc(data: bytes) -> int:
 def messages(records: list[dict], order: str = "<", local: int = 0, number: int = 20, extras: bool = False) -> bytes:
     """A definition of the first record's fields and a data message per record; with `extras`, also foreign fields."""
     names = list(records[0])
-    fields = [(FIELDS[name][0], struct.calcsize(FIELDS[name][1]), 0) for name in names] + [(140, 3, 0)] * extras
+    fields = [(ALL_FIELDS[name][0], struct.calcsize(ALL_FIELDS[name][1]), 0) for name in names] + [(140, 3, 0)] * extras
     data = struct.pack(f"{order}BBBHB", 0x40 | 0x20 * extras | local, 0, order == ">", number, len(fields))
     data += b"".join(map(bytes, fields)) + bytes([1, 0, 2, 0]) * extras
     for record in records:
         data += bytes([local])
         for name in names:
-            _, code, scale, offset = FIELDS[name]
+            _, code, scale, offset = ALL_FIELDS[name]
             value = record[name] and (record[name] - EPOCH).total_seconds() if name == "ts" else record[name]
             data += struct.pack(order + code, MISSING[code] if value is None else round((value + offset) * scale))
         data += b"\x40" * 5 * extras
@@ -100,7 +115,7 @@ def read_plainly(content: bytes | None) -> list[dict] | None:
             raw = {field: stream.read(size) for field, size in fields}
             message = dict.fromkeys(FIELDS) | {
                 name: _value(name, *coding, raw[field], order)
-                for name, (field, *coding) in [*OLDER_FIELDS.items(), *FIELDS.items()]
+                for name, (field, *coding) in [*OLDER_FIELDS.items(), *ALL_FIELDS.items()]
                 if len(raw.get(field, b"")) == struct.calcsize(coding[0])
             }
             if is_compressed and last:
@@ -109,5 +124,6 @@ def read_plainly(content: bytes | None) -> list[dict] | None:
                 message["ts"] = last
             last = message["ts"] or last
             if number == 20:
-                records.append(message)
+                extra = {name: value for name in EXTRA_FIELDS if (value := message.pop(name, None)) is not None}
+                records.append(message | {"extra": extra})
     return records

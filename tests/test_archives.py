@@ -12,22 +12,28 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pacelake.plans import silver, streams
-from pacelake.sources.fit import CorruptArchive, Recording
+from pacelake.sources import fit
+from pacelake.sources.fit import CorruptArchive, count_records, read_records
 from pacelake.sources.lake import Lake
 from tests.builders import at, day, download, run, values
 from tests.comparison import assert_same_rows, run_sql
-from tests.fit_files import EPOCH, FIELDS, MISSING, fit_file, messages, read_plainly, recording, zipped
+from tests.fit_files import ALL_FIELDS, EPOCH, MISSING, fit_file, messages, read_plainly, recording, zipped
+
+
+def decoded(archive: bytes) -> list[dict]:
+    pieces = ({name: pa.array(own, from_pandas=True) for name, own in piece.items()} for piece in read_records(archive))
+    return [record for piece in pieces for record in pa.table(piece).to_pylist()]
 
 
 def _field_values(name: str) -> st.SearchStrategy:
-    _, code, scale, offset = FIELDS[name]
-    stored = st.integers(-128 if code == "b" else 0, MISSING[code] - 1)
+    _, code, scale, offset = ALL_FIELDS[name]
+    stored = st.integers(-MISSING[code] - 1 if code.islower() else 0, MISSING[code] - 1)
     return st.none() | stored.map(lambda n: EPOCH + timedelta(seconds=n) if name == "ts" else n / scale - offset)
 
 
 @st.composite
 def _segments(draw) -> tuple[list[dict], bytes]:
-    names = draw(st.lists(st.sampled_from(list(FIELDS)), min_size=1, unique=True))
+    names = draw(st.lists(st.sampled_from(list(ALL_FIELDS)), min_size=1, unique=True))
     records = [{name: draw(_field_values(name)) for name in names} for _ in range(draw(st.integers(1, 4)))]
     number = draw(st.sampled_from([20, 20, 21]))
     body = messages(records, draw(st.sampled_from("<>")), draw(st.integers(0, 2)), number, draw(st.booleans()))
@@ -38,8 +44,21 @@ def _segments(draw) -> tuple[list[dict], bytes]:
 @given(segments=st.lists(_segments(), max_size=5), header_length=st.sampled_from([12, 14]))
 def test_what_is_written_is_read_whatever_the_layout(segments, header_length):
     archive = zipped(fit_file(b"".join(body for _, body in segments), header_length), b"another member")
-    columns = {name: pa.array(column, from_pandas=True) for name, column in Recording(archive).records().items()}
-    assert pa.table(columns).to_pylist() == [dict.fromkeys(FIELDS) | row for records, _ in segments for row in records]
+    rows = [row for records, _ in segments for row in records]
+    widened = [{"enhanced_speed": row.get("speed"), "enhanced_altitude": row.get("altitude")} | row for row in rows]
+    assert decoded(archive) == [dict.fromkeys(ALL_FIELDS) | row for row in widened]
+
+
+def test_a_large_file_is_checked_and_decoded_chunk_by_chunk(monkeypatch):
+    timed = [messages([{"ts": at(0, hour), "power": hour}] * 2000, "<>"[hour % 2]) for hour in range(16)]
+    compressed = messages([{"heart_rate": 1}], local=1) + b"".join(bytes([0xA0 | n % 32, n % 200]) for n in range(6000))
+    sound = fit_file(compressed.join(timed))
+    whole = decoded(zipped(sound))
+    monkeypatch.setattr(fit, "CHUNK_BYTES", 20_011)
+    assert len(list(read_records(zipped(sound)))) > 10 and decoded(zipped(sound)) == whole
+    assert count_records(zipped(sound)) == len(whole) == 16 * 2000 + 15 * 6001
+    with pytest.raises(CorruptArchive, match="checksum"):
+        count_records(zipped(sound[:27] + bytes([sound[27] ^ 1]) + sound[28:]))
 
 
 BODY = messages([{"heart_rate": 140, "power": 200}] * 3)
@@ -63,7 +82,7 @@ BODY = messages([{"heart_rate": 140, "power": 200}] * 3)
 )
 def test_corrupt_archives_say_why(content, reason):
     with pytest.raises(CorruptArchive, match=reason):
-        Recording(content)
+        count_records(content)
 
 
 def test_any_flipped_bit_fails_the_checksum():
@@ -72,7 +91,7 @@ def test_any_flipped_bit_fails_the_checksum():
         damaged = bytearray(sound)
         damaged[bit // 8] ^= 1 << bit % 8
         with pytest.raises(CorruptArchive, match="checksum"):
-            Recording(zipped(bytes(damaged)))
+            count_records(zipped(bytes(damaged)))
 
 
 def test_random_damage_is_either_harmless_or_reported_as_corruption():
@@ -86,12 +105,12 @@ def test_random_damage_is_either_harmless_or_reported_as_corruption():
     for _ in range(3000):
         for content in (damaged(zipped(fit_file(body))), zipped(fit_file(damaged(body)))):
             try:
-                sound = Recording(content)
+                count = count_records(content)
             except CorruptArchive:
                 outcomes["corrupt"] += 1
             else:
                 outcomes["sound"] += 1
-                assert len(sound.records()["ts"]) == sound.record_count
+                assert sum(len(piece["ts"]) for piece in read_records(content)) == count
     assert min(outcomes["corrupt"], outcomes["sound"]) > 1000
 
 
@@ -171,9 +190,9 @@ def test_sample_archives_are_audited_as_by_the_plain_reader(spark, sample_dir, p
 
 
 def test_sample_archives_are_decoded_as_by_the_plain_reader(spark, sample_dir, plainly_read):
-    decoded = silver.silver_run_samples(spark, sample_dir).toArrow()
+    samples = silver.silver_run_samples(spark, sample_dir).toArrow()
     expected = [row | record | {"record_no": n} for row in plainly_read for n, record in enumerate(row["records"], 1)]
-    assert_same_rows(decoded, pa.Table.from_pylist(expected, decoded.schema))
+    assert_same_rows(samples, pa.Table.from_pylist(expected, samples.schema))
 
 
 def test_streamed_sample_archives_give_the_same_runs(spark, sample_dir, plainly_read):
