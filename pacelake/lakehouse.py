@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pacelake import views
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
+from pacelake.sources.lake import Lake
 
 
 class Lakehouse:
@@ -21,9 +22,14 @@ class Lakehouse:
         """Point the eight gold views at what is stored now."""
         views.publish_views(self.spark, self.feeds.lake.silver_tables())
 
-    def ask(self, statement: str) -> views.Answer:
-        """Answer a caller's SQL over the gold views, read-only and with at most 100 rows."""
-        return views.ask(self.spark, statement)
+    def ask(self, statement: str, seconds: float = views.TIME_LIMIT_SECONDS) -> views.Answer:
+        """Answer a caller's SQL over all athletes: read-only, with at most 100 rows, and within a time limit."""
+        return views.ask(self.spark, statement, seconds=seconds)
+
+    def athlete(self, athlete_id: int) -> views.AthleteViews:
+        """The gold views as stored now, with one athlete's rows alone; empty ones for an unknown athlete."""
+        root = self.feeds.lake.root.path
+        return views.AthleteViews(self.spark, athlete_id, lambda session: Lake(session, root).silver_tables())
 
     def reports(self, as_of: date) -> Reports:
         """The named queries for one day."""

@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Late data is never dropped, so streaming state grows with the history and belongs on disk.
+    # Streaming state grows with the number of athletes, and so belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,13 +36,26 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """A fresh path that every executor can reach: under `spark.checkpoint.dir`, or else under the warehouse."""
-    shared = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return f"{shared.rstrip('/')}/pacelake-work/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A fresh path that every executor can reach: under `spark.checkpoint.dir`, or else under the warehouse.
+
+    Spark's default warehouse lies on one machine. A cluster would lose rows there without any error, so it gets one.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if unquote(shared).rstrip("/") == f"file:{Path.cwd() / 'spark-warehouse'}" and context.master[:5] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{shared.rstrip('/')}/pacelake-work/{context.applicationId}/{uuid.uuid4().hex}"
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings and the executors of `spark`, but with views of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -51,7 +66,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
         return action()
 
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in running]
 

@@ -1,21 +1,33 @@
 """The gold views, and read-only SQL over them."""
 
+import operator
 import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
+from threading import Thread
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.schemas import SILVER
+from pacelake.session import separate_session
 from pacelake.sources.tables import empty
 
+Tables = Mapping[str, DataFrame]
+
 MAX_ROWS = 100
+TIME_LIMIT_SECONDS = 600
+
+# A statement may start one job after another, so an overdue one is cancelled at this interval until it has ended.
+_CANCEL_EVERY_SECONDS = 0.2
 
 # Plan nodes with which a SELECT can start a program (TRANSFORM ... USING) or call Java (reflect, java_method).
 _SIDE_EFFECTS = (
@@ -43,15 +55,17 @@ class Answer:
     message: str | None = None
 
 
-def publish_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+def publish_views(spark: SparkSession, tables: Tables, athlete_id: int | None = None) -> None:
     """Publish each of the eight silver tables as `gold_<name>`; one that is absent as an empty, typed view.
 
     For SQL that was written for one file per run, `gold_runs` also has `ts` as `timestamp`, and a `source_file` that
-    names the run.
+    names the run. With `athlete_id`, every view has that athlete's rows alone.
     """
     source_file = F.concat(F.lit("athlete_id="), "athlete_id", F.lit("/silver_run_"), "activity_id", F.lit(".parquet"))
     for name, schema in SILVER.items():
         rows = tables[name] if name in tables else empty(spark, schema)
+        if athlete_id is not None:
+            rows = rows.where(F.col("athlete_id") == athlete_id)
         if name == "runs":
             rows = rows.withColumns({"timestamp": F.col("ts"), "source_file": source_file})
         rows.createOrReplaceTempView(f"gold_{name}")
@@ -107,8 +121,34 @@ def _nodes(plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
                 waiting += map(below.apply, range(below.size()))
 
 
-def ask(spark: SparkSession, statement: str, max_rows: int = MAX_ROWS) -> Answer:
-    """Answer any statement text with at most `max_rows` rows, or with the reason why there are none."""
+def ask(spark: SparkSession, statement: str, max_rows: int = MAX_ROWS, seconds: float = TIME_LIMIT_SECONDS) -> Answer:
+    """Answer any statement text with at most `max_rows` rows, or with the reason why there are none.
+
+    After so many `seconds` the answer is an error, and the statement's jobs, but no others, are cancelled.
+    """
+    context, tag, outcome = spark.sparkContext, f"statement-{uuid.uuid4().hex}", Future()
+
+    def answer() -> None:
+        try:
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            outcome.set_result(_answer(spark, statement, max_rows))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    def cancel() -> None:
+        while not outcome.done():
+            context.cancelJobsWithTag(tag)
+            wait([outcome], _CANCEL_EVERY_SECONDS)
+
+    Thread(target=inheritable_thread_target(spark)(answer), daemon=True).start()
+    if wait([outcome], seconds).done:
+        return outcome.result()
+    Thread(target=cancel, daemon=True).start()
+    return Answer("error", message=f"The statement was stopped at its time limit of {seconds} seconds.")
+
+
+def _answer(spark: SparkSession, statement: str, max_rows: int) -> Answer:
     try:
         return Answer("ok", rows=read_only_query(spark, statement).limit(max_rows).collect())
     except RejectedStatement as rejection:
@@ -117,6 +157,25 @@ def ask(spark: SparkSession, statement: str, max_rows: int = MAX_ROWS) -> Answer
         return Answer("error", message=str(error))
 
 
+class AthleteViews:
+    """The gold views as one athlete sees them. They live in a session of their own, so callers never meet.
+
+    `read_tables` gives the silver tables in that session.
+    """
+
+    def __init__(self, spark: SparkSession, athlete_id: int, read_tables: Callable[[SparkSession], Tables]):
+        self._session = separate_session(spark)
+        publish_views(self._session, read_tables(self._session), operator.index(athlete_id))
+
+    def query(self, statement: str) -> DataFrame:
+        """The lazy result of a `read_only_query`."""
+        return read_only_query(self._session, statement)
+
+    def ask(self, statement: str, seconds: float = TIME_LIMIT_SECONDS) -> Answer:
+        """Answer SQL that was written for a single runner."""
+        return ask(self._session, statement, seconds=seconds)
+
+
 def outcomes(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
     """Submit statements in order, and list the `status` and the number of `rows_returned` of each."""
     answers = [ask(spark, statement) for statement in statements]

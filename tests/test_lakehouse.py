@@ -1,6 +1,7 @@
 """What applications use: gold views, read-only SQL, named queries, the dashboard and the coaching context."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from pacelake.lakehouse import Lakehouse
 from pacelake.plans import overview, silver, sql
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
+from pacelake.schemas import SILVER
+from pacelake.session import run_together
 from pacelake.sources.lake import Lake
 from tests.builders import (
     TODAY,
@@ -113,6 +116,36 @@ def test_a_failing_query_gives_its_error(house, statement):
     assert (answer.status, answer.rows) == ("error", None) and "nope" in answer.message
 
 
+def test_an_athlete_sees_only_their_own_rows_also_beside_other_callers(spark, source, lake_dir):
+    folder = source(
+        run_samples=easy_run(at(0)) + hard_run(at(0), athlete_id=2),
+        daily_docs=[sleep(0, 60), sleep(0, 90, athlete_id=2), health(0), health(0, athlete_id=2)],
+    )
+    silver.sync_bronze_to_silver(spark, folder, lake_dir)
+    house = Lakehouse(spark, lake_dir)
+    statement = """SELECT avg(sleep_score), count(*), (SELECT max(heart_rate) FROM gold_runs)
+        FROM gold_sleep JOIN gold_health USING (date)"""
+    answers = run_together(spark, *(partial(house.athlete(caller).ask, statement) for caller in (1, 2, 3)))
+    assert [answer.rows for answer in answers] == [[(60, 1, 135)], [(90, 1, 165)], [(None, 0, None)]]
+    assert house.ask(statement).rows == [(75, 4, 165)]
+
+    own = house.athlete(2)
+    assert "EqualTo(athlete_id,2)" in own.query("SELECT * FROM gold_runs")._jdf.queryExecution().toString()
+    assert own.ask("SELECT count(*) FROM gold_runs WHERE assert_true(heart_rate = 165) IS NULL").rows == [(48,)]
+    assert own.ask(f"SELECT * FROM parquet.`{folder}/run_samples.parquet`").status == "rejected"
+    stranger = house.athlete(3)
+    assert all(stranger.query(f"TABLE gold_{name}").dtypes == spark.table(f"gold_{name}").dtypes for name in SILVER)
+
+
+def test_a_runaway_statement_is_stopped_and_others_are_not(spark, house):
+    own, runaway = house.athlete(1), "SELECT max(xxhash64(id, heart_rate)) FROM gold_runs, range(1000000000000)"
+    stopped, beside = run_together(spark, partial(own.ask, runaway, seconds=3), partial(own.ask, "TABLE gold_sleep"))
+    assert (stopped.status, beside.status) == ("error", "ok") and "time limit" in stopped.message
+    assert own.ask("SELECT count(*) FROM gold_runs", seconds=120).rows == [(108,)]
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()
+
+
 def test_a_refresh_picks_up_newly_stored_rows(spark, source, tmp_path):
     house = Lakehouse(spark, str(tmp_path))
     silver.silver_hydration(spark, source(daily_docs=[hydration(0, 500)]), str(tmp_path))
