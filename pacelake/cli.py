@@ -21,6 +21,7 @@ from pacelake.plans import (
     recovery,
     runs,
     silver,
+    stored_runs,
     streams,
     training_load,
 )
@@ -33,6 +34,7 @@ _JOB_MODULES = (
     profiles,
     training_load,
     runs,
+    stored_runs,
     intensity,
     recovery,
     planning,

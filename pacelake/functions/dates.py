@@ -31,6 +31,16 @@ def timestamp_literal(instant: datetime) -> Column:
     return F.lit(instant.isoformat()).cast("timestamp_ntz")
 
 
+def to_micros(timestamp: str) -> Column:
+    """The microseconds since 1970 of a timestamp column."""
+    return ((F.col(timestamp) - timestamp_literal(EPOCH)).cast("decimal(19, 6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The timestamp that lies so many microseconds after the start of 1970."""
+    return timestamp_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def date_of(timestamp: str) -> Column:
     """The calendar date of a timestamp column."""
     return F.col(timestamp).cast("date")

@@ -1,4 +1,4 @@
-"""Joins from many rows per key to one row per key."""
+"""Joins from many rows per key to one row per key, and picking the rows of some keys without a shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,15 +10,63 @@ from pacelake.schemas import ATHLETE
 
 SALTS = 32
 
+# Up to this many keys are pushed into a scan as a list.
+MAX_PUSHED_KEYS = 1000
+
+# A word of a Bloom filter is broadcast with its number, and a key sets so many of its bits.
+_BYTES_PER_WORD = 16
+_BITS_PER_KEY = 4
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects of `rows`, from the sizes of their files. No job is run."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The `rows` that have one of the `wanted` keys, and those of a few other keys; with `left_anti`, all the rest.
+
+    No row is shuffled. The filter never exceeds the session's broadcast threshold: with more keys it only lets
+    more others through. Without broadcasts it lets all through.
+    """
+    words = _broadcast_threshold(rows) // _BYTES_PER_WORD
+    if words < 1:
+        return rows.where(F.lit(how == "left_semi"))
+    code = f"xxhash64({', '.join(wanted.columns)})"
+    word = F.expr(f"pmod(shiftright({code}, {6 * _BITS_PER_KEY}), {words})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (mask.bitwiseAND(bloom["_bits"]) == mask), how)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those `rows` of a stored table that have one of the `wanted` keys, none of which may be null.
+
+    Few keys are pushed into the scan, which then skips row groups. Many go into a Bloom filter. This runs a job.
+    """
+    # A scan takes one list per column. The hash then rules out the combinations that are no key.
+    parts = [*map(F.col, wanted.columns), F.xxhash64(*wanted.columns)]
+    keys = wanted.distinct().select(parts).limit(MAX_PUSHED_KEYS + 1).collect()
+    if len(keys) > MAX_PUSHED_KEYS:
+        return bloom_filtered(rows, wanted)
+    for place, part in enumerate(parts):
+        rows = rows.where(part.isin(sorted({key[place] for key in keys})))
+    return rows
+
+
+def rows_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the `rows` that have one of the `wanted` keys. Hardly any others are shuffled."""
+    candidates = rows if fits_broadcast(wanted) else bloom_filtered(rows, wanted)
+    return candidates.join(wanted, wanted.columns, "left_semi")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.dates import date_of, in_trailing_days, week_of
+from pacelake.functions.dates import date_of, in_seconds, in_trailing_days, week_of
 from pacelake.functions.rounding import half_even, half_up, or_zero
 from pacelake.functions.rules import first_label
 from pacelake.operators.joins import with_lthr
@@ -54,7 +54,7 @@ def run_stress(samples: DataFrame, athletes: DataFrame, as_of: date, days: int |
 
     It comes from power where that was recorded and otherwise from heart rate, and is null without an LTHR. Only
     pulse samples count, and a run across an edge of the days is cut there. The percentile is exact, yet it keeps
-    only a count per distinct reading, so `samples` can also be a stream.
+    only a count per distinct reading.
     """
     runs = per_run(
         samples.where(has_pulse() & in_trailing_days(date_of("ts"), as_of, days)),
@@ -62,6 +62,27 @@ def run_stress(samples: DataFrame, athletes: DataFrame, as_of: date, days: int |
         avg_power_w=F.avg("power"),
         ftp_proxy_w=F.percentile("power", THRESHOLD_POWER_PERCENTILE),
     )
+    return _scored(runs, athletes)
+
+
+def summed_run_stress(
+    counted_sums: DataFrame, athletes: DataFrame, as_of: date, days: int | None = FITNESS_DAYS
+) -> DataFrame:
+    """`run_stress` from the `counted_sums` per run and date, without any sample."""
+    in_window = counted_sums.where("avg_heart_rate_count > 0").where(in_trailing_days(F.col("date"), as_of, days))
+    readings = in_window.select("*", F.posexplode_outer("power_counts").alias("place", "watts", "samples"))
+    beats, pulses = (F.when(or_zero("place") == 0, F.col(f"avg_heart_rate_{part}")) for part in ("sum", "count"))
+    runs = readings.groupBy(RUN).agg(
+        F.min("pulse_start_ts").alias("start_ts"),
+        in_seconds(F.max("pulse_end_ts") - F.min("pulse_start_ts")).alias("seconds"),
+        (F.sum(beats) / F.sum(pulses)).alias("avg_hr"),
+        (F.sum(F.col("watts") * F.col("samples")) / F.sum("samples")).alias("avg_power_w"),
+        F.percentile("watts", THRESHOLD_POWER_PERCENTILE, F.col("samples")).alias("ftp_proxy_w"),
+    )
+    return _scored(runs, athletes)
+
+
+def _scored(runs: DataFrame, athletes: DataFrame) -> DataFrame:
     seconds, mean_power, threshold_power, lthr = map(F.col, ["seconds", "avg_power_w", "ftp_proxy_w", "lthr"])
     pulse_work = half_up(seconds * F.col("avg_hr") ** 2)
     from_power = F.when((mean_power > 0) & (threshold_power > 0), seconds * (mean_power / threshold_power) ** 2)

@@ -7,11 +7,13 @@ from pacelake.functions.rounding import half_even
 from pacelake.functions.rules import holds
 from pacelake.operators import documents, shoes
 from pacelake.operators.ranking import last_per_key
-from pacelake.schemas import ATHLETE
+from pacelake.schemas import ATHLETE, DOCUMENT_VERSION
 
 # The fastest and the slowest target pace that the form accepts, in minutes per kilometre.
 PACE_RANGE = (3, 10)
 
+ESTIMATE_ORDER = ["doc_date", *DOCUMENT_VERSION]
+
 
 def reconcile(stored: DataFrame, athletes: DataFrame) -> DataFrame:
     """One profile per athlete from the stored and the delivered ones, with the latter also as `delivered`.
@@ -33,15 +35,25 @@ def update_thresholds(athletes: DataFrame, threshold_fetches: DataFrame) -> Data
 
     An athlete with an estimate but no profile gets one.
     """
-    heart_rate = F.nullifzero("doc.speed_and_heart_rate.heartRate").try_cast("long")
-    estimates = documents.latest(threshold_fetches).select("athlete_id", heart_rate.alias("estimate")).dropna()
-    stored, estimate = F.col("lthr"), F.col("estimate")
-    updated = F.coalesce(estimate, stored)
-    return (
-        athletes.join(estimates, ATHLETE, "full")
-        .withColumns({"lthr": updated, "old_lthr": stored, "changed": ~updated.eqNullSafe(stored)})
-        .drop("estimate")
-    )
+    estimates = documents.latest(threshold_fetches).select("athlete_id", _estimate()).dropna()
+    updated = with_estimates(athletes.withColumn("old_lthr", F.col("lthr")), estimates)
+    return updated.withColumn("changed", ~F.col("lthr").eqNullSafe(F.col("old_lthr")))
+
+
+def newest_valid_estimates(threshold_fetches: DataFrame) -> DataFrame:
+    """Each athlete's newest valid `estimate`, with its place in the `ESTIMATE_ORDER`. Invalid ones are passed over."""
+    valid = threshold_fetches.select("athlete_id", _estimate(), *ESTIMATE_ORDER).where("estimate IS NOT NULL")
+    return last_per_key(valid, ATHLETE, ESTIMATE_ORDER)
+
+
+def with_estimates(athletes: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Profiles with each `estimate` as the `lthr`, and new ones for the athletes who have only that."""
+    both = athletes.join(estimates.select("athlete_id", "estimate"), ATHLETE, "full")
+    return both.withColumn("lthr", F.coalesce("estimate", "lthr")).drop("estimate")
+
+
+def _estimate() -> Column:
+    return F.nullifzero("doc.speed_and_heart_rate.heartRate").try_cast("long").alias("estimate")
 
 
 def is_valid_edit() -> Column:

@@ -29,6 +29,10 @@ DYNAMICS_COLUMNS = [
 RUN_DAY = (*RUN, "date")
 
 _MOVING = f"enhanced_speed > {MOVING_SPEED} AND heart_rate IS NOT NULL"
+_STRIDING = f"enhanced_speed > {MOVING_SPEED} AND cadence > 0"
+
+# The signals of which `counted_sums` counts each value.
+_COUNTED = ("heart_rate", "power")
 
 # The means of a run, each with the value that a sample gives it.
 _AVERAGED = {
@@ -54,6 +58,8 @@ _SUMMED = {
     "pulse_start_ts": ("min", "nvl2(heart_rate, ts, NULL)"),
     "pulse_end_ts": ("max", "nvl2(heart_rate, ts, NULL)"),
     "moving_start_ts": ("min", f"if({_MOVING}, ts, NULL)"),
+    "striding_start_ts": ("min", f"if({_STRIDING}, ts, NULL)"),
+    "striding_count": ("sum", f"if({_STRIDING}, 1, 0)"),
     "total_distance_meters": ("max", "distance"),
     "moving_metres": ("max", f"if({_MOVING}, distance, NULL)"),
     "max_power_w": ("max", "power"),
@@ -75,7 +81,7 @@ def is_moving_with_pulse() -> Column:
 
 def is_striding() -> Column:
     """Samples that say something about running form."""
-    return (F.col("enhanced_speed") > MOVING_SPEED) & (F.col("cadence") > 0)
+    return F.expr(_STRIDING)
 
 
 def steps_per_minute() -> Column:
@@ -110,6 +116,24 @@ def _merged() -> list[Column]:
     return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _SUMMED.items()]
 
 
+def counted_sums(samples: DataFrame, keys: Sequence[str] = RUN_DAY, **measures: Column) -> DataFrame:
+    """`sums` with `heart_rate_counts` and `power_counts`, maps of how many pulse samples have each value.
+
+    Unlike zones and percentiles, these add up and depend on no threshold, yet both follow from them exactly. A sensor
+    has a few hundred values, which bounds a map however long the run is.
+    """
+    readings = F.explode(F.create_map(*(part for name in _COUNTED for part in (F.lit(name), F.col(name)))))
+    pulses = samples.where(has_pulse()).withColumn("date", date_of("ts")).select(*keys, readings)
+    counts = pulses.where("value IS NOT NULL").groupBy(*keys, "key", "value").count()
+    entries = {name: F.collect_list(F.when(F.col("key") == name, F.struct("value", "count"))) for name in _COUNTED}
+    both = sums(samples, keys, **measures).unionByName(counts, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(
+        *_merged(),
+        *(F.max(name).alias(name) for name in measures),
+        *(F.map_from_entries(F.sort_array(own)).alias(f"{name}_counts") for name, own in entries.items()),
+    )
+
+
 def zoned_sums(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[str] = RUN_DAY) -> DataFrame:
     """`sums` with the number of samples in each zone, by the default zones without `athletes`.
 
@@ -123,7 +147,7 @@ def zoned_sums(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[st
     return by_beats.groupBy(*keys).agg(*_merged(), *counts)
 
 
-def totals(run_sums: DataFrame) -> DataFrame:
+def totals(run_sums: DataFrame, **measures: Column) -> DataFrame:
     """From `sums`, the run totals that most reports start from; with zone shares if the sums are zoned.
 
     Stops count, except in the `moving_` columns, which cover the moving samples with a pulse. Spark computes only
@@ -134,6 +158,7 @@ def totals(run_sums: DataFrame) -> DataFrame:
         *_merged(),
         *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in _AVERAGED),
         *(F.sum(name).alias(name) for name in COUNT_COLUMNS if is_zoned),
+        *(value.alias(name) for name, value in measures.items()),
     )
     return _with_duration(runs.withColumns(zones.shares_of_counts()) if is_zoned else runs)
 
@@ -148,6 +173,12 @@ def newest(runs: DataFrame, limit: int) -> DataFrame:
     return top_per_key(runs, ATHLETE, newest_first(), limit, "recency")
 
 
+def newest_striding(run_sums: DataFrame, limit: int) -> DataFrame:
+    """From `sums`, the keys of each athlete's `limit` newest runs, going by their striding samples alone."""
+    starts = run_sums.where("striding_count > 0").groupBy(RUN).agg(F.min("striding_start_ts").alias("start_ts"))
+    return newest(starts, limit).select(RUN)
+
+
 def running_days(run_totals: DataFrame) -> DataFrame:
     """Per athlete and `date`, the number of `runs` that started on it and their total `minutes`."""
     days = run_totals.groupBy("athlete_id", date_of("start_ts").alias("date"))

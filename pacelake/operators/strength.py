@@ -44,10 +44,14 @@ def silver_sessions(activity_list: DataFrame) -> DataFrame:
     )
 
 
+def first_logs(strength_logs: DataFrame) -> DataFrame:
+    """The log that stands for each session."""
+    return first_per_key(strength_logs, RUN, ["fetched_at", "log_id"])
+
+
 def silver_sets(strength_logs: DataFrame) -> DataFrame:
     """From each session's first log, one row per active set and distinct exercise, with the set's full figures."""
-    logs = first_per_key(strength_logs, RUN, ["fetched_at", "log_id"])
-    active = elements(logs, "exercise_sets", "set_no", "set").where("set.set_type = 'ACTIVE'")
+    active = elements(first_logs(strength_logs), "exercise_sets", "set_no", "set").where("set.set_type = 'ACTIVE'")
     return elements(active, F.array_distinct(F.array_compact("set.exercises")), "exercise_no", "exercise").select(
         *RUN,
         "set_no",

@@ -86,14 +86,15 @@ class DailyFeed:
     columns: Callable[[], list[Column]]
     shown_when: str = "true"
 
-    def flatten(self, daily_docs: DataFrame) -> DataFrame:
-        """Every fetch of this kind as flat columns, with its `fault`. Only faulty ones keep their payload."""
+    def flatten(self, daily_docs: DataFrame, *kept: str) -> DataFrame:
+        """Every fetch of this kind as flat columns, with its `fault` and those `kept`. Only faults keep a payload."""
         flat = documents.read(daily_docs, self.kind).select(
             *DOCUMENT_DAY,
             *self.columns(),
             *DOCUMENT_VERSION,
             "kind",
             "fault",
+            *kept,
             F.when(F.col("fault").isNotNull(), F.col("payload")).alias("payload"),
         )
         return flat.withColumn("date", parse_date(F.col("date")))

@@ -1,5 +1,7 @@
 """Time in heart-rate zones: as the watch reports it, and as computed from samples."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from pacelake.functions.zones import (
     ZONES,
     zone_of,
     zone_ranges,
+    zone_start,
 )
 from pacelake.operators.joins import fits_broadcast, thresholds, with_lthr
 from pacelake.operators.ranking import first_per_key
@@ -54,10 +57,14 @@ def report_shares(reports: DataFrame) -> DataFrame:
     )
 
 
+def first_reports(zone_reports: DataFrame) -> DataFrame:
+    """The report that stands for each activity."""
+    return first_per_key(filled_reports(zone_reports), RUN, REPORT_ORDER)
+
+
 def silver_hr_zones(zone_reports: DataFrame) -> DataFrame:
     """The watch's zone shares per activity, from its first filled report, unless that lists no time at all."""
-    first = first_per_key(filled_reports(zone_reports), RUN, REPORT_ORDER)
-    return report_shares(first).where("total_seconds_in_zones != 0").drop(*REPORT_ORDER)
+    return report_shares(first_reports(zone_reports)).where("total_seconds_in_zones != 0").drop(*REPORT_ORDER)
 
 
 def needs_shuffle(athletes: DataFrame | None) -> bool:
@@ -79,6 +86,19 @@ def zone_counts(samples: Column) -> dict[str, Column]:
     return dict(zip(COUNT_COLUMNS, in_zones))
 
 
+def with_zone_counts(counted_sums: DataFrame, athletes: DataFrame | None) -> DataFrame:
+    """Add each row's samples per zone, from its `heart_rate_counts`; by the default zones without `athletes`."""
+
+    def below(limit: Column | float) -> Column:
+        counts = F.map_values(F.map_filter("heart_rate_counts", lambda beats, _: beats < limit))
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+    personal = counted_sums.withColumn("lthr", F.lit(None)) if athletes is None else with_lthr(counted_sums, athletes)
+    reached = [0, *(below(zone_start(F.col("lthr"), zone)) for zone in ZONES[1:]), F.col("avg_heart_rate_count")]
+    counts = (upper - lower for lower, upper in pairwise(reached))
+    return personal.withColumns(dict(zip(COUNT_COLUMNS, counts))).drop("lthr")
+
+
 def shares_of_counts() -> dict[str, Column]:
     """Each zone's percent of `sample_count`. Samples without a pulse are in no zone, so they can sum below 100."""
     percents = (half_up(100 * F.col(count) / F.col("sample_count"), 1) for count in COUNT_COLUMNS)
@@ -98,10 +118,10 @@ def prefer_device_shares(runs: DataFrame, hr_zones: DataFrame) -> DataFrame:
     return choose_shares(runs.join(hr_zones.select(*RUN, F.struct(*SHARE_COLUMNS).alias("device")), RUN, "left"))
 
 
-def heart_rate_profile(samples: DataFrame, athletes: DataFrame) -> DataFrame:
+def heart_rate_profile(run_sums: DataFrame, athletes: DataFrame) -> DataFrame:
     """Each athlete's highest heart rate ever seen, the aerobic ceiling below it, and personal zone ranges."""
-    highest = F.nullifzero(F.max("heart_rate").try_cast("long"))
-    peaks = samples.groupBy(ATHLETE).agg(highest.alias("max_hr_observed_bpm"))
+    highest = F.nullifzero(F.max("max_heart_rate").try_cast("long"))
+    peaks = run_sums.groupBy(ATHLETE).agg(highest.alias("max_hr_observed_bpm"))
     lthr = F.col("lthr")
     return peaks.join(athletes, ATHLETE, "full").select(
         "athlete_id",

@@ -1,22 +1,21 @@
-"""Syncing a lake straight from a raw folder of exported files."""
+"""Syncing a lake straight from a raw folder of exported files. A lake follows one folder, by syncs or by the stream."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.operators import archives, body, strength, zones
-from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
-from pacelake.schemas import RUN
-from pacelake.session import cached, run_together, temporary_settings
-from pacelake.sources import raw_files
+from pacelake.functions.dates import from_micros
+from pacelake.functions.rules import first_label
+from pacelake.operators import archives
+from pacelake.session import run_together, temporary_settings
+from pacelake.sources import exported, raw_files, task_files
+from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
-from pacelake.sources.tables import Table
+from pacelake.sources.ledger import CHANGES, Sync, begin_sync
+from pacelake.streaming import exports as streamed
 from pacelake.views import publish_views
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # For each table, the column that dates its rows and the one that is summed as a control total.
 CONTROL_COLUMNS = {
     "sleep": ("date", "sleep_score"),
@@ -31,98 +30,115 @@ CONTROL_COLUMNS = {
     "quarantine": ("NULL", "NULL"),
 }
 
-# For each kind of activity document: its silver table, and the steps to a raw table and from there to silver.
-_ACTIVITY_TABLES = {
-    "hr_zones": ("hr_zones", raw_files.zone_reports, zones.silver_hr_zones),
-    "strength_training": ("strength_sessions", raw_files.activity_list, strength.silver_sessions),
-    "strength_sets": ("strength_sets", raw_files.strength_logs, strength.silver_sets),
-}
-
-_UNSOUND_FILES = "athlete_id bigint, file_name string, fault string"
+_TABLE = ["athlete_id", "table_name"]
 
 
 def sync_raw_folder(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sync the eight silver tables and the profiles from exported files, and give control totals per athlete.
 
-    The tables of documents are replaced, so they follow files that change or go. A recording is decoded once. Of
-    several files of one activity, the first by name counts. The files that are unsound now are listed, with their
-    fault, under `quarantine/files`.
+    Only files that are new or have changed since the last sync are read, and the tables also follow files that go.
+    A recording is decoded once. Of several files of one activity, the first by name counts. The files that are unsound
+    now are listed, with their fault, in `quarantine/files`.
     """
-    lake, files = Lake(spark, output_dir), raw_files.whole_files(spark, raw_dir)
-    steps = (
-        _sync_recordings,
-        *(partial(_sync_days, feed) for feed in DAILY_FEEDS),
-        partial(_sync_documents, "weight_history", lake.silver("weight"), body.silver_weight),
-        partial(_sync_documents, raw_files.PROFILE_KIND, lake.profiles, _profiles),
-        *(partial(_sync_activities, kind) for kind in _ACTIVITY_TABLES),
-    )
-    with temporary_settings(spark, raw_files.SMALL_FILES):
-        unsound = run_together(spark, *(partial(step, files, lake) for step in steps))
-    tables = lake.silver_tables()
-    publish_views(spark, tables)
-    return _control_totals(tables | {"profile": lake.profiles.read(), "quarantine": reduce(DataFrame.union, unsound)})
-
-
-def _store(lake: Lake, kind: str, checked: DataFrame, write: Callable[[DataFrame], object]) -> DataFrame:
-    """Let `write` store the checked files of one kind, and return the unsound ones as quarantined."""
-    quarantine = lake.quarantine(f"files/{kind}", _UNSOUND_FILES)
-    with cached(checked) as rows:
-        faulty = rows.where("fault IS NOT NULL")
-        unsound, _ = run_together(lake.spark, lambda: quarantine.replace(faulty), lambda: write(rows))
-    return unsound
-
-
-def _sync_days(feed: DailyFeed, files: DataFrame, lake: Lake) -> DataFrame:
-    file_name = F.concat(F.lit(f"{feed.kind}_"), "doc_date", F.lit(".json"))
-    fetches = feed.flatten(raw_files.read_documents(files, [feed.kind])).withColumn("file_name", file_name)
-    return _store(lake, feed.kind, fetches, lambda rows: lake.daily(feed).replace(feed.in_force(rows)))
-
-
-def _sync_documents(kind: str, table: Table, build: Transform, files: DataFrame, lake: Lake) -> DataFrame:
-    return _store(lake, kind, raw_files.read_checked(files, kind), lambda rows: table.replace(build(rows)))
-
+    lake = Lake(spark, output_dir)
+    _sync(lake, Folder(spark, raw_dir), list(exported.TABLES), check_all=True)
+    return _control_totals(lake)
 
-def _sync_activities(kind: str, files: DataFrame, lake: Lake) -> DataFrame:
-    name, as_raw, build = _ACTIVITY_TABLES[kind]
 
-    def in_name_order(checked: DataFrame) -> DataFrame:
-        return build(as_raw(checked.withColumn("doc_id", F.col("file_name"))))
+def sync_changed_files(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sync a lake at the cost of what has changed in a raw folder, and count each athlete's changes per table.
 
-    return _sync_documents(kind, lake.silver(name), in_name_order, files, lake)
-
-
-def _profiles(checked: DataFrame) -> DataFrame:
-    return raw_files.profiles(checked.where("fault IS NULL")).withColumn("delivered", F.struct("*"))
-
-
-def _sync_recordings(files: DataFrame, lake: Lake) -> DataFrame:
-    """The file that a stored run came from is not opened again. Other files of that run are only checked."""
-
-    def add_new_runs(inspected: DataFrame) -> None:
-        chosen = archives.first_sound(inspected).join(lake.runs.known_runs(), RUN, "left_anti")
-        lake.runs.add_empty(chosen.where("record_count = 0"))
-        lake.runs.add(archives.decode(chosen))
-        lake.runs.tidy()
+    Unlike `sync_raw_folder`, this does not even check the recordings of a run that is stored. If nothing has changed,
+    no file is opened and no silver table written. `row_count` and `total` describe the table as it is stored now.
+    """
+    lake = Lake(spark, output_dir)
+    sync = _sync(lake, Folder(spark, raw_dir), list(exported.TABLES), check_all=False)
+    table_name = first_label({table: F.col("kind") == kind for kind, table in exported.TABLES.items()})
+    files = sync.files.groupBy(raw_files.athlete_in_path("path").alias("athlete_id"), table_name.alias("table_name"))
+    counts = files.agg(*(F.count_if(F.col("change") == change).alias(f"{change}_files") for change in CHANGES))
+    return counts.join(_control_totals(lake), _TABLE, "left").select(
+        F.lit(sync.number).cast("long").alias("sync_no"),
+        *counts.columns,
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        "total",
+    )
 
-    recordings = archives.of_runs(raw_files.read_archives(files))
-    unseen = recordings.join(lake.runs.day_sums(), [*RUN, "archive_id"], "left_anti")
-    return _store(lake, "run", archives.inspect(unseen), add_new_runs)
 
+def stream_raw_folder(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the files that have landed since the last call into the lake, and give control totals per athlete.
 
-def _control_totals(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = (
-        tables[name].selectExpr(
-            "athlete_id", f"'{name}' AS table_name", f"{dated}::timestamp_ntz AS at", f"{summed}::double AS value"
-        )
-        for name, (dated, summed) in CONTROL_COLUMNS.items()
+    See `pacelake.streaming.exports` for how a file that is fetched again must be landed.
+    """
+    lake = Lake(spark, output_dir)
+    with temporary_settings(spark, raw_files.small_file_settings(spark)):
+        streamed.raw_folder_sync(streamed.read_fetches(spark, raw_dir, files_per_batch), lake).catch_up()
+    publish_views(spark, lake.silver_tables())
+    return _control_totals(lake)
+
+
+def run_extra_fields(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the runs of a raw folder's recordings, and list their documented fields beyond the eleven signals."""
+    lake = Lake(spark, output_dir)
+    _sync(lake, Folder(spark, raw_dir), [raw_files.RECORDING_KIND], check_all=True)
+    return archives.extra_fields(spark.table("gold_runs"))
+
+
+def _known(files: DataFrame, kinds: list[str]) -> DataFrame:
+    named = {"athlete_id": raw_files.athlete_in_path("path"), "file_name": F.substring_index("path", "/", -1)}
+    return raw_files.known(files.withColumns(named), kinds)
+
+
+def _sync(lake: Lake, folder: Folder, kinds: list[str], check_all: bool) -> Sync:
+    """Take in the changed files of some kinds. The sync is finished only if these are all that have changed."""
+    listing = _known(task_files.list_files(folder).where("size > 0"), list(exported.TABLES))
+    sync = begin_sync(lake.ledger("raw_folder"), listing)
+    changed = _known(sync.pending, kinds).select(
+        "athlete_id",
+        "file_name",
+        "kind",
+        "doc_date",
+        F.when(F.col("now").isNotNull(), F.col("path")).alias("path"),
+        "now.size",
+        from_micros(F.expr("now.modified_ns DIV 1000")).alias("fetched_at"),
+        F.xxhash64("path", "now").alias("doc_id"),
+        exported.version(F.lit(sync.number), F.lit(0)).alias("version"),
+        F.col("now").isNotNull().alias("present"),
     )
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("athlete_id", "table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.sum("value").alias("total"),
+    read = partial(task_files.with_content, folder)
+
+    def apply(kind: str, count: int, size: int | None) -> DataFrame:
+        own = changed.where(F.col("kind") == kind)
+        if kind == raw_files.RECORDING_KIND:
+            return exported.apply_listed_recordings(lake, own, read, check_all)
+        return exported.apply_documents(lake, kind, read(own, count, size or 0))
+
+    extents = sync.pending.groupBy("kind").agg(F.count("*"), F.sum("now.size")).collect()
+    if steps := [partial(apply, *extent) for extent in extents if extent.kind in kinds]:
+        exported.update_quarantine(lake, changed, run_together(lake.spark, *steps))
+    if len(steps) == len(extents):
+        sync.finish()
+    publish_views(lake.spark, lake.silver_tables())
+    return sync
+
+
+def _control_totals(lake: Lake) -> DataFrame:
+    """The totals of the run table come from its sums, so no sample is read."""
+    tables = {"profile": lake.profiles.read(), "quarantine": lake.unsound_files.read(), "runs": lake.runs.day_sums()}
+    figures = {name: (1, dated, dated, summed) for name, (dated, summed) in CONTROL_COLUMNS.items()}
+    figures["runs"] = ("sample_count", "start_ts", "end_ts", "avg_speed_m_s_sum")
+    parts = (
+        (tables[name] if name in tables else lake.read_silver(name)).selectExpr(
+            "athlete_id",
+            f"'{name}' AS table_name",
+            f"{count}::bigint AS row_count",
+            f"{first}::timestamp_ntz AS first_at",
+            f"{last}::timestamp_ntz AS last_at",
+            f"{summed}::double AS total",
         )
+        for name, (count, first, last, summed) in figures.items()
     )
+    merges = {"row_count": F.sum, "first_at": F.min, "last_at": F.max, "total": F.sum}
+    by_table = reduce(DataFrame.union, parts).groupBy(_TABLE)
+    return by_table.agg(*(merge(name).alias(name) for name, merge in merges.items()))

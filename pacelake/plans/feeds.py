@@ -1,14 +1,15 @@
 """The inputs of a job."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import timestamp_literal
-from pacelake.operators import body, documents, planning, profiles, runs, strength, wellness, zones
+from pacelake.operators import body, documents, load, planning, profiles, runs, strength, wellness, zones
+from pacelake.operators.joins import bloom_filtered, narrowed
 from pacelake.schemas import ARRIVAL_COLUMNS, DOCUMENT_KINDS, RAW, RUN
 from pacelake.sources import raw_files
 from pacelake.sources.folders import Folder
@@ -32,7 +33,8 @@ class Feeds:
             raise FileNotFoundError(f"The source folder {source_dir} does not exist")
         self.spark = spark
         self.lake = Lake(spark, lake_dir or source_dir)
-        self._arrived_before = arrived_before
+        self.arrived_before = arrived_before
+        self._listed: dict[str, DataFrame] = {}
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -43,19 +45,48 @@ class Feeds:
 
         It comes from `<name>.parquet`, or else from the files under `raw/`. Documents landed in bronze are added.
         """
-        table = self._source / f"{name}.parquet"
-        if table.exists():
-            rows = self.spark.read.schema(RAW[name]).parquet(table.path)
+        rows = self.delivered(name)
+        if name in DOCUMENT_KINDS and self.lake.documents.commits():
+            landed = self.lake.documents.read().drop("doc_month")
+            rows = rows.unionByName(self._arrived(landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name]))))
+        return rows
+
+    def delivered(self, name: str, files: Column | None = None, arrived_from: datetime | None = None) -> DataFrame:
+        """What the source itself has of a raw table. Only the `files` that meet a test of `_metadata` are opened."""
+        files = F.lit(True) if files is None else files
+        if self._source.has(f"{name}.parquet"):
+            rows = (self._listed[name] if name in self._listed else self._table(name)).where(files)
         elif name in raw_files.READERS and self._source.has("raw"):
-            rows = raw_files.READERS[name](self._files).to(as_struct(RAW[name]))
+            rows = raw_files.READERS[name](self._files.where(files)).to(as_struct(RAW[name]))
         else:
             rows = empty(self.spark, RAW[name])
-        if name in DOCUMENT_KINDS and self.lake.documents.commits():
-            landed = self.lake.documents.read().drop("doc_month")
-            rows = rows.unionByName(landed.where(landed["kind"].isin(*DOCUMENT_KINDS[name])))
-        if self._arrived_before:
-            for arrival in ARRIVAL_COLUMNS.intersection(rows.columns):
-                rows = rows.where(F.col(arrival) < timestamp_literal(self._arrived_before))
+        return self._arrived(rows, arrived_from)
+
+    def listing(self, names: Sequence[str]) -> DataFrame:
+        """The files behind some raw tables, for a ledger. Their `kind` is the table's name.
+
+        From then on these tables consist of the listed files alone. One that lands meanwhile is left for the next job.
+        """
+        rows = empty(self.spark, "path string, size bigint, modified_ns bigint, kind string")
+        for name in names:
+            if self._source.has(f"{name}.parquet"):
+                self._listed[name] = self._table(name)
+                files = raw_files.files_behind(self._listed[name], (self._source / f"{name}.parquet").path)
+            elif name in raw_files.READERS and self._source.has("raw"):
+                files = raw_files.named(self._files, raw_files.TABLE_KINDS[name])
+            else:
+                continue
+            modified_ns = F.unix_micros("modificationTime") * 1000
+            rows = rows.union(files.select("_metadata.file_path", "length", modified_ns, F.lit(name)))
+        return rows
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW[name]).parquet((self._source / f"{name}.parquet").path)
+
+    def _arrived(self, rows: DataFrame, first: datetime | None = None) -> DataFrame:
+        for arrival in map(F.col, ARRIVAL_COLUMNS.intersection(rows.columns)):
+            rows = rows.where(arrival >= timestamp_literal(first)) if first else rows
+            rows = rows.where(arrival < timestamp_literal(self.arrived_before)) if self.arrived_before else rows
         return rows
 
     def snapshots(self, kind: str) -> DataFrame:
@@ -79,43 +110,73 @@ class Feeds:
         }
         return builders[name]()
 
+    @property
+    def _runs_are_synced(self) -> bool:
+        """Whether the run table holds all samples: it has taken in the delivered ones, or there are none."""
+        are_delivered = self._source.has("run_samples.parquet")
+        return self.lake.runs.has_delivered() if are_delivered else self.lake.has_silver("runs")
+
     def samples_since(self, first: date | None) -> DataFrame:
         """At least the samples from a date on; a stored run table skips the earlier months."""
         if not self.lake.has_silver("runs"):
             return self.raw("run_samples")
-        stored = self.lake.runs.read(first)
-        if self.lake.runs.has_delivered():
-            return stored
-        return stored.unionByName(self.raw("run_samples"), allowMissingColumns=True)
+        if self._runs_are_synced:
+            return self.lake.runs.read(first)
+        delivered = self.raw("run_samples")
+        decoded = self.lake.runs.read(first).join(delivered.select(RUN).distinct(), RUN, "left_anti")
+        return decoded.unionByName(delivered, allowMissingColumns=True)
 
     @property
     def samples(self) -> DataFrame:
         """The samples of all runs."""
         return self.samples_since(None)
 
-    def _sums(self, keys: Sequence[str]) -> DataFrame:
-        is_synced = self.lake.has_silver("runs") and self.lake.runs.has_delivered()
-        return self.lake.runs.day_sums() if is_synced else runs.sums(self.samples, keys)
+    def newest_samples(self, limit: int, athlete_id: int | None = None) -> DataFrame:
+        """At least the samples of each athlete's newest runs with strides, or of one athlete's. Runs are whole.
+
+        The sums tell which runs those are, and all but a few others are left out where they are read.
+        """
+        sums, samples = self.sums(RUN), self.samples
+        if athlete_id is not None:
+            sums, samples = (rows.where(F.col("athlete_id") == athlete_id) for rows in (sums, samples))
+        return (narrowed if self._runs_are_synced else bloom_filtered)(samples, runs.newest_striding(sums, limit))
+
+    def sums(self, keys: Sequence[str]) -> DataFrame:
+        """The samples summed at least as finely as by `keys`. A synced lake has them stored."""
+        return self.lake.runs.day_sums() if self._runs_are_synced else runs.sums(self.samples, keys)
+
+    def zoned_sums(self, athletes: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        """`sums` with counts per zone, by today's thresholds of `athletes` or else by the default zones."""
+        if self._runs_are_synced:
+            return zones.with_zone_counts(self.lake.runs.day_sums(), athletes).drop("heart_rate_counts", "power_counts")
+        return runs.zoned_sums(self.samples, athletes, keys)
+
+    def run_stress(self, as_of: date, days: int | None = load.FITNESS_DAYS) -> DataFrame:
+        """The stress score of every run of the trailing days, or of all up to `as_of`."""
+        if self._runs_are_synced:
+            return load.summed_run_stress(self.lake.runs.day_sums(), self.athletes, as_of, days)
+        samples = self.samples_since(None if days is None else as_of - timedelta(days))
+        return load.run_stress(samples, self.athletes, as_of, days)
 
     @property
     def day_sums(self) -> DataFrame:
-        """The samples summed per run and date. A synced lake has them stored."""
-        return self._sums(runs.RUN_DAY)
+        """The samples summed per run and date."""
+        return self.sums(runs.RUN_DAY)
 
     @property
     def run_totals(self) -> DataFrame:
         """One row per run."""
-        return runs.totals(self._sums(RUN))
+        return runs.totals(self.sums(RUN))
 
     @property
     def zoned_day_sums(self) -> DataFrame:
-        """`day_sums` with counts per zone. Those follow today's thresholds, and so come from the samples."""
-        return runs.zoned_sums(self.samples, self.athletes)
+        """`day_sums` with counts per zone."""
+        return self.zoned_sums(self.athletes, runs.RUN_DAY)
 
     @property
     def zoned_run_totals(self) -> DataFrame:
         """`run_totals` with the computed zone shares."""
-        return runs.totals(runs.zoned_sums(self.samples, self.athletes, RUN))
+        return runs.totals(self.zoned_sums(self.athletes, RUN))
 
     @property
     def profiles(self) -> DataFrame:

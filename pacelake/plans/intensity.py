@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.operators import efficiency, intensity, zones
 from pacelake.plans.feeds import Feeds
+from pacelake.schemas import ATHLETE
 
 
 def heart_rate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each athlete's highest observed heart rate, aerobic ceiling and personal zone ranges."""
     feeds = Feeds(spark, source_dir)
-    return zones.heart_rate_profile(feeds.samples, feeds.athletes)
+    return zones.heart_rate_profile(feeds.sums(ATHLETE), feeds.athletes)
 
 
 def weekly_zones_device(spark: SparkSession, source_dir: str) -> DataFrame:

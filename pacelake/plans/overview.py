@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import in_trailing_days
-from pacelake.operators import body, efficiency, intensity, overview, planning, profiles, recovery, runs, shoes
+from pacelake.operators import (
+    body,
+    documents,
+    efficiency,
+    intensity,
+    overview,
+    planning,
+    profiles,
+    recovery,
+    runs,
+    shoes,
+)
 from pacelake.plans import DEFAULT_AS_OF, syncing
 from pacelake.plans.feeds import Feeds
 from pacelake.plans.reports import Reports
@@ -30,14 +41,14 @@ def refresh_lake(
 
     The same call serves an empty lake and a kept one, and leaves the silver tables that a fresh sync would. With
     `arrived_before`, all feeds are cut off at that one instant, so that a day can be repeated while they grow.
+    Beside the profiles, it opens only the source's new files, unless a table has lost or changed one. The report
+    comes from the stored sums.
     """
     lake = Lake(spark, output_dir)
     feeds = Feeds(spark, source_dir, lake.root.path, arrived_before)
-    run_together(
-        spark,
-        lambda: syncing.sync(feeds, lake),
-        lambda: lake.profiles.replace(profiles.update_thresholds(feeds.profiles, feeds.snapshots("lactate_threshold"))),
-    )
+    syncing.sync(feeds, lake)
+    estimates = documents.read(lake.deciding_rows("snapshot_docs").read(), "lactate_threshold")
+    lake.profiles.replace(profiles.update_thresholds(feeds.profiles, estimates))
     stored = Feeds(spark, lake.root.path)
     reports = Reports(stored, as_of)
     listed = stored.athletes.join(feeds.raw("athletes"), ATHLETE, "left_semi")
@@ -46,7 +57,7 @@ def refresh_lake(
 
 
 def _panels(feeds: Feeds, zoned_days: DataFrame, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """Only the load panel reads samples, those of its 42 days. The others share the sums per run and day."""
+    """The panels share the sums per run and day. Before a sync, the load panel reads the samples of its 42 days."""
     reports, run_totals = Reports(feeds, as_of), runs.totals(zoned_days)
     return {
         "runs": lambda: runs.with_km_and_pace(runs.recent_runs(run_totals)),

@@ -1,7 +1,7 @@
 """The named queries behind the dashboard and the coach, bound to their inputs and to a day."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +18,7 @@ class Reports:
 
     def load_series(self, days: int | None = load.FITNESS_DAYS) -> DataFrame:
         """Daily stress, fatigue, fitness and form over the trailing days, or over the whole history."""
-        samples = self.feeds.samples_since(None if days is None else self.as_of - timedelta(days))
-        return load.daily_series(load.run_stress(samples, self.feeds.athletes, self.as_of, days), self.as_of)
+        return load.daily_series(self.feeds.run_stress(self.as_of, days), self.as_of)
 
     def training_load(self) -> DataFrame:
         """The day's form, injury risk and acute-to-chronic status."""
@@ -29,9 +28,10 @@ class Reports:
         """The summary of the run with this whole id; no row if there is none."""
         return runs.summaries(self.feeds.run_totals, activity_id)
 
-    def recent_runs(self, limit: int = 5) -> DataFrame:
-        """The newest runs with form, paces, fatigue drift and zones."""
-        return biomechanics.snapshot(self.feeds.samples, self.feeds.silver("hr_zones"), self.feeds.athletes, limit)
+    def recent_runs(self, limit: int = 5, athlete_id: int | None = None) -> DataFrame:
+        """The newest runs with form, paces, fatigue drift and zones. For one athlete, only those runs are read."""
+        samples = self.feeds.newest_samples(limit, athlete_id)
+        return biomechanics.snapshot(samples, self.feeds.silver("hr_zones"), self.feeds.athletes, limit)
 
     def health_trend(self, days: int = 14) -> DataFrame:
         """Daily recovery metrics over the trailing days."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.functions.zones import SHARE_COLUMNS
-from pacelake.operators import biomechanics, drift, efforts, quality, runs, zones
+from pacelake.operators import biomechanics, drift, efforts, quality, runs, splits, zones
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RUN, SILVER
 from pacelake.sources.run_files import read_run_files
@@ -38,7 +38,7 @@ def recent_runs(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFr
 
 def planner_run_list(spark: SparkSession, source_dir: str, limit: int = 4) -> DataFrame:
     """Each athlete's newest runs for the planner: kilometres, pace text and no missing values."""
-    with_default_zones = runs.totals(runs.zoned_sums(Feeds(spark, source_dir).samples, athletes=None, keys=RUN))
+    with_default_zones = runs.totals(Feeds(spark, source_dir).zoned_sums(athletes=None, keys=RUN))
     return runs.planner_brief(runs.recent_runs(with_default_zones, limit))
 
 
@@ -62,13 +62,13 @@ def run_fatigue_thirds(spark: SparkSession, source_dir: str) -> DataFrame:
 def biomechanics_snapshot(spark: SparkSession, source_dir: str, limit: int = 3) -> DataFrame:
     """The coach's condensed view of each athlete's newest runs, with the best available zones."""
     feeds = Feeds(spark, source_dir)
-    return biomechanics.snapshot(feeds.samples, feeds.silver("hr_zones"), feeds.athletes, limit)
+    return biomechanics.snapshot(feeds.newest_samples(limit), feeds.silver("hr_zones"), feeds.athletes, limit)
 
 
-def run_form_report(spark: SparkSession, source_dir: str, limit: int = 3) -> DataFrame:
+def run_form_report(spark: SparkSession, source_dir: str, limit: int = 3, athlete_id: int | None = None) -> DataFrame:
     """The specialist's full view of each athlete's newest runs: spreads, both thirds and zones while moving."""
     feeds = Feeds(spark, source_dir)
-    return biomechanics.form_report(feeds.samples, feeds.athletes, limit)
+    return biomechanics.form_report(feeds.newest_samples(limit, athlete_id), feeds.athletes, limit)
 
 
 def form_grades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,6 +86,11 @@ def best_efforts(spark: SparkSession, source_dir: str) -> DataFrame:
     return efforts.best_efforts(Feeds(spark, source_dir).samples)
 
 
+def run_km_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every run was paced: time, pace, heart rate and cadence of each kilometre."""
+    return splits.kilometre_splits(Feeds(spark, source_dir).samples)
+
+
 def time_of_day_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each athlete runs best: pace and heart rate by starting hour."""
     return runs.by_start_hour(Feeds(spark, source_dir).run_totals)

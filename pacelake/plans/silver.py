@@ -75,7 +75,6 @@ def silver_run_samples(
     else:
         downloads = feeds.raw("run_archives")
     delivered = feeds.raw("run_samples").select(RUN).distinct()
-    lake.runs.withdraw_decoded(delivered)
     return ingest.store_recordings(lake, downloads, delivered).select(*RUN, "record_no", "ts", *SIGNALS)
 
 

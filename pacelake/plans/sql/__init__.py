@@ -1,6 +1,7 @@
 """What the jobs return, stated a second time as plain DuckDB SQL over the raw tables. The tests compare the two.
 
-The statements aim to be obvious, not fast. One may read from another by its file name.
+The statements aim to be obvious, not fast. One may read from another by its file name. One that begins with
+`-- Read with <statement> as <table>.` sees that statement in the place of the table, as do all that it reads from.
 """
 
 import re
@@ -32,4 +33,7 @@ def complete(query: str) -> str:
 
 def statement(name: str) -> str:
     """One statement, complete."""
-    return complete(f"SELECT * FROM {name}\n")
+    query = complete(f"SELECT * FROM {name}\n")
+    if stand_in := re.match(r"-- Read with (\w+) as (\w+)\.", (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")):
+        return f"WITH {stand_in[2]} AS ({statement(stand_in[1])})\nSELECT * FROM ({query})"
+    return query

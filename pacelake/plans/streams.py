@@ -1,53 +1,79 @@
 """Backfills of the streaming jobs: each replays raw tables in their order of arrival and returns what is stored.
 
-On a lake that it has filled before, a job compares the source with what it has streamed, and takes the rest.
-To follow live data without that comparison, give the jobs of `pacelake.streaming` a stream from `read_landed`.
+On a lake that it has filled before, a job reads only the files that were added to the source since. If any were
+changed, it compares the source with what it has streamed. To follow live data without a copy of it, give the jobs
+of `pacelake.streaming` a stream from `read_landed`.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.plans import DEFAULT_AS_OF
+from pacelake.plans.arrivals import Arrivals
 from pacelake.plans.feeds import Feeds
-from pacelake.schemas import RUN
+from pacelake.schemas import DOCUMENT_KINDS, RUN
+from pacelake.session import run_together
 from pacelake.sources.lake import Lake
-from pacelake.streaming import runs, wellness
+from pacelake.streaming import runs, weeks, wellness
 from pacelake.streaming.replay import Replay, play
+from pacelake.streaming.runner import StreamingJob
 
 
-def _replay(feeds: Feeds, lake: Lake, job: str, table: str, arrival: str) -> Replay:
-    return Replay(feeds.raw(table), arrival, lake.stream_folder(f"{job}/replay/{table}"))
+class _Backfill:
+    """The replays that feed one job."""
 
+    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None, job: str):
+        self.feeds, self.lake = Feeds(spark, source_dir), Lake(spark, output_dir)
+        self._folder = self.lake.stream_folder(f"{job}/replay")
+        self._replays: list[tuple[Replay, Callable[[], None]]] = []
 
-def _replay_samples(feeds: Feeds, lake: Lake, job: str, *signals: str) -> Replay:
-    """Only the signals that the job reads are copied."""
-    samples = feeds.raw("run_samples").select(*RUN, "ts", *signals, "synced_at")
-    return Replay(samples, "synced_at", lake.stream_folder(f"{job}/replay/run_samples"))
+    def stream(self, table: str, arrival: str, columns: Sequence[str] = ("*",), condition: str = "true") -> DataFrame:
+        """Some columns and rows of a raw table as a stream. Only those are copied."""
+        landed = [commit.name for commit in self.feeds.lake.documents.commits()] if table in DOCUMENT_KINDS else []
+        arrivals = Arrivals(self.feeds, self._folder / f"{table}/ledger", [table], landed)
+        rows, added = self.feeds.raw(table).where(condition).select(*columns), arrivals.added(table)
+        if added is not None:
+            added = added.where(condition).select(*columns)
+        self._replays.append((Replay(rows, arrival, self._folder / table, added), partial(arrivals.finish, landed)))
+        return self._replays[-1][0].stream
+
+    def samples(self, *signals: str) -> DataFrame:
+        """The samples as a stream, with the signals that the job reads."""
+        return self.stream("run_samples", "synced_at", [*RUN, "ts", *signals, "synced_at"])
+
+    def play(self, job: StreamingJob) -> DataFrame:
+        """Feed the job, and return its stored result."""
+        result = play(job, *(replay for replay, _ in self._replays))
+        for _, finish in self._replays:
+            finish()
+        return result
 
 
 def stream_daily_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the daily documents into the silver sleep, health and hydration tables, and list their rows."""
-    lake = Lake(spark, output_dir)
-    docs = _replay(Feeds(spark, source_dir), lake, "daily_sync", "daily_docs", "doc_id")
-    return play(wellness.daily_sync(docs.stream, lake), docs)
+    backfill = _Backfill(spark, source_dir, output_dir, "daily_sync")
+    return backfill.play(wellness.daily_sync(backfill.stream("daily_docs", "doc_id"), backfill.lake))
 
 
 def stream_recovery_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the health documents into the table of rest alerts."""
-    lake = Lake(spark, output_dir)
-    docs = _replay(Feeds(spark, source_dir), lake, "recovery_alerts", "daily_docs", "doc_id")
-    return play(wellness.recovery_alerts(docs.stream, lake), docs)
+    backfill = _Backfill(spark, source_dir, output_dir, "recovery_alerts")
+    return backfill.play(wellness.recovery_alerts(backfill.stream("daily_docs", "doc_id"), backfill.lake))
 
 
 def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the downloaded recordings into the run table, and summarise each run that was appended."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    downloads = _replay(feeds, lake, "archive_ingest", "run_archives", "fetched_at")
-    stored_before = lake.silver("delivered_runs").replace(feeds.raw("run_samples").select(RUN).distinct())
-    lake.runs.withdraw_decoded(stored_before)
-    samples = play(runs.archive_ingest(downloads.stream, lake, stored_before), downloads)
+    """Stream the downloaded recordings into the run table, and summarise each run that was appended.
+
+    A decoded run whose samples were delivered since is no longer listed. It stays stored until a sync replaces it.
+    """
+    backfill = _Backfill(spark, source_dir, output_dir, "archive_ingest")
+    lake, downloads = backfill.lake, backfill.stream("run_archives", "fetched_at")
+    stored_before = lake.silver("delivered_runs").replace(backfill.feeds.raw("run_samples").select(RUN).distinct())
+    samples = backfill.play(runs.archive_ingest(downloads, lake, stored_before))
     return (
         samples.where("archive_id IS NOT NULL")
         .groupBy(*RUN, "archive_id")
@@ -58,35 +84,58 @@ def stream_archive_ingest(spark: SparkSession, source_dir: str, output_dir: str
             F.max("distance").alias("total_distance_meters"),
             F.avg("heart_rate").alias("avg_heart_rate"),
         )
+        .join(stored_before, RUN, "left_anti")
     )
 
 
 def stream_run_summaries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples into the table of run summaries."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay_samples(feeds, lake, "run_summaries", "distance", "heart_rate", "enhanced_speed")
-    return play(runs.run_summaries(samples.stream, lake), samples)
+    backfill = _Backfill(spark, source_dir, output_dir, "run_summaries")
+    samples = backfill.samples("distance", "heart_rate", "enhanced_speed")
+    return backfill.play(runs.run_summaries(samples, backfill.lake))
 
 
 def stream_weekly_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples into the weekly counts per heart-rate zone."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay_samples(feeds, lake, "weekly_zone_samples", "heart_rate")
-    return play(runs.weekly_zones(samples.stream, feeds.athletes, lake), samples)
+    backfill = _Backfill(spark, source_dir, output_dir, "weekly_zone_samples")
+    return backfill.play(runs.weekly_zones(backfill.samples("heart_rate"), backfill.feeds.athletes, backfill.lake))
+
+
+def stream_weekly_totals(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, lateness: str = "2 days"
+) -> DataFrame:
+    """Stream the samples into weekly totals, holding in state only the weeks that ended less than `lateness` ago."""
+    backfill = _Backfill(spark, source_dir, output_dir, "weekly_totals")
+    samples = backfill.samples("heart_rate", "enhanced_speed", "power")
+    return backfill.play(weeks.weekly_totals(samples, backfill.lake, lateness))
 
 
 def stream_late_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples and the watch's zone reports into the table of zone shares per run."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay_samples(feeds, lake, "run_zone_shares", "heart_rate")
-    reports = _replay(feeds, lake, "run_zone_shares", "zone_reports", "fetched_at")
-    return play(runs.late_zones(samples.stream, reports.stream, feeds.athletes, lake), samples, reports)
+    backfill = _Backfill(spark, source_dir, output_dir, "run_zone_shares")
+    samples, reports = backfill.samples("heart_rate"), backfill.stream("zone_reports", "fetched_at")
+    return backfill.play(runs.late_zones(samples, reports, backfill.feeds.athletes, backfill.lake))
 
 
 def stream_training_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stream the samples into the daily load series up to `as_of`."""
-    feeds, lake = Feeds(spark, source_dir), Lake(spark, output_dir)
-    samples = _replay_samples(feeds, lake, f"training_load/{as_of}", "heart_rate", "power")
-    return play(runs.training_load(samples.stream, feeds.athletes, lake, as_of), samples)
+    backfill = _Backfill(spark, source_dir, output_dir, f"training_load/{as_of}")
+    samples = backfill.samples("heart_rate", "power")
+    return backfill.play(runs.training_load(samples, backfill.feeds.athletes, backfill.lake, as_of))
+
+
+def stream_threshold_changes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Stream samples, zone reports and threshold estimates into zones and load that follow each new threshold."""
+    backfill = _Backfill(spark, source_dir, output_dir, f"threshold_changes/{as_of}")
+    streams = run_together(
+        spark,
+        partial(backfill.samples, "heart_rate", "power"),
+        partial(backfill.stream, "zone_reports", "fetched_at"),
+        partial(backfill.stream, "snapshot_docs", "fetched_at", condition="kind = 'lactate_threshold'"),
+    )
+    athletes = Feeds(spark, source_dir, output_dir).profiles
+    return backfill.play(runs.threshold_changes(*streams, athletes, backfill.lake, as_of))

@@ -1,17 +1,61 @@
-"""The steps of a sync, each from some feeds into a lake. A stopped step is finished by running it again."""
+"""The steps of a sync, each from some feeds into a lake. A stopped step is finished by running it again.
 
+A sync keeps a ledger of the source's files. Of a table to which files have only been added, it reads just those.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pacelake.operators import activities, body, documents
+from pacelake.operators import activities, body, documents, strength, zones
 from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
+from pacelake.plans.arrivals import Arrivals
 from pacelake.plans.feeds import Feeds
+from pacelake.schemas import ATHLETE, DOCUMENT_VERSION, RUN, SILVER
 from pacelake.session import cached, run_together
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
 from pacelake.views import publish_views
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class Derivation(NamedTuple):
+    """How to `build` a silver table from the `deciding` rows of each of the `keys` of a raw table, the `source`."""
+
+    source: str
+    keys: Sequence[str]
+    deciding: Transform
+    build: Transform
+    unusable: Transform | None = None
+
+
+def _latest_snapshots(snapshot_docs: DataFrame) -> DataFrame:
+    checked = documents.check(snapshot_docs.where("kind IN ('weight_history', 'lactate_threshold')"))
+    return documents.last_readable(checked, ["athlete_id", "kind"], ["doc_date", *DOCUMENT_VERSION])
+
+
+_DERIVATIONS = {
+    "weight": Derivation(
+        "snapshot_docs",
+        ATHLETE,
+        _latest_snapshots,
+        lambda docs: body.silver_weight(documents.read(docs, "weight_history")),
+        lambda docs: documents.unreadable(documents.check(docs.where("kind = 'weight_history'"))),
+    ),
+    "hr_zones": Derivation("zone_reports", RUN, zones.first_reports, zones.silver_hr_zones),
+    "strength_sessions": Derivation(
+        "activity_list",
+        RUN,
+        partial(activities.select, types=[activities.STRENGTH]),
+        strength.silver_sessions,
+        partial(activities.unusable, types=[activities.STRENGTH]),
+    ),
+    "strength_sets": Derivation("strength_logs", RUN, strength.first_logs, strength.silver_sets),
+}
+
 
 def rebuild_daily(feeds: Feeds, lake: Lake, feed: DailyFeed) -> DataFrame:
     """Replace the sleep, health or hydration table, and quarantine unreadable documents."""
@@ -46,24 +90,68 @@ def rebuild_sessions(feeds: Feeds, lake: Lake) -> DataFrame:
     return stored
 
 
-def add_runs(feeds: Feeds, lake: Lake) -> None:
-    """Add the delivered samples that are new, and then the recordings of runs that still have none."""
-    lake.runs.add_delivered(feeds.raw("run_samples"))
-    lake.runs.tidy()
-    ingest.store_recordings(lake, feeds.raw("run_archives"))
+def add_samples(feeds: Feeds, lake: Lake) -> None:
+    """Add the delivered samples that are new, with their summaries."""
+    arrivals = Arrivals(feeds, lake.ledger("samples"), ["run_samples"])
+    if (added := arrivals.added("run_samples")) is None:
+        lake.runs.add_delivered(feeds.raw("run_samples"))
+    elif not arrivals.is_unchanged("run_samples"):
+        lake.runs.add_unseen(added)
+    arrivals.finish()
     lake.runs.tidy()
 
 
+def _add_runs(feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:
+    """Add the delivered samples, and then the recordings of runs that still have none."""
+    add_samples(feeds, lake)
+    if not arrivals.is_unchanged("run_archives"):
+        added = arrivals.added("run_archives")
+        ingest.store_recordings(lake, feeds.raw("run_archives") if added is None else added)
+        lake.runs.tidy()
+
+
+def _update_daily(feed: DailyFeed, feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:
+    if (added := arrivals.added("daily_docs")) is None:
+        rebuild_daily(feeds, lake, feed)
+    elif not arrivals.is_unchanged("daily_docs"):
+        ingest.store_daily(lake, feed, added)
+
+
+def _update_derived(name: str, feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:
+    """The deciding rows are kept, so that added ones can be held against them without reading the source again."""
+    source, keys, deciding, build, unusable = _DERIVATIONS[name]
+    if arrivals.is_unchanged(source):
+        return
+    kept, table, added = lake.deciding_rows(source), lake.silver(name), arrivals.added(source)
+    rows = feeds.raw(source) if added is None else added
+    if unusable:
+        lake.set_aside(name, unusable(rows), rows.columns[0])
+    if added is None:
+        table.replace(build(kept.replace(deciding(rows))))
+        return
+    touched = kept.read_commits([kept.append(deciding(added))]).select(*keys)
+    table.replace_keys(touched, build(kept.read().join(touched, list(keys), "left_semi")))
+    for written in (kept, table):
+        written.compact()
+
+
+def _state(feeds: Feeds, lake: Lake) -> list[list[str]]:
+    """What else a sync's result depends on: the landed documents, and whether another job has written its tables."""
+    tables = [feeds.lake.documents, *(lake.silver(name) for name in SILVER if name != "runs")]
+    return [[commit.name for commit in table.commits()] for table in tables]
+
+
 def sync(feeds: Feeds, lake: Lake) -> dict[str, DataFrame]:
     """Bring the eight silver tables up to date side by side, publish them as the gold views, and return them."""
+    sources = ["run_archives", "daily_docs", *(derivation.source for derivation in _DERIVATIONS.values())]
+    arrivals = Arrivals(feeds, lake.ledger("documents"), sources, _state(feeds, lake))
     steps = (
-        add_runs,
-        *(partial(rebuild_daily, feed=feed) for feed in DAILY_FEEDS),
-        rebuild_weight,
-        rebuild_sessions,
-        *(partial(rebuild_derived, name=name) for name in ("hr_zones", "strength_sets")),
+        _add_runs,
+        *(partial(_update_daily, feed) for feed in DAILY_FEEDS),
+        *(partial(_update_derived, name) for name in _DERIVATIONS),
     )
-    run_together(lake.spark, *(partial(step, feeds, lake) for step in steps))
+    run_together(lake.spark, *(partial(step, feeds, lake, arrivals) for step in steps))
+    arrivals.finish(_state(feeds, lake))
     tables = lake.silver_tables()
     publish_views(lake.spark, tables)
     return tables

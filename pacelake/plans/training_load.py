@@ -13,8 +13,7 @@ from pacelake.sources.lake import Lake
 
 def run_training_stress(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The stress score of every run of the last 42 days, from power or else from heart rate."""
-    feeds = Feeds(spark, source_dir)
-    return load.run_stress(feeds.samples, feeds.athletes, as_of)
+    return Feeds(spark, source_dir).run_stress(as_of)
 
 
 def training_load_daily(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -48,7 +48,7 @@ def store_recordings(lake: Lake, downloads: DataFrame, stored_elsewhere: DataFra
 
     Corrupt archives are quarantined first: once a run is stored, its archives are not inspected again.
     """
-    known = lake.runs.known_runs()
+    known = lake.runs.known_runs(archives.of_runs(downloads))
     if stored_elsewhere is not None:
         known = known.unionByName(stored_elsewhere.select(RUN))
     with cached(archives.inspect_new(downloads, known)) as inspected:

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
-from pacelake.schemas import ATHLETE, DOCUMENT, DOCUMENT_DAY, DOCUMENT_VERSION, FETCHED_DOCUMENTS, RAW, RUN, SILVER
+from pacelake.schemas import (
+    ATHLETE,
+    DOCUMENT,
+    DOCUMENT_DAY,
+    DOCUMENT_VERSION,
+    FETCHED_DOCUMENTS,
+    FILE,
+    RAW,
+    RUN,
+    SILVER,
+)
 from pacelake.session import new_work_folder
 from pacelake.sources.folders import Folder
 from pacelake.sources.run_store import RunStore
@@ -18,7 +28,8 @@ LIVE_TABLES = {
     "run_summaries": (RUN, "true"),
     "run_zone_shares": (RUN, "true"),
     "weekly_zone_samples": (["athlete_id", "week_start"], "true"),
-    "training_load": (["athlete_id", "date"], "true"),
+    "weekly_totals": (["athlete_id", "week_start"], "true"),
+    "training_load": (["athlete_id", "date"], "tss IS NOT NULL"),
     "recovery_alerts": (["athlete_id", "date"], "reasons != ''"),
 }
 
@@ -56,6 +67,18 @@ class Lake:
         """Bronze: the answers in force of each health day, complete or not."""
         return KeyedTable(self.root / "bronze/health_bundles", DOCUMENT_DAY)
 
+    def deciding_rows(self, name: str) -> Table:
+        """Bronze: the rows of a raw table that decided a silver row when they were synced."""
+        return Table(self.root / f"bronze/deciding/{name}", RAW[name])
+
+    def file_findings(self, kind: str, schema: Schema | None = None) -> KeyedTable:
+        """Bronze: what each exported file of one kind says, or else its fault."""
+        return KeyedTable(self.root / f"bronze/files/{kind}", FILE, schema, version=["version"], shown_when="present")
+
+    def ledger(self, name: str) -> Folder:
+        """Where a sync keeps its ledger of input files."""
+        return self.root / f"ledgers/{name}"
+
     def documents_between(self, kind: str, first: date, last: date) -> DataFrame:
         """The bronze documents of one kind and date range, reading no other kind or month."""
         in_months = F.col("doc_month").between(first.replace(day=1), last)
@@ -137,6 +160,11 @@ class Lake:
         """Input rows that a job could not use, with the reason."""
         return Table(self.root / f"quarantine/{name}", schema)
 
+    @cached_property
+    def unsound_files(self) -> Table:
+        """The exported files that are unsound now, each with its fault."""
+        return self.quarantine("files", "athlete_id bigint, file_name string, fault string")
+
     def set_aside(self, name: str, rows: DataFrame, *keys: str) -> None:
         """Add to a quarantine table those of `rows` that it does not hold yet."""
         table = self.quarantine(name, rows.schema)

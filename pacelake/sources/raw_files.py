@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacelake.functions.dates import EPOCH, date_of, parse_date, timestamp_literal
+from pacelake.functions.dates import date_of, from_micros, parse_date
 from pacelake.functions.json_values import read_identifier
 from pacelake.functions.rounding import or_zero
 from pacelake.functions.rules import first_label
@@ -23,26 +23,46 @@ from pacelake.sources.folders import EVERY_FILE
 from pacelake.sources.tables import as_struct
 
 PROFILE_KIND = "athlete_config"
+RECORDING_KIND = "run"
 UNDATED_KINDS = (PROFILE_KIND, "daily_inputs")
 ACTIVITY_KINDS = ("hr_zones", "strength_training", "strength_sets")
 
-# Spark reckons 4 MB for opening a file, which would give a task only a few dozen of these.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def whole_files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark lists each athlete's folder in a task of its own, and gives a task only a few dozen files."""
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
+def whole_files(
+    spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The `path` and `content` of each file under `folder` whose name matches. No match is not an error.
 
     The folder is listed once. The readers below pick from that listing, and open only the files that they pick.
     """
     reader = spark.readStream if streaming else spark.read
-    # By default Spark lists each athlete's folder in a task of its own, which takes longer than reading it.
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, **EVERY_FILE)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    with temporary_settings(spark, small_file_settings(spark)):
+        return reader.load(str(folder), "binaryFile", _FILES, pathGlobFilter=pattern, **EVERY_FILE, **limit)
+
+
+def files_behind(table: DataFrame, folder: str) -> DataFrame:
+    """Those `whole_files` of a folder that a `table` was opened on. Their paths stay in the JVM."""
+    spark, java = table.sparkSession, table.sparkSession._jvm
+    indexed = java.scala.Predef.genericWrapArray(table._jdf.inputFiles()).toList()
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(indexed, as_text).toDF(), spark)
+    ours, theirs = (F.regexp_replace(uri, "^[^:]*:/+", "") for uri in ("_metadata.file_path", "value"))
+    return whole_files(spark, folder).join(uris, ours == theirs, "left_semi")
 
 
 def athlete_in_path(path: Column | str) -> Column:
@@ -55,31 +75,41 @@ def key_in_name(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(path, r"_([^_/]*)\.\w+$", 1), F.lit(""))
 
 
-def _named(files: DataFrame, pattern: str) -> DataFrame:
-    """The files whose whole name matches, with the `named_date`, which must be a real one if there is any."""
-    name = F.col("_metadata.file_name")
+def known(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The rows that have an `athlete_id`, and a `file_name` of one of `kinds`, with that `kind` and its `doc_date`.
+
+    The date in a name must be a real one.
+    """
+    name = F.col("file_name")
     date_text = F.regexp_extract(name, f"_({_DATE})[_.]", 1)
-    picked = files.where(name.rlike(rf"^({pattern})\z") & (F.col("length") > 0))
+    picked = files.where(name.rlike(rf"^({'|'.join(map(_name_pattern, kinds))})\z") & F.col("athlete_id").isNotNull())
     valid = picked.where((date_text == "") | parse_date(date_text).isNotNull())
-    keys = {"athlete_id": athlete_in_path("path"), "file_name": name, "named_date": parse_date(date_text)}
-    return valid.withColumns(keys).where("athlete_id IS NOT NULL")
+    kind = F.regexp_extract(name, f"^({'|'.join(kinds)})", 1)
+    return valid.withColumns({"kind": kind, "doc_date": parse_date(date_text)})
+
+
+def named(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The `known` ones of `whole_files` that are not empty."""
+    keys = {"athlete_id": athlete_in_path("path"), "file_name": F.col("_metadata.file_name")}
+    return known(files.where(F.col("length") > 0).withColumns(keys), kinds)
 
 
 def _name_pattern(kind: str) -> str:
     if kind in UNDATED_KINDS:
         return rf"{kind}\.json"
+    if kind == RECORDING_KIND:
+        return rf"{kind}_{_DATE}_[^_]+\.zip"
     return rf"{kind}_{_DATE}_[^_]+\.json" if kind in ACTIVITY_KINDS else rf"{kind}_{_DATE}\.json"
 
 
 def read_documents(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The JSON files of some kinds as fetched documents, with their `file_name`. A file is fetched when written."""
-    written = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18, 0)") / 1000)
-    named = _named(files, "|".join(map(_name_pattern, kinds)))
-    return named.withColumn("fetched_at", timestamp_literal(EPOCH) + written).select(
+    fetched = named(files, kinds).withColumn("fetched_at", from_micros(F.unix_micros("modificationTime")))
+    return fetched.select(
         F.xxhash64("path", "modificationTime").alias("doc_id"),
         "athlete_id",
-        F.regexp_extract("file_name", f"^({'|'.join(kinds)})", 1).alias("kind"),
-        F.coalesce("named_date", date_of("fetched_at")).alias("doc_date"),
+        "kind",
+        F.coalesce("doc_date", date_of("fetched_at")).alias("doc_date"),
         "fetched_at",
         F.col("content").cast("string").alias("payload"),
         "file_name",
@@ -88,11 +118,11 @@ def read_documents(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def read_archives(files: DataFrame) -> DataFrame:
     """The recordings as downloads. Each counts as fetched on the date in its name, and its id follows its content."""
-    return _named(files, rf"run_{_DATE}_[^_]+\.zip").select(
+    return named(files, [RECORDING_KIND]).select(
         F.xxhash64("athlete_id", "file_name", "content").alias("archive_id"),
         "athlete_id",
         "file_name",
-        F.col("named_date").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("doc_date").cast("timestamp_ntz").alias("fetched_at"),
         "content",
     )
 
@@ -152,12 +182,25 @@ def profiles(checked: DataFrame) -> DataFrame:
     return fields.withColumns({"target_race_date": parse_date(F.col("target_race_date")), "shoes": shoes})
 
 
+def check(docs: DataFrame, kind: str) -> DataFrame:
+    """The documents of one kind of file with their typed `doc`, or else their `fault`."""
+    return _check_activities(docs, kind) if kind in ACTIVITY_KINDS else documents.read(docs, kind)
+
+
 def read_checked(files: DataFrame, kind: str) -> DataFrame:
-    """The files of one kind with their typed `doc`, or else their `fault`."""
-    check = _check_activities if kind in ACTIVITY_KINDS else documents.read
+    """The files of one kind, read and checked."""
     return check(read_documents(files, [kind]), kind)
 
 
+# The kinds of file from which each raw table is read.
+TABLE_KINDS = DOCUMENT_KINDS | {
+    "run_archives": (RECORDING_KIND,),
+    "athletes": (PROFILE_KIND,),
+    "zone_reports": ("hr_zones",),
+    "activity_list": ("strength_training",),
+    "strength_logs": ("strength_sets",),
+}
+
 # For each raw table that a raw folder can supply, how it is read from the folder's files.
 READERS = {
     "daily_docs": partial(read_documents, kinds=DOCUMENT_KINDS["daily_docs"]),

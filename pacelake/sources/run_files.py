@@ -2,21 +2,22 @@
 
 A declared schema handles absent columns, but one scan cannot read a column that is a 64-bit integer in one file
 and a double in another, which is what pandas writes for a signal without and with gaps. So tasks look at the files'
-footers, and each set of files that agree gets a scan of its own.
+footers. Folders whose files agree get one scan for each set of types, and tasks convert the files of all others.
 """
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import EPOCH, timestamp_literal
 from pacelake.schemas import SIGNALS
-from pacelake.session import cached, ship_with_tasks
+from pacelake.session import ship_with_tasks
 from pacelake.sources.folders import EVERY_FILE, arrow_uri
 from pacelake.sources.raw_files import athlete_in_path, key_in_name, whole_files
 
@@ -29,6 +30,7 @@ _DECLARED = {
     "ts": "timestamp_ntz",
     "timestamp": "timestamp_ntz",
 } | dict.fromkeys(SIGNALS, "double")
+_ARROW_TYPES = {"bigint": "int64", "string": "string", "timestamp_ntz": "timestamp[us]", "double": "float64"}
 
 
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,16 +39,26 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     Columns are matched by name, and absent ones are null. Undeclared ones, such as `unknown_*`, are dropped.
     A file without id columns takes them from its path, `athlete_id=<id>/<any name>_<activity id>.parquet`.
     """
-    scan_schema = F.arrow_udf(_scan_schemas, "string")("_metadata.file_path").alias("scan_schema")
-    with cached(whole_files(spark, folder, "*.parquet").select("path", scan_schema)) as files:
-        schemas = [row.scan_schema for row in files.select("scan_schema").distinct().collect()]
-        if len(schemas) <= 1:
-            return _scan(spark, schemas[0] if schemas else _scan_schema(pa.schema([])), [str(folder)])
-        # Spark's own file index holds the paths of a scan in one place too.
-        paths: dict[str, list[str]] = {schema: [] for schema in schemas}
-        for path, schema in files.toLocalIterator():
-            paths[schema].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
-    return reduce(DataFrame.unionByName, (_scan(spark, *group) for group in paths.items()))
+    parent = F.regexp_replace("path", "/[^/]*$", "").alias("parent")
+    files = whole_files(spark, folder, "*.parquet").select(F.col("_metadata.file_path").alias("uri"), parent)
+    typed = files.select("parent", F.arrow_udf(_scan_schemas, "string")("uri").alias("types"))
+    agreed = typed.groupBy("parent").agg(F.when(F.min("types") == F.max("types"), F.min("types")))
+    folders: dict[str | None, list[str]] = {}
+    for path, schema in agreed.collect():
+        folders.setdefault(schema, []).append(path)
+
+    mixed = folders.pop(None, [])
+    if len(folders) <= 1 and not mixed:
+        return _scan(spark, next(iter(folders), _scan_schema(pa.schema([]))), [str(folder)])
+    parts = [_scan(spark, schema, [f"{_escaped(path)}/*.parquet" for path in own]) for schema, own in folders.items()]
+    if mixed:
+        schema = f"{_scan_schema(pa.schema([]))}, uri string"
+        parts.append(_as_samples(files.where(F.col("parent").isin(mixed)).mapInArrow(_convert, schema), F.col("uri")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _scan_schema(stored: pa.Schema) -> str:
@@ -59,17 +71,36 @@ def _scan_schema(stored: pa.Schema) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
+def _open(uri: str) -> pq.ParquetFile:
+    files, path = FileSystem.from_uri(arrow_uri(uri))
+    return pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us")
+
+
 def _scan_schemas(uris: pa.Array) -> pa.Array:
     schemas = []
-    for files, path in (FileSystem.from_uri(arrow_uri(uri)) for uri in uris.to_pylist()):
-        with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+    for uri in uris.to_pylist():
+        with _open(uri) as file:
             schemas.append(_scan_schema(file.schema_arrow))
     return pa.array(schemas, pa.string())
 
 
+def _convert(listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in listed for uri in batch["uri"].to_pylist()):
+        with _open(uri) as file:
+            stored = [name for name in file.schema_arrow.names if name in _DECLARED]
+            for rows in file.iter_batches(columns=stored):
+                found = {name: rows[name] if name in stored else pa.nulls(len(rows)) for name in _DECLARED}
+                columns = {name: found[name].cast(_ARROW_TYPES[kind], safe=False) for name, kind in _DECLARED.items()}
+                yield pa.record_batch(columns | {"uri": pa.repeat(uri, len(rows))})
+
+
 def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     rows = spark.read.load(paths, "parquet", schema, pathGlobFilter="*.parquet", **EVERY_FILE)
-    types, path = dict(rows.dtypes), F.col("_metadata.file_path")
+    return _as_samples(rows, F.col("_metadata.file_path"))
+
+
+def _as_samples(rows: DataFrame, path: Column) -> DataFrame:
+    types = dict(rows.dtypes)
     times = (
         timestamp_literal(EPOCH) + F.expr(f"INTERVAL 1 MICROSECOND * ({name} DIV 1000)")
         if types[name] == "bigint"

@@ -1,31 +1,52 @@
 """The silver run table: every delivered sample, and the decoded recordings of runs that have none."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import date_of, month_of
 from pacelake.operators import runs
 from pacelake.operators.deliveries import digest
+from pacelake.operators.joins import narrowed
 from pacelake.schemas import RUN, SIGNALS, SILVER
 from pacelake.session import cached
 from pacelake.sources.folders import Folder
-from pacelake.sources.tables import Commit, Table
+from pacelake.sources.tables import Commit, Schema, Table, empty
+
+# The key index of a write has a bucket for about so many bytes of samples, within these powers of two.
+BYTES_PER_BUCKET = 256 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 _FIRST_DELIVERY = "delivered"
 _DELIVERED_COLUMNS = [*RUN, "ts", *SIGNALS, "synced_at"]
+_KEYS = "athlete_id bigint, activity_id string, archive_id bigint, digest decimal(38, 0)"
+
+
+class ClusteredTable(Table):
+    """A table whose files are sorted by run and carry Bloom filters, so that a scan for some runs skips row groups."""
+
+    def __init__(self, folder: Folder, schema: Schema | None = None, partition_by: Sequence[str] = ()):
+        options = {f"parquet.bloom.filter.enabled#{key}": "true" for key in RUN}
+        options |= {f"parquet.bloom.filter.expected.ndv#{key}": "100000" for key in RUN}
+        super().__init__(folder, schema, partition_by=partition_by, options=options)
+
+    def rewrite(self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None) -> Commit:
+        """As for any table, with the rows sorted."""
+        return super().rewrite(old, rows.sortWithinPartitions(*self._partition_by, *RUN), tag)
 
 
 class RunStore:
-    """Samples, partitioned by their month, and their sums per run and day, so that most readers skip the samples.
+    """Samples, partitioned by their month and clustered by run, and two summaries that spare readers the samples.
 
-    A write never changes, so its sums are computed once. Until they are stored, they are computed on reading.
+    One holds the sums and value counts per run and day. The other is an index of the runs' keys, partitioned by their
+    hash. A write never changes, so both are computed once for it. Until they are stored, they are computed on reading.
     """
 
     def __init__(self, silver: Folder):
-        self._samples = Table(silver / "runs", SILVER["runs"], partition_by=["run_month"])
-        self._sums = silver / "run_sums"
+        self._silver = silver
+        self._samples = ClusteredTable(silver / "runs", SILVER["runs"], ["run_month"])
         self._without_samples = Table(silver / "empty_runs", "athlete_id bigint, activity_id string")
 
     def read(self, since: date | None = None) -> DataFrame:
@@ -36,7 +57,7 @@ class RunStore:
         return samples.where((F.col("run_month") >= since.replace(day=1)) & (date_of("ts") >= since))
 
     def day_sums(self) -> DataFrame:
-        """The `sums` per run and date, with their `digest` and, if they were decoded, their `archive_id`."""
+        """The `counted_sums` per run and date, with their `digest` and, if they were decoded, their `archive_id`."""
         paths, pending = [], []
         for commit in self._samples.commits():
             sums = self._sums_of(commit)
@@ -44,16 +65,34 @@ class RunStore:
                 paths += map(sums.location, written)
             else:
                 pending.append(commit)
-        fresh = _summed(self._samples.read_commits(pending))
-        return fresh.union(fresh.sparkSession.read.schema(fresh.schema).parquet(*paths)) if paths else fresh
+        return _with_stored(_summed(self._samples.read_commits(pending)), paths)
 
-    def known_runs(self) -> DataFrame:
-        """The runs whose recordings must not be added."""
-        without_samples = self._without_samples.read()
-        return without_samples.union(self.day_sums().select(RUN)) if self._samples.commits() else without_samples
+    def stored_runs(self, among: DataFrame) -> DataFrame:
+        """At least those runs of `among` that have samples, with `archive_id` and `digest`, a row for each write.
+
+        Only the buckets of the index in which these runs would lie are opened.
+        """
+        commits, paths, pending = self._samples.commits(), [], []
+        if not commits:
+            return empty(self._silver.spark, _KEYS)
+        wanted = {bucket for (bucket,) in among.select(_bucket(MAX_BUCKETS)).distinct().collect()}
+        for commit in commits if wanted else []:
+            index = self._index_of(commit)
+            if written := index.commits():
+                buckets = Folder(self._silver.spark, index.location(written[0]))
+                names = {f"bucket={bucket % _bucket_count(commit)}" for bucket in wanted}
+                paths += (f"{buckets.path}/{name}" for name in buckets.names() if name in names)
+            else:
+                pending.append(commit)
+        unindexed = self._samples.read_commits(pending).groupBy(*RUN, "archive_id")
+        return _with_stored(unindexed.agg(digest(_DELIVERED_COLUMNS).cast("decimal(38, 0)").alias("digest")), paths)
+
+    def known_runs(self, among: DataFrame) -> DataFrame:
+        """At least those runs of `among` whose recordings must not be added: the stored and the empty ones."""
+        return self._without_samples.read().union(self.stored_runs(among).select(RUN))
 
     def add(self, samples: DataFrame, tag: str | None = None) -> DataFrame:
-        """Append samples that are not stored yet, and return them as stored."""
+        """Append samples that are not stored yet and that lie together by run, and return them as stored."""
         commit = self._samples.append(samples.withColumn("run_month", month_of("ts")), tag)
         return self._samples.read_commits([commit])
 
@@ -67,37 +106,38 @@ class RunStore:
         A row that is delivered n times is stored n times. Digests tell which runs have changed, and only their rows
         are compared. They are counted first: if they are few, the samples need no shuffle to be picked out.
         """
-        tag = None if self.has_delivered() else _FIRST_DELIVERY
-        if not self._samples.commits():
-            self.add(samples, tag)
+        if not self.has_delivered():
+            self.add_unseen(samples)
             return
         delivered = samples.select(_DELIVERED_COLUMNS)
-        stored = self.day_sums().where("archive_id IS NULL").groupBy(RUN).agg(F.sum("digest").alias("stored"))
+        parts = self.stored_runs(delivered).where("archive_id IS NULL")
+        stored = parts.groupBy(RUN).agg(F.sum("digest").alias("stored"))
         compared = delivered.groupBy(RUN).agg(digest(_DELIVERED_COLUMNS).alias("digest")).join(stored, RUN, "left")
         with cached(compared.where("NOT digest <=> stored")) as changed:
             count, grown_count = changed.agg(F.count("*"), F.count("stored")).first()
-            if not count and not tag:
-                return
-            self.withdraw_decoded(changed)
             news = delivered.join(changed, RUN, "left_semi")
             if grown_count:
-                held = self.read().join(changed.where("stored IS NOT NULL"), RUN, "left_semi")
+                grown = changed.where("stored IS NOT NULL").select(RUN)
+                held = narrowed(self.read(), grown).join(grown, RUN, "left_semi")
                 news = news.exceptAll(held.select(_DELIVERED_COLUMNS))
-            self.add(news, tag)
+            if count:
+                self.add_unseen(news, changed.select(RUN))
 
-    def withdraw_decoded(self, keys: DataFrame) -> None:
-        """Remove the decoded samples of some runs, which their delivered samples are to replace."""
-        commits = self._samples.commits()
-        if not commits:
-            return
-        decoded = self.day_sums().where("archive_id IS NOT NULL").select(*RUN, "archive_id")
+    def add_unseen(self, samples: DataFrame, keys: DataFrame | None = None) -> None:
+        """Append delivered `samples` of which none is stored yet. `keys`, if at hand, are those of their runs.
+
+        They replace what was decoded for these runs. That is one commit, so no run is ever absent or there twice.
+        """
+        keys = samples.select(RUN).distinct() if keys is None else keys
+        tag = None if self.has_delivered() else _FIRST_DELIVERY
+        # Rebalancing brings an athlete's month together, and splits it again if it is too large for a task.
+        together = samples.withColumn("run_month", month_of("ts")).hint("rebalance", "run_month", "athlete_id")
+        decoded = self.stored_runs(keys).where("archive_id IS NOT NULL").select(*RUN, "archive_id")
         with cached(decoded.join(keys, RUN, "left_semi")) as outdated:
-            if outdated.count():
-                holders = self._samples.scan(commits).join(outdated, outdated.columns, "left_semi").select("commit")
-                names = {row.commit for row in holders.distinct().collect()}
-                touched = [commit for commit in commits if commit.name in names]
-                others = self._samples.read_commits(touched).join(outdated, outdated.columns, "left_anti")
-                self._samples.rewrite(touched, others)
+            if self._samples.commits() and outdated.count():
+                self._samples.replace_keys(outdated, together, tag)
+            else:
+                self._samples.append(together, tag)
 
     def add_empty(self, keys: DataFrame) -> None:
         """Make known some runs whose recording has no samples."""
@@ -105,16 +145,36 @@ class RunStore:
         self._without_samples.compact()
 
     def tidy(self, above: int = 0) -> None:
-        """Fold small writes together, and store the missing sums if more than `above` writes lack theirs."""
+        """Fold small writes together, and store the missing summaries if more than `above` writes lack theirs."""
         self._samples.compact()
-        pending = [commit for commit in self._samples.commits() if not self._sums_of(commit).commits()]
-        if len(pending) > above:
-            for commit in pending:
-                self._sums_of(commit).append(_summed(self._samples.read_commits([commit])))
+        pending = [commit for commit in self._samples.commits() if not self._index_of(commit).commits()]
+        for commit in pending if len(pending) > above else []:
+            sums = self._sums_of(commit)
+            if not sums.commits():
+                sums.append(_summed(self._samples.read_commits([commit])))
+            count = _bucket_count(commit)
+            bucketed = sums.read().select(*RUN, "archive_id", "digest", _bucket(count)).repartition("bucket")
+            keys = bucketed.groupBy("bucket", *RUN, "archive_id").agg(F.sum("digest").alias("digest"))
+            self._index_of(commit).append(keys)
 
     def _sums_of(self, commit: Commit) -> Table:
-        return Table(self._sums / commit.name)
+        return ClusteredTable(self._silver / f"run_day_sums/{commit.name}")
+
+    def _index_of(self, commit: Commit) -> Table:
+        return Table(self._silver / f"run_keys/{commit.name}", f"{_KEYS}, bucket int", partition_by=["bucket"])
 
 
 def _summed(samples: DataFrame) -> DataFrame:
-    return runs.sums(samples, [*runs.RUN_DAY, "archive_id"], digest=digest(_DELIVERED_COLUMNS))
+    return runs.counted_sums(samples, [*runs.RUN_DAY, "archive_id"], digest=digest(_DELIVERED_COLUMNS))
+
+
+def _with_stored(fresh: DataFrame, paths: Sequence[str]) -> DataFrame:
+    return fresh.union(fresh.sparkSession.read.schema(fresh.schema).parquet(*paths)) if paths else fresh
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64(*RUN), F.lit(count)).cast("int").alias("bucket")
+
+
+def _bucket_count(commit: Commit) -> int:
+    return min(max(MIN_BUCKETS, 1 << (commit.size // BYTES_PER_BUCKET).bit_length()), MAX_BUCKETS)

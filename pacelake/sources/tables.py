@@ -9,7 +9,7 @@ so a job can read a table and write it in one plan. A table has one writer at a
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ Schema = StructType | str
 
 # A table that is written to again and again is compacted once it consists of more writes than this.
 MAX_WRITES = 32
+# A write that replaces others remembers this many of their newest tags.
+MAX_TAGS = 100
 # Above this size, scanning a write twice is cheaper than sorting and shuffling it.
 LARGE_WRITE_BYTES = 64 * 2**20
 
@@ -56,12 +58,14 @@ class Table:
         *,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.folder = folder
         self.schema = as_struct(schema) if schema else None
         self._manifests = folder / "_manifests"
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._options = options or {}
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
@@ -96,15 +100,27 @@ class Table:
         """Add one of the `rows` of each key that the table does not have yet."""
         return self.append(rows.dropDuplicates(list(keys)).join(self.read(), list(keys), "left_anti"))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> Commit:
+        """Put `rows` in the place of all that have one of `keys`, in one step. Only the writes that hold any change."""
+        holders = self.commits()
+        if holders:
+            found = self.scan(holders).join(keys, keys.columns, "left_semi").select("commit").distinct().collect()
+            holders = [commit for commit in holders if (commit.name,) in found]
+        if holders:
+            others = self._folded(holders).join(keys, keys.columns, "left_anti")
+            rows = others.unionByName(rows.to(self.schema))
+        return self.rewrite(holders, rows, tag)
+
     def rewrite(self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None) -> Commit:
         """Put `rows` in the place of some commits, whose tags they take over."""
         self.schema = self.schema or as_struct(rows.schema)
         number = self._newest_manifest() + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         files = self.folder / f"commit={name}"
-        rows.to(self.schema).write.save(files.path, self._format, partitionBy=self._partition_by or None)
+        writer = rows.to(self.schema).write.options(**self._options)
+        writer.save(files.path, self._format, partitionBy=self._partition_by or None)
         tags = [own for commit in old for own in commit.tags] + ([tag] if tag else [])
-        written = Commit(name, files.size(), tags)
+        written = Commit(name, files.size(), tags[-MAX_TAGS:])
         live = [commit for commit in self._listed_in(number - 1) if commit not in old]
         self._manifests.publish(f"{number}.manifest", json.dumps([*live, written]))
         return written

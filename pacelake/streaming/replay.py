@@ -17,20 +17,23 @@ INPUT_BYTES_PER_PARTITION = 32 * 2**20
 class Replay:
     """Those `rows` of a raw table that have not landed yet, cut by `arrival` into deliveries of about equal size.
 
-    A delivery lands whole or not at all. So a later replay takes what a stopped one left, and what is new since.
+    A delivery lands whole or not at all. So a later replay takes what a stopped one left, and what is new since. It
+    finds those by comparing, unless the caller knows which rows were `added`.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, arrival: str, folder: Folder, added: DataFrame | None = None):
         spark = folder.spark
         self.size_in_bytes = estimated_bytes(rows)
         self._landing = folder / "landed"
         self._landing.create()
         self.stream = read_landed(spark, self._landing.path, rows.schema)
-        if self._landing.names():
+        if added is not None:
+            rows = added
+        elif self._landing.names():
             landed = spark.read.load(self._landing.path, "parquet", rows.schema, **EVERY_FILE)
             rows = Table(folder / "unseen").replace(unseen_rows(rows, landed, [arrival]))
         staged = Table(folder / "staged", partition_by=["delivery"])
-        self._commit = staged.rewrite(staged.commits(), _with_delivery(rows, arrival, deliveries))
+        self._commit = staged.rewrite(staged.commits(), with_delivery(rows, arrival))
         self._waiting = Folder(spark, staged.location(self._commit))
 
     def waiting(self) -> list[str]:
@@ -44,7 +47,8 @@ class Replay:
             (self._waiting / name).move_to(self._landing / f"{self._commit.name}-{name}")
 
 
-def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+def with_delivery(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Number each row's `delivery` from 0, so that these are about equally large and follow the order of `arrival`."""
     fractions = [number / deliveries for number in range(1, deliveries + 1)]
     cuts = rows.select(F.percentile_approx(arrival, fractions, 100).cast("array<string>")).first()[0] or []
     arrival_type = rows.schema[arrival].dataType

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacelake.sources.folders import EVERY_FILE, Folder
-from pacelake.sources.lake import Lake
 from pacelake.sources.tables import Schema
 
+# Readers sum the samples of up to this many batches themselves, before a stream stores their sums.
+UNSUMMED_BATCHES = 8
+
 
 def read_landed(spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land under a folder, as a stream with a declared schema, such as one of `RAW`."""
@@ -17,20 +21,35 @@ def read_landed(spark: SparkSession, landing_dir: str, schema: Schema, files_per
     return spark.readStream.load(str(landing_dir), "parquet", schema, **EVERY_FILE, **limit)
 
 
+def combined(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a job sees them in the same batches. A row is a struct in its stream's column."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def part_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of one stream in a batch of `combined` ones."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """A stream, what to do with each of its batches, and how to `read` the stored result.
 
-    After a failure Spark delivers the last batch again, so `handle` must be safe to repeat.
+    After a failure Spark delivers the last batch again, so `handle` must be safe to repeat. So must `prepare`, which
+    is called before each start.
     """
 
     rows: DataFrame
     handle: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     checkpoint: Folder
+    prepare: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Poll at an interval such as '1 minute', or else stop once up to date."""
+        if self.prepare:
+            self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.handle).outputMode("update").trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint.path)
@@ -38,14 +57,3 @@ class StreamingJob:
     def catch_up(self) -> None:
         """Process what has landed, then stop."""
         self.start().awaitTermination()
-
-
-def maintain(lake: Lake, name: str, aggregates: DataFrame) -> StreamingJob:
-    """A job that upserts into a live table the rows of a streaming aggregation that each batch changes."""
-    table = lake.live(name, aggregates.schema)
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed)
-        table.compact()
-
-    return StreamingJob(aggregates, upsert, table.read, lake.stream_folder(name) / "checkpoint")

@@ -1,106 +1,132 @@
-"""Streams of samples, recordings and zone reports.
+"""Streams of samples, recordings, zone reports and threshold estimates.
 
-A run can arrive in pieces, in any order and weeks late, and nothing is dropped for that. So there are no
-watermarks; instead, state holds aggregates per run or week and never a sample.
+A run can arrive in pieces, in any order and weeks late, and nothing is dropped for that. A job that is started with
+other thresholds than before first corrects the stored rows of the athletes concerned.
 """
 
 from datetime import date
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import week_of
-from pacelake.functions.zones import SHARE_COLUMNS
-from pacelake.operators import load, zones
-from pacelake.operators.runs import has_pulse, per_run
+from pacelake.functions.zones import COUNT_COLUMNS
+from pacelake.operators import documents, profiles
 from pacelake.schemas import ATHLETE, RUN
+from pacelake.session import cached
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
 from pacelake.sources.tables import KeyedTable
-from pacelake.streaming.runner import StreamingJob, maintain
+from pacelake.streaming import live
+from pacelake.streaming.runner import UNSUMMED_BATCHES, StreamingJob, combined, part_of
 
-# Readers sum the samples of up to this many batches themselves, before the stream stores their sums.
-_UNSUMMED_BATCHES = 8
-
-
-def _zone_counts() -> list[Column]:
-    is_sample = F.col("ts").isNotNull().cast("int")
-    counts = zones.zone_counts(is_sample) | {"sample_count": F.sum(is_sample)}
-    return [count.alias(name) for name, count in counts.items()]
+_WEEK = ["athlete_id", "week_start"]
+_ESTIMATE = "athlete_id bigint, estimate bigint, doc_date date, fetched_at timestamp_ntz, doc_id bigint"
 
 
 def archive_ingest(downloads: DataFrame, lake: Lake, stored_elsewhere: DataFrame | None = None) -> StreamingJob:
     """Decode recordings as they land, and append each new run to the run table exactly once."""
 
     def append(batch: DataFrame, _: int) -> None:
-        ingest.store_recordings(lake, batch, stored_elsewhere)
-        lake.runs.tidy(above=_UNSUMMED_BATCHES)
+        with cached(batch):
+            ingest.store_recordings(lake, batch, stored_elsewhere)
+        lake.runs.tidy(above=UNSUMMED_BATCHES)
 
     return StreamingJob(downloads, append, lake.runs.read, lake.stream_folder("archive_ingest") / "checkpoint")
 
 
 def run_summaries(samples: DataFrame, lake: Lake) -> StreamingJob:
     """Keep one summary row per run."""
-    figures = {
-        "total_distance_meters": F.max("distance"),
-        "avg_heart_rate": F.avg("heart_rate"),
-        "max_heart_rate": F.max("heart_rate"),
-        "avg_speed_m_s": F.avg("enhanced_speed"),
-        "last_synced_at": F.max("synced_at"),
-    }
-    summaries = per_run(samples, sample_count=F.count("*"), **figures).select(
-        *RUN, "sample_count", F.col("start_ts").alias("run_date"), F.col("minutes").alias("duration_minutes"), *figures
-    )
-    return maintain(lake, "run_summaries", summaries)
+    return _keep(live.RUN_SUMMARIES, lake, None, samples)
 
 
 def weekly_zones(samples: DataFrame, athletes: DataFrame, lake: Lake) -> StreamingJob:
     """Keep each athlete's count of pulse samples per zone and Monday-based week."""
-    counts = (
-        zones.with_zone(samples.where(has_pulse()), athletes)
-        .groupBy("athlete_id", week_of("ts").alias("week_start"))
-        .agg(*_zone_counts())
-        .withColumn("easy_pct", 100 * (F.col("z1_samples") + F.col("z2_samples")) / F.col("sample_count"))
-    )
-    return maintain(lake, "weekly_zone_samples", counts)
+    return _keep(live.WEEKLY_ZONES, lake, athletes, samples)
 
 
 def late_zones(samples: DataFrame, zone_reports: DataFrame, athletes: DataFrame, lake: Lake) -> StreamingJob:
     """Keep every run's zone shares: computed at once, and replaced by the watch's when its report arrives.
 
-    A stream-stream join would buffer samples and needs a limit on lateness. Here both streams feed one
-    aggregation, whose state per run is six counts and the shares of the earliest filled report so far.
+    A stream-stream join would buffer samples and needs a limit on lateness. Here either side may come at any time.
     """
-    readings = zones.with_zone(samples, athletes).select(*RUN, "ts", "zone")
-    reports = zones.report_shares(zones.filled_reports(zone_reports)).select(
-        *RUN, F.struct(*zones.REPORT_ORDER, *SHARE_COLUMNS).alias("report")
-    )
-    shares = (
-        readings.unionByName(reports, allowMissingColumns=True)
-        .groupBy(RUN)
-        .agg(*_zone_counts(), F.min("report").alias("device"))
-        .where("sample_count > 0")
-        .withColumns(zones.shares_of_counts())
-        .select(*RUN, *SHARE_COLUMNS, "device")
-    )
-    return maintain(lake, "run_zone_shares", zones.choose_shares(shares))
+    return _keep(live.ZONE_SHARES, lake, athletes, samples, zone_reports)
 
 
 def training_load(samples: DataFrame, athletes: DataFrame, lake: Lake, as_of: date) -> StreamingJob:
-    """Keep every athlete's daily load series up to `as_of`.
+    """Keep every athlete's daily load series up to `as_of`. A run is scored over all its pieces so far."""
+    return _keep(live.load_series(as_of), lake, athletes, samples)
+
+
+def _keep(
+    view: live.View, lake: Lake, athletes: DataFrame | None, samples: DataFrame, zone_reports: DataFrame | None = None
+) -> StreamingJob:
+    folder = lake.stream_folder(f"{view.name}/{view.as_of or ''}")
+    tables = live.LiveTables(lake, folder, view)
+
+    @cache
+    def follow_thresholds() -> None:
+        if athletes is not None:
+            with tables.threshold_changes(athletes) as changed:
+                tables.refresh(athletes, changed=changed)
 
-    A streaming aggregation scores each run over all its pieces so far and hands on the runs that a batch changes.
-    Only their athletes' series are computed again, from the stored scores and not from samples.
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            arrived = tables.store(batch_id, *(part_of(batch, name) for name in batch.columns))
+        tables.refresh(athletes, arrived)
+
+    rows = combined(samples=samples) if zone_reports is None else combined(samples=samples, reports=zone_reports)
+    return StreamingJob(rows, update, partial(tables.read, view), folder / "checkpoint", follow_thresholds)
+
+
+def threshold_changes(
+    samples: DataFrame, zone_reports: DataFrame, snapshot_docs: DataFrame, athletes: DataFrame, lake: Lake, as_of: date
+) -> StreamingJob:
+    """Keep weekly zones, zone shares and daily load, with each athlete's newest threshold applied to all their history.
+
+    `athletes` become the stored profiles. A valid estimate among the snapshots replaces a profile's `lthr` unless a
+    newer one has, and creates the profile if need be. The result shows the three tables side by side, week by week.
     """
-    folder = lake.stream_folder(f"training_load/{as_of}")
-    scores = KeyedTable(folder / "run_scores", RUN)
-    columns = "athlete_id bigint, date date, tss double, atl double, ctl double, tsb double"
-    series = lake.live("training_load", columns, as_of)
-
-    def update(changed: DataFrame, _: int) -> None:
-        touched = scores.upsert(changed).select(ATHLETE).distinct()
-        series.upsert(load.daily_series(scores.read().join(touched, ATHLETE, "left_semi"), as_of))
-        for table in (scores, series):
+    folder, series = lake.stream_folder(f"threshold_changes/{as_of}"), live.load_series(as_of)
+    views = (live.WEEKLY_ZONES, live.ZONE_SHARES, series)
+    tables = live.LiveTables(lake, folder, *views)
+    estimates = KeyedTable(folder / "estimates", ATHLETE, _ESTIMATE, version=profiles.ESTIMATE_ORDER)
+
+    @cache
+    def store_profiles() -> None:
+        stored = lake.profiles.replace(profiles.with_estimates(athletes, estimates.read()))
+        with tables.threshold_changes(stored) as changed:
+            tables.refresh(stored, changed=changed)
+
+    def store_estimates(snapshots: DataFrame) -> DataFrame:
+        news = estimates.upsert(profiles.newest_valid_estimates(documents.read(snapshots, "lactate_threshold")))
+        if not news.isEmpty():
+            own, in_force = (table.read().join(news, ATHLETE, "left_semi") for table in (lake.profiles, estimates))
+            lake.profiles.replace_keys(news.select(ATHLETE), profiles.with_estimates(own, in_force))
+        for table in (lake.profiles, estimates):
             table.compact()
-
-    return StreamingJob(load.run_stress(samples, athletes, as_of), update, series.read, folder / "checkpoint")
+        return lake.profiles.read()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            current = store_estimates(part_of(batch, "snapshots"))
+            with tables.threshold_changes(current) as changed:
+                arrived = tables.store(batch_id, part_of(batch, "samples"), part_of(batch, "reports"))
+                tables.refresh(current, arrived, changed)
+
+    def weeks() -> DataFrame:
+        return _side_by_side(*map(tables.read, views), tables.run_starts(), lake.profiles.read())
+
+    rows = combined(samples=samples, reports=zone_reports, snapshots=snapshot_docs.where("kind = 'lactate_threshold'"))
+    return StreamingJob(rows, update, weeks, folder / "checkpoint", store_profiles)
+
+
+def _side_by_side(
+    counts: DataFrame, shares: DataFrame, series: DataFrame, run_starts: DataFrame, athletes: DataFrame
+) -> DataFrame:
+    runs = shares.join(run_starts, RUN).groupBy("athlete_id", week_of("start_ts").alias("week_start"))
+    days = series.groupBy("athlete_id", week_of("date").alias("week_start"))
+    loads = days.agg((F.sum(F.rint(F.col("tss") * 10)) / 10).alias("tss"), F.max_by("tsb", "date").alias("tsb"))
+    weeks = counts.join(runs.agg(F.avg("pct_z2").alias("avg_pct_z2")), _WEEK, "full").join(loads, _WEEK, "full")
+    return weeks.join(athletes, ATHLETE, "left").select(*_WEEK, "lthr", *COUNT_COLUMNS, "avg_pct_z2", "tss", "tsb")

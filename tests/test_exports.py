@@ -4,12 +4,9 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
-import pytest
-
-from pacelake.plans.exports import CONTROL_COLUMNS, sync_raw_folder
+from pacelake.plans.exports import CONTROL_COLUMNS, run_extra_fields, sync_raw_folder
 from pacelake.schemas import SILVER
-from pacelake.sources import fit
-from pacelake.sources.fit import CorruptArchive, Recording
+from pacelake.sources.fit import read_records
 from pacelake.sources.lake import Lake
 from tests.builders import TODAY, at, day, health, hydration, only, sleep, values, weigh_ins
 from tests.comparison import assert_same_rows
@@ -71,7 +68,7 @@ def test_sound_files_fill_the_tables_and_unsound_ones_are_listed(spark, tmp_path
     }
     lake = Lake(spark, lake_dir)
     assert only(lake.profiles.read())["shoes"] == [{"name": "Tempo", "start_date": date(2025, 1, 1), "max_km": None}]
-    unsound = values(lake.quarantine("files/hr_zones").read(), "file_name", "fault")
+    unsound = values(lake.unsound_files.read().where("file_name LIKE 'hr_zones%'"), "file_name", "fault")
     assert unsound == [(f"hr_zones_{TODAY}_9.json", "no_activity_id")]
     assert values(spark.table("gold_runs"), "heart_rate") == [140, 150]
 
@@ -99,12 +96,17 @@ def test_older_watches_write_narrow_fields_and_compressed_times():
     events = [messages([{"ts": instant}], ">", number=21) for instant in (start, None, start + timedelta(seconds=320))]
     body = narrow_fields + record(5) + events[0] + record(30) + record(1)
     body += events[1] + record(0) + events[2] + record(31)
-    columns = Recording(zipped(fit_file(body))).records()
+    (columns,) = read_records(zipped(fit_file(body)))
     assert columns["ts"].tolist() == [None, *(start + timedelta(seconds=later) for later in (0, 3, 34, 321))]
     assert set(zip(columns["enhanced_speed"], columns["enhanced_altitude"])) == {(3.25, 20)}
 
 
-def test_an_archive_is_not_inflated_beyond_the_limit(monkeypatch):
-    monkeypatch.setattr(fit, "MAX_FIT_BYTES", 100)
-    with pytest.raises(CorruptArchive, match="too large"):
-        Recording(recording(*[120] * 50))
+def test_documented_fields_beyond_the_signals_are_stored_in_either_byte_order_and_no_others(spark, tmp_path):
+    record = {"ts": at(0), "position_lat": -5, "speed": 3.25, "enhanced_altitude": 20, "grade": None}
+    body = b"".join(messages([record], order, extras=True) for order in "<>") + messages([{"heart_rate": 99}])
+    folder = export(tmp_path, {f"run_{TODAY}_7.zip": zipped(fit_file(body + messages([record], number=21)))})
+    assert values(run_extra_fields(spark, folder), "record_no", "field", "ts", "value") == [
+        (number, field, at(0), record[field]) for number in (1, 2) for field in ("position_lat", "speed")
+    ]
+    stored = spark.sql("SELECT record_no, enhanced_speed, extra.position_lat AS lat, size(extra) AS n FROM gold_runs")
+    assert values(stored, *stored.columns) == [(1, 3.25, -5, 2), (2, 3.25, -5, 2), (3, None, None, 0)]

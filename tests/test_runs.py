@@ -180,6 +180,28 @@ def test_run_files_with_differing_columns_read_as_one_table(spark, tmp_path):
     ]
 
 
+def test_folders_that_agree_are_scanned_whole_beside_one_that_does_not(spark, tmp_path):
+    files = {"who[le]/a": [1], "who[le]/b": [2], "who[le]/within/c": [3.5], "mixed up/d": [4], "mixed up/e": [5.5]}
+    for name, power in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"power": power}), tmp_path / f"{name}.parquet")
+    assert values(read_run_files(spark, tmp_path), "power") == [1, 2, 3.5, 4, 5.5]
+
+
+def test_splits_interpolate_marks_and_give_a_pause_at_a_mark_to_the_next_kilometre(spark, source):
+    distances = [500, 500, 1000, 1000, 900, None, -1, 4000, 4250, 4250]
+    samples = run("a", at(0, 7.95), 10, distance=distances, heart_rate=lambda i: 100 + i)
+    standing = run("b", at(0), 2, distance=7)
+    splits = runs.run_km_splits(spark, source(run_samples=[*samples[::-1], samples[2], *standing]))
+    assert values(splits, "km_no", "distance_m", "seconds", "pace_sec_km", "sample_count", "avg_hr") == [
+        (1, 500, 120, 240, 4, 102.75),
+        (2, 1000, 180, 180, 0, None),
+        (3, 1000, 60, 60, 0, None),
+        (4, 1000, 60, 60, 1, 107),
+        (5, 250, 60, 240, 2, 108.5),
+    ]
+
+
 def test_a_run_file_without_ids_takes_them_from_its_path(spark, tmp_path):
     (tmp_path / "athlete_id=7").mkdir()
     pq.write_table(pa.table({"timestamp": [at(0)]}), tmp_path / "athlete_id=7/morning_run_12345.parquet")

@@ -14,7 +14,7 @@ from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW
 from pacelake.sources import tables
 from pacelake.sources.lake import Lake
-from pacelake.streaming import runner, runs, wellness
+from pacelake.streaming import live, runner, runs, weeks, wellness
 from tests.builders import (
     TODAY,
     arrow_table,
@@ -27,6 +27,7 @@ from tests.builders import (
     hard_run,
     health,
     hydration,
+    only,
     run,
     sleep,
     values,
@@ -172,3 +173,68 @@ def test_a_replay_comes_in_batches_and_is_not_repeated(spark, source, lake_dir):
         assert values(streams.stream_run_summaries(spark, folder, lake_dir), "sample_count") == [9]
     table = Lake(spark, lake_dir).live("run_summaries")
     assert [values(table.read_commits([commit]), "sample_count") for commit in table.commits()] == [[3], [6], [9]]
+
+
+def estimate(offset: int, heart_rate: object, **delivery) -> dict:
+    return document("lactate_threshold", offset, {"speed_and_heart_rate": {"heartRate": heart_rate}}, **delivery)
+
+
+@pytest.mark.parametrize("job", [streams.stream_weekly_zones, streams.stream_late_zones, streams.stream_training_load])
+def test_a_job_that_starts_with_other_thresholds_corrects_its_stored_rows(spark, source, lake_dir, job):
+    samples = [row for who in (1, 2, 3) for row in run("a", at(-1), 20, athlete_id=who, heart_rate=[120, 151] * 10)]
+    before = job(spark, source(run_samples=samples, athletes=[athlete(lthr=150), athlete(2, lthr=150)]), lake_dir)
+    changed = source(run_samples=samples, athletes=[athlete(lthr=180), athlete(3, lthr=140)])
+    fresh = job(spark, changed).toArrow()
+    assert_same_rows(job(spark, changed, lake_dir), fresh)
+    assert before.toArrow() != fresh
+
+
+def test_a_correction_that_was_stopped_is_undone_if_the_threshold_goes_back(spark, source, lake, athletes):
+    tables = live.LiveTables(lake, lake.stream_folder("test"), live.WEEKLY_ZONES)
+    with tables.threshold_changes(athletes):
+        tables.refresh(athletes, tables.store(0, Feeds(spark, source(run_samples=hard_run(at(0)))).samples))
+    raised = athletes.withColumn("lthr", athletes["lthr"] + 50)
+    with pytest.raises(InterruptedError), tables.threshold_changes(raised) as changed:
+        tables.refresh(raised, changed=changed)
+        raise InterruptedError
+    with tables.threshold_changes(athletes) as changed:
+        tables.refresh(athletes, changed=changed)
+    assert values(tables.read(live.WEEKLY_ZONES), "z1_samples", "z5_samples") == [(0, 48)]
+
+
+def test_a_streamed_estimate_corrects_one_athletes_history_without_any_new_sample(spark, source, landing, lake):
+    samples, reports, snapshots = map(landing, ("run_samples", "zone_reports", "snapshot_docs"))
+    profiles = Feeds(spark, source(athletes=[athlete(lthr=150, age=30), athlete(3, lthr=150)])).profiles
+    job = runs.threshold_changes(samples.stream, reports.stream, snapshots.stream, profiles, lake, TODAY)
+    columns = "athlete_id", "lthr", "z2_samples", "z5_samples", "avg_pct_z2", "tss"
+    untouched = (3, 150, 0, 61, 0, 100)
+
+    samples.add([row for who in (1, 2, 3) for row in run("a", at(0), 61, athlete_id=who, heart_rate=150)])
+    job.catch_up()
+    assert values(job.read(), *columns) == [(1, *untouched[1:]), (2, None, 0, 0, 0, None), untouched]
+
+    snapshots.add([estimate(-2, 170.9), estimate(-5, 120, fetched=9), estimate(0, "200")])
+    snapshots.add([estimate(0, 150, athlete_id=2)])
+    corrected = [(1, 170, 61, 0, 100, 77.9), (2, *untouched[1:]), untouched]
+    assert values(after_crash_and_restart(job), *columns) == corrected
+    assert values(lake.profiles.read(), "athlete_id", "lthr", "age") == [(1, 170, 30), (2, 150, None), (3, 150, None)]
+    table = lake.live("weekly_zone_samples")
+    assert set(values(table.read_commits(table.commits()[1:]), "athlete_id")) == {1, 2}
+
+
+def test_weekly_state_stays_flat_over_a_year_and_no_late_sample_is_lost(landing, lake):
+    samples = landing("run_samples")
+    job, held = weeks.weekly_totals(samples.stream, lake, "7 days"), []
+    for first in range(-364, 0, 91):
+        samples.add([row for offset in range(first, first + 91) for row in run("a", at(offset), 1, heart_rate=100)])
+        query = job.start()
+        query.awaitTermination()
+        held.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert held == [2] * 4
+
+    for _ in range(2):
+        samples.add([row for offset in (-700, -210, 0) for row in run("late", at(offset), 1, heart_rate=190)])
+        totals = after_crash_and_restart(job)
+    assert sum(values(totals, "sample_count")) == 364 + 6
+    week = only(totals.where(totals["week_start"] == day(-214)))
+    assert (week["sample_count"], week["avg_heart_rate"], week["max_heart_rate"]) == (9, 120, 190)
