@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -28,30 +29,34 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts and ends each with `end_id`. The spelling of a special token inside a text is ordinary text.
+    """Encodes texts and ends each with `end_id`.
+
+    As with the tokenizer itself, the spelling of a special token inside a text gives that token. With `spell_special`
+    it is ordinary text, so that no document can forge a control token.
 
     Executors do not need the file. A plain byte-level BPE never merges across the gap before a word, so there each
     distinct word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self.end_id = end_id
+    def __init__(self, tokenizer_file: str, end_id: int, spell_special: bool = False):
+        self.end_id, self._spell_special = end_id, spell_special
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         added = [token["id"] + 1 for token in parts["added_tokens"]]
         self.vocabulary_size = max(len(parts["model"]["vocab"]), end_id + 1, *added)
+        self._special = [] if spell_special else [token["content"] for token in parts["added_tokens"]]
         self._by_word = _splits_at_words(parts)
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and where those of each text begin."""
-        ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        ids, bounds = self._encode_quickly(texts) if self._by_word else self._encode_whole(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._spell_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -67,6 +72,16 @@ class Encoder:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), ID), bounds_of(np.array(list(map(len, encoded))))
 
+    def _encode_quickly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A special token changes how the text around it is split, so a text that has one is encoded whole."""
+        has_special = self._special and pc.match_substring_regex(texts, "|".join(map(re.escape, self._special)))
+        if not has_special or not has_special.true_count:
+            return self._encode_by_word(texts)
+        whole = cut_bytes(*self._encode_whole(pc.if_else(has_special, texts, "")))
+        by_word = cut_bytes(*self._encode_by_word(pc.if_else(has_special, "", texts)))
+        ids, bounds = bytes_of(pc.if_else(has_special, whole, by_word))
+        return ids.view(ID), bounds // ID.itemsize
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = bytes_of(texts)
         cuts = _safe_cuts(data, text_bounds)

@@ -17,7 +17,6 @@ def encoder() -> Encoder:
 def plain_ids() -> Callable[[str | None], list[int]]:
     """A document's ids from the tokenizer itself, given the whole text."""
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
 
 

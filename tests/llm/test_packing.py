@@ -32,6 +32,27 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     assert max(filled.values(), default=0) <= capacity and len(filled) == -(-sum(lengths) // capacity)
 
 
+def place_plainly(lengths: list[int], layout: Layout) -> list[tuple]:
+    """Take the longest piece, and scan all sequences for the cheapest that has room, or else for the roomiest."""
+    size, count = layout.capacity, -(-sum(lengths) // layout.capacity)
+    waiting = [(min(size, n - start), doc, start) for doc, n in enumerate(lengths) for start in range(0, n, size)]
+    filled, costs, placed = [0] * count, [0.0] * count, []
+    while waiting:
+        waiting.sort(key=lambda piece: (-piece[0], *piece[1:]))
+        length, doc, start = waiting.pop(0)
+        taken = min(length, size - min(filled))
+        _, best = min((costs[own], own) for own in range(count) if filled[own] + taken <= size)
+        placed.append((best, filled[best], doc, start, taken))
+        filled[best], costs[best] = filled[best] + taken, costs[best] + layout.cost(taken)
+        waiting += [(length - taken, doc, start + taken)] * (taken < length)
+    return sorted(placed)
+
+
+@given(st.lists(st.integers(1, 70), max_size=40), st.integers(5, 60), st.sampled_from([0, 0.125, 1]))
+def test_the_heaps_place_every_piece_where_a_plain_scan_does(lengths, capacity, weight):
+    assert place_pieces(lengths, Layout(capacity, weight)) == place_plainly(lengths, Layout(capacity, weight))
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_not_the_emptiest():
     def sequences(layout: Layout) -> list[int]:
         return [piece[0] for piece in sorted(place_pieces([9, 5, 5, 2], layout), key=lambda piece: piece[2])]

@@ -9,7 +9,7 @@ from pacelake.llm.inputs import standard_encoder
 from pacelake.llm.tokens import Encoder, vocabulary_file
 from tests.llm.texts import ODD_TEXTS, prose
 
-PIECES = [*"  \n\t\xa0\x85\u2003\u1680\u3000\x1c", "the", "é", "'s", "'", ".", ",", "7", "語"]
+PIECES = [*"  \n\t\xa0\x85\u2003\u1680\u3000\x1c", "the", "é", "'s", "'", ".", ",", "7", "語", "<|endoftext|>"]
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
@@ -32,6 +32,12 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(forgetful_encoder, plain_
     assert encoded(forgetful_encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_a_special_token_in_a_text_is_that_token_unless_it_is_to_be_spelled(encoder):
+    assert encoded(encoder, ["a <|endoftext|> b", "a b"]) == [[64, 220, 50256, 275, 1], [64, 275, 1]]
+    (spelled,) = encoded(Encoder(vocabulary_file("byte_bpe_50k.json"), 1, spell_special=True), ["a <|endoftext|> b"])
+    assert len(spelled) == 10 and 50256 not in spelled
+
+
 def test_a_full_memory_of_words_changes_no_id(plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     encoder = standard_encoder()
