@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from pacelake.llm.arrays import bounds_of, bytes_of, cut_bytes, ranges
 from pacelake.llm.feistel import FeistelPermutation
-from pacelake.llm.tasks import Batches, Shared, clean_text, stored
+from pacelake.llm.packing import deal_into_pools
+from pacelake.llm.tasks import FREE_SHUFFLES, Batches, Shared, stored_in_passes
 from pacelake.llm.tokens import ID, Encoder
 from pacelake.llm.words import blocks
 from pacelake.session import temporary_settings
@@ -37,6 +38,9 @@ from pacelake.sources.folders import Folder, arrow_uri
 _PLACE_BITS = 33
 _ROWS_AT_ONCE = 512
 
+# Beyond this many pools, several share a partition. One count per partition is collected.
+_MAX_PARTITIONS = 1 << 17
+
 
 @dataclass(frozen=True)
 class ShardFormat:
@@ -58,8 +62,11 @@ class ShardFormat:
         return self.sequence_length * self.id_bytes
 
 
-def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048) -> DataFrame:
-    """The documents of each partition, encoded, laid end to end and cut into sequences. Nothing is shuffled.
+def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048, pool_bytes: int = 16 << 20) -> DataFrame:
+    """The documents, encoded, laid end to end and cut into sequences.
+
+    They are dealt by hash into pools of about `pool_bytes`, and lie there in the order of id and text. So the
+    sequences, their partitions and their order follow from the rows alone, however those are split.
 
     `ids` holds `n_tokens` little-endian numbers, of two bytes if the vocabulary allows it and else of four.
     `doc_offsets` tells where each of the `doc_ids` begins or goes on. Only a partition's last sequence is shorter than
@@ -87,7 +94,11 @@ def cut_sequences(docs: DataFrame, encoder: Encoder, length: int = 2048) -> Data
         if len(ids):
             yield _sequences(ids, starts, pa.array(names, name_type), length)
 
-    texts = docs.select("doc_id", clean_text())
+    pooled, pools = deal_into_pools(docs, pool_bytes)
+    partitions = min(pools, _MAX_PARTITIONS)
+    dealt = pooled.repartitionById(partitions, (F.col("pool") % partitions).cast("int"))
+    ordered = dealt.sortWithinPartitions("pool", "doc_id", "text")
+    texts = ordered.select("doc_id", "text", F.explode(F.sequence(F.lit(1), "copies")))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_ids array<{id_type}>, doc_offsets array<long>, n_tokens long, ids binary"
     return texts.mapInArrow(cut_partition, columns)
@@ -122,7 +133,7 @@ def write_shards(
     (root / index).create()
 
     edges = np.unique(np.linspace(0, math.ceil(count / form.sequences_per_shard), passes + 1).astype(int)).tolist()
-    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with temporary_settings(spark, FREE_SHUFFLES):
         for first, end in pairwise(edges):
             part = sharded.where(F.col("shard").between(first, end - 1))
             ranged = part.repartitionById(end - first, (F.col("shard") - first).cast("int"))
@@ -172,7 +183,7 @@ def _sequences(ids: np.ndarray, starts: np.ndarray, names: pa.Array, length: int
 
 def _with_slots(sequences: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The rows with their `slot`, and their number. Only one count per partition is collected."""
-    numbered = stored(sequences.withColumn("row", F.monotonically_increasing_id()))
+    numbered = stored_in_passes([sequences.withColumn("row", F.monotonically_increasing_id())])
     counted = numbered.groupBy(F.shiftright("row", _PLACE_BITS)).count().collect()
     partitions, sizes = np.array(sorted(counted), np.int64).reshape(-1, 2).T
     before = bounds_of(sizes)

@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -18,11 +19,27 @@ TEXTS = [*ODD_TEXTS, *(prose(5 * seed, seed) for seed in range(25))]
 SEQUENCES = "doc_ids array<long>, doc_offsets array<long>, n_tokens long, ids binary"
 
 
+def plain_slot(index: int, size: int, key: str) -> int:
+    """Eight Feistel rounds on one whole number, with SplitMix64 as the round function, until it falls in range."""
+    half = next(bits for bits in range(1, 33) if 4**bits >= size)
+    keys = hashlib.shake_128(key.encode()).digest(64)
+    while True:
+        left, right = divmod(index, 2**half)
+        for start in range(0, 64, 8):
+            bits = ((right ^ int.from_bytes(keys[start : start + 8], "little")) + 0x9E3779B97F4A7C15) % 2**64
+            bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+            left, right = right, left ^ (bits ^ bits >> 31) % 2**half
+        if (index := right * 2**half + left) < size:
+            return index
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_every_index_gets_its_own_slot(size):
     order, indexes = FeistelPermutation(size, "key"), np.arange(size)
     slots = order.forward(indexes)
     assert sorted(slots) == list(indexes) and (order.backward(slots) == indexes).all()
+    assert slots.tolist() == [plain_slot(index, size, "key") for index in range(size)]
 
 
 def test_the_order_is_well_mixed_and_follows_the_key():
@@ -50,7 +67,7 @@ def test_shards_hold_every_sequence_in_its_slot_and_can_be_resumed(spark, encode
     sequences = cut_sequences(documents(spark, TEXTS, partitions=1), encoder, 32)
     index = write_shards(sequences, lake_dir, "key", SMALL).orderBy("slot").collect()
     stored = np.array(list(read_shards(lake_dir)))
-    in_source_order = stored[FeistelPermutation(len(stored), "key").forward(np.arange(len(stored)))].ravel()
+    in_source_order = stored[[plain_slot(number, len(stored), "key") for number in range(len(stored))]].ravel()
     assert in_source_order[in_source_order != SMALL.pad_id].tolist() == sum(map(plain_ids, TEXTS), [])
 
     assert [row.slot for row in index] == list(range(len(stored))) and index[-1].shard > 3
@@ -65,6 +82,19 @@ def test_shards_hold_every_sequence_in_its_slot_and_can_be_resumed(spark, encode
         write_shards(sequences, lake_dir, "another key", SMALL)
 
 
+def test_one_table_and_key_give_the_same_bytes_however_the_rows_are_split(spark, encoder, plain_ids, tmp_path):
+    rows = [*enumerate(TEXTS), *[(None, prose(20, 1))] * 50]
+    written = []
+    for partitions, ordered in ((1, rows), (7, rows[::-1])):
+        docs = frame(spark, "doc_id long, text string", ordered).repartition(partitions)
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            write_shards(cut_sequences(docs, encoder, 32, pool_bytes=3000), f"{tmp_path}/{partitions}", "key", SMALL)
+        written.append([file.read_bytes() for file in sorted(tmp_path.glob(f"{partitions}/shards/*.bin"))])
+    assert written[0] == written[1]
+    ids = np.frombuffer(b"".join(written[0]), "<u2")
+    assert Counter(ids[ids != SMALL.pad_id].tolist()) == Counter(own for _, text in rows for own in plain_ids(text))
+
+
 def test_packed_sequences_can_be_written_too_and_to_a_folder_of_any_name(spark, encoder, plain_ids, tmp_path):
     folder = str(tmp_path / "größe 100%")
     packed = assemble_sequences(pack_documents(documents(spark, TEXTS), encoder, Layout(32))).repartition(3)
