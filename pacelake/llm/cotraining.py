@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pacelake.llm.quality_views import CONTENT, METADATA, WIDTH, as_matrix, features
 from pacelake.llm.regression import Logistic, sigmoid
 from pacelake.llm.tasks import Batches, per_document, reduce_partitions, stored
+from pacelake.operators.joins import bloom_filtered
 
 VIEWS = (CONTENT, METADATA)
 FOLDS = 3
@@ -65,7 +66,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for poor. Other values, null ids and ids with both labels
     are ignored. Without an example of each class, nothing can be learned: all scores are 0.5, which keeps every
-    document by default. A null text is scored as an empty one. Texts are read once and never shuffled.
+    document by default. A null text is scored as an empty one, and an absent metadata column as a null one. Texts are
+    read once and never shuffled.
 
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives an empty result. A score right at the threshold is kept.
@@ -75,14 +77,20 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
-    """The rows that `classify_quality` keeps, with all their columns. Texts are read again rather than joined."""
-    model = co_train(describe_documents(docs, training), labels, training)
-    return docs.where(_scored(model, features(training.metadata_columns), training)["kept"])
+    """The rows that `classify_quality` keeps, with all their columns.
+
+    No text is joined. Those that pass a Bloom filter of the rejected ids are judged again, and all others stay.
+    """
+    described = describe_documents(docs, training)
+    model = co_train(described, labels, training)
+    rejected = stored(described.where(~_scored(model, F.col("features"), training)["kept"]).select("doc_id"))
+    doubtful, settled = (bloom_filtered(docs, rejected, how) for how in ("left_semi", "left_anti"))
+    return doubtful.where(_scored(model, features(docs, training.metadata_columns), training)["kept"]).union(settled)
 
 
 def describe_documents(docs: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
     """`doc_id` and the `features` of both views, stored for the rounds to read."""
-    return stored(docs.select("doc_id", features(training.metadata_columns).alias("features")))
+    return stored(docs.select("doc_id", features(docs, training.metadata_columns).alias("features")))
 
 
 def co_train(described: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import bytes_of, cut_bytes, mix, row_sums, string_hashes
@@ -35,15 +35,16 @@ WIDTH = _CONTENT_WIDTH + RAMPS * len(PAGE_STATISTICS) + FIELD_BUCKETS
 CONTENT, METADATA = slice(0, _CONTENT_WIDTH), slice(_CONTENT_WIDTH, WIDTH)
 
 
-def features(metadata_columns: Sequence[str]) -> Column:
-    """Both views of a row, as binary.
+def features(docs: DataFrame, metadata_columns: Sequence[str]) -> Column:
+    """Both views of a row of `docs`, as binary.
 
     `CONTENT` has the hashed frequencies of the words, their shapes and the successions of shapes. `METADATA` has the
     `PAGE_STATISTICS` and the hashed values of the `metadata_columns`, in which null is a value of its own.
     """
     fields = F.lit(bytes(FIELD_BUCKETS))
     for name in metadata_columns:
-        bucket = F.pmod(F.xxhash64(F.lit(name), name), F.lit(FIELD_BUCKETS)).cast("int")
+        value = F.col(name) if name in docs.columns else F.lit(None)
+        bucket = F.pmod(F.xxhash64(F.lit(name), value), F.lit(FIELD_BUCKETS)).cast("int")
         fields = F.overlay(fields, F.lit(b"\xff"), bucket + 1)
     # One function for all of it lets Spark run a function of the features in the same Python worker.
     return F.arrow_udf(_describe, "binary")(clean_text(), fields)

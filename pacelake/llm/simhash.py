@@ -18,6 +18,7 @@ from pacelake.llm.arrays import ranges
 from pacelake.llm.components import connected_components, salt, with_least
 from pacelake.llm.tasks import Columns, per_text, stored
 from pacelake.llm.words import split_words
+from pacelake.operators.joins import bloom_filtered
 
 BITS = 64
 SEED = 42
@@ -74,16 +75,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, with all its columns.
 
-    That is the row with the least id; null ids come last. Of rows with the same id and text, one stays.
+    That is the row with the least id; null ids come last. Of rows with the same id and text, one stays. A Bloom filter
+    of the rows that lose or are repeated lets nearly all others pass without a shuffle.
     """
     key = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key).alias("rank")
     prints = stored(docs.select(rank, fingerprint(shingle_words).alias("fingerprint")))
     firsts = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
-    chosen = _with_root(firsts, prints, max_bits).groupBy("root").agg(F.min("rank")["key"].alias("key"))
-    rows = docs.select(key, F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return once.join(chosen, "key", "left_semi").select("row.*")
+    chosen = stored(_with_root(firsts, prints, max_bits).groupBy("root").agg(F.min("rank")["key"].alias("key")))
+    contested = prints.groupBy("rank.key").count().join(chosen, "key", "left").where("count > 1 OR root IS NULL")
+
+    rows, contested = docs.select(key, F.struct("*").alias("row")), stored(contested.select("key"))
+    doubtful, settled = (bloom_filtered(rows, contested, how) for how in ("left_semi", "left_anti"))
+    once = doubtful.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
+    return once.join(chosen, "key", "left_semi").drop("copy").union(settled).select("row.*")
 
 
 def _with_root(rows: DataFrame, prints: DataFrame, max_bits: int) -> DataFrame:

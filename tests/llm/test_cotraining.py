@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from pacelake.llm import jobs
+from pacelake.llm import cotraining
 from pacelake.llm.cotraining import CoTraining, classify_quality, co_train, describe_documents, drop_low_quality
 from pacelake.llm.inputs import read_table
+from pacelake.llm.quality_views import WIDTH
+from pacelake.llm.regression import Logistic
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tests.llm.texts import in_order, prose, words
@@ -63,6 +65,30 @@ def test_the_bounds_hold_and_partitioning_changes_nothing(spark, shouting):
     assert values(drop_low_quality(shouting, labels, training), "doc_id") == good
 
 
+def test_the_pseudo_labels_are_those_of_a_plain_ranking_of_all_rows(spark):
+    chance = np.random.default_rng(0)
+    rows = [row.tobytes() for row in chance.integers(0, 256, (300, WIDTH), np.uint8)]
+    weights = (chance.normal(0, 0.5, (view.stop - view.start, 2)) for view in cotraining.VIEWS)
+    models = [Logistic(own - own.mean(axis=0), np.zeros(2)) for own in weights]
+    table = frame(spark, "features binary", [(row,) for row in rows * 2]).repartition(5)
+    found = cotraining._surest(table, models, [7, 200], 0.9)
+
+    def odds(row: bytes, view: int) -> float:
+        return models[view].log_odds(np.frombuffer(row, np.uint8)[None, cotraining.VIEWS[view]] / 255)[0]
+
+    for teacher in (0, 1):
+        for own, sign, quota in zip(found[teacher], (-1, 1), (7, 200)):
+            agreed = (row for row in rows if sign * (odds(row, 0) + odds(row, 1)) > 0)
+            sure = sorted(((sign * odds(row, teacher), row) for row in agreed), reverse=True)
+            assert [row.tobytes() for row in own] == [row for sureness, row in sure if sureness >= np.log(9)][:quota]
+            assert len(own) >= 7
+
+
+def test_absent_metadata_columns_count_as_null(spark, shouting):
+    described = (describe_documents(docs) for docs in (shouting, shouting.drop("source")))
+    assert_same_rows(*described)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (0, 0), (0, 1), (4, None), (None, 0), (8, 7), (999, 0)]])
 def test_without_a_usable_label_of_each_class_every_document_is_kept(spark, shouting, labels):
     rows = in_order(classify_quality(shouting, frame(spark, LABELS, labels)))

@@ -101,6 +101,10 @@ def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, odd_dir, st
     assert {None, REPEATED_ID} <= set(values(kept, "doc_id"))
 
 
+def test_the_pipeline_packs_the_sound_ones_of_the_odd_rows_once_each(spark, odd_dir):
+    assert values(corpus_pipeline.run(spark, odd_dir).where("start = 0"), "doc_id") == [None, REPEATED_ID]
+
+
 def test_the_pipeline_passes_on_an_empty_table(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pacelake.llm import jobs
 from pacelake.llm.inputs import read_table
 from pacelake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from pacelake.session import temporary_settings
