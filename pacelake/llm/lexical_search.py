@@ -101,19 +101,20 @@ class LexicalIndex:
         terms = stored(weighted.select(block, "query", "term", (F.col("rarity") * F.col("repeats")).alias("weight")))
 
         in_pilot = F.pmod(F.xxhash64("segment"), F.lit(PILOT_SHARE)) == 0
-        pilot = self._hits(postings.where(in_pilot), terms.withColumn("floor", F.lit(1)), block_count, k)
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
+        members = self._rows.where("term IS NULL").select("segment", every_block, "doc_ids", "normalisers")
+        pilot = self._hits(postings.where(in_pilot), members.where(in_pilot), terms.withColumn("floor", F.lit(1)), k)
         pilot = stored(_ranked(pilot, k))
         floors = pilot.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-        rest = self._hits(postings.where(~in_pilot), terms.join(floors, "query", "left").fillna(1), block_count, k)
+        raised = terms.join(floors, "query", "left").fillna({"floor": 1})
+        rest = self._hits(postings.where(~in_pilot), members.where(~in_pilot), raised, k)
         best = _ranked(rest.unionByName(pilot.drop("rank")), k)
         return best.select("query.item_id", F.col("rank").cast("int"), "doc_id", "score")
 
-    def _hits(self, postings: DataFrame, terms: DataFrame, block_count: int, k: int) -> DataFrame:
-        """Each query's best documents in each segment of `postings`. A task holds one segment and one block at a time."""
-        wanted = terms.groupBy("block", "term").agg(F.collect_list(F.struct("query", "weight", "floor")).alias("askers"))
-        lists = postings.join(wanted, "term").select("segment", "block", "runs", "places", "askers")
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
-        members = self._rows.where("term IS NULL").select("segment", every_block, "doc_ids", "normalisers")
+    def _hits(self, postings: DataFrame, members: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+        """Each query's best documents in each segment. A task holds one segment and one block at a time."""
+        askers = F.collect_list(F.struct("query", "weight", "floor")).alias("askers")
+        lists = postings.join(terms.groupBy("block", "term").agg(askers), "term").drop("term", "df")
         scoring = self.scoring
 
         def search_segment(own_lists: pa.Table, own_members: pa.Table) -> pa.Table:

@@ -94,8 +94,8 @@ class Manifest:
         changed = self._unlisted(found).groupBy(key).agg(F.min("digest").alias("changed"))
         # The repeats of a leaf are looked up in shares, so that no task gets them all.
         leaves = self._leaves.withColumn("share", salt(self._leaves, "position"))
-        shares = leaves.select(key, "digest", "share").distinct()
-        held = shares.join(found.selectExpr("digest", "digest AS intact"), "digest", "left").join(changed, "key", "left")
+        shares, intact = leaves.select(key, "digest", "share").distinct(), found.selectExpr("digest", "digest intact")
+        held = shares.join(intact, "digest", "left").join(changed, "key", "left")
         compared = leaves.join(held.selectExpr("digest", "share", "nvl(intact, changed) found"), ["digest", "share"])
 
         def audit_block(entries: pa.Table, above: pa.Table) -> pa.Table:
@@ -164,8 +164,8 @@ def _ascend(entries: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame
 
 def _descend(tiers: Sequence[DataFrame], above_roots: DataFrame, levels: int) -> DataFrame:
     """The path from each block of the lowest tier to the very top, given the paths from the roots of its trees."""
-    last_blocks = above_roots.withColumn("block", F.lit(0).cast("long"))
-    ending = [last_blocks.where(F.col("tier") == tier).select(*_BLOCK, "slots", "siblings") for tier in range(len(tiers))]
+    last_blocks = above_roots.selectExpr("tree", "0L AS block", "slots", "siblings", "tier")
+    ending = [last_blocks.where(F.col("tier") == tier).drop("tier") for tier in range(len(tiers))]
     above = ending.pop()
     for entries in reversed(tiers[1:]):
         above = ending.pop().union(_entry_paths(entries, above, levels, ["tree", "position"]))

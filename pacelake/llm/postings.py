@@ -76,7 +76,7 @@ def invert(texts: pa.Array, scoring: Bm25) -> tuple[np.ndarray, dict[str, pa.Arr
 
 
 class Segment:
-    """The postings of some terms in one segment, as `invert` gave them. `visited` counts the strata that were scored."""
+    """The postings of some terms in one segment, as `invert` gave them. `visited` counts the scored strata."""
 
     def __init__(self, runs: pa.Array, places: pa.Array, normalisers: np.ndarray, size: int, scoring: Bm25):
         data, run_bounds = bytes_of(runs)

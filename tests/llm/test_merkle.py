@@ -75,9 +75,11 @@ def test_a_stored_manifest_tells_changed_missing_and_added_documents(spark, tmp_
     rows = [(number, "web", "en", 1, "a") for number in range(4)]
     build_manifest(frame(spark, SCHEMA, rows), str(tmp_path / "manifest"))
     manifest = Manifest(spark, str(tmp_path / "manifest"))
-    copy = frame(spark, SCHEMA, [rows[0], rows[0], (1, "books", "en", 1, "a"), (2, "web", "en", 1, None), (9, *rows[0][1:])])
+    changed = [(1, "books", "en", 1, "a"), (2, "web", "en", 1, None)]
+    copy = frame(spark, SCHEMA, [rows[0], rows[0], *changed, (9, *rows[0][1:])])
     outcomes = manifest.audit(copy).selectExpr("doc_id", "verified", "folded_root IS NULL AS missing")
-    assert values(outcomes, *outcomes.columns) == [(0, True, False), (1, False, False), (2, False, False), (3, False, True)]
+    found = values(outcomes, *outcomes.columns)
+    assert found == [(0, True, False), (1, False, False), (2, False, False), (3, False, True)]
     assert values(manifest.unlisted(copy), "doc_id") == [1, 2, 9]
 
 
