@@ -1,15 +1,18 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from both its sides.
 
 Tokens are runs of letters and digits, and single other characters. The vocabulary is counted over the whole
-corpus. In each epoch, every partition trains the network on all its documents, and the results are averaged.
+corpus. Documents are dealt by hash into shards, whose number follows the size of the corpus. In each epoch, every
+shard trains the network on a further share of its documents, and the results are averaged.
 
-The network predicts a frequent token itself, and of a rare one the class of its ending. Within that class, the token
-has the share that its own count gives it. The counts of all tokens are a stored table, which grows with the corpus.
+The network predicts a frequent token itself, and of a rare one its ending and then its beginning. Among the tokens
+that have both, it has the share that its own count gives it. The counts of all tokens are a stored table, which grows
+with the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +20,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.llm.arrays import bytes_of, cut_bytes, mix, ranges, row_sums, string_hashes
+from pacelake.llm.arrays import bytes_of, cut_bytes, ranges, row_sums, string_hashes
 from pacelake.llm.tasks import (
     Batches,
     Columns,
     Shared,
     clean_text,
-    per_document,
     per_text,
     reduce_partitions,
     stored,
     text_blocks,
 )
-from pacelake.llm.window_network import Prediction, Trainer, Weights, initial_weights
+from pacelake.llm.window_network import (
+    BEGINNINGS,
+    MEMBER_BITS,
+    Prediction,
+    Trainer,
+    Weights,
+    initial_weights,
+    rare_symbols,
+)
 from pacelake.llm.words import BLOCK_BYTES, Words, blocks
+from pacelake.operators.joins import lookup
 
 # The layers of this many tokens fit in a processor's cache.
 _SCORED_AT_ONCE = 2048
-_SYMBOL_BYTES = 1 << 20
+_SYMBOL = np.dtype("<u4")
 _BYTE_PAIRS = 256 * 256
 _BATCHES_PER_SORT = 32
 # The highest counts go along with the tasks, which keeps most tokens out of the join. No score depends on how many.
 _COUNTS_AT_HAND = 1 << 18
-# Logarithms are added up as whole numbers, so that the order in which they leave a shuffle does not matter.
+# Logarithms and weights are added up as whole numbers, so that the order in which they leave a shuffle does not matter.
 _UNITS_PER_NAT = 1 << 24
+_UNITS_PER_WEIGHT = 1 << 24
 
 _ENCODED = "symbols binary, n_rare_tokens long, log_shares double, to_look_up array<struct<token: string, uses: long>>"
 _SCORED = "n_tokens long, n_rare_tokens long, log_likelihood double"
@@ -53,7 +65,8 @@ class Training:
 
     It sees `reach` tokens on each side, and tells `groups` squared symbols apart. Of those, `endings` are shared by
     the rarer tokens according to their last two characters, and each of the others is one frequent token. Every
-    token of the corpus is masked and predicted once: the `epochs` take disjoint shares of them.
+    token of the corpus is masked and predicted once: the `epochs` take disjoint shares of the documents. Tokens are
+    shuffled within pools of about `pool_tokens`.
     """
 
     reach: int = 2
@@ -61,36 +74,36 @@ class Training:
     endings: int = 512
     width: int = 16
     hidden: int = 32
-    epochs: int = 2
+    epochs: int = 4
+    pool_tokens: int = 1 << 17
     batch: int = 1024
     rate: float = 0.02
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.endings <= self.groups**2 < 1 << MEMBER_BITS:
+            raise ValueError(f"The square of groups must be at least endings, and below {1 << MEMBER_BITS}.")
+
 
 @dataclass
 class Vocabulary:
     """What a task needs to encode texts. `at_hand` has the highest counts; its first tokens are the `frequent` ones.
 
-    The rest describes the rare tokens: by ending, how often they occur and what count is set aside for unseen ones;
-    and the log-probability of each ending and of a byte after another.
+    The rest describes the rare tokens: by ending and beginning, which make a token's class, how often they occur and
+    what count is set aside for unseen ones; and the log-probability of each class and of a byte after another.
     """
 
     frequent: pa.Array
     at_hand: pa.Table
-    ending_counts: np.ndarray
+    class_counts: np.ndarray
     unseen_counts: np.ndarray
-    ending_log_chances: np.ndarray
+    class_log_chances: np.ndarray
     pair_log_chances: np.ndarray
 
     @property
     def endings(self) -> int:
-        """The number of symbols that the rare tokens share."""
-        return len(self.ending_log_chances)
-
-    @property
-    def symbol_type(self) -> np.dtype:
-        """The narrowest type that holds every symbol."""
-        return np.min_scalar_type(self.endings + len(self.frequent))
+        """The number of members that the rare tokens share."""
+        return len(self.class_counts)
 
     def encode(self, texts: pa.Array) -> Columns:
         """Each text's `symbols` as binary, its `n_rare_tokens`, and the sum of their `log_shares` of their classes.
@@ -99,37 +112,31 @@ class Vocabulary:
         is listed in `to_look_up`: the logarithm of its real count is still to be added for each of its uses.
         """
         tokens = Words.tokens(texts)
-        places, endings = tokens.places_in(self.at_hand["token"]), _ending(tokens.distinct, self.endings)
+        places, classes = tokens.places_in(self.at_hand["token"]), _classes(tokens.distinct, self.endings)
         rare = (places >= len(self.frequent)).astype(np.int64)
-        symbols = np.where(rare, endings, self.endings + places)
+        symbols = np.where(rare, rare_symbols(*classes, string_hashes(tokens.distinct)), self.endings + places)
         counts = np.append(self.at_hand["count"].to_numpy(), 1)[places]
         return {
-            "symbols": cut_bytes(symbols.astype(self.symbol_type)[tokens.codes], tokens.bounds),
+            "symbols": cut_bytes(symbols.astype(_SYMBOL)[tokens.codes], tokens.bounds),
             "n_rare_tokens": tokens.total(rare),
-            "log_shares": tokens.total(rare * np.log(counts / (self.ending_counts + self.unseen_counts)[endings])),
+            "log_shares": tokens.total(rare * np.log(counts / (self.class_counts + self.unseen_counts)[classes])),
             "to_look_up": _uses(tokens, places == len(self.at_hand)),
         }
 
     def unseen_log_counts(self, tokens: pa.Array) -> np.ndarray:
-        """The logarithm of each token's part of the count that is set aside for unseen tokens with its ending.
+        """The logarithm of each token's part of the count that is set aside for unseen tokens of its class.
 
-        It is spelled byte after byte, up to a closing space. Its ending is given, since the network predicts that.
+        It is spelled byte after byte, up to a closing space. Its class is given, since the network predicts that.
         """
-        (pairs, bounds), endings = _byte_pairs(tokens), _ending(tokens, self.endings)
-        spelling = np.minimum(row_sums(self.pair_log_chances.take(pairs), bounds) - self.ending_log_chances[endings], 0)
-        return np.log(self.unseen_counts)[endings] + spelling
-
-    def unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of some encoded texts end to end, and where those of each text begin."""
-        data, bounds = bytes_of(encoded)
-        return data.view(self.symbol_type), bounds // self.symbol_type.itemsize
+        (pairs, bounds), classes = _byte_pairs(tokens), _classes(tokens, self.endings)
+        spelling = np.minimum(row_sums(self.pair_log_chances.take(pairs), bounds) - self.class_log_chances[classes], 0)
+        return np.log(self.unseen_counts[classes]) + spelling
 
 
 @dataclass
 class Network:
-    """The weights with their vocabulary: the part of a model that has a bounded size and goes to every task."""
+    """The weights, which have a bounded size and go to every task, and how far they see to each side."""
 
-    vocabulary: Vocabulary
     weights: Weights
     reach: int
 
@@ -146,7 +153,7 @@ class Network:
     def score(self, encoded: Columns) -> Columns:
         """The number of tokens and of rare ones in each encoded text, and their log-likelihood before look-ups."""
         counts, sums = [], []
-        for symbols, bounds in map(self.vocabulary.unpack, blocks(encoded["symbols"], _SYMBOL_BYTES)):
+        for symbols, bounds in map(_unpack, blocks(encoded["symbols"])):
             windows = self.windows(symbols, bounds, np.arange(len(symbols)), _SCORED_AT_ONCE)
             predicted = np.concatenate([[], *(Prediction(self.weights, *window).log_chances for window in windows)])
             counts.append(np.diff(bounds))
@@ -160,15 +167,17 @@ class Network:
 
 @dataclass
 class MaskedModel(Network):
-    """A trained network, and the `counts` (token, count) of every token of its corpus in the shared work folder."""
+    """A trained network, its vocabulary, and the stored `counts` (token, count) of every token of its corpus."""
 
+    vocabulary: Vocabulary
     counts: DataFrame
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Train on every document. Only token counts and weights are shuffled.
+    """Train on every document. Token counts, the encoded texts and weights are shuffled.
 
-    The same partitions of rows give the same model. Without any token, it predicts all symbols alike.
+    The same rows give the same model, however they are split. A row that is repeated with its id is counted each time
+    and learned from once. Without any token, the model predicts all symbols alike.
     """
     return _encode_and_train(docs, training)[1]
 
@@ -176,7 +185,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each document's `log_likelihood`, summed over all its tokens in nats, and its `pseudo_perplexity` per token.
 
-    A rare token is charged for the class of its ending and for its count's share of that class. Only one that the
+    A rare token is charged for its class and for its count's share of that class. Only one that the
     model has never seen is charged for its spelling, so that gibberish does not pass as likely. A null or blank text
     has the sum 0 and a null perplexity. The rarest tokens of each document and the scores are shuffled, but no text.
 
@@ -199,7 +208,7 @@ def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFra
 
 def _scores(encoded: DataFrame, model: MaskedModel, log_count: Column) -> DataFrame:
     """`log_count` is given each `token` that is looked up and its `count`, which is null if it was never seen."""
-    shared = Shared(encoded.sparkSession, Network(model.vocabulary, model.weights, model.reach))
+    shared = Shared(encoded.sparkSession, Network(model.weights, model.reach))
 
     def score(rows: pa.Array) -> pa.Array:
         return pa.record_batch(shared.get().score(pa.RecordBatch.from_struct_array(rows))).to_struct_array()
@@ -218,8 +227,9 @@ def _scores(encoded: DataFrame, model: MaskedModel, log_count: Column) -> DataFr
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The encoded documents. Ids may be null or repeated, so each is stored with a `row` number of its own."""
     shared = Shared(docs.sparkSession, vocabulary)
-    encoded = per_document(docs, per_text(lambda texts: shared.get().encode(texts), _ENCODED))
-    return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+    fields = per_text(lambda texts: shared.get().encode(texts), _ENCODED).alias("fields")
+    encoded = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), fields)
+    return stored(encoded.select("doc_id", "key", "fields.*", F.monotonically_increasing_id().alias("row")))
 
 
 def _encode_and_train(docs: DataFrame, training: Training) -> tuple[DataFrame, MaskedModel]:
@@ -227,11 +237,18 @@ def _encode_and_train(docs: DataFrame, training: Training) -> tuple[DataFrame, M
     counts = stored(by_block.groupBy("token").sum().toDF(*_COUNTS.names))
     vocabulary, frequencies = _vocabulary(counts, training)
     encoded = _encode(docs, vocabulary)
-    weights = initial_weights(frequencies, 2 * training.reach, training.width, training.hidden, training.seed)
-    network = Network(vocabulary, weights, training.reach)
-    for epoch in range(training.epochs):
-        network = _train_epoch(encoded.select("symbols"), network, training, epoch)
-    return encoded, MaskedModel(vocabulary, network.weights, training.reach, counts)
+    shape = 2 * training.reach, training.width, training.hidden
+    weights = initial_weights(frequencies, vocabulary.class_counts + vocabulary.unseen_counts, *shape, training.seed)
+    network = Network(weights, training.reach)
+    for epoch, (rows, shards) in enumerate(_epochs(encoded, frequencies.sum(), training)):
+        network = _train_epoch(rows, shards, network, training, epoch)
+    return encoded, MaskedModel(network.weights, training.reach, vocabulary, counts)
+
+
+def _unpack(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of some encoded texts end to end, and where those of each text begin."""
+    data, bounds = bytes_of(encoded)
+    return data.view(_SYMBOL), bounds // _SYMBOL.itemsize
 
 
 def _uses(tokens: Words, wanted: np.ndarray) -> pa.Array:
@@ -243,8 +260,12 @@ def _uses(tokens: Words, wanted: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(tokens.bounds))), entries)
 
 
-def _ending(tokens: pa.Array, endings: int) -> np.ndarray:
-    return (string_hashes(pc.utf8_slice_codeunits(tokens, -2)) % np.uint64(endings)).astype(np.int64)
+def _classes(tokens: pa.Array, endings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's ending, a hash of its last two characters, and its beginning: a hash of the first, and its case."""
+    first, half = pc.utf8_slice_codeunits(tokens, 0, 1), BEGINNINGS // 2
+    ending = (string_hashes(pc.utf8_slice_codeunits(tokens, -2)) % np.uint64(endings)).astype(np.int64)
+    beginning = (string_hashes(first) % np.uint64(half)).astype(np.int64)
+    return ending, beginning + half * pc.utf8_is_upper(first).to_numpy(zero_copy_only=False)
 
 
 def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -264,11 +285,12 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _spelling_counts(counted: pa.Table, endings: int) -> np.ndarray:
-    """How often each pair of bytes occurs in the counted tokens; then each ending; then each in tokens seen once."""
+    """How often each pair of bytes occurs in the tokens; then each ending in those seen once; then each class."""
     tokens, counts = counted["token"].combine_chunks(), counted["count"].to_numpy()
-    (pairs, bounds), own = _byte_pairs(tokens), _ending(tokens, endings)
+    (pairs, bounds), (ending, beginning) = _byte_pairs(tokens), _classes(tokens, endings)
     by_pair = np.bincount(pairs, np.repeat(counts, np.diff(bounds)), _BYTE_PAIRS)
-    return np.concatenate([by_pair, np.bincount(own, counts, endings), np.bincount(own, counts == 1, endings)])
+    by_class = np.bincount(ending * BEGINNINGS + beginning, counts, endings * BEGINNINGS)
+    return np.concatenate([by_pair, np.bincount(ending, counts == 1, endings), by_class])
 
 
 def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
@@ -286,7 +308,7 @@ def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, np.n
         return together.take(order[:kept]), sum(spellings)
 
     def summarise(batches: Batches) -> tuple[pa.Table, np.ndarray]:
-        summary = (_COUNTS.empty_table(), np.zeros(_BYTE_PAIRS + 2 * endings))
+        summary = (_COUNTS.empty_table(), np.zeros(_BYTE_PAIRS + (1 + BEGINNINGS) * endings))
         tables = (pa.Table.from_batches([batch]).cast(_COUNTS) for batch in batches)
         for some in batched(tables, _BATCHES_PER_SORT):
             summary = merge(summary, *((counted, _spelling_counts(counted, endings)) for counted in some))
@@ -295,37 +317,58 @@ def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, np.n
     at_hand, of_all = reduce_partitions(counts, summarise, merge)
     frequent = at_hand[:most]
     of_rare = of_all - _spelling_counts(frequent, endings)
-    by_pair, by_ending, seen_once = np.split(of_rare, [_BYTE_PAIRS, _BYTE_PAIRS + endings])
+    by_pair, seen_once, by_class = np.split(of_rare, [_BYTE_PAIRS, _BYTE_PAIRS + endings])
+    by_class = by_class.reshape(endings, BEGINNINGS)
+    by_ending, given_ending = by_class.sum(axis=1), _log_shares(by_class)
     frequencies = np.concatenate([by_ending, frequent["count"].to_numpy(), np.zeros(most - len(frequent))]) + 0.5
-    spelling = _log_shares(by_ending), _log_shares(by_pair.reshape(256, 256)).ravel()
-    vocabulary = Vocabulary(frequent["token"].combine_chunks(), at_hand, by_ending, seen_once + 0.5, *spelling)
+    unseen = (seen_once[:, None] + 0.5) * np.exp(given_ending)
+    spelling = _log_shares(by_ending)[:, None] + given_ending, _log_shares(by_pair.reshape(256, 256)).ravel()
+    vocabulary = Vocabulary(frequent["token"].combine_chunks(), at_hand, by_class, unseen, *spelling)
     return vocabulary, frequencies.reshape(training.groups, -1)
 
 
-def _epochs_of(symbols: np.ndarray, bounds: np.ndarray, training: Training) -> np.ndarray:
-    """The epoch in which each token is the target. It follows from its own text, however the texts are batched."""
-    starts = mix(row_sums(symbols.astype(np.int64), bounds) + training.seed) >> np.uint64(2)
-    return mix(ranges(starts.astype(np.int64), np.diff(bounds))) % np.uint64(training.epochs)
+def _epochs(encoded: DataFrame, tokens: float, training: Training) -> Iterator[tuple[DataFrame, int]]:
+    """For each epoch, its documents' `pool` and `symbols` in one sorted partition per shard, and the number of shards.
+
+    The shards and the pools of each both grow with the root of the corpus.
+    """
+    if not training.epochs:
+        return
+    shards = math.ceil(math.sqrt(tokens / (training.pool_tokens * training.epochs)))
+    copies = encoded.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    once = lookup(encoded, stored(copies.where("copies > 1")), ["key"]).where("row = nvl(first, row)")
+    pooled = once.select(F.pmod("key", F.lit(training.epochs * shards**2)).alias("pool"), "key", "symbols")
+    for epoch in range(training.epochs):
+        own, shard = pooled.where(F.expr(f"pool DIV {shards**2}") == epoch), (F.col("pool") % shards).cast("int")
+        yield own.repartitionById(shards, shard).sortWithinPartitions("pool", "key"), shards
+
+
+def _pools(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+    """The number and the encoded texts of each pool of a sorted partition, wherever its batches end."""
+    parts = (batch.filter(pc.equal(batch["pool"], pool)) for batch in batches for pool in batch["pool"].unique())
+    for pool, own in groupby(parts, lambda part: part["pool"][0].as_py()):
+        yield pool, pa.concat_arrays([part["symbols"].cast(pa.binary()) for part in own])
 
 
-def _train_epoch(encoded: DataFrame, model: Network, training: Training, epoch: int) -> Network:
-    """Each partition's weights count by the number of tokens that it has learned from."""
-    shared = Shared(encoded.sparkSession, model)
+def _train_epoch(rows: DataFrame, shards: int, model: Network, training: Training, epoch: int) -> Network:
+    """The mean of the weights of the shards that have any token."""
+    shared = Shared(rows.sparkSession, model)
 
     def train(batches: Batches) -> tuple[int, Weights]:
         start = shared.get()
-        trainer, seen = Trainer(start.weights, training.rate / (1 + epoch)), 0
-        for symbols, bounds in map(start.vocabulary.unpack, text_blocks(batches, _SYMBOL_BYTES)):
-            random = np.random.default_rng([training.seed, epoch, len(symbols)])
-            chosen = random.permutation(np.flatnonzero(_epochs_of(symbols, bounds, training) == epoch))
+        trainer, has_learned = Trainer(start.weights, training.rate / (1 + epoch)), False
+        for pool, texts in _pools(batches):
+            symbols, bounds = _unpack(texts)
+            chosen = np.random.default_rng([training.seed, pool]).permutation(len(symbols))
             for window in start.windows(symbols, bounds, chosen, training.batch):
                 trainer.step(*window)
-            seen += len(chosen)
-        return seen, {name: values * np.float64(seen) for name, values in trainer.weights.items()}
+                has_learned = True
+        learned = trainer.weights if has_learned else {}
+        return has_learned, {name: np.rint(own * _UNITS_PER_WEIGHT).astype(np.int64) for name, own in learned.items()}
 
     def add(one: tuple[int, Weights], other: tuple[int, Weights]) -> tuple[int, Weights]:
-        return one[0] + other[0], {name: values + other[1][name] for name, values in one[1].items()}
+        return one[0] + other[0], {name: one[1].get(name, 0) + other[1].get(name, 0) for name in one[1] | other[1]}
 
-    seen, sums = reduce_partitions(encoded, train, add)
-    means = {name: (values / seen).astype(np.float32) for name, values in sums.items()} if seen else model.weights
-    return replace(model, weights=means)
+    count, sums = reduce_partitions(rows, train, add, shards)
+    means = {name: (values / (count * _UNITS_PER_WEIGHT)).astype(np.float32) for name, values in sums.items()}
+    return replace(model, weights=means or model.weights)

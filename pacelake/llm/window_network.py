@@ -2,6 +2,9 @@
 
 The neighbours' embeddings feed one hidden layer. The output is a softmax in two levels, first over groups of
 tokens and then over the members of the token's group, so a prediction costs the square root of the vocabulary.
+
+Rare tokens share their members. As a neighbour, each therefore adds an embedding that is found by a hash of the whole
+token. As a target, each takes a third softmax, over the beginnings of the tokens that share its member.
 """
 
 from itertools import pairwise
@@ -10,24 +13,40 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-_MOMENTS_KEPT = (0.9, 0.99)
+# A symbol has, from its lowest bits up: its member among all groups, and if it is rare, its beginning and its hash.
+MEMBER_BITS, BEGINNING_BITS, HASH_BITS = 13, 5, 14
+BEGINNINGS = 1 << BEGINNING_BITS
+
+_SQUARES_KEPT = 0.99
 _LEAST_SLOPE = 0.1
 _SAFE_LOGIT = 70
 
 
-def initial_weights(frequencies: np.ndarray, neighbours: int, width: int, hidden: int, seed: int) -> Weights:
+def rare_symbols(members: np.ndarray, beginnings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The symbols of rare tokens. The hash 0 is kept for the frequent ones."""
+    buckets = 1 + (hashes % np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
+    return (buckets << BEGINNING_BITS | beginnings) << MEMBER_BITS | members
+
+
+def initial_weights(
+    frequencies: np.ndarray, beginnings: np.ndarray, neighbours: int, width: int, hidden: int, seed: int
+) -> Weights:
     """A network that predicts the `frequencies`, given by group and member, whatever the neighbours are.
 
-    The last embedding stands for the places beyond either end of a text. The last row of an output layer is its bias.
+    `beginnings` has the frequency of each beginning for the first members, those that rare tokens share. The last
+    embedding stands for the places beyond either end of a text. The last row of an output layer is its bias.
     """
     random = np.random.default_rng(seed)
     groups, members = frequencies.shape
     weights = {
         "embeddings": random.normal(0, 0.3, (frequencies.size + 1, width)),
+        "hashed": random.normal(0, 0.03, (1 << HASH_BITS, width)),
         "hidden": random.normal(0, (neighbours * width) ** -0.5, (neighbours * width, hidden)),
         "hidden_bias": np.zeros(hidden),
         "group": np.zeros((hidden + 1, groups)),
         "member": np.zeros((groups, hidden + 1, members)),
+        "beginning": np.zeros((hidden + 1, BEGINNINGS)),
+        "counted_beginnings": np.log(beginnings / beginnings.sum(axis=1, keepdims=True)),
     }
     weights["group"][-1] = np.log(frequencies.sum(axis=1) / frequencies.sum())
     weights["member"][:, -1] = np.log(frequencies / frequencies.sum(axis=1, keepdims=True))
@@ -42,67 +61,94 @@ class Prediction:
 
     def __init__(self, weights: Weights, contexts: np.ndarray, targets: np.ndarray):
         group_count, _, member_count = weights["member"].shape
-        order = np.argsort((targets // member_count).astype(np.int16), kind="stable")
-        groups, members = np.divmod(targets[order], member_count)
+        own_members = targets & (1 << MEMBER_BITS) - 1
+        order = np.argsort((own_members // member_count).astype(np.int16), kind="stable")
+        groups, members = np.divmod(own_members[order], member_count)
         bounds = np.searchsorted(groups, np.arange(group_count + 1)).tolist()
         self._runs = [(group, slice(first, end)) for group, (first, end) in enumerate(pairwise(bounds)) if first < end]
-        self._weights, self._contexts = weights, contexts.take(order, axis=0)
 
-        self._inputs = weights["embeddings"].take(self._contexts, axis=0).reshape(len(targets), -1)
+        neighbours, targets = contexts.take(order, axis=0).ravel(), targets[order]
+        self._weights, self._neighbours = weights, neighbours & (1 << MEMBER_BITS) - 1
+        self._rare_neighbours, self._rare = (np.flatnonzero(own >= 1 << MEMBER_BITS) for own in (neighbours, targets))
+        self.hashes = neighbours[self._rare_neighbours] >> MEMBER_BITS + BEGINNING_BITS
+        inputs = weights["embeddings"].take(self._neighbours, axis=0)
+        _add_to_rows(inputs, self._rare_neighbours, weights["hashed"].take(self.hashes, axis=0))
+        self._inputs = inputs.reshape(len(targets), -1)
+
         activations = np.tanh(self._inputs @ weights["hidden"] + weights["hidden_bias"])
         self._hidden = np.hstack([activations, np.ones((len(targets), 1), activations.dtype)])
         member_logits = np.empty((len(targets), member_count), activations.dtype)
         for group, own in self._runs:
             np.dot(self._hidden[own], weights["member"][group], out=member_logits[own])
-
-        self._levels = _Softmax(self._hidden @ weights["group"], groups), _Softmax(member_logits, members)
+        rare = targets[self._rare]
+        beginning_logits = self._hidden.take(self._rare, axis=0) @ weights["beginning"]
+        beginning_logits += weights["counted_beginnings"].take(rare & (1 << MEMBER_BITS) - 1, axis=0)
+
+        self._levels = (
+            _Softmax(self._hidden @ weights["group"], groups),
+            _Softmax(member_logits, members),
+            _Softmax(beginning_logits, rare >> MEMBER_BITS & BEGINNINGS - 1),
+        )
         self.log_chances = np.empty(len(targets))
-        self.log_chances[order] = sum(level.log_chances for level in self._levels)
+        self.log_chances[order] = self._levels[0].log_chances + self._levels[1].log_chances
+        self.log_chances[order[self._rare]] += self._levels[2].log_chances
 
     def gradients(self) -> Weights:
-        """The slope of the summed negative log-probabilities along every weight."""
+        """The slope of the summed negative log-probabilities along every weight that is learned.
+
+        Of the `hashed` embeddings there is a row for each of the `hashes`.
+        """
         weights, hidden = self._weights, self._hidden
-        group_errors, member_errors = (level.errors() for level in self._levels)
+        group_errors, member_errors, beginning_errors = (level.errors() for level in self._levels)
         of_members, blame = np.zeros_like(weights["member"]), np.empty_like(hidden)
         for group, own in self._runs:
             np.dot(member_errors[own], weights["member"][group].T, out=blame[own])
             np.dot(hidden[own].T, member_errors[own], out=of_members[group])
+        _add_to_rows(blame, self._rare, beginning_errors @ weights["beginning"].T)
         blame = ((blame + group_errors @ weights["group"].T) * (1 - hidden**2))[:, :-1]
 
-        count, width = weights["embeddings"].shape
-        cells = self._contexts.reshape(-1, 1) * width + np.arange(width)
-        of_embeddings = np.bincount(cells.ravel(), (blame @ weights["hidden"].T).ravel(), count * width)
+        of_embeddings = np.zeros_like(weights["embeddings"])
+        of_inputs = (blame @ weights["hidden"].T).reshape(len(self._neighbours), -1)
+        cells = self._neighbours[:, None] * of_inputs.shape[1] + np.arange(of_inputs.shape[1])
+        np.add.at(of_embeddings.ravel(), cells.ravel(), of_inputs.ravel())
         return {
-            "embeddings": of_embeddings.reshape(count, width).astype(hidden.dtype),
+            "embeddings": of_embeddings,
+            "hashed": of_inputs.take(self._rare_neighbours, axis=0),
             "hidden": self._inputs.T @ blame,
             "hidden_bias": blame.sum(axis=0),
             "group": hidden.T @ group_errors,
             "member": of_members,
+            "beginning": hidden.take(self._rare, axis=0).T @ beginning_errors,
         }
 
 
 class Trainer:
-    """Improves its own copy of the weights by Adam. The moments are kept as fading sums, and updated in place."""
+    """Improves its own copy of the weights by RMSProp, with one step size for each embedding and each unit."""
 
     def __init__(self, weights: Weights, rate: float):
         self.weights = {name: values.copy() for name, values in weights.items()}
-        self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+        self._squares: Weights = {}
         self._rate, self._steps = rate, 0
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Learn from one batch of masked tokens."""
         self._steps += 1
-        sum_length, square_length = ((1 - kept**self._steps) / (1 - kept) for kept in _MOMENTS_KEPT)
-        for name, slope in Prediction(self.weights, contexts, targets).gradients().items():
-            sums, squares = self._moments[name]
-            sums *= _MOMENTS_KEPT[0]
-            sums += slope
-            squares *= _MOMENTS_KEPT[1]
-            squares += np.square(slope, out=slope)
-            scale = np.sqrt(squares, out=slope)
-            scale += _LEAST_SLOPE * square_length**0.5
-            scale *= sum_length / (self._rate * square_length**0.5)
-            self.weights[name] -= np.divide(sums, scale, out=scale)
+        prediction = Prediction(self.weights, contexts, targets)
+        slopes, length = prediction.gradients(), (1 - _SQUARES_KEPT**self._steps) / (1 - _SQUARES_KEPT)
+        # A hashed embedding is used too seldom to have a mean square.
+        _add_to_rows(self.weights["hashed"], prediction.hashes, -self._rate * slopes.pop("hashed"))
+        for name, slope in slopes.items():
+            by_unit = slope.T if name == "embeddings" else np.atleast_2d(slope)
+            mean_square = np.einsum("...ij,...ij->...j", by_unit, by_unit) / by_unit.shape[-2]
+            squares = self._squares[name] = _SQUARES_KEPT * self._squares.get(name, 0) + mean_square
+            by_unit *= (self._rate / (np.sqrt(squares / length) + _LEAST_SLOPE))[..., None, :]
+            self.weights[name] -= slope
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] += values`, moving whole rows at once. Of the values for a repeated row, the last counts."""
+    row_type = np.dtype((np.void, table.strides[0]))
+    table.view(row_type).put(rows, (table.take(rows, axis=0) + values).view(row_type))
 
 
 class _Softmax:
@@ -110,7 +156,7 @@ class _Softmax:
 
     def __init__(self, logits: np.ndarray, wanted: np.ndarray):
         # Finding each row's greatest value takes longer than all the rest, and is needed only for extreme logits.
-        if not -_SAFE_LOGIT < logits.min() <= logits.max() < _SAFE_LOGIT:
+        if not -_SAFE_LOGIT < logits.min(initial=0) <= logits.max(initial=0) < _SAFE_LOGIT:
             logits -= logits.max(axis=1, keepdims=True)
         self._cells = np.arange(len(wanted)) * logits.shape[1] + wanted
         chosen = logits.take(self._cells)

@@ -1,7 +1,6 @@
 import random
 from dataclasses import replace
 from itertools import product
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,16 @@ from pacelake.llm import pseudo_likelihood
 from pacelake.llm.inputs import read_table
 from pacelake.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_and_score, train_masked_model
 from pacelake.llm.regression import log_softmax
-from pacelake.llm.window_network import Prediction, Trainer, initial_weights
+from pacelake.llm.window_network import BEGINNINGS, Prediction, Trainer, initial_weights, rare_symbols
+from pacelake.session import temporary_settings
 from tests.llm.texts import documents, in_order
 
 SMALL = Training(groups=8, endings=8, epochs=3, batch=64)
 
+# Of twelve members, the first two are shared by rare tokens, here one for each beginning.
+_CLASSES = np.arange(2 * BEGINNINGS)
+SYMBOLS = np.append(rare_symbols(*np.divmod(_CLASSES, BEGINNINGS), _CLASSES.astype(np.uint64)), np.arange(2, 12))
+
 
 def chants(count: int, seed: int) -> list[str]:
     """Made-up texts of three-word phrases, whose first word follows from the right and whose last from the left."""
@@ -37,18 +41,22 @@ def model(spark) -> MaskedModel:
 @pytest.fixture
 def weights():
     chance = np.random.default_rng(0)
-    shapes = initial_weights(np.ones((3, 4)), neighbours=2, width=3, hidden=5, seed=0)
+    shapes = initial_weights(np.ones((3, 4)), np.ones((2, BEGINNINGS)), neighbours=2, width=3, hidden=5, seed=0)
     return {name: chance.normal(size=own.shape) for name, own in shapes.items()}
 
 
 def test_the_chances_of_all_symbols_sum_to_one(weights):
-    assert np.exp(Prediction(weights, np.tile([3, 12], (12, 1)), np.arange(12)).log_chances).sum() == pytest.approx(1)
+    contexts = np.tile([SYMBOLS[3], 12], (len(SYMBOLS), 1))
+    assert np.exp(Prediction(weights, contexts, SYMBOLS).log_chances).sum() == pytest.approx(1)
 
 
 def test_gradients_equal_finite_differences(weights):
     chance = np.random.default_rng(1)
-    batch = chance.integers(13, size=(20, 2)), chance.integers(12, size=20)
-    for name, slope in Prediction(weights, *batch).gradients().items():
+    batch = chance.choice(SYMBOLS[-25:], size=(20, 2)), chance.choice(SYMBOLS[-25:], size=20)
+    prediction = Prediction(weights, *batch)
+    slopes, hashed = prediction.gradients(), np.zeros_like(weights["hashed"])
+    np.add.at(hashed, prediction.hashes, slopes["hashed"])
+    for name, slope in (slopes | {"hashed": hashed}).items():
         step = 1e-6 * chance.normal(size=slope.shape)
         up, down = (Prediction(weights | {name: weights[name] + move}, *batch).log_chances for move in (step, -step))
         assert (down.sum() - up.sum()) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
@@ -112,21 +120,36 @@ def test_rows_that_share_an_id_keep_their_own_looked_up_tokens(spark, model):
 
 
 def test_every_token_is_a_training_target_once_even_if_the_epochs_get_other_batches(spark, monkeypatch):
-    docs = documents(spark, [" ".join(f"w{n}" for n in range(first, first + 10)) for first in range(0, 50, 10)])
-    encoded, untrained = pseudo_likelihood._encode_and_train(docs, replace(SMALL, epochs=0))
-    symbols, batch_sizes, targets = encoded.select("symbols").toArrow(), iter([1, 2, 5]), []
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(first, first + 5)) for first in range(0, 50, 5)])
+    batch_sizes, targets = iter([1, 2, 5]), []
 
-    def in_this_process(rows, summarise, merge):
-        return summarise(symbols.to_batches(next(batch_sizes)))
+    def in_this_process(rows, summarise, merge, shards=None):
+        return summarise(rows.toArrow().to_batches(shards and next(batch_sizes)))
 
     monkeypatch.setattr(pseudo_likelihood, "reduce_partitions", in_this_process)
-    monkeypatch.setattr(pseudo_likelihood, "Shared", lambda spark, value: SimpleNamespace(get=lambda: value))
     monkeypatch.setattr(Trainer, "step", lambda self, contexts, masked: targets.extend(masked.tolist()))
-    for epoch in range(SMALL.epochs):
-        pseudo_likelihood._train_epoch(encoded, untrained, SMALL, epoch)
+    train_masked_model(docs.union(docs.limit(2)), replace(SMALL, pool_tokens=8))
     assert sorted(targets) == list(range(SMALL.endings, SMALL.endings + 50))
 
 
+def test_the_scores_do_not_depend_on_how_the_rows_are_split(spark):
+    docs, training, scores = documents(spark, chants(120, 3)), replace(SMALL, groups=5, epochs=2, pool_tokens=700), []
+    for partitions in (1, 4, 16):
+        with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(3 * partitions)}):
+            rows = in_order(train_and_score(docs.repartition(partitions), training))
+        scores.append([row["pseudo_perplexity"] for row in rows])
+    assert scores[1:] == [pytest.approx(scores[0], rel=1e-6)] * 2
+
+
+def test_rare_words_with_one_ending_are_told_apart_by_their_context(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices(["gold ring", "old king"], k=30)) for _ in range(100)] + ["gold", "old"] * 200
+    model = train_masked_model(documents(spark, texts), replace(SMALL, groups=2, endings=2))
+    docs = documents(spark, ["gold ring old king", "gold king old ring"])
+    usual, swapped = in_order(score_documents(docs, model))
+    assert usual["n_rare_tokens"] == 2 and usual["log_likelihood"] > swapped["log_likelihood"] + 5
+
+
 def test_training_and_scoring_at_once_equals_doing_one_after_the_other(spark, model):
     docs = documents(spark, chants(300, 0), partitions=3)
     together, apart = (in_order(rows) for rows in (train_and_score(docs, SMALL), score_documents(docs, model)))
