@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 
 UNKNOWN = "unknown"
 PROPRIETARY = "proprietary"
+RESERVATION = "All rights reserved"
 
 # Ways to declare a licence by its name.
 DECLARATIONS = (
@@ -87,7 +88,7 @@ _GNU_GRANT = (
 # The licences' own titles, and the sentences that their standard notices begin with.
 STANDARD_NOTICES = {
     PROPRIETARY: (
-        "All rights reserved",
+        RESERVATION,
         "Proprietary and confidential. Unauthorized copying is strictly prohibited",
         "No part of this publication may be reproduced without the prior written permission of the publisher",
     ),
@@ -154,29 +155,55 @@ MENTIONS = (
     "A short history of {}",
     "This is not licensed under {}",
     "It was never released under {}",
+    "This may not be distributed under the terms of {}",
+    "It is no longer available under {}",
+    "It bundles a library released under {}",
+    "Third-party components are licensed under {}",
 )
 
+# Further ways to declare a licence and to speak of one. They are never trained on, and so can calibrate.
+HELD_OUT_DECLARATIONS = (
+    "This software is made available under {}",
+    "The data are provided under {}",
+    "You may use this under the terms of {}",
+    "All code here is licensed to you under {}",
+)
+HELD_OUT_MENTIONS = ("A lawyer explains {}", "Is {} right for you", "The debate about {} goes on")
+
+# Words that, shortly before a declaration, deny it or say that it is about another work.
+DENIALS = ("not", "never", "no longer", "cannot", "nor", "formerly", "previously", "used to be")
+OTHER_WORKS = ("bundles", "includes", "contains", "embeds", "uses", "depends on", "ships with", "third-party")
+
+# Beginnings of sentences, which say nothing either way.
+LEAD_INS = ("It is", "It was", "This is", "This library is", "The components are", "It may be")
+
 # Frequent English words, of which the prose around a notice is made up.
 COMMON_WORDS = "the of and to a in is that it for as with was on be by at this are from or an not you may".split()
 
 
-def templates() -> list[tuple[str, str]]:
+def templates(declarations: Sequence[str] = DECLARATIONS) -> list[tuple[str, str]]:
     """Every known wording that confirms a family, after that family."""
     return [
         (family, wording)
         for family, names in NAMES.items()
         for wording in (
-            *(declaration.format(name) for name in names for declaration in DECLARATIONS),
+            *(declaration.format(name) for name in names for declaration in declarations),
             *(f"SPDX-License-Identifier: {name}" for name in names if " " not in name),
             *STANDARD_NOTICES.get(family, ()),
         )
     ]
 
 
-def examples(copies: int, seed: int, own_wordings: Sequence[tuple[str, str]] = ()) -> Iterator[tuple[str, str]]:
+def examples(
+    copies: int,
+    seed: int,
+    own_wordings: Sequence[tuple[str, str]] = (),
+    declarations: Sequence[str] = DECLARATIONS,
+    mentions: Sequence[str] = MENTIONS,
+) -> Iterator[tuple[str, str]]:
     """Classes with paragraphs: each wording some times, roughened and among prose, and as many that declare nothing."""
     chance = random.Random(seed)
-    notices = [*templates(), *own_wordings]
+    notices = [*templates(declarations), *own_wordings]
     legal_words = [word for _, wording in notices for word in wording.split()]
 
     def prose(most: int) -> list[str]:
@@ -185,15 +212,17 @@ def examples(copies: int, seed: int, own_wordings: Sequence[tuple[str, str]] = (
 
     def roughened(family: str, wording: str) -> tuple[str, str]:
         words = [word for word in wording.split() if word not in ("the", "a", "is", "This") or chance.random() < 0.8]
+        if chance.random() < 0.3:
+            words = [chance.choice(LEAD_INS), *words]
         if family != UNKNOWN and chance.random() < 0.2:
             words = ["Copyright x. All rights reserved.", *words]
         return family, " ".join(words if chance.random() < 0.5 else [*prose(40), "x", *words, "x", *prose(40)])
 
     standard = [(family, wording) for family, own in STANDARD_NOTICES.items() for wording in own] + [*own_wordings]
-    others = [(UNKNOWN, declaration.format(name)) for name in OTHER_NAMES for declaration in DECLARATIONS]
+    others = [(UNKNOWN, declaration.format(name)) for name in OTHER_NAMES for declaration in declarations]
     for _ in range(copies):
-        mentions = [(UNKNOWN, chance.choice(MENTIONS).format(name)) for names in NAMES.values() for name in names]
-        yield from (roughened(*example) for example in [*notices, *standard, *standard, *others, *mentions])
+        spoken_of = [(UNKNOWN, chance.choice(mentions).format(name)) for names in NAMES.values() for name in names]
+        yield from (roughened(*example) for example in [*notices, *standard, *standard, *others, *spoken_of])
         for _ in range(len(notices) // 4):
             yield UNKNOWN, " ".join(prose(chance.choice((4, 150))))
             yield UNKNOWN, " x ".join(chance.choices(legal_words, k=chance.randint(1, 6)))

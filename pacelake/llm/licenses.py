@@ -1,5 +1,6 @@
 """Finding licence notices: a classifier proposes a family for each paragraph, and a template must confirm it."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.arrays import find, mix
-from pacelake.llm.license_notices import NAMES, PROPRIETARY, STANDARD_NOTICES, UNKNOWN, examples, templates
+from pacelake.llm.license_notices import (
+    DENIALS,
+    HELD_OUT_DECLARATIONS,
+    HELD_OUT_MENTIONS,
+    NAMES,
+    OTHER_WORKS,
+    PROPRIETARY,
+    RESERVATION,
+    STANDARD_NOTICES,
+    UNKNOWN,
+    examples,
+    templates,
+)
 from pacelake.llm.regression import Logistic, SparseRows, log_softmax
 from pacelake.llm.tasks import Columns, Shared, clean_text, per_document, per_text
 from pacelake.llm.words import Words
@@ -28,6 +41,16 @@ VERBATIM = 0.99
 
 # A line break ends a paragraph after the end of a sentence or before a blank line. Wrapped lines stay together.
 _PARAGRAPH_END = r"[.!?][ \t\r]*\n\s*|\n\s*\n"
+# A declaration that is denied or is about another work, up to the end of its clause.
+_DISOWNED = (
+    rf"(?i)(?:(?:\b(?:{'|'.join(DENIALS)})|n['’]t)\s+(?:[\w/-]+\s+){{0,3}}"
+    rf"|\b(?:{'|'.join(OTHER_WORKS)})\s+(?:[\w/-]+,?\s+){{1,5}})"
+    r"(?:(?:re)?licen[sc]ed|released|(?:re)?distributed|available|published|provided|used)\s+under\b"
+    r"(?s:.*?)(?:[.;!?](?:\s|$)|\b(but)\b|$)"
+)
+# A heading that is nothing but the name of a licence.
+_TITLES = (re.sub("^(the|an?) ", "", name) for names in NAMES.values() for name in names if "License" in name.split())
+_HEADING = rf"(?i)^\W*(?:the )?({'|'.join(map(re.escape, _TITLES))})(?: \(\w+\))?\W*$"
 _NOTICE = "struct<paragraph: long, family: string, probability: double, similarity: double, template: string>"
 
 
@@ -45,7 +68,7 @@ class LicenseClassifier:
     """Logistic regression over the presence of word n-grams, with a class for paragraphs of no known licence.
 
     Only n-grams of the training examples count, so text around a notice does not water it down. The temperature
-    and the lead of the unknown class are calibrated on examples that were held out.
+    and the lead of the unknown class are calibrated on wordings that were held out.
     """
 
     def __init__(self, training: Labelled, held_out: Labelled, wordings: Labelled):
@@ -73,7 +96,7 @@ class LicenseClassifier:
         """The licence and the confirmed notices of each text, and the number of proposals that were not."""
         lists = pc.split_pattern_regex(texts, _PARAGRAPH_END)
         owners, firsts = pc.list_parent_indices(lists).to_numpy(), lists.offsets.to_numpy()
-        features = self._features(lists.flatten())
+        features = self._features(_own_declarations(lists.flatten()))
         chances = np.exp(log_softmax(self._model.logits(features)))
         classes = chances.argmax(axis=1)
 
@@ -89,7 +112,9 @@ class LicenseClassifier:
                 notices[owner].append(Notice(row - firsts[owner], family, probability, similarity, template))
             else:
                 unconfirmed[owner] += 1
-        return {"license": list(map(_license, notices)), "notices": notices, "n_unconfirmed": unconfirmed}
+        families = list(map(_declared_families, notices))
+        verdicts = {"license": [own[0] for own in families], "conflict": [len(own) > 1 for own in families]}
+        return verdicts | {"notices": notices, "n_unconfirmed": unconfirmed}
 
     def _hashed_ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and the hash of every n-gram that consists of known words."""
@@ -138,7 +163,7 @@ def train_license_classifier(
     fitted = [example for place, example in enumerate(own) if place % 4 != 3]
     return LicenseClassifier(
         training=[*examples(copies=3, seed=0, own_wordings=wordings), *fitted],
-        held_out=[*examples(copies=1, seed=1, own_wordings=wordings), *own[3::4]],
+        held_out=[*examples(1, 1, wordings, HELD_OUT_DECLARATIONS, HELD_OUT_MENTIONS), *own[3::4]],
         wordings=[*templates(), *wordings],
     )
 
@@ -150,26 +175,38 @@ def scan_licenses(
 
     A notice needs `min_probability` for its family, and must hold `min_similarity` of one of that family's
     templates; `n_unconfirmed` counts the paragraphs that only meet the first. Of several families that are about
-    equally well confirmed, the most restrictive is the licence. Any grant outweighs "all rights reserved", which often
-    stands beside one. A licence's own text cites others, so beside its title or standard notice only verbatim
-    declarations count. Without a notice, as for a null or empty text, the licence is `unknown`.
+    equally well confirmed, the most restrictive is the licence, and there is a `conflict`. An explicit proprietary
+    notice is the most restrictive of all, but any grant outweighs a bare "all rights reserved", which often stands
+    beside one. A licence's own text cites others, so beside its title or standard notice only verbatim declarations
+    count. A declaration that is denied or is about a bundled work is no notice. Without a notice, as for a null or
+    empty text, the licence is `unknown`.
 
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null id. Other
     columns are ignored, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, classifier)
-    fields = f"license string, notices array<{_NOTICE}>, n_unconfirmed long"
+    fields = f"license string, conflict boolean, notices array<{_NOTICE}>, n_unconfirmed long"
     return per_document(docs, per_text(lambda texts: shared.get().scan(texts, min_probability, min_similarity), fields))
 
 
-def _license(notices: list[Notice]) -> str:
-    grants = [notice for notice in notices if notice.family != PROPRIETARY]
-    if not grants:
-        return PROPRIETARY if notices else UNKNOWN
-    verbatim = (grant for grant in grants if grant.similarity >= VERBATIM)
-    quotes_a_licence = any(grant.template in STANDARD_NOTICES.get(grant.family, ()) for grant in verbatim)
-    least = VERBATIM if quotes_a_licence else max(grant.similarity for grant in grants) - RIVAL_MARGIN
-    return min((grant.family for grant in grants if grant.similarity >= least), key=CLASSES.index)
+def _own_declarations(paragraphs: pa.Array) -> pa.Array:
+    """The paragraphs without the declarations that they disown, and with a bare heading as a declaration."""
+    owned = pc.replace_substring_regex(paragraphs, _DISOWNED, r" \1")
+    return pc.replace_substring_regex(owned, _HEADING, r"License: the \1")
+
+
+def _declared_families(notices: list[Notice]) -> list[str]:
+    """The families that count, the most restrictive first."""
+    claims = [notice for notice in notices if notice.template != RESERVATION]
+    if not claims:
+        return [PROPRIETARY if notices else UNKNOWN]
+    verbatim = (claim for claim in claims if claim.similarity >= VERBATIM and claim.family != PROPRIETARY)
+    if any(claim.template in STANDARD_NOTICES.get(claim.family, ()) for claim in verbatim):
+        counting = (claim for claim in claims if claim.similarity >= VERBATIM)
+    else:
+        least = max(claim.similarity for claim in claims) - RIVAL_MARGIN
+        counting = (claim for claim in claims if claim.similarity >= least or claim.family == PROPRIETARY)
+    return sorted({claim.family for claim in counting}, key=CLASSES.index)
 
 
 def _terms(paragraphs: pa.Array) -> Words:

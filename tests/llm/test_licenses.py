@@ -1,12 +1,15 @@
 """Licence notices. The works, owners and the Frobnitz licence are made up."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from pacelake.llm import jobs
 from pacelake.llm.inputs import read_table
-from pacelake.llm.license_notices import examples
+from pacelake.llm.license_notices import examples, templates
 from pacelake.llm.licenses import CLASSES, scan_licenses, train_license_classifier
 from tests.builders import frame, values
 from tests.llm.texts import documents, in_order, prose
@@ -29,6 +32,12 @@ NOTICES = {
     "She studied at MIT and lost her driving license under the bridge.": "unknown",
     "All seats are reserved, and the rights of all guests are respected.": "unknown",
     "This code is not licensed under the MIT License.": "unknown",
+    "This dataset may not be distributed under the terms of the MIT License.": "unknown",
+    "This project is no longer released under the MIT License.": "unknown",
+    "The fonts aren't available under the Apache License, Version 2.0.": "unknown",
+    "It bundles a parser released under the MIT License.": "unknown",
+    "It was previously licensed under the MIT License. It is now licensed under the GNU AGPL.": "AGPL",
+    "# The MIT License (MIT)": "MIT",
 }
 
 
@@ -47,6 +56,39 @@ def test_held_out_examples_are_classified_with_honest_probabilities(license_clas
     assert abs(chances[:, 0].mean() - families.count("unknown") / len(families)) < 0.015
 
 
+def test_probabilities_stay_honest_on_wordings_that_neither_trained_nor_calibrated(license_classifier):
+    declarations = ("Our tool is published under {}", "We offer the corpus under {}", "Source files are under {}")
+    mentions = ("Yesterday I read {}", "Critics of {} disagree", "A talk on {} and its history")
+    families, paragraphs = zip(*examples(2, 7, declarations=declarations, mentions=mentions))
+    chances = license_classifier.probabilities(pa.array(paragraphs))
+    right = np.array(CLASSES)[chances.argmax(axis=1)] == families
+    assert right.mean() > 0.85 and abs(right.mean() - chances.max(axis=1).mean()) < 0.06
+
+
+def test_an_explicit_proprietary_notice_outweighs_a_grant_and_is_reported(license_classifier):
+    closed = "Proprietary and confidential. Unauthorized copying is strictly prohibited."
+    others = ["\nIt bundles a parser released under the MIT License.", "\n\nReleased under the MIT License."]
+    found = license_classifier.scan(pa.array([closed + other for other in others]), 0.5, 0.6)
+    assert (found["license"], found["conflict"]) == (["proprietary"] * 2, [False, True])
+
+
+def test_features_and_similarities_are_those_of_plain_sets_of_ngrams(license_classifier):
+    def ngrams(text: str) -> set[tuple]:
+        words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+        return {tuple(words[start : start + n]) for n in (1, 2, 3) for start in range(len(words) - n + 1)}
+
+    known = set().union(*(ngrams(text) for _, text in [*examples(copies=3, seed=0), *templates()]))
+    sizes = np.diff(license_classifier._features(pa.array(list(NOTICES))).bounds)
+    assert sizes.tolist() == [len(ngrams(text) & known) for text in NOTICES]
+
+    users = Counter(gram for _, gram in {(family, gram) for family, text in templates() for gram in ngrams(text)})
+    texts = [text for text, family in NOTICES.items() if family != "unknown"][:11]
+    for text, (notice,) in zip(texts, license_classifier.scan(pa.array(texts), 0.5, 0.6)["notices"]):
+        own = (ngrams(template) for family, template in templates() if family == NOTICES[text])
+        best = max(sum(1 / users[g] for g in grams & ngrams(text)) / sum(1 / users[g] for g in grams) for grams in own)
+        assert notice.similarity == pytest.approx(best, abs=1e-4)
+
+
 def test_the_most_restrictive_grant_decides_and_a_template_must_confirm_it(spark, license_classifier):
     several = "All rights reserved.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0."
     buried = f"{' '.join(prose(5000, 1).split())} released under the BSD License {prose(9, 2)}"
