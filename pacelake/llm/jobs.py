@@ -19,6 +19,7 @@ from pacelake.llm.repetition import measure_repetition
 from pacelake.llm.simhash import near_duplicate_groups
 from pacelake.llm.tokens import vocabulary_file
 from pacelake.llm.training_order import cut_sequences, write_shards
+from pacelake.llm.transcripts import format_transcripts, train_role_model
 from pacelake.llm.wordpiece import PieceAutomaton, count_pieces
 from pacelake.session import new_work_folder
 
@@ -36,6 +37,12 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
 
 
+def chat_formatting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The free-form chats of the table `transcripts` (conv_id, transcript) as turns with roles and canonical text."""
+    transcripts = read_table(spark, source_dir, "transcripts")
+    return format_transcripts(transcripts, train_role_model(transcripts))
+
+
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence that each document declares."""
     return scan_licenses(read_table(spark, source_dir, "documents"), train_license_classifier())

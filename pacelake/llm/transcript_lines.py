@@ -36,9 +36,11 @@ ROLE_WORDS = {
 }
 ENDINGS = "?.:"
 LENGTHS = (1, 30, 100, 300)
+STRETCHES = (30, 100, 200, 400, 800, 1600)
 
-# The number of values of each feature of a line: speaker with fit, last character, and length.
-FEATURE_SIZES = (len(Speaker) * len(Fit), len(ENDINGS) + 1, len(LENGTHS) + 1)
+# The number of values of each feature of a line: speaker with fit, last character, length, and the length of the
+# stretch from the line to the next usual marker.
+FEATURE_SIZES = (len(Speaker) * len(Fit), len(ENDINGS) + 1, len(LENGTHS) + 1, len(STRETCHES) + 1)
 
 _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words}
 _MARKER = re.compile(
@@ -63,7 +65,7 @@ class Line(NamedTuple):
 
     text: str
     marker_length: int
-    features: tuple[int, int, int]
+    features: tuple[int, int, int, int]
 
 
 class _Marker(NamedTuple):
@@ -92,8 +94,8 @@ def observe(transcript: str) -> list[Line]:
     markers = {number: _marker(found, after_gap[number]) for number, found in matches if found}
     habits = _Habits(markers)
 
-    lines = []
-    for number, text in enumerate(texts):
+    lines, stretch = [], 0
+    for number, text in reversed(list(enumerate(texts))):
         marker = markers.get(number)
         if number in code:
             speaker, fit = Speaker.NOBODY, Fit.IN_CODE
@@ -104,8 +106,12 @@ def observe(transcript: str) -> list[Line]:
         start = marker.length if marker else 0
         said = text[start:].rstrip()
         ending = ENDINGS.find(said[-1:] or " ") + 1
-        lines.append(Line(text, start, (speaker * len(Fit) + fit, ending, bisect(LENGTHS, len(said)))))
-    return lines
+        stretch += len(said)
+        sizes = bisect(LENGTHS, len(said)), bisect(STRETCHES, stretch)
+        lines.append(Line(text, start, (speaker * len(Fit) + fit, ending, *sizes)))
+        if marker and fit == Fit.USUAL:
+            stretch = 0
+    return lines[::-1]
 
 
 class _Habits:
@@ -113,11 +119,12 @@ class _Habits:
 
     def __init__(self, markers: dict[int, _Marker]):
         # A list inside a turn may have more entries than there are turns, so the style is not the most frequent one.
-        # It is that of the first line if that recurs, and otherwise that of the first role word.
+        # It is that of the first line if that recurs, or else that of the first role word, or of the first marker.
         leading = [markers[0]] if 0 in markers else []
         styles = Counter(marker.style for marker in markers.values())
         of_roles = [marker for marker in markers.values() if marker.name in _ROLES]
-        telling = [marker for marker in leading if styles[marker.style] > 1] or of_roles or leading
+        recurring = [marker for marker in markers.values() if styles[marker.style] > 1]
+        telling = [marker for marker in leading if styles[marker.style] > 1] or of_roles or leading or recurring
         self._style = telling[0].style if telling else None
 
         styled = [marker for marker in markers.values() if marker.style == self._style]
@@ -146,8 +153,10 @@ def _speakers(markers: list[_Marker]) -> dict[str, Speaker]:
     for marker in markers:
         uses[marker.name] += 1 + marker.after_gap
     ranked = [name for name, _ in uses.most_common()]
-    words = {_ROLES[name]: name for name in reversed(ranked) if name in _ROLES}
+    # Beside a B, an A is a name and not the answer.
+    roles = {name: _ROLES[name] for name in ranked if name in _ROLES and not (name == "a" and "b" in uses)}
+    words = {role: name for name, role in reversed(roles.items())}
     stand_ins = {Speaker.USER: Speaker.FIRST_NAME, Speaker.ASSISTANT: Speaker.SECOND_NAME}
     open_sides = [stand_in for role, stand_in in stand_ins.items() if role not in words]
-    names = [name for name in ranked if name not in _ROLES][: len(open_sides)]
+    names = [name for name in ranked if name not in roles][: len(open_sides)]
     return {name: role for role, name in words.items()} | dict(zip(filter(names.__contains__, uses), open_sides))

@@ -1,8 +1,9 @@
 """Turning free-form chat transcripts into turns with roles, and turns into one canonical text.
 
-A hidden Markov model has two states for each role: a line opens a turn of that role, or goes on with one. Viterbi
-finds the likeliest states of all lines together. So a marker that is only quoted can be overruled, and speakers
-with unknown names, or with no markers at all, get their roles from the order of the turns.
+A hidden Markov model has two states for each role: a line opens a turn of that role, or goes on with one. A further
+state is for a preamble, such as a title. Viterbi finds the likeliest states of all lines together. So a marker that
+is only quoted can be overruled, and speakers with unknown names, or with no markers at all, get their roles from the
+order and the form of the turns. Two personal names are tried both ways round, and the likelier way counts.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pacelake.llm.arrays import bounds_of
+from pacelake.llm.arrays import bounds_of, row_sums
 from pacelake.llm.tasks import Batches, Columns, clean_text, per_text, reduce_partitions, text_blocks
 from pacelake.llm.transcript_lines import FEATURE_SIZES, Fit, Line, Speaker, observe
 
 ROLES = ("system", "user", "assistant")
-STATES = 2 * len(ROLES)
+PREAMBLE = 2 * len(ROLES)
+STATES = PREAMBLE + 1
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# What is assumed before any transcript is seen: who speaks first, and who speaks after each role.
+# What is assumed before any transcript is seen: a preamble, who speaks first, and who speaks after each role.
+PREAMBLE_CHANCE = 0.03
 FIRST_ROLE = (0.15, 0.8, 0.05)
 NEXT_ROLE = ((0.02, 0.9, 0.08), (0.01, 0.04, 0.95), (0.01, 0.95, 0.04))
 
@@ -35,10 +38,12 @@ NAMED_AS = (
 OPENING_FIT = (0.98, 0.015, 1e-4, 1e-9)
 QUOTED_FIT = (1e-5, 0.004, 0.01, 1e-9)
 PLAIN_FIT = (0.01, 0.2, 0.7, 0.05)
+# How long each role's turns are, by `STRETCHES`: the assistant's tend to be the longer ones.
+TURN_LENGTHS = ((1, 1, 1, 1, 1, 1, 1), (1, 1, 1, 1, 0.7, 0.4, 0.3), (0.6, 0.8, 1, 1, 1, 1, 1))
 
 _CHAT = (
     "n_turns long, turns array<struct<role: string, content: string>>, "
-    "text string, assistant_spans array<struct<start: long, end: long>>"
+    "text string, assistant_spans array<struct<start: long, end: long>>, preamble string"
 )
 
 
@@ -54,17 +59,22 @@ class RoleModel:
     @classmethod
     def assumed(cls, weight: float = 1000.0) -> "RoleModel":
         """The model before training, which counts as much as `weight` lines in each state."""
-        first = np.append(FIRST_ROLE, np.zeros(len(ROLES)))
-        successions = np.tile(np.hstack([0.3 * np.array(NEXT_ROLE), 0.7 * np.eye(len(ROLES))]), (2, 1))
+        first = np.concatenate([FIRST_ROLE, np.zeros(len(ROLES)), [PREAMBLE_CHANCE]])
+        next_role = np.array([*NEXT_ROLE, *NEXT_ROLE, FIRST_ROLE])
+        successions = np.hstack([0.3 * next_role, 0.7 * np.eye(len(ROLES) + 1)[[0, 1, 2, 0, 1, 2, 3]]])
         going_on = np.tile(QUOTED_FIT, (len(Speaker), 1))
         going_on[Speaker.NOBODY] = PLAIN_FIT
         openings = np.multiply.outer(NAMED_AS, OPENING_FIT)
-        starts = np.vstack([openings, [going_on] * len(ROLES)]).reshape(STATES, len(Speaker) * len(Fit))
+        starts = np.vstack([openings, [going_on] * (STATES - len(ROLES))]).reshape(STATES, len(Speaker) * len(Fit))
         tables = [first, successions, starts, *(np.ones((STATES, size)) for size in FEATURE_SIZES[1:])]
+        tables[-1][: len(ROLES)] = TURN_LENGTHS
         return cls([weight * table / table.sum(axis=-1, keepdims=True) for table in tables])
 
-    def likeliest_states(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Viterbi for many transcripts at once, line by line. Of equally likely states, the first is taken."""
+    def likeliest_states(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Viterbi for many transcripts at once: each line's state, and the log-probability of its transcript's path.
+
+        Of equally likely states, the first is taken.
+        """
         with np.errstate(divide="ignore"):
             first, successions, *emissions = (np.log(own / own.sum(axis=-1, keepdims=True)) for own in self.counts)
         scores = sum(table.T[values] for table, values in zip(emissions, features.T))
@@ -83,12 +93,23 @@ class RoleModel:
         for step in range(len(reaching) - 1, 0, -1):
             lines = starts[: reaching[step]] + step
             states[lines - 1] = before[lines, states[lines]]
-        return states
+        return states, scores.max(axis=1)[np.repeat(bounds[1:] - 1, lengths)]
+
+    def decode(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest states, and the features with each transcript's two names the likelier way round."""
+        speakers = features[:, 0] // len(Fit)
+        is_first, is_second = ((speakers == name).astype(int) for name in (Speaker.FIRST_NAME, Speaker.SECOND_NAME))
+        has_both = np.repeat(row_sums(is_first, bounds) * row_sums(is_second, bounds) > 0, np.diff(bounds))
+        swapped = features.copy()
+        swapped[:, 0] += has_both * (is_first - is_second) * len(Fit)
+        (states, score), (others, other_score) = (self.likeliest_states(own, bounds) for own in (features, swapped))
+        is_better = other_score > score
+        return np.where(is_better, others, states), np.where(is_better[:, None], swapped, features)
 
     def count(self, transcripts: pa.Array) -> list[np.ndarray]:
         """The counts along the likeliest states of some transcripts."""
         _, features, bounds = _observed(transcripts)
-        states = self.likeliest_states(features, bounds)
+        states, features = self.decode(features, bounds)
         firsts = bounds[:-1][np.diff(bounds) > 0]
         later = np.delete(np.arange(len(states)), firsts)
         events = [(states[firsts],), (states[later - 1], states[later]), *((states, values) for values in features.T)]
@@ -97,11 +118,14 @@ class RoleModel:
             np.add.at(table, cells, 1)
         return counts
 
-    def turns(self, transcripts: pa.Array) -> list[list[tuple[str, str]]]:
-        """The role and content of each turn of each transcript."""
+    def parse(self, transcripts: pa.Array) -> list[tuple[str, list[tuple[str, str]]]]:
+        """The preamble of each transcript, and the role and content of each of its turns."""
         lines, features, bounds = _observed(transcripts)
-        states = self.likeliest_states(features, bounds).tolist()
-        return [list(_turns(lines[first:end], states[first:end])) for first, end in pairwise(bounds)]
+        states, parsed = self.decode(features, bounds)[0].tolist(), []
+        for first, end in pairwise(bounds):
+            preamble = "\n".join(line.text for line in lines[first : first + states[first:end].count(PREAMBLE)])
+            parsed.append((preamble.strip(), list(_turns(lines[first:end], states[first:end]))))
+        return parsed
 
 
 def train_role_model(transcripts: DataFrame, rounds: int = 2) -> RoleModel:
@@ -117,20 +141,22 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, keys: tuple[str
 
     Markers, and white space around a turn, are dropped. A span is the start and end, in characters from 0, of what
     the assistant says and its closing tag: what a loss should cover. A null or blank transcript has no turns and an
-    empty text. Nothing is shuffled.
+    empty text. What stands before the first turn is the `preamble`. Nothing is shuffled.
 
     A text of any length is read whole. Every row gets a result, also a repeated one or one with a null key. Other
     columns are ignored, and an empty table gives an empty result.
     """
 
     def format_block(texts: pa.Array) -> Columns:
-        turns = model.turns(texts)
+        parsed = model.parse(texts)
+        turns = [own for _, own in parsed]
         rendered = list(map(render, turns))
         return {
             "n_turns": list(map(len, turns)),
             "turns": turns,
             "text": [text for text, _ in rendered],
             "assistant_spans": [spans for _, spans in rendered],
+            "preamble": [preamble for preamble, _ in parsed],
         }
 
     return transcripts.select(*keys, per_text(format_block, _CHAT, "transcript").alias("chat")).select(*keys, "chat.*")

@@ -39,11 +39,34 @@ GREETING = [("user", "Hi"), ("assistant", "Hello")]
         ("User: Fix\n```\nAI: x\n```\nAI: Done", [("user", "Fix\n```\nAI: x\n```"), ("assistant", "Done")]),
         ("[USER] It said\nAssistant: no\n[AI] Odd", [("user", "It said\nAssistant: no"), ("assistant", "Odd")]),
         ("User: One\n\nTwo\n\nAI: Three\n\nFour", [("user", "One\n\nTwo"), ("assistant", "Three\n\nFour")]),
+        ("A: Hi\nB: Hello", GREETING),
+        ("Hi\nAI: Hello", GREETING),
         (" \n", []),
     ],
 )
 def test_roles_are_recovered(transcript, turns):
-    assert RoleModel.assumed().turns(pa.array([transcript])) == [turns]
+    assert RoleModel.assumed().parse(pa.array([transcript])) == [("", turns)]
+
+
+@pytest.mark.parametrize("chat", ["User: Hi\nAI: Hello", "\nSam: Hi\nDesk: Hello"])
+def test_a_title_is_no_turn(chat):
+    assert RoleModel.assumed().parse(pa.array([f"Support chat 17\n{chat}"])) == [("Support chat 17", GREETING)]
+
+
+@pytest.mark.parametrize("opener", ["user", "assistant", None], ids=["user", "assistant", "either"])
+def test_named_speakers_get_their_roles_whoever_opens(spark, data_dir, opener):
+    rows = spark.read.parquet(str(data_dir / "sf0.1/conversations.parquet")).orderBy("conv_id", "turn").collect()
+    chats, transcripts = {}, []
+    for conv_id, own in itertools.groupby(rows, lambda row: row.conv_id):
+        turns = chats[conv_id] = [(row.role, row.text.strip()) for row in own]
+        if opener == "assistant" or (opener is None and conv_id % 3 == 0):
+            turns.pop([role for role, _ in turns].index("user"))
+        names = {"user": "Robin", "assistant": "Desk"} if conv_id % 4 == 0 else {}
+        transcripts.append((conv_id, "\n".join(f"{names.get(role, role)}: {text}" for role, text in turns)))
+    table = frame(spark, TRANSCRIPTS, transcripts).coalesce(2)
+    parsed = format_transcripts(table, train_role_model(table)).collect()
+    right = np.mean([list(map(tuple, row.turns)) == chats[row.conv_id] for row in parsed])
+    assert right >= (1 if opener == "user" else 0.97)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -51,7 +74,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     model = RoleModel([chance.random(table.shape) for table in RoleModel.assumed().counts])
     first, successions, *emissions = (table / table.sum(axis=-1, keepdims=True) for table in model.counts)
     bounds = np.array([0, 3, 3, 4, 9, 11])
-    features = chance.integers(FEATURE_SIZES, size=(11, 3))
+    features = chance.integers(FEATURE_SIZES, size=(11, len(FEATURE_SIZES)))
 
     def best_path(lines: np.ndarray) -> tuple[int, ...]:
         def chance_of(path: tuple[int, ...]) -> float:
@@ -61,7 +84,7 @@ def test_viterbi_finds_the_best_of_all_paths():
         return max(itertools.product(range(STATES), repeat=len(lines)), key=chance_of) if len(lines) else ()
 
     expected = [state for lines in np.split(features, bounds[1:-1]) for state in best_path(lines)]
-    assert model.likeliest_states(features, bounds).tolist() == expected
+    assert model.likeliest_states(features, bounds)[0].tolist() == expected
 
 
 def test_a_trained_model_parses_held_out_transcripts_with_misleading_lines(spark):
