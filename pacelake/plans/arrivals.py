@@ -18,6 +18,7 @@ class Arrivals:
     """The growth of some raw `tables`, as far as it is certain. Where it is not, the job must read a table whole.
 
     It is certain if files have only been added, the last run finished, and the job's `state` is as that run left it.
+    A job that `holds_more` than its source, because files have gone, cannot be sure that a new file's rows are new.
     """
 
     def __init__(self, feeds: Feeds, ledger: Folder, tables: Sequence[str], state: object = None):
@@ -25,7 +26,8 @@ class Arrivals:
         self._until = self._since = feeds.arrived_before or datetime.max
         self._new_files: dict[str, list[str]] = {}
         notes = self._sync.notes
-        if self._sync.is_resumed or not (notes and notes["is_certain"] and notes["state"] == state):
+        self.holds_more = bool(notes and notes["holds_more"])
+        if notes is None or self._sync.is_resumed or notes["state"] != state:
             return
         self._since = datetime.fromisoformat(notes["until"])
         changes = self._sync.pending.select("kind", "change", "path").limit(MAX_CHANGED_FILES + 1).collect()
@@ -38,8 +40,8 @@ class Arrivals:
         return self._new_files.get(table) == [] and self._since == self._until
 
     def added(self, table: str) -> DataFrame | None:
-        """The rows of the new files, and those that were beyond the last run's cut-off. None if that is not all."""
-        if table not in self._new_files:
+        """The rows of the new files, and those that were beyond the last run's cut-off. None if that is not certain."""
+        if table not in self._new_files or (self.holds_more and not self.is_unchanged(table)):
             return None
         is_new = F.col("_metadata.file_path").isin(self._new_files[table])
         rows = self._feeds.delivered(table, is_new)
@@ -48,9 +50,5 @@ class Arrivals:
         return rows.unionByName(self._feeds.delivered(table, ~is_new, arrived_from=self._since))
 
     def finish(self, state: object = None) -> None:
-        """Record that the job has taken in everything, and the `state` that it leaves."""
-        # A stopped or an earlier run may have gone beyond this run's cut-off. The next one then has to compare.
-        notes = self._sync.notes
-        earlier = datetime.fromisoformat(notes["until"]) if notes else datetime.min
-        reached = datetime.max if self._sync.is_resumed else max(earlier, self._until)
-        self._sync.finish(state=state, until=reached.isoformat(), is_certain=reached == self._until)
+        """Record that the job has taken in everything, the `state` that it leaves, and whether it `holds_more`."""
+        self._sync.finish(state=state, until=self._until.isoformat(), holds_more=self.holds_more)

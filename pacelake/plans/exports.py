@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pacelake.functions.dates import from_micros
 from pacelake.functions.rules import first_label
 from pacelake.operators import archives
-from pacelake.session import run_together, temporary_settings
+from pacelake.operators.ranking import last_per_key
+from pacelake.schemas import FILE
+from pacelake.session import cached, run_together, temporary_settings
 from pacelake.sources import exported, raw_files, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -94,7 +96,8 @@ def _sync(lake: Lake, folder: Folder, kinds: list[str], check_all: bool) -> Sync
     """Take in the changed files of some kinds. The sync is finished only if these are all that have changed."""
     listing = _known(task_files.list_files(folder).where("size > 0"), list(exported.TABLES))
     sync = begin_sync(lake.ledger("raw_folder"), listing)
-    changed = _known(sync.pending, kinds).select(
+    # A file that has moved is both gone and new, and the new one counts.
+    changed = last_per_key(_known(sync.pending, kinds), FILE, ["now", "path"]).select(
         "athlete_id",
         "file_name",
         "kind",
@@ -116,7 +119,8 @@ def _sync(lake: Lake, folder: Folder, kinds: list[str], check_all: bool) -> Sync
 
     extents = sync.pending.groupBy("kind").agg(F.count("*"), F.sum("now.size")).collect()
     if steps := [partial(apply, *extent) for extent in extents if extent.kind in kinds]:
-        exported.update_quarantine(lake, changed, run_together(lake.spark, *steps))
+        with cached(changed):
+            exported.update_quarantine(lake, changed, run_together(lake.spark, *steps))
     if len(steps) == len(extents):
         sync.finish()
     publish_views(lake.spark, lake.silver_tables())

@@ -85,7 +85,7 @@ class Feeds:
 
     def _arrived(self, rows: DataFrame, first: datetime | None = None) -> DataFrame:
         for arrival in map(F.col, ARRIVAL_COLUMNS.intersection(rows.columns)):
-            rows = rows.where(arrival >= timestamp_literal(first)) if first else rows
+            rows = rows.where(arrival.isNull() | (arrival >= timestamp_literal(first))) if first else rows
             rows = rows.where(arrival < timestamp_literal(self.arrived_before)) if self.arrived_before else rows
         return rows
 

@@ -28,6 +28,8 @@ class _Backfill:
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None, job: str):
         self.feeds, self.lake = Feeds(spark, source_dir), Lake(spark, output_dir)
+        # Thresholds that were updated in the lake count, wherever the source is.
+        self.profiles = Feeds(spark, source_dir, output_dir if self.lake.has_silver("profiles") else None).profiles
         self._folder = self.lake.stream_folder(f"{job}/replay")
         self._replays: list[tuple[Replay, Callable[[], None]]] = []
 
@@ -38,8 +40,11 @@ class _Backfill:
         rows, added = self.feeds.raw(table).where(condition).select(*columns), arrivals.added(table)
         if added is not None:
             added = added.where(condition).select(*columns)
-        self._replays.append((Replay(rows, arrival, self._folder / table, added), partial(arrivals.finish, landed)))
-        return self._replays[-1][0].stream
+        replay = Replay(rows, arrival, self._folder / table, added)
+        if added is None:
+            arrivals.holds_more = replay.holds_more
+        self._replays.append((replay, partial(arrivals.finish, landed)))
+        return replay.stream
 
     def samples(self, *signals: str) -> DataFrame:
         """The samples as a stream, with the signals that the job reads."""
@@ -98,7 +103,7 @@ def stream_run_summaries(spark: SparkSession, source_dir: str, output_dir: str |
 def stream_weekly_zones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples into the weekly counts per heart-rate zone."""
     backfill = _Backfill(spark, source_dir, output_dir, "weekly_zone_samples")
-    return backfill.play(runs.weekly_zones(backfill.samples("heart_rate"), backfill.feeds.athletes, backfill.lake))
+    return backfill.play(runs.weekly_zones(backfill.samples("heart_rate"), backfill.profiles, backfill.lake))
 
 
 def stream_weekly_totals(
@@ -114,7 +119,7 @@ def stream_late_zones(spark: SparkSession, source_dir: str, output_dir: str | No
     """Stream the samples and the watch's zone reports into the table of zone shares per run."""
     backfill = _Backfill(spark, source_dir, output_dir, "run_zone_shares")
     samples, reports = backfill.samples("heart_rate"), backfill.stream("zone_reports", "fetched_at")
-    return backfill.play(runs.late_zones(samples, reports, backfill.feeds.athletes, backfill.lake))
+    return backfill.play(runs.late_zones(samples, reports, backfill.profiles, backfill.lake))
 
 
 def stream_training_load(
@@ -123,7 +128,7 @@ def stream_training_load(
     """Stream the samples into the daily load series up to `as_of`."""
     backfill = _Backfill(spark, source_dir, output_dir, f"training_load/{as_of}")
     samples = backfill.samples("heart_rate", "power")
-    return backfill.play(runs.training_load(samples, backfill.feeds.athletes, backfill.lake, as_of))
+    return backfill.play(runs.training_load(samples, backfill.profiles, backfill.lake, as_of))
 
 
 def stream_threshold_changes(
@@ -137,5 +142,4 @@ def stream_threshold_changes(
         partial(backfill.stream, "zone_reports", "fetched_at"),
         partial(backfill.stream, "snapshot_docs", "fetched_at", condition="kind = 'lactate_threshold'"),
     )
-    athletes = Feeds(spark, source_dir, output_dir).profiles
-    return backfill.play(runs.threshold_changes(*streams, athletes, backfill.lake, as_of))
+    return backfill.play(runs.threshold_changes(*streams, backfill.profiles, backfill.lake, as_of))

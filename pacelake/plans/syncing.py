@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacelake.operators import activities, body, documents, strength, zones
 from pacelake.operators.wellness import DAILY_FEEDS, DailyFeed
@@ -93,12 +94,17 @@ def rebuild_sessions(feeds: Feeds, lake: Lake) -> DataFrame:
 def add_samples(feeds: Feeds, lake: Lake) -> None:
     """Add the delivered samples that are new, with their summaries."""
     arrivals = Arrivals(feeds, lake.ledger("samples"), ["run_samples"])
-    if (added := arrivals.added("run_samples")) is None:
-        lake.runs.add_delivered(feeds.raw("run_samples"))
+    samples, added = feeds.raw("run_samples"), arrivals.added("run_samples")
+    must_compare = added is None and lake.runs.has_delivered()
+    if must_compare:
+        lake.runs.add_delivered(samples)
     elif not arrivals.is_unchanged("run_samples"):
-        lake.runs.add_unseen(added)
-    arrivals.finish()
+        lake.runs.add_unseen(samples if added is None else added)
     lake.runs.tidy()
+    if must_compare:
+        stored = lake.runs.day_sums().where("archive_id IS NULL").agg(F.sum("sample_count")).first()[0]
+        arrivals.holds_more = (stored or 0) > samples.count()
+    arrivals.finish()
 
 
 def _add_runs(feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:

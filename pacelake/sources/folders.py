@@ -3,6 +3,7 @@
 import re
 import string
 import uuid
+from bisect import bisect
 from contextlib import closing
 from urllib.parse import quote
 
@@ -59,6 +60,17 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._path.suffix(f"/{name}"))
 
+    def last_number(self, suffix: str) -> int:
+        """The last of the files `1<suffix>`, `2<suffix>` and so on; 0 without any. A few probes find it, unlisted."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(f"{number}{suffix}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, beyond // 2 + 1, key=is_missing) - 1
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         with closing(self._files.open(self._path.suffix(f"/{name}"))) as file:

@@ -44,7 +44,7 @@ class Sync:
 def begin_sync(folder: Folder, listing: DataFrame) -> Sync:
     """Compare the `path`, `kind`, `size` and `modified_ns` of the present files with the ledger in a folder."""
     entries, marks = KeyedTable(folder / "files", ["path"], _ENTRY), folder / "syncs"
-    number = 1 + sum(name.endswith(".done") for name in marks.names())
+    number = marks.last_number(".done") + 1
     notes = json.loads(marks.read(f"{number - 1}.done")) if number > 1 else None
     is_resumed = marks.has(f"{number}.begun")
     if not is_resumed:

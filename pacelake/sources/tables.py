@@ -8,7 +8,6 @@ so a job can read a table and write it in one plan. A table has one writer at a
 
 import json
 import uuid
-from bisect import bisect
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -156,15 +155,7 @@ class Table:
         return self.read_commits(commits)
 
     def _newest_manifest(self) -> int:
-        """Manifests are numbered without gaps, so a few probes find the last one without listing them."""
-
-        def is_missing(number: int) -> bool:
-            return not self._manifests.has(f"{number}.manifest")
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect(range(beyond), False, beyond // 2 + 1, key=is_missing) - 1
+        return self._manifests.last_number(".manifest")
 
     def _listed_in(self, manifest: int) -> list[Commit]:
         entries = json.loads(self._manifests.read(f"{manifest}.manifest")) if manifest else []

@@ -18,7 +18,8 @@ class Replay:
     """Those `rows` of a raw table that have not landed yet, cut by `arrival` into deliveries of about equal size.
 
     A delivery lands whole or not at all. So a later replay takes what a stopped one left, and what is new since. It
-    finds those by comparing, unless the caller knows which rows were `added`.
+    finds those by comparing, unless the caller knows which rows were `added`. A comparison also tells whether the
+    landing folder `holds_more` than the table.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: Folder, added: DataFrame | None = None):
@@ -27,11 +28,13 @@ class Replay:
         self._landing = folder / "landed"
         self._landing.create()
         self.stream = read_landed(spark, self._landing.path, rows.schema)
+        self.holds_more = False
         if added is not None:
             rows = added
         elif self._landing.names():
             landed = spark.read.load(self._landing.path, "parquet", rows.schema, **EVERY_FILE)
-            rows = Table(folder / "unseen").replace(unseen_rows(rows, landed, [arrival]))
+            unseen = Table(folder / "unseen").replace(unseen_rows(rows, landed, [arrival]))
+            self.holds_more, rows = landed.count() + unseen.count() > rows.count(), unseen
         staged = Table(folder / "staged", partition_by=["delivery"])
         self._commit = staged.rewrite(staged.commits(), with_delivery(rows, arrival))
         self._waiting = Folder(spark, staged.location(self._commit))

@@ -91,6 +91,13 @@ def test_a_stopped_sync_is_finished_even_if_the_folder_changes_meanwhile(spark,
     assert values(Lake(spark, lake_dir).unsound_files.read(), "file_name") == [f"run_{day(-1)}_7.zip"]
 
 
+def test_a_folder_that_has_moved_keeps_its_rows(spark, tmp_path, lake_dir):
+    night = f"sleep_data_{TODAY}.json"
+    for place in ("here", "there", "here"):
+        report = sync_changed_files(spark, export(tmp_path / place, {night: FILES[night]}), lake_dir)
+        assert values(report, "row_count", "total") == [(1, 71)]
+
+
 def test_the_ledger_notices_an_older_time_skips_hidden_files_and_needs_its_folder(spark, tmp_path):
     def changes() -> list[str]:
         listing = task_files.list_files(Folder(spark, tmp_path / "ré w")).selectExpr("*", "'any' AS kind")

@@ -124,7 +124,7 @@ def test_the_sync_stores_what_the_single_jobs_return(spark, sample_dir, lake_dir
     assert totals["runs"] == delivered.num_rows + silver.silver_run_samples(spark, sample_dir).count()
 
 
-@pytest.mark.parametrize("commits_before_stop", [0, 9, 15])
+@pytest.mark.parametrize("commits_before_stop", [0, 9, 15, 28])
 def test_a_stopped_sync_is_finished_by_running_it_again(spark, source, lake_dir, monkeypatch, commits_before_stop):
     folder = source(
         daily_docs=[sleep(-1), sleep(0), document("sleep_data", -2, "{"), document("health_telemetry", 0, {})],

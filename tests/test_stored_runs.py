@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from pacelake.operators import joins
 from pacelake.plans import intensity, overview, runs, silver, streams, syncing, training_load
+from pacelake.plans.arrivals import Arrivals
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW, RUN, SILVER
 from pacelake.session import new_work_folder, temporary_settings
 from pacelake.sources.lake import Lake
+from pacelake.sources.run_store import RunStore
 from pacelake.sources.tables import Table
 from tests.builders import arrow_table, at, athlete, download, frame, run, sleep, values, weigh_ins, zone_report
 from tests.comparison import assert_same_rows
@@ -154,6 +156,33 @@ def test_a_refresh_opens_only_the_files_that_were_added(spark, source, tmp_path,
         assert_same_rows(*(Lake(spark, folder).read_silver(name) for folder in (lake_dir, str(tmp_path / "fresh"))))
 
 
+def test_samples_are_added_once_across_stops_and_moving_cut_offs(spark, source, lake_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def stored_after_sync(until: int) -> list[float]:
+        feeds = Feeds(spark, folder, lake_dir, at(until, 0))
+        syncing.add_samples(feeds, feeds.lake)
+        return values(feeds.lake.runs.read(), "heart_rate")
+
+    folder = source(run_samples=[row for offset in range(5) for row in run("a", at(offset - 1), 1, heart_rate=offset)])
+    assert stored_after_sync(1) == [0]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Arrivals, "finish", stop)
+        stored_after_sync(3)
+    assert stored_after_sync(2) == [0, 1, 2] and stored_after_sync(4) == [0, 1, 2, 3]
+    monkeypatch.setattr(RunStore, "add_delivered", stop)
+    assert stored_after_sync(5) == [0, 1, 2, 3, 4]
+
+
+def test_samples_that_go_and_come_back_in_a_new_file_are_not_added_again(spark, source, lake_dir):
+    samples = run("a", at(0), 2)
+    for folder in (source(run_samples=samples), source(), source(run_samples=[*samples, samples[0]])):
+        feeds = Feeds(spark, folder, lake_dir)
+        syncing.add_samples(feeds, feeds.lake)
+    assert feeds.lake.runs.read().count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_a_clear_error():
     def session(master: str, **settings: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
