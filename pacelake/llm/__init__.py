@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: filtering, scoring, deduplicating, tokenizing and laying it out.
+"""Preparing text for language-model training: filtering, scoring, deduplicating, searching and laying it out.
 
 Documents are rows with `doc_id` and `text`. Everywhere, a null text counts as an empty one and invalid UTF-8 is
 replaced. The functions named `drop_` return the rows that they keep unchanged, whatever their other columns are called.

@@ -63,6 +63,22 @@ def test_copies_are_always_found_and_the_most_edited_passages_at_the_target_reca
                 assert closest_by_table(items[item], text)[0] <= edits <= 0.2 * len(items[item])
 
 
+def test_the_matches_are_those_of_every_item_against_every_document(spark):
+    chance = random.Random(5)
+    items = [words(chance.randrange(15, 40), seed) for seed in range(15)]
+    texts = []
+    for number in range(60):
+        item = chance.choice(items)
+        texts.append(words(20, 100 + number) + edited(item, chance.randrange(len(item) // 3), chance) + words(9, 99))
+    distances = {(d, n): closest_by_table(item, text)[0] for d, text in enumerate(texts) for n, item in enumerate(items)}
+    expected = {(*pair, edits) for pair, edits in distances.items() if edits <= 0.2 * len(items[pair[1]])}
+
+    benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    rows = find_contamination(documents(spark, list(map(" ".join, texts))), benchmark).collect()
+    found = {(row.doc_id, *match[:2]) for row in rows for match in row.matches}
+    assert found <= expected and len(found) >= 0.95 * len(expected) and 30 < len(expected) < len(texts)
+
+
 def test_keys_that_agree_by_chance_are_spared_the_exact_distance_and_no_match_is_lost(monkeypatch):
     chance, vocabulary = random.Random(2), words(40, 0)
     items = [chance.choices(vocabulary, k=30) for _ in range(1000)]
