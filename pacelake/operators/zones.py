@@ -91,7 +91,7 @@ def with_zone_counts(counted_sums: DataFrame, athletes: DataFrame | None) -> Dat
 
     def below(limit: Column | float) -> Column:
         counts = F.map_values(F.map_filter("heart_rate_counts", lambda beats, _: beats < limit))
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+        return F.coalesce(F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count), F.lit(0))
 
     personal = counted_sums.withColumn("lthr", F.lit(None)) if athletes is None else with_lthr(counted_sums, athletes)
     reached = [0, *(below(zone_start(F.col("lthr"), zone)) for zone in ZONES[1:]), F.col("avg_heart_rate_count")]

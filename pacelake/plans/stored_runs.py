@@ -15,6 +15,7 @@ from pacelake.sources.lake import Lake
 def _synced(spark: SparkSession, source_dir: str, output_dir: str | None) -> Feeds:
     feeds = Feeds(spark, source_dir, Lake(spark, output_dir).root.path)
     syncing.add_samples(feeds, feeds.lake)
+    feeds.lake.runs.tidy()
     return feeds
 
 

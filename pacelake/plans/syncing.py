@@ -92,18 +92,15 @@ def rebuild_sessions(feeds: Feeds, lake: Lake) -> DataFrame:
 
 
 def add_samples(feeds: Feeds, lake: Lake) -> None:
-    """Add the delivered samples that are new, with their summaries."""
+    """Add the delivered samples that are new. Their summaries are left to `tidy`."""
     arrivals = Arrivals(feeds, lake.ledger("samples"), ["run_samples"])
     samples, added = feeds.raw("run_samples"), arrivals.added("run_samples")
-    must_compare = added is None and lake.runs.has_delivered()
-    if must_compare:
+    if added is None and lake.runs.has_delivered():
         lake.runs.add_delivered(samples)
-    elif not arrivals.is_unchanged("run_samples"):
-        lake.runs.add_unseen(samples if added is None else added)
-    lake.runs.tidy()
-    if must_compare:
         stored = lake.runs.day_sums().where("archive_id IS NULL").agg(F.sum("sample_count")).first()[0]
         arrivals.holds_more = (stored or 0) > samples.count()
+    elif not arrivals.is_unchanged("run_samples"):
+        lake.runs.add_unseen(samples if added is None else added)
     arrivals.finish()
 
 
@@ -113,7 +110,7 @@ def _add_runs(feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:
     if not arrivals.is_unchanged("run_archives"):
         added = arrivals.added("run_archives")
         ingest.store_recordings(lake, feeds.raw("run_archives") if added is None else added)
-        lake.runs.tidy()
+    lake.runs.tidy()
 
 
 def _update_daily(feed: DailyFeed, feeds: Feeds, lake: Lake, arrivals: Arrivals) -> None:

@@ -5,6 +5,7 @@ Each athlete has a folder `athlete_id=<id>`. In it lie `<kind>_<YYYY-MM-DD>.json
 and the undated `athlete_config.json` and `daily_inputs.json`. Empty files and other names are ignored.
 """
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,6 +18,7 @@ from pacelake.functions.json_values import read_identifier
 from pacelake.functions.rounding import or_zero
 from pacelake.functions.rules import first_label
 from pacelake.operators import documents
+from pacelake.operators.joins import MAX_PUSHED_KEYS
 from pacelake.schemas import DOCUMENT_KINDS, RAW, RUN
 from pacelake.session import temporary_settings
 from pacelake.sources.folders import EVERY_FILE
@@ -30,6 +32,7 @@ ACTIVITY_KINDS = ("hr_zones", "strength_training", "strength_sets")
 _FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME = "^[^:]*:/+"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -56,13 +59,14 @@ def whole_files(
 
 
 def files_behind(table: DataFrame, folder: str) -> DataFrame:
-    """Those `whole_files` of a folder that a `table` was opened on. Their paths stay in the JVM."""
-    spark, java = table.sparkSession, table.sparkSession._jvm
-    indexed = java.scala.Predef.genericWrapArray(table._jdf.inputFiles()).toList()
-    as_text = java.org.apache.spark.sql.Encoders.STRING()
-    uris = DataFrame(spark._jsparkSession.createDataset(indexed, as_text).toDF(), spark)
-    ours, theirs = (F.regexp_replace(uri, "^[^:]*:/+", "") for uri in ("_metadata.file_path", "value"))
-    return whole_files(spark, folder).join(uris, ours == theirs, "left_semi")
+    """Those `whole_files` of a folder that a `table` was opened on. If they are many, their paths stay in the JVM."""
+    spark, java, indexed = table.sparkSession, table.sparkSession._jvm, table._jdf.inputFiles()
+    files, ours = whole_files(spark, folder), F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    if len(indexed) <= MAX_PUSHED_KEYS:
+        return files.where(ours.isin([re.sub(_SCHEME, "", uri) for uri in indexed]))
+    listed, as_text = java.scala.Predef.genericWrapArray(indexed).toList(), java.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+    return files.join(uris, ours == F.regexp_replace("value", _SCHEME, ""), "left_semi")
 
 
 def athlete_in_path(path: Column | str) -> Column:

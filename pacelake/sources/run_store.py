@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pacelake.operators import runs
 from pacelake.operators.deliveries import digest
 from pacelake.operators.joins import narrowed
 from pacelake.schemas import RUN, SIGNALS, SILVER
-from pacelake.session import cached
+from pacelake.session import cached, run_together
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import Commit, Schema, Table, empty
 
@@ -148,14 +149,15 @@ class RunStore:
         """Fold small writes together, and store the missing summaries if more than `above` writes lack theirs."""
         self._samples.compact()
         pending = [commit for commit in self._samples.commits() if not self._index_of(commit).commits()]
-        for commit in pending if len(pending) > above else []:
-            sums = self._sums_of(commit)
-            if not sums.commits():
-                sums.append(_summed(self._samples.read_commits([commit])))
-            count = _bucket_count(commit)
-            bucketed = sums.read().select(*RUN, "archive_id", "digest", _bucket(count)).repartition("bucket")
-            keys = bucketed.groupBy("bucket", *RUN, "archive_id").agg(F.sum("digest").alias("digest"))
-            self._index_of(commit).append(keys)
+        if len(pending) > above:
+            run_together(self._silver.spark, *(partial(self._summarise, commit) for commit in pending))
+
+    def _summarise(self, commit: Commit) -> None:
+        sums = self._sums_of(commit)
+        if not sums.commits():
+            sums.append(_summed(self._samples.read_commits([commit])))
+        keys = sums.read().select(*RUN, "archive_id", "digest", _bucket(_bucket_count(commit))).repartition("bucket")
+        self._index_of(commit).append(keys.groupBy("bucket", *RUN, "archive_id").agg(F.sum("digest").alias("digest")))
 
     def _sums_of(self, commit: Commit) -> Table:
         return ClusteredTable(self._silver / f"run_day_sums/{commit.name}")

@@ -25,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
+_FEWEST_FILES_PER_TASK = 250
 _BYTES_PER_BATCH = 16 * 2**20
 _FOLDERS_PER_BATCH = 16
 
@@ -47,7 +48,8 @@ def list_files(folder: Folder) -> DataFrame:
 
 def with_content(folder: Folder, files: DataFrame, count: int, size: int) -> DataFrame:
     """Add the `content` of about `count` listed files of `size` bytes in all; null if a `path` is null or is gone."""
-    tasks = math.ceil(max(count / FILES_PER_TASK, size / BYTES_PER_TASK, 1))
+    busy_cores = min(count / _FEWEST_FILES_PER_TASK, folder.spark.sparkContext.defaultParallelism)
+    tasks = math.ceil(max(count / FILES_PER_TASK, size / BYTES_PER_TASK, busy_cores, 1))
     schema = f"{files.schema.toNullable().toDDL()}, content binary"
     return files.repartition(tasks, *files.columns).mapInArrow(partial(_read, folder.uri()), schema)
 

@@ -39,11 +39,12 @@ class Inputs(NamedTuple):
 
 @dataclass(frozen=True)
 class View:
-    """A live table, and how to `compute` its rows. Those of one value of `keys` depend on no other's sums."""
+    """A live table, and how to `compute` its rows from the `sums` that it needs of one value of `keys`."""
 
     name: str
     keys: Sequence[str]
     compute: Callable[[Inputs], DataFrame]
+    sums: Sequence[str]
     as_of: date | None = None
     needs_threshold: bool = False
 
@@ -72,14 +73,19 @@ def _load_series(as_of: date, inputs: Inputs) -> DataFrame:
     return load.daily_series(load.summed_run_stress(inputs.sums, inputs.athletes, as_of), as_of)
 
 
-RUN_SUMMARIES = View("run_summaries", RUN, _summaries)
-WEEKLY_ZONES = View("weekly_zone_samples", ["athlete_id", "week_start"], _weekly_zones)
-ZONE_SHARES = View("run_zone_shares", RUN, _zone_shares)
+_PULSES = ("avg_heart_rate_sum", "avg_heart_rate_count")
+_SPEEDS = ("avg_speed_m_s_sum", "avg_speed_m_s_count")
+_EXTREMES = ("start_ts", "end_ts", "total_distance_meters", "max_heart_rate", "last_synced_at")
+
+RUN_SUMMARIES = View("run_summaries", RUN, _summaries, ("sample_count", *_EXTREMES, *_PULSES, *_SPEEDS))
+WEEKLY_ZONES = View("weekly_zone_samples", ["athlete_id", "week_start"], _weekly_zones, (*_PULSES, "heart_rate_counts"))
+ZONE_SHARES = View("run_zone_shares", RUN, _zone_shares, ("sample_count", "start_ts", *WEEKLY_ZONES.sums))
 
 
 def load_series(as_of: date) -> View:
     """The daily load up to `as_of`. An athlete without a threshold has none."""
-    return View("training_load", ATHLETE, partial(_load_series, as_of), as_of, needs_threshold=True)
+    sums = (*_PULSES, "pulse_start_ts", "pulse_end_ts", "power_counts")
+    return View("training_load", ATHLETE, partial(_load_series, as_of), sums, as_of, needs_threshold=True)
 
 
 class LiveTables:
@@ -87,7 +93,10 @@ class LiveTables:
 
     def __init__(self, lake: Lake, folder: Folder, *views: View):
         self._lake, self._views = lake, views
-        self._sums, self._reports = Table(folder / "sums"), Table(folder / "reports")
+        no_samples, no_reports = (empty(lake.spark, RAW[name]) for name in ("run_samples", "zone_reports"))
+        every_sum = runs.counted_sums(no_samples, last_synced_at=F.max("synced_at")).schema
+        self._sums = Table(folder / "sums", f"{every_sum.toNullable().toDDL()}, week_start date")
+        self._reports = Table(folder / "reports", _shares(no_reports).schema)
         self._applied = KeyedTable(folder / "thresholds", ATHLETE, "athlete_id bigint, lthr bigint")
 
     def read(self, view: View) -> DataFrame:
@@ -95,11 +104,11 @@ class LiveTables:
         spark, table = self._lake.spark, self._lake.live(view.name, as_of=view.as_of)
         if table.commits():
             return table.read()
-        return view.compute(Inputs(self._all_sums(), self._all_reports(), empty(spark, RAW["athletes"])))
+        return view.compute(Inputs(self._sums.read(), self._reports.read(), empty(spark, RAW["athletes"])))
 
     def run_starts(self) -> DataFrame:
         """Each run with its `start_ts`."""
-        return runs.totals(self._all_sums()).select(*RUN, "start_ts")
+        return runs.totals(self._sums.read()).select(*RUN, "start_ts")
 
     def store(self, batch_id: int, samples: DataFrame, zone_reports: DataFrame | None = None) -> list[DataFrame]:
         """Keep what matters of a batch, once however often it comes, and return that for `refresh`."""
@@ -109,7 +118,7 @@ class LiveTables:
             table.compact()
             return kept
 
-        steps = [partial(keep, self._sums, _summed(samples))]
+        steps = [partial(keep, self._sums, self._summed(samples))]
         if zone_reports is not None:
             steps.append(partial(keep, self._reports, _shares(zone_reports)))
         return run_together(self._lake.spark, *steps)
@@ -144,7 +153,7 @@ class LiveTables:
     def _refresh(
         self, view: View, athletes: DataFrame, arrived: Sequence[DataFrame], changed: DataFrame | None
     ) -> None:
-        table, sums, reports = self._lake.live(view.name, as_of=view.as_of), self._sums.read(), self._all_reports()
+        table, sums, reports = self._lake.live(view.name, as_of=view.as_of), self._sums.read(), self._reports.read()
         causes = list(arrived if view is ZONE_SHARES else arrived[:1])
         causes += [] if changed is None else [rows_of(sums, changed)]
         touched = reduce(DataFrame.union, (cause.select(*view.keys) for cause in causes)).distinct()
@@ -157,19 +166,12 @@ class LiveTables:
         table.append(rows)
         table.compact()
 
-    def _all_sums(self) -> DataFrame:
-        return self._sums.read() if self._sums.commits() else _summed(empty(self._lake.spark, RAW["run_samples"]))
-
-    def _all_reports(self) -> DataFrame:
-        if self._reports.commits():
-            return self._reports.read()
-        return _shares(empty(self._lake.spark, RAW["zone_reports"]))
-
-
-def _summed(samples: DataFrame) -> DataFrame:
-    """A stream need only have the signals that its views use."""
-    sums = runs.counted_sums(samples.to(as_struct(RAW["run_samples"])), last_synced_at=F.max("synced_at"))
-    return sums.withColumn("week_start", week_of("date"))
+    def _summed(self, samples: DataFrame) -> DataFrame:
+        """Only the sums that the views need are computed, so a stream need only have the signals behind those."""
+        needed = dict.fromkeys(name for view in self._views for name in view.sums)
+        summarise = runs.counted_sums if any(name.endswith("_counts") for name in needed) else runs.sums
+        sums = summarise(samples.to(as_struct(RAW["run_samples"])), last_synced_at=F.max("synced_at"))
+        return sums.select(*runs.RUN_DAY, week_of("date").alias("week_start"), *needed)
 
 
 def _shares(zone_reports: DataFrame) -> DataFrame:

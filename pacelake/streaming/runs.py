@@ -14,7 +14,7 @@ from pacelake.functions.dates import week_of
 from pacelake.functions.zones import COUNT_COLUMNS
 from pacelake.operators import documents, profiles
 from pacelake.schemas import ATHLETE, RUN
-from pacelake.session import cached
+from pacelake.session import cached, run_together
 from pacelake.sources import ingest
 from pacelake.sources.lake import Lake
 from pacelake.sources.tables import KeyedTable
@@ -72,9 +72,7 @@ def _keep(
                 tables.refresh(athletes, changed=changed)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            arrived = tables.store(batch_id, *(part_of(batch, name) for name in batch.columns))
-        tables.refresh(athletes, arrived)
+        tables.refresh(athletes, tables.store(batch_id, *(part_of(batch, name) for name in batch.columns)))
 
     rows = combined(samples=samples) if zone_reports is None else combined(samples=samples, reports=zone_reports)
     return StreamingJob(rows, update, partial(tables.read, view), folder / "checkpoint", follow_thresholds)
@@ -109,11 +107,13 @@ def threshold_changes(
         return lake.profiles.read()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            current = store_estimates(part_of(batch, "snapshots"))
-            with tables.threshold_changes(current) as changed:
-                arrived = tables.store(batch_id, part_of(batch, "samples"), part_of(batch, "reports"))
-                tables.refresh(current, arrived, changed)
+        current, arrived = run_together(
+            lake.spark,
+            partial(store_estimates, part_of(batch, "snapshots")),
+            partial(tables.store, batch_id, part_of(batch, "samples"), part_of(batch, "reports")),
+        )
+        with tables.threshold_changes(current) as changed:
+            tables.refresh(current, arrived, changed)
 
     def weeks() -> DataFrame:
         return _side_by_side(*map(tables.read, views), tables.run_starts(), lake.profiles.read())

@@ -14,6 +14,7 @@ from pacelake.plans.arrivals import Arrivals
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW, RUN, SILVER
 from pacelake.session import new_work_folder, temporary_settings
+from pacelake.sources import raw_files
 from pacelake.sources.lake import Lake
 from pacelake.sources.run_store import RunStore
 from pacelake.sources.tables import Table
@@ -39,6 +40,7 @@ def synced_dir(spark, sample_dir, tmp_path_factory):
     spark.conf.set("parquet.block.size", str(32 * 1024))
     try:
         syncing.add_samples(feeds, feeds.lake)
+        feeds.lake.runs.tidy()
     finally:
         spark.conf.unset("parquet.block.size")
     feeds.lake.profiles.replace(feeds.profiles)
@@ -156,6 +158,16 @@ def test_a_refresh_opens_only_the_files_that_were_added(spark, source, tmp_path,
         assert_same_rows(*(Lake(spark, folder).read_silver(name) for folder in (lake_dir, str(tmp_path / "fresh"))))
 
 
+@pytest.mark.parametrize("few", [1000, 1])
+def test_a_file_that_lands_after_a_table_was_opened_is_not_listed(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(raw_files, "MAX_PUSHED_KEYS", few)
+    folder = str(tmp_path / "a table")
+    spark.range(2, numPartitions=2).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    spark.range(1, numPartitions=1).write.parquet(folder, mode="append")
+    assert raw_files.files_behind(table, folder).select("_metadata.file_path").count() == 2
+
+
 def test_samples_are_added_once_across_stops_and_moving_cut_offs(spark, source, lake_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError
