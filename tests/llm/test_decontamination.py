@@ -70,7 +70,7 @@ def test_the_matches_are_those_of_every_item_against_every_document(spark):
     for number in range(60):
         item = chance.choice(items)
         texts.append(words(20, 100 + number) + edited(item, chance.randrange(len(item) // 3), chance) + words(9, 99))
-    distances = {(d, n): closest_by_table(item, text)[0] for d, text in enumerate(texts) for n, item in enumerate(items)}
+    distances = {(d, n): closest_by_table(own, text)[0] for d, text in enumerate(texts) for n, own in enumerate(items)}
     expected = {(*pair, edits) for pair, edits in distances.items() if edits <= 0.2 * len(items[pair[1]])}
 
     benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
