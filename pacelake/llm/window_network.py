@@ -126,7 +126,8 @@ class Trainer:
     """Improves its own copy of the weights by RMSProp, with one step size for each embedding and each unit."""
 
     def __init__(self, weights: Weights, rate: float):
-        self.weights = {name: values.copy() for name, values in weights.items()}
+        # An unpickled array has a type object of its own, for which NumPy's scattered sums are many times slower.
+        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
         self._squares: Weights = {}
         self._rate, self._steps = rate, 0
 
