@@ -17,7 +17,9 @@ Weights = dict[str, np.ndarray]
 MEMBER_BITS, BEGINNING_BITS, HASH_BITS = 13, 5, 14
 BEGINNINGS = 1 << BEGINNING_BITS
 
-_SQUARES_KEPT = 0.99
+# The mean squares change slowly, so after the first steps they are measured only at this interval.
+_STEPS_PER_MEASURE = 16
+_SQUARES_KEPT = 0.99**_STEPS_PER_MEASURE
 _LEAST_SLOPE = 0.1
 _SAFE_LOGIT = 70
 
@@ -79,7 +81,7 @@ class Prediction:
         self._hidden = np.hstack([activations, np.ones((len(targets), 1), activations.dtype)])
         member_logits = np.empty((len(targets), member_count), activations.dtype)
         for group, own in self._runs:
-            np.dot(self._hidden[own], weights["member"][group], out=member_logits[own])
+            self._hidden[own].dot(weights["member"][group], member_logits[own])
         rare = targets[self._rare]
         beginning_logits = self._hidden.take(self._rare, axis=0) @ weights["beginning"]
         beginning_logits += weights["counted_beginnings"].take(rare & (1 << MEMBER_BITS) - 1, axis=0)
@@ -102,20 +104,20 @@ class Prediction:
         group_errors, member_errors, beginning_errors = (level.errors() for level in self._levels)
         of_members, blame = np.zeros_like(weights["member"]), np.empty_like(hidden)
         for group, own in self._runs:
-            np.dot(member_errors[own], weights["member"][group].T, out=blame[own])
-            np.dot(hidden[own].T, member_errors[own], out=of_members[group])
+            errors = member_errors[own]
+            errors.dot(weights["member"][group].T, blame[own])
+            hidden[own].T.dot(errors, of_members[group])
         _add_to_rows(blame, self._rare, beginning_errors @ weights["beginning"].T)
-        blame = ((blame + group_errors @ weights["group"].T) * (1 - hidden**2))[:, :-1]
+        blame += group_errors @ weights["group"].T
+        blame *= 1 - hidden**2
+        blame = blame[:, :-1]
 
-        of_embeddings = np.zeros_like(weights["embeddings"])
         of_inputs = (blame @ weights["hidden"].T).reshape(len(self._neighbours), -1)
-        cells = self._neighbours[:, None] * of_inputs.shape[1] + np.arange(of_inputs.shape[1])
-        np.add.at(of_embeddings.ravel(), cells.ravel(), of_inputs.ravel())
         return {
-            "embeddings": of_embeddings,
+            "embeddings": _sum_by_row(of_inputs, self._neighbours, len(weights["embeddings"])),
             "hashed": of_inputs.take(self._rare_neighbours, axis=0),
             "hidden": self._inputs.T @ blame,
-            "hidden_bias": blame.sum(axis=0),
+            "hidden_bias": hidden[:, -1] @ blame,
             "group": hidden.T @ group_errors,
             "member": of_members,
             "beginning": hidden.take(self._rare, axis=0).T @ beginning_errors,
@@ -129,21 +131,38 @@ class Trainer:
         # An unpickled array has a type object of its own, for which NumPy's scattered sums are many times slower.
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
         self._squares: Weights = {}
-        self._rate, self._steps = rate, 0
+        self._sizes: Weights = {}
+        self._rate, self._steps, self._measured = rate, 0, 0.0
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Learn from one batch of masked tokens."""
-        self._steps += 1
         prediction = Prediction(self.weights, contexts, targets)
-        slopes, length = prediction.gradients(), (1 - _SQUARES_KEPT**self._steps) / (1 - _SQUARES_KEPT)
+        slopes = prediction.gradients()
         # A hashed embedding is used too seldom to have a mean square.
         _add_to_rows(self.weights["hashed"], prediction.hashes, -self._rate * slopes.pop("hashed"))
+        if self._steps < _STEPS_PER_MEASURE or not self._steps % _STEPS_PER_MEASURE:
+            self._measure(slopes)
         for name, slope in slopes.items():
-            by_unit = slope.T if name == "embeddings" else np.atleast_2d(slope)
-            mean_square = np.einsum("...ij,...ij->...j", by_unit, by_unit) / by_unit.shape[-2]
-            squares = self._squares[name] = _SQUARES_KEPT * self._squares.get(name, 0) + mean_square
-            by_unit *= (self._rate / (np.sqrt(squares / length) + _LEAST_SLOPE))[..., None, :]
+            slope *= self._sizes[name]
             self.weights[name] -= slope
+        self._steps += 1
+
+    def _measure(self, slopes: Weights) -> None:
+        self._measured = _SQUARES_KEPT * self._measured + 1
+        for name, slope in slopes.items():
+            unit = {"embeddings": -1, "hidden_bias": ()}.get(name, -2)
+            squares = _SQUARES_KEPT * self._squares.get(name, 0) + np.square(slope).mean(unit, keepdims=True)
+            sizes = self._rate / (np.sqrt(squares / self._measured) + _LEAST_SLOPE)
+            self._squares[name], self._sizes[name] = squares, np.broadcast_to(sizes, slope.shape).copy()
+
+
+def _sum_by_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the `values` of each of `count` rows. Where they pair up, two are scattered as one complex number."""
+    sums = np.zeros((count, values.shape[1]), values.dtype)
+    cell = values.dtype if values.shape[1] % 2 else np.result_type(values, 1j)
+    for column, own in zip(sums.view(cell).T, values.view(cell).T):
+        np.add.at(column, rows, own)
+    return sums
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -166,7 +185,7 @@ class _Softmax:
         self.log_chances = chosen - np.log(self._totals)
 
     def errors(self) -> np.ndarray:
-        """The probabilities, less 1 in the wanted columns."""
-        errors = self._odds / self._totals[:, None]
+        """The probabilities, less 1 in the wanted columns. They take the place of the odds, so ask only once."""
+        errors = np.multiply(self._odds, 1 / self._totals[:, None], out=self._odds)
         errors.ravel()[self._cells] -= 1
         return errors
