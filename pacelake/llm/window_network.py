@@ -7,7 +7,7 @@ Rare tokens share their members. As a neighbour, each therefore adds an embeddin
 token. As a target, each takes a third softmax, over the beginnings of the tokens that share its member.
 """
 
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 
@@ -16,12 +16,15 @@ Weights = dict[str, np.ndarray]
 # A symbol has, from its lowest bits up: its member among all groups, and if it is rare, its beginning and its hash.
 MEMBER_BITS, BEGINNING_BITS, HASH_BITS = 13, 5, 14
 BEGINNINGS = 1 << BEGINNING_BITS
+_MEMBER_MASK = (1 << MEMBER_BITS) - 1
 
 # The mean squares change slowly, so after the first steps they are measured only at this interval.
 _STEPS_PER_MEASURE = 16
 _SQUARES_KEPT = 0.99**_STEPS_PER_MEASURE
 _LEAST_SLOPE = 0.1
-_SAFE_LOGIT = 70
+_SAFE_TOTAL = 1e30
+# BLAS multiplies this many rows where they lie. More it would copy first, which takes as long as the product.
+_STRIP_ROWS = 128
 
 
 def rare_symbols(members: np.ndarray, beginnings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -50,6 +53,7 @@ def initial_weights(
         "beginning": np.zeros((hidden + 1, BEGINNINGS)),
         "counted_beginnings": np.log(beginnings / beginnings.sum(axis=1, keepdims=True)),
     }
+    weights["hashed"][0] = 0
     weights["group"][-1] = np.log(frequencies.sum(axis=1) / frequencies.sum())
     weights["member"][:, -1] = np.log(frequencies / frequencies.sum(axis=1, keepdims=True))
     return {name: values.astype(np.float32) for name, values in weights.items()}
@@ -62,65 +66,79 @@ class Prediction:
     """
 
     def __init__(self, weights: Weights, contexts: np.ndarray, targets: np.ndarray):
-        group_count, _, member_count = weights["member"].shape
-        own_members = targets & (1 << MEMBER_BITS) - 1
-        order = np.argsort((own_members // member_count).astype(np.int16), kind="stable")
-        groups, members = np.divmod(own_members[order], member_count)
-        bounds = np.searchsorted(groups, np.arange(group_count + 1)).tolist()
-        self._runs = [(group, slice(first, end)) for group, (first, end) in enumerate(pairwise(bounds)) if first < end]
-
-        neighbours, targets = contexts.take(order, axis=0).ravel(), targets[order]
-        self._weights, self._neighbours = weights, neighbours & (1 << MEMBER_BITS) - 1
-        self._rare_neighbours, self._rare = (np.flatnonzero(own >= 1 << MEMBER_BITS) for own in (neighbours, targets))
-        self.hashes = neighbours[self._rare_neighbours] >> MEMBER_BITS + BEGINNING_BITS
+        group_count, units, member_count = weights["member"].shape
+        groups = (targets & _MEMBER_MASK).astype(np.int16) // member_count
+        self._weights, self._order = weights, groups.argsort(kind="stable")
+        groups, targets = groups.take(self._order), targets.take(self._order)
+        neighbours = contexts.take(self._order, axis=0).ravel()
+        self._neighbours, self.hashes = neighbours & _MEMBER_MASK, neighbours >> MEMBER_BITS + BEGINNING_BITS
         inputs = weights["embeddings"].take(self._neighbours, axis=0)
-        _add_to_rows(inputs, self._rare_neighbours, weights["hashed"].take(self.hashes, axis=0))
+        inputs += weights["hashed"].take(self.hashes, axis=0)
         self._inputs = inputs.reshape(len(targets), -1)
 
-        activations = np.tanh(self._inputs @ weights["hidden"] + weights["hidden_bias"])
-        self._hidden = np.hstack([activations, np.ones((len(targets), 1), activations.dtype)])
-        member_logits = np.empty((len(targets), member_count), activations.dtype)
-        for group, own in self._runs:
-            self._hidden[own].dot(weights["member"][group], member_logits[own])
-        rare = targets[self._rare]
-        beginning_logits = self._hidden.take(self._rare, axis=0) @ weights["beginning"]
-        beginning_logits += weights["counted_beginnings"].take(rare & (1 << MEMBER_BITS) - 1, axis=0)
-
-        self._levels = (
-            _Softmax(self._hidden @ weights["group"], groups),
-            _Softmax(member_logits, members),
-            _Softmax(beginning_logits, rare >> MEMBER_BITS & BEGINNINGS - 1),
-        )
-        self.log_chances = np.empty(len(targets))
-        self.log_chances[order] = self._levels[0].log_chances + self._levels[1].log_chances
-        self.log_chances[order[self._rare]] += self._levels[2].log_chances
+        self._activations = _product(self._inputs, weights["hidden"])
+        self._activations += weights["hidden_bias"]
+        self._hidden = hidden = np.empty((len(targets), units), inputs.dtype)
+        hidden[:, :-1], hidden[:, -1] = np.tanh(self._activations, out=self._activations), 1
+
+        by_member = np.empty((len(targets), member_count), inputs.dtype)
+        bounds = groups.searchsorted(np.arange(group_count + 1, dtype=np.int16)).tolist()
+        self._runs = list(map(slice, bounds, bounds[1:]))
+        self._by_group = [(hidden[own], by_member[own]) for own in self._runs]
+        self._rare = (targets > _MEMBER_MASK).nonzero()[0]
+        rare, self._rare_hidden = targets.take(self._rare), hidden.take(self._rare, axis=0)
+
+        def member_logits() -> np.ndarray:
+            for layer, (own, logits) in zip(weights["member"], self._by_group):
+                own.dot(layer, logits)
+            return by_member
+
+        def beginning_logits() -> np.ndarray:
+            counted = weights["counted_beginnings"].take(rare & _MEMBER_MASK, axis=0)
+            return self._rare_hidden.dot(weights["beginning"]) + counted
+
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._levels = (
+                _Softmax(lambda: _product(hidden, weights["group"]), groups),
+                _Softmax(member_logits, (targets & _MEMBER_MASK) - groups * member_count),
+                _Softmax(beginning_logits, rare >> MEMBER_BITS & BEGINNINGS - 1),
+            )
+
+    @property
+    def log_chances(self) -> np.ndarray:
+        """The log-probability of each target, in the order in which they were given."""
+        of_group, of_member, of_beginning = (level.log_chances() for level in self._levels)
+        log_chances = np.empty(len(self._order))
+        log_chances[self._order] = of_group + of_member
+        log_chances[self._order[self._rare]] += of_beginning
+        return log_chances
 
     def gradients(self) -> Weights:
         """The slope of the summed negative log-probabilities along every weight that is learned.
 
         Of the `hashed` embeddings there is a row for each of the `hashes`.
         """
-        weights, hidden = self._weights, self._hidden
-        group_errors, member_errors, beginning_errors = (level.errors() for level in self._levels)
-        of_members, blame = np.zeros_like(weights["member"]), np.empty_like(hidden)
-        for group, own in self._runs:
-            errors = member_errors[own]
-            errors.dot(weights["member"][group].T, blame[own])
-            hidden[own].T.dot(errors, of_members[group])
-        _add_to_rows(blame, self._rare, beginning_errors @ weights["beginning"].T)
-        blame += group_errors @ weights["group"].T
-        blame *= 1 - hidden**2
-        blame = blame[:, :-1]
-
-        of_inputs = (blame @ weights["hidden"].T).reshape(len(self._neighbours), -1)
+        weights = self._weights
+        group_errors, _, beginning_errors = (level.errors() for level in self._levels)
+        of_members, blame = np.empty_like(weights["member"]), np.empty_like(self._activations)
+        backwards = weights["member"][:, :-1].transpose(0, 2, 1)
+        for rows, (own, errors), layer, slope in zip(self._runs, self._by_group, backwards, of_members):
+            errors.dot(layer, blame[rows])
+            own.T.dot(errors, slope)
+        _add_to_rows(blame, self._rare, _product(beginning_errors, weights["beginning"][:-1].T))
+        blame += _product(group_errors, weights["group"][:-1].T)
+        flatness = np.square(self._activations)
+        blame *= np.subtract(1, flatness, out=flatness)
+
+        of_inputs = _product(blame, weights["hidden"].T).reshape(len(self._neighbours), -1)
         return {
             "embeddings": _sum_by_row(of_inputs, self._neighbours, len(weights["embeddings"])),
-            "hashed": of_inputs.take(self._rare_neighbours, axis=0),
-            "hidden": self._inputs.T @ blame,
-            "hidden_bias": hidden[:, -1] @ blame,
-            "group": hidden.T @ group_errors,
+            "hashed": of_inputs,
+            "hidden": _summed_products(self._inputs, blame),
+            "hidden_bias": np.einsum("ij->j", blame),
+            "group": _summed_products(self._hidden, group_errors),
             "member": of_members,
-            "beginning": hidden.take(self._rare, axis=0).T @ beginning_errors,
+            "beginning": self._rare_hidden.T.dot(beginning_errors),
         }
 
 
@@ -139,7 +157,9 @@ class Trainer:
         prediction = Prediction(self.weights, contexts, targets)
         slopes = prediction.gradients()
         # A hashed embedding is used too seldom to have a mean square.
-        _add_to_rows(self.weights["hashed"], prediction.hashes, -self._rate * slopes.pop("hashed"))
+        rare = (prediction.hashes > 0).nonzero()[0]
+        moves = -self._rate * slopes.pop("hashed").take(rare, axis=0)
+        _add_to_rows(self.weights["hashed"], prediction.hashes.take(rare), moves)
         if self._steps < _STEPS_PER_MEASURE or not self._steps % _STEPS_PER_MEASURE:
             self._measure(slopes)
         for name, slope in slopes.items():
@@ -156,6 +176,20 @@ class Trainer:
             self._squares[name], self._sizes[name] = squares, np.broadcast_to(sizes, slope.shape).copy()
 
 
+def _strips(rows: np.ndarray) -> np.ndarray:
+    return rows[None] if len(rows) % _STRIP_ROWS else rows.reshape(-1, _STRIP_ROWS, rows.shape[1])
+
+
+def _product(rows: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """`rows @ layer`."""
+    return (_strips(rows) @ np.ascontiguousarray(layer)).reshape(-1, layer.shape[1])
+
+
+def _summed_products(inputs: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """`inputs.T @ errors`."""
+    return (_strips(inputs).transpose(0, 2, 1) @ _strips(errors)).sum(axis=0)
+
+
 def _sum_by_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """The sum of the `values` of each of `count` rows. Where they pair up, two are scattered as one complex number."""
     sums = np.zeros((count, values.shape[1]), values.dtype)
@@ -167,25 +201,33 @@ def _sum_by_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """`table[rows] += values`, moving whole rows at once. Of the values for a repeated row, the last counts."""
-    row_type = np.dtype((np.void, table.strides[0]))
+    row_type = f"V{table.strides[0]}"
     table.view(row_type).put(rows, (table.take(rows, axis=0) + values).view(row_type))
 
 
 class _Softmax:
-    """The log-probability of each row's `wanted` column. The `logits` are overwritten."""
+    """The probabilities of the rows that `compute_logits` gives, each of which has one `wanted` column."""
 
-    def __init__(self, logits: np.ndarray, wanted: np.ndarray):
+    def __init__(self, compute_logits: Callable[[], np.ndarray], wanted: np.ndarray):
+        logits = compute_logits()
+        self._cells = np.arange(0, logits.size, logits.shape[1]) + wanted
+        self._exponentiate(logits)
         # Finding each row's greatest value takes longer than all the rest, and is needed only for extreme logits.
-        if not -_SAFE_LOGIT < logits.min(initial=0) <= logits.max(initial=0) < _SAFE_LOGIT:
-            logits -= logits.max(axis=1, keepdims=True)
-        self._cells = np.arange(len(wanted)) * logits.shape[1] + wanted
-        chosen = logits.take(self._cells)
+        if not 1 / _SAFE_TOTAL < self._totals.min(initial=1) <= self._totals.max(initial=1) < _SAFE_TOTAL:
+            logits = compute_logits()
+            self._exponentiate(np.subtract(logits, logits.max(axis=1, keepdims=True), out=logits))
+
+    def _exponentiate(self, logits: np.ndarray) -> None:
+        self._chosen = logits.take(self._cells)
         self._odds = np.exp(logits, out=logits)
-        self._totals = np.einsum("ij->i", self._odds)
-        self.log_chances = chosen - np.log(self._totals)
+        self._totals = self._odds.dot(np.ones(logits.shape[1], logits.dtype))
+
+    def log_chances(self) -> np.ndarray:
+        """The log-probability of each row's wanted column."""
+        return self._chosen - np.log(self._totals)
 
     def errors(self) -> np.ndarray:
-        """The probabilities, less 1 in the wanted columns. They take the place of the odds, so ask only once."""
+        """The probabilities, less 1 in the wanted columns. They take the place of the logits, so ask only once."""
         errors = np.multiply(self._odds, 1 / self._totals[:, None], out=self._odds)
         errors.ravel()[self._cells] -= 1
         return errors

@@ -33,6 +33,12 @@ def plain_log_chance(weights: dict, context: list[int], target: int) -> float:
     return log_softmax(hidden @ weights["group"])[group] + log_softmax(hidden @ weights["member"][group])[member]
 
 
+def dense_slopes(prediction: Prediction, weights: dict) -> dict:
+    slopes, hashed = prediction.gradients(), np.zeros_like(weights["hashed"])
+    np.add.at(hashed, prediction.hashes, slopes["hashed"])
+    return slopes | {"hashed": hashed}
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> MaskedModel:
     return train_masked_model(documents(spark, chants(300, 0), partitions=3), SMALL)
@@ -53,15 +59,34 @@ def test_the_chances_of_all_symbols_sum_to_one(weights):
 def test_gradients_equal_finite_differences(weights):
     chance = np.random.default_rng(1)
     batch = chance.choice(SYMBOLS[-25:], size=(20, 2)), chance.choice(SYMBOLS[-25:], size=20)
-    prediction = Prediction(weights, *batch)
-    slopes, hashed = prediction.gradients(), np.zeros_like(weights["hashed"])
-    np.add.at(hashed, prediction.hashes, slopes["hashed"])
-    for name, slope in (slopes | {"hashed": hashed}).items():
+    for name, slope in dense_slopes(Prediction(weights, *batch), weights).items():
         step = 1e-6 * chance.normal(size=slope.shape)
         up, down = (Prediction(weights | {name: weights[name] + move}, *batch).log_chances for move in (step, -step))
         assert (down.sum() - up.sum()) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
 
 
+@pytest.mark.parametrize("shift", [-500, 500])
+def test_extreme_logits_give_the_same_chances_and_slopes(weights, shift):
+    batch = np.tile([SYMBOLS[3], 12], (len(SYMBOLS), 1)), SYMBOLS
+    shifted = {name: own.astype(np.float32) for name, own in weights.items()}
+    for name in ("group", "member", "beginning"):
+        shifted[name][..., -1, :] += shift
+    usual, extreme = Prediction(weights, *batch), Prediction(shifted, *batch)
+    assert extreme.log_chances == pytest.approx(usual.log_chances, abs=1e-3)
+    for expected, found in zip(usual.gradients().values(), extreme.gradients().values()):
+        assert found == pytest.approx(expected, abs=1e-2)
+
+
+def test_a_batch_taken_in_strips_equals_its_uneven_parts(weights):
+    chance = np.random.default_rng(2)
+    contexts, targets = chance.choice(SYMBOLS, size=(256, 2)), chance.choice(SYMBOLS, size=256)
+    whole, *parts = (Prediction(weights, contexts[own], targets[own]) for own in np.s_[:, :100, 100:])
+    assert whole.log_chances == pytest.approx(np.concatenate([part.log_chances for part in parts]))
+    first, second = (dense_slopes(part, weights) for part in parts)
+    for name, slope in dense_slopes(whole, weights).items():
+        np.testing.assert_allclose(slope, first[name] + second[name], atol=1e-9)
+
+
 def test_a_score_is_the_sum_over_every_token_given_both_sides(spark, model):
     texts = ["open3 mid3 close3 open1", "mid7", *chants(2, 5)]
     symbols = {token: SMALL.endings + place for place, token in enumerate(model.vocabulary.frequent.to_pylist())}
