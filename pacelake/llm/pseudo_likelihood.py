@@ -112,7 +112,7 @@ class Vocabulary:
         is listed in `to_look_up`: the logarithm of its real count is still to be added for each of its uses.
         """
         tokens = Words.tokens(texts)
-        places, classes = tokens.places_in(self.at_hand["token"]), _classes(tokens.distinct, self.endings)
+        places, classes = self._places(tokens.distinct), _classes(tokens.distinct, self.endings)
         rare = (places >= len(self.frequent)).astype(np.int64)
         symbols = np.where(rare, rare_symbols(*classes, string_hashes(tokens.distinct)), self.endings + places)
         counts = np.append(self.at_hand["count"].to_numpy(), 1)[places]
@@ -123,6 +123,13 @@ class Vocabulary:
             "to_look_up": _uses(tokens, places == len(self.at_hand)),
         }
 
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Each token's row of `at_hand`, or the number of rows. A block has fewer tokens, so those are hashed."""
+        found = pc.index_in(self.at_hand["token"], distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, len(found))
+        places[found] = np.arange(len(found))
+        return places[:-1]
+
     def unseen_log_counts(self, tokens: pa.Array) -> np.ndarray:
         """The logarithm of each token's part of the count that is set aside for unseen tokens of its class.
 
