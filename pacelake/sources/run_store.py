@@ -33,9 +33,8 @@ class ClusteredTable(Table):
         options |= {f"parquet.bloom.filter.expected.ndv#{key}": "100000" for key in RUN}
         super().__init__(folder, schema, partition_by=partition_by, options=options)
 
-    def rewrite(self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None) -> Commit:
-        """As for any table, with the rows sorted."""
-        return super().rewrite(old, rows.sortWithinPartitions(*self._partition_by, *RUN), tag)
+    def _write(self, number: int, rows: DataFrame, tags: list[str]) -> Commit:
+        return super()._write(number, rows.sortWithinPartitions(*self._partition_by, *RUN), tags)
 
 
 class RunStore:

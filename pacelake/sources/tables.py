@@ -25,7 +25,7 @@ Schema = StructType | str
 MAX_WRITES = 32
 # A write that replaces others remembers this many of their newest tags.
 MAX_TAGS = 100
-# Above this size, scanning a write twice is cheaper than sorting and shuffling it.
+# A write above this size is scanned twice sooner than sorted and shuffled, and corrections are not merged into it.
 LARGE_WRITE_BYTES = 64 * 2**20
 
 
@@ -100,27 +100,35 @@ class Table:
         return self.append(rows.dropDuplicates(list(keys)).join(self.read(), list(keys), "left_anti"))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Put `rows` in the place of all that have one of `keys`, in one step. Only the writes that hold any change."""
+        """Put `rows` in the place of all that have one of `keys`, in one step. Only the writes that hold any change.
+
+        Recent rows are those most likely to be corrected next, so they are kept out of what remains of a large write.
+        """
         holders = self.commits()
         if holders:
             found = self.scan(holders).join(keys, keys.columns, "left_semi").select("commit").distinct().collect()
             holders = [commit for commit in holders if (commit.name,) in found]
-        if holders:
-            others = self._folded(holders).join(keys, keys.columns, "left_anti")
-            rows = others.unionByName(rows.to(self.schema))
-        return self.rewrite(holders, rows, tag)
-
-    def rewrite(self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None) -> Commit:
-        """Put `rows` in the place of some commits, whose tags they take over."""
+        if not holders:
+            return self.rewrite([], rows, tag)
+        others = self._folded(holders).join(keys, keys.columns, "left_anti")
+        if sum(commit.size for commit in holders) > LARGE_WRITE_BYTES:
+            return self.rewrite(holders, rows, tag, apart=others)
+        return self.rewrite(holders, others.unionByName(rows.to(self.schema)), tag)
+
+    def rewrite(
+        self, old: Sequence[Commit], rows: DataFrame, tag: str | None = None, apart: DataFrame | None = None
+    ) -> Commit:
+        """Put `rows` in the place of some commits, whose tags they take over.
+
+        Rows that are to stay `apart` get a write of their own, which stands where the first of those commits stood.
+        """
         self.schema = self.schema or as_struct(rows.schema)
         number = self._newest_manifest() + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        files = self.folder / f"commit={name}"
-        writer = rows.to(self.schema).write.options(**self._options)
-        writer.save(files.path, self._format, partitionBy=self._partition_by or None)
         tags = [own for commit in old for own in commit.tags] + ([tag] if tag else [])
-        written = Commit(name, files.size(), tags[-MAX_TAGS:])
-        live = [commit for commit in self._listed_in(number - 1) if commit not in old]
+        written, before = self._write(number, rows, tags[-MAX_TAGS:]), self._listed_in(number - 1)
+        live = [commit for commit in before if commit not in old]
+        if apart is not None:
+            live.insert(before.index(old[0]), self._write(number, apart, []))
         self._manifests.publish(f"{number}.manifest", json.dumps([*live, written]))
         return written
 
@@ -151,6 +159,13 @@ class Table:
         rows = spark.read.load(list(map(self.location, commits)), self._format, schema, basePath=self.folder.path)
         return rows.selectExpr(*schema.names) if schema and self._partition_by else rows
 
+    def _write(self, number: int, rows: DataFrame, tags: list[str]) -> Commit:
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        files = self.folder / f"commit={name}"
+        writer = rows.to(self.schema).write.options(**self._options)
+        writer.save(files.path, self._format, partitionBy=self._partition_by or None)
+        return Commit(name, files.size(), tags)
+
     def _folded(self, commits: Sequence[Commit]) -> DataFrame:
         return self.read_commits(commits)
 

@@ -106,6 +106,35 @@ def test_compaction_leaves_a_large_old_write_alone(spark, folder):
     assert values(table.read().where("id < 6"), "id", "value") == list(enumerate([0, 1, 2, 3, 3, 0]))
 
 
+def test_daily_corrections_of_recent_rows_leave_the_history_alone(spark, folder, monkeypatch):
+    table = Table(folder, "id bigint, value int")
+    first = table.append(spark.range(50_000).withColumn("value", F.lit(0)), tag="history")
+    aside = table.append(spark.range(-1, 0, numPartitions=1))
+    monkeypatch.setattr(tables, "LARGE_WRITE_BYTES", first.size // 2)
+    histories = []
+    for day in (1, 2, 3):
+        recent = spark.range(49_998 + day, 50_000 + day, numPartitions=1)
+        written = table.replace_keys(recent, recent.withColumn("value", F.lit(day)))
+        history, *later = table.commits()
+        assert later == [aside, written] and written.size < first.size / 20 and written.tags == ["history"]
+        histories.append(history.name)
+    assert len(set(histories)) == 1 and table.read().count() == 50_004
+    assert values(table.read().where("id >= 49998"), "id", "value") == list(enumerate([0, 1, 2, 3, 3], 49_998))
+
+
+def test_a_correction_stopped_between_its_two_writes_changes_nothing(spark, folder, monkeypatch):
+    table = Table(folder, "id bigint, value int")
+    table.append(spark.range(3).withColumn("value", F.lit(0)))
+    monkeypatch.setattr(tables, "LARGE_WRITE_BYTES", 0)
+    correction = spark.range(1), spark.range(1).withColumn("value", F.lit(1))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(table, "_folded", lambda _: table.read().where(F.assert_true(F.col("id") < 2).isNull()))
+        table.replace_keys(*correction)
+    assert values(table.read(), "id", "value") == [(0, 0), (1, 0), (2, 0)]
+    table.replace_keys(*correction)
+    assert values(table.read(), "id", "value") == [(0, 1), (1, 0), (2, 0)]
+
+
 @pytest.mark.parametrize("writes", [2, 3, 1024, 3001])
 def test_a_long_history_is_opened_with_a_few_probes_and_no_listing(spark, folder, monkeypatch, writes):
     Table(folder).append(spark.range(3))
