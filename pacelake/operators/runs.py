@@ -133,6 +133,17 @@ def counted_sums(samples: DataFrame, keys: Sequence[str] = RUN_DAY, **measures:
     return sums(samples, keys, **measures).withColumn("group", group).join(counted, "group", "left").drop("group")
 
 
+def sums_counting(samples: DataFrame, signal: str, keys: Sequence[str] = RUN_DAY) -> DataFrame:
+    """`counted_sums` with the map of one `signal` alone, from a single scan and without a join.
+
+    Each of the signal's values carries its own sums into the shuffle, so this suits callers that use few of the sums.
+    """
+    by_value = sums(samples, [*keys, F.when(has_pulse(), F.col(signal)).alias("value")])
+    entries = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "sample_count")))
+    counts = F.when(F.sum("avg_heart_rate_count") > 0, F.map_from_entries(F.sort_array(entries)))
+    return by_value.groupBy(*keys).agg(counts.alias(f"{signal}_counts"), *_merged())
+
+
 def zoned_sums(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[str] = RUN_DAY) -> DataFrame:
     """`sums` with the number of samples in each zone, by the default zones without `athletes`.
 

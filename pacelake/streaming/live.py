@@ -169,8 +169,12 @@ class LiveTables:
     def _summed(self, samples: DataFrame) -> DataFrame:
         """Only the sums that the views need are computed, so a stream need only have the signals behind those."""
         needed = dict.fromkeys(name for view in self._views for name in view.sums)
-        summarise = runs.counted_sums if any(name.endswith("_counts") for name in needed) else runs.sums
-        sums = summarise(samples.to(as_struct(RAW["run_samples"])), last_synced_at=F.max("synced_at"))
+        counted = [name.removesuffix("_counts") for name in needed if name.endswith("_counts")]
+        samples = samples.to(as_struct(RAW["run_samples"]))
+        if len(counted) == 1 and "last_synced_at" not in needed:
+            sums = runs.sums_counting(samples, *counted)
+        else:
+            sums = (runs.counted_sums if counted else runs.sums)(samples, last_synced_at=F.max("synced_at"))
         return sums.select(*runs.RUN_DAY, week_of("date").alias("week_start"), *needed)
 
 
