@@ -98,7 +98,8 @@ def test_a_lookup_opens_only_its_own_bucket_and_is_exact(spark, synced_dir):
 
 
 @pytest.mark.parametrize("job", [silver.silver_run_samples, streams.stream_archive_ingest])
-def test_a_decoded_run_stays_until_one_commit_replaces_it(spark, source, lake_dir, monkeypatch, job):
+@pytest.mark.parametrize("large", [0, 2**30])
+def test_a_decoded_run_stays_until_one_commit_replaces_it(spark, source, lake_dir, monkeypatch, job, large):
     downloads, store = [download("x", recording(1, 2))], Lake(spark, lake_dir).runs
     silver.silver_run_samples(spark, source(run_archives=downloads), lake_dir)
     delivered = source(run_archives=downloads, run_samples=run("x", at(0), 1, heart_rate=9))
@@ -108,11 +109,12 @@ def test_a_decoded_run_stays_until_one_commit_replaces_it(spark, source, lake_di
 
     states, rewrite = [], Table.rewrite
 
-    def noting_the_state(*arguments):
-        commit = rewrite(*arguments)
+    def noting_the_state(*arguments, **options):
+        commit = rewrite(*arguments, **options)
         states.append(values(store.read(), "heart_rate"))
         return commit
 
+    monkeypatch.setattr("pacelake.sources.tables.LARGE_WRITE_BYTES", large)
     monkeypatch.setattr(Table, "rewrite", noting_the_state)
     store.add_delivered(Feeds(spark, delivered).samples)
     assert states == [[9]]
