@@ -7,6 +7,7 @@ through PyArrow.
 
 import math
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -29,6 +30,9 @@ _FEWEST_FILES_PER_TASK = 250
 _BYTES_PER_BATCH = 16 * 2**20
 _FOLDERS_PER_BATCH = 16
 
+# The seconds to wait, try after try, for a file system's clock to move on. That of an object store ticks by the second.
+_CLOCK_WAITS = (0, 0.005, 0.02, 0.2, 1, 1)
+
 _ENTRY = "path string, size bigint, modified_ns bigint"
 _HIDDEN = re.compile(r"/[._]")
 
@@ -55,10 +59,14 @@ def with_content(folder: Folder, files: DataFrame, count: int, size: int) -> Dat
 
 
 def write_new_files(folder: Folder, files: DataFrame) -> None:
-    """Write each `content` to its `name` under a folder, unless that exists. A file appears only when whole."""
+    """Write each `content` to its `name` under a folder, unless that exists. A file appears only when whole.
+
+    Of the files of one `series`, each is younger than that of the `turn` before, so a file stream takes them in turn.
+    """
     folder.create()
-    spread = files.select("name", "content").repartition(folder.spark.sparkContext.defaultParallelism, "name")
-    spread.mapInArrow(partial(_write, folder.uri()), "files bigint").write.save(format="noop", mode="append")
+    spread = files.repartition(folder.spark.sparkContext.defaultParallelism, "series")
+    in_turn = spread.sortWithinPartitions("series", "turn").select("series", "name", "content")
+    in_turn.mapInArrow(partial(_write, folder.uri()), "files bigint").write.save(format="noop", mode="append")
 
 
 def _entries(found: Sequence[FileInfo], root: str) -> pa.RecordBatch:
@@ -108,15 +116,31 @@ def _read(uri: str, listed: Batches) -> Batches:
                 contents, held = [], 0
 
 
+def _modified_ms(files: FileSystem, path: str) -> int:
+    return files.get_file_info(path).mtime_ns // 1_000_000
+
+
+def _publish(files: FileSystem, path: str, content: pa.Buffer, after: str | None) -> None:
+    """Create a file that Spark, which compares milliseconds, finds younger than the one that it comes `after`."""
+    parent = path.rpartition("/")[0]
+    draft = f"{parent}/_{uuid.uuid4().hex}"
+    files.create_dir(parent)
+    for seconds in _CLOCK_WAITS:
+        time.sleep(seconds)
+        with files.open_output_stream(draft) as file:
+            file.write(content)
+        if after is None or _modified_ms(files, draft) > _modified_ms(files, after):
+            break
+    files.move(draft, path)
+
+
 def _write(uri: str, named: Batches) -> Batches:
     files, root = FileSystem.from_uri(uri)
+    last_series = last_path = None
     for batch in named:
-        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+        for series, name, content in zip(batch["series"].to_pylist(), batch["name"].to_pylist(), batch["content"]):
             path = f"{root}/{name}"
             if files.get_file_info(path).type == FileType.NotFound:
-                parent = path.rpartition("/")[0]
-                files.create_dir(parent)
-                with files.open_output_stream(draft := f"{parent}/_{uuid.uuid4().hex}") as file:
-                    file.write(content.as_buffer())
-                files.move(draft, path)
+                _publish(files, path, content.as_buffer(), last_path if series == last_series else None)
+            last_series, last_path = series, path
         yield pa.record_batch({"files": [len(batch)]})

@@ -23,10 +23,17 @@ _LANDED_NAME = r"/(?:(-?[0-9]+)~(-?[0-9]+)~)?([^/]*?)(~empty)?\z"
 
 
 def land_fetches(fetches: DataFrame, raw_dir: str) -> None:
-    """Write rows of `export_files` to a raw folder that is streamed. Landing a fetch again changes nothing."""
+    """Write rows of `export_files` to a raw folder that is streamed. Landing a fetch again changes nothing.
+
+    A stored run is never replaced, so the recordings of one run are made to reach the stream in the order in which they
+    were fetched, wherever its batches end. Across several calls, that order is up to the caller.
+    """
     is_empty = F.coalesce(F.length("content") == 0, F.lit(True))
     stamped = F.concat_ws("~", to_micros("fetched_at"), "file_id", "file_name", F.when(is_empty, "empty"))
+    run = F.when(F.col("file_name").startswith(f"{raw_files.RECORDING_KIND}_"), raw_files.key_in_name("file_name"))
     files = fetches.where(~F.col("file_name").contains("/")).select(
+        F.concat_ws("/", "athlete_id", F.coalesce(run, stamped)).alias("series"),
+        F.struct("fetched_at", "file_id").alias("turn"),
         F.concat(F.lit("athlete_id="), "athlete_id", F.lit("/"), stamped).alias("name"),
         F.when(is_empty, F.lit(b"\n")).otherwise(F.col("content")).alias("content"),
     )

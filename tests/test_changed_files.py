@@ -132,3 +132,14 @@ def test_the_stream_follows_refetches_in_any_order_across_restarts(spark, tmp_pa
     assert len(list(Path(lake_dir, "streams/raw_folder/checkpoint/commits").glob("[0-9]*"))) == 3
     assert values(spark.table("gold_runs"), "heart_rate") == [140, 150] and spark.table("gold_hydration").isEmpty()
     assert_same_rows(totals, sync_raw_folder(spark, export(tmp_path / "final", FILES | refetched)))
+
+
+def test_a_run_comes_from_its_first_fetch_wherever_a_batch_ends(spark, tmp_path, lake_dir):
+    rows = [
+        (10 * run + hour, 1, f"run_{day(-hour)}_{run}.zip", at(0, hour), recording(100 + hour))
+        for hour in (3, 1, 2)
+        for run in range(15)
+    ]
+    land_fetches(frame(spark, FETCHES, rows), str(tmp_path / "raw"))
+    stream_raw_folder(spark, str(tmp_path / "raw"), lake_dir, files_per_batch=23)
+    assert values(spark.table("gold_runs"), "heart_rate") == [101] * 15
