@@ -29,8 +29,6 @@ RECORDING_KIND = "run"
 UNDATED_KINDS = (PROFILE_KIND, "daily_inputs")
 ACTIVITY_KINDS = ("hr_zones", "strength_training", "strength_sets")
 
-_FILES = {"spark.sql.files.openCostInBytes": "64k"}
-
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME = "^[^:]*:/+"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
