@@ -14,6 +14,7 @@ import numpy as np
 # Of the pairs that may be missed, this share is granted to the count, and the rest to the cutting into cells.
 _COUNT_SHARE = 0.2
 _MAX_PLANES = 62
+_ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,11 @@ class CollisionSearch:
             if len(partners := marked[cosines >= self.threshold]):
                 yield query, partners
 
+    def is_near(self, vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """Whether each vector is within half the threshold's angle of its pivot. Any two of one pivot then reach it."""
+        cosines = (vectors * pivots).sum(axis=1) / (np.linalg.norm(vectors, axis=1) * np.linalg.norm(pivots, axis=1))
+        return cosines >= math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+
 
 def _same_side(cosine: float) -> float:
     """The chance that a random plane through the origin does not part two vectors."""

@@ -6,12 +6,16 @@ The number of cuttings and the required count are both calibrated, so the recall
 
 No pair leaves a task. Equal vectors are searched as one, and a task reports for each vector only its number of links
 and one vector that stands for all it reaches there.
+
+Planes do not part near copies, so a large group of them crowds its cells. The vectors close to a crowded cell's pivot
+are a core: by the triangle inequality, each links with all the others. Those links follow from the core's size, and
+only its pairs with other vectors are searched.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.collisions import CollisionSearch
@@ -33,7 +37,8 @@ def embedding_groups(
 
     Rows are linked if their `label` is equal and their `embedding`s are found to reach the threshold; none below it is
     ever linked. A cell of more than `tile_rows` distinct vectors, such as a large group of near copies, is searched
-    whole in tiles of bounded size. The time for that grows with the number of links that it has to count.
+    whole in tiles of bounded size. The time for that grows with the size of a group that lies within half the
+    threshold's angle of one of its members, and with the number of links of a looser one.
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths never link. Every row gets a result, and repeated rows link with each other.
@@ -111,27 +116,91 @@ def _with_cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
 
 
 def _local_links(distinct: DataFrame, search: CollisionSearch, tile_rows: int) -> DataFrame:
-    """For each tile and each `node` with links there: the rows that it `links` to, and a node that it `reaches`."""
+    """For each tile or core and each `node` with links there: the rows it `links` to, and a node it `reaches`."""
     placed = stored(_with_cells(distinct, search))
-    members = placed.select("*", F.posexplode("cells").alias("cutting", "cell"))
-    parts = F.ceil(F.count("*") / tile_rows).alias("parts")
-    crowded = stored(members.groupBy(*_CELL).agg(parts).where("parts > 1"))
-
-    dealt = lookup(members, crowded, _CELL).fillna({"parts": 1}).withColumn("part", F.pmod("hash", "parts"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    tiles = met.select(*_CELL, *tile, "part", "node", "copies", "cells", "embedding")
+    pivot = F.min_by("node", "hash").alias("pivot"), F.min("hash").alias("pivot_hash")
+    sizes = _members(placed).groupBy(*_CELL).agg(F.count("*").alias("size"), *pivot)
+    crowded = stored(sizes.where(F.col("size") > tile_rows))
+    if crowded.isEmpty():
+        cores = None
+        tiles = _members(placed).withColumns(dict.fromkeys(["low", "high", "part"], F.lit(0)) | {"core": _no_core()})
+    else:
+        cores = stored(_cores(placed, crowded, search))
+        tiles = _tiles(_members(stored(lookup(placed, cores.drop("copies"), ["node"]))), crowded, tile_rows)
+    tiles = tiles.select(*_CELL, "low", "high", "part", "node", "core", "copies", "cells", "embedding")
 
     def link_tile(rows: pa.Table) -> pa.Table:
         return _link_tile(rows, search)
 
     cuttings = placed.agg(F.max(F.size("cells"))).first()[0] or 1
-    return stored_in_passes(
+    searched = stored_in_passes(
         tiles.where(F.col("cutting").between(first, first + _CUTTINGS_PER_PASS - 1))
         .groupBy(*_CELL, "low", "high")
         .applyInArrow(link_tile, "node long, links long, reaches long")
         for first in range(0, cuttings, _CUTTINGS_PER_PASS)
     )
+    return searched if cores is None else searched.union(_core_links(cores))
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.posexplode("cells").alias("cutting", "cell"))
+
+
+def _no_core() -> Column:
+    """A `core` that no other vector has."""
+    return -1 - F.col("node")
+
+
+def _cores(placed: DataFrame, crowded: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each `node` that is near the pivot of one of its crowded cells, with its `copies` and that pivot as its `core`.
+
+    A cell's pivot is its member of the least hash, and a node takes the least of its pivots. So a group agrees on one,
+    even if every cutting parts it.
+    """
+    vectors = placed.selectExpr("node AS pivot", "embedding AS pivot_embedding")
+    pivots = stored(crowded.drop("size").join(vectors, "pivot"))
+    kept = ["node", "copies", "pivot", "pivot_hash"]
+
+    def keep_near(batches: Batches) -> Batches:
+        for batch in batches:
+            for dimensions in batch["dimensions"].unique():
+                own = batch.filter(pc.equal(batch["dimensions"], dimensions))
+                is_near = search.is_near(_matrix(own["embedding"]), _matrix(own["pivot_embedding"]))
+                yield own.select(kept).filter(is_near)
+
+    paired = lookup(_members(placed), pivots, _CELL).where("pivot IS NOT NULL")
+    schema = ", ".join(f"{name} long" for name in kept)
+    near = paired.select(*kept, "dimensions", "embedding", "pivot_embedding").mapInArrow(keep_near, schema)
+    return near.groupBy("node", "copies").agg(F.min_by("pivot", "pivot_hash").alias("core"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = stored(cores.groupBy("core").agg(F.sum("copies").alias("total")))
+    return lookup(cores, totals, ["core"]).selectExpr("node", "total - copies AS links", "core AS reaches")
+
+
+def _tiles(members: DataFrame, crowded: DataFrame, tile_rows: int) -> DataFrame:
+    """The members of each cell, dealt into parts, once for every pair of parts `low` and `high` that they are in.
+
+    The cell's largest core gets the last parts. They meet all earlier ones, but not each other.
+    """
+    shares = members.where("core IS NOT NULL").groupBy(*_CELL, "core").count()
+    largest = shares.groupBy(*_CELL).agg(F.max(F.struct("count", "core")).alias("largest"))
+    inner = F.coalesce("largest.count", F.lit(0))
+    layouts = crowded.join(largest, _CELL, "left").select(
+        *_CELL,
+        F.col("largest.core").alias("inner_core"),
+        F.ceil(inner / tile_rows).alias("inner_parts"),
+        F.ceil((F.col("size") - inner) / tile_rows).alias("outer_parts"),
+    )
+    laid_out = lookup(members, stored(layouts), _CELL).fillna({"inner_parts": 0, "outer_parts": 1})
+    met = laid_out.where("outer_parts > 0").selectExpr(
+        "*",
+        "if(core = inner_core, outer_parts + pmod(hash, inner_parts), pmod(hash, outer_parts)) AS part",
+        "explode(sequence(0, outer_parts + if(core = inner_core, 0, inner_parts) - 1)) AS other",
+    )
+    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return met.withColumns(tile | {"core": F.coalesce("core", _no_core())})
 
 
 def _link_tile(rows: pa.Table, search: CollisionSearch) -> pa.Table:
@@ -143,9 +212,9 @@ def _link_tile(rows: pa.Table, search: CollisionSearch) -> pa.Table:
         pairs = search.collisions(vectors[lows], vectors[highs]) >= search.required_count()
         if len(lows) == len(rows):
             pairs = np.triu(pairs, 1)
-        # A pair belongs to the first cutting in which it shares a cell, so that it is counted once.
+        # A pair belongs to its core, or else to the first cutting in which it shares a cell, so it is counted once.
         cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        for earlier in cells.T[: rows["cutting"][0].as_py()]:
+        for earlier in (rows["core"].to_numpy(), *cells.T[: rows["cutting"][0].as_py()]):
             pairs &= earlier[lows, None] != earlier[highs]
 
         copies = rows["copies"].to_numpy()

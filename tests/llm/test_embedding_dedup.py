@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pacelake.llm import jobs
+from pacelake.llm import embedding_dedup, jobs
 from pacelake.llm.collisions import CollisionSearch
 from pacelake.llm.embedding_dedup import embedding_groups
 from pacelake.session import temporary_settings
@@ -88,6 +88,38 @@ def test_copies_clusters_and_chains_come_out_as_by_all_pairs(spark, pairs_per_mo
     assert found == all_pairs(vectors[order], labels[order])
 
 
+def test_two_vectors_near_one_pivot_reach_the_threshold():
+    half, search = math.acos(0.98) / 2, CollisionSearch()
+    angles = np.array([half - 1e-6, 1e-6 - half, half + 1e-6])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    assert search.is_near(3 * vectors, np.array([[2.0, 0]] * 3)).tolist() == [True, True, False]
+    assert vectors[0] @ vectors[1] >= 0.98
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_a_large_tight_group_is_counted_exactly_without_meeting_itself(spark, monkeypatch, settings):
+    chance = np.random.default_rng(5)
+    singles = units(chance.standard_normal((60, 32)))
+    tight, edge, halo, apart = (
+        turned(np.repeat(singles[:1], count, axis=0), cosine, chance)
+        for count, cosine in ((2400, 0.999), (10, 0.996), (10, 0.981), (200, 0.9999))
+    )
+    vectors = np.vstack([singles, tight, edge, halo, tight[:30], apart])
+    labels = np.append(np.zeros(len(vectors) - len(apart), int), np.ones(len(apart), int))
+    counts, deal = [], embedding_dedup._tiles
+
+    def counting_the_rows(members, *layout):
+        tiles = deal(members, *layout)
+        counts.extend([members.count(), tiles.count()])
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting_the_rows)
+    with temporary_settings(spark, settings):
+        found = embedding_groups(table(spark, vectors, labels), CollisionSearch(recall=1 - 1e-7), tile_rows=100)
+        assert values(found, *RESULT) == all_pairs(vectors, labels)
+    assert counts[1] < 2 * counts[0]
+
+
 def test_the_usual_settings_find_pairs_just_above_the_threshold_however_rows_are_split(spark):
     chance = np.random.default_rng(4)
     firsts = units(chance.standard_normal((4000, 64)) + 0.3)
