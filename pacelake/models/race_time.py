@@ -4,12 +4,13 @@ The logarithm of the time is linear in the logarithms of training speed, heart r
 with a Cauchy loss, so that a glitch in a label has little say. How far that line is trusted is learned for each
 speed: where few athletes train, or their labels do not follow it, the estimate moves to the typical time.
 
-Athletes are dealt into folds, and each is scored by a model fitted without their own fold. Every step needs only
-sums, so one aggregation serves all folds.
+Athletes are dealt into folds, and each is scored by a model fitted without their own fold. Two aggregations sum all
+athletes into the cells of a grid, first roughly and then finely. Those sums serve every fold and every reweighting.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,10 @@ _LOSS_SCALE = 0.15
 _BAND = 0.05
 _REACH = 3
 
+# The grid has so many steps to each side of the typical runner. The outermost ones take all that lies beyond.
+_BANDS = 40
+_MISS_STEP, _MISS_STEPS = 0.05, 25
+
 # The number of athletes near a speed at which the line is trusted by half.
 _DOUBT = 0.05
 
@@ -76,12 +81,21 @@ def _own_fold() -> Column:
     return F.pmod(F.hash("athlete_id"), F.lit(FOLDS))
 
 
+def _step(value: Column, width: float, steps: int) -> Column:
+    return F.greatest(F.least(F.floor(F.round(value / width, 6)), F.lit(steps)), F.lit(-steps))
+
+
 def _speed_band() -> Column:
-    return F.floor(F.round(F.col("log_speed") / _BAND, 6))
+    return _step(F.col("log_speed"), _BAND, _BANDS)
+
+
+def _literal(values: list, data_type: str) -> Column:
+    """A list in one call to the JVM. `lit` makes one for each element."""
+    return F.from_json(F.lit(str(values)), f"array<{data_type}>")
 
 
 def _of_fold(by_fold: list[list[float]], fold: Column) -> Column:
-    return F.get(F.from_json(F.lit(str(by_fold)), "array<array<double>>"), fold)
+    return F.get(_literal(by_fold, "array<double>"), fold)
 
 
 def _line(weights: list[list[float]], fold: Column) -> Column:
@@ -100,59 +114,108 @@ class RaceTimes(StoredModel):
 
     def score(self, runners: DataFrame) -> DataFrame:
         """Add `estimated_seconds` to rows of `features`, whether or not they were trained on."""
-        place = F.array_position(F.lit(self.bands).cast("array<long>"), _speed_band()) - 1
+        place = F.array_position(_literal(self.bands, "long"), _speed_band()) - 1
         trust = or_zero(F.get(_of_fold(self.trust, _own_fold()), place.cast("int")))
-        typical = F.get(F.lit(self.typical), _own_fold())
+        typical = F.get(_literal(self.typical, "double"), _own_fold())
         log_seconds = typical + trust * (_line(self.weights, _own_fold()) - typical)
         return runners.withColumn("estimated_seconds", F.exp(F.round(log_seconds, 6)))
 
 
 def fit(runners: DataFrame) -> RaceTimes:
     """Train on all rows of `features` that have a positive `label_seconds`."""
-    others = F.explode(F.array_remove(F.lit(list(range(FOLDS))), _own_fold()))
-    examples = runners.where("label_seconds > 0").withColumns({"fold": others, "target": F.ln("label_seconds")})
-    weights, typical = [list(PRIOR_WEIGHTS.values()) for _ in range(FOLDS)], [PRIOR_WEIGHTS["constant"]] * FOLDS
-
-    # Rounded values keep the exact medians' state small.
-    medians = (F.median(F.round(value, 3)) for value in (F.col("target"), _miss(weights)))
-    for fold, middle, miss in examples.groupBy("fold").agg(*medians).collect():
-        typical[fold], weights[fold][0] = middle, weights[fold][0] + miss
-    prior = [np.array(own) for own in weights]
+    labelled = runners.where("label_seconds > 0").withColumn("target", F.ln("label_seconds"))
+    by_own_fold = _Cells.of(labelled, _own_fold(), [list(PRIOR_WEIGHTS.values())] * FOLDS)
+    rough = [_robust_line(by_own_fold.where(by_own_fold.folds != fold)) for fold in range(FOLDS)]
+
+    # A cell's athletes have one say, which draws the fit toward the line along which the cells were cut.
+    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), _own_fold()))
+    cells = _Cells.of(labelled, other_folds, rough)
+    bands = np.unique(cells.bands[:, None] + np.arange(-4 * _REACH, 4 * _REACH + 1))
+    weights, typical, trust = [], [], []
+    for fold in range(FOLDS):
+        own = cells.where(cells.folds == fold)
+        weights.append(_robust_line(own))
+        typical.append(own.median(own.means[:, -1], PRIOR_WEIGHTS["constant"]))
+        trust.append(_trust(own, weights[-1], typical[-1], bands))
+    return RaceTimes(weights, typical, bands.tolist(), trust)
+
+
+class _Cells(NamedTuple):
+    """Athletes alike in fold, speed band, distance from the fold's line, and side of typical pulse and threshold.
+
+    A cell's `moments` sum the product of each feature with each feature and, last, with the log time. The first
+    feature is 1, so their first row has the count and the plain sums.
+    """
+
+    folds: np.ndarray
+    bands: np.ndarray
+    moments: np.ndarray
+
+    @classmethod
+    def of(cls, labelled: DataFrame, fold: Column, weights: list[list[float]]) -> Self:
+        """The cells of all athletes. The grid is fixed, so their number has a bound however many those are."""
+        # Cells widen far from the line, where only glitches lie.
+        distance = _step(F.asinh(F.col("target") - _line(weights, F.col("fold"))), _MISS_STEP, _MISS_STEPS)
+        products = ", ".join(f"sum({left} * {right})" for left in FEATURES for right in (*FEATURES, "target"))
+        sides = F.col("log_hr") > 0, F.col("log_lthr") > 0
+        by_cell = labelled.withColumn("fold", fold).groupBy("fold", _speed_band(), distance, *sides)
+        rows = sorted(by_cell.agg(F.expr(f"array({products})")).collect())
+        folds, bands = (np.array([row[place] for row in rows], int) for place in (0, 1))
+        return cls(folds, bands, np.reshape([row[-1] for row in rows], (-1, len(FEATURES), len(FEATURES) + 1)))
+
+    def where(self, wanted: np.ndarray) -> Self:
+        """Some of the cells."""
+        return self._make(values[wanted] for values in self)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of athletes in each cell."""
+        return self.moments[:, 0, 0]
+
+    @property
+    def means(self) -> np.ndarray:
+        """Each cell's mean features and, last, its mean log time."""
+        return self.moments[:, 0] / self.counts[:, None]
+
+    def misses(self, weights: np.ndarray) -> np.ndarray:
+        """How far each cell's labels lie above a line."""
+        return self.means @ np.append(-weights, 1)
+
+    def median(self, values: np.ndarray, default: float) -> float:
+        """The median over athletes of a value that is given per cell."""
+        if not len(values):
+            return default
+        order = np.argsort(values)
+        reached = np.cumsum(self.counts[order])
+        middle = [np.searchsorted(reached, reached[-1] / 2, side) for side in ("left", "right")]
+        return stable([values[order[middle]].mean()])[0]
+
+
+def _say(misses: np.ndarray) -> np.ndarray:
+    return 1 / (1 + (misses / _LOSS_SCALE) ** 2)
+
+
+def _robust_line(cells: _Cells) -> list[float]:
+    """Ridge regression toward the prior, in which a cell counts less the more the last line has missed it."""
+    weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
+    prior[0] += cells.median(cells.misses(prior), 0)
+    ridge = _RIDGE * np.column_stack([np.eye(len(FEATURES)), prior])
     for _ in range(_REWEIGHTINGS):
-        weights = _refit(examples, weights, prior)
-    return RaceTimes(weights, typical, *_trust(examples, weights, typical))
-
-
-def _miss(weights: list[list[float]]) -> Column:
-    return F.col("target") - _line(weights, F.col("fold"))
-
-
-def _refit(examples: DataFrame, weights: list[list[float]], prior: list[np.ndarray]) -> list[list[float]]:
-    """Ridge regression toward the `prior`, in which a label counts less the more the last `weights` miss it."""
-    weighted = examples.withColumn("say", 1 / (1 + (_miss(weights) / _LOSS_SCALE) ** 2))
-    products = ", ".join(f"sum(say * {left} * {right})" for left in FEATURES for right in (*FEATURES, "target"))
-    systems = [_RIDGE * np.column_stack([np.eye(len(FEATURES)), own]) for own in prior]
-    for fold, sums in weighted.groupBy("fold").agg(F.expr(f"array({products})")).collect():
-        systems[fold] += np.reshape(sums, systems[fold].shape)
-    return [stable(np.linalg.solve(system[:, :-1], system[:, -1])) for system in systems]
-
-
-def _trust(
-    examples: DataFrame, weights: list[list[float]], typical: list[float]
-) -> tuple[list[int], list[list[float]]]:
-    """For the speed bands near any label, the share of the line's lead over the typical time that labels bear out."""
-    centre = F.get(F.lit(typical), "fold")
-    claimed, observed = _line(weights, F.col("fold")) - centre, F.col("target") - centre
-    say = 1 / (1 + (F.least(F.abs(observed), F.abs(observed - claimed)) / _LOSS_SCALE) ** 2)
-    sums = examples.groupBy("fold", _speed_band()).agg(
-        F.count("*"), F.sum(say * claimed * observed), F.sum(say * claimed * claimed)
-    )
-    folds, seen, *evidence = np.array(sorted(sums.collect()), float).reshape(-1, 5).T
-    bands = np.unique(seen[:, None] + np.arange(-4 * _REACH, 4 * _REACH + 1))
+        system = ridge + np.tensordot(_say(cells.misses(weights)), cells.moments, 1)
+        weights = np.linalg.solve(system[:, :-1], system[:, -1])
+    return stable(weights)
+
+
+def _trust(cells: _Cells, weights: list[float], typical: float, bands: np.ndarray) -> list[float]:
+    """For each of the speed `bands`, the share of the line's lead over the typical time that labels bear out."""
+    lead = np.array([weights[0] - typical, *weights[1:]])
+    observed = cells.means[:, -1] - typical
+    say = _say(np.minimum(np.abs(observed), np.abs(cells.misses(np.array(weights)))))
+    # Per cell, the sums of the claimed lead times each feature and times the log time.
+    with_lead = lead @ cells.moments
+    evidence = cells.counts, say * (with_lead[:, -1] - typical * with_lead[:, 0]), say * (with_lead[:, :-1] @ lead)
+    seen, places = np.unique(cells.bands, return_inverse=True)
     nearness = np.exp(-0.5 * ((bands[:, None] - seen) / _REACH) ** 2)
-    trust = []
-    for fold in range(FOLDS):
-        athletes, borne_out, claims = (nearness @ (values * (folds == fold)) for values in evidence)
-        share = np.clip((borne_out + _LOSS_SCALE**2) / (claims + _LOSS_SCALE**2), 0, 1)
-        trust.append(stable(share * athletes / (athletes + _DOUBT)))
-    return bands.astype(int).tolist(), trust
+    athletes, borne_out, claims = (nearness @ np.bincount(places, values, len(seen)) for values in evidence)
+    share = np.clip((borne_out + _LOSS_SCALE**2) / (claims + _LOSS_SCALE**2), 0, 1)
+    return stable(share * athletes / (athletes + _DOUBT))

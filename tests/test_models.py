@@ -199,6 +199,22 @@ def test_glitches_in_the_labels_have_little_say(spark, source):
     assert np.delete(race_errors(spark, source, speeds, labels), [7, 50]).mean() < 0.05
 
 
+def test_the_line_from_summed_cells_is_that_from_single_athletes(spark):
+    chance = np.random.default_rng(5)
+    features = np.column_stack([np.ones(20_000), chance.normal(0, [0.15, 0.05, 0.04], (20_000, 3))])
+    targets = features @ [8.7, -1.2, 0.6, -0.8] + 0.05 * chance.standard_t(2, 20_000).clip(-100, 100)
+    schema = f"athlete_id long, {' double, '.join(race_time.FEATURES)} double, label_seconds double"
+    rows = [(who, *own) for who, own in enumerate(np.column_stack([features, np.exp(targets)]).tolist())]
+    runners = frame(spark, schema, rows)
+    others = values(runners.where(f"pmod(hash(athlete_id), {race_time.FOLDS}) != 3"), "athlete_id")
+
+    features, targets, say = features[others], targets[others], np.ones(len(others))
+    for _ in range(20):
+        line = np.linalg.solve((features.T * say) @ features, (features.T * say) @ targets)
+        say = 1 / (1 + ((targets - features @ line) / 0.15) ** 2)
+    assert race_time.fit(runners).weights[3] == pytest.approx(line, abs=0.01)
+
+
 def responding_days(constants: tuple[float, float], chance: random.Random) -> list[tuple[int, int, float]]:
     """The offset, minutes and efficiency of the runs of an athlete who always runs at threshold."""
     minutes = {
