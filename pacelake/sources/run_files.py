@@ -3,6 +3,7 @@
 A declared schema handles absent columns, but one scan cannot read a column that is a 64-bit integer in one file
 and a double in another, which is what pandas writes for a signal without and with gaps. So tasks look at the files'
 footers. Folders whose files agree get one scan for each set of types, and tasks convert the files of all others.
+The driver learns a bounded number of folders for each set of types, and no file.
 """
 
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import EPOCH, timestamp_literal
+from pacelake.operators.ranking import top_per_key
 from pacelake.schemas import SIGNALS
 from pacelake.session import ship_with_tasks
 from pacelake.sources.folders import EVERY_FILE, arrow_uri
@@ -23,6 +25,9 @@ from pacelake.sources.raw_files import athlete_in_path, key_in_name, whole_files
 
 ship_with_tasks(__name__)
 
+# A scan is given up to this many folders by name. Types that more folders have are converted, unless all have them.
+MAX_NAMED_FOLDERS = 500
+
 # The columns that are read. Other tools write `timestamp` for `ts`.
 _DECLARED = {
     "athlete_id": "bigint",
@@ -42,18 +47,19 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     parent = F.regexp_replace("path", "/[^/]*$", "").alias("parent")
     files = whole_files(spark, folder, "*.parquet").select(F.col("_metadata.file_path").alias("uri"), parent)
     typed = files.select("parent", F.arrow_udf(_scan_schemas, "string")("uri").alias("types"))
-    agreed = typed.groupBy("parent").agg(F.when(F.min("types") == F.max("types"), F.min("types")))
+    agreed = typed.groupBy("parent").agg(F.when(F.min("types") == F.max("types"), F.min("types")).alias("types"))
     folders: dict[str | None, list[str]] = {}
-    for path, schema in agreed.collect():
+    for path, schema, _ in top_per_key(agreed, ["types"], ["parent"], MAX_NAMED_FOLDERS + 1, "place").collect():
         folders.setdefault(schema, []).append(path)
 
-    mixed = folders.pop(None, [])
-    if len(folders) <= 1 and not mixed:
+    if len(folders) <= 1 and None not in folders:
         return _scan(spark, next(iter(folders), _scan_schema(pa.schema([]))), [str(folder)])
-    parts = [_scan(spark, schema, [f"{_escaped(path)}/*.parquet" for path in own]) for schema, own in folders.items()]
-    if mixed:
+    named = {schema: own for schema, own in folders.items() if schema and len(own) <= MAX_NAMED_FOLDERS}
+    parts = [_scan(spark, schema, [f"{_escaped(path)}/*.parquet" for path in own]) for schema, own in named.items()]
+    if named != folders:
+        others = files.where(~F.col("parent").isin([path for own in named.values() for path in own]))
         schema = f"{_scan_schema(pa.schema([]))}, uri string"
-        parts.append(_as_samples(files.where(F.col("parent").isin(mixed)).mapInArrow(_convert, schema), F.col("uri")))
+        parts.append(_as_samples(others.mapInArrow(_convert, schema), F.col("uri")))
     return reduce(DataFrame.unionByName, parts)
 
 

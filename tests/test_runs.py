@@ -180,6 +180,18 @@ def test_run_files_with_differing_columns_read_as_one_table(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("odd_one", "converted"), [(9, False), (9.5, True)])
+def test_more_folders_than_are_named_lose_no_row(spark, tmp_path, monkeypatch, odd_one, converted):
+    monkeypatch.setattr("pacelake.sources.run_files.MAX_NAMED_FOLDERS", 2)
+    powers = list(enumerate([1, 2, 3, 4, 5, odd_one]))
+    for who, power in powers:
+        (tmp_path / f"athlete_id={who}").mkdir()
+        pq.write_table(pa.table({"power": [power]}), tmp_path / f"athlete_id={who}/run_1.parquet")
+    samples = read_run_files(spark, tmp_path)
+    assert values(samples, "athlete_id", "power") == powers
+    assert ("MapInArrow" in samples._jdf.queryExecution().analyzed().toString()) == converted
+
+
 def test_folders_that_agree_are_scanned_whole_beside_one_that_does_not(spark, tmp_path):
     files = {"who[le]/a": [1], "who[le]/b": [2], "who[le]/within/c": [3.5], "mixed up/d": [4], "mixed up/e": [5.5]}
     for name, power in files.items():
