@@ -8,11 +8,14 @@ from pacelake.functions.rules import label_from
 from pacelake.functions.zones import COMPUTED_SOURCE, COUNT_COLUMNS, DEVICE_SOURCE, MINUTE_COLUMNS, SHARE_COLUMNS
 from pacelake.operators.ranking import top_per_key
 from pacelake.operators.series import is_newest
+from pacelake.operators.zones import counted_zones
 from pacelake.schemas import ATHLETE, RUN
 
 # Percent of a week in zones 1 and 2 from which each status starts; below them it is red.
 BALANCE_STATUS = {"green": 75, "orange": 60}
 
+PERCENTS = (5, 50, 95, 99)
+
 
 def _sum_by_week(parts: DataFrame, week: Column, zone_minutes: list[Column], source: Column) -> DataFrame:
     columns = (minutes.alias(name) for name, minutes in zip(MINUTE_COLUMNS, zone_minutes))
@@ -77,6 +80,38 @@ def weekly_intensity(zoned_days: DataFrame, hr_zones: DataFrame, weeks: int = 2)
     return newest_weeks(_sum_by_week(counted, week_of("date"), minutes, source), weeks)
 
 
+def weeks_as_trained(counted_days: DataFrame) -> DataFrame:
+    """Each week's pulse samples per zone, by the `lthr` of their own day, from value counts `with_dated_thresholds`.
+
+    `lthr` is that of the week's last day with a pulse. `restated_easy_pct` is the easy share by the newest threshold,
+    as the live tables give it. It differs from `easy_pct` only where the threshold has moved since.
+    """
+    by_newest = counted_zones(F.col("newest_lthr"))
+    counts = counted_zones(F.col("lthr")) | {"restated": by_newest["z1_samples"] + by_newest["z2_samples"]}
+    days = counted_days.where("avg_heart_rate_count > 0").withColumns(counts)
+    weeks = days.groupBy("athlete_id", week_of("date").alias("week_start")).agg(
+        F.max_by("lthr", "date").alias("lthr"),
+        *(F.sum(name).alias(name) for name in counts),
+        F.sum("avg_heart_rate_count").alias("sample_count"),
+    )
+    easy = {"easy_pct": F.col("z1_samples") + F.col("z2_samples"), "restated_easy_pct": F.col("restated")}
+    return weeks.withColumns({name: 100 * own / F.col("sample_count") for name, own in easy.items()}).drop("restated")
+
+
+def percentiles(value_counts: DataFrame) -> DataFrame:
+    """Exact percentiles of each athlete's `signal`, from how many `samples` have each `value`.
+
+    A sensor has a few hundred values, which bounds the state of the largest account. Unlike `max_value`, the 99th
+    percentile is not set by a single spike.
+    """
+    found = F.percentile("value", [percent / 100 for percent in PERCENTS], F.col("samples"))
+    return value_counts.groupBy("athlete_id", "signal").agg(
+        F.sum("samples").alias("sample_count"),
+        *(found[place].alias(f"p{percent}") for place, percent in enumerate(PERCENTS)),
+        F.max("value").alias("max_value"),
+    )
+
+
 def balance(weekly: DataFrame) -> DataFrame:
     """Weekly zone minutes as percentages, held against the rule that four fifths of running should be easy."""
     z1, z2, _, z4, z5 = minutes = [F.col(name) for name in MINUTE_COLUMNS]

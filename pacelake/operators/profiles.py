@@ -1,13 +1,14 @@
 """Changes to athlete profiles: the threshold that the watch estimates, and the form that athletes save."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.rounding import half_even
 from pacelake.functions.rules import holds
 from pacelake.operators import documents, shoes
+from pacelake.operators.joins import lookup, with_lthr
 from pacelake.operators.ranking import last_per_key
-from pacelake.schemas import ATHLETE, DOCUMENT_VERSION
+from pacelake.schemas import ATHLETE, DOCUMENT_DAY, DOCUMENT_VERSION
 
 # The fastest and the slowest target pace that the form accepts, in minutes per kilometre.
 PACE_RANGE = (3, 10)
@@ -42,8 +43,37 @@ def update_thresholds(athletes: DataFrame, threshold_fetches: DataFrame) -> Data
 
 def newest_valid_estimates(threshold_fetches: DataFrame) -> DataFrame:
     """Each athlete's newest valid `estimate`, with its place in the `ESTIMATE_ORDER`. Invalid ones are passed over."""
-    valid = threshold_fetches.select("athlete_id", _estimate(), *ESTIMATE_ORDER).where("estimate IS NOT NULL")
-    return last_per_key(valid, ATHLETE, ESTIMATE_ORDER)
+    return last_per_key(_valid_estimates(threshold_fetches), ATHLETE, ESTIMATE_ORDER)
+
+
+def threshold_history(threshold_fetches: DataFrame) -> DataFrame:
+    """Each stretch of dates, `valid_from` through `valid_to`, in which an estimate held as `lthr`, and the `old_lthr`.
+
+    Of a date's fetches the last valid one counts, and one that repeats the value before it is no change. The newest
+    stretch has no end, and is that of `newest_valid_estimates`. The windows see one row per athlete and date.
+    """
+    days = last_per_key(_valid_estimates(threshold_fetches), DOCUMENT_DAY, DOCUMENT_VERSION)
+    by_day = Window.partitionBy(ATHLETE).orderBy("doc_date")
+    changes = days.withColumn("old_lthr", F.lag("estimate").over(by_day)).where("NOT estimate <=> old_lthr")
+    return changes.select(
+        "athlete_id",
+        F.col("doc_date").alias("valid_from"),
+        F.date_sub(F.lead("doc_date").over(by_day), 1).alias("valid_to"),
+        F.col("estimate").alias("lthr"),
+        "old_lthr",
+    )
+
+
+def with_dated_thresholds(days: DataFrame, history: DataFrame, athletes: DataFrame) -> DataFrame:
+    """Add the `lthr` that held on each row's `date` by a `threshold_history`, and the `newest_lthr`.
+
+    Until an athlete's first estimate, the profile's counts. A history is joined as one list, so no row is repeated.
+    """
+    changes = F.sort_array(F.collect_list(F.struct("valid_from", "lthr"))).alias("changes")
+    rows = lookup(with_lthr(days, athletes), history.groupBy(ATHLETE).agg(changes), ATHLETE)
+    so_far = F.filter("changes", lambda change: change["valid_from"] <= F.col("date"))
+    then, newest = (F.coalesce(F.try_element_at(own, F.lit(-1))["lthr"], "lthr") for own in (so_far, "changes"))
+    return rows.withColumns({"lthr": then, "newest_lthr": newest}).drop("changes")
 
 
 def with_estimates(athletes: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -52,6 +82,10 @@ def with_estimates(athletes: DataFrame, estimates: DataFrame) -> DataFrame:
     return both.withColumn("lthr", F.coalesce("estimate", "lthr")).drop("estimate")
 
 
+def _valid_estimates(threshold_fetches: DataFrame) -> DataFrame:
+    return threshold_fetches.select("athlete_id", _estimate(), *ESTIMATE_ORDER).where("estimate IS NOT NULL")
+
+
 def _estimate() -> Column:
     return F.nullifzero("doc.speed_and_heart_rate.heartRate").try_cast("long").alias("estimate")
 

@@ -144,6 +144,20 @@ def sums_counting(samples: DataFrame, signal: str, keys: Sequence[str] = RUN_DAY
     return by_value.groupBy(*keys).agg(counts.alias(f"{signal}_counts"), *_merged())
 
 
+def readings(samples: DataFrame) -> DataFrame:
+    """The pulse and the power of each pulse sample, as a `signal` and its `value`, with the `date`."""
+    signals = F.create_map(*(part for name in _COUNTED for part in (F.lit(name), F.col(name))))
+    pulses = samples.where(has_pulse()).withColumns({"date": date_of("ts"), "samples": F.lit(1).cast("long")})
+    return pulses.select(*RUN_DAY, F.explode(signals).alias("signal", "value"), "samples").where("value IS NOT NULL")
+
+
+def counted_readings(counted: DataFrame) -> DataFrame:
+    """The `readings` behind `counted_sums`. Equal ones of a run and date are one row of so many `samples`."""
+    maps = F.create_map(*(part for name in _COUNTED for part in (F.lit(name), F.col(f"{name}_counts"))))
+    by_signal = counted.select(*RUN_DAY, F.explode(maps).alias("signal", "counts"))
+    return by_signal.select(*RUN_DAY, "signal", F.explode("counts").alias("value", "samples"))
+
+
 def zoned_sums(samples: DataFrame, athletes: DataFrame | None, keys: Sequence[str] = RUN_DAY) -> DataFrame:
     """`sums` with the number of samples in each zone, by the default zones without `athletes`.
 

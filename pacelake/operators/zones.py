@@ -86,17 +86,21 @@ def zone_counts(samples: Column) -> dict[str, Column]:
     return dict(zip(COUNT_COLUMNS, in_zones))
 
 
-def with_zone_counts(counted_sums: DataFrame, athletes: DataFrame | None) -> DataFrame:
-    """Add each row's samples per zone, from its `heart_rate_counts`; by the default zones without `athletes`."""
+def counted_zones(lthr: Column) -> dict[str, Column]:
+    """The samples per zone of a row of `counted_sums`, from its `heart_rate_counts` and any threshold."""
 
     def below(limit: Column | float) -> Column:
         counts = F.map_values(F.map_filter("heart_rate_counts", lambda beats, _: beats < limit))
         return F.coalesce(F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count), F.lit(0))
 
+    reached = [0, *(below(zone_start(lthr, zone)) for zone in ZONES[1:]), F.col("avg_heart_rate_count")]
+    return dict(zip(COUNT_COLUMNS, (upper - lower for lower, upper in pairwise(reached))))
+
+
+def with_zone_counts(counted_sums: DataFrame, athletes: DataFrame | None) -> DataFrame:
+    """Add each row's samples per zone, from its `heart_rate_counts`; by the default zones without `athletes`."""
     personal = counted_sums.withColumn("lthr", F.lit(None)) if athletes is None else with_lthr(counted_sums, athletes)
-    reached = [0, *(below(zone_start(F.col("lthr"), zone)) for zone in ZONES[1:]), F.col("avg_heart_rate_count")]
-    counts = (upper - lower for lower, upper in pairwise(reached))
-    return personal.withColumns(dict(zip(COUNT_COLUMNS, counts))).drop("lthr")
+    return personal.withColumns(counted_zones(F.col("lthr"))).drop("lthr")
 
 
 def shares_of_counts() -> dict[str, Column]:

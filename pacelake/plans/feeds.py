@@ -158,6 +158,20 @@ class Feeds:
         samples = self.samples_since(None if days is None else as_of - timedelta(days))
         return load.run_stress(samples, self.athletes, as_of, days)
 
+    @property
+    def pulse_counts(self) -> DataFrame:
+        """Sums with `heart_rate_counts`, at least as fine as per athlete and date."""
+        if self._runs_are_synced:
+            return self.lake.runs.day_sums()
+        return runs.sums_counting(self.samples, "heart_rate", ["athlete_id", "date"])
+
+    @property
+    def readings(self) -> DataFrame:
+        """How many pulse samples have each value of pulse and of power. A synced lake has that stored."""
+        if self._runs_are_synced:
+            return runs.counted_readings(self.lake.runs.day_sums())
+        return runs.readings(self.samples)
+
     @property
     def day_sums(self) -> DataFrame:
         """The samples summed per run and date."""

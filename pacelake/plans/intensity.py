@@ -1,8 +1,13 @@
 """How hard athletes run, and what they get for it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacelake.operators import efficiency, intensity, zones
+from pacelake.functions.dates import in_trailing_days
+from pacelake.operators import efficiency, intensity, profiles, zones
+from pacelake.plans import DEFAULT_AS_OF
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import ATHLETE
 
@@ -24,6 +29,22 @@ def weekly_zones_computed(spark: SparkSession, source_dir: str) -> DataFrame:
     return intensity.computed_weeks(Feeds(spark, source_dir).zoned_day_sums)
 
 
+def weekly_zones_as_trained(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every week's samples per zone by the threshold that held then, beside its easy share by the newest one."""
+    feeds = Feeds(spark, source_dir)
+    history = profiles.threshold_history(feeds.snapshots("lactate_threshold"))
+    # A stored profile already has the newest estimate, which did not hold before the first.
+    delivered = feeds.profiles.select("athlete_id", "delivered.lthr")
+    return intensity.weeks_as_trained(profiles.with_dated_thresholds(feeds.pulse_counts, history, delivered))
+
+
+def effort_percentiles(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, days: int | None = None
+) -> DataFrame:
+    """Each athlete's exact percentiles of pulse and power over the trailing days, or over all up to `as_of`."""
+    return intensity.percentiles(Feeds(spark, source_dir).readings.where(in_trailing_days(F.col("date"), as_of, days)))
+
+
 def weekly_intensity(spark: SparkSession, source_dir: str, weeks: int = 2) -> DataFrame:
     """Minutes per zone in each athlete's newest training weeks, by the watch's zones if they have any."""
     feeds = Feeds(spark, source_dir)

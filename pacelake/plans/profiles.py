@@ -19,6 +19,11 @@ def lthr_update(spark: SparkSession, source_dir: str, output_dir: str | None = N
     return logged.select("athlete_id", "old_lthr", "lthr", "changed")
 
 
+def threshold_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of the watch's threshold estimate, with the dates on which each value held."""
+    return profiles.threshold_history(Feeds(spark, source_dir).snapshots("lactate_threshold"))
+
+
 def profile_edit_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each athlete's last valid form to the stored profiles, and return these as the form shows them."""
     feeds, lake = Feeds(spark, source_dir, output_dir), Lake(spark, output_dir)

@@ -54,6 +54,7 @@ def synced_dir(spark, sample_dir, tmp_path_factory):
         training_load.training_load_snapshot,
         intensity.weekly_zones_computed,
         intensity.heart_rate_profile,
+        intensity.effort_percentiles,
         runs.recent_runs,
         runs.planner_run_list,
     ],
