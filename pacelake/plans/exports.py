@@ -10,7 +10,7 @@ from pacelake.functions.rules import first_label
 from pacelake.operators import archives
 from pacelake.operators.ranking import last_per_key
 from pacelake.schemas import FILE
-from pacelake.session import cached, run_together, temporary_settings
+from pacelake.session import cached, run_together
 from pacelake.sources import exported, raw_files, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
@@ -74,8 +74,7 @@ def stream_raw_folder(
     See `pacelake.streaming.exports` for how a file that is fetched again must be landed.
     """
     lake = Lake(spark, output_dir)
-    with temporary_settings(spark, raw_files.small_file_settings(spark)):
-        streamed.raw_folder_sync(streamed.read_fetches(spark, raw_dir, files_per_batch), lake).catch_up()
+    streamed.raw_folder_sync(raw_dir, lake, files_per_batch).catch_up()
     publish_views(spark, lake.silver_tables())
     return _control_totals(lake)
 

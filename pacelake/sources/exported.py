@@ -23,6 +23,8 @@ from pacelake.sources import raw_files
 from pacelake.sources.lake import Lake
 
 Transform = Callable[[DataFrame], DataFrame]
+# Adds the `content` to some files, given their number and their bytes.
+Reader = Callable[[DataFrame, int, int], DataFrame]
 
 _FILE_STATE = ["file_name", "present", "version"]
 _RECORDING = """
@@ -101,9 +103,7 @@ def apply_documents(lake: Lake, name: str, files: DataFrame) -> DataFrame:
     return findings.read()
 
 
-def apply_listed_recordings(
-    lake: Lake, files: DataFrame, read: Callable[[DataFrame, int, int], DataFrame], check_all: bool
-) -> DataFrame:
+def apply_listed_recordings(lake: Lake, files: DataFrame, read: Reader, check_all: bool) -> DataFrame:
     """Take in changed recordings, which `read` opens, and return all findings.
 
     A run is decoded from its first sound file by name, and then never changes. Other files of a stored run are opened
@@ -131,17 +131,18 @@ def apply_listed_recordings(
     return findings.read()
 
 
-def apply_fetched_recordings(lake: Lake, fetches: DataFrame) -> DataFrame:
-    """Take in fetches of recordings, with their `content`, and return all findings.
+def apply_fetched_recordings(lake: Lake, fetches: DataFrame, read: Reader) -> DataFrame:
+    """Take in fetches of recordings, which `read` opens, and return all findings.
 
     All are checked. A run is decoded from its first sound fetch, even one without records, and then never changes.
     """
     findings = lake.file_findings(raw_files.RECORDING_KIND, _RECORDING)
-    with cached(archives.inspect(_as_archives(fetches))) as inspected:
-        findings.upsert(newest(inspected.drop("content")))
+    extent = _extent(fetches)
+    with cached(archives.inspect(read(_as_archives(fetches), *extent)).drop("content")) as inspected:
+        findings.upsert(newest(inspected))
         chosen = archives.first_sound(inspected).join(lake.runs.known_runs(inspected), RUN, "left_anti")
         lake.runs.add_empty(chosen.where("record_count = 0"))
-        lake.runs.add(archives.decode(chosen))
+        lake.runs.add(archives.decode(read(chosen, *extent)))
     findings.compact()
     return findings.read()
 

@@ -84,6 +84,10 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path.suffix(f"/{name}")):
             raise FileExistsError(f"Another job has written {self.path}/{name}")
 
+    def set_modified(self, milliseconds: int) -> None:
+        """Set the time of modification of what is at this path. An object store sets its own, on each move."""
+        self._files.setTimes(self._path, milliseconds, -1)
+
     def move_to(self, target: "Folder") -> None:
         """Give this folder the path of `target`, whose parent must exist."""
         if not self._files.rename(self._path, target._path):

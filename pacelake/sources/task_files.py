@@ -33,7 +33,7 @@ _FOLDERS_PER_BATCH = 16
 # The seconds to wait, try after try, for a file system's clock to move on. That of an object store ticks by the second.
 _CLOCK_WAITS = (0, 0.005, 0.02, 0.2, 1, 1)
 
-_ENTRY = "path string, size bigint, modified_ns bigint"
+ENTRY = "path string, size bigint, modified_ns bigint"
 _HIDDEN = re.compile(r"/[._]")
 
 
@@ -46,8 +46,8 @@ def list_files(folder: Folder) -> DataFrame:
     spark, uri = folder.spark, folder.uri()
     if not folder.exists():
         raise FileNotFoundError(f"The folder {folder.path} does not exist")
-    entries = spark.range(1, numPartitions=1).mapInArrow(partial(_top_entries, uri), _ENTRY)
-    return entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(_walk, uri), _ENTRY)
+    entries = spark.range(1, numPartitions=1).mapInArrow(partial(_top_entries, uri), ENTRY)
+    return entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(_walk, uri), ENTRY)
 
 
 def with_content(folder: Folder, files: DataFrame, count: int, size: int) -> DataFrame:

@@ -1,25 +1,25 @@
 """A raw folder as a stream.
 
-A file stream never reads a path twice and passes over empty files. So every fetch is landed under a name of its own,
+The stream never reads a path twice and passes over empty files. So every fetch is landed under a name of its own,
 `athlete_id=<id>/<fetch time in microseconds>~<file id>~<file name>`, and an empty one as a marker that ends in
 `~empty`. A file under its plain name is streamed too, once, and counts as fetched when it was written.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import from_micros, to_micros
 from pacelake.session import cached, run_together
-from pacelake.sources import exported, raw_files
+from pacelake.sources import exported, raw_files, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
-from pacelake.sources.task_files import write_new_files
+from pacelake.streaming.found_files import FoundFiles
 from pacelake.streaming.runner import UNSUMMED_BATCHES, StreamingJob
 from pacelake.views import publish_views
 
-_LANDED_NAME = r"/(?:(-?[0-9]+)~(-?[0-9]+)~)?([^/]*?)(~empty)?\z"
+_LANDED_NAME = r"^(?:(-?[0-9]+)~(-?[0-9]+)~)?([^/]*?)(~empty)?\z"
 
 
 def land_fetches(fetches: DataFrame, raw_dir: str) -> None:
@@ -37,14 +37,14 @@ def land_fetches(fetches: DataFrame, raw_dir: str) -> None:
         F.concat(F.lit("athlete_id="), "athlete_id", F.lit("/"), stamped).alias("name"),
         F.when(is_empty, F.lit(b"\n")).otherwise(F.col("content")).alias("content"),
     )
-    write_new_files(Folder(fetches.sparkSession, raw_dir), files)
+    task_files.write_new_files(Folder(fetches.sparkSession, raw_dir), files)
 
 
-def read_fetches(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files with known names that land in a raw folder, as a stream of at most `files_per_batch` at a time."""
-    files = raw_files.whole_files(spark, raw_dir, streaming=True, files_per_batch=files_per_batch)
-    micros, file_id, name, marker = (F.regexp_extract("path", _LANDED_NAME, group) for group in range(1, 5))
-    micros = F.coalesce(micros.try_cast("long"), F.unix_micros("modificationTime"))
+def _as_fetches(files: DataFrame) -> DataFrame:
+    """The found files with known names. The marker of an empty one has no `path`, since there is nothing to open."""
+    landed = F.substring_index("path", "/", -1)
+    micros, file_id, name, marker = (F.regexp_extract(landed, _LANDED_NAME, group) for group in range(1, 5))
+    micros = F.coalesce(micros.try_cast("long"), F.expr("modified_ns DIV 1000"))
     file_id = F.coalesce(file_id.try_cast("long"), F.xxhash64("path"))
     fetches = files.select(
         raw_files.athlete_in_path("path").alias("athlete_id"),
@@ -53,32 +53,36 @@ def read_fetches(spark: SparkSession, raw_dir: str, files_per_batch: int | None
         file_id.alias("doc_id"),
         exported.version(micros, file_id).alias("version"),
         (marker == "").alias("present"),
-        F.when(marker == "", F.col("content")).alias("content"),
+        F.when(marker == "", F.col("path")).alias("path"),
+        "size",
     )
     return raw_files.known(fetches, list(exported.TABLES))
 
 
-def raw_folder_sync(fetches: DataFrame, lake: Lake) -> StreamingJob:
+def raw_folder_sync(raw_dir: str, lake: Lake, files_per_batch: int | None = None) -> StreamingJob:
     """Keep the eight silver tables, the profiles and the gold views current. The result lists the unsound files.
 
     The last fetch of a file counts, whenever it lands and even if it is empty or unsound. Only a run is never replaced:
-    it is decoded from the earliest sound fetch in the first batch that has one.
+    it is decoded from the earliest sound fetch in the first batch that has one. Tasks list and open the files, at most
+    `files_per_batch` in a batch.
     """
+    folder, state = Folder(lake.spark, raw_dir), lake.stream_folder("raw_folder")
+    found, read = FoundFiles(folder, state / "found", files_per_batch), partial(task_files.with_content, folder)
 
-    def apply(kind: str, batch: DataFrame) -> DataFrame:
+    def apply(batch: DataFrame, kind: str, count: int, size: int) -> DataFrame:
         own = batch.where(F.col("kind") == kind)
         if kind != raw_files.RECORDING_KIND:
-            return exported.apply_documents(lake, kind, exported.newest(own))
-        findings = exported.apply_fetched_recordings(lake, own)
+            return exported.apply_documents(lake, kind, read(exported.newest(own), count, size))
+        findings = exported.apply_fetched_recordings(lake, own, read)
         lake.runs.tidy(above=UNSUMMED_BATCHES)
         return findings
 
     def take_in(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            if kinds := [kind for (kind,) in batch.select("kind").distinct().collect()]:
-                findings = run_together(lake.spark, *(partial(apply, kind, batch) for kind in kinds))
+            if extents := batch.groupBy("kind").agg(F.count("*"), F.sum("size")).collect():
+                findings = run_together(lake.spark, *(partial(apply, batch, *extent) for extent in extents))
                 exported.update_quarantine(lake, batch, findings)
                 publish_views(lake.spark, lake.silver_tables())
 
-    checkpoint = lake.stream_folder("raw_folder") / "checkpoint"
-    return StreamingJob(fetches, take_in, lake.unsound_files.read, checkpoint)
+    fetches = _as_fetches(found.stream())
+    return StreamingJob(fetches, take_in, lake.unsound_files.read, state / "checkpoint", discover=found.discover)

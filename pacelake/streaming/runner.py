@@ -1,9 +1,12 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +40,7 @@ class StreamingJob:
     """A stream, what to do with each of its batches, and how to `read` the stored result.
 
     After a failure Spark delivers the last batch again, so `handle` must be safe to repeat. So must `prepare`, which
-    is called before each start.
+    is called before each start, and `discover`, which feeds the stream then and at each interval of a job that polls.
     """
 
     rows: DataFrame
@@ -45,15 +48,29 @@ class StreamingJob:
     read: Callable[[], DataFrame]
     checkpoint: Folder
     prepare: Callable[[], None] | None = None
+    discover: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Poll at an interval such as '1 minute', or else stop once up to date."""
-        if self.prepare:
-            self.prepare()
+        for step in filter(None, (self.prepare, self.discover)):
+            step()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.handle).outputMode("update").trigger(**trigger)
-        return writer.start(checkpointLocation=self.checkpoint.path)
+        query = writer.start(checkpointLocation=self.checkpoint.path)
+        if every and self.discover:
+            Thread(target=self._keep_discovering, args=(query, every), daemon=True).start()
+        return query
 
     def catch_up(self) -> None:
         """Process what has landed, then stop."""
         self.start().awaitTermination()
+
+    def _keep_discovering(self, query: StreamingQuery, every: str) -> None:
+        """If discovering fails, the query is stopped, or it would seem to be up to date for ever."""
+        trigger = self.rows.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every)
+        try:
+            with suppress(StreamingQueryException):
+                while not query.awaitTermination(max(trigger.intervalMs() / 1000, 1)):
+                    self.discover()
+        finally:
+            query.stop()

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from pacelake.sources import exported, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
 from pacelake.sources.ledger import begin_sync
-from pacelake.streaming.exports import land_fetches
+from pacelake.streaming.exports import land_fetches, raw_folder_sync
+from pacelake.streaming.found_files import FoundFiles
+from pacelake.streaming.runner import StreamingJob
 from tests.builders import TODAY, at, day, frame, sleep, values, weigh_ins
 from tests.comparison import assert_same_rows
 from tests.fit_files import recording
@@ -143,3 +146,43 @@ def test_a_run_comes_from_its_first_fetch_wherever_a_batch_ends(spark, tmp_path,
     land_fetches(frame(spark, FETCHES, rows), str(tmp_path / "raw"))
     stream_raw_folder(spark, str(tmp_path / "raw"), lake_dir, files_per_batch=23)
     assert values(spark.table("gold_runs"), "heart_rate") == [101] * 15
+
+
+def test_the_stream_keeps_no_landed_path_on_the_driver(spark, tmp_path, lake_dir):
+    folder = export(tmp_path / "raw", {f"sleep_data_{day(-n)}.json": sleep(-n, 70)["payload"] for n in range(40)})
+    assert values(stream_raw_folder(spark, folder, lake_dir), "table_name", "row_count") == [("sleep", 40)]
+    _, *known = Path(lake_dir, "streams/raw_folder/checkpoint/sources/0/0").read_text().splitlines()
+    assert len(known) == 1 and "sleep_data" not in known[0]
+
+
+def test_files_are_streamed_once_and_by_age_after_a_stopped_discovery(spark, tmp_path, monkeypatch):
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise InterruptedError
+
+    def note_names(batch, _):
+        batches.append("".join(path[-1] for path in values(batch, "path")))
+
+    folder, batches, publish = export(tmp_path / "raw", dict.fromkeys("abcde", "1")), [], FoundFiles._publish
+    for second, name in enumerate("ebdac", 1000):
+        os.utime(Path(folder, "athlete_id=1", name), (second, second))
+    found = FoundFiles(Folder(spark, folder), Folder(spark, tmp_path / "found"), files_per_batch=2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FoundFiles, "_publish", publish_and_stop)
+        found.discover()
+    StreamingJob(found.stream(), note_names, list, Folder(spark, tmp_path / "kept"), discover=found.discover).catch_up()
+    assert batches == ["be", "ad", "c"]
+
+
+def test_a_polling_stream_finds_what_lands_while_it_runs(spark, tmp_path, lake_dir):
+    lake, deadline = Lake(spark, lake_dir), time.monotonic() + 180
+    job = raw_folder_sync(export(tmp_path / "raw", {"notes.txt": ""}), lake)
+    query = job.start("1 second")
+    try:
+        export(tmp_path / "raw", {f"sleep_data_{TODAY}.json": "["})
+        while not lake.unsound_files.commits() and time.monotonic() < deadline:
+            assert not query.awaitTermination(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.read(), "file_name", "fault") == [(f"sleep_data_{TODAY}.json", "invalid_json")]
