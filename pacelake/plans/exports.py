@@ -15,6 +15,7 @@ from pacelake.sources import exported, raw_files, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
 from pacelake.sources.ledger import CHANGES, Sync, begin_sync
+from pacelake.sources.tables import KeyedTable
 from pacelake.streaming import exports as streamed
 from pacelake.views import publish_views
 
@@ -110,7 +111,7 @@ def _sync(lake: Lake, folder: Folder, kinds: list[str], check_all: bool) -> Sync
     )
     read = partial(task_files.with_content, folder)
 
-    def apply(kind: str, count: int, size: int | None) -> DataFrame:
+    def apply(kind: str, count: int, size: int | None) -> KeyedTable:
         own = changed.where(F.col("kind") == kind)
         if kind == raw_files.RECORDING_KIND:
             return exported.apply_listed_recordings(lake, own, read, check_all)

@@ -21,6 +21,7 @@ from pacelake.schemas import ATHLETE, DOCUMENT_DAY, FILE, RUN
 from pacelake.session import cached
 from pacelake.sources import raw_files
 from pacelake.sources.lake import Lake
+from pacelake.sources.tables import KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 # Adds the `content` to some files, given their number and their bytes.
@@ -81,7 +82,7 @@ def version(turn: Column, number: Column) -> Column:
     return F.struct(turn.cast("long").alias("turn"), number.cast("long").alias("id"))
 
 
-def apply_documents(lake: Lake, name: str, files: DataFrame) -> DataFrame:
+def apply_documents(lake: Lake, name: str, files: DataFrame) -> KeyedTable:
     """Take in changed files of one of the `DOCUMENTS`, one row each with its `content`, and return all findings."""
     kind, findings = DOCUMENTS[name], lake.file_findings(name)
     table = lake.profiles if name == raw_files.PROFILE_KIND else lake.silver(kind.table)
@@ -91,7 +92,7 @@ def apply_documents(lake: Lake, name: str, files: DataFrame) -> DataFrame:
     arrived = findings.upsert(kind.check(docs).drop("payload"))
     if not earlier:
         table.replace_keys(arrived.select(*kind.keys), kind.build(arrived.where("present AND fault IS NULL")))
-        return findings.read()
+        return findings
 
     # A file may have named another activity before. Its earlier versions tell, until they are compacted away below.
     former = findings.read_commits(earlier).join(arrived, FILE, "left_semi")
@@ -100,10 +101,10 @@ def apply_documents(lake: Lake, name: str, files: DataFrame) -> DataFrame:
         table.replace_keys(touched, kind.build(own.where("fault IS NULL")))
     for written in (table, findings):
         written.compact()
-    return findings.read()
+    return findings
 
 
-def apply_listed_recordings(lake: Lake, files: DataFrame, read: Reader, check_all: bool) -> DataFrame:
+def apply_listed_recordings(lake: Lake, files: DataFrame, read: Reader, check_all: bool) -> KeyedTable:
     """Take in changed recordings, which `read` opens, and return all findings.
 
     A run is decoded from its first sound file by name, and then never changes. Other files of a stored run are opened
@@ -128,10 +129,10 @@ def apply_listed_recordings(lake: Lake, files: DataFrame, read: Reader, check_al
             lake.runs.add(archives.decode(read(chosen, count, size)))
     lake.runs.tidy()
     findings.compact()
-    return findings.read()
+    return findings
 
 
-def apply_fetched_recordings(lake: Lake, fetches: DataFrame, read: Reader) -> DataFrame:
+def apply_fetched_recordings(lake: Lake, fetches: DataFrame, read: Reader) -> KeyedTable:
     """Take in fetches of recordings, which `read` opens, and return all findings.
 
     All are checked. A run is decoded from its first sound fetch, even one without records, and then never changes.
@@ -144,7 +145,7 @@ def apply_fetched_recordings(lake: Lake, fetches: DataFrame, read: Reader) -> Da
         lake.runs.add_empty(chosen.where("record_count = 0"))
         lake.runs.add(archives.decode(read(chosen, *extent)))
     findings.compact()
-    return findings.read()
+    return findings
 
 
 def newest(fetches: DataFrame) -> DataFrame:
@@ -152,11 +153,16 @@ def newest(fetches: DataFrame) -> DataFrame:
     return last_per_key(fetches, FILE, ["version"])
 
 
-def update_quarantine(lake: Lake, files: DataFrame, findings: Sequence[DataFrame]) -> None:
-    """List those of the changed `files` that are unsound now, and take the others off the list."""
-    changed = files.select(FILE).distinct()
-    faults = reduce(DataFrame.union, (own.select(*FILE, "fault") for own in findings))
-    lake.unsound_files.replace_keys(changed, faults.join(changed, FILE, "left_semi").where("fault IS NOT NULL"))
+def update_quarantine(lake: Lake, files: DataFrame, findings: Sequence[KeyedTable]) -> None:
+    """List those of the changed `files` that are unsound now, and take the others off the list.
+
+    All kinds share one ranking and one inner join. Spark would push a semi join into each part of the union, and
+    run all parts that are partitioned alike in the same task, each with its own sorted copy of the changed files.
+    """
+    changed, order = files.select(FILE).distinct(), ["version", "commit"]
+    written = (own.scan(own.commits()).select(*FILE, *order, "present", "fault") for own in findings)
+    unsound = last_per_key(reduce(DataFrame.union, written), FILE, order).where("present AND fault IS NOT NULL")
+    lake.unsound_files.replace_keys(changed, unsound.select(*FILE, "fault").join(changed.hint("merge"), FILE))
     lake.unsound_files.compact()
 
 

@@ -15,6 +15,7 @@ from pacelake.session import cached, run_together
 from pacelake.sources import exported, raw_files, task_files
 from pacelake.sources.folders import Folder
 from pacelake.sources.lake import Lake
+from pacelake.sources.tables import KeyedTable
 from pacelake.streaming.found_files import FoundFiles
 from pacelake.streaming.runner import UNSUMMED_BATCHES, StreamingJob
 from pacelake.views import publish_views
@@ -69,7 +70,7 @@ def raw_folder_sync(raw_dir: str, lake: Lake, files_per_batch: int | None = None
     folder, state = Folder(lake.spark, raw_dir), lake.stream_folder("raw_folder")
     found, read = FoundFiles(folder, state / "found", files_per_batch), partial(task_files.with_content, folder)
 
-    def apply(batch: DataFrame, kind: str, count: int, size: int) -> DataFrame:
+    def apply(batch: DataFrame, kind: str, count: int, size: int) -> KeyedTable:
         own = batch.where(F.col("kind") == kind)
         if kind != raw_files.RECORDING_KIND:
             return exported.apply_documents(lake, kind, read(exported.newest(own), count, size))
