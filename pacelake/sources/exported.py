@@ -162,7 +162,9 @@ def update_quarantine(lake: Lake, files: DataFrame, findings: Sequence[KeyedTabl
     changed, order = files.select(FILE).distinct(), ["version", "commit"]
     written = (own.scan(own.commits()).select(*FILE, *order, "present", "fault") for own in findings)
     unsound = last_per_key(reduce(DataFrame.union, written), FILE, order).where("present AND fault IS NOT NULL")
-    lake.unsound_files.replace_keys(changed, unsound.select(*FILE, "fault").join(changed.hint("merge"), FILE))
+    listed = unsound.select(*FILE, "fault").join(changed.hint("merge"), FILE)
+    # Rebalancing keeps this join out of the tasks that pick the earlier rows which stay.
+    lake.unsound_files.replace_keys(changed, listed.hint("rebalance"))
     lake.unsound_files.compact()
 
 

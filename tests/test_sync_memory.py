@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pytest
 
-from pacelake.plans.exports import sync_raw_folder
+from pacelake.plans.exports import sync_changed_files, sync_raw_folder
 from pacelake.session import temporary_settings
 from pacelake.sources.lake import Lake
 from pacelake.sources.tables import Table
@@ -39,3 +39,11 @@ def test_all_kinds_of_file_share_one_join_with_the_changed_files(spark, tmp_path
     sync_raw_folder(spark, export(tmp_path / "raw", dict.fromkeys(NAMES, "[")), lake_dir)
     assert values(Lake(spark, lake_dir).unsound_files.read(), "file_name") == NAMES
     assert quarantine_joins == [1]
+
+
+def test_a_later_sync_joins_once_too_and_lists_only_the_faults_in_force(spark, tmp_path, lake_dir, quarantine_joins):
+    health, drinks, night = NAMES
+    for files in ({health: "[", drinks: "[", night: "{}"}, {health: "{}", drinks: "", night: "[1]"}):
+        sync_changed_files(spark, export(tmp_path / "raw", files), lake_dir)
+    assert values(Lake(spark, lake_dir).unsound_files.read(), "file_name", "fault") == [(night, "not_an_object")]
+    assert quarantine_joins == [1, 1]
