@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 def digest(columns: Sequence[str]) -> Column:
     """Aggregate: a sum that tells groups of rows apart, however their rows are ordered or split up."""
     # The hash skips nulls, so it is told which columns they are in.
-    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)"))
+    code = F.xxhash64(*columns, *map(F.isnull, columns))
+    # Wide decimals are slow to add. Three parts of the hash are summed as longs, which hold 2^41 rows of a group.
+    parts = {shift: F.shiftright(code, shift).bitwiseAND(2**22 - 1) for shift in (0, 22)} | {44: F.shiftright(code, 44)}
+    return sum(F.sum(part).cast("decimal(19, 0)") * 2**shift for shift, part in parts.items()).cast("decimal(30, 0)")
 
 
 def unseen_rows(delivered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -122,12 +122,14 @@ def counted_sums(samples: DataFrame, keys: Sequence[str] = RUN_DAY, **measures:
     Unlike zones and percentiles, these add up and depend on no threshold, yet both follow from them exactly. A sensor
     has a few hundred values, which bounds a map however long the run is. Without any pulse, the maps are null.
     """
-    readings = F.explode(F.create_map(*(part for name in _COUNTED for part in (F.lit(name), F.col(name)))))
+    readings = F.posexplode(F.array(*_COUNTED)).alias("place", "value")
     # As one struct, keys that are null match too.
     group = F.struct(*keys).alias("group")
     pulses = samples.where(has_pulse()).withColumn("date", date_of("ts")).select(*keys, readings)
-    counts = pulses.where("value IS NOT NULL").groupBy(*keys, "key", "value").count()
-    entries = {name: F.collect_list(F.when(F.col("key") == name, F.struct("value", "count"))) for name in _COUNTED}
+    # Counting scatters a group's values over all tasks, each of which would begin lists of its own for that group.
+    counts = pulses.where("value IS NOT NULL").groupBy(*keys, "place", "value").count().repartition(*keys)
+    entry = F.struct("value", "count")
+    entries = {name: F.collect_list(F.when(F.col("place") == place, entry)) for place, name in enumerate(_COUNTED)}
     maps = [F.map_from_entries(F.sort_array(own)).alias(f"{name}_counts") for name, own in entries.items()]
     counted = counts.groupBy(*keys).agg(group, *maps).drop(*keys)
     return sums(samples, keys, **measures).withColumn("group", group).join(counted, "group", "left").drop("group")

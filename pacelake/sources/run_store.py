@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pacelake.functions.dates import date_of, month_of
 from pacelake.operators import runs
 from pacelake.operators.deliveries import digest
-from pacelake.operators.joins import narrowed
+from pacelake.operators.joins import estimated_bytes, narrowed
 from pacelake.schemas import RUN, SIGNALS, SILVER
-from pacelake.session import cached, run_together
+from pacelake.session import cached, run_together, temporary_settings
 from pacelake.sources.folders import Folder
 from pacelake.sources.tables import Commit, Schema, Table, empty
 
@@ -20,6 +20,12 @@ from pacelake.sources.tables import Commit, Schema, Table, empty
 BYTES_PER_BUCKET = 256 * 2**20
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
+LARGE_DELIVERY_BYTES = 64 * 2**20
+# With fewer samples on average the tasks would write small files, and with more than the most a task's sort may spill.
+MIN_SAMPLES_PER_TASK, MAX_SAMPLES_PER_TASK = 100_000, 3_000_000
+
+_BYTES_PER_TASK = 24 * 2**20
+_MAX_TASKS_PER_RUN = 1.25
 _FIRST_DELIVERY = "delivered"
 _DELIVERED_COLUMNS = [*RUN, "ts", *SIGNALS, "synced_at"]
 _KEYS = "athlete_id bigint, activity_id string, archive_id bigint, digest decimal(38, 0)"
@@ -127,11 +133,22 @@ class RunStore:
         """Append delivered `samples` of which none is stored yet. `keys`, if at hand, are those of their runs.
 
         They replace what was decoded for these runs. That is one commit, so no run is ever absent or there twice.
+        Of a large delivery the keys are read first. If its runs lie together already, it is written without a shuffle.
         """
-        keys = samples.select(RUN).distinct() if keys is None else keys
-        tag = None if self.has_delivered() else _FIRST_DELIVERY
+        samples = samples.withColumn("run_month", month_of("ts"))
         # Rebalancing brings an athlete's month together, and splits it again if it is too large for a task.
-        together = samples.withColumn("run_month", month_of("ts")).hint("rebalance", "run_month", "athlete_id")
+        shuffled = samples.hint("rebalance", "run_month", "athlete_id")
+        if keys is not None or estimated_bytes(samples) <= LARGE_DELIVERY_BYTES:
+            self._put(shuffled, samples.select(RUN).distinct() if keys is None else keys)
+            return
+        with (
+            temporary_settings(samples.sparkSession, {"spark.sql.files.maxPartitionBytes": str(_BYTES_PER_TASK)}),
+            cached(samples.select(*RUN, F.spark_partition_id().alias("task")).groupBy(*RUN, "task").count()) as pieces,
+        ):
+            self._put(samples if _lie_together(pieces) else shuffled, pieces.select(RUN))
+
+    def _put(self, together: DataFrame, keys: DataFrame) -> None:
+        tag = None if self.has_delivered() else _FIRST_DELIVERY
         decoded = self.stored_runs(keys).where("archive_id IS NOT NULL").select(*RUN, "archive_id")
         with cached(decoded.join(keys, RUN, "left_semi")) as outdated:
             if self._samples.commits() and outdated.count():
@@ -165,6 +182,15 @@ class RunStore:
         return Table(self._silver / f"run_keys/{commit.name}", f"{_KEYS}, bucket int", partition_by=["bucket"])
 
 
+def _lie_together(pieces: DataFrame) -> bool:
+    """Whether most runs are read by one task, and the tasks are of a good size, by each run's `count` per `task`."""
+    tasks = pieces.groupBy("task").agg(F.count("*").alias("runs"), F.sum("count").alias("samples"))
+    count, mean, most = tasks.agg(F.sum("runs"), F.avg("samples"), F.max("samples")).first()
+    if not count or mean < MIN_SAMPLES_PER_TASK or most > MAX_SAMPLES_PER_TASK:
+        return False
+    return count <= _MAX_TASKS_PER_RUN * pieces.select(RUN).distinct().count()
+
+
 def _summed(samples: DataFrame) -> DataFrame:
     return runs.counted_sums(samples, [*runs.RUN_DAY, "archive_id"], digest=digest(_DELIVERED_COLUMNS))
 

@@ -7,14 +7,16 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacelake.operators import joins
+from pacelake.operators.deliveries import digest
 from pacelake.plans import intensity, overview, runs, silver, streams, syncing, training_load
 from pacelake.plans.arrivals import Arrivals
 from pacelake.plans.feeds import Feeds
 from pacelake.schemas import RAW, RUN, SILVER
 from pacelake.session import new_work_folder, temporary_settings
-from pacelake.sources import raw_files
+from pacelake.sources import raw_files, run_store
 from pacelake.sources.lake import Lake
 from pacelake.sources.run_store import RunStore
 from pacelake.sources.tables import Table
@@ -208,3 +210,35 @@ def test_a_cluster_without_a_shared_folder_gets_a_clear_error():
         new_work_folder(session("yarn"))
     assert new_work_folder(session("local[2]")).startswith("file:")
     assert new_work_folder(session("yarn", **{"spark.sql.warehouse.dir": "hdfs:/tables"})).startswith("hdfs:/tables/")
+
+
+@pytest.mark.parametrize(
+    ("dealt_by", "most_per_task", "is_shuffled"),
+    [("activity_id", 60, False), ("activity_id", 9, True), ("ts", 60, True)],
+)
+def test_a_large_delivery_is_shuffled_only_if_it_must_be(
+    spark, source, tmp_path, lake_dir, monkeypatch, dealt_by, most_per_task, is_shuffled
+):
+    def noting_the_plan(table, rows, *others):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(table, rows, *others)
+
+    rows = [sample for name in "abcdef" for sample in run(name, at(0), 10, heart_rate=140)]
+    Feeds(spark, source(run_samples=rows)).samples.repartition(4, dealt_by).write.parquet(str(tmp_path / "dealt"))
+    delivered, plans, append = spark.read.parquet(str(tmp_path / "dealt")), [], Table.append
+    monkeypatch.setattr(Table, "append", noting_the_plan)
+    monkeypatch.setattr(run_store, "LARGE_DELIVERY_BYTES", 0)
+    monkeypatch.setattr(run_store, "MIN_SAMPLES_PER_TASK", 1)
+    monkeypatch.setattr(run_store, "MAX_SAMPLES_PER_TASK", most_per_task)
+    store = Lake(spark, lake_dir).runs
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        store.add_unseen(delivered)
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+    assert_same_rows(store.read().select(delivered.columns), delivered)
+
+
+def test_a_digest_is_the_exact_sum_of_the_hashes_without_adding_decimals(spark):
+    rows = spark.range(1000)
+    summed = rows.agg(digest(["id"]))
+    assert summed.first()[0] == sum(code for (code,) in rows.select(F.xxhash64("id", F.isnull("id"))).collect())
+    assert "sum(cast(" not in summed._jdf.queryExecution().optimizedPlan().toString()
