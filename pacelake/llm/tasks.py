@@ -83,6 +83,7 @@ def reduce_partitions(
 ) -> T:
     """Summarise each partition, and merge the summaries in a tree. A summary is plain data of bounded size.
 
+    Tasks do the last merge too: a summary may be as large as a model, and the driver holds what it collects many times.
     If `rows` come from a shuffle, say about how many `partitions` they have: Spark would run it just to count them.
     """
 
@@ -97,9 +98,12 @@ def reduce_partitions(
 
     count = partitions or rows.rdd.getNumPartitions()
     summaries = rows.mapInArrow(lambda batches: packed(summarise(batches)), "summary binary")
-    while count > FAN_IN:
+    while count > 1:
         count = math.ceil(count / FAN_IN)
-        summaries = summaries.repartition(count).mapInArrow(merge_partition, "summary binary")
+        placed = summaries.withColumn("place", F.spark_partition_id())
+        # A sum of floats depends on its order, which a shuffle does not keep.
+        in_order = placed.repartitionById(count, F.col("place") % count).sortWithinPartitions("place")
+        summaries = in_order.mapInArrow(merge_partition, "summary binary")
     return merged(row.summary for row in summaries.collect())
 
 

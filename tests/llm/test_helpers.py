@@ -38,6 +38,20 @@ def test_summaries_of_all_partitions_are_merged_in_a_tree(spark, monkeypatch):
     assert tasks.reduce_partitions(rows, lambda batches: sum(len(batch) for batch in batches), add) == 100
 
 
+def test_the_driver_gets_one_summary_merged_in_the_order_of_the_partitions(spark):
+    merged_here = []
+
+    def ids(batches):
+        return [number for batch in batches for number in batch["id"].to_pylist()]
+
+    def merge(one, other):
+        merged_here.append(other)
+        return one + other
+
+    assert tasks.reduce_partitions(spark.range(70, numPartitions=7), ids, merge) == list(range(70))
+    assert len(merged_here) == 1
+
+
 def test_regression_finds_the_optimum_from_dense_and_from_sparse_rows():
     chance = np.random.default_rng(0)
     dense = (chance.random((300, 12)) < 0.2).astype(float)
